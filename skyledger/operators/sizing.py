@@ -1,0 +1,28 @@
+"""Decisions that depend on how large a DataFrame is, taken from Spark's own estimate."""
+
+from pyspark.sql import Column, DataFrame
+
+BYTES_PER_TASK = 16 * 2**20
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that the optimizer assumes; it rests on file sizes and errs high after joins."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= limit
+
+
+def task_count(df: DataFrame) -> int:
+    """One task per core, or more when the data needs it, up to the session's shuffle partitions."""
+    spark = df.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(most, estimated_bytes(df) // BYTES_PER_TASK))
+
+
+def spread(df: DataFrame, *key: Column | str) -> DataFrame:
+    """Partition by ``key`` for work that is heavy per byte, which adaptive coalescing would bunch up."""
+    return df.repartition(task_count(df), *key)
