@@ -32,6 +32,15 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"missing columns: {', '.join(missing)}")
 
 
+def complete_rows(df: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
+    """The rows without a null in ``names``, or in any column.
+
+    ``dropna`` makes one condition of all columns, which cannot be pushed down and which the
+    optimizer copies for every combination of their aliases.
+    """
+    return df.where(" AND ".join(f"{name} IS NOT NULL" for name in names or df.columns))
+
+
 def sql_double(value: float | None) -> str:
     """A SQL literal that holds exactly this double."""
     return "CAST(NULL AS double)" if value is None else f"CAST('{float(value)!r}' AS double)"

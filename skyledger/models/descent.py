@@ -1,0 +1,147 @@
+"""Data-parallel training of a network by local descent and averaging (Zinkevich et al., 2010).
+
+The examples are shuffled over the partitions once. In every epoch each task starts from the shared
+weights, descends through its own examples, and Spark averages the results. Tasks never talk to each
+other, so a lost one is simply run again.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from skyledger.models.networks import Layer, Weights, initial_weights
+from skyledger.operators.batches import sum_over_partitions, to_lists, to_tensor
+from skyledger.operators.splits import SEED
+
+_SCORING_BATCH = 256
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """Training stops after ``epochs``, or ``patience`` epochs after the best validation error."""
+
+    epochs: int = 12
+    patience: int = 3
+    learning_rate: float = 0.004
+    decay_per_epoch: float = 0.9
+    batch_size: int = 32
+    seed: int = SEED
+
+
+@dataclass
+class Progress:
+    """All that is needed to resume; ``errors[n]`` is the validation MAE after ``n`` epochs."""
+
+    weights: list[float]
+    best_weights: list[float]
+    errors: list[float] = field(default_factory=list)
+
+    @property
+    def epochs_run(self) -> int:
+        return len(self.errors) - 1
+
+    @property
+    def best_epoch(self) -> int:
+        return int(np.argmin(self.errors))
+
+    def is_over(self, schedule: Schedule) -> bool:
+        return bool(self.errors) and self.epochs_run >= min(schedule.epochs, self.best_epoch + schedule.patience)
+
+
+def pack(inputs: np.ndarray) -> pa.Array:
+    """Standardised windows as half-precision bytes, which are cheap to shuffle and to read every epoch."""
+    return pa.array([window.tobytes() for window in inputs.astype(np.float16)], pa.binary())
+
+
+@dataclass(frozen=True)
+class Trainer:
+    """Works on examples with a ``split``, ``packed`` inputs, a ``baseline`` and the ``targets``."""
+
+    network: Layer
+    input_days: int
+    features: int
+    target_days: int
+    schedule: Schedule = Schedule()
+
+    def start(self) -> Progress:
+        weights = initial_weights(self.network, self.input_days, self.features, self.schedule.seed).tolist()
+        return Progress(weights, weights)
+
+    def train(self, examples: DataFrame, progress: Progress, save: Callable[[Progress], None]) -> Progress:
+        """Go on from ``progress``. One pass validates the current weights and trains the next ones."""
+        used = examples.where("split IN ('train', 'validation')").select("split", "packed", "baseline", "targets")
+        while not progress.is_over(self.schedule):
+            shared = np.array(progress.weights, np.float32)
+            totals = sum_over_partitions(used, self._epoch(shared, len(progress.errors)), [3 + len(shared)])
+            (trained, validated, error), moved = totals[:3], totals[3:]
+            progress.errors.append(float(error / max(validated, 1)))
+            if progress.best_epoch == progress.epochs_run:
+                progress.best_weights = progress.weights
+            progress.weights = (shared + moved / max(trained, 1)).tolist()
+            save(progress)
+        return progress
+
+    def predict(self, examples: DataFrame, weights: list[float]) -> DataFrame:
+        """The ``targets`` and the ``predicted`` temperatures of every example."""
+        values = np.array(weights, np.float32)
+
+        def forecast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                predicted = batch["baseline"].to_numpy()[:, None] + self._run(values, self._unpack(batch)[0])
+                yield batch.select(["targets"]).append_column("predicted", to_lists(predicted))
+
+        schema = "targets array<double>, predicted array<double>"
+        return examples.select("packed", "baseline", "targets").mapInArrow(forecast, schema)
+
+    def _epoch(self, shared: np.ndarray, epoch: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]:
+        rate = self.schedule.learning_rate * self.schedule.decay_per_epoch**epoch
+
+        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            random = np.random.default_rng([self.schedule.seed, epoch, TaskContext.get().partitionId()])
+            adam, trained, validated, error = _Adam(shared.copy(), rate), 0, 0, 0.0
+            for batch in batches:
+                inputs, wanted = self._unpack(batch)
+                held_out = batch["split"].to_numpy(zero_copy_only=False) == "validation"
+                error += np.abs(self._run(shared, inputs[held_out]) - wanted[held_out]).sum() / self.target_days
+                order = random.permutation(np.flatnonzero(~held_out))
+                trained, validated = trained + len(order), validated + held_out.sum()
+                for first in range(0, len(order), self.schedule.batch_size):
+                    rows, weights = order[first : first + self.schedule.batch_size], Weights(adam.values)
+                    output, backward = self.network(weights, inputs[rows])
+                    # Huber's loss: a sensor spike among the targets pulls no harder than a miss by one degree.
+                    backward((output - wanted[rows]).clip(-1, 1))
+                    adam.step(weights.gradient)
+            yield np.concatenate([[trained, validated, error], trained * (adam.values - shared)])
+
+        return descend
+
+    def _unpack(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        inputs = np.frombuffer(b"".join(batch["packed"].to_pylist()), np.float16)
+        wanted = to_tensor(batch["targets"], self.target_days) - batch["baseline"].to_numpy()[:, None]
+        return inputs.reshape(-1, self.input_days, self.features).astype(np.float32), wanted.astype(np.float32)
+
+    def _run(self, values: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        outputs = np.empty((len(inputs), self.target_days))
+        for first in range(0, len(inputs), _SCORING_BATCH):
+            rows = slice(first, first + _SCORING_BATCH)
+            outputs[rows] = self.network(Weights(values), inputs[rows])[0]
+        return outputs
+
+
+class _Adam:
+    """The optimiser of Kingma and Ba (2015)."""
+
+    def __init__(self, values: np.ndarray, rate: float):
+        self.values, self._rate, self._steps = values, rate, 0
+        self._mean, self._square = np.zeros_like(values), np.zeros_like(values)
+
+    def step(self, gradient: np.ndarray) -> None:
+        self._steps += 1
+        self._mean += 0.1 * (gradient - self._mean)
+        self._square += 0.001 * (gradient * gradient - self._square)
+        rate = self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        self.values -= rate * self._mean / (np.sqrt(self._square) + 1e-6)

@@ -22,8 +22,19 @@ from skyledger.sources.store import Version
 # Candidate ridge penalties per train window; the first is used when there is nothing to validate on.
 PENALTIES = (0.01, 0.001, 0.1, 1.0)
 
-# Inputs are capped at this many deviations, so that a sensor spike cannot carry a forecast away.
 _SPIKE_LIMIT = 4.0
+_TYPICAL_DEPARTURE_CELSIUS = 3.0
+
+
+def capped(standardised: np.ndarray) -> np.ndarray:
+    """Limit values to a few deviations, so that a sensor spike cannot carry a forecast away."""
+    return standardised.clip(-_SPIKE_LIMIT, _SPIKE_LIMIT)
+
+
+def temperature_departures(temperatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each day's standardised departure from the median of the window's last week, and that median."""
+    usual = np.median(temperatures[:, -7:], axis=1, keepdims=True)
+    return capped((temperatures - usual) / _TYPICAL_DEPARTURE_CELSIUS), usual
 
 
 @dataclass(frozen=True)
@@ -89,7 +100,7 @@ class WindowForecaster(ABC):
         scaler = self.scalers["dynamic"]
         inputs = to_tensor(batch["inputs"], self.input_days, len(scaler.features))
         named = dict(zip(scaler.features, np.moveaxis(inputs, -1, 0)))
-        return named, scaler.apply(inputs).clip(-_SPIKE_LIMIT, _SPIKE_LIMIT)
+        return named, capped(scaler.apply(inputs))
 
     def _width(self) -> int:
         empty = {"inputs": pa.array([], pa.list_(pa.list_(pa.float64()))), "statics": pa.array([], pa.list_(pa.float64()))}
@@ -109,7 +120,7 @@ class HybridForecaster(WindowForecaster):
         # The window's mean month tells how far into the last month it reaches.
         season = np.hstack([month[:, -1], month.mean(axis=1)])
         climate = _climate_terms(statics[:, scaler.features.index("latitude")], season)
-        return np.hstack([climate, scaler.apply(statics).clip(-_SPIKE_LIMIT, _SPIKE_LIMIT), _flatten(scaled)]), 0.0
+        return np.hstack([climate, capped(scaler.apply(statics)), _flatten(scaled)]), 0.0
 
 
 class HorizonForecaster(WindowForecaster):
@@ -126,8 +137,7 @@ class SequenceForecaster(WindowForecaster):
 
     def design(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         days, scaled = self._days(batch)
-        usual = np.median(days[TEMPERATURE][:, -7:], axis=1, keepdims=True)
-        departures = ((days[TEMPERATURE] - usual) / 3).clip(-_SPIKE_LIMIT, _SPIKE_LIMIT)
+        departures, usual = temperature_departures(days[TEMPERATURE])
         weather = scaled[:, :, self.scalers["dynamic"].features.index(TEMPERATURE) + 1 :]
         unusual_weather = weather[:, -3:] - weather.mean(axis=1, keepdims=True)
         season = np.column_stack([days["day_of_year_sin"][:, -1], days["day_of_year_cos"][:, -1]])
@@ -142,7 +152,7 @@ def _climate_terms(latitude: np.ndarray, season: np.ndarray) -> np.ndarray:
     request that states no weather still gets the climate of its place.
     """
     tens = latitude.clip(-90, 90)[:, None] / 10
-    return 5 * np.hstack([np.abs(tens), tens**2 / 5, tens * season])
+    return 50 * np.hstack([np.abs(tens), tens**2 / 5, tens * season])
 
 
 def _flatten(days: np.ndarray) -> np.ndarray:

@@ -1,0 +1,192 @@
+"""Small sequence networks in NumPy, for tasks to train on their own share of the windows.
+
+A layer maps the weights and its input to its output and a function that takes the gradient back
+through it. Inputs are ``windows x days x features``.
+"""
+
+from collections.abc import Callable
+from functools import reduce
+
+import numpy as np
+
+Backward = Callable[[np.ndarray], np.ndarray]
+
+
+class Weights:
+    """A flat vector that the layers divide among themselves in the order in which they run."""
+
+    def __init__(self, values: np.ndarray):
+        self.values, self.gradient, self._used = values, np.zeros_like(values), 0
+
+    def take(self, rows: int, columns: int) -> tuple[np.ndarray, np.ndarray]:
+        """The next matrix, and the place for its gradient."""
+        part = slice(self._used, self._used + rows * columns)
+        self._used = part.stop
+        return self.values[part].reshape(rows, columns), self.gradient[part].reshape(rows, columns)
+
+
+Layer = Callable[[Weights, np.ndarray], tuple[np.ndarray, Backward]]
+
+
+def initial_weights(network: Layer, days: int, features: int, seed: int) -> np.ndarray:
+    """Random matrices and zero biases, drawn as a trial run of the network asks for them."""
+    random, drawn = np.random.default_rng(seed), []
+
+    class Drawing(Weights):
+        def take(self, rows: int, columns: int) -> tuple[np.ndarray, np.ndarray]:
+            drawn.append(random.uniform(-1, 1, (rows, columns)) * (rows > 1) / rows**0.5)
+            return drawn[-1], self.gradient
+
+    network(Drawing(np.zeros(0)), np.zeros((1, days, features)))
+    return np.concatenate([matrix.ravel() for matrix in drawn])
+
+
+def recurrent_network(width: int, layers: int, outputs: int) -> Layer:
+    return _chain(*[_lstm(width)] * layers, _last_day, _dense(width), _relu, _dense(outputs))
+
+
+def transformer_network(width: int, layers: int, outputs: int) -> Layer:
+    return _chain(_dense(width), _encoder(width, layers), _dense(width), _relu, _dense(outputs))
+
+
+def gated_transformer_network(width: int, layers: int, outputs: int) -> Layer:
+    return _chain(_dense(width), _gated_block(width), _encoder(width, layers), _gated_block(width), _dense(outputs))
+
+
+def _encoder(width: int, layers: int) -> Layer:
+    """Transformer blocks (Vaswani et al., 2017), of whose result only the last day is needed."""
+    attend = _chain(_residual(_chain(_dense(3 * width), _attention(heads=2), _dense(width))), _normalise)
+    digest = _chain(_residual(_chain(_dense(2 * width), _relu, _dense(width))), _normalise)
+    return _chain(_add_positions, *[attend, digest] * (layers - 1), attend, _last_day, digest)
+
+
+def _gated_block(width: int) -> Layer:
+    """A gated residual network (Lim et al., 2021), which can learn to let its input pass unchanged."""
+    return _chain(_residual(_chain(_dense(width), _relu, _dense(2 * width), _gate)), _normalise)
+
+
+def _chain(*layers: Layer) -> Layer:
+    def run(weights: Weights, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+        steps = []
+        for layer in layers:
+            x, backward = layer(weights, x)
+            steps.append(backward)
+        return x, lambda gradient: reduce(lambda passed, step: step(passed), reversed(steps), gradient)
+
+    return run
+
+
+def _residual(layer: Layer) -> Layer:
+    def run(weights: Weights, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+        change, backward = layer(weights, x)
+        return x + change, lambda gradient: gradient + backward(gradient)
+
+    return run
+
+
+def _affine(weights: Weights, inputs: int, outputs: int) -> Callable[[np.ndarray], tuple[np.ndarray, Backward]]:
+    (matrix, matrix_gradient), (bias, bias_gradient) = weights.take(inputs, outputs), weights.take(1, outputs)
+
+    def run(x: np.ndarray) -> tuple[np.ndarray, Backward]:
+        rows = x.reshape(-1, inputs)
+
+        def backward(gradient: np.ndarray) -> np.ndarray:
+            gradient = gradient.reshape(-1, outputs)
+            matrix_gradient[:] += rows.T @ gradient
+            bias_gradient[:] += gradient.sum(axis=0)
+            return (gradient @ matrix.T).reshape(x.shape)
+
+        return (rows @ matrix + bias).reshape(*x.shape[:-1], outputs), backward
+
+    return run
+
+
+def _dense(outputs: int) -> Layer:
+    return lambda weights, x: _affine(weights, x.shape[-1], outputs)(x)
+
+
+def _relu(_: Weights, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    return np.maximum(x, 0), lambda gradient: gradient * (x > 0)
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
+
+
+def _gate(_: Weights, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    value, control = np.split(x, 2, axis=-1)
+    opening = _sigmoid(control)
+    passed = value * opening
+    return passed, lambda gradient: np.concatenate([gradient * opening, gradient * passed * (1 - opening)], axis=-1)
+
+
+def _normalise(_: Weights, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    mean = np.full((x.shape[-1], 1), 1 / x.shape[-1], x.dtype)
+    centered = x - x @ mean
+    deviation = np.sqrt(centered * centered @ mean + 1e-5)
+    y = centered / deviation
+    return y, lambda gradient: (gradient - gradient @ mean - y * (gradient * y @ mean)) / deviation
+
+
+def _add_positions(_: Weights, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    days, width = x.shape[1:]
+    angles = np.outer(np.arange(days), float(days) ** -np.linspace(0, 1, width // 2))
+    return x + np.hstack([np.sin(angles), np.cos(angles)]).astype(x.dtype), lambda gradient: gradient
+
+
+def _last_day(_: Weights, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    return x[:, -1], lambda gradient: np.pad(gradient[:, None], [(0, 0), (x.shape[1] - 1, 0), (0, 0)])
+
+
+def _attention(heads: int) -> Layer:
+    def run(_: Weights, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+        windows, days = x.shape[:2]
+        query, key, value = x.reshape(windows, days, 3, heads, -1).transpose(2, 0, 3, 1, 4)
+        scale = query.shape[-1] ** -0.5
+        scores = (query * scale) @ key.mT
+        shares = np.exp(scores - scores.max(axis=-1, keepdims=True))
+        shares /= shares.sum(axis=-1, keepdims=True)
+        mixed = shares @ value
+
+        def backward(gradient: np.ndarray) -> np.ndarray:
+            gradient = gradient.reshape(windows, days, heads, -1).swapaxes(1, 2)
+            by_score = shares * (gradient @ value.mT - (gradient * mixed).sum(axis=-1, keepdims=True))
+            parts = [by_score @ key * scale, by_score.mT @ query * scale, shares.mT @ gradient]
+            return np.stack(parts).transpose(1, 3, 0, 2, 4).reshape(x.shape)
+
+        return mixed.swapaxes(1, 2).reshape(windows, days, -1), backward
+
+    return run
+
+
+def _lstm(width: int) -> Layer:
+    """Long short-term memory (Hochreiter and Schmidhuber, 1997)."""
+
+    def run(weights: Weights, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+        project = _affine(weights, x.shape[-1] + width, 4 * width)
+        hidden = cell = np.zeros((len(x), width), x.dtype)
+        states, trace = [], []
+        for day in x.swapaxes(0, 1):
+            controls, unproject = project(np.hstack([day, hidden]))
+            forget, admit, emit = np.split(_sigmoid(controls[:, width:]), 3, axis=1)
+            news, earlier = np.tanh(controls[:, :width]), cell
+            cell = forget * earlier + admit * news
+            squashed = np.tanh(cell)
+            hidden = emit * squashed
+            states.append(hidden)
+            trace.append((unproject, forget, admit, emit, news, earlier, squashed))
+
+        def backward(gradient: np.ndarray) -> np.ndarray:
+            by_hidden, by_cell, by_input = 0, 0, np.empty_like(x)
+            for day, (unproject, forget, admit, emit, news, earlier, squashed) in reversed(list(enumerate(trace))):
+                by_hidden = by_hidden + gradient[:, day]
+                by_cell = by_cell + by_hidden * emit * (1 - squashed**2)
+                gates = [(by_cell * earlier, forget), (by_cell * news, admit), (by_hidden * squashed, emit)]
+                by_controls = [by_cell * admit * (1 - news**2), *(by * gate * (1 - gate) for by, gate in gates)]
+                by_input[:, day], by_hidden = np.hsplit(unproject(np.hstack(by_controls)), [x.shape[-1]])
+                by_cell = by_cell * forget
+            return by_input
+
+        return np.stack(states, axis=1), backward
+
+    return run

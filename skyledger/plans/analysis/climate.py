@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import percent
+from skyledger.functions.columns import complete_rows, percent
 from skyledger.functions.geo import READING_ZONES, hemisphere, place_labels
 from skyledger.operators.joins import lookup
 from skyledger.operators.ranking import number_rows, top_ranked
@@ -43,7 +43,7 @@ def zone_report(readings: DataFrame) -> DataFrame:
 def monthly_patterns(readings: DataFrame, countries: DataFrame) -> DataFrame:
     """Mean temperature per calendar month in every climate zone, hemisphere and continent."""
     kinds = ["climate_zone", "hemisphere", "continent"]
-    dated = readings.dropna(subset=["last_updated", TEMPERATURE])
+    dated = complete_rows(readings, ["last_updated", TEMPERATURE])
     cells = (
         lookup(dated, countries.select("country", "continent"), ["country"], "row_id")
         .withColumns(place_labels("latitude", READING_ZONES))
@@ -70,7 +70,7 @@ def month_heatmap(readings: DataFrame, top: int) -> DataFrame:
 def seasonal_amplitudes(readings: DataFrame) -> DataFrame:
     """Per country the swing between its warmest and coldest monthly mean, ranked from the largest."""
     swings = (
-        readings.dropna(subset=["country", "last_updated", TEMPERATURE])
+        complete_rows(readings, ["country", "last_updated", TEMPERATURE])
         .groupBy("country", F.month("last_updated"))
         .agg(F.avg(TEMPERATURE).alias("mean"))
         .groupBy("country")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import percent
+from skyledger.functions.columns import complete_rows, percent
 from skyledger.functions.geo import READING_ZONES, place_labels
 from skyledger.operators.binning import equal_width_bins
 from skyledger.operators.joins import lookup
@@ -76,7 +76,7 @@ def boxes_by_region(readings: DataFrame, measure: str) -> DataFrame:
 
 def country_outliers(readings: DataFrame) -> DataFrame:
     """Per country, fences from sketched quartiles and the exact number of temperatures outside them."""
-    values = readings.select("row_id", "country", TEMPERATURE).dropna()
+    values = complete_rows(readings.select("row_id", "country", TEMPERATURE))
     cuts = F.expr(f"approx_percentile({TEMPERATURE}, array(0.25, 0.75), {_QUARTILE_ACCURACY}) AS cuts")
     sketched = values.groupBy("country").agg(F.count("*").alias("records"), cuts)
     # Sketches depend on the order of merging, so the fences are fixed before anything is counted.

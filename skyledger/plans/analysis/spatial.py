@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import first_non_null
+from skyledger.functions.columns import complete_rows, first_non_null
 from skyledger.operators.binning import equal_width_bins
 from skyledger.operators.splits import SEED, sample_rows
 from skyledger.plans.preparation.cleaning import fixed_readings
@@ -28,7 +28,7 @@ def location_means(readings: DataFrame) -> DataFrame:
     point, labels = ["latitude", "longitude"], ["location_name", "country"]
     # Aggregating text needs a sort, so the readings are first reduced with the labels as keys.
     labelled = (
-        readings.dropna(subset=point)
+        complete_rows(readings, point)
         .groupBy(*point, *labels)
         .agg(F.sum(TEMPERATURE).alias("total"), F.count(TEMPERATURE).alias("n"), F.min("row_id").alias("row_id"))
     )
@@ -61,4 +61,4 @@ def latitude_band_temperatures(spark: SparkSession, data_dir: str, *, bands: int
 def sample_observations(spark: SparkSession, data_dir: str, *, size: int = 10_000, seed: int = SEED) -> DataFrame:
     """Draw a repeatable uniform sample of located temperatures for maps and scatter plots."""
     located = read_table(spark, data_dir, "observations").select("row_id", "latitude", "longitude", TEMPERATURE)
-    return sample_rows(located.dropna(), ["row_id"], size, seed)
+    return sample_rows(complete_rows(located), ["row_id"], size, seed)

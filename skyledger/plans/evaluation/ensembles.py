@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import metrics
+from skyledger.functions.columns import complete_rows
 from skyledger.functions.geo import READING_ZONES
 from skyledger.operators.ranking import top_ranked
 from skyledger.plans.evaluation.pairs import load_pairs, load_scored_pairs
@@ -87,7 +88,7 @@ def score_fixed_blends(pairs: DataFrame, weights: Mapping[str, float] = FIXED_WE
     }
     predictors = [*weights, *blends]
     scores = (
-        cases.dropna()
+        complete_rows(cases)
         .withColumns(blends)
         .unpivot(["actual"], predictors, "predictor", "predicted")
         .groupBy("predictor")

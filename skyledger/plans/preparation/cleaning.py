@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import TIME_CYCLES, time_features, utc_clock
-from skyledger.functions.columns import available, double_array, null_cells, numeric_columns
+from skyledger.functions.columns import available, complete_rows, double_array, null_cells, numeric_columns
 from skyledger.functions.geo import READING_ZONES, latitude_features
 from skyledger.functions.text import strip, title_case
 from skyledger.operators.joins import lookup
@@ -95,7 +95,7 @@ def engineer(cleaned: DataFrame) -> DataFrame:
 def feature_vectors(readings: DataFrame) -> DataFrame:
     """``row_id`` and the 25 ``features`` of every reading that has a place and a time."""
     place = {**latitude_features(), "climate_zone_encoded": READING_ZONES.code("latitude")}
-    located = readings.dropna(subset=["latitude", "longitude", "last_updated"])
+    located = complete_rows(readings, ["latitude", "longitude", "last_updated"])
     enriched = fill_nulls(located, VECTOR_MEASURES).withColumns({**time_features("last_updated"), **place})
     return enriched.select("row_id", double_array([*VECTOR_MEASURES, *TIME_CYCLES, *place]).alias("features"))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import complete_rows
 from skyledger.operators.dedupe import keep_last
 from skyledger.operators.joins import lookup
 from skyledger.operators.timeseries import DAY_KEY
@@ -28,7 +29,7 @@ def ingest_folder(store: Store, landing_dir: str) -> DataFrame:
 
 def latest_versions(readings: DataFrame, order: str) -> DataFrame:
     """The source columns of the last reading per place and time; a null in these takes no part."""
-    return keep_last(readings.dropna(subset=READING_KEY), READING_KEY, order).select(*SOURCE_COLUMNS)
+    return keep_last(complete_rows(readings, READING_KEY), READING_KEY, order).select(*SOURCE_COLUMNS)
 
 
 def merge_feed(table: KeyedTable, lines: DataFrame) -> DataFrame:

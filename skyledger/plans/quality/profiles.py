@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import null_cells, percent, sql_double
+from skyledger.functions.columns import complete_rows, null_cells, percent, sql_double
 from skyledger.functions.text import strip, title_case
 from skyledger.operators.quantiles import column_distributions, quantile, quartiles, value_distribution
 from skyledger.operators.ranking import number_rows, top_ranked
@@ -40,7 +40,7 @@ def overview(readings: DataFrame) -> DataFrame:
     distinct_rows, locations, (median,) = concurrently(
         readings.sparkSession,
         readings.select(*SOURCE_COLUMNS).distinct().count,
-        readings.select("location_name").dropna().distinct().count,
+        complete_rows(readings.select("location_name")).distinct().count,
         lambda: value_distribution(named, "n", []).agg(quantile(0.5)).first(),
     )
     return per_country.selectExpr("*", "IF(country IS NULL, NULL, n) AS records").selectExpr(
@@ -124,7 +124,7 @@ def cleaning_effect(readings: DataFrame, fixes: DataFrame) -> DataFrame:
     Cleaning maps value to value, so it is applied to the counted values instead of to the readings.
     """
     value = ["column_name", "text_value"]
-    counted = readings.unpivot([], ["country", "condition_text"], *value).dropna().groupBy(*value).count()
+    counted = complete_rows(readings.unpivot([], ["country", "condition_text"], *value)).groupBy(*value).count()
     replacements = fixes.selectExpr("'country' AS column_name", "raw_name AS text_value", "country AS fixed")
     cleaned = F.when(F.col("column_name") == "country", F.coalesce("fixed", "text_value"))
     sides = (

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import DAY_CYCLES, DAY_PARTS, day_features
-from skyledger.functions.columns import double_array, first_non_null
+from skyledger.functions.columns import complete_rows, double_array, first_non_null
 from skyledger.operators.ranking import label_codes
 from skyledger.operators.scaling import Scaler
 from skyledger.operators.splits import date_split
@@ -84,7 +84,7 @@ def history_features() -> dict[str, Column]:
 def lag_features(daily: DataFrame) -> DataFrame:
     """The days that have all measures and a full history, with calendar and history features."""
     history = history_features()
-    complete = daily.drop("readings").withColumns(history).dropna()
+    complete = complete_rows(daily.drop("readings").withColumns(history))
     calendar = [feature.alias(name) for name, feature in day_features("obs_date").items()]
     return complete.select(*daily.drop("readings").columns, *calendar, *history)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import metrics
 from skyledger.functions.calendar import cycle
+from skyledger.functions.columns import complete_rows
 from skyledger.operators.splits import TRAIN_TEST, positional_split
 from skyledger.operators.timeseries import DAY_KEY, in_date_order, with_row_position
 from skyledger.plans.series.daily import MEASURES, load_daily
@@ -43,7 +44,7 @@ def country_table(daily: DataFrame) -> DataFrame:
         "temp_rolling_mean_14": rolling(F.avg(TEMPERATURE), 14),
         "daily_rows": F.expr("count(*) OVER (PARTITION BY country)"),
     }
-    complete = with_row_position(daily.select(*DAY_KEY, *MEASURES).withColumns(features).dropna())
+    complete = with_row_position(complete_rows(daily.select(*DAY_KEY, *MEASURES).withColumns(features)))
     return complete.withColumnRenamed("series_length", "feature_rows").withColumns(
         {
             "day_of_week": F.weekday("obs_date"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import DAY_CYCLES, DAY_PARTS
-from skyledger.functions.columns import double_array, numeric_columns
+from skyledger.functions.columns import complete_rows, double_array, numeric_columns
 from skyledger.operators.ranking import label_codes
 from skyledger.operators.scaling import Scaler
 from skyledger.operators.splits import TRAIN_VALIDATION_TEST
@@ -51,7 +51,7 @@ def resample_daily(prepared: DataFrame, fill_limit: int = 2) -> DataFrame:
         .groupBy("country", F.to_date("last_updated").alias("obs_date"))
         .agg(*[F.expr(f"avg({name}) AS {name}") for name in numbers])
     )
-    return fill_gaps(means, fill_limit).dropna()
+    return complete_rows(fill_gaps(means, fill_limit))
 
 
 def country_ids(resampled: DataFrame) -> DataFrame:

@@ -168,5 +168,6 @@ def climatology_point_predictions(spark: SparkSession, data_dir: str, output_dir
     """Give the usual noon temperature at every requested place and day, with the saved climatology forest."""
     space = Workspace(spark, data_dir, output_dir)
     requests = valid_requests(space.source("forecast_requests")).select("request_id", *POINT, "start_day")
-    noon = requests.withColumns(time_features("(CAST(start_day AS timestamp_ntz) + INTERVAL 12 HOURS)"))
-    return load_climatology_forest(space).predict(noon, "expected_temperature").select(*requests.columns, "expected_temperature")
+    timed = requests.withColumn("noon", F.expr("CAST(start_day AS timestamp_ntz) + INTERVAL 12 HOURS"))
+    expected = load_climatology_forest(space).predict(timed.withColumns(time_features("noon")), "expected_temperature")
+    return expected.select(*requests.columns, "expected_temperature")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import metrics
 from skyledger.functions.calendar import TIME_CYCLES, time_features
+from skyledger.functions.columns import complete_rows
 from skyledger.models.linear import LinearModel, standardised_moments
 from skyledger.models.trees import TreeModel, boosted_trees, lay_out, random_forest
 from skyledger.operators.ranking import top_ranked
@@ -28,7 +29,7 @@ FOREST_DEPTH = 15
 
 def split_by_year(readings: DataFrame, train_year: int = TRAIN_YEAR) -> tuple[str, DataFrame, DataFrame]:
     """The kind of split and its train and test rows: a year and the next, or at random if that is too thin."""
-    rows = readings.dropna(subset=["latitude", "longitude", "last_updated", TEMPERATURE]).withColumns(time_features("last_updated"))
+    rows = complete_rows(readings, ["latitude", "longitude", "last_updated", TEMPERATURE]).withColumns(time_features("last_updated"))
     kind, split = "year", F.expr(f"CASE year(last_updated) WHEN {train_year} THEN 'train' WHEN {train_year + 1} THEN 'test' END")
     if rows.where(split == "test").count() < MIN_TEST_ROWS:
         kind, split = "random", random_split(["row_id"], TRAIN_TEST)

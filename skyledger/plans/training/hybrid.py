@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import metrics
-from skyledger.models.forecasters import PENALTIES, HybridForecaster
+from skyledger.models.forecasters import HybridForecaster
 from skyledger.operators.joins import lookup
 from skyledger.operators.scaling import Scaler
 from skyledger.operators.splits import SEED, TRAIN_VALIDATION_TEST, sample_rows
@@ -30,6 +30,9 @@ HYBRID_MODEL = "hybrid_forecaster"
 WINDOW_RESULT = ["country", "window_start", "split", "targets"]
 SAMPLED_PAIRS = 10_000
 
+# The weather is damped firmly, because callers state scenarios that no real fortnight has had.
+PENALTIES = (1.0, 3.0, 10.0)
+
 # A country's offset is shrunk as if it had this many more windows without any error.
 _OFFSET_PRIOR_WINDOWS = 10
 

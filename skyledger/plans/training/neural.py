@@ -1,0 +1,109 @@
+"""Recurrent and attention networks on the 30-day windows, trained across the cluster."""
+
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skyledger.functions import metrics
+from skyledger.models import networks
+from skyledger.models.descent import Progress, Schedule, Trainer, pack
+from skyledger.models.forecasters import capped, temperature_departures
+from skyledger.operators.batches import to_tensor
+from skyledger.operators.ranking import top_ranked
+from skyledger.operators.scaling import Scaler
+from skyledger.operators.sizing import spread
+from skyledger.operators.splits import TRAIN_VALIDATION_TEST, lot
+from skyledger.plans.series.windows import MULTIVARIATE_WINDOWS
+from skyledger.plans.training.reports import unroll_windows
+from skyledger.plans.training.sequences import load_sequence_days
+from skyledger.session import concurrently
+from skyledger.sources.schemas import TEMPERATURE
+from skyledger.sources.scratch import materialize
+from skyledger.sources.store import Store
+from skyledger.sources.tables import local_table
+from skyledger.sources.workspace import Workspace
+
+ARCHITECTURES = {
+    "recurrent": networks.recurrent_network,
+    "transformer": networks.transformer_network,
+    "gated_transformer": networks.gated_transformer_network,
+}
+
+
+def training_examples(windows: DataFrame, scaler: Scaler, input_days: int) -> DataFrame:
+    """The windows standardised, packed and shuffled, with temperatures relative to their last week."""
+    temperature = scaler.features.index(TEMPERATURE)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = to_tensor(batch["inputs"], input_days, len(scaler.features))
+            scaled = capped(scaler.apply(inputs))
+            scaled[:, :, temperature], usual = temperature_departures(inputs[:, :, temperature])
+            added = {"packed": pack(scaled), "baseline": usual[:, 0], "last_temperature": inputs[:, -1, temperature]}
+            yield pa.record_batch({name: batch[name] for name in ("lot", "split", "targets")} | added)
+
+    schema = "lot bigint, split string, targets array<double>, packed binary, baseline double, last_temperature double"
+    drawn = windows.select(lot(["country", "window_start"]).alias("lot"), "split", "targets", "inputs")
+    return spread(drawn.mapInArrow(encode, schema), "lot").sortWithinPartitions("lot").drop("lot")
+
+
+def train_with_checkpoints(store: Store, name: str, trainer: Trainer, examples: DataFrame, setup: dict) -> Progress:
+    """Train with a checkpoint after every epoch, resuming from the last one that has the same ``setup``."""
+
+    def save(progress: Progress) -> None:
+        with store.publish(name, setup=setup) as checkpoint:
+            checkpoint.write_document("progress", vars(progress))
+
+    last = store.find(name)
+    resumable = last is not None and last.notes["setup"] == setup
+    return trainer.train(examples, Progress(**last.document("progress")) if resumable else trainer.start(), save)
+
+
+def neural_forecaster_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    width: int = 32,
+    layers: int = 1,
+    epochs: int = Schedule.epochs,
+    patience: int = Schedule.patience,
+) -> DataFrame:
+    """Train three kinds of network on the same windows and rank them on each country's latest days."""
+    space, shape = Workspace(spark, data_dir, output_dir), MULTIVARIATE_WINDOWS
+    days = shape.with_train_weight(shape.split_each_series(load_sequence_days(space), TRAIN_VALIDATION_TEST))
+    scaler = shape.fit_scaler(days)
+    space.outputs.write_document("network_scaler", vars(scaler))
+    examples = materialize(training_examples(shape.cut(days, ["split"]), scaler, shape.input_days))
+
+    setup = {"made_from": space.provenance(), "width": width, "layers": layers}
+    sizes = (shape.input_days, len(shape.features), shape.target_days)
+    trainers = {
+        name: Trainer(build(width, layers, shape.target_days), *sizes, Schedule(epochs, patience))
+        for name, build in ARCHITECTURES.items()
+    }
+    runs = [
+        partial(train_with_checkpoints, space.outputs, f"{name}_network", trainer, examples, setup)
+        for name, trainer in trainers.items()
+    ]
+    finished = dict(zip(trainers, concurrently(spark, *runs)))
+
+    test = examples.where("split = 'test'")
+    forecasts = {name: trainers[name].predict(test, run.best_weights) for name, run in finished.items()}
+    forecasts["persistence"] = test.selectExpr("targets", "transform(targets, day -> last_temperature) AS predicted")
+    named = [forecast.withColumn("model_name", F.lit(name)) for name, forecast in forecasts.items()]
+    scores = (
+        unroll_windows(reduce(DataFrame.unionByName, named))
+        .groupBy("model_name")
+        .agg(F.expr("count_if(horizon = 1) AS test_windows"), metrics.mae(), metrics.rmse(), metrics.r2())
+    )
+    histories = local_table(
+        spark,
+        [(name, len(run.weights), run.epochs_run, run.best_epoch, min(run.errors)) for name, run in finished.items()],
+        "model_name string, parameters int, epochs_run int, best_epoch int, validation_mae double",
+    )
+    compared = scores.join(histories, "model_name", "left")
+    return space.save("network_comparison", top_ranked(compared, ["mae", "model_name"], len(named), "model_rank"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import metrics
-from skyledger.functions.columns import ordered_list
+from skyledger.functions.columns import complete_rows, ordered_list
 from skyledger.models import series
 from skyledger.models.series import RidgeSettings, per_series
 from skyledger.operators.splits import SEED
@@ -206,7 +206,7 @@ def series_model_comparison(spark: SparkSession, data_dir: str, output_dir: str
         .selectExpr("country", f"{TEMPERATURE} AS actual", "temp_lag_1 AS naive", "forecast[step - 1] AS arma", "regressor", "additive")
     )
     comparison = store.write_table("series_model_comparison", compare_members(forecasts))
-    store.write_json_lines("series_ensemble_weights", comparison.select("country", "model_name", "weight").dropna())
+    store.write_json_lines("series_ensemble_weights", complete_rows(comparison.select("country", "model_name", "weight")))
     return comparison
 
 

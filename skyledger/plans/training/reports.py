@@ -25,7 +25,7 @@ def unroll_windows(windows: DataFrame) -> DataFrame:
 
 def window_scores(windows: DataFrame) -> dict[str, dict]:
     """The scores of each split, 'overall' and per forecast day."""
-    cells = unroll_windows(windows).rollup("split", "horizon").agg(F.struct(*_scores())).dropna(subset=["split"])
+    cells = unroll_windows(windows).rollup("split", "horizon").agg(F.struct(*_scores())).where("split IS NOT NULL")
     report: dict[str, dict] = {}
     for split, horizon, scores in sorted(cells.collect(), key=lambda cell: (cell.split, cell.horizon or 0)):
         report.setdefault(split, {})[f"day_{horizon}" if horizon else "overall"] = scores.asDict()

@@ -45,7 +45,7 @@ class Workspace:
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
         """Save a table that later jobs may reuse, noting which inputs it was made from."""
-        return self.outputs.write_table(name, df, made_from=self._provenance() if self.output_dir else {})
+        return self.outputs.write_table(name, df, made_from=self.provenance() if self.output_dir else {})
 
     def saved(self, name: str) -> DataFrame | None:
         """The table that an earlier job saved, unless its inputs have changed since."""
@@ -53,7 +53,7 @@ class Workspace:
         return version.table() if version else None
 
     def publish_model(self, name: str) -> AbstractContextManager[Version]:
-        return self.models.publish(name, made_from=self._provenance())
+        return self.models.publish(name, made_from=self.provenance())
 
     def saved_model(self, name: str, train: Callable[[SparkSession, str], object]) -> Version:
         """The saved model ``name``. With an ``output_dir``, a missing model is an error."""
@@ -61,7 +61,8 @@ class Workspace:
             train(self.spark, self.data_dir)
         return self.models.latest(name)
 
-    def _provenance(self) -> dict[str, str]:
+    def provenance(self) -> dict[str, str]:
+        """The fingerprint of every input table that this job has used so far."""
         return {source: self.fingerprint(source) for source in sorted(self._sources_read)}
 
     def _current(self, store: Store, name: str) -> Version | None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions import metrics
+from skyledger.functions.columns import complete_rows
 from skyledger.plans.preparation.cleaning import fix_countries
 from skyledger.plans.series.windows import FORECAST_DAYS
 from skyledger.sources.keyed_table import KeyedTable
@@ -37,7 +38,7 @@ def current_facts(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
         .withColumn("horizon", F.expr(f"explode(sequence(1, {FORECAST_DAYS}))"))
         .selectExpr("date_add(start_date, horizon - 1) AS target_date", *_FACT_KEY[1:], "forecast_id", "get(temps, horizon - 1) AS value")
     )
-    observed = readings.dropna(subset=["country", "last_updated", TEMPERATURE]).selectExpr(
+    observed = complete_rows(readings, ["country", "last_updated", TEMPERATURE]).selectExpr(
         "to_date(last_updated) AS target_date", "country", "'' AS model_name", "0 AS horizon", f"{TEMPERATURE} AS value"
     )
     both = issued.unionByName(observed, allowMissingColumns=True)

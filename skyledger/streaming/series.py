@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.functions.columns import complete_rows
 from skyledger.operators.timeseries import DAY_KEY
 from skyledger.plans.preparation.cleaning import fix_countries
 from skyledger.plans.series.daily import MEASURES, daily_series
@@ -39,7 +40,7 @@ def advance_recent(stored: DataFrame, readings: DataFrame) -> DataFrame:
     A country's latest date only moves forward, so a day that has left the window is never needed again.
     """
     arrived = materialize(
-        readings.dropna(subset=["country", "last_updated", TEMPERATURE])
+        complete_rows(readings, ["country", "last_updated", TEMPERATURE])
         .groupBy("country", F.to_date("last_updated").alias("obs_date"))
         .agg(F.sum(TEMPERATURE).alias("total"), F.count("*").alias("n"))
     )
