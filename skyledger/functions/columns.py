@@ -46,8 +46,12 @@ def sql_double(value: float | None) -> str:
     return "CAST(NULL AS double)" if value is None else f"CAST('{float(value)!r}' AS double)"
 
 
-def double_array(names: Iterable[str]) -> Column:
-    return F.expr(f"array({', '.join(f'CAST({name} AS double)' for name in names)})")
+def double_array_sql(values: Iterable[str]) -> str:
+    return f"array({', '.join(f'double({value})' for value in values)})"
+
+
+def double_array(values: Iterable[str]) -> Column:
+    return F.expr(double_array_sql(values))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import double_array
 from skyledger.operators.batches import descend, to_matrix, to_tensor
 from skyledger.operators.dedupe import top_per_group
-from skyledger.operators.sizing import spread
 from skyledger.operators.splits import SEED, lot, sample_rows
 from skyledger.sources.scratch import materialize
+from skyledger.sources.sizing import spread
 from skyledger.sources.store import Version
 
 _TREE_SCHEMA = "tree int, axes array<bigint>, cuts array<double>, path_lengths array<double>"

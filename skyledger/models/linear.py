@@ -5,7 +5,7 @@ that a linear fit needs, for every target, penalty and combination of folds, whe
 scan the table again for each.
 """
 
-from collections.abc import Callable, Hashable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -119,8 +119,11 @@ class LinearModel:
         return cls(scaler, weights[:, 0].tolist())
 
     def prediction(self) -> Column:
-        terms = zip(self.weights, ["1", *self.scaler.expressions()] if self.scaler.fitted_rows else ["1"])
-        return F.expr(" + ".join(f"{sql_double(weight)} * {term}" for weight, term in terms))
+        return F.expr(self.sql())
+
+    def sql(self, computed_as: Mapping[str, str] | None = None) -> str:
+        terms = ["1", *self.scaler.expressions(computed_as)] if self.scaler.fitted_rows else ["1"]
+        return " + ".join(f"{sql_double(weight)} * {term}" for weight, term in zip(self.weights, terms))
 
     def save(self, bundle: Version) -> None:
         bundle.write_document("scaler", vars(self.scaler))

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.columns import EPSILON
 from skyledger.operators.batches import to_matrix
-from skyledger.operators.sizing import spread
+from skyledger.sources.sizing import spread
 
 # The five percent critical value of the Dickey-Fuller statistic in a regression with a constant.
 STATIONARY_BELOW = -2.86

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.sizing import fits_broadcast
 from skyledger.sources.scratch import materialize
+from skyledger.sources.sizing import fits_broadcast
 
 ROWS_PER_SALT = 100_000
 SALTED_KEYS = 10_000

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import EPSILON, as_column, sql_double
+from skyledger.functions.columns import EPSILON, as_column, double_array_sql, sql_double
 from skyledger.operators.ranking import with_offsets
 
 FENCE_WIDTH = 1.5
@@ -24,10 +24,9 @@ def value_distribution(df: DataFrame, value: Column | str, by: Sequence[str]) ->
 
 def column_distributions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distribution of every one of ``columns`` from one scan, grouped by ``column_name``."""
-    cells = ", ".join(f"double({name})" for name in columns)
     names = ", ".join(f"'{name}'" for name in columns)
     counts = (
-        df.selectExpr(f"posexplode(array({cells})) AS (place, value)")
+        df.selectExpr(f"posexplode({double_array_sql(columns)}) AS (place, value)")
         .where("value IS NOT NULL")
         .groupBy("place", "value")
         .count()

@@ -1,14 +1,19 @@
 """Positions in a sort order, for tables and groups of any size."""
 
+import math
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import materialize
+from skyledger.sources.sizing import is_tiny
 
 Order = Sequence[Column | str]
 
+_SKETCH_ACCURACY = 200
+
 
 def with_offsets(
     df: DataFrame,
@@ -24,13 +29,20 @@ def with_offsets(
     be unique within a group; every row weighs 1 unless ``weight`` names a column. ``group_sums``
     adds further columns, each the sum of a SQL expression over the group.
     """
-    sliced = materialize(
-        df.repartitionByRange(*by, *order).withColumns(
-            {"_group": F.struct(*by) if by else F.lit(0), "_slice": F.spark_partition_id()}
-        )
-    )
     size = weight or "1"
     sums = {"total": size, **(group_sums or {})}
+
+    def earlier(*within: str) -> Column:
+        so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.expr(f"sum({size})").over(so_far) - F.expr(size)
+
+    table = materialize(df.withColumn("_group", F.struct(*by) if by else F.lit(0)))
+    if is_tiny(table):
+        totals = [F.expr(f"sum({value}) OVER (PARTITION BY _group) AS {name}") for name, value in sums.items()]
+        return table.select(*df.columns, earlier("_group").alias("preceding"), *totals)
+
+    # The slices rest on a random sample, so they are stored for both of their uses to agree.
+    sliced = materialize(table.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     starts = (
         sliced.groupBy("_group", "_slice")
         .agg(*[F.expr(f"sum({value}) AS _{name}") for name, value in sums.items()])
@@ -41,11 +53,10 @@ def with_offsets(
             *[f"sum(_{name}) OVER (PARTITION BY _group) AS {name}" for name in sums],
         )
     )
-    so_far = Window.partitionBy("_group", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumn("_so_far", F.expr(f"sum({size})").over(so_far))
+        sliced.withColumn("_earlier", earlier("_group", "_slice"))
         .join(starts, ["_group", "_slice"])
-        .selectExpr(*df.columns, f"_start + _so_far - {size} AS preceding", *sums)
+        .selectExpr(*df.columns, "_start + _earlier AS preceding", *sums)
     )
 
 
@@ -67,12 +78,16 @@ def top_ranked(df: DataFrame, order: Order, k: int, name: str) -> DataFrame:
 def flag_highest(df: DataFrame, score: str, key: str, share: float, name: str) -> DataFrame:
     """Flag exactly the ``ceil(share * n)`` highest scores, ties going to the lower ``key``.
 
-    Only scores and keys are sorted to find the last flagged row; ``df`` itself is not shuffled.
+    A sketch with a guaranteed rank error gives a score that all flagged rows reach. Only the rows
+    from there up are sorted to find the last flagged one, and ``df`` itself is not shuffled.
     """
-    ranked = with_offsets(df.select(score, key), [F.desc(score), key])
-    last = ranked.where(f"preceding + 1 = ceil(total * {share!r}BD)").first()
-    if last is None:
+    safely_below = max(0.0, 1 - 2 * share - 4 / _SKETCH_ACCURACY)
+    count, floor = df.agg(F.count("*"), F.percentile_approx(score, safely_below, _SKETCH_ACCURACY)).first()
+    flagged = math.ceil(count * Fraction(str(share)))
+    if not flagged:
         return df.withColumn(name, F.lit(False))
+    highest = with_offsets(df.select(score, key).where(F.col(score) >= floor), [F.desc(score), key])
+    last = highest.where(f"preceding = {flagged - 1}").first()
     tied = (F.col(score) == last[score]) & (F.col(key) <= last[key])
     return df.withColumn(name, (F.col(score) > last[score]) | tied)
 

@@ -1,12 +1,13 @@
 """Standardisation by mean and population deviation (Spark ML's scaler uses the sample deviation)."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.columns import EPSILON, sql_double
+from skyledger.functions.columns import EPSILON, double_array_sql, sql_double
 
 
 @dataclass(frozen=True)
@@ -19,27 +20,29 @@ class Scaler:
     fitted_rows: int
 
     @classmethod
-    def fit(cls, df: DataFrame, features: Sequence[str]) -> "Scaler":
-        rows, center, deviation = df.selectExpr(
-            "count(*)", _each("avg({0})", features), _each("stddev_pop({0})", features)
-        ).first()
-        return cls(list(features), center, _usable(deviation), rows)
-
-    @classmethod
-    def fit_weighted(cls, df: DataFrame, features: Sequence[str], weight: str) -> "Scaler":
-        """As if each row were there ``weight`` times."""
-        df = df.where(f"{weight} > 0")
-        mean = f"sum({weight} * double({{0}})) / sum({weight})"
-        rows, center = df.selectExpr(f"coalesce(sum({weight}), 0)", _each(mean, features)).first()
-        squares = [f"pow({name} - {sql_double(middle)}, 2)" for name, middle in zip(features, center)]
-        deviation = df.selectExpr(_each(f"sqrt({mean})", squares)).first()[0]
-        return cls(list(features), center, _usable(deviation), rows)
-
-    def expressions(self) -> list[str]:
-        """The standardised features as SQL, in order."""
+    def fit(cls, df: DataFrame, features: Sequence[str], repeats: str = "1") -> "Scaler":
+        """Fit on rows without nulls, as if each were there ``repeats`` times, a small whole number."""
+        cells = df.selectExpr(f"{repeats} AS repeats", f"posexplode({double_array_sql(features)}) AS (place, value)")
+        parts = (
+            cells.where("repeats > 0")
+            .groupBy("place", "repeats")
+            .agg(F.sum("repeats"), F.avg("value"), F.var_pop("value"))
+            .collect()
+        )
+        if not parts:
+            return cls(list(features), [None] * len(features), [None] * len(features), 0)
+        rows, means, variances = np.array(sorted(parts))[:, 2:].T.reshape(3, len(features), -1)
+        center = np.average(means, axis=1, weights=rows)
+        deviation = np.sqrt(np.average(variances + (means - center[:, None]) ** 2, axis=1, weights=rows))
+        scale = np.where(deviation < EPSILON, 1.0, deviation)
+        return cls(list(features), center.tolist(), scale.tolist(), int(rows[0].sum()))
+
+    def expressions(self, computed_as: Mapping[str, str] | None = None) -> list[str]:
+        """The standardised features as SQL, in order; a feature is a column unless it is ``computed_as`` SQL."""
+        values = [(computed_as or {}).get(name, name) for name in self.features]
         return [
-            f"(({name} - {sql_double(center)}) / {sql_double(scale)})"
-            for name, center, scale in zip(self.features, self.center, self.scale)
+            f"(({value} - {sql_double(center)}) / {sql_double(scale)})"
+            for value, center, scale in zip(values, self.center, self.scale)
         ]
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -54,11 +57,3 @@ class Scaler:
     def rows(self) -> list[tuple[str, int, float | None, float | None]]:
         """Feature, position from 1, center and scale."""
         return list(zip(self.features, range(1, len(self.features) + 1), self.center, self.scale))
-
-
-def _each(template: str, values: Sequence[str]) -> str:
-    return f"array({', '.join(template.format(value) for value in values)})"
-
-
-def _usable(deviations: Sequence[float | None]) -> list[float | None]:
-    return [1.0 if deviation is not None and deviation < EPSILON else deviation for deviation in deviations]

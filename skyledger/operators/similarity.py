@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import EPSILON
 from skyledger.operators.dedupe import top_per_group
 from skyledger.operators.joins import lookup
-from skyledger.operators.sizing import spread
 from skyledger.sources.scratch import materialize
+from skyledger.sources.sizing import is_tiny, spread
 
 NAMES_PER_TILE = 1_000
 
@@ -89,20 +89,21 @@ def similar_pairs(
 
 
 def best_matches(
-    names: DataFrame, accepted: DataFrame, threshold: float, k: int, stricter: Sequence[float] = (0.8,)
+    names: DataFrame, accepted: DataFrame, threshold: float, k: int, stricter: Sequence[float] = (0.9, 0.8, 0.7)
 ) -> DataFrame:
     """Per name its ``k`` best matches of at least ``threshold``, numbered in ``match_rank``.
 
-    A name whose text is in ``accepted`` gets that one match, with ``is_exact``. The others are
-    searched at the ``stricter`` thresholds first, where the filter is sharp, and only those still
-    short of ``k`` matches go on to a looser one. Ties go to the first match in code-point order.
+    A name whose text is in ``accepted`` gets that one match, with ``is_exact``. In a long list, the
+    others are searched at the ``stricter`` thresholds first, where the filter is sharp, and only those
+    still short of ``k`` matches go on to a looser one. Ties go to the first match in code-point order.
     """
     first_listed = accepted.groupBy("text").agg(F.min("name").alias("match"))
     looked_up = materialize(names.select("name", "text").join(first_listed, "text", "left"))
     exact = looked_up.where("match IS NOT NULL")
     found = [exact.selectExpr("name", "match", "1D AS score", "1 AS match_rank", "true AS is_exact")]
     unsettled = looked_up.where("match IS NULL")
-    for level in [*(level for level in stricter if level > threshold), threshold]:
+    first_tries = [] if is_tiny(accepted) else [level for level in stricter if level > threshold]
+    for level in [*first_tries, threshold]:
         pairs = similar_pairs(unsettled, accepted, level)
         best = top_per_group(pairs, ["name"], [F.desc("score"), "match"], k, "match_rank")
         if level > threshold:
@@ -131,12 +132,8 @@ class _Grams:
         padded = "text" if self.width == 1 else "concat(' ', text, ' ')"
         starts = f"sequence(1, greatest(1, length(text) + {self.width - 1}))"
         repeat = "row_number() OVER (PARTITION BY side, name, piece ORDER BY piece)"
-        grams = (
-            names.repartition("side", "name")
-            .selectExpr("*", f"explode(transform({starts}, i -> substr({padded}, i, {self.width}))) AS piece")
-            .selectExpr("side", "name", "text", f"xxhash64(piece, {repeat}) AS gram")
-        )
-        grams = materialize(grams)
+        pieces = names.selectExpr("*", f"explode(transform({starts}, i -> substr({padded}, i, {self.width}))) AS piece")
+        grams = materialize(pieces.selectExpr("side", "name", "text", f"xxhash64(piece, {repeat}) AS gram"))
         return (
             lookup(grams, grams.groupBy("gram").count(), ["gram"], "name", "inner")
             .groupBy("side", "name", "text")

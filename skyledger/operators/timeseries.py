@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import double_array, require_columns
 from skyledger.operators.ranking import with_offsets
 from skyledger.operators.scaling import Scaler
-from skyledger.operators.sizing import spread
 from skyledger.operators.splits import SEED, positional_split, random_split
+from skyledger.sources.sizing import spread
 
 DAY_KEY = ["country", "obs_date"]
 
@@ -38,12 +38,19 @@ def fill_gaps(daily: DataFrame, limit: int) -> DataFrame:
     Each row spawns the days that follow it, so no calendar is built or joined.
     """
     measures = [name for name in daily.columns if name not in DAY_KEY]
-    blended = [f"IF(_step = 0, {m}, {m} + (_next.{m} - {m}) * _step / _gap) AS {m}" for m in measures]
+    blend = "zip_with(_values, _next._values, (here, there) -> here + (there - here) * _step / _gap)"
     return (
-        daily.withColumn("_next", F.lead(F.expr(f"struct(obs_date, {', '.join(measures)})")).over(in_date_order()))
+        daily.select(*DAY_KEY, double_array(measures).alias("_values"))
+        .withColumn("_next", F.lead(F.struct("obs_date", "_values")).over(in_date_order()))
         .withColumn("_gap", F.expr("coalesce(datediff(_next.obs_date, obs_date), 1)"))
         .withColumn("_step", F.expr(f"explode(sequence(0, least(_gap - 1, {limit})))"))
-        .selectExpr("country", "date_add(obs_date, _step) AS obs_date", "_step > 0 AS is_filled", *blended)
+        .withColumn("_day", F.expr(f"IF(_step = 0, _values, {blend})"))
+        .selectExpr(
+            "country",
+            "date_add(obs_date, _step) AS obs_date",
+            "_step > 0 AS is_filled",
+            *[f"get(_day, {place}) AS {name}" for place, name in enumerate(measures)],
+        )
     )
 
 
@@ -105,4 +112,4 @@ class SlidingWindows:
 
     def fit_scaler(self, weighted_daily: DataFrame) -> Scaler:
         """The scaler over all input steps of all train windows."""
-        return Scaler.fit_weighted(weighted_daily, self.features, "train_weight")
+        return Scaler.fit(weighted_daily, self.features, repeats="train_weight")

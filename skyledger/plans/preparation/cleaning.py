@@ -63,10 +63,14 @@ def fix_countries(readings: DataFrame, fixes: DataFrame, row_key: str = "row_id"
 
 
 def clean(readings: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Fix country names, put the condition in trimmed title case and add ``obs_date``."""
-    return fix_countries(readings, fixes).withColumns(
-        {"condition_text": title_case(strip("condition_text")), "obs_date": F.to_date("last_updated")}
-    )
+    """Fix country names, put the condition in trimmed title case and add ``obs_date``.
+
+    Conditions repeat endlessly, so each distinct one is tidied once and then looked up.
+    """
+    conditions = readings.select("condition_text").distinct().withColumn("_tidy", title_case(strip("condition_text")))
+    tidied = lookup(fix_countries(readings, fixes), materialize(conditions), ["condition_text"], "row_id")
+    columns = ["_tidy AS condition_text" if name == "condition_text" else name for name in readings.columns]
+    return tidied.selectExpr(*columns, "to_date(last_updated) AS obs_date")
 
 
 def prepare(readings: DataFrame, keep: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:

@@ -1,6 +1,7 @@
 """Row-level checks: physical ranges, repeated timestamps and the bounds of normal weather."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators.dedupe import keep_first_and_count
 from skyledger.operators.rules import Range, keep_within, range_breaches, violations
@@ -32,19 +33,19 @@ NORMAL_WEATHER = {
 }
 
 
-def with_violations(readings: DataFrame) -> DataFrame:
-    """Add the names of the broken range rules. Coordinates are required; other nulls break no rule."""
+def split_valid(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid readings, and the others with their ``violations``. Only the coordinates must not be null."""
     breaches = {**range_breaches(COORDINATE_RANGES, required=True), **range_breaches(READING_RANGES)}
-    return readings.withColumn("violations", violations(breaches))
+    is_broken = F.greatest(*breaches.values())
+    return readings.where(~is_broken), readings.where(is_broken).withColumn("violations", violations(breaches))
 
 
 def validate_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the valid readings and a quarantine of the others; returns the rules that those broke."""
     space = Workspace(spark, data_dir, output_dir)
-    checked = with_violations(space.source("observations"))
-    space.save("valid_observations", checked.where("size(violations) = 0").drop("violations"))
-    quarantine = space.save("quarantined_observations", checked.where("size(violations) > 0"))
-    return quarantine.select("row_id", "country", "last_updated", "violations")
+    valid, broken = split_valid(space.source("observations"))
+    space.save("valid_observations", valid)
+    return space.save("quarantined_observations", broken).select("row_id", "country", "last_updated", "violations")
 
 
 def dedupe_country_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:

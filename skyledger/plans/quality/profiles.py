@@ -16,9 +16,9 @@ from skyledger.sources.tables import local_table, read_table
 
 SUFFICIENT_DAYS = 20
 
-# Sketch sizes: distinct counts to about 0.8 percent, quantiles to a rank error of 0.001.
+# Sketch sizes: distinct counts to about 0.8 percent, quantiles to a rank error of about 0.001.
 _DISTINCT_SKETCH_BITS = 14
-_QUANTILE_ACCURACY = 1_000
+_QUANTILE_SKETCH_SIZE = 3_000
 
 
 def column_list(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
@@ -106,16 +106,15 @@ def sketch_profile(df: DataFrame, columns: Sequence[str], numeric: Sequence[str]
     """Per column its exact count, and distinct count and quartiles from sketches; only sketches are shuffled."""
 
     def sketches(name: str) -> str:
-        hashed = f"IF({name} IS NULL, NULL, xxhash64({name}))"
-        distinct = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS}))"
-        cuts = f"approx_percentile(double({name}), array(0.25, 0.5, 0.75), {_QUANTILE_ACCURACY})"
-        return f"'{name}', count({name}), {distinct}, {cuts if name in numeric else 'NULL'}"
-
-    fields = ", ".join(f"struct({sketches(name)})" for name in columns)
-    long = df.selectExpr(f"array({fields}) AS profile").selectExpr(
-        "inline(profile) AS (column_name, value_count, distinct_count, cuts)"
+        distinct = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {_DISTINCT_SKETCH_BITS})"
+        ranks = f"kll_sketch_agg_double(double({name}), {_QUANTILE_SKETCH_SIZE})" if name in numeric else "NULL"
+        return f"struct('{name}', count({name}), hll_sketch_estimate({distinct}), {ranks})"
+
+    wide = df.selectExpr(f"array({', '.join(map(sketches, columns))}) AS profile")
+    return wide.selectExpr("inline(profile) AS (column_name, value_count, distinct_count, ranks)").selectExpr(
+        "* EXCEPT (ranks)",
+        *[f"IF(value_count > 0, kll_sketch_get_quantile_double(ranks, 0.{p}D), NULL) AS p{p}" for p in (25, 50, 75)],
     )
-    return long.selectExpr("* EXCEPT (cuts)", "cuts[0] AS p25", "cuts[1] AS p50", "cuts[2] AS p75")
 
 
 def cleaning_effect(readings: DataFrame, fixes: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def resample_daily(prepared: DataFrame, fill_limit: int = 2) -> DataFrame:
         .groupBy("country", F.to_date("last_updated").alias("obs_date"))
         .agg(*[F.expr(f"avg({name}) AS {name}") for name in numbers])
     )
-    return complete_rows(fill_gaps(means, fill_limit))
+    return fill_gaps(complete_rows(means), fill_limit)
 
 
 def country_ids(resampled: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from skyledger.models.forecasters import SequenceForecaster
 from skyledger.operators.joins import lookup
 from skyledger.operators.nearest import ON_SPHERE, POINT, nearest_site
 from skyledger.operators.rules import keep_within
-from skyledger.operators.sizing import spread
 from skyledger.plans.quality.checks import COORDINATE_RANGES
 from skyledger.plans.series.countries import MONTH_MEANS, country_climate, place_features, usual_temperature
 from skyledger.plans.series.daily import MEASURES, load_complete_days
@@ -25,6 +24,7 @@ from skyledger.session import concurrently
 from skyledger.sources.archive import ARCHIVE_POINT, archive_days, by_archive_point, with_archive_point
 from skyledger.sources.schemas import TEMPERATURE
 from skyledger.sources.scratch import materialize
+from skyledger.sources.sizing import spread
 from skyledger.sources.workspace import Workspace
 
 HISTORY_DAYS = MULTIVARIATE_WINDOWS.input_days

@@ -1,10 +1,10 @@
 """Week-long country forecasts that feed each day's prediction back in as history."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import metrics
-from skyledger.functions.calendar import day_features
+from skyledger.functions.calendar import day_features_sql
 from skyledger.models.linear import LinearModel
 from skyledger.operators.joins import lookup
 from skyledger.plans.series.countries import country_climate, usual_temperature
@@ -19,34 +19,32 @@ from skyledger.sources.workspace import Workspace
 _START = ["country", "start_day"]
 
 
-def features_of_history(history: str) -> dict[str, Column]:
+def history_features_sql(history: str) -> dict[str, str]:
     """The training table's history features, from an array of temperatures with the latest first."""
 
-    def mean(days: int) -> str:
-        return f"(({' + '.join(f'{history}[{i}]' for i in range(days))}) / {days})"
+    def total(days: int, term: str = "past") -> str:
+        return f"aggregate(slice({history}, 1, {days}), 0D, (total, past) -> total + {term})"
 
-    squares = " + ".join(f"pow({history}[{i}] - temp_rolling_mean_7, 2)" for i in range(7))
-    features = {
+    squares = total(7, f"pow(past - {total(7)} / 7, 2)")
+    return {
         **{f"temp_lag_{k}": f"{history}[{k - 1}]" for k in LAGS},
-        "temp_rolling_mean_7": mean(7),
-        "temp_rolling_mean_14": mean(14),
-        "temp_rolling_std_7": f"sqrt(({squares}) / 6)",
+        "temp_rolling_mean_7": f"{total(7)} / 7",
+        "temp_rolling_mean_14": f"{total(14)} / 14",
+        "temp_rolling_std_7": f"sqrt({squares} / 6)",
     }
-    return {name: F.expr(feature) for name, feature in features.items()}
 
 
 def roll_forward(starts: DataFrame, model: LinearModel, days: int = FORECAST_DAYS) -> DataFrame:
     """Add ``temps``, the forecasts from ``start_day`` on, beginning with a flat history at ``seed_temperature``.
 
-    All starts advance together, in one stage without any shuffle.
+    The recursion is a fold within each row, so it needs neither a shuffle nor a loop of jobs.
     """
-    state = starts.withColumn("_history", F.array_repeat("seed_temperature", max(LAGS)))
-    calendar, history = day_features("_date"), features_of_history("_history")
-    extended = F.concat(F.array(model.prediction()), "_history").alias("_history")
-    for day in range(days):
-        dated = state.withColumn("_date", F.date_add("start_day", day))
-        state = dated.withColumns({**calendar, **history}).select(*starts.columns, extended)
-    return state.select(*starts.columns, F.reverse(F.slice("_history", 1, days)).alias("temps"))
+    next_day = model.sql({**day_features_sql("day"), **history_features_sql("history")})
+    history = f"""aggregate(
+        sequence(start_day, date_add(start_day, {days - 1})),
+        array_repeat(seed_temperature, {max(LAGS)}),
+        (history, day) -> concat(array({next_day}), history))"""
+    return starts.withColumn("temps", F.expr(f"reverse(slice({history}, 1, {days}))"))
 
 
 def recursive_country_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

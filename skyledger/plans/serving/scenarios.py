@@ -7,7 +7,6 @@ from skyledger.functions.calendar import strict_date
 from skyledger.functions.geo import READING_ZONES, place_labels
 from skyledger.operators.joins import range_join
 from skyledger.operators.rules import all_within
-from skyledger.operators.sizing import spread
 from skyledger.plans.quality.checks import COORDINATE_RANGES
 from skyledger.plans.serving.points import load_archive
 from skyledger.plans.serving.requests import admit_requests, unroll_forecast, with_model_input
@@ -15,6 +14,7 @@ from skyledger.plans.training.hybrid import SavedHybrid, load_hybrid
 from skyledger.sources.archive import ARCHIVE_POINT, by_archive_point, with_archive_point
 from skyledger.sources.schemas import TEMPERATURE
 from skyledger.sources.scratch import materialize
+from skyledger.sources.sizing import spread
 from skyledger.sources.workspace import Workspace
 
 

@@ -12,11 +12,11 @@ from skyledger.models.linear import LinearModel, standardised_moments
 from skyledger.models.trees import TreeModel, boosted_trees, lay_out, random_forest
 from skyledger.operators.ranking import top_ranked
 from skyledger.operators.scaling import Scaler
-from skyledger.operators.sizing import spread
 from skyledger.operators.splits import TRAIN_TEST, random_split
 from skyledger.session import concurrently
 from skyledger.sources.schemas import TEMPERATURE
 from skyledger.sources.scratch import materialize
+from skyledger.sources.sizing import spread
 from skyledger.sources.workspace import Workspace
 
 CLIMATOLOGY_MODEL = "climatology_forest"

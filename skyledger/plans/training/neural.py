@@ -14,7 +14,6 @@ from skyledger.models.forecasters import capped, temperature_departures
 from skyledger.operators.batches import to_tensor
 from skyledger.operators.ranking import top_ranked
 from skyledger.operators.scaling import Scaler
-from skyledger.operators.sizing import spread
 from skyledger.operators.splits import TRAIN_VALIDATION_TEST, lot
 from skyledger.plans.series.windows import MULTIVARIATE_WINDOWS
 from skyledger.plans.training.reports import unroll_windows
@@ -22,6 +21,7 @@ from skyledger.plans.training.sequences import load_sequence_days
 from skyledger.session import concurrently
 from skyledger.sources.schemas import TEMPERATURE
 from skyledger.sources.scratch import materialize
+from skyledger.sources.sizing import spread
 from skyledger.sources.store import Store
 from skyledger.sources.tables import local_table
 from skyledger.sources.workspace import Workspace

@@ -53,11 +53,9 @@ class KeyedTable:
         full, *upserts = [version.table() for version in self._versions()]
         if not upserts:
             return full
-        changes = upserts[0]
-        if len(upserts) > 1:
-            numbered = [rows.withColumn("_upsert", F.lit(n)) for n, rows in enumerate(upserts)]
-            changes = keep_last(reduce(DataFrame.unionByName, numbered), self.key, "_upsert").drop("_upsert")
-        return full.join(changes, self.key, "left_anti").unionByName(changes).select(*full.columns)
+        changes = reduce(DataFrame.unionByName, [rows.withColumn("_upsert", F.lit(n)) for n, rows in enumerate(upserts)])
+        latest = keep_last(changes, self.key, "_upsert") if len(upserts) > 1 else changes
+        return full.join(changes, self.key, "left_anti").unionByName(latest.drop("_upsert")).select(*full.columns)
 
     def _versions(self) -> list[Version]:
         """The latest full version and the upserts since, oldest first."""

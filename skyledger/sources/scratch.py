@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.sizing import is_tiny
+
 
 def session_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``."""
@@ -25,11 +27,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and read it back.
 
     A written table, unlike a cache or a checkpoint, lets later steps prune columns and shows the
-    optimizer the true size when it decides what to broadcast.
+    optimizer the true size when it decides what to broadcast. A table that turns out to be tiny is
+    read as one partition, which spares the steps after it their shuffles.
     """
     path = scratch_path(df.sparkSession, "table")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.coalesce(1) if is_tiny(stored) else stored
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 
 BYTES_PER_TASK = 16 * 2**20
+TINY_BYTES = 256 * 2**10
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -12,8 +13,12 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
+    return estimated_bytes(df) <= _broadcast_limit(df)
+
+
+def is_tiny(df: DataFrame) -> bool:
+    """Whether one task is done with ``df`` sooner than a shuffle could start; never if broadcasts are off."""
+    return estimated_bytes(df) <= min(TINY_BYTES, _broadcast_limit(df))
 
 
 def task_count(df: DataFrame) -> int:
@@ -26,3 +31,7 @@ def task_count(df: DataFrame) -> int:
 def spread(df: DataFrame, *key: Column | str) -> DataFrame:
     """Partition by ``key`` for work that is heavy per byte, which adaptive coalescing would bunch up."""
     return df.repartition(task_count(df), *key)
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

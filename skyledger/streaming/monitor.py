@@ -47,8 +47,8 @@ def current_facts(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
 
 def daily_errors(facts: DataFrame) -> DataFrame:
     """Per model and date with any forecast; one whose pairs have all gone gets a ``pair_count`` of 0."""
-    actuals = facts.where("horizon = 0").selectExpr("target_date", "country", "value AS actual")
-    pairs = facts.where("horizon > 0").withColumnRenamed("value", "predicted").join(actuals, ["target_date", "country"], "left")
+    actual = "max(IF(horizon = 0, value, NULL)) OVER (PARTITION BY target_date, country) AS actual"
+    pairs = facts.selectExpr(*_FACT_KEY, "value AS predicted", actual).where("horizon > 0")
     return pairs.groupBy(*_ERROR_KEY).agg(
         F.expr("count(predicted - actual) AS pair_count"), F.expr("avg(predicted - actual) AS bias"), metrics.mae(), metrics.rmse()
     )
