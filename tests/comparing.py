@@ -1,7 +1,11 @@
 """Comparing results with DuckDB, exactly for keys and text and within rounding for numbers."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -19,6 +23,16 @@ def expected_rows(name: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(equivalent_sql(name)))
 
 
+def expected_frame(name: str, data_dir: str) -> pd.DataFrame:
+    return expected_rows(name, data_dir).to_pandas()
+
+
+def run_jobs(**jobs: Callable[[], DataFrame]) -> dict[str, pd.DataFrame]:
+    """The results of several jobs, run side by side."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return dict(zip(jobs, pool.map(lambda job: job().toArrow().to_pandas(), jobs.values())))
+
+
 def assert_same_rows(got: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     got, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (got, expected))
     assert got.column_names == expected.column_names
