@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import materialize
-from skyledger.sources.sizing import fits_broadcast
+from skyledger.sources.sizing import estimated_bytes, fits_broadcast, is_scan
 
 ROWS_PER_SALT = 100_000
 SALTED_KEYS = 10_000
@@ -43,6 +43,7 @@ def salted_join(
     if facts.isStreaming:
         facts, dimension = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (facts, dimension))
     else:
+        facts = facts if is_scan(facts) else materialize(facts)
         sizes = facts.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         hot = materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS))
         facts, dimension = (side.join(F.broadcast(hot), on, "left") for side in (facts, dimension))
@@ -74,5 +75,8 @@ def range_join(
     buckets = f"explode(sequence(floor({start} / {RANGE_BUCKET}), floor({end} / {RANGE_BUCKET})))"
     pieces = intervals.where(f"{lower} <= {upper} AND {start} <= {end}").withColumn("_bucket", F.expr(buckets))
     bucketed = points.withColumn("_bucket", F.expr(f"floor({position} / {RANGE_BUCKET})"))
-    paired = lookup(pieces, bucketed, [*on, "_bucket"], row_key, "inner")
+    if fits_broadcast(intervals) and estimated_bytes(intervals) < estimated_bytes(points):
+        paired = F.broadcast(pieces).join(bucketed, [*on, "_bucket"])
+    else:
+        paired = lookup(pieces, bucketed, [*on, "_bucket"], row_key, "inner")
     return paired.where(f"{position} BETWEEN {lower} AND {upper}").drop("_bucket")

@@ -105,11 +105,7 @@ class SlidingWindows:
         split = F.when(F.expr(f"row_position < {windows}"), positional_split("row_position", windows, shares))
         return with_row_position(daily).select(*daily.columns, split.alias("split"))
 
-    def with_train_weight(self, split_daily: DataFrame) -> DataFrame:
-        """Add ``train_weight``: the number of train windows that have this day among their inputs."""
-        holders = in_date_order().rowsBetween(1 - self.input_days, 0)
-        return split_daily.withColumn("train_weight", F.count_if(F.col("split") == "train").over(holders))
-
-    def fit_scaler(self, weighted_daily: DataFrame) -> Scaler:
-        """The scaler over all input steps of all train windows."""
-        return Scaler.fit(weighted_daily, self.features, repeats="train_weight")
+    def fit_scaler(self, split_daily: DataFrame) -> Scaler:
+        """The scaler over all inputs of all train windows: a day counts once for each that holds it."""
+        holders = F.count_if(F.col("split") == "train").over(in_date_order().rowsBetween(1 - self.input_days, 0))
+        return Scaler.fit(split_daily.withColumn("_holders", holders), self.features, repeats="_holders")

@@ -121,8 +121,7 @@ def export_scaling_artifacts(spark: SparkSession, data_dir: str, output_dir: str
 def window_split_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the 14-day windows 70/15/15 in order and save them, scaled by the train windows."""
     space = Workspace(spark, data_dir, output_dir)
-    split = HYBRID_WINDOWS.split_in_order(load_resampled(space, HYBRID_WINDOWS), TRAIN_VALIDATION_TEST)
-    days = materialize(HYBRID_WINDOWS.with_train_weight(split))
+    days = HYBRID_WINDOWS.split_in_order(load_resampled(space, HYBRID_WINDOWS), TRAIN_VALIDATION_TEST)
     scaler = HYBRID_WINDOWS.fit_scaler(days)
     with space.outputs.publish("scaled_windows") as bundle:
         bundle.write_document("scaler", vars(scaler))

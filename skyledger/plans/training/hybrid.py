@@ -107,7 +107,7 @@ def train_hybrid_forecaster(
     space = Workspace(spark, data_dir, output_dir)
     prepared = load_prepared(space, HYBRID_WINDOWS)
     resampled = load_resampled(space, HYBRID_WINDOWS, prepared)
-    days = HYBRID_WINDOWS.with_train_weight(HYBRID_WINDOWS.split_randomly(resampled, TRAIN_VALIDATION_TEST, seed))
+    days = HYBRID_WINDOWS.split_randomly(resampled, TRAIN_VALIDATION_TEST, seed)
     dynamic, static, codes, fallback = concurrently(
         spark,
         lambda: HYBRID_WINDOWS.fit_scaler(days),

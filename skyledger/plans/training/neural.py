@@ -74,7 +74,7 @@ def neural_forecaster_comparison(
 ) -> DataFrame:
     """Train three kinds of network on the same windows and rank them on each country's latest days."""
     space, shape = Workspace(spark, data_dir, output_dir), MULTIVARIATE_WINDOWS
-    days = shape.with_train_weight(shape.split_each_series(load_sequence_days(space), TRAIN_VALIDATION_TEST))
+    days = shape.split_each_series(load_sequence_days(space, shape), TRAIN_VALIDATION_TEST)
     scaler = shape.fit_scaler(days)
     space.outputs.write_document("network_scaler", vars(scaler))
     examples = materialize(training_examples(shape.cut(days, ["split"]), scaler, shape.input_days))

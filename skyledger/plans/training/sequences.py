@@ -1,5 +1,7 @@
 """The seven-day forecasters that know a place only by its position, tested mostly on unseen countries."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from skyledger.functions.calendar import TIME_CYCLES
 from skyledger.models.forecasters import HorizonForecaster, SequenceForecaster, WindowForecaster
 from skyledger.operators.splits import TRAIN_TEST, TRAIN_VALIDATION_TEST
 from skyledger.operators.timeseries import SlidingWindows, with_row_position
+from skyledger.plans.series.daily import MEASURES
 from skyledger.plans.series.windows import FORECAST_DAYS, MULTIVARIATE_WINDOWS, load_placed_features, load_resampled
 from skyledger.plans.training.reports import window_scores
 from skyledger.sources.schemas import TEMPERATURE
@@ -16,6 +19,9 @@ from skyledger.sources.workspace import Workspace
 SEQUENCE_MODEL = "sequence_forecaster"
 HORIZON_MODELS = "per_horizon_models"
 
+# The part of a multivariate window that the sequence forecaster reads.
+SEQUENCE_WINDOWS = replace(MULTIVARIATE_WINDOWS, features=["latitude", "day_of_year_sin", "day_of_year_cos", *MEASURES])
+
 # What the per-horizon models see of every input day.
 HORIZON_FEATURES = [
     *["latitude", "longitude", "abs_latitude", "latitude_normalized", "hemisphere_encoded"],
@@ -29,13 +35,12 @@ HORIZON_WINDOWS = SlidingWindows(HORIZON_FEATURES, TEMPERATURE, 14, FORECAST_DAY
 
 def fit_on_days(kind: type[WindowForecaster], shape: SlidingWindows, split_days: DataFrame) -> tuple[WindowForecaster, DataFrame]:
     """A forecaster scaled and fitted on the train windows of these days, and all their windows."""
-    days = materialize(shape.with_train_weight(split_days))
-    windows = shape.cut(days, ["split"])
-    return kind({"dynamic": shape.fit_scaler(days)}, shape.input_days, shape.target_days).fit(windows), windows
+    scaler, windows = shape.fit_scaler(split_days), shape.cut(split_days, ["split"])
+    return kind({"dynamic": scaler}, shape.input_days, shape.target_days).fit(windows), windows
 
 
-def load_sequence_days(space: Workspace) -> DataFrame:
-    return materialize(load_placed_features(space).select("country", "obs_date", *MULTIVARIATE_WINDOWS.features))
+def load_sequence_days(space: Workspace, shape: SlidingWindows) -> DataFrame:
+    return materialize(load_placed_features(space).select("country", "obs_date", *shape.features))
 
 
 def load_sequence_forecaster(space: Workspace) -> SequenceForecaster:
@@ -53,8 +58,8 @@ def _publish(space: Workspace, name: str, forecaster: WindowForecaster, forecast
 def train_sequence_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the model that forecasts any point from its last 30 days of weather."""
     space = Workspace(spark, data_dir, output_dir)
-    shape = MULTIVARIATE_WINDOWS
-    forecaster, windows = fit_on_days(SequenceForecaster, shape, shape.split_in_order(load_sequence_days(space), TRAIN_TEST))
+    shape = SEQUENCE_WINDOWS
+    forecaster, windows = fit_on_days(SequenceForecaster, shape, shape.split_in_order(load_sequence_days(space, shape), TRAIN_TEST))
     last = F.col("inputs")[shape.input_days - 1][shape.features.index(TEMPERATURE)]
     kept = ["country", "window_start", "split", "last_temperature", "targets"]
     return _publish(space, SEQUENCE_MODEL, forecaster, forecaster.predict(windows.withColumn("last_temperature", last), kept))

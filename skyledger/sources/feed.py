@@ -51,22 +51,18 @@ def damaged_lines(lines: DataFrame) -> DataFrame:
 
 def parse_readings(lines: DataFrame) -> DataFrame:
     """The sound lines with ``raw_line`` replaced by the typed source columns."""
-    quoted = F.regexp_extract_all(F.concat("raw_line", F.lit(",")), F.lit(_FIELD))
-    unquoted = """transform(_quoted, field -> nullif(
-        IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field), ''))"""
-    fields = (
-        classify_lines(lines)
-        .where("line_kind = 'reading'")
-        .withColumn("_quoted", quoted)
-        .withColumn("_fields", F.expr(unquoted))
-    )
-    typed = [f"{_typed(f'_fields[{i}]', kind)} AS {name}" for i, (name, kind) in enumerate(SOURCE_TYPES.items())]
-    return fields.selectExpr(*[name for name in lines.columns if name != "raw_line"], *typed)
+    unquote = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    fields = f"""IF(contains(raw_line, '"'),
+                    transform(regexp_extract_all(raw_line || ',', '{_FIELD}'), field -> {unquote}),
+                    split(raw_line, ','))"""
+    sound = classify_lines(lines).where("line_kind = 'reading'").withColumn("_fields", F.expr(fields))
+    typed = [f"{_typed(f'get(_fields, {i})', kind)} AS {name}" for i, (name, kind) in enumerate(SOURCE_TYPES.items())]
+    return sound.selectExpr(*[name for name in lines.columns if name != "raw_line"], *typed)
 
 
 def _typed(field: str, kind: str) -> str:
     if kind == "string":
-        return field
+        return f"nullif({field}, '')"
     value = rf"IF({field} RLIKE r'^{_WRITTEN_AS[kind]}\z', try_cast({field} AS {kind}), NULL)"
     # Adding zero turns -0.0 into 0.0, so that equal readings are equal byte for byte too.
     return f"{value} + 0D" if kind == "double" else value

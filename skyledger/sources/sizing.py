@@ -21,6 +21,14 @@ def is_tiny(df: DataFrame) -> bool:
     return estimated_bytes(df) <= min(TINY_BYTES, _broadcast_limit(df))
 
 
+def is_scan(df: DataFrame) -> bool:
+    """Whether ``df`` only filters and projects stored rows, so that reading it twice costs little."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter", "Generate"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def task_count(df: DataFrame) -> int:
     """One task per core, or more when the data needs it, up to the session's shuffle partitions."""
     spark = df.sparkSession
