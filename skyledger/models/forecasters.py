@@ -84,7 +84,10 @@ class WindowForecaster(ABC):
 
     def save(self, bundle: Version) -> None:
         bundle.write_document("scalers", {group: vars(scaler) for group, scaler in self.scalers.items()})
-        days = [{"penalty": penalty, "weights": weights} for penalty, weights in zip(self.penalties, self.weights.T.tolist())]
+        days = [
+            {"penalty": penalty, "weights": weights}
+            for penalty, weights in zip(self.penalties, self.weights.T.tolist())
+        ]
         bundle.write_document("model", {"input_days": self.input_days, "forecast_days": days})
 
     @classmethod
@@ -103,7 +106,10 @@ class WindowForecaster(ABC):
         return named, capped(scaler.apply(inputs))
 
     def _width(self) -> int:
-        empty = {"inputs": pa.array([], pa.list_(pa.list_(pa.float64()))), "statics": pa.array([], pa.list_(pa.float64()))}
+        empty = {
+            "inputs": pa.array([], pa.list_(pa.list_(pa.float64()))),
+            "statics": pa.array([], pa.list_(pa.float64())),
+        }
         return self.design(pa.record_batch(empty))[0].shape[1]
 
 

@@ -30,7 +30,13 @@ class IsolationForest:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, features: Sequence[str], key: str, trees: int = 100, sample_size: int = 256, seed: int = SEED
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        key: str,
+        trees: int = 100,
+        sample_size: int = 256,
+        seed: int = SEED,
     ) -> "IsolationForest":
         """One scan draws a uniform pool; each tree draws its own rows from that and grows in a task."""
         pool = materialize(sample_rows(rows.select(key, *features), [key], trees * sample_size, seed))

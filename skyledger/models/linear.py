@@ -118,6 +118,9 @@ class LinearModel:
     def from_solution(cls, scaler: Scaler, weights: np.ndarray) -> "LinearModel":
         return cls(scaler, weights[:, 0].tolist())
 
+    def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
+        return rows.withColumn(name, self.prediction())
+
     def prediction(self) -> Column:
         return F.expr(self.sql())
 

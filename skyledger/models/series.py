@@ -30,7 +30,9 @@ _ARMA_STEPS = 40
 _ROOT_MARGIN = 1e-3
 
 
-def per_series(rows: DataFrame, columns: Sequence[str], fit: Callable[[np.ndarray], Iterable[dict]], schema: str) -> DataFrame:
+def per_series(
+    rows: DataFrame, columns: Sequence[str], fit: Callable[[np.ndarray], Iterable[dict]], schema: str
+) -> DataFrame:
     """Per country the records that ``fit`` makes of its ``columns``, given as ``days x columns`` in date order."""
     result = StructType.fromDDL(f"country string, {schema}")
     arrow_schema, names = to_arrow_schema(result), [f"_v{i}" for i in range(len(columns))]
@@ -110,7 +112,8 @@ def fit_arma(series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     residuals, gradient = _arma_residuals(series, model)
     for _ in range(_ARMA_STEPS):
         curvature = gradient @ gradient.T
-        trial = model + np.linalg.solve(curvature + np.diag(damping * curvature.diagonal() + EPSILON), gradient @ residuals)
+        curvature += np.diag(damping * curvature.diagonal() + EPSILON)
+        trial = model + np.linalg.solve(curvature, gradient @ residuals)
         gain = -1.0
         if _is_stable(*trial[1:3]) and _is_stable(*-trial[3:]):
             outcome = _arma_residuals(series, trial)
@@ -177,8 +180,10 @@ def fit_additive(days: np.ndarray, values: np.ndarray) -> dict[str, float | list
 
 def additive_parts(day: str) -> dict[str, Column]:
     """``trend``, ``weekly`` and ``yearly`` on a day number, from the columns that ``fit_additive`` returns."""
-    parts = {"trend": ["level", *(f"bends[{i}] * greatest({day} - knots[{i}], 0) / 365.25D" for i in range(TREND_BENDS))]}
+    bends = [f"bends[{i}] * greatest({day} - knots[{i}], 0) / 365.25D" for i in range(TREND_BENDS)]
+    parts = {"trend": ["level", *bends]}
     for part, (period, harmonics) in SEASONS.items():
-        waves = [f"{wave}({day} * {math.tau * h / period}D)" for wave in ("sin", "cos") for h in range(1, harmonics + 1)]
+        angles = [f"{day} * {math.tau * harmonic / period}D" for harmonic in range(1, harmonics + 1)]
+        waves = [f"{wave}({angle})" for wave in ("sin", "cos") for angle in angles]
         parts[part] = [f"{part}[{i}] * {wave}" for i, wave in enumerate(waves)]
     return {part: F.expr(" + ".join(terms)) for part, terms in parts.items()}

@@ -34,7 +34,13 @@ def boosted_nodes(model: TreeModel, bundle: Version) -> list[dict[int, Node]]:
     """The saved boosted trees as nodes by id, the root being 0, with the trees' weights applied."""
     weights = model.ensemble.treeWeights
     saved = bundle.spark.read.parquet(f"{bundle.path}/ensemble/data").select("treeID", "nodeData.*")
-    fields = ["impurityStats[0]", "split.featureIndex", "get(split.leftCategoriesOrThreshold, 0)", "leftChild", "rightChild"]
+    fields = [
+        "impurityStats[0]",
+        "split.featureIndex",
+        "get(split.leftCategoriesOrThreshold, 0)",
+        "leftChild",
+        "rightChild",
+    ]
     columns = saved.selectExpr("treeID", "id", "prediction", *fields).toArrow().to_pydict().values()
     trees: list[dict[int, Node]] = [{} for _ in weights]
     for tree, node, value, *rest in zip(*columns):

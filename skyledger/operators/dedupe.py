@@ -1,7 +1,9 @@
 """One row per key. Every task reduces its own rows first, so a hot key reaches no task whole."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,3 +28,16 @@ def keep_first_and_count(df: DataFrame, key: Sequence[str], order: str, dropped:
         F.min_by(F.struct(*df.columns), order).alias("_first"), (F.count("*") - 1).alias(dropped)
     )
     return groups.select("_first.*", dropped)
+
+
+def thin_copies(df: DataFrame, key: str) -> DataFrame:
+    """Drop the repeats of ``key`` that lie close together, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no such first step, so a flood of copies would reach one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    return df.mapInArrow(first_of_each, df.schema)

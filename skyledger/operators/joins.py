@@ -73,9 +73,10 @@ def range_join(
     first, last = points.selectExpr(f"coalesce(min({position}), 0)", f"coalesce(max({position}), 0)").first()
     start, end = f"greatest({lower}, {first})", f"least({upper}, {last})"
     buckets = f"explode(sequence(floor({start} / {RANGE_BUCKET}), floor({end} / {RANGE_BUCKET})))"
-    pieces = intervals.where(f"{lower} <= {upper} AND {start} <= {end}").withColumn("_bucket", F.expr(buckets))
+    overlapping = intervals.where(f"{lower} <= {upper} AND {start} <= {end}")
+    pieces = materialize(overlapping.withColumn("_bucket", F.expr(buckets)))
     bucketed = points.withColumn("_bucket", F.expr(f"floor({position} / {RANGE_BUCKET})"))
-    if fits_broadcast(intervals) and estimated_bytes(intervals) < estimated_bytes(points):
+    if fits_broadcast(pieces) and estimated_bytes(pieces) < estimated_bytes(points):
         paired = F.broadcast(pieces).join(bucketed, [*on, "_bucket"])
     else:
         paired = lookup(pieces, bucketed, [*on, "_bucket"], row_key, "inner")

@@ -153,8 +153,8 @@ class _Grams:
         lengths = f"(2 * length(text) / {2 - self.threshold}D)"
         per_character = self.threshold / 2 if self.width == 1 else 1.5 * self.threshold - 1
         shared = f"ceil({per_character}D * {lengths} + {self.width - 1} - {EPSILON})"
-        prefix = signed.selectExpr("*", f"posexplode(slice(grams, 1, int(size(grams) - {shared} + 1))) AS (place, gram)")
-        return prefix.selectExpr(
+        prefix = f"slice(grams, 1, int(size(grams) - {shared} + 1))"
+        return signed.selectExpr("*", f"posexplode({prefix}) AS (place, gram)").selectExpr(
             "gram",
             f"pmod(xxhash64(name), tiles[place]) AS tile_{side}",
             f"explode(sequence(0L, tiles[place] - 1)) AS tile_{other}",

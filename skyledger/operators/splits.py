@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.operators.ranking import with_offsets
@@ -14,6 +14,9 @@ SEED = 42
 TRAIN_TEST = {"train": 80, "test": 20}
 TRAIN_VALIDATION_TEST = {"train": 70, "validation": 15, "test": 15}
 
+# With this margin, the chance that too few rows contend for a sample is below 1e-300.
+_SPARE_CONTENDERS = 1_000
+
 
 def lot(key: Sequence[str], seed: int = SEED) -> Column:
     """A pseudo-random bigint that depends only on the row's key and the seed."""
@@ -21,8 +24,14 @@ def lot(key: Sequence[str], seed: int = SEED) -> Column:
 
 
 def sample_rows(df: DataFrame, key: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
-    """A uniform sample of exactly ``size`` rows without replacement, or all rows if there are fewer."""
-    return df.orderBy(lot(key, seed), *key).limit(size)
+    """A uniform sample of exactly ``size`` rows without replacement, or all rows if there are fewer.
+
+    The rows with the lowest lots are taken. Lots that are far too high to win are filtered out
+    first, so the task that merges the winners has the same work whatever the size of ``df``.
+    """
+    lots, contenders = lot(key, seed), 2 * size + _SPARE_CONTENDERS
+    highest_lot = contenders * 2**64 // max(df.count(), contenders) - 2**63 - 1
+    return df.where(lots <= highest_lot).orderBy(lots, *key).limit(size)
 
 
 def random_split(key: Sequence[str], shares: Mapping[str, int], seed: int = SEED) -> Column:
@@ -57,12 +66,15 @@ def consecutive_folds(df: DataFrame, key: Sequence[str], folds: int) -> DataFram
 
 def _label_by_position(df: DataFrame, key: Sequence[str], label: Column, name: str) -> DataFrame:
     """Only the keys are sorted, to find where each label ends; ``df`` itself is not shuffled."""
-    labelled = with_offsets(df.select(*key), key).groupBy(label.alias(name)).agg(F.max(F.struct(*key)), F.max("preceding"))
-    cases = [
-        F.when(F.struct(*key) <= F.struct(*[F.lit(last[part]).cast(df.schema[part].dataType).alias(part) for part in key]), value)
-        for value, last, _ in sorted(labelled.collect(), key=lambda run: run[-1])
-    ]
-    return df.withColumn(name, F.coalesce(*cases, F.lit(None).cast(labelled.schema[name].dataType)))
+    labelled = with_offsets(df.select(*key), key).withColumn(name, label)
+    ends = labelled.groupBy(name).agg(F.max(F.struct(*key)).alias("last"), F.max("preceding").alias("position"))
+
+    def is_up_to(last: Row) -> Column:
+        parts = [F.lit(last[part]).cast(df.schema[part].dataType).alias(part) for part in key]
+        return F.struct(*key) <= F.struct(*parts)
+
+    cases = [F.when(is_up_to(end.last), end[name]) for end in sorted(ends.collect(), key=lambda end: end.position)]
+    return df.withColumn(name, F.coalesce(*cases, F.lit(None).cast(ends.schema[name].dataType)))
 
 
 def _split_at(position: Column, shares: Mapping[str, int], ends: Sequence[Column | int]) -> Column:

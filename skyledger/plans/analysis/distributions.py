@@ -78,9 +78,13 @@ def country_outliers(readings: DataFrame) -> DataFrame:
     """Per country, fences from sketched quartiles and the exact number of temperatures outside them."""
     values = complete_rows(readings.select("row_id", "country", TEMPERATURE))
     cuts = F.expr(f"approx_percentile({TEMPERATURE}, array(0.25, 0.75), {_QUARTILE_ACCURACY}) AS cuts")
-    sketched = values.groupBy("country").agg(F.count("*").alias("records"), cuts)
+    sketched = (
+        values.groupBy("country")
+        .agg(F.count("*").alias("records"), cuts)
+        .selectExpr("country", "records", "cuts[0] AS p25", "cuts[1] AS p75")
+    )
     # Sketches depend on the order of merging, so the fences are fixed before anything is counted.
-    limits = materialize(sketched.selectExpr("country", "records", "cuts[0] AS p25", "cuts[1] AS p75").withColumns(fences()))
+    limits = materialize(sketched.withColumns(fences()))
     outside = lookup(values, limits, ["country"], "row_id", "inner").where(outside_fences(TEMPERATURE))
     counts = outside.groupBy("country").agg(F.count("*").alias("outliers"))
     return limits.join(counts, "country", "left").fillna({"outliers": 0})

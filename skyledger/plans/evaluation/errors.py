@@ -23,9 +23,9 @@ def leaderboard(pairs: DataFrame) -> DataFrame:
     scores = pairs.groupBy("model_name").agg(
         F.count("*").alias("pair_count"), metrics.mae(), metrics.rmse(), metrics.mape(), metrics.r2()
     )
-    ranked = number_rows(scores, ["rmse", "model_name"], "model_rank")
-    worst = ranked.agg(F.max("mae")).scalar()
-    return ranked.withColumns({"model_rank": F.expr("int(model_rank)"), "improvement_pct": metrics.improvement_pct(worst, "mae")})
+    ranked = number_rows(scores, ["rmse", "model_name"], "place")
+    gain = metrics.improvement_pct(ranked.agg(F.max("mae")).scalar(), "mae")
+    return ranked.select(*scores.columns, F.expr("int(place) AS model_rank"), gain.alias("improvement_pct"))
 
 
 def errors_by_horizon_and_zone(pairs: DataFrame) -> DataFrame:
@@ -85,11 +85,9 @@ def normal_plot(pairs: DataFrame) -> DataFrame:
                 WHEN preceding = 0 THEN 1 - pow(0.5D, 1 / total)
                 ELSE (preceding + 1 - 0.3175D) / (total + 0.365D) END"""
     )
-    points = materialize(
-        with_offsets(errors, ["error", "forecast_id", "horizon"], by=["model_name"]).select(
-            "model_name", F.expr("preceding + 1 AS error_rank"), "error", normal_quantile(position).alias("normal_quantile")
-        )
-    )
+    ranked = with_offsets(errors, ["error", "forecast_id", "horizon"], by=["model_name"])
+    placed = ranked.withColumns({"error_rank": F.col("preceding") + 1, "normal_quantile": normal_quantile(position)})
+    points = materialize(placed.select("model_name", "error_rank", "error", "normal_quantile"))
     lines = points.groupBy("model_name").agg(
         F.regr_slope("error", "normal_quantile").alias("slope"),
         F.regr_intercept("error", "normal_quantile").alias("intercept"),

@@ -96,12 +96,13 @@ def engineer(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def feature_vectors(readings: DataFrame) -> DataFrame:
-    """``row_id`` and the 25 ``features`` of every reading that has a place and a time."""
+def feature_vectors(readings: DataFrame, key: Sequence[str] = ("row_id",)) -> DataFrame:
+    """The ``key`` and the 25 ``features`` of every reading with a place and a time; measures may be absent."""
+    absent = {name: F.lit(None) for name in VECTOR_MEASURES if name not in readings.columns}
+    located = complete_rows(readings, ["latitude", "longitude", "last_updated"]).withColumns(absent)
     place = {**latitude_features(), "climate_zone_encoded": READING_ZONES.code("latitude")}
-    located = complete_rows(readings, ["latitude", "longitude", "last_updated"])
     enriched = fill_nulls(located, VECTOR_MEASURES).withColumns({**time_features("last_updated"), **place})
-    return enriched.select("row_id", double_array([*VECTOR_MEASURES, *TIME_CYCLES, *place]).alias("features"))
+    return enriched.select(*key, double_array([*VECTOR_MEASURES, *TIME_CYCLES, *place]).alias("features"))
 
 
 def fixed_readings(space: Workspace) -> DataFrame:

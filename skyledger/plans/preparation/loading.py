@@ -8,7 +8,7 @@ from skyledger.operators.dedupe import keep_last
 from skyledger.operators.joins import lookup
 from skyledger.operators.timeseries import DAY_KEY
 from skyledger.plans.preparation.cleaning import fix_countries, fixed_readings
-from skyledger.plans.series.daily import DAILY_COLUMNS, add_days, mergeable_days
+from skyledger.plans.series.daily import DAILY_COLUMNS, DAILY_INPUTS, add_days, mergeable_days
 from skyledger.sources.archive import archive_days
 from skyledger.sources.feed import damaged_lines, land_lines, parse_readings, read_lines
 from skyledger.sources.keyed_table import KeyedTable
@@ -39,9 +39,10 @@ def merge_feed(table: KeyedTable, lines: DataFrame) -> DataFrame:
     table.store.write_table("quarantined_lines", damaged_lines(lines))
     table.store.write_table("keyless_readings", readings.where(keyless))
 
-    known = table.read().select(*READING_KEY, F.lit("updated").alias("merge_action"))
-    changes = table.upsert(latest_versions(readings, "line_id"))
+    changes = materialize(latest_versions(readings, "line_id"))
+    known = table.matching(changes).select(*READING_KEY, F.lit("updated").alias("merge_action"))
     actions = changes.select(*READING_KEY).join(known, READING_KEY, "left").fillna({"merge_action": "inserted"})
+    table.upsert(changes)
     merged = table.read().join(materialize(actions), READING_KEY, "left").fillna({"merge_action": "kept"})
     return merged.select(*SOURCE_COLUMNS, "merge_action")
 
@@ -57,8 +58,9 @@ def refresh_days(table: KeyedTable, lines: DataFrame, fixes: DataFrame) -> DataF
         earlier = lines.sparkSession.read.parquet(earlier_path)
         lines = lookup(lines, earlier, ["file_name"], "line_id", "left_anti")
         applied = applied.unionByName(earlier).distinct()
-    new_days = mergeable_days(fix_countries(parse_readings(lines), fixes, "line_id"), order="line_id")
-    changed = materialize(add_days(table.read(), new_days))
+    readings = parse_readings(lines).select("line_id", *DAILY_INPUTS)
+    new_days = materialize(mergeable_days(fix_countries(readings, fixes, "line_id"), order="line_id"))
+    changed = materialize(add_days(table.matching(new_days), new_days))
     with table.store.publish("applied_files") as listing:
         listing.write_table(applied, "rows")
     table.upsert(changed.select(*new_days.columns), applied_files=f"{listing.path}/rows")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import complete_rows, null_cells, percent, sql_double
 from skyledger.functions.text import strip, title_case
+from skyledger.operators.binning import equal_width_bins
 from skyledger.operators.quantiles import column_distributions, quantile, quartiles, value_distribution
 from skyledger.operators.ranking import number_rows, top_ranked
 from skyledger.session import concurrently
@@ -19,6 +20,7 @@ SUFFICIENT_DAYS = 20
 # Sketch sizes: distinct counts to about 0.8 percent, quantiles to a rank error of about 0.001.
 _DISTINCT_SKETCH_BITS = 14
 _QUANTILE_SKETCH_SIZE = 3_000
+_MERGING_LANES = 1_024
 
 
 def column_list(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
@@ -85,6 +87,34 @@ def data_sufficiency(readings: DataFrame) -> DataFrame:
     )
 
 
+def sufficiency_summary(sufficiency: DataFrame) -> DataFrame:
+    """One row on the result of ``data_sufficiency``: how many days the countries have, and how many too few."""
+    return value_distribution(sufficiency, "total_days", []).agg(
+        F.expr("coalesce(sum(records), 0) AS country_count"),
+        F.expr(f"coalesce(sum(records) FILTER (WHERE value < {SUFFICIENT_DAYS}), 0) AS insufficient_count"),
+        F.expr("bigint(min(value)) AS min_days"),
+        F.expr("bigint(max(value)) AS max_days"),
+        F.max("mean").alias("mean_days"),
+        quantile(0.5).alias("median_days"),
+    )
+
+
+def type_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per data type its columns, how many of them have missing values, and the share of missing cells."""
+    types = local_table(df.sparkSession, df.select(*columns).dtypes, "column_name string, data_type string")
+    return (
+        missing_values(df, columns)
+        .join(types, "column_name")
+        .groupBy("data_type")
+        .agg(
+            F.count("*").alias("column_count"),
+            F.expr("count_if(missing_count > 0) AS incomplete_columns"),
+            F.sum("missing_count").alias("missing_cells"),
+            F.avg("missing_pct").alias("missing_pct"),
+        )
+    )
+
+
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column, from one scan."""
     summary = (
@@ -103,18 +133,31 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def sketch_profile(df: DataFrame, columns: Sequence[str], numeric: Sequence[str]) -> DataFrame:
-    """Per column its exact count, and distinct count and quartiles from sketches; only sketches are shuffled."""
+    """Per column its exact count, and distinct count and quartiles from sketches.
+
+    Only sketches are shuffled, and they are merged in two steps so that no task gets those of all others.
+    """
 
     def sketches(name: str) -> str:
-        distinct = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {_DISTINCT_SKETCH_BITS})"
+        hashes = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {_DISTINCT_SKETCH_BITS})"
         ranks = f"kll_sketch_agg_double(double({name}), {_QUANTILE_SKETCH_SIZE})" if name in numeric else "NULL"
-        return f"struct('{name}', count({name}), hll_sketch_estimate({distinct}), {ranks})"
+        return f"struct('{name}', count({name}), {hashes}, binary({ranks}))"
 
-    wide = df.selectExpr(f"array({', '.join(map(sketches, columns))}) AS profile")
-    return wide.selectExpr("inline(profile) AS (column_name, value_count, distinct_count, ranks)").selectExpr(
-        "* EXCEPT (ranks)",
-        *[f"IF(value_count > 0, kll_sketch_get_quantile_double(ranks, 0.{p}D), NULL) AS p{p}" for p in (25, 50, 75)],
+    lanes = df.withColumn("_lane", F.spark_partition_id() % _MERGING_LANES).groupBy("_lane")
+    merged = (
+        lanes.agg(F.expr(f"array({', '.join(map(sketches, columns))}) AS sketches"))
+        .selectExpr("inline(sketches) AS (column_name, n, hashes, ranks)")
+        .where("n > 0")
+        .groupBy("column_name")
+        .agg(
+            F.sum("n").alias("value_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("hashes")).alias("distinct_count"),
+            F.expr("IF(count(ranks) > 0, kll_merge_agg_double(ranks), NULL) AS ranks"),
+        )
     )
+    profile = column_list(df.sparkSession, columns).join(merged, "column_name", "left").fillna(0)
+    cuts = [f"kll_sketch_get_quantile_double(ranks, {share / 100}D) AS p{share}" for share in (25, 50, 75)]
+    return profile.selectExpr("column_name", "value_count", "distinct_count", *cuts)
 
 
 def cleaning_effect(readings: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -142,11 +185,8 @@ def cleaning_effect(readings: DataFrame, fixes: DataFrame) -> DataFrame:
 
 def catalogue(readings: DataFrame) -> DataFrame:
     """Per country name as sent: the position of its first reading, its readings and its place in the list."""
-    countries = (
-        readings.where("country IS NOT NULL")
-        .groupBy("country")
-        .agg(*[F.min_by(name, "row_id").alias(name) for name in ("latitude", "longitude")], F.count("*").alias("records"))
-    )
+    position = [F.min_by(name, "row_id").alias(name) for name in ("latitude", "longitude")]
+    countries = readings.where("country IS NOT NULL").groupBy("country").agg(*position, F.count("*").alias("records"))
     return number_rows(countries, ["country"], "list_position")
 
 
@@ -165,6 +205,22 @@ def country_data_sufficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_sufficiency(read_table(spark, data_dir, "observations"))
 
 
+def data_sufficiency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up in one row how many days of data the countries have."""
+    return sufficiency_summary(data_sufficiency(read_table(spark, data_dir, "observations")))
+
+
+def country_days_histogram(spark: SparkSession, data_dir: str, *, bins: int = 30) -> DataFrame:
+    """Count the countries in equal bins of their days of data."""
+    days = data_sufficiency(read_table(spark, data_dir, "observations")).select("total_days")
+    return equal_width_bins(materialize(days), "total_days", bins)
+
+
+def column_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the source columns and their missing cells by data type."""
+    return type_profile(read_table(spark, data_dir, "observations"), SOURCE_COLUMNS)
+
+
 def numeric_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact summary statistics of every numeric column."""
     return describe(read_table(spark, data_dir, "observations"), NUMERIC_COLUMNS)

@@ -6,9 +6,27 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import COUNTRY_ZONES, ZONE_EDGES, latitude_features, place_labels
 from skyledger.plans.series.daily import lag_features, load_coded_features, load_daily
 from skyledger.sources.schemas import TEMPERATURE
+from skyledger.sources.scratch import materialize
 from skyledger.sources.workspace import Workspace
 
 MONTH_MEANS = [f"temp_mean_month_{month}" for month in range(1, 13)]
+DIMENSION_COLUMNS = [
+    "country",
+    "latitude",
+    "longitude",
+    "country_encoded",
+    "temp_mean",
+    "temp_std",
+    "temp_min",
+    "temp_max",
+    "hemisphere",
+    "hemisphere_encoded",
+    "climate_zone",
+    "climate_zone_encoded",
+    "abs_latitude",
+    "latitude_normalized",
+    "latitude_band",
+]
 PLACE_FEATURES = ["abs_latitude", "latitude_normalized", "hemisphere_encoded", "climate_zone_encoded"]
 
 
@@ -28,15 +46,18 @@ def with_country_place(features: DataFrame) -> DataFrame:
     return centered.withColumns(place).drop("_center")
 
 
-def country_climate(features: DataFrame) -> DataFrame:
-    """Per country its mean position and temperatures; a month without days takes the overall mean."""
-    monthly = [
+def country_climate(days: DataFrame) -> DataFrame:
+    """Per country its mean position and its temperature statistics, overall and per month."""
+    position = [F.avg(name).alias(name) for name in ("latitude", "longitude")]
+    return days.groupBy("country").agg(*position, *temperature_statistics(), *month_means())
+
+
+def month_means() -> list[Column]:
+    """Aggregates: the mean temperature of each month; one without days takes the overall mean."""
+    return [
         F.expr(f"coalesce(avg(IF(month = {month}, {TEMPERATURE}, NULL)), avg({TEMPERATURE})) AS {name}")
         for month, name in enumerate(MONTH_MEANS, start=1)
     ]
-    return features.groupBy("country").agg(
-        F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"), *temperature_statistics(), *monthly
-    )
 
 
 def temperature_statistics(column: str = TEMPERATURE) -> list[Column]:
@@ -50,21 +71,17 @@ def usual_temperature(date: str) -> Column:
     return F.element_at(F.array(*MONTH_MEANS), F.month(date))
 
 
-def country_dimension(features: DataFrame, codes: DataFrame) -> DataFrame:
-    """``country_climate`` with the country's code, zone, hemisphere and ten-degree latitude band."""
+def country_dimension(days: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per country its position, code, temperature statistics, zone, hemisphere and ten-degree band."""
     band = F.expr("int(floor(abs(latitude) / 10))")
     labels = {**place_features("latitude"), **place_labels("latitude", COUNTRY_ZONES), "latitude_band": band}
-    return (
-        country_climate(features)
-        .join(codes, "country")
-        .withColumns(labels)
-        .select(
-            *["country", "latitude", "longitude", "country_encoded", "temp_mean", "temp_std", "temp_min", "temp_max"],
-            *["hemisphere", "hemisphere_encoded", "climate_zone", "climate_zone_encoded"],
-            *["abs_latitude", "latitude_normalized", "latitude_band"],
-            *MONTH_MEANS,
-        )
-    )
+    return country_climate(days).join(codes, "country").withColumns(labels).select(*DIMENSION_COLUMNS)
+
+
+def merge_month_means(dimension: DataFrame, days: DataFrame) -> DataFrame:
+    """The dimension with the monthly means of ``days``, in place of any that it had."""
+    merged = dimension.drop(*MONTH_MEANS).join(days.groupBy("country").agg(*month_means()), "country", "left")
+    return merged.withColumns({name: F.coalesce(name, "temp_mean") for name in MONTH_MEANS})
 
 
 def zone_statistics(climate: DataFrame) -> DataFrame:
@@ -80,14 +97,21 @@ def month_statistics(features: DataFrame) -> DataFrame:
     return months.drop("temp_min", "temp_max").withColumn("deviation", F.expr(f"temp_mean - {overall}"))
 
 
-def load_country_dimension(space: Workspace) -> DataFrame:
-    return space.saved("country_dimension") or space.save("country_dimension", country_dimension(*load_coded_features(space)))
+def load_country_climate(space: Workspace, days: DataFrame) -> DataFrame:
+    """Positions and monthly means from the saved country dimension, or else from ``days``."""
+    columns = ["country", "latitude", "longitude", *MONTH_MEANS]
+    saved = space.saved("country_dimension")
+    return saved.select(*columns) if saved else materialize(country_climate(days).select(*columns))
 
 
 def country_location_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the country dimension, monthly means included, and a description of the climate zones."""
     space = Workspace(spark, data_dir, output_dir)
-    dimension = load_country_dimension(space)
+    features, codes = load_coded_features(space)
+    days = materialize(features.select("country", "month", "latitude", "longitude", TEMPERATURE))
+    statistics = space.save("country_statistics", country_dimension(days, codes))
+    dimension = space.save("country_dimension", merge_month_means(statistics, days))
+
     per_zone = {row.climate_zone: row.asDict() for row in zone_statistics(dimension).collect()}
     zones = {
         "codes": {name: code for code, name in enumerate(COUNTRY_ZONES.names)},

@@ -16,11 +16,17 @@ from skyledger.sources.workspace import Workspace
 
 MEASURES = [TEMPERATURE, "humidity", "pressure_mb", "wind_kph", "precip_mm", "cloud", "uv_index"]
 AVERAGED = [name for name in MEASURES if name != "precip_mm"]
+DAILY_INPUTS = ["country", "last_updated", "latitude", "longitude", *MEASURES]
 DAILY_COLUMNS = [*DAY_KEY, "readings", *MEASURES, "latitude", "longitude"]
 
 MIN_DAYS_FOR_CODE = 30
 LAGS = (1, 2, 3, 7, 14, 30)
-HISTORY_FEATURES = [*(f"temp_lag_{k}" for k in LAGS), "temp_rolling_mean_7", "temp_rolling_mean_14", "temp_rolling_std_7"]
+HISTORY_FEATURES = [
+    *(f"temp_lag_{k}" for k in LAGS),
+    "temp_rolling_mean_7",
+    "temp_rolling_mean_14",
+    "temp_rolling_std_7",
+]
 GLOBAL_LAG_FEATURES = ["country_encoded", "latitude", "longitude", *DAY_PARTS, *DAY_CYCLES, *HISTORY_FEATURES]
 
 

@@ -14,7 +14,12 @@ from skyledger.sources.scratch import materialize
 from skyledger.sources.workspace import Workspace
 
 SHORT_LAGS = (1, 2, 3, 7)
-SHORT_HISTORY = [*(f"temp_lag_{k}" for k in SHORT_LAGS), "temp_rolling_mean_7", "temp_rolling_std_7", "temp_rolling_mean_14"]
+SHORT_HISTORY = [
+    *(f"temp_lag_{k}" for k in SHORT_LAGS),
+    "temp_rolling_mean_7",
+    "temp_rolling_std_7",
+    "temp_rolling_mean_14",
+]
 SERIES_COLUMNS = [*DAY_KEY, *MEASURES, *SHORT_HISTORY, "day_of_week", "day_sin", "day_cos", "split"]
 
 # Why a country gets no model of its own, in the order of checking.

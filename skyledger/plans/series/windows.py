@@ -102,7 +102,10 @@ def export_scaling_artifacts(spark: SparkSession, data_dir: str, output_dir: str
     """Save the hybrid forecaster's two scalers and the country codes, fitted on all days, as one bundle."""
     space = Workspace(spark, data_dir, output_dir)
     resampled = load_resampled(space, HYBRID_WINDOWS)
-    scalers = {"dynamic": Scaler.fit(resampled, HYBRID_WINDOWS.features), "static": Scaler.fit(resampled, HYBRID_STATICS)}
+    scalers = {
+        "dynamic": Scaler.fit(resampled, HYBRID_WINDOWS.features),
+        "static": Scaler.fit(resampled, HYBRID_STATICS),
+    }
     with space.outputs.publish("scaling_artifacts") as bundle:
         bundle.write_document("scalers", {group: vars(scaler) for group, scaler in scalers.items()})
         countries = bundle.write_table(country_ids(resampled), "country_codes").count()

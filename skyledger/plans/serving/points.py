@@ -1,20 +1,27 @@
 """Forecasts for any point on the globe, from the best history that is available near it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import metrics
 from skyledger.functions.calendar import day_features_sql, time_features
-from skyledger.functions.columns import ordered_list
+from skyledger.functions.columns import available, ordered_list
 from skyledger.functions.geo import COUNTRY_ZONES, place_labels
 from skyledger.models.forecasters import SequenceForecaster
 from skyledger.operators.joins import lookup
 from skyledger.operators.nearest import ON_SPHERE, POINT, nearest_site
 from skyledger.operators.rules import keep_within
 from skyledger.plans.quality.checks import COORDINATE_RANGES
-from skyledger.plans.series.countries import MONTH_MEANS, country_climate, place_features, usual_temperature
+from skyledger.plans.series.countries import (
+    MONTH_MEANS,
+    country_climate,
+    load_country_climate,
+    place_features,
+    usual_temperature,
+)
 from skyledger.plans.series.daily import MEASURES, load_complete_days
 from skyledger.plans.series.windows import FORECAST_DAYS, MULTIVARIATE_WINDOWS
 from skyledger.plans.serving.requests import admit_requests, unroll_forecast, valid_requests
@@ -24,7 +31,7 @@ from skyledger.session import concurrently
 from skyledger.sources.archive import ARCHIVE_POINT, archive_days, by_archive_point, with_archive_point
 from skyledger.sources.schemas import TEMPERATURE
 from skyledger.sources.scratch import materialize
-from skyledger.sources.sizing import spread
+from skyledger.sources.sizing import on_all_cores
 from skyledger.sources.workspace import Workspace
 
 HISTORY_DAYS = MULTIVARIATE_WINDOWS.input_days
@@ -44,10 +51,13 @@ DEFAULT_DAY = {
 def with_nearest_country(requests: DataFrame, climate: DataFrame) -> DataFrame:
     """Add the ``country`` whose mean position is nearest, that position and its ``distance`` in km."""
     sites = climate.selectExpr("country", "latitude AS site_latitude", "longitude AS site_longitude")
-    return lookup(requests, materialize(nearest_site(requests, sites, ON_SPHERE, "country")), POINT, "request_id", "inner")
+    nearest = materialize(nearest_site(requests, sites, ON_SPHERE, tie_break="country"))
+    return lookup(requests, nearest, POINT, "request_id", "inner")
 
 
-def day_runs(requests: DataFrame, days: DataFrame, place: Sequence[str], offsets: range, value: str, name: str) -> DataFrame:
+def day_runs(
+    requests: DataFrame, days: DataFrame, place: Sequence[str], offsets: range, value: str, name: str
+) -> DataFrame:
     """Per distinct ``place`` and ``start_day``, the array of ``value`` on the days at ``offsets`` from it.
 
     ``days`` has one row per place and ``obs_date``; a day that it lacks gives a null element.
@@ -66,44 +76,50 @@ def with_actuals(requests: DataFrame, days: DataFrame) -> DataFrame:
     return lookup(requests, materialize(actuals), ["country", "start_day"], "request_id")
 
 
-def with_history(requests: DataFrame, days: DataFrame, archive: DataFrame) -> DataFrame:
+def with_history(requests: DataFrame, climate: DataFrame, days: DataFrame, archive: DataFrame) -> DataFrame:
     """Add the nearest ``country``, and ``history``: the measures of the 30 days before ``start_day``.
 
     All days come from the first source that has them all, named in ``data_source``: the country's
     own ``days``, the ``archive`` at the request's point, or the month's usual temperature.
     """
-
-    def day(**known: str) -> str:
-        return "struct(" + ", ".join(f"coalesce({known.get(m, 'NULL')}, {DEFAULT_DAY[m]}D) AS {m}" for m in MEASURES) + ")"
-
-    def complete_runs(source: DataFrame, place: Sequence[str], name: str) -> DataFrame:
-        value = day(**{measure: measure for measure in MEASURES if measure in source.columns})
-        runs = day_runs(placed, source, place, range(-HISTORY_DAYS, 0), value, name)
-        return materialize(runs.where(f"forall({name}, day -> day IS NOT NULL)"))
-
-    climate = materialize(country_climate(days))
     placed = with_archive_point(with_nearest_country(requests, climate))
+    archive = by_archive_point(archive).withColumnRenamed("archive_date", "obs_date")
     internal, archived = concurrently(
         requests.sparkSession,
-        lambda: complete_runs(days, ["country"], "internal"),
-        lambda: complete_runs(by_archive_point(archive).withColumnRenamed("archive_date", "obs_date"), ARCHIVE_POINT, "archive"),
+        partial(_complete_histories, placed, days, ["country"], "internal"),
+        partial(_complete_histories, placed, archive, ARCHIVE_POINT, "archive"),
     )
-    for source, key in ((climate.select("country", *MONTH_MEANS), ["country"]), (internal, ["country", "start_day"]), (archived, [*ARCHIVE_POINT, "start_day"])):
-        placed = lookup(placed, source, key, "request_id")
-    return placed.withColumn("usual", usual_temperature("start_day")).selectExpr(
+    placed = lookup(placed, climate.select("country", *MONTH_MEANS), ["country"], "request_id")
+    placed = placed.withColumn("usual", usual_temperature("start_day")).drop(*MONTH_MEANS)
+    placed = lookup(placed, internal, ["country", "start_day"], "request_id")
+    placed = lookup(placed, archived, [*ARCHIVE_POINT, "start_day"], "request_id")
+    defaults = f"array_repeat({_history_day({TEMPERATURE: 'usual'})}, {HISTORY_DAYS})"
+    return placed.selectExpr(
         *requests.columns,
         "country",
-        "CASE WHEN internal IS NOT NULL THEN 'internal' WHEN archive IS NOT NULL THEN 'archive' ELSE 'defaults' END AS data_source",
-        f"coalesce(internal, archive, array_repeat({day(temperature_celsius='usual')}, {HISTORY_DAYS})) AS history",
+        "nvl2(internal, 'internal', nvl2(archive, 'archive', 'defaults')) AS data_source",
+        f"coalesce(internal, archive, {defaults}) AS history",
     )
 
 
+def _complete_histories(requests: DataFrame, source: DataFrame, place: Sequence[str], name: str) -> DataFrame:
+    day = _history_day({measure: measure for measure in available(source, MEASURES)})
+    runs = day_runs(requests, source, place, range(-HISTORY_DAYS, 0), day, name)
+    return materialize(runs.where(f"forall({name}, day -> day IS NOT NULL)"))
+
+
+def _history_day(known: Mapping[str, str]) -> str:
+    """SQL for a struct of the measures, each taken from the column that ``known`` names or else by default."""
+    fields = [f"coalesce({known.get(name, 'NULL')}, {DEFAULT_DAY[name]}D) AS {name}" for name in MEASURES]
+    return f"struct({', '.join(fields)})"
+
+
 def point_responses(requests: DataFrame, forecaster: SequenceForecaster) -> DataFrame:
     """One nested response per request that has its ``history`` and ``actuals``."""
     values = {**day_features_sql(f"date_sub(start_day, {HISTORY_DAYS} - offset)"), **{m: f"day.{m}" for m in MEASURES}}
     step = ", ".join(f"double({values.get(name, name)})" for name in forecaster.scalers["dynamic"].features)
     windows = (
-        spread(requests, "request_id")
+        on_all_cores(requests, "request_id")
         .withColumns(place_features("latitude"))
         .withColumn("inputs", F.expr(f"transform(history, (day, offset) -> array({step}))"))
     )
@@ -140,11 +156,12 @@ def nearest_country(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forecast_history_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_history_cascade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assemble 30 days of history for every valid request: own data, else the archive, else defaults."""
-    space = Workspace(spark, data_dir)
+    space = Workspace(spark, data_dir, output_dir)
     requests = materialize(valid_requests(space.source("forecast_requests")).select("request_id", *POINT, "start_day"))
-    histories = with_history(requests, materialize(load_complete_days(space)), load_archive(space))
+    days = materialize(load_complete_days(space))
+    histories = with_history(requests, load_country_climate(space, days), days, load_archive(space))
     return histories.select("*", F.posexplode("history").alias("offset", "day")).selectExpr(
         "request_id", f"date_sub(start_day, {HISTORY_DAYS} - offset) AS history_date", "country", "data_source", "day.*"
     )
@@ -154,12 +171,18 @@ def point_forecast_responses(spark: SparkSession, data_dir: str, output_dir: str
     """Answer every valid request with the saved sequence forecaster, and save the responses as JSON."""
     space = Workspace(spark, data_dir, output_dir)
     forecaster, days = load_sequence_forecaster(space), materialize(load_complete_days(space))
-    histories = materialize(with_history(admit_requests(space), days, load_archive(space)))
-    responses = materialize(point_responses(with_actuals(histories, days), forecaster))
+    histories = with_history(admit_requests(space), load_country_climate(space, days), days, load_archive(space))
+    responses = materialize(point_responses(with_actuals(materialize(histories), days), forecaster))
     space.outputs.write_json_lines("point_forecasts", responses)
     return responses.selectExpr(
-        *["request_id", "location.country", "data_source", "start_day", "location.climate_zone", "location.hemisphere"],
-        *["forecast.temperature AS temps", "forecast.actual AS actuals"],
+        "request_id",
+        "location.country",
+        "data_source",
+        "start_day",
+        "location.climate_zone",
+        "location.hemisphere",
+        "forecast.temperature AS temps",
+        "forecast.actual AS actuals",
         *[f"summary.{name}" for name in ("actual_days", "min_temp", "max_temp", "avg_temp", "trend", "mae")],
     )
 

@@ -7,7 +7,7 @@ from skyledger.functions import metrics
 from skyledger.functions.calendar import day_features_sql
 from skyledger.models.linear import LinearModel
 from skyledger.operators.joins import lookup
-from skyledger.plans.series.countries import country_climate, usual_temperature
+from skyledger.plans.series.countries import load_country_climate, usual_temperature
 from skyledger.plans.series.daily import LAGS, load_complete_days
 from skyledger.plans.series.windows import FORECAST_DAYS
 from skyledger.plans.serving.points import with_actuals
@@ -54,21 +54,16 @@ def recursive_country_forecast(spark: SparkSession, data_dir: str, output_dir: s
     requests = admit_requests(space, "country").select("request_id", *_START)
     days = materialize(load_complete_days(space))
 
-    starts = (
-        requests.select(*_START)
-        .distinct()
-        .join(country_climate(days), "country")
-        .join(bundle.table("country_codes"), "country")
-        .select(*_START, "country_encoded", "latitude", "longitude", usual_temperature("start_day").alias("seed_temperature"))
-    )
-    weeks = materialize(roll_forward(starts, LinearModel.load(bundle)).select(*_START, "seed_temperature", "temps"))
+    countries = load_country_climate(space, days).join(bundle.table("country_codes"), "country")
+    starts = requests.select(*_START).distinct().join(countries, "country")
+    seeded = starts.withColumn("seed_temperature", usual_temperature("start_day"))
+    weeks = materialize(roll_forward(seeded, LinearModel.load(bundle)).select(*_START, "seed_temperature", "temps"))
     answered = materialize(lookup(with_actuals(requests, days), weeks, _START, "request_id"))
     space.outputs.write_table("unknown_country_requests", answered.where("temps IS NULL").select(*requests.columns))
 
-    forecast = unroll_forecast(answered, "temps").selectExpr(
-        *["request_id", "day_index", "country", "forecast_date", "day_name", "seed_temperature", "temperature"],
-        "actuals[day_index - 1] AS actual",
-    )
+    forecast = unroll_forecast(answered, "temps").withColumn("actual", F.expr("actuals[day_index - 1]"))
     summaries = forecast.groupBy("request_id", "country").agg(*metrics.forecast_summary("temperature", "day_index"))
     space.outputs.write_table("country_forecast_summaries", summaries)
-    return forecast
+    return forecast.select(
+        "request_id", "day_index", "country", "forecast_date", "day_name", "seed_temperature", "temperature", "actual"
+    )

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import cycle_sql, day_name, strict_date
-from skyledger.functions.columns import double_array
+from skyledger.functions.columns import double_array, ordered_list
 from skyledger.functions.geo import latitude_features
 from skyledger.operators.rules import range_breaches, violations
+from skyledger.plans.preparation.cleaning import feature_vectors
 from skyledger.plans.quality.checks import COORDINATE_RANGES, WEATHER_RANGES
 from skyledger.plans.series.windows import HYBRID_STATICS, HYBRID_WEATHER, HYBRID_WINDOWS
 from skyledger.sources.schemas import SCENARIO_FIELDS, SCENARIO_TYPE
@@ -32,13 +33,15 @@ ASSUMED_WEATHER = {
 
 def check_requests(log: DataFrame) -> DataFrame:
     """One row per request, with its ``start_day`` and the ``violations`` of its coordinates, date and scenario."""
-    start_day = F.when(F.expr("coalesce(start_date, '') = ''"), F.to_date("received_at")).otherwise(strict_date("start_date"))
+    names_no_date = F.expr("coalesce(start_date, '') = ''")
+    start_day = F.when(names_no_date, F.to_date("received_at")).otherwise(strict_date("start_date"))
     breaches = {
         **range_breaches(COORDINATE_RANGES, required=True),
         "start_date": F.isnull("start_day"),
         **range_breaches(WEATHER_RANGES, prefix="scenario."),
     }
-    return log.withColumn("start_day", start_day).withColumn("violations", violations(breaches)).dropDuplicates(["request_id"])
+    checked = log.withColumn("start_day", start_day).withColumn("violations", violations(breaches))
+    return checked.dropDuplicates(["request_id"])
 
 
 def valid_requests(log: DataFrame) -> DataFrame:
@@ -71,18 +74,40 @@ def with_model_input(requests: DataFrame) -> DataFrame:
     steps = f"transform(sequence(1, {days}), day -> {stated})"
     return requests.withColumns({**absent, **latitude_features()}).select(
         *requests.columns,
-        F.expr("CASE WHEN scenario IS NOT NULL THEN 'scenario' WHEN size(history) > 0 THEN 'history' ELSE 'defaults' END AS input_source"),
+        F.expr("nvl2(scenario, 'scenario', IF(size(history) > 0, 'history', 'defaults')) AS input_source"),
         F.expr(f"transform({steps}, (stated, offset) -> array({', '.join([*weather, *season])})) AS inputs"),
         double_array(HYBRID_STATICS).alias("statics"),
     )
 
 
+def ensemble_inputs(requests: DataFrame, days: int = HYBRID_WINDOWS.input_days) -> DataFrame:
+    """Per request the ensemble's vectors of ``days`` days from ``start_day`` on, laid end to end.
+
+    A ``scenario`` holds on all days; else the ``history`` fills the first ones and standard weather the rest.
+    """
+    stated = requests.selectExpr("*", f"explode(sequence(0, {days - 1})) AS step").selectExpr(
+        "request_id",
+        "step",
+        "latitude",
+        "longitude",
+        "CAST(date_add(start_day, step) AS timestamp_ntz) AS last_updated",
+        "coalesce(scenario, get(history, step)) AS stated",
+    )
+    vectors = feature_vectors(stated.select("*", "stated.*"), key=["request_id", "step"])
+    return vectors.groupBy("request_id").agg(F.flatten(ordered_list("features", "step")).alias("inputs"))
+
+
 def unroll_forecast(forecasts: DataFrame, temperatures: str) -> DataFrame:
     """One row per day, with ``day_index``, ``forecast_date``, ``day_name`` and the ``temperature`` to a tenth."""
     days = forecasts.select("*", F.posexplode(temperatures).alias("_offset", "_exact"))
     date = F.date_add("start_day", "_offset")
     return days.withColumns(
-        {"day_index": F.expr("_offset + 1"), "forecast_date": date, "day_name": day_name(date), "temperature": F.bround("_exact", 1)}
+        {
+            "day_index": F.expr("_offset + 1"),
+            "forecast_date": date,
+            "day_name": day_name(date),
+            "temperature": F.bround("_exact", 1),
+        }
     ).drop(temperatures, "_offset", "_exact")
 
 
@@ -98,3 +123,8 @@ def request_input_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each valid request's scenario or partial history into the flat 14-day model input."""
     prepared = with_model_input(valid_requests(read_table(spark, data_dir, "forecast_requests")))
     return prepared.selectExpr("request_id", "input_source", "flatten(inputs) AS inputs", "statics")
+
+
+def ensemble_input_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each valid request into the ensemble's flat input of 14 days by 25 features."""
+    return ensemble_inputs(valid_requests(read_table(spark, data_dir, "forecast_requests")))

@@ -14,12 +14,13 @@ from skyledger.plans.training.hybrid import SavedHybrid, load_hybrid
 from skyledger.sources.archive import ARCHIVE_POINT, by_archive_point, with_archive_point
 from skyledger.sources.schemas import TEMPERATURE
 from skyledger.sources.scratch import materialize
-from skyledger.sources.sizing import spread
+from skyledger.sources.sizing import on_all_cores, spread
 from skyledger.sources.workspace import Workspace
 
 
 def scenario_forecasts(requests: DataFrame, model: SavedHybrid) -> DataFrame:
-    windows = with_model_input(spread(requests, "request_id"))
+    """Seven rows per request, with the country whose model answered and the point's zone and hemisphere."""
+    windows = with_model_input(on_all_cores(requests, "request_id"))
     forecasts = model.predict(windows, ["request_id", "latitude", "start_day"], "request_id")
     labels = place_labels("latitude", READING_ZONES)
     return unroll_forecast(forecasts.withColumns(labels), "predicted").select(
@@ -29,21 +30,32 @@ def scenario_forecasts(requests: DataFrame, model: SavedHybrid) -> DataFrame:
 
 def check_ranges(log: DataFrame) -> DataFrame:
     """One row per request with its ``first_day`` and ``last_day``, and whether point and dates are valid."""
-    dated = log.withColumns({"first_day": strict_date("start_date"), "last_day": strict_date("end_date")})
-    valid = F.coalesce(all_within(COORDINATE_RANGES) & F.isnotnull("first_day") & F.isnotnull("last_day"), F.lit(False))
-    return dated.select("request_id", "country", "latitude", "longitude", "first_day", "last_day", valid.alias("is_valid")).distinct()
+    days = strict_date("start_date").alias("first_day"), strict_date("end_date").alias("last_day")
+    requests = log.select("request_id", "country", "latitude", "longitude", *days).distinct()
+    valid = all_within(COORDINATE_RANGES) & F.isnotnull("first_day") & F.isnotnull("last_day")
+    return requests.withColumn("is_valid", F.coalesce(valid, F.lit(False)))
 
 
 def compare_with_archive(requests: DataFrame, archive: DataFrame, model: SavedHybrid) -> DataFrame:
     """Per request and archived day of its range: the archive's temperature and the first-day forecast."""
-    actuals = materialize(by_archive_point(archive).selectExpr(*ARCHIVE_POINT, "archive_date AS start_day", f"{TEMPERATURE} AS actual"))
-    bounds = ("unix_date(first_day)", "unix_date(last_day)")
-    days = range_join(with_archive_point(requests), actuals, ARCHIVE_POINT, "request_id", bounds, "unix_date(start_day)")
-    forecasts = model.predict(with_model_input(spread(days, "request_id")), ["request_id", "start_day", "actual"], "request_id")
-    return forecasts.selectExpr("request_id", "start_day AS archive_date", "actual", "bround(predicted[0], 1) AS predicted").selectExpr(
-        "*",
-        "avg(abs(predicted - actual)) OVER (PARTITION BY request_id) AS request_mae",
-        "avg(actual) OVER (PARTITION BY request_id) AS request_avg_actual",
+    renamed = by_archive_point(archive).withColumnsRenamed({"archive_date": "start_day", TEMPERATURE: "actual"})
+    days = range_join(
+        with_archive_point(requests),
+        materialize(renamed.select(*ARCHIVE_POINT, "start_day", "actual")),
+        on=ARCHIVE_POINT,
+        row_key="request_id",
+        bounds=("unix_date(first_day)", "unix_date(last_day)"),
+        position="unix_date(start_day)",
+    )
+    windows = with_model_input(spread(days, "request_id"))
+    return (
+        model.predict(windows, ["request_id", "start_day", "actual"], "request_id")
+        .selectExpr("request_id", "start_day AS archive_date", "actual", "bround(predicted[0], 1) AS predicted")
+        .selectExpr(
+            "*",
+            "avg(abs(predicted - actual)) OVER (PARTITION BY request_id) AS request_mae",
+            "avg(actual) OVER (PARTITION BY request_id) AS request_avg_actual",
+        )
     )
 
 

@@ -1,6 +1,6 @@
 """Models that expect a temperature from place and time alone."""
 
-from functools import partial, reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from skyledger.operators.splits import TRAIN_TEST, random_split
 from skyledger.session import concurrently
 from skyledger.sources.schemas import TEMPERATURE
 from skyledger.sources.scratch import materialize
-from skyledger.sources.sizing import spread
+from skyledger.sources.sizing import on_all_cores
 from skyledger.sources.workspace import Workspace
 
 CLIMATOLOGY_MODEL = "climatology_forest"
@@ -29,14 +29,29 @@ FOREST_DEPTH = 15
 
 def split_by_year(readings: DataFrame, train_year: int = TRAIN_YEAR) -> tuple[str, DataFrame, DataFrame]:
     """The kind of split and its train and test rows: a year and the next, or at random if that is too thin."""
-    rows = complete_rows(readings, ["latitude", "longitude", "last_updated", TEMPERATURE]).withColumns(time_features("last_updated"))
-    kind, split = "year", F.expr(f"CASE year(last_updated) WHEN {train_year} THEN 'train' WHEN {train_year + 1} THEN 'test' END")
-    if rows.where(split == "test").count() < MIN_TEST_ROWS:
+    usable = complete_rows(readings, ["latitude", "longitude", "last_updated", TEMPERATURE])
+    rows = usable.withColumns({**time_features("last_updated"), "actual": F.col(TEMPERATURE)})
+    year = F.year("last_updated")
+    if rows.where(year == train_year + 1).count() >= MIN_TEST_ROWS:
+        kind, split = "year", F.when(year == train_year, "train").when(year == train_year + 1, "test")
+    else:
         kind, split = "random", random_split(["row_id"], TRAIN_TEST)
-    train, test = (rows.where(split == name).selectExpr("row_id", *FEATURES, f"{TEMPERATURE} AS actual") for name in TRAIN_TEST)
+    train, test = (rows.where(split == name).select("row_id", *FEATURES, "actual") for name in TRAIN_TEST)
     return kind, lay_out(train), test
 
 
+def rank_models(models: Mapping[str, LinearModel | TreeModel], test: DataFrame) -> DataFrame:
+    """The models ranked by their RMSE on the ``test`` rows, which are scored by all of them in one pass."""
+    for name, model in models.items():
+        test = model.predict(test, name)
+    scores = (
+        test.unpivot(["actual"], list(models), "model_name", "predicted")
+        .groupBy("model_name")
+        .agg(F.count("*").alias("test_rows"), metrics.rmse(), metrics.mae(), metrics.r2())
+    )
+    return top_ranked(scores, ["rmse", "model_name"], len(models), "model_rank")
+
+
 def fit_forest(space: Workspace, train: DataFrame, trees: int = TREES) -> TreeModel:
     """Fit the forest, and save it with its feature importances."""
     forest = TreeModel.fit(random_forest(trees, FOREST_DEPTH), train, FEATURES, "actual")
@@ -54,29 +69,29 @@ def load_climatology_forest(space: Workspace) -> TreeModel:
 
 
 def climatology_model_leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, train_year: int = TRAIN_YEAR, trees: int = TREES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    train_year: int = TRAIN_YEAR,
+    trees: int = TREES,
 ) -> DataFrame:
     """Rank five climatology models, trained on one year and tested on the next, and save the forest."""
     space = Workspace(spark, data_dir, output_dir)
     kind, train, test = split_by_year(space.source("observations"), train_year)
     scaler = Scaler.fit(train, FEATURES)
     (moments,) = standardised_moments(train, scaler, "actual").values()
-    lines = {name: LinearModel.from_solution(scaler, moments.ridge(penalty)) for name, penalty in (("linear", 0.0), ("ridge", 1.0))}
     fits = {
-        "forest": partial(fit_forest, space, train, trees),
-        **{f"boosted_{depth}": partial(TreeModel.fit, boosted_trees(trees, depth), train, FEATURES, "actual") for depth in (5, 6)},
+        "linear": lambda: LinearModel.from_solution(scaler, moments.ridge(0.0)),
+        "ridge": lambda: LinearModel.from_solution(scaler, moments.ridge(1.0)),
+        "forest": lambda: fit_forest(space, train, trees),
+        "boosted_5": lambda: TreeModel.fit(boosted_trees(trees, depth=5), train, FEATURES, "actual"),
+        "boosted_6": lambda: TreeModel.fit(boosted_trees(trees, depth=6), train, FEATURES, "actual"),
     }
-    ensembles = dict(zip(fits, concurrently(spark, *fits.values())))
-
-    predicted = spread(test, "row_id").withColumns({name: line.prediction() for name, line in lines.items()})
-    predicted = reduce(lambda rows, name: ensembles[name].predict(rows, name), ensembles, predicted)
-    names = [*lines, *ensembles]
-    scores = (
-        predicted.unpivot(["actual"], names, "model_name", "predicted")
-        .groupBy("model_name")
-        .agg(F.count("*").alias("test_rows"), metrics.rmse(), metrics.mae(), metrics.r2())
-        .selectExpr("model_name", f"'{kind}' AS split_kind", f"{moments.rows}L AS train_rows", "* EXCEPT (model_name)")
+    models = dict(zip(fits, concurrently(spark, *fits.values())))
+    ranked = rank_models(models, on_all_cores(test, "row_id")).selectExpr(
+        "model_name", f"'{kind}' AS split_kind", f"{moments.rows}L AS train_rows", "* EXCEPT (model_name)"
     )
-    ranked = materialize(top_ranked(scores, ["rmse", "model_name"], len(names), "model_rank"))
-    space.outputs.write_csv("climatology_leaderboard", ranked)
-    return ranked
+    leaderboard = materialize(ranked)
+    space.outputs.write_csv("climatology_leaderboard", leaderboard)
+    return leaderboard

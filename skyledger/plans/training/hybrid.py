@@ -35,6 +35,7 @@ PENALTIES = (1.0, 3.0, 10.0)
 
 # A country's offset is shrunk as if it had this many more windows without any error.
 _OFFSET_PRIOR_WINDOWS = 10
+_WITH_OFFSET = "transform(predicted, day -> day + offset) AS predicted"
 
 
 @dataclass(frozen=True)
@@ -48,22 +49,16 @@ class SavedHybrid:
 
     @classmethod
     def load(cls, bundle: Version) -> "SavedHybrid":
-        run = bundle.document("run")
-        return cls(HybridForecaster.load(bundle), bundle.table("countries"), run["fallback_country"], run["parameters"]["seed"])
+        forecaster, run = HybridForecaster.load(bundle), bundle.document("run")
+        return cls(forecaster, bundle.table("countries"), run["fallback_country"], run["parameters"]["seed"])
 
     def predict(self, windows: DataFrame, keep: Sequence[str], row_key: str) -> DataFrame:
         """``keep``, ``model_country`` and ``predicted``; an unknown ``country`` is treated as the fallback."""
-        fallback = self.countries.where(F.col("country") == F.lit(self.fallback_country)).select("offset").first()
         known = self.countries.selectExpr("country", "country AS model_country", "offset")
-        return (
-            lookup(self.forecaster.predict(windows, dict.fromkeys([*keep, "country"])), known, ["country"], row_key)
-            .fillna({"offset": fallback.offset if fallback else 0.0})
-            .select(
-                *keep,
-                F.coalesce("model_country", F.lit(self.fallback_country)).alias("model_country"),
-                F.expr("transform(predicted, day -> day + offset) AS predicted"),
-            )
-        )
+        fallback = known.where(F.col("country") == F.lit(self.fallback_country)).drop("country").first()
+        shared = self.forecaster.predict(windows, list(dict.fromkeys([*keep, "country"])))
+        matched = lookup(shared, known, ["country"], row_key).fillna(fallback.asDict() if fallback else {"offset": 0.0})
+        return matched.selectExpr(*keep, "model_country", _WITH_OFFSET)
 
 
 def load_hybrid(space: Workspace) -> SavedHybrid:
@@ -78,7 +73,8 @@ def country_offsets(shared: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def largest_country(readings: DataFrame) -> str | None:
-    largest = readings.where("country IS NOT NULL").groupBy("country").count().orderBy(F.desc("count"), "country").first()
+    sizes = readings.where("country IS NOT NULL").groupBy("country").count()
+    largest = sizes.orderBy(F.desc("count"), "country").first()
     return largest.country if largest else None
 
 
@@ -123,7 +119,7 @@ def train_hybrid_forecaster(
     with space.publish_model(HYBRID_MODEL) as bundle:
         forecaster.save(bundle)
         countries = bundle.write_table(country_offsets(shared, codes), "countries")
-        adjusted = shared.join(countries, "country").selectExpr(*WINDOW_RESULT, "transform(predicted, day -> day + offset) AS predicted")
+        adjusted = shared.join(countries, "country").selectExpr(*WINDOW_RESULT, _WITH_OFFSET)
         predictions = space.save("hybrid_predictions", adjusted)
         run = {
             "name": run_name,

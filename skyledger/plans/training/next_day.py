@@ -41,7 +41,7 @@ def _train(bundle: Version, rows: DataFrame, features: Sequence[str], report_by:
     """Fit, save the model with its test errors overall and per ``report_by``, and predict all rows."""
     model = fit_next_day(rows, features)
     labels = dict.fromkeys([*DAY_KEY, report_by, "split"])
-    predictions = materialize(rows.select(*labels, F.col(TEMPERATURE).alias("actual"), model.prediction().alias("predicted")))
+    predictions = materialize(model.predict(rows).selectExpr(*labels, f"{TEMPERATURE} AS actual", "predicted"))
     model.save(bundle)
     bundle.write_document("config", {"features": list(features), **scores_by_split(predictions)})
     errors = predictions.where("split = 'test'").groupBy(report_by).agg(F.count("*").alias("samples"), metrics.mae())
@@ -53,14 +53,15 @@ def train_global_lag_model(spark: SparkSession, data_dir: str, output_dir: str |
     """Fit and save the next-day model that knows countries by code, tested on the last fifth of the dates."""
     space = Workspace(spark, data_dir, output_dir)
     features, codes = load_coded_features(space)
+    days = date_split(materialize(features), "obs_date")
     with space.publish_model(GLOBAL_LAG_MODEL) as bundle:
         bundle.write_table(codes, "country_codes")
-        return _train(bundle, date_split(materialize(features), "obs_date"), GLOBAL_LAG_FEATURES, "country")
+        return _train(bundle, days, GLOBAL_LAG_FEATURES, report_by="country")
 
 
 def train_location_lag_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the next-day model that knows places only by position and climate zone."""
     space = Workspace(spark, data_dir, output_dir)
-    days = materialize(load_placed_features(space))
+    days = ordered_split(materialize(load_placed_features(space)), ["obs_date", "country"], TRAIN_TEST)
     with space.publish_model(LOCATION_LAG_MODEL) as bundle:
-        return _train(bundle, ordered_split(days, ["obs_date", "country"], TRAIN_TEST), LOCATION_LAG_FEATURES, "climate_zone")
+        return _train(bundle, days, LOCATION_LAG_FEATURES, report_by="climate_zone")

@@ -41,7 +41,8 @@ def fit_regressors(rows: DataFrame, settings: RidgeSettings) -> DataFrame:
             weights = np.array([np.nan])
         yield {"train_size": len(train), "weights": weights if np.isfinite(weights).all() else None}
 
-    return per_series(rows.where("split = 'train'"), [*FEATURES, TEMPERATURE], fit, "train_size bigint, weights array<double>")
+    schema = "train_size bigint, weights array<double>"
+    return per_series(rows.where("split = 'train'"), [*FEATURES, TEMPERATURE], fit, schema)
 
 
 def apply_regressors(rows: DataFrame, models: DataFrame, name: str = "predicted") -> DataFrame:
@@ -71,22 +72,28 @@ def fit_armas(rows: DataFrame) -> DataFrame:
 
 
 def fit_additives(rows: DataFrame) -> DataFrame:
+    """Per country the coefficients of a trend and of weekly and yearly seasons, fitted on its train days."""
     schema = "level double, " + ", ".join(f"{part} array<double>" for part in ["knots", "bends", *series.SEASONS])
     train = rows.where("split = 'train'")
     return per_series(train, ["unix_date(obs_date)", TEMPERATURE], lambda days: [series.fit_additive(*days.T)], schema)
 
 
 def apply_additives(rows: DataFrame, models: DataFrame, name: str = "predicted") -> DataFrame:
-    parts = [part.alias(label) for label, part in series.additive_parts("unix_date(obs_date)").items()]
-    return rows.join(models, "country").select(*rows.columns, *parts).withColumn(name, F.expr("trend + weekly + yearly"))
+    """The rows with their ``trend``, ``weekly`` and ``yearly`` parts, and the sum of these."""
+    parts = series.additive_parts("unix_date(obs_date)")
+    decomposed = rows.join(models, "country").withColumns(parts)
+    return decomposed.selectExpr(*rows.columns, *parts, f"{' + '.join(parts)} AS {name}")
 
 
 def unit_root_tests(rows: DataFrame) -> DataFrame:
+    """Per country the Dickey-Fuller test of its train days; null where the series is degenerate."""
+
     def examine(train: np.ndarray) -> Iterator[dict]:
         lag, statistic = series.dickey_fuller(train[:, 0]) or (None, None)
         yield {"train_size": len(train), "used_lag": lag, "statistic": statistic}
 
-    tests = per_series(rows.where("split = 'train'"), [TEMPERATURE], examine, "train_size bigint, used_lag int, statistic double")
+    schema = "train_size bigint, used_lag int, statistic double"
+    tests = per_series(rows.where("split = 'train'"), [TEMPERATURE], examine, schema)
     return tests.withColumn("is_stationary", F.col("statistic") < series.STATIONARY_BELOW)
 
 
@@ -115,17 +122,24 @@ def walk_forward(rows: DataFrame, settings: Sequence[RidgeSettings], folds: int)
 
 def draw_settings(trials: int, seed: int = SEED) -> list[RidgeSettings]:
     """The default setting, then others drawn without repetition."""
-    others = [RidgeSettings(*values) for values in product(PENALTIES, HALF_LIVES) if RidgeSettings(*values) != RidgeSettings()]
+    default, grid = RidgeSettings(), [RidgeSettings(*values) for values in product(PENALTIES, HALF_LIVES)]
+    others = [setting for setting in grid if setting != default]
     drawn = np.random.default_rng(seed).choice(len(others), trials - 1, replace=False)
-    return [RidgeSettings(), *(others[index] for index in drawn)]
+    return [default, *(others[index] for index in drawn)]
 
 
 def rate_settings(rows: DataFrame, settings: Sequence[RidgeSettings], folds: int) -> DataFrame:
     """One row per setting with its mean walk-forward error; a country is shipped to a task once for all."""
-    errors = walk_forward(rows, settings, folds).selectExpr("posexplode(maes) AS (trial, mae)")
-    scores = errors.where("NOT isnan(mae)").groupBy("trial").agg(F.count("*").alias("fold_count"), F.avg("mae").alias("cv_mae"))
-    described = local_table(rows.sparkSession, enumerate(json.dumps(vars(s)) for s in settings), "trial int, params string")
-    return described.join(scores, "trial", "left").fillna({"fold_count": 0}).select(
+    scores = (
+        walk_forward(rows, settings, folds)
+        .selectExpr("posexplode(maes) AS (trial, mae)")
+        .where("NOT isnan(mae)")
+        .groupBy("trial")
+        .agg(F.count("*").alias("fold_count"), F.avg("mae").alias("cv_mae"))
+    )
+    described = enumerate(json.dumps(vars(setting)) for setting in settings)
+    trials = local_table(rows.sparkSession, described, "trial int, params string").join(scores, "trial", "left")
+    return trials.fillna({"fold_count": 0}).select(
         "*",
         F.expr("min(cv_mae) OVER (ORDER BY trial) AS best_so_far"),
         F.expr("row_number() OVER (ORDER BY cv_mae NULLS LAST, trial) = 1 AS is_best"),
@@ -133,24 +147,40 @@ def rate_settings(rows: DataFrame, settings: Sequence[RidgeSettings], folds: int
     )
 
 
+def member_forecasts(rows: DataFrame, regressors: DataFrame, armas: DataFrame, additives: DataFrame) -> DataFrame:
+    """Per test day its ``actual`` and a column for each of the ``MEMBERS``."""
+    days = rows.where("split = 'test'").withColumn("step", F.row_number().over(in_date_order()))
+    days = apply_regressors(days, regressors, "regressor")
+    days = apply_additives(days, additives, "additive")
+    days = days.join(armas.select("country", "forecast"), "country").withColumn("arma", F.expr("forecast[step - 1]"))
+    return days.withColumnsRenamed({TEMPERATURE: "actual", "temp_lag_1": "naive"}).select("country", "actual", *MEMBERS)
+
+
 def compare_members(forecasts: DataFrame) -> DataFrame:
     """Per country the ``MEMBERS`` and their inverse-error ensemble, scored against ``actual`` and ranked."""
-    trust = {f"{name}_trust": metrics.inverse_error(f"avg(abs({name} - actual)) OVER (PARTITION BY country)") for name in MEMBERS}
+    errors = {name: f"avg(abs({name} - actual)) OVER (PARTITION BY country)" for name in MEMBERS}
+    trust = {f"{name}_trust": metrics.inverse_error(error) for name, error in errors.items()}
     weights = {name: f"{name}_trust / ({' + '.join(trust)})" for name in MEMBERS}
     members = ", ".join(f"'{name}', {name}, {weight}" for name, weight in weights.items())
     ensemble = " + ".join(f"{name} * {weight}" for name, weight in weights.items())
     stacked = f"stack({len(MEMBERS) + 1}, {members}, 'ensemble', {ensemble}, NULL) AS (model_name, predicted, weight)"
+    scores = [F.count("*").alias("test_size"), metrics.mae(), metrics.rmse(), metrics.mape()]
     return (
         forecasts.withColumns(trust)
         .selectExpr("country", "actual", stacked)
         .groupBy("country", "model_name")
-        .agg(F.count("*").alias("test_size"), metrics.mae(), metrics.rmse(), metrics.mape(), F.max("weight").alias("weight"))
+        .agg(*scores, F.max("weight").alias("weight"))
         .withColumn("model_rank", F.expr("row_number() OVER (PARTITION BY country ORDER BY mae, model_name)"))
     )
 
 
 def per_country_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, penalty: float = 1.0, half_life: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    penalty: float = 1.0,
+    half_life: float | None = None,
 ) -> DataFrame:
     """Fit, test and save a regressor for every eligible country, and list the countries skipped."""
     space = Workspace(spark, data_dir, output_dir)
@@ -199,14 +229,10 @@ def series_model_comparison(spark: SparkSession, data_dir: str, output_dir: str
         lambda: store.write_table("country_arma_models", fit_armas(rows)),
         lambda: store.write_table("country_additive_models", fit_additives(rows)),
     )
-    test = rows.where("split = 'test'").withColumn("step", F.row_number().over(in_date_order()))
-    forecasts = (
-        apply_additives(apply_regressors(test, regressors, "regressor"), additives, "additive")
-        .join(armas.select("country", "forecast"), "country")
-        .selectExpr("country", f"{TEMPERATURE} AS actual", "temp_lag_1 AS naive", "forecast[step - 1] AS arma", "regressor", "additive")
-    )
+    forecasts = member_forecasts(rows, regressors, armas, additives)
     comparison = store.write_table("series_model_comparison", compare_members(forecasts))
-    store.write_json_lines("series_ensemble_weights", complete_rows(comparison.select("country", "model_name", "weight")))
+    weights = complete_rows(comparison.select("country", "model_name", "weight"))
+    store.write_json_lines("series_ensemble_weights", weights)
     return comparison
 
 
@@ -220,7 +246,9 @@ def walk_forward_validation(spark: SparkSession, data_dir: str, *, folds: int =
     )
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, trials: int = 50) -> DataFrame:
+def hyperparameter_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, trials: int = 50
+) -> DataFrame:
     """Search the country regressors' settings by walk-forward error, and check the best against the default."""
     space = Workspace(spark, data_dir, output_dir)
     rows, settings = materialize(eligible_rows(load_daily(space))), draw_settings(trials)

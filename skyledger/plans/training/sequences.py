@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from skyledger.functions.calendar import TIME_CYCLES
 from skyledger.models.forecasters import HorizonForecaster, SequenceForecaster, WindowForecaster
 from skyledger.operators.splits import TRAIN_TEST, TRAIN_VALIDATION_TEST
-from skyledger.operators.timeseries import SlidingWindows, with_row_position
+from skyledger.operators.timeseries import SlidingWindows
 from skyledger.plans.series.daily import MEASURES
-from skyledger.plans.series.windows import FORECAST_DAYS, MULTIVARIATE_WINDOWS, load_placed_features, load_resampled
+from skyledger.plans.series.windows import (
+    FORECAST_DAYS,
+    HYBRID_WEATHER,
+    MULTIVARIATE_WINDOWS,
+    load_placed_features,
+    load_resampled,
+)
 from skyledger.plans.training.reports import window_scores
 from skyledger.sources.schemas import TEMPERATURE
 from skyledger.sources.scratch import materialize
@@ -24,16 +30,23 @@ SEQUENCE_WINDOWS = replace(MULTIVARIATE_WINDOWS, features=["latitude", "day_of_y
 
 # What the per-horizon models see of every input day.
 HORIZON_FEATURES = [
-    *["latitude", "longitude", "abs_latitude", "latitude_normalized", "hemisphere_encoded"],
-    *["humidity", "pressure_mb", "wind_kph", "cloud", "precip_mm", "uv_index", "visibility_km", "gust_kph", "wind_degree"],
-    *["air_quality_ozone", "air_quality_nitrogen_dioxide", "air_quality_pm2_5"],
-    *["air_quality_carbon_monoxide", "air_quality_sulphur_dioxide"],
+    "latitude",
+    "longitude",
+    "abs_latitude",
+    "latitude_normalized",
+    "hemisphere_encoded",
+    *HYBRID_WEATHER,
+    "air_quality_nitrogen_dioxide",
+    "air_quality_carbon_monoxide",
+    "air_quality_sulphur_dioxide",
     *TIME_CYCLES,
 ]
 HORIZON_WINDOWS = SlidingWindows(HORIZON_FEATURES, TEMPERATURE, 14, FORECAST_DAYS)
 
 
-def fit_on_days(kind: type[WindowForecaster], shape: SlidingWindows, split_days: DataFrame) -> tuple[WindowForecaster, DataFrame]:
+def fit_on_days(
+    kind: type[WindowForecaster], shape: SlidingWindows, split_days: DataFrame
+) -> tuple[WindowForecaster, DataFrame]:
     """A forecaster scaled and fitted on the train windows of these days, and all their windows."""
     scaler, windows = shape.fit_scaler(split_days), shape.cut(split_days, ["split"])
     return kind({"dynamic": scaler}, shape.input_days, shape.target_days).fit(windows), windows
@@ -57,20 +70,20 @@ def _publish(space: Workspace, name: str, forecaster: WindowForecaster, forecast
 
 def train_sequence_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the model that forecasts any point from its last 30 days of weather."""
-    space = Workspace(spark, data_dir, output_dir)
-    shape = SEQUENCE_WINDOWS
-    forecaster, windows = fit_on_days(SequenceForecaster, shape, shape.split_in_order(load_sequence_days(space, shape), TRAIN_TEST))
-    last = F.col("inputs")[shape.input_days - 1][shape.features.index(TEMPERATURE)]
-    kept = ["country", "window_start", "split", "last_temperature", "targets"]
-    return _publish(space, SEQUENCE_MODEL, forecaster, forecaster.predict(windows.withColumn("last_temperature", last), kept))
+    space, shape = Workspace(spark, data_dir, output_dir), SEQUENCE_WINDOWS
+    days = shape.split_in_order(load_sequence_days(space, shape), TRAIN_TEST)
+    forecaster, windows = fit_on_days(SequenceForecaster, shape, days)
+    windows = windows.withColumn("last_temperature", F.element_at("inputs", -1)[shape.features.index(TEMPERATURE)])
+    forecasts = forecaster.predict(windows, ["country", "window_start", "split", "last_temperature", "targets"])
+    return _publish(space, SEQUENCE_MODEL, forecaster, forecasts)
 
 
 def train_per_horizon_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save one model per forecast day on flattened 14-day windows."""
-    space = Workspace(spark, data_dir, output_dir)
-    shape = HORIZON_WINDOWS
+    space, shape = Workspace(spark, data_dir, output_dir), HORIZON_WINDOWS
     resampled = load_resampled(space, shape)
-    long_enough = with_row_position(resampled).where(f"series_length > {shape.length}").select(*resampled.columns)
-    forecaster, windows = fit_on_days(HorizonForecaster, shape, shape.split_in_order(long_enough, TRAIN_VALIDATION_TEST))
+    long_enough = resampled.groupBy("country").count().where(f"count > {shape.length}")
+    days = shape.split_in_order(resampled.join(long_enough, "country", "left_semi"), TRAIN_VALIDATION_TEST)
+    forecaster, windows = fit_on_days(HorizonForecaster, shape, days)
     forecasts = forecaster.predict(windows, ["country", "window_start", "split", "targets"])
     return _publish(space, HORIZON_MODELS, forecaster, forecasts)

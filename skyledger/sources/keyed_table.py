@@ -53,10 +53,15 @@ class KeyedTable:
         full, *upserts = [version.table() for version in self._versions()]
         if not upserts:
             return full
-        changes = reduce(DataFrame.unionByName, [rows.withColumn("_upsert", F.lit(n)) for n, rows in enumerate(upserts)])
+        numbered = [rows.withColumn("_upsert", F.lit(number)) for number, rows in enumerate(upserts)]
+        changes = reduce(DataFrame.unionByName, numbered)
         latest = keep_last(changes, self.key, "_upsert") if len(upserts) > 1 else changes
         return full.join(changes, self.key, "left_anti").unionByName(latest.drop("_upsert")).select(*full.columns)
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with a key of ``rows``; if those are few, the table is scanned but not shuffled."""
+        return self.read().join(rows.select(*self.key), self.key, "left_semi")
+
     def _versions(self) -> list[Version]:
         """The latest full version and the upserts since, oldest first."""
         versions = []

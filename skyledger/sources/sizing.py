@@ -41,5 +41,13 @@ def spread(df: DataFrame, *key: Column | str) -> DataFrame:
     return df.repartition(task_count(df), *key)
 
 
+def on_all_cores(df: DataFrame, key: str) -> DataFrame:
+    """For heavy work per row: shuffle ``df`` only if it is too small to occupy every core as it lies."""
+    spark = df.sparkSession
+    bytes_per_split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if estimated_bytes(df) < cores * bytes_per_split else df
+
+
 def _broadcast_limit(df: DataFrame) -> int:
     return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

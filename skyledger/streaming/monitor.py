@@ -36,7 +36,8 @@ def current_facts(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     issued = (
         forecasts.where("country IS NOT NULL")
         .withColumn("horizon", F.expr(f"explode(sequence(1, {FORECAST_DAYS}))"))
-        .selectExpr("date_add(start_date, horizon - 1) AS target_date", *_FACT_KEY[1:], "forecast_id", "get(temps, horizon - 1) AS value")
+        .withColumn("target_date", F.expr("date_add(start_date, horizon - 1)"))
+        .selectExpr(*_FACT_KEY, "forecast_id", "get(temps, horizon - 1) AS value")
     )
     observed = complete_rows(readings, ["country", "last_updated", TEMPERATURE]).selectExpr(
         "to_date(last_updated) AS target_date", "country", "'' AS model_name", "0 AS horizon", f"{TEMPERATURE} AS value"
@@ -50,13 +51,17 @@ def daily_errors(facts: DataFrame) -> DataFrame:
     actual = "max(IF(horizon = 0, value, NULL)) OVER (PARTITION BY target_date, country) AS actual"
     pairs = facts.selectExpr(*_FACT_KEY, "value AS predicted", actual).where("horizon > 0")
     return pairs.groupBy(*_ERROR_KEY).agg(
-        F.expr("count(predicted - actual) AS pair_count"), F.expr("avg(predicted - actual) AS bias"), metrics.mae(), metrics.rmse()
+        F.expr("count(predicted - actual) AS pair_count"),
+        F.expr("avg(predicted - actual) AS bias"),
+        metrics.mae(),
+        metrics.rmse(),
     )
 
 
 def start_monitor(streams: Streams, fixes: DataFrame) -> list[StreamingQuery]:
     """Both upserts write whole values, so a batch that is repeated after a stop does no harm."""
-    facts, errors = KeyedTable(streams.store, "monitored_facts", _FACT_KEY), error_table(streams.store).created(_ERROR_SCHEMA)
+    facts = KeyedTable(streams.store, "monitored_facts", _FACT_KEY)
+    errors = error_table(streams.store).created(_ERROR_SCHEMA)
 
     def apply(changed: DataFrame, _: int) -> None:
         stored = facts.upsert(changed.sortWithinPartitions("target_date"))
@@ -74,7 +79,12 @@ def model_errors(store: Store) -> DataFrame:
 
 
 def stream_forecast_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    landing_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Match forecasts and readings as they land, in either order, and keep each model's error per day."""
     space = Workspace(spark, data_dir, output_dir)

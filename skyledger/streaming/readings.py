@@ -1,15 +1,18 @@
 """Streams that handle each reading on its own: ingesting the feed, and scoring."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.models.trees import TreeModel
+from skyledger.operators.dedupe import thin_copies
 from skyledger.operators.rules import all_within
 from skyledger.plans.quality.checks import NORMAL_WEATHER
-from skyledger.plans.training.temperature import FEATURES, saved_temperature_model, score_readings
+from skyledger.plans.training.temperature import SCORING_INPUTS, saved_temperature_model, score_readings
 from skyledger.sources.feed import damaged_lines, parse_readings
-from skyledger.sources.schemas import SOURCE_COLUMNS, SOURCE_TYPES, TEMPERATURE, ddl
+from skyledger.sources.schemas import SOURCE_TYPES, ddl
 from skyledger.sources.workspace import Workspace
 from skyledger.streaming.runner import Streams, run_streams
 
@@ -23,7 +26,8 @@ def start_feed_ingest(streams: Streams) -> list[StreamingQuery]:
     a 32-byte digest per distinct reading instead of the reading.
     """
     lines = streams.read("feed_lines")
-    readings = parse_readings(lines.select("raw_line")).withColumn("digest", F.expr("unhex(sha2(to_json(struct(*)), 256))"))
+    digest = F.expr("unhex(sha2(to_json(struct(*)), 256))")
+    readings = thin_copies(parse_readings(lines.select("raw_line")).withColumn("digest", digest), "digest")
     return [
         streams.append("streamed_readings", readings.dropDuplicates(["digest"]).drop("digest")),
         streams.append("streamed_quarantine", damaged_lines(lines)),
@@ -32,25 +36,36 @@ def start_feed_ingest(streams: Streams) -> list[StreamingQuery]:
 
 def start_scoring(streams: Streams, model: TreeModel) -> list[StreamingQuery]:
     """Append every reading's estimate and error to 'scored_observations'."""
-    readings = streams.read("observations").withColumn("in_bounds", F.coalesce(all_within(NORMAL_WEATHER), F.lit(False)))
+    in_bounds = F.coalesce(all_within(NORMAL_WEATHER), F.lit(False))
+    readings = streams.read("observations").select(*SCORING_INPUTS, in_bounds.alias("in_bounds"))
     return [streams.append("scored_observations", score_readings(model, readings).select(*_SCORES))]
 
 
 def stream_feed_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    landing_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Ingest feed lines as they land, dropping redelivered readings and quarantining damaged lines."""
+    space = Workspace(spark, data_dir, output_dir)
     replayed = {"feed_lines": ["line_id", "file_name", "raw_line"]}
-    streams = run_streams(Workspace(spark, data_dir, output_dir), "feed", start_feed_ingest, replayed, landing_dir, interval)
+    streams = run_streams(space, "feed", start_feed_ingest, replayed, landing_dir, interval)
     return streams.appended("streamed_readings", ddl(SOURCE_TYPES))
 
 
 def stream_score_observations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    landing_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Score readings as they land with the saved temperature model, and flag abnormal weather."""
     space = Workspace(spark, data_dir, output_dir)
-    model = TreeModel.load(saved_temperature_model(space))
-    replayed = {"observations": ["row_id", "last_updated", TEMPERATURE, *(name for name in FEATURES if name in SOURCE_COLUMNS)]}
-    streams = run_streams(space, "scoring", lambda streams: start_scoring(streams, model), replayed, landing_dir, interval)
+    start = partial(start_scoring, model=TreeModel.load(saved_temperature_model(space)))
+    streams = run_streams(space, "scoring", start, {"observations": SCORING_INPUTS}, landing_dir, interval)
     return streams.appended("scored_observations", ddl(_SCORES))

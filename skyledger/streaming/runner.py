@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from skyledger.sources.schemas import TABLE_SCHEMAS
-from skyledger.sources.store import Store
+from skyledger.sources.store import Store, Version
 from skyledger.sources.tables import nan_to_null
 from skyledger.sources.workspace import Workspace
 
@@ -84,16 +84,20 @@ def run_streams(
 
     store = space.outputs
     streams, staged = Streams(store, f"{store.root}/{name}_landing"), f"{name}_deliveries"
-    if not store.find(staged):
-        with store.publish(staged) as version:
-            for table, columns in tables.items():
-                delivery = F.pmod(F.xxhash64(columns[0]), F.lit(DELIVERIES)).alias("delivery")
-                space.source(table).select(*columns, delivery).write.partitionBy("delivery").parquet(f"{version.path}/{table}")
-                store.files.make_folder(f"{streams.landing_dir}/{table}")
-    staging = store.latest(staged).path
+    staging = store.find(staged) or _stage_deliveries(space, staged, tables)
     for number in range(DELIVERIES):
         for table in tables:
-            if store.files.exists(waiting := f"{staging}/{table}/delivery={number}"):
+            store.files.make_folder(f"{streams.landing_dir}/{table}")
+            if store.files.exists(waiting := f"{staging.path}/{table}/delivery={number}"):
                 store.files.move(waiting, f"{streams.landing_dir}/{table}/delivery-{number}")
         drain(start(streams))
     return streams
+
+
+def _stage_deliveries(space: Workspace, name: str, tables: Mapping[str, Sequence[str]]) -> Version:
+    with space.outputs.publish(name) as staging:
+        for table, columns in tables.items():
+            delivery = F.pmod(F.xxhash64(columns[0]), F.lit(DELIVERIES))
+            dealt = space.source(table).select(*columns, delivery.alias("delivery"))
+            dealt.write.partitionBy("delivery").parquet(f"{staging.path}/{table}")
+    return staging

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions.columns import complete_rows
 from skyledger.operators.timeseries import DAY_KEY
 from skyledger.plans.preparation.cleaning import fix_countries
-from skyledger.plans.series.daily import MEASURES, daily_series
+from skyledger.plans.series.daily import DAILY_INPUTS, daily_series
 from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.schemas import TEMPERATURE
 from skyledger.sources.scratch import materialize
@@ -48,16 +48,18 @@ def advance_recent(stored: DataFrame, readings: DataFrame) -> DataFrame:
         stored.join(arrived.select("country").distinct(), "country", "left_semi")
         .selectExpr("country", "latest_date", "posexplode(arrays_zip(temps, readings)) AS (offset, day)")
         .where("day.readings > 0")
-        .selectExpr("country", f"date_sub(latest_date, {RECENT_DAYS - 1} - offset)", "day.temps * day.readings", "day.readings")
+        .withColumn("obs_date", F.expr(f"date_sub(latest_date, {RECENT_DAYS - 1} - offset)"))
+        .selectExpr(*DAY_KEY, "day.temps * day.readings AS total", "day.readings AS n")
     )
+    by_date = F.map_from_entries(F.collect_list(F.struct("obs_date", "day")))
     window = f"transform(sequence({RECENT_DAYS - 1}, 0), back -> days[date_sub(latest_date, back)])"
     return (
-        arrived.union(remembered)
+        arrived.unionByName(remembered)
         .repartition("country")
         .groupBy(*DAY_KEY)
         .agg(F.expr("struct(sum(total) / sum(n) AS mean, sum(n) AS n) AS day"))
         .groupBy("country")
-        .agg(F.max("obs_date").alias("latest_date"), F.expr("map_from_entries(collect_list(struct(obs_date, day))) AS days"))
+        .agg(F.max("obs_date").alias("latest_date"), by_date.alias("days"))
         .selectExpr("country", "latest_date", f"{window} AS recent")
         .selectExpr("country", "latest_date", "recent.mean AS temps", "recent.n AS readings")
     )
@@ -84,18 +86,28 @@ def recent_history(store: Store) -> DataFrame:
 
 
 def stream_daily_series(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    landing_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the daily table current as readings land, revising days when late ones arrive."""
     space = Workspace(spark, data_dir, output_dir)
     fixes = space.source("country_fixes")
-    replayed = {"observations": ["row_id", "country", "last_updated", "latitude", "longitude", *MEASURES]}
+    replayed = {"observations": ["row_id", *DAILY_INPUTS]}
     run_streams(space, "daily", lambda streams: start_daily_series(streams, fixes), replayed, landing_dir, interval)
     return daily_table(space.outputs).read()
 
 
 def stream_recent_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    landing_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each country's latest 30 days of temperatures ready for the next forecast."""
     space = Workspace(spark, data_dir, output_dir)

@@ -27,6 +27,11 @@ def expected_frame(name: str, data_dir: str) -> pd.DataFrame:
     return expected_rows(name, data_dir).to_pandas()
 
 
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as plain tuples, of the named columns or of all."""
+    return [tuple(row) for row in df.select(*columns or ["*"]).collect()]
+
+
 def run_jobs(**jobs: Callable[[], DataFrame]) -> dict[str, pd.DataFrame]:
     """The results of several jobs, run side by side."""
     with ThreadPoolExecutor(len(jobs)) as pool:

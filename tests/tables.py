@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.sources.schemas import SOURCE_COLUMNS, TABLE_SCHEMAS
 from skyledger.sources.tables import local_table, table_path
 
-ODD_NAMES = ["", " ", "\tPadded\N{NO-BREAK SPACE}", "ΟΔΟΣ", "a/b=c%20'\"", "\N{GRINNING FACE}land", "\N{FULLWIDTH TILDE}land"]
+ODD_NAMES = [
+    "",
+    " ",
+    "\tPadded\N{NO-BREAK SPACE}",
+    "ΟΔΟΣ",
+    "a/b=c%20'\"",
+    "\N{GRINNING FACE}land",
+    "\N{FULLWIDTH TILDE}land",
+]
 ODD_CONDITIONS = ["", " \t", "rain's nearby-rain 3rd", "ÉPAIS brûme", "\N{EM SPACE}ХМАРЕНЬ", "雨rain", "mist; " * 900]
 EDGE_POINTS = [(23.5, 0.0), (-35.0, 180.0), (55.0, -180.0), (66.5, 10.0), (90.0, 0.0), (-90.0, 179.9), (0.0, 0.0)]
 
@@ -103,7 +111,10 @@ def _odd_responses(rows: list[dict], _: random.Random) -> list[dict]:
     dates = [str(date(2024, 6, 1) + timedelta(day)) for day in range(40)]
     days = [
         {"dates": dates, "temperature_2m_mean": [0.0, None, 3.0], "cloud_cover_mean": [1.0] * 60},
-        {"dates": [None, "2024-06-31", " 2024-06-02", dates[5], dates[5]], "temperature_2m_mean": [1.0, 2.0, 3.0, 4.0, 5.0]},
+        {
+            "dates": [None, "2024-06-31", " 2024-06-02", dates[5], dates[5]],
+            "temperature_2m_mean": [1.0, 2.0, 3.0, 4.0, 5.0],
+        },
         {"dates": None},
         {"dates": []},
     ]
@@ -126,7 +137,10 @@ def _odd_forecast_requests(rows: list[dict], chance: random.Random) -> list[dict
 def _odd_backtest_requests(rows: list[dict], chance: random.Random) -> list[dict]:
     plain = {"received_at": datetime(2025, 3, 1), "start_date": "2025-01-10"}
     changes = [
-        *[{"latitude": latitude, "longitude": longitude, "end_date": "9999-12-31"} for latitude, longitude in EDGE_POINTS],
+        *[
+            {"latitude": latitude, "longitude": longitude, "end_date": "9999-12-31"}
+            for latitude, longitude in EDGE_POINTS
+        ],
         *[{"country": "EDGE", "end_date": end} for end in (None, "", "2025-01-09", "2025-01-11")],
         {"country": "Edge", "start_date": "2025-01-09", "end_date": "2025-01-10"},
         {"country": "Edge", "latitude": 90.5},

@@ -88,7 +88,9 @@ def test_additive_parts_add_up_and_capture_the_seasons(results):
     assert (days.trend + days.weekly + days.yearly).to_numpy() == pytest.approx(days.predicted.to_numpy())
     train = days.query("split == 'train'").groupby("country").actual.agg(usual="mean", days="size")
     long = days.join(train, on="country").query("days >= 365")
-    error, flat_error = ((guess - long.actual).abs().groupby(long.split).mean() for guess in (long.predicted, long.usual))
+    error, flat_error = (
+        (guess - long.actual).abs().groupby(long.split).mean() for guess in (long.predicted, long.usual)
+    )
     assert error["train"] <= 0.6 * flat_error["train"]
     assert error["test"] <= 1.3 * flat_error["test"]
 
@@ -100,12 +102,17 @@ def test_unit_root_tests_see_the_train_days_in_order(results, naive, temperature
 
 
 def test_the_comparison_scores_the_same_forecasts_as_the_single_jobs(results, naive, temperatures):
-    errors, weights = (results["comparison"].pivot(index="country", columns="model_name", values=v) for v in ("mae", "weight"))
+    errors, weights = (
+        results["comparison"].pivot(index="country", columns="model_name", values=v) for v in ("mae", "weight")
+    )
     additive = results["additives"].query("split == 'test'")
     expected = {
         "naive": naive.mae,
         "regressor": results["regressors"].set_index("country").mae,
-        "arma": {m.country: np.abs(m.forecast - temperatures[m.country, "test"]).mean() for m in results["armas"].itertuples()},
+        "arma": {
+            m.country: np.abs(m.forecast - temperatures[m.country, "test"]).mean()
+            for m in results["armas"].itertuples()
+        },
         "additive": (additive.predicted - additive.actual).abs().groupby(additive.country).mean(),
     }
     for model, mae in expected.items():

@@ -25,7 +25,7 @@ def assert_close_in_rank(values, answer, p):
 
 def test_the_sketched_profile_is_close_to_the_exact_one(spark, data_dir):
     readings, profile = frame(data_dir, "observations"), approx_column_profile(spark, data_dir).collect()
-    assert [row.column_name for row in profile] == SOURCE_COLUMNS
+    assert sorted(row.column_name for row in profile) == sorted(SOURCE_COLUMNS)
     for name, count, distinct, *quartiles in profile:
         values = readings[name].dropna()
         assert count == len(values)
@@ -62,7 +62,8 @@ def test_the_sample_mirrors_the_population(spark, data_dir):
     drawn = population.merge(sample)
     assert len(drawn) == drawn.row_id.nunique() == 10_000
     for column in ("country", "tenth"):
-        assert (drawn[column].value_counts(normalize=True) - population[column].value_counts(normalize=True)).abs().max() < 0.025
+        in_sample, in_population = (rows[column].value_counts(normalize=True) for rows in (drawn, population))
+        assert (in_sample - in_population).abs().max() < 0.025
 
 
 def test_normal_plot_points(either_spark, awkward_dir):
@@ -93,4 +94,5 @@ def test_the_isolation_forest_flags_spikes_and_scores_new_readings_alike(spark,
     assert_same_rows(screened.select("row_id", "score"), result.select("row_id", "score"))
     storm = dict(zip(ANOMALY_MEASURES, [-40.0, 100, 940.0, 150.0, 80.0, 14.0]))
     calm = dict(zip(ANOMALY_MEASURES, [24.0, 60, 1014.0, 11.0, 0.0, 3.0]))
-    assert [row.is_anomaly for row in screen_readings(made_up(spark, "observations", [storm, calm]), forest).collect()] == [True, False]
+    new = screen_readings(made_up(spark, "observations", [storm, calm]), forest)
+    assert [row.is_anomaly for row in new.collect()] == [True, False]

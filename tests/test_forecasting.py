@@ -13,6 +13,7 @@ from skyledger.plans.serving import points, recursive, scenarios
 from skyledger.plans.training import hybrid, next_day, sequences
 from skyledger.sources.store import MissingOutputError, Store
 from tests.comparing import expected_frame, expected_rows, run_jobs
+from tests.tables import frame
 
 WINDOW = ["country", "window_start"]
 
@@ -44,6 +45,12 @@ def served(large_spark, data_dir, store, trained):
     )
 
 
+@pytest.fixture(scope="module")
+def actuals(data_dir):
+    days = expected_frame("daily_lag_features", data_dir)
+    return dict(zip(zip(days.country, days.obs_date), days.temperature_celsius))
+
+
 def errors_of(windows, split):
     chosen = windows[windows.split == split]
     return np.stack(chosen.predicted) - np.stack(chosen.targets)
@@ -51,7 +58,8 @@ def errors_of(windows, split):
 
 def error_against_flat_guess(windows, split):
     usual = np.stack(windows.query("split == 'train'").targets).mean()
-    return np.abs(errors_of(windows, split)).mean() / np.abs(np.stack(windows[windows.split == split].targets) - usual).mean()
+    flat_errors = usual - np.stack(windows[windows.split == split].targets)
+    return np.abs(errors_of(windows, split)).mean() / np.abs(flat_errors).mean()
 
 
 def assert_same_windows(found, expected):
@@ -63,7 +71,8 @@ def assert_same_windows(found, expected):
 def test_the_hybrid_forecaster_learns_from_a_random_split(trained, data_dir, store):
     windows = trained["hybrid"]
     assert_same_windows(windows, expected_frame("hybrid_training_windows", data_dir))
-    assert dict(windows.split.value_counts(normalize=True)) == pytest.approx({"train": 0.7, "validation": 0.15, "test": 0.15}, abs=0.02)
+    shares = dict(windows.split.value_counts(normalize=True))
+    assert shares == pytest.approx({"train": 0.7, "validation": 0.15, "test": 0.15}, abs=0.02)
     assert error_against_flat_guess(windows, "test") <= 0.7
     recorded = store.latest(hybrid.HYBRID_MODEL).document("run")["errors"]["validation"]["overall"]["mae"]
     assert recorded == pytest.approx(np.abs(errors_of(windows, "validation")).mean())
@@ -75,12 +84,16 @@ def test_evaluating_the_saved_model_repeats_the_test_errors_of_training(trained,
     for horizon, *found in served["evaluation"].to_numpy():
         days = int(horizon) - 1 if horizon else slice(None)
         e, a = errors[:, days], actual[:, days]
-        assert found == pytest.approx([len(e), np.abs(e).mean(), np.sqrt((e**2).mean()), 100 * np.abs(e / (a + 1e-8)).mean()])
+        assert found == pytest.approx(
+            [len(e), np.abs(e).mean(), np.sqrt((e**2).mean()), 100 * np.abs(e / (a + 1e-8)).mean()]
+        )
 
 
 def test_the_sequence_forecaster_beats_persistence_in_unseen_countries(trained, data_dir):
     windows = trained["sequence"].sort_values(WINDOW)
-    assert_same_windows(windows, expected_rows("multivariate_training_windows", data_dir).drop_columns("inputs").to_pandas())
+    assert_same_windows(
+        windows, expected_rows("multivariate_training_windows", data_dir).drop_columns("inputs").to_pandas()
+    )
     assert (windows.split == "train").tolist() == [n < len(windows) * 4 // 5 for n in range(len(windows))]
     test = windows.query("split == 'test'")
     assert np.abs(errors_of(test, "test")).mean() < np.abs(np.stack(test.targets - test.last_temperature)).mean()
@@ -89,7 +102,8 @@ def test_the_sequence_forecaster_beats_persistence_in_unseen_countries(trained,
 def test_the_per_horizon_models_use_an_ordered_split(trained):
     windows = trained["horizon"].sort_values(WINDOW)
     train, validation = 7 * len(windows) // 10, 3 * len(windows) // 20
-    assert windows.split.tolist() == ["train"] * train + ["validation"] * validation + ["test"] * (len(windows) - train - validation)
+    test = len(windows) - train - validation
+    assert windows.split.tolist() == ["train"] * train + ["validation"] * validation + ["test"] * test
     assert error_against_flat_guess(windows, "train") <= 0.6
     assert error_against_flat_guess(windows, "test") <= 0.8
 
@@ -118,12 +132,12 @@ def test_a_recursive_forecast_equals_scoring_its_own_days_as_in_training(spark,
     assert [row[0] for row in scored.collect()] == pytest.approx(temps)
 
 
-def test_every_request_for_a_known_country_gets_a_week(served, data_dir):
+def test_every_request_for_a_known_country_gets_a_week(served, actuals, data_dir):
     stats = expected_frame("country_location_stats", data_dir).set_index("country")
-    requests = expected_frame("checked_requests", data_dir).query("is_valid and country in @stats.index").set_index("request_id")
-    actuals = expected_frame("daily_lag_features", data_dir).set_index(["country", "obs_date"]).temperature_celsius.to_dict()
+    requests = expected_frame("checked_requests", data_dir).set_index("request_id").sort_index()
+    requests = requests[requests.is_valid & requests.country.isin(stats.index)]
     days = served["recursive"]
-    assert sorted(zip(days.request_id, days.day_index)) == [(n, day) for n in sorted(requests.index) for day in range(1, 8)]
+    assert sorted(zip(days.request_id, days.day_index)) == [(n, day) for n in requests.index for day in range(1, 8)]
     for day in days.itertuples():
         start = requests.start_day[day.request_id]
         assert day.forecast_date == start + timedelta(day.day_index - 1)
@@ -136,7 +150,8 @@ def test_every_request_for_a_known_country_gets_a_week(served, data_dir):
 def test_a_point_forecast_equals_the_forecast_of_the_same_training_window(spark, trained, store, data_dir):
     windows = expected_rows("multivariate_training_windows", data_dir).slice(0, 400).to_pandas()
     steady = windows[[np.ptp(np.stack(days)[:, :2], axis=0).max() == 0 for days in windows.inputs]]
-    window = steady[steady.target_start - steady.window_start == timedelta(30)].merge(trained["sequence"], on=WINDOW).iloc[0]
+    gapless = steady[steady.target_start - steady.window_start == timedelta(30)]
+    window = gapless.merge(trained["sequence"], on=WINDOW).iloc[0]
     request = {
         **dict(zip(["latitude", "longitude"], window.inputs[0])),
         **{"request_id": 1, "country": "A", "data_source": "internal", "start_day": window.target_start},
@@ -148,9 +163,9 @@ def test_a_point_forecast_equals_the_forecast_of_the_same_training_window(spark,
     assert [day.temperature for day in response.forecast] == pytest.approx(window.predicted, abs=0.0501)
 
 
-def test_point_responses_follow_their_history_and_summarise_their_days(served, data_dir):
-    history = expected_frame("forecast_history_cascade", data_dir).sort_values("history_date").groupby("request_id").last()
-    actuals = expected_frame("daily_lag_features", data_dir).set_index(["country", "obs_date"]).temperature_celsius.to_dict()
+def test_point_responses_follow_their_history_and_summarise_their_days(served, actuals, data_dir):
+    cascade = expected_frame("forecast_history_cascade", data_dir)
+    history = cascade.sort_values("history_date").groupby("request_id").last()
     responses = served["points"].set_index("request_id").sort_index()
     assert responses[["country", "data_source"]].equals(history[["country", "data_source"]])
     for r in responses.itertuples():
@@ -170,22 +185,27 @@ def test_what_if_forecasts_fall_back_to_the_largest_country(served, data_dir):
     requests, days = expected_frame("checked_requests", data_dir).query("is_valid"), served["what_if"]
     assert len(days) == 7 * len(requests)
     assert dict(zip(days.request_id, days.model_country)) == {
-        request.request_id: request.country if request.country in known else largest for request in requests.itertuples()
+        request.request_id: request.country if request.country in known else largest
+        for request in requests.itertuples()
     }
     by_zone = days.groupby("climate_zone").temperature.mean()
     assert by_zone["Tropical"] > by_zone["Temperate"] > by_zone["Polar"]
 
 
 def test_the_historical_comparison_covers_the_archived_days_of_each_range(served, data_dir):
-    requests = pd.read_parquet(f"{data_dir}/backtest_requests.parquet").drop_duplicates().round({"latitude": 2, "longitude": 2})
+    requests = frame(data_dir, "backtest_requests").drop_duplicates().round({"latitude": 2, "longitude": 2})
     for end in ("start_date", "end_date"):
-        requests[end] = pd.to_datetime(requests[end].where(requests[end].str.len() == 10), format="%Y-%m-%d", errors="coerce")
+        requests[end] = pd.to_datetime(
+            requests[end].where(requests[end].str.len() == 10), format="%Y-%m-%d", errors="coerce"
+        )
     days = requests.merge(expected_frame("flatten_archive_responses", data_dir))
     expected = days[pd.to_datetime(days.archive_date).between(days.start_date, days.end_date)]
     found = served["historical"].merge(expected, on=["request_id", "archive_date"])
     assert len(found) == len(expected) == len(served["historical"])
     np.testing.assert_allclose(found.actual, found.temperature_celsius)
-    np.testing.assert_allclose(found.request_mae, (found.predicted - found.actual).abs().groupby(found.request_id).transform("mean"))
+    np.testing.assert_allclose(
+        found.request_mae, (found.predicted - found.actual).abs().groupby(found.request_id).transform("mean")
+    )
     assert found.predicted.corr(found.actual) > 0.5
 
 

@@ -14,7 +14,8 @@ from tests.tables import ODD_CONDITIONS, ODD_NAMES
 
 
 def evaluate(spark, expression, values, kind):
-    return [row[0] for row in local_table(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()]
+    table = local_table(spark, [(value,) for value in values], f"x {kind}")
+    return [row[0] for row in table.select(expression).collect()]
 
 
 def test_the_two_zone_schemes_differ_exactly_on_the_edges(spark):
@@ -26,7 +27,8 @@ def test_the_two_zone_schemes_differ_exactly_on_the_edges(spark):
 
 
 def test_the_equator_is_northern(spark):
-    assert evaluate(spark, hemisphere("x"), [0.0, -0.0, -0.1, None], "double") == ["Northern", "Northern", "Southern", None]
+    names = evaluate(spark, hemisphere("x"), [0.0, -0.0, -0.1, None], "double")
+    assert names == ["Northern", "Northern", "Southern", None]
 
 
 def test_great_circles_cross_poles_and_the_date_line(spark):
@@ -47,7 +49,8 @@ def test_text_functions_agree_with_python(spark):
 
 def test_only_real_dates_in_the_exact_form_parse(spark):
     wrong = ["2023-02-29", "2024-1-5", " 2024-01-05", "2024-01-05\n", "2024-01-05T00:00", "0000-01-01", "", None]
-    assert evaluate(spark, strict_date("x"), ["2024-02-29", *wrong], "string") == [date(2024, 2, 29), *[None] * len(wrong)]
+    parsed = evaluate(spark, strict_date("x"), ["2024-02-29", *wrong], "string")
+    assert parsed == [date(2024, 2, 29), *[None] * len(wrong)]
 
 
 def test_calendar_features_ignore_the_session_time_zone(large_spark):

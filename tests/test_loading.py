@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from skyledger.operators.rules import keep_within
 from skyledger.plans.preparation.cleaning import clean, engineer, prepare_observations
 from skyledger.plans.preparation.loading import (
     READING_KEY,
@@ -12,13 +13,15 @@ from skyledger.plans.preparation.loading import (
     upsert_feed_observations,
 )
 from skyledger.plans.quality.checks import NORMAL_WEATHER, validate_observations
-from skyledger.operators.rules import keep_within
+from skyledger.plans.series.countries import merge_month_means
+from skyledger.plans.serving.backtests import resolve_backtest_requests
 from skyledger.sources.feed import classify_lines, parse_readings
 from skyledger.sources.files import Files
 from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.schemas import SOURCE_COLUMNS
 from skyledger.sources.store import Store
-from tests.comparing import assert_same_rows
+from skyledger.sources.tables import local_table
+from tests.comparing import assert_same_rows, rows_of
 from tests.tables import feed_line, made_up, write_made_up
 
 NOON = datetime(2025, 1, 1, 12)
@@ -64,18 +67,31 @@ def test_lines_are_skipped_read_or_set_aside(spark):
 
 
 def test_a_bad_field_costs_only_itself(spark):
-    bad = {"latitude": "NaN", "longitude": '"12,5"', "wind_kph": "1e3", "humidity": "50.0", "cloud": 2**31, "uv_index": ".5"}
-    lines = made_up(spark, "feed_lines", [line(**bad, last_updated="2025-01-01 24:00", country='" A, ""B"" "', precip_mm="-07")])
-    reading = {name: value for name, value in parse_readings(lines.select("raw_line")).first().asDict().items() if value}
+    bad = {
+        "latitude": "NaN",
+        "longitude": '"12,5"',
+        "wind_kph": "1e3",
+        "humidity": "50.0",
+        "cloud": 2**31,
+        "uv_index": ".5",
+    }
+    lines = made_up(
+        spark, "feed_lines", [line(**bad, last_updated="2025-01-01 24:00", country='" A, ""B"" "', precip_mm="-07")]
+    )
+    reading = {
+        name: value for name, value in parse_readings(lines.select("raw_line")).first().asDict().items() if value
+    }
     assert reading == {"country": ' A, "B" ', "location_name": "a", "precip_mm": -7.0}
 
 
 def test_plain_csv_files_are_ingested_under_their_own_names(spark, tmp_path):
     (landing := tmp_path / "landing").mkdir()
-    (landing / "day.csv").write_bytes("\r\n".join([",".join(SOURCE_COLUMNS), feed_line(moon_illumination=7), "junk"]).encode())
+    (landing / "day.csv").write_bytes(
+        "\r\n".join([",".join(SOURCE_COLUMNS), feed_line(moon_illumination=7), "junk"]).encode()
+    )
     readings = ingest_feed_files(spark, tmp_path, tmp_path, landing_dir=str(landing))
-    assert [tuple(row) for row in readings.select("file_name", "moon_illumination").collect()] == [("day.csv", 7)]
-    assert [tuple(row) for row in Store(spark, tmp_path).table("quarantined_lines").collect()] == [("day.csv", "junk")]
+    assert rows_of(readings.select("file_name", "moon_illumination")) == [("day.csv", 7)]
+    assert rows_of(Store(spark, tmp_path).table("quarantined_lines")) == [("day.csv", "junk")]
 
 
 def test_a_stopped_merge_leaves_the_old_table_and_a_rerun_completes_it(spark, tmp_path, stop_before_commit):
@@ -88,20 +104,22 @@ def test_a_stopped_merge_leaves_the_old_table_and_a_rerun_completes_it(spark, tm
     with pytest.raises(InterruptedError):
         upsert_feed_observations(spark, data_dir, tmp_path)
     store = Store(spark, tmp_path)
-    assert [row.temperature_celsius for row in KeyedTable(store, "current_observations", READING_KEY).read().collect()] == [10]
+    assert rows_of(KeyedTable(store, "current_observations", READING_KEY).read(), "temperature_celsius") == [(10,)]
 
     merged = upsert_feed_observations(spark, data_dir, tmp_path)
     outcome = merged.orderBy("last_updated").select("temperature_celsius", "humidity", "merge_action").collect()
     assert [tuple(row) for row in outcome] == [(None, 2, "updated"), (None, None, "inserted")]
     assert store.table("quarantined_lines").count() == store.table("keyless_readings").count() == 1
-    assert_same_rows(upsert_feed_observations(spark, data_dir, tmp_path).drop("merge_action"), merged.drop("merge_action"))
+    assert_same_rows(
+        upsert_feed_observations(spark, data_dir, tmp_path).drop("merge_action"), merged.drop("merge_action")
+    )
 
 
 def test_no_file_is_counted_twice_by_the_daily_refresh(spark, tmp_path, stop_before_commit):
     def refresh(lines):
         write_made_up(spark, tmp_path / "data", feed_lines=lines)
         days = incremental_daily_refresh(spark, data_dir, tmp_path).orderBy("obs_date")
-        return [tuple(row) for row in days.select("readings", "temperature_celsius", "latitude", "merge_action").collect()]
+        return rows_of(days, "readings", "temperature_celsius", "latitude", "merge_action")
 
     untouched = {**STORED, "country": "B"}
     data_dir = write_made_up(spark, tmp_path / "data", observations=[STORED, untouched], country_fixes=[])
@@ -122,7 +140,14 @@ def test_preparation_fills_with_true_medians_and_reports_its_run(spark, tmp_path
     readings = [{**STORED, "humidity": value} for value in (1, 1, 2, None)]
     prepared = prepare_observations(spark, write_made_up(spark, tmp_path, observations=readings), tmp_path)
     assert dict(prepared.select("row_id", "humidity").collect()) == {0: 1, 2: 2, 3: 1.5}
-    statistics = {"initial_rows": 4, "final_rows": 3, "columns": 54, "numeric_columns": 43, "missing_cells": 117, "countries": 1}
+    statistics = {
+        "initial_rows": 4,
+        "final_rows": 3,
+        "columns": 54,
+        "numeric_columns": 43,
+        "missing_cells": 117,
+        "countries": 1,
+    }
     assert Store(spark, tmp_path).document("preparation_statistics") == statistics
 
 
@@ -143,3 +168,19 @@ def test_valid_and_quarantined_readings_make_up_the_table(spark, awkward_dir, tm
 def test_a_bound_on_an_absent_column_is_skipped(spark):
     readings = made_up(spark, "observations", [{"humidity": 100}, {"humidity": 101}, {}])
     assert [row.row_id for row in keep_within(readings.select("row_id", "humidity"), NORMAL_WEATHER).collect()] == [0]
+
+
+def test_merging_the_monthly_means_again_adds_no_rows_or_columns(spark):
+    dimension = local_table(spark, [("A", 5.0), ("B", 9.0)], "country string, temp_mean double")
+    days = local_table(spark, [("A", 1, 2.0), ("A", 2, 8.0)], "country string, month int, temperature_celsius double")
+    merged = merge_month_means(dimension, days)
+    assert sorted(rows_of(merged)) == [("A", 5, 2, 8, *[5] * 10), ("B", *[9] * 13)]
+    assert_same_rows(merge_month_means(merged, days), merged)
+
+
+@pytest.mark.parametrize(("whole_last_day", "outcome"), [(False, ("no_data", 0)), (True, ("ok", 1))])
+def test_a_backtest_ends_at_midnight_unless_told_otherwise(spark, tmp_path, whole_last_day, outcome):
+    request = {"country": "a", "start_date": "2025-01-01"}
+    data_dir = write_made_up(spark, tmp_path, observations=[STORED], backtest_requests=[request])
+    resolved = resolve_backtest_requests(spark, data_dir, whole_last_day=whole_last_day)
+    assert rows_of(resolved, "status", "records") == [outcome]

@@ -120,7 +120,10 @@ def test_shapley_values_equal_the_average_over_all_coalitions():
     assert base == pytest.approx(worth(inputs[0], ()))
     for (n, feature), value in np.ndenumerate(values):
         coalitions = [known for size in range(5) for known in combinations(set(range(5)) - {feature}, size)]
-        gains = [(worth(inputs[n], (*known, feature)) - worth(inputs[n], known)) / math.comb(4, len(known)) for known in coalitions]
+        gains = [
+            (worth(inputs[n], (*known, feature)) - worth(inputs[n], known)) / math.comb(4, len(known))
+            for known in coalitions
+        ]
         assert value == pytest.approx(sum(gains) / 5)
 
 

@@ -11,14 +11,22 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.binning import equal_width_bins
 from skyledger.operators.correlation import pairwise_statistics
+from skyledger.operators.dedupe import thin_copies
 from skyledger.operators.joins import lookup, range_join, salted_join
 from skyledger.operators.quantiles import column_medians, quantile, value_distribution
 from skyledger.operators.ranking import flag_highest, label_codes, mean_rank, number_rows
 from skyledger.operators.scaling import Scaler
-from skyledger.operators.splits import TRAIN_VALIDATION_TEST, consecutive_folds, ordered_split, random_split, sample_rows
+from skyledger.operators.splits import (
+    TRAIN_VALIDATION_TEST,
+    consecutive_folds,
+    lot,
+    ordered_split,
+    random_split,
+    sample_rows,
+)
 from skyledger.operators.timeseries import SlidingWindows, fill_gaps
 from skyledger.sources.tables import local_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from tests.tables import ODD_NAMES
 
 SKEWED_KEY = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 = 0 THEN NULL ELSE id % 50 END AS key"
@@ -37,7 +45,8 @@ def series(spark, values_by_country):
 def test_rows_are_numbered_across_slices_in_every_group(either_spark):
     rows = either_spark.range(3000).selectExpr("id", SKEWED_KEY, "hash(id) % 10 AS score")
     numbered = number_rows(rows, [F.desc("score"), "id"], "place", by=["key"])
-    assert_same_rows(numbered, rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY score DESC, id) AS place"))
+    in_one_task = "row_number() OVER (PARTITION BY key ORDER BY score DESC, id) AS place"
+    assert_same_rows(numbered, rows.selectExpr("*", in_one_task))
 
 
 def test_labels_are_coded_in_code_point_order(either_spark):
@@ -59,8 +68,15 @@ def test_ties_share_their_mean_rank(spark):
 
 def test_quantiles_are_exact(either_spark):
     random = np.random.default_rng(1)
-    groups = {"smooth": random.normal(size=2001), "ties": random.poisson(0.5, 900) * 1.0, "one": [3.0], "four": [1.0, 2, 4, 9]}
-    rows = local_table(either_spark, [(g, v) for g, values in groups.items() for v in [*values, None]], "g string, v double")
+    groups = {
+        "smooth": random.normal(size=2001),
+        "ties": random.poisson(0.5, 900) * 1.0,
+        "one": [3.0],
+        "four": [1.0, 2, 4, 9],
+    }
+    rows = local_table(
+        either_spark, [(g, v) for g, values in groups.items() for v in [*values, None]], "g string, v double"
+    )
     shares = [0.0, 0.25, 0.5, 0.95, 1.0]
     for group, *found in value_distribution(rows, "v", ["g"]).groupBy("g").agg(*map(quantile, shares)).collect():
         assert found == pytest.approx(np.quantile(groups.pop(group), shares), abs=1e-12)
@@ -68,14 +84,16 @@ def test_quantiles_are_exact(either_spark):
 
 
 def test_a_column_without_values_has_no_median(spark):
-    assert column_medians(spark.range(4).selectExpr("id", "double(NULL) AS none"), ["id", "none"]) == {"id": 1.5, "none": None}
+    rows = spark.range(4).selectExpr("id", "double(NULL) AS none")
+    assert column_medians(rows, ["id", "none"]) == {"id": 1.5, "none": None}
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_changes_no_join_result(large_spark, how):
     facts = large_spark.range(3000).selectExpr(SKEWED_KEY, "id")
     dimension = large_spark.range(45).selectExpr("id % 40 AS key", "id AS label")
-    assert_same_rows(salted_join(facts, dimension, ["key"], "id", how, rows_per_salt=50), facts.join(dimension, "key", how))
+    salted = salted_join(facts, dimension, ["key"], "id", how, rows_per_salt=50)
+    assert_same_rows(salted, facts.join(dimension, "key", how))
 
 
 def test_salting_spreads_a_hot_key_over_the_tasks(large_spark):
@@ -110,7 +128,19 @@ def test_random_splits_and_samples_ignore_the_layout(spark):
     splits, sample = draw(spark.range(10_000))
     assert (splits, sample) == draw(spark.range(9_999, -1, -1).repartition(7))
     assert len(sample) == 100
-    assert {name: n / 100 for name, n in Counter(splits.values()).items()} == pytest.approx(TRAIN_VALIDATION_TEST, abs=1.5)
+    percentages = {name: n / 100 for name, n in Counter(splits.values()).items()}
+    assert percentages == pytest.approx(TRAIN_VALIDATION_TEST, abs=1.5)
+
+
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    thinned = thin_copies(spark.range(1000, numPartitions=2).selectExpr("greatest(id, 997) AS key"), "key")
+    assert sorted(row.key for row in thinned.collect()) == [997, 997, 998, 999]
+
+
+@pytest.mark.parametrize("rows", [0, 7, 50_000])
+def test_a_sample_is_the_rows_with_the_lowest_lots(spark, rows):
+    population = spark.range(rows)
+    assert sample_rows(population, ["id"], 10).collect() == population.orderBy(lot(["id"])).limit(10).collect()
 
 
 def test_ordered_splits_and_folds_have_exact_sizes(either_spark):
@@ -133,9 +163,9 @@ def test_the_scaler_weighs_repeats_and_leaves_constants_alone(spark):
 
 def test_only_the_first_days_of_a_gap_are_filled(spark):
     filled = fill_gaps(series(spark, {"A": [1, 2, None, None, None, None, 12, None, 0], "B": [None, 5]}), limit=2)
-    days = [(row.country, row.obs_date.day, row.value, row.is_filled) for row in filled.orderBy("country", "obs_date").collect()]
-    assert [day[:3] for day in days if day[3]] == [("A", 3, 4), ("A", 4, 6), ("A", 8, 6)]
-    assert len(days) == 8
+    added = rows_of(filled.where("is_filled").selectExpr("country", "day(obs_date)", "value"))
+    assert sorted(added) == [("A", 3, 4), ("A", 4, 6), ("A", 8, 6)]
+    assert filled.count() == 8
 
 
 def test_windows_span_gaps_but_never_two_countries(spark):
@@ -149,7 +179,8 @@ def test_windows_span_gaps_but_never_two_countries(spark):
 @pytest.mark.parametrize("way", ["split_randomly", "split_in_order", "split_each_series"])
 def test_the_window_scaler_equals_one_fitted_on_the_cut_windows(spark, way):
     shape = SlidingWindows(["value"], "value", input_days=4, target_days=2)
-    days = getattr(shape, way)(series(spark, {"A": np.arange(30) ** 2, "B": [7, 8], "C": -np.arange(20)}), TRAIN_VALIDATION_TEST)
+    daily = series(spark, {"A": np.arange(30) ** 2, "B": [7, 8], "C": -np.arange(20)})
+    days = getattr(shape, way)(daily, TRAIN_VALIDATION_TEST)
     windows = shape.cut(days, ["split"]).collect()
     train = np.array([window.inputs for window in windows if window.split == "train"])
     scaler = shape.fit_scaler(days)
@@ -159,8 +190,11 @@ def test_the_window_scaler_equals_one_fitted_on_the_cut_windows(spark, way):
 
 def test_bins_of_one_value_and_of_none(spark):
     same = spark.range(3).selectExpr("2D AS x")
-    assert sorted(map(tuple, equal_width_bins(same, "x", 2).collect())) == [(0, 1.5, 2, 0), (1, 2, 2.5, 3)]
-    assert sorted(map(tuple, equal_width_bins(same, "x", 2, upper_edge_inside=True).collect())) == [(0, 2, 2, 3), (1, 2, 2, 0)]
+    assert sorted(rows_of(equal_width_bins(same, "x", 2))) == [(0, 1.5, 2, 0), (1, 2, 2.5, 3)]
+    assert sorted(rows_of(equal_width_bins(same, "x", 2, upper_edge_inside=True))) == [
+        (0, 2, 2, 3),
+        (1, 2, 2, 0),
+    ]
     assert equal_width_bins(same.limit(0), "x", 2).collect() == []
 
 

@@ -20,12 +20,18 @@ def test_bounds_reach_the_parquet_reader(spark, small_dir):
 
 
 def test_a_report_reads_only_its_own_columns(spark, small_dir):
-    assert "ReadSchema: struct<latitude:double,temperature_celsius:double>" in plan_of(spark, "climate_zone_report", small_dir)
+    plan = plan_of(spark, "climate_zone_report", small_dir)
+    assert "ReadSchema: struct<latitude:double,temperature_celsius:double>" in plan
 
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("default_feature_vectors", 0), ("dedupe_country_timestamp", 1), ("zone_weighted_ensemble", 1), ("naive_baseline_scores", 2)],
+    [
+        ("default_feature_vectors", 0),
+        ("dedupe_country_timestamp", 1),
+        ("zone_weighted_ensemble", 1),
+        ("naive_baseline_scores", 2),
+    ],
 )
 def test_jobs_shuffle_no_more_than_they_must(spark, small_dir, name, shuffles):
     assert len(re.findall(r"\bExchange ", plan_of(spark, name, small_dir))) == shuffles

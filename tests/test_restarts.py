@@ -8,13 +8,15 @@ from skyledger.models.descent import Progress, Schedule
 from skyledger.plans.training import stages
 from skyledger.plans.training.neural import ARCHITECTURES, neural_forecaster_comparison
 from skyledger.sources.store import Store
-from tests.comparing import expected_rows
+from tests.comparing import expected_rows, rows_of
 from tests.tables import write_made_up
 
 
 def test_a_stopped_training_run_resumes_and_then_has_nothing_to_do(spark, awkward_dir):
-    prepared, windows = (expected_rows(name, awkward_dir).num_rows for name in ("prepare_observations", "hybrid_training_windows"))
-    assert [tuple(row) for row in stages.staged_training_run(spark, awkward_dir).collect()] == [
+    prepared, windows = (
+        expected_rows(name, awkward_dir).num_rows for name in ("prepare_observations", "hybrid_training_windows")
+    )
+    assert rows_of(stages.staged_training_run(spark, awkward_dir)) == [
         (1, "prepare", "ran", prepared),
         (1, "train", "not_reached", 0),
         (1, "evaluate", "not_reached", 0),
@@ -29,7 +31,9 @@ def test_a_stopped_training_run_resumes_and_then_has_nothing_to_do(spark, awkwar
 
 def test_a_change_or_a_loss_reruns_its_stage_and_all_later_ones(spark, tmp_path, monkeypatch):
     def quick_stage(name):
-        return stages.Stage(name, lambda session, _, folder, **__: Store(session, folder).write_table(name, session.range(2)), (name,))
+        return stages.Stage(
+            name, lambda session, _, folder, **__: Store(session, folder).write_table(name, session.range(2)), (name,)
+        )
 
     def stages_run(**training):
         report = stages.run_training_stages(spark, data_dir, tmp_path, training=training)
@@ -48,17 +52,22 @@ def test_a_change_or_a_loss_reruns_its_stage_and_all_later_ones(spark, tmp_path,
     assert stages_run(penalties=(1.0,)) == ["prepare", "train", "evaluate"]
 
 
-@pytest.mark.parametrize(("errors", "over"), [([], False), ([3, 2, 2.5], False), ([3, 2, 2.5, 2], True), ([9, 8, 7, 6, 5], True)])
+@pytest.mark.parametrize(
+    ("errors", "over"), [([], False), ([3, 2, 2.5], False), ([3, 2, 2.5, 2], True), ([9, 8, 7, 6, 5], True)]
+)
 def test_training_stops_after_its_epochs_or_its_patience(errors, over):
     assert Progress([], [], errors).is_over(Schedule(epochs=4, patience=2)) == over
 
 
 def test_networks_resume_from_their_checkpoints_and_beat_persistence(spark, data_dir, tmp_path):
     neural_forecaster_comparison(spark, data_dir, tmp_path, width=16, epochs=1)
-    table = neural_forecaster_comparison(spark, data_dir, tmp_path, width=16, epochs=3).toPandas().set_index("model_name")
+    resumed = neural_forecaster_comparison(spark, data_dir, tmp_path, width=16, epochs=3)
+    table = resumed.toPandas().set_index("model_name")
     assert table.model_rank["persistence"] == 4
     assert table.test_windows.nunique() == 1
     for name in ARCHITECTURES:
-        checkpoints = [version.document("progress")["errors"] for version in Store(spark, tmp_path).history(f"{name}_network")]
+        checkpoints = [
+            version.document("progress")["errors"] for version in Store(spark, tmp_path).history(f"{name}_network")
+        ]
         assert [len(errors) for errors in checkpoints] == [4, 3, 2, 1]
         assert (table.epochs_run[name], table.validation_mae[name]) == (3, min(checkpoints[0]))

@@ -11,6 +11,7 @@ from skyledger.sources.scratch import materialize
 from skyledger.sources.store import MissingOutputError, Store
 from skyledger.sources.tables import local_table
 from skyledger.sources.workspace import Workspace
+from tests.comparing import rows_of
 from tests.tables import ODD_NAMES, write_made_up
 
 
@@ -52,7 +53,7 @@ def test_upserts_overlay_each_other_and_survive_compaction(spark, store):
         changes = {step: step, step // 2: step, 0: step}
         table.upsert(local_table(spark, changes.items(), "key int, value int"), step=step)
         expected |= changes
-        assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
+        assert sorted(rows_of(table.read())) == sorted(expected.items())
         assert table.note("step") == step
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 

@@ -11,6 +11,7 @@ from skyledger.sources.keyed_table import KeyedTable
 from skyledger.streaming.monitor import stream_forecast_monitor
 from skyledger.streaming.readings import stream_feed_ingest
 from skyledger.streaming.series import stream_daily_series, stream_recent_history
+from tests.comparing import rows_of
 from tests.tables import feed_line, made_up, write_made_up
 
 DAY_ONE = datetime(2025, 1, 1)
@@ -27,7 +28,8 @@ def forecast(forecast_id, temps):
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Land a file per table, run the job until it has caught up, and return its result."""
-    data_dir, numbers = write_made_up(spark, tmp_path / "data", country_fixes=[{"raw_name": "a", "country": "A"}]), count()
+    data_dir = write_made_up(spark, tmp_path / "data", country_fixes=[{"raw_name": "a", "country": "A"}])
+    numbers = count()
 
     def run(job, **tables):
         for table, rows in tables.items():
@@ -68,11 +70,12 @@ def test_a_late_reading_revises_its_day_exactly_once(deliver, deliver_and_stop):
     deliver(stream_daily_series, observations=[reading(1, 10.0, row_id=5, latitude=50.0), reading(400, 0.0, row_id=6)])
     days = deliver_and_stop(stream_daily_series, observations=[reading(1, 20.0, row_id=2, latitude=51.0)])
     found = days.orderBy("obs_date").select("country", "readings", "temperature_celsius", "latitude")
-    assert [tuple(row) for row in found.collect()] == [("A", 2, 15, 51), ("A", 1, 0, None)]
+    assert rows_of(found) == [("A", 2, 15, 51), ("A", 1, 0, None)]
 
 
 def test_recent_history_slides_and_counts_a_repeated_batch_once(deliver, deliver_and_stop):
-    assert deliver(stream_recent_history, observations=[reading(day, float(day)) for day in range(1, 31)]).first().is_complete
+    month = [reading(day, float(day)) for day in range(1, 31)]
+    assert deliver(stream_recent_history, observations=month).first().is_complete
     late = [reading(32, 32.0), reading(3, 5.0), reading(2, 99.0)]
     (row,) = deliver_and_stop(stream_recent_history, observations=late).collect()
     assert tuple(row) == ("A", date(2025, 2, 1), [4, *range(4, 31), None, 32], 29, False)

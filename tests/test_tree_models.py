@@ -48,7 +48,9 @@ def applied(spark, large_spark, awkward_nan_dir, small_dir, store, trained):
 @pytest.fixture(scope="module")
 def regression(small_dir):
     """The standardised features and the target of the model comparison, in arrival order."""
-    rows = frame(small_dir, "observations").dropna(subset=["temperature_celsius", "last_updated", *comparisons.MEASURED])
+    rows = frame(small_dir, "observations").dropna(
+        subset=["temperature_celsius", "last_updated", *comparisons.MEASURED]
+    )
     rows = rows.sort_values("row_id")
     angle = 2 * np.pi * rows.last_updated.dt.month / 12
     x = np.column_stack([rows[comparisons.MEASURED], np.sin(angle), np.cos(angle)])
@@ -79,7 +81,8 @@ def test_the_temperature_model_beats_a_flat_guess_and_records_its_errors(trained
     bundle = store.latest(temperature.TEMPERATURE_MODEL)
     importances = list(bundle.document("feature_importances").values())
     assert bundle.document("metadata")["test"]["mae"] == pytest.approx(error)
-    assert (len(importances), sum(importances), importances) == (22, pytest.approx(1), sorted(importances, reverse=True))
+    assert (len(importances), sum(importances)) == pytest.approx((22, 1))
+    assert importances == sorted(importances, reverse=True)
 
 
 def test_ablation_starts_from_the_test_error_and_misses_the_place_most(trained, applied):
@@ -116,15 +119,28 @@ def test_backtests_summarise_exactly_the_selected_readings(applied, awkward_dir,
     for request, rows in selected.sort_values(["last_updated", "row_id"]).groupby("request_id"):
         found, first = summaries.loc[request], rows.iloc[0]
         extremes = [rows[value].agg(end) for value in ("actual", "predicted") for end in ("min", "max")]
-        expected = [first.latitude, first.longitude, len(rows), *extremes, rows.abs_error.mean(), (rows.abs_error**2).mean() ** 0.5]
+        expected = [
+            first.latitude,
+            first.longitude,
+            len(rows),
+            *extremes,
+            rows.abs_error.mean(),
+            (rows.abs_error**2).mean() ** 0.5,
+        ]
         assert found.country == first.country
         assert found.drop(["country", "climate_zone", "hemisphere"]).tolist() == pytest.approx(expected, nan_ok=True)
     assert set(store.table("backtest_readings").toPandas().row_id) == set(selected.row_id)
 
+    days = store.table("backtest_days").toPandas().set_index(["request_id", "obs_date"])
+    by_day = selected.groupby(["request_id", selected.last_updated.dt.date]).predicted.mean()
+    assert dict(days.predicted) == pytest.approx(dict(by_day))
+
 
 def test_trees_lead_the_climatology_leaderboard(trained, small_dir):
     board = trained["leaderboard"].sort_values("model_rank")
-    usable = frame(small_dir, "observations").dropna(subset=["latitude", "longitude", "last_updated", "temperature_celsius"])
+    usable = frame(small_dir, "observations").dropna(
+        subset=["latitude", "longitude", "last_updated", "temperature_celsius"]
+    )
     assert set(board.model_name[:3]) == {"forest", "boosted_5", "boosted_6"}
     assert board.rmse.is_monotonic_increasing
     assert set(zip(board.split_kind, board.train_rows + board.test_rows)) == {("random", len(usable))}
@@ -132,16 +148,20 @@ def test_trees_lead_the_climatology_leaderboard(trained, small_dir):
 
 def test_with_enough_rows_climatology_is_tested_on_the_next_year(spark, data_dir):
     kind, train, test = climatology.split_by_year(spark.read.parquet(f"{data_dir}/observations.parquet"))
-    years = frame(data_dir, "observations").dropna(subset=["latitude", "longitude", "temperature_celsius"]).last_updated.dt.year
+    usable = frame(data_dir, "observations").dropna(subset=["latitude", "longitude", "temperature_celsius"])
+    years = usable.last_updated.dt.year
     assert (kind, train.count(), test.count()) == ("year", (years == 2024).sum(), (years == 2025).sum())
 
 
 def test_climatology_answers_every_valid_request_for_noon(spark, applied, awkward_dir, store):
     requests = expected_frame("checked_requests", awkward_dir).query("is_valid")
-    noon = requests[["request_id", "latitude", "longitude"]].assign(at=[datetime.combine(d, time(12)) for d in requests.start_day])
+    noon = requests[["request_id", "latitude", "longitude"]].assign(
+        at=[datetime.combine(d, time(12)) for d in requests.start_day]
+    )
     forest = TreeModel.load(store.latest(climatology.CLIMATOLOGY_MODEL))
-    expected = forest.predict(spark.createDataFrame(noon).withColumns(time_features("at"))).select("request_id", "predicted")
-    assert dict(zip(applied["climatology"].request_id, applied["climatology"].expected_temperature)) == dict(expected.collect())
+    expected = forest.predict(spark.createDataFrame(noon).withColumns(time_features("at")))
+    found = applied["climatology"].set_index("request_id").expected_temperature
+    assert dict(found) == dict(expected.select("request_id", "predicted").collect())
 
 
 def test_ridge_and_lasso_coefficients_are_at_their_minima(trained, regression):
