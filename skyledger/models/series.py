@@ -55,13 +55,10 @@ class RidgeSettings:
 
 
 def fit_ridge(features: np.ndarray, target: np.ndarray, settings: Sequence[RidgeSettings]) -> np.ndarray:
-    """Per setting, the intercept and the coefficients of the unscaled features.
-
-    The first feature is the previous value of the target, and the fit is damped towards repeating it.
-    """
+    """Per setting, the intercept and the coefficients of the unscaled features."""
     center, scale = features.mean(axis=0), features.std(axis=0)
     scale[scale < EPSILON] = 1.0
-    design = np.column_stack([np.ones(len(target)), (features - center) / scale, target - features[:, 0]])
+    design = np.column_stack([np.ones(len(target)), (features - center) / scale, target])
     age, products = np.arange(len(target))[::-1], {}
     for half_life in {setting.half_life for setting in settings}:
         products[half_life] = (design.T * 0.5 ** (age / (half_life or np.inf))) @ design
@@ -69,7 +66,7 @@ def fit_ridge(features: np.ndarray, target: np.ndarray, settings: Sequence[Ridge
     damping = np.multiply.outer([setting.penalty for setting in settings], np.diag([0.0, *np.ones(len(scale))]))
     solved = np.linalg.solve(systems[:, :, :-1] + damping, systems[:, :, -1:])[:, :, 0]
     slopes = solved[:, 1:] / scale
-    return np.column_stack([solved[:, 0] - slopes @ center, slopes + np.eye(len(scale))[0]])
+    return np.column_stack([solved[:, 0] - slopes @ center, slopes])
 
 
 def dickey_fuller(series: np.ndarray) -> tuple[int, float] | None:

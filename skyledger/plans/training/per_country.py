@@ -15,14 +15,31 @@ from skyledger.models.series import RidgeSettings, per_series
 from skyledger.operators.splits import SEED
 from skyledger.operators.timeseries import DAY_KEY, in_date_order
 from skyledger.plans.series.daily import load_daily
-from skyledger.plans.series.single import SHORT_HISTORY, country_gates, eligible_rows
+from skyledger.plans.series.single import country_gates, eligible_rows
 from skyledger.session import concurrently
 from skyledger.sources.schemas import TEMPERATURE
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import local_table
 from skyledger.sources.workspace import Workspace
 
-FEATURES = [*SHORT_HISTORY, "humidity", "pressure_mb", "wind_kph", "cloud", "uv_index", "day_sin", "day_cos"]
+# The regressor predicts the change since the previous day, and sees earlier days relative to that one.
+CHANGE = f"{TEMPERATURE} - temp_lag_1"
+TERMS = [
+    "temp_lag_1",
+    "temp_lag_2 - temp_lag_1",
+    "temp_lag_3 - temp_lag_1",
+    "temp_lag_7 - temp_lag_1",
+    "temp_rolling_mean_7 - temp_lag_1",
+    "temp_rolling_mean_14 - temp_lag_1",
+    "temp_rolling_std_7",
+    "humidity",
+    "pressure_mb",
+    "wind_kph",
+    "cloud",
+    "uv_index",
+    "day_sin",
+    "day_cos",
+]
 ARMA_TERMS = ["mu", "ar1", "ar2", "ma1", "ma2"]
 MEMBERS = ["naive", "arma", "regressor", "additive"]
 
@@ -32,23 +49,34 @@ HALF_LIVES = [None, 15.0, 30.0, 60.0, 120.0, 240.0, 480.0]
 
 
 def fit_regressors(rows: DataFrame, settings: RidgeSettings) -> DataFrame:
-    """Per country ``train_size`` and the ``weights`` of a constant and the ``FEATURES``; null if the fit fails."""
+    """Per country the range of each of the ``TERMS``, and their ``weights`` after a constant; null if the fit fails."""
 
     def fit(train: np.ndarray) -> Iterator[dict]:
+        terms, change = train[:, :-1], train[:, -1]
         try:
-            (weights,) = series.fit_ridge(train[:, :-1], train[:, -1], [settings])
+            (weights,) = series.fit_ridge(terms, change, [settings])
         except np.linalg.LinAlgError:
             weights = np.array([np.nan])
-        yield {"train_size": len(train), "weights": weights if np.isfinite(weights).all() else None}
+        yield {
+            "train_size": len(train),
+            "lowest": terms.min(axis=0),
+            "highest": terms.max(axis=0),
+            "weights": weights if np.isfinite(weights).all() else None,
+        }
 
-    schema = "train_size bigint, weights array<double>"
-    return per_series(rows.where("split = 'train'"), [*FEATURES, TEMPERATURE], fit, schema)
+    schema = "train_size bigint, lowest array<double>, highest array<double>, weights array<double>"
+    return per_series(rows.where("split = 'train'"), [*TERMS, CHANGE], fit, schema)
 
 
 def apply_regressors(rows: DataFrame, models: DataFrame, name: str = "predicted") -> DataFrame:
-    """The rows of the countries that have a model, with its prediction."""
-    line = " + ".join(f"weights[{i}] * {term}" for i, term in enumerate(["1", *FEATURES]))
-    return rows.join(models.where("weights IS NOT NULL"), "country").withColumn(name, F.expr(line)).drop("weights")
+    """The rows of the countries that have a model, with its prediction.
+
+    Terms are held to their train range, so that a sensor spike cannot carry the prediction away.
+    """
+    held = [f"least(greatest({term}, lowest[{i}]), highest[{i}])" for i, term in enumerate(TERMS)]
+    change = " + ".join(f"weights[{i}] * {term}" for i, term in enumerate(["1", *held]))
+    modelled = rows.join(models.where("weights IS NOT NULL"), "country")
+    return modelled.selectExpr(*rows.columns, "train_size", f"temp_lag_1 + {change} AS {name}")
 
 
 def fit_armas(rows: DataFrame) -> DataFrame:
@@ -106,18 +134,19 @@ def walk_forward(rows: DataFrame, settings: Sequence[RidgeSettings], folds: int)
             start = len(days) - (folds + 1 - fold) * size
             train, test = days[:start], days[start : start + size]
             weights = series.fit_ridge(train[:, :-1], train[:, -1], settings)
-            errors = weights[:, :1] + weights[:, 1:] @ test[:, :-1].T - test[:, -1]
+            held = test.clip(train.min(axis=0), train.max(axis=0))[:, :-1]
+            errors = weights[:, :1] + weights[:, 1:] @ held.T - test[:, -1]
             yield {
                 "fold": fold,
                 "train_size": start,
                 "test_size": size,
                 "maes": np.abs(errors).mean(axis=1),
                 "rmses": np.sqrt((errors**2).mean(axis=1)),
-                "naive_mae": np.abs(test[:, 0] - test[:, -1]).mean(),
+                "naive_mae": np.abs(test[:, -1]).mean(),
             }
 
     schema = "fold int, train_size bigint, test_size bigint, maes array<double>, rmses array<double>, naive_mae double"
-    return per_series(rows, [*FEATURES, TEMPERATURE], validate, schema)
+    return per_series(rows, [*TERMS, CHANGE], validate, schema)
 
 
 def draw_settings(trials: int, seed: int = SEED) -> list[RidgeSettings]:

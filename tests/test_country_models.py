@@ -130,6 +130,18 @@ def test_walk_forward_validation_uses_the_laid_out_folds(spark, results, naive,
     assert folds.query("train_size >= 100").mae.mean() < folds.query("train_size >= 100").naive_mae.mean()
 
 
+def test_a_fold_is_scored_like_a_model_fitted_on_its_train_days(spark, small_dir):
+    days = spark.createDataFrame(expected_rows("series_features", small_dir))
+    last_folds = spark.createDataFrame(expected_rows("walk_forward_folds", small_dir)).where("fold = 5")
+    split = F.expr("IF(obs_date <= train_end, 'train', 'test')")
+    resplit = days.join(last_folds.select("country", "train_end"), "country").withColumn("split", split)
+    scored = per_country.apply_regressors(resplit, per_country.fit_regressors(resplit, RidgeSettings()))
+    errors = [mae(guess, "temperature_celsius") for guess in ("predicted", "temp_lag_1")]
+    expected = scored.where("split = 'test'").groupBy("country").agg(*errors).toDF("country", "mae", "naive_mae")
+    found = per_country.walk_forward(days, [RidgeSettings()], folds=5).where("fold = 5")
+    assert_same_rows(found.selectExpr("country", "maes[0] AS mae", "naive_mae"), expected)
+
+
 def test_the_search_starts_from_the_default_and_saves_the_best(spark, results, naive, output_dir):
     trials = results["trials"].sort_values("trial").set_index("trial")
     assert trials.params.nunique() == 50
