@@ -22,12 +22,20 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output-dir", help="folder for tables, reports and models")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                parse = str if parameter.annotation in (str, str | None) else json.loads
-                option = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")
+                _add_option(command, parameter)
     return parser
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """Text and numbers are taken as they are; flags, lists and mappings are written as JSON."""
+    option = f"--{parameter.name.replace('_', '-')}"
+    parse = next((kind for kind in (str, int, float) if parameter.annotation in (kind, kind | None)), json.loads)
+    if parameter.default is parameter.empty:
+        command.add_argument(option, type=parse, required=True)
+    else:
+        command.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job, save its result as ``results/<job>`` in the output folder and show the first rows."""
     options: dict[str, Any] = vars(build_parser().parse_args(arguments))

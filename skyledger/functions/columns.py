@@ -70,5 +70,5 @@ def ordered_list(value: Column | str, order: str) -> Column:
 
 
 def null_cells(names: Iterable[str]) -> Column:
-    """Aggregate: the number of nulls in all of these columns together."""
-    return F.expr(f"coalesce(sum({' + '.join(f'int({name} IS NULL)' for name in names)}), 0)")
+    """How many of these columns are null in a row."""
+    return F.expr(" + ".join(f"int({name} IS NULL)" for name in names))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import TIME_CYCLES, time_features, utc_clock
@@ -110,17 +110,17 @@ def fixed_readings(space: Workspace) -> DataFrame:
 
 
 def save_prepared(space: Workspace) -> DataFrame:
-    readings = space.source("observations")
-    prepared = space.save("prepared_observations", prepare(readings))
-    per_country = prepared.groupBy("country").agg(F.count("*").alias("n"), null_cells(prepared.columns).alias("nulls"))
-    rows, missing, countries = per_country.agg(F.sum("n"), F.sum("nulls"), F.count("country")).first()
+    readings, written = space.source("observations"), Observation()
+    rows = prepare(readings)
+    counters = F.count("*").alias("rows"), F.sum(null_cells(rows.columns)).alias("nulls")
+    prepared = space.save("prepared_observations", rows.observe(written, *counters))
     statistics = {
         "initial_rows": readings.count(),
-        "final_rows": rows or 0,
+        "final_rows": written.get["rows"],
         "columns": len(prepared.columns),
         "numeric_columns": len(numeric_columns(prepared)),
-        "missing_cells": missing or 0,
-        "countries": countries,
+        "missing_cells": written.get["nulls"] or 0,
+        "countries": prepared.agg(F.count_distinct("country")).first()[0],
     }
     space.outputs.write_document("preparation_statistics", statistics)
     return prepared

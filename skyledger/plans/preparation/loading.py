@@ -10,11 +10,12 @@ from skyledger.operators.timeseries import DAY_KEY
 from skyledger.plans.preparation.cleaning import fix_countries, fixed_readings
 from skyledger.plans.series.daily import DAILY_COLUMNS, DAILY_INPUTS, add_days, mergeable_days
 from skyledger.sources.archive import archive_days
-from skyledger.sources.feed import damaged_lines, land_lines, parse_readings, read_lines
+from skyledger.sources.feed import damaged_lines, land_lines, parse_readings, read_lines, read_numbered_lines
 from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.schemas import SOURCE_COLUMNS
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Store
+from skyledger.sources.tables import table_path
 from skyledger.sources.workspace import Workspace
 
 READING_KEY = ["country", "location_name", "last_updated"]
@@ -67,6 +68,17 @@ def refresh_days(table: KeyedTable, lines: DataFrame, fixes: DataFrame) -> DataF
     return changed.select(*DAILY_COLUMNS, "new_readings", "merge_action")
 
 
+def import_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv: str) -> DataFrame:
+    """Start a data folder: make its ``observations`` table from a CSV file, or a folder of them.
+
+    An existing table is never overwritten, and damaged lines are set aside.
+    """
+    space, lines = Workspace(spark, data_dir, output_dir), read_numbered_lines(spark, csv)
+    parse_readings(lines).withColumnRenamed("line_id", "row_id").write.parquet(table_path(data_dir, "observations"))
+    space.outputs.write_table("quarantined_lines", damaged_lines(lines))
+    return space.source("observations")
+
+
 def ingest_feed_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None
 ) -> DataFrame:

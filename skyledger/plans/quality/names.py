@@ -1,5 +1,7 @@
 """The audit of country and location names. It only advises: similar names can be different countries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from skyledger.operators.dedupe import top_per_group
 from skyledger.operators.joins import lookup
 from skyledger.operators.similarity import best_matches, similar_pairs
 from skyledger.plans.quality.profiles import data_sufficiency, missing_values
+from skyledger.session import concurrently
 from skyledger.sources.schemas import SOURCE_COLUMNS
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import read_table
@@ -150,7 +153,7 @@ def data_quality_recommendations(spark: SparkSession, data_dir: str, output_dir:
     """Propose repairs of country names, and save them as CSV with the other reports of the audit."""
     space = Workspace(spark, data_dir, output_dir)
     readings = space.source("observations")
-    sufficiency = materialize(data_sufficiency(readings))
+    sufficiency = materialize(data_sufficiency(readings).drop("missing_pct"))
     names = sufficiency.selectExpr("country AS name", "records")
     repairs = materialize(recommendations(names, space.source("countries"), space.source("country_aliases")))
     reports = {
@@ -159,6 +162,5 @@ def data_quality_recommendations(spark: SparkSession, data_dir: str, output_dir:
         "country_days": sufficiency,
         "insufficient_countries": sufficiency.where("NOT is_sufficient"),
     }
-    for name, report in reports.items():
-        space.outputs.write_csv(name, report)
+    concurrently(spark, *[partial(space.outputs.write_csv, name, report) for name, report in reports.items()])
     return repairs

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import complete_rows, null_cells, percent, sql_double
 from skyledger.functions.text import strip, title_case
 from skyledger.operators.binning import equal_width_bins
-from skyledger.operators.quantiles import column_distributions, quantile, quartiles, value_distribution
+from skyledger.operators.quantiles import column_distributions, column_medians, quantile, quartiles, value_distribution
 from skyledger.operators.ranking import number_rows, top_ranked
 from skyledger.session import concurrently
 from skyledger.sources.schemas import NUMERIC_COLUMNS, SOURCE_COLUMNS
@@ -30,24 +30,20 @@ def column_list(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
 
 def overview(readings: DataFrame) -> DataFrame:
     """One row: size, repeats, missing cells, dates, and how the readings spread over countries."""
-    per_country = materialize(
-        readings.groupBy("country").agg(
-            F.count("*").alias("n"),
-            null_cells(SOURCE_COLUMNS).alias("nulls"),
-            F.min("last_updated").alias("earliest"),
-            F.max("last_updated").alias("latest"),
-        )
-    )
-    named = per_country.where("country IS NOT NULL")
-    distinct_rows, locations, (median,) = concurrently(
-        readings.sparkSession,
-        readings.select(*SOURCE_COLUMNS).distinct().count,
-        complete_rows(readings.select("location_name")).distinct().count,
-        lambda: value_distribution(named, "n", []).agg(quantile(0.5)).first(),
+    copies = readings.groupBy(*SOURCE_COLUMNS).count()
+    totals = copies.groupBy("country").agg(
+        F.sum("count").alias("n"),
+        F.sum(F.col("count") - 1).alias("repeats"),
+        F.sum(F.col("count") * null_cells(SOURCE_COLUMNS)).alias("nulls"),
+        F.min("last_updated").alias("earliest"),
+        F.max("last_updated").alias("latest"),
     )
+    places = complete_rows(readings.select("location_name")).distinct()
+    per_country, locations = concurrently(readings.sparkSession, lambda: materialize(totals), places.count)
+    median = column_medians(per_country.where("country IS NOT NULL"), ["n"])["n"]
     return per_country.selectExpr("*", "IF(country IS NULL, NULL, n) AS records").selectExpr(
         "coalesce(sum(n), 0) AS total_rows",
-        f"coalesce(sum(n), 0) - {distinct_rows} AS repeated_rows",
+        "coalesce(sum(repeats), 0) AS repeated_rows",
         "coalesce(sum(nulls), 0) AS missing_cells",
         f"100D * sum(nulls) / ({len(SOURCE_COLUMNS)} * sum(n)) AS missing_pct",
         "count(country) AS country_count",
@@ -77,7 +73,7 @@ def data_sufficiency(readings: DataFrame) -> DataFrame:
     days = (
         readings.where("country IS NOT NULL")
         .groupBy("country", F.to_date("last_updated").alias("day"))
-        .agg(F.count("*").alias("n"), null_cells(SOURCE_COLUMNS).alias("nulls"))
+        .agg(F.count("*").alias("n"), F.sum(null_cells(SOURCE_COLUMNS)).alias("nulls"))
     )
     return days.groupBy("country").agg(
         F.sum("n").alias("records"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import COUNTRY_ZONES, ZONE_EDGES, latitude_features, place_labels
-from skyledger.plans.series.daily import lag_features, load_coded_features, load_daily
+from skyledger.plans.series.daily import lag_features, load_coded_features, load_complete_days, load_daily
 from skyledger.sources.schemas import TEMPERATURE
 from skyledger.sources.scratch import materialize
 from skyledger.sources.workspace import Workspace
@@ -125,3 +125,8 @@ def country_location_stats(spark: SparkSession, data_dir: str, output_dir: str |
 def country_month_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each country's monthly temperature normals, every day weighing the same."""
     return month_statistics(lag_features(load_daily(Workspace(spark, data_dir))))
+
+
+def country_zone_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the countries of each climate zone and describe their mean temperatures."""
+    return zone_statistics(country_climate(load_complete_days(Workspace(spark, data_dir))))

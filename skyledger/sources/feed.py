@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.ranking import number_rows
 from skyledger.sources.schemas import SOURCE_COLUMNS, SOURCE_TYPES
 
 HEADER_START = "country,location_name,"
@@ -33,6 +34,15 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return text.selectExpr(f"{name} AS file_name", "value AS raw_line")
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id`` and ``raw_line`` of plain CSV files, numbered by file name and then from top to bottom."""
+    order = ["file_path", "file_block_start", "place"]
+    placed = spark.read.text(path).selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS place", "value"
+    )
+    return number_rows(placed, order, "line_id").selectExpr("line_id", "value AS raw_line")
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_kind``: 'skipped' (empty or a header), 'reading' or 'damaged'."""
     line = F.col("raw_line")

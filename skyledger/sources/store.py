@@ -1,13 +1,14 @@
 """A folder of named outputs: tables, reports and models.
 
-Saving an output writes a new folder ``<root>/<name>/v000001``, ``v000002`` and so on, and puts a
-marker into it last. Readers take the newest folder that has its marker. An output is therefore
-replaced in one step, a job that stops halfway leaves the previous version in force, and nothing is
-ever deleted. Each output has one writer at a time.
+Saving an output writes a new folder ``<root>/<name>/v<number>-<tag>`` and puts a marker into it
+last. Readers take the highest-numbered folder that has its marker. An output is therefore replaced
+in one step, a job that stops halfway leaves the previous version in force, and nothing is ever
+deleted. The random tag keeps two jobs that save at the same time out of each other's files.
 """
 
 import json
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from skyledger.sources.files import Files
 
 _MARKER = "_COMMITTED"
-_VERSION = re.compile(r"v(\d+)")
+_VERSION = re.compile(r"v(\d+)-[0-9a-f]+")
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -64,16 +65,15 @@ class Store:
     @contextmanager
     def publish(self, name: str, **notes: Any) -> Iterator[Version]:
         """Open a new version; it replaces the current one if the block finishes."""
-        number = max(self._numbers(name), default=0) + 1
-        version = Version(self.spark, self.files, self._folder(name, number), notes)
+        number = max((number for number, _ in self._folders(name)), default=0) + 1
+        version = Version(self.spark, self.files, f"{self.root}/{name}/v{number:06d}-{uuid.uuid4().hex[:8]}", notes)
         yield version
         marker = {"notes": version.notes, "schemas": version.schemas}
         self.files.write_text(f"{version.path}/{_MARKER}", json.dumps(marker))
 
     def history(self, name: str) -> Iterator[Version]:
         """The finished versions of an output, newest first."""
-        for number in sorted(self._numbers(name), reverse=True):
-            folder = self._folder(name, number)
+        for _, folder in sorted(self._folders(name), reverse=True):
             if self.files.exists(f"{folder}/{_MARKER}"):
                 marker = json.loads(self.files.read_text(f"{folder}/{_MARKER}"))
                 yield Version(self.spark, self.files, folder, **marker)
@@ -110,9 +110,7 @@ class Store:
     def document(self, name: str) -> Any:
         return self.latest(name).document(name)
 
-    def _folder(self, name: str, number: int) -> str:
-        return f"{self.root}/{name}/v{number:06d}"
-
-    def _numbers(self, name: str) -> list[int]:
+    def _folders(self, name: str) -> list[tuple[int, str]]:
+        """The number and path of every version, finished or not."""
         entries = map(_VERSION.fullmatch, self.files.names(f"{self.root}/{name}"))
-        return [int(entry[1]) for entry in entries if entry]
+        return [(int(entry[1]), f"{self.root}/{name}/{entry[0]}") for entry in entries if entry]

@@ -3,11 +3,13 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from skyledger.operators.rules import keep_within
 from skyledger.plans.preparation.cleaning import clean, engineer, prepare_observations
 from skyledger.plans.preparation.loading import (
     READING_KEY,
+    import_observations,
     incremental_daily_refresh,
     ingest_feed_files,
     upsert_feed_observations,
@@ -94,6 +96,18 @@ def test_plain_csv_files_are_ingested_under_their_own_names(spark, tmp_path):
     assert rows_of(Store(spark, tmp_path).table("quarantined_lines")) == [("day.csv", "junk")]
 
 
+def test_imported_readings_are_numbered_in_file_order_and_overwrite_nothing(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    (folder := tmp_path / "csv").mkdir()
+    for name, values in {"a.csv": range(100), "b.csv": range(100, 500)}.items():
+        (folder / name).write_text("\n".join([",".join(SOURCE_COLUMNS), *(feed_line(cloud=n) for n in values)]))
+    imported = import_observations(session, tmp_path, csv=str(folder))
+    assert [row.cloud for row in imported.orderBy("row_id").collect()] == list(range(500))
+    with pytest.raises(AnalysisException, match="already exists"):
+        import_observations(session, tmp_path, csv=str(folder))
+
+
 def test_a_stopped_merge_leaves_the_old_table_and_a_rerun_completes_it(spark, tmp_path, stop_before_commit):
     data_dir = write_made_up(spark, tmp_path / "data", observations=[STORED], feed_lines=[])
     assert upsert_feed_observations(spark, data_dir, tmp_path).first().merge_action == "kept"

@@ -34,6 +34,13 @@ def test_a_failed_write_leaves_the_previous_version_in_force(spark, store):
     assert store.write_table("numbers", spark.range(4)).count() == store.table("numbers").count() == 4
 
 
+def test_two_writers_at_once_do_not_mix_their_rows(spark, store):
+    with store.publish("numbers") as first, store.publish("numbers") as second:
+        first.write_table(spark.range(3))
+        second.write_table(spark.range(5))
+    assert sorted(version.table().count() for version in store.history("numbers")) == [3, 5]
+
+
 def test_a_missing_output_is_a_clear_error(store):
     with pytest.raises(MissingOutputError, match="no finished 'numbers'"):
         store.table("numbers")
