@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import materialize
-from skyledger.sources.sizing import estimated_bytes, fits_broadcast, is_scan
+from skyledger.sources.sizing import estimated_bytes, fits_broadcast, is_scan, shuffle_partitions
 
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 2_000
+SALTS_PER_PARTITION = 4
 SALTED_KEYS = 10_000
 STREAM_SALTS = 32
 RANGE_BUCKET = 32
@@ -33,18 +34,19 @@ def salted_join(
     how: str = "left",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """A shuffle join that splits each hot key into pieces of about ``rows_per_salt`` facts.
+    """A shuffle join that splits each hot key into pieces of at least ``rows_per_salt`` facts.
 
-    Only the dimension rows of hot keys are copied. Keys beyond the ``SALTED_KEYS`` hottest hold too
-    small a share to matter and join unsalted. A stream cannot be counted beforehand, so all its
-    keys are split alike.
+    Only the dimension rows of hot keys are copied, at most a few times per shuffle partition. Keys
+    beyond the ``SALTED_KEYS`` hottest hold too small a share to matter and join unsalted. A stream
+    cannot be counted beforehand, so all its keys are split alike.
     """
     on = list(on)
     if facts.isStreaming:
         facts, dimension = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (facts, dimension))
     else:
         facts = facts if is_scan(facts) else materialize(facts)
-        sizes = facts.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        most = SALTS_PER_PARTITION * shuffle_partitions(facts)
+        sizes = facts.groupBy(*on).agg(F.expr(f"least(count(*) div {rows_per_salt}, {most}) AS _salts"))
         hot = materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS))
         facts, dimension = (side.join(F.broadcast(hot), on, "left") for side in (facts, dimension))
     # Facts with a null key match nothing, so they may go to any task.

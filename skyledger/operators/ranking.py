@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import materialize
-from skyledger.sources.sizing import is_tiny
+from skyledger.sources.sizing import is_tiny, task_count
 
 Order = Sequence[Column | str]
 
@@ -54,7 +54,8 @@ def with_offsets(
         )
     )
     return (
-        sliced.withColumn("_earlier", earlier("_group", "_slice"))
+        sliced.repartitionById(task_count(sliced), "_slice")
+        .withColumn("_earlier", earlier("_group", "_slice"))
         .join(starts, ["_group", "_slice"])
         .selectExpr(*df.columns, "_start + _earlier AS preceding", *sums)
     )
@@ -87,7 +88,7 @@ def flag_highest(df: DataFrame, score: str, key: str, share: float, name: str) -
     if not flagged:
         return df.withColumn(name, F.lit(False))
     highest = with_offsets(df.select(score, key).where(F.col(score) >= floor), [F.desc(score), key])
-    last = highest.where(f"preceding = {flagged - 1}").first()
+    (last,) = highest.where(f"preceding = {flagged - 1}").collect()
     tied = (F.col(score) == last[score]) & (F.col(key) <= last[key])
     return df.withColumn(name, (F.col(score) > last[score]) | tied)
 

@@ -62,7 +62,8 @@ def compare_with_archive(requests: DataFrame, archive: DataFrame, model: SavedHy
 def what_if_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast a week for every valid request under its own weather scenario or history."""
     space = Workspace(spark, data_dir, output_dir)
-    return scenario_forecasts(admit_requests(space, "country", "scenario", "history"), load_hybrid(space))
+    model = load_hybrid(space)
+    return scenario_forecasts(admit_requests(space, "country", "scenario", "history"), model)
 
 
 def historical_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

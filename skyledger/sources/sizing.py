@@ -29,11 +29,14 @@ def is_scan(df: DataFrame) -> bool:
     return plan.children().isEmpty()
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(df: DataFrame) -> int:
     """One task per core, or more when the data needs it, up to the session's shuffle partitions."""
-    spark = df.sparkSession
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, min(most, estimated_bytes(df) // BYTES_PER_TASK))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(cores, min(shuffle_partitions(df), estimated_bytes(df) // BYTES_PER_TASK))
 
 
 def spread(df: DataFrame, *key: Column | str) -> DataFrame:
