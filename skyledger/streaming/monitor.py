@@ -75,6 +75,7 @@ def start_monitor(streams: Streams, fixes: DataFrame) -> list[StreamingQuery]:
 
 
 def model_errors(store: Store) -> DataFrame:
+    """The stored errors per model and date."""
     return error_table(store).read().where("pair_count > 0")
 
 

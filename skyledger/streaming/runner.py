@@ -31,7 +31,8 @@ class Streams:
 
     def read(self, table: str) -> DataFrame:
         reader = self.store.spark.readStream.schema(TABLE_SCHEMAS[table])
-        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
+        # By default Spark would ignore a file that is a week older than the newest one.
+        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
         return nan_to_null(reader.options(**options).parquet(f"{self.landing_dir}/{table}"))
 
     def append(self, name: str, rows: DataFrame) -> StreamingQuery:
@@ -56,8 +57,9 @@ class Streams:
 def drain(queries: Sequence[StreamingQuery]) -> None:
     """Wait for the queries to end; if one fails, the others are stopped too."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

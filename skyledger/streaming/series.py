@@ -80,6 +80,7 @@ def start_recent_history(streams: Streams, fixes: DataFrame) -> list[StreamingQu
 
 
 def recent_history(store: Store) -> DataFrame:
+    """The stored recent days per country, with how many are known and whether that is all of them."""
     return recent_table(store).read().selectExpr(
         "* EXCEPT (readings)", "size(array_compact(temps)) AS day_count", f"day_count = {RECENT_DAYS} AS is_complete"
     )

@@ -1,5 +1,6 @@
 """Streams on hand-made deliveries, with stops between writing a batch and recording it. All rows are made up."""
 
+import os
 from datetime import date, datetime, timedelta
 from itertools import count
 
@@ -8,8 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.sources.keyed_table import KeyedTable
+from skyledger.sources.store import Store
 from skyledger.streaming.monitor import stream_forecast_monitor
 from skyledger.streaming.readings import stream_feed_ingest
+from skyledger.streaming.runner import Streams, drain
 from skyledger.streaming.series import stream_daily_series, stream_recent_history
 from tests.comparing import rows_of
 from tests.tables import feed_line, made_up, write_made_up
@@ -95,3 +98,22 @@ def test_the_monitor_takes_back_what_a_reissue_or_a_late_reading_changes(deliver
 def test_replaying_a_table_twice_adds_nothing(spark, tmp_path):
     data_dir = write_made_up(spark, tmp_path / "data", observations=[reading(1, 1.0)] * 9, country_fixes=[])
     assert [stream_daily_series(spark, data_dir, tmp_path).first().readings for _ in range(2)] == [9, 9]
+
+
+def test_a_file_from_long_ago_still_counts_when_it_lands(spark, deliver, tmp_path):
+    deliver(stream_daily_series, observations=[reading(1, 10.0)])
+    old_file = tmp_path / "landing" / "observations" / "old.parquet"
+    pq.write_table(made_up(spark, "observations", [reading(1, 20.0)]).toArrow(), old_file)
+    os.utime(old_file, (0, 0))
+    assert deliver(stream_daily_series).first().readings == 2
+
+
+def test_a_failing_stream_stops_the_endless_one_beside_it(spark, tmp_path):
+    (folder := tmp_path / "observations").mkdir()
+    write_made_up(spark, folder, observations=[reading(1, 10.0)])
+    streams = Streams(Store(spark, tmp_path / "outputs"), str(tmp_path), interval="1 second")
+    rows = streams.read("observations").select("row_id")
+    queries = [streams.append("sound", rows), streams.append("failing", rows.where("assert_true(row_id < 0) IS NULL"))]
+    with pytest.raises(StreamingQueryException):
+        drain(queries)
+    assert not any(query.isActive for query in queries)
