@@ -25,10 +25,12 @@ def utc_clock(epoch_seconds: str) -> Column:
 
 
 def day_name(date: Column | str) -> Column:
+    """The English name of the weekday."""
     return F.date_format(date, "EEEE")
 
 
 def cycle_sql(name: str, value: str, period: float) -> dict[str, str]:
+    """``cycle`` as SQL, for use inside array functions."""
     angle = f"{math.tau}D * {value} / {period}"
     return {f"{name}_sin": f"sin({angle})", f"{name}_cos": f"cos({angle})"}
 
@@ -39,6 +41,7 @@ def cycle(name: str, value: str, period: float) -> dict[str, Column]:
 
 
 def day_features_sql(date: str) -> dict[str, str]:
+    """``day_features`` as SQL, for use inside array functions."""
     return {
         "month": f"month({date})",
         "day_of_month": f"dayofmonth({date})",

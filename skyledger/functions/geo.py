@@ -41,6 +41,7 @@ def place_labels(latitude: str, zones: ZoneScheme) -> dict[str, Column]:
 
 
 def latitude_features(latitude: str = "latitude") -> dict[str, Column]:
+    """The distance from the equator in degrees and as a share of 90, and 1 for the north."""
     return {
         "abs_latitude": F.abs(latitude),
         "latitude_normalized": F.expr(f"abs({latitude}) / 90"),

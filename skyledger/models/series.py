@@ -125,6 +125,7 @@ def fit_arma(series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def forecast_arma(series: np.ndarray, model: np.ndarray, residuals: np.ndarray, days: int) -> list[float]:
+    """The next ``days`` values, taking all future residuals as zero."""
     mean, ar1, ar2, ma1, ma2 = model.tolist()
     values, shocks = (series[-2:] - mean).tolist(), residuals[-2:].tolist()
     for _ in range(days):

@@ -9,7 +9,7 @@ from skyledger.sources.scratch import materialize
 from skyledger.sources.sizing import estimated_bytes, fits_broadcast, is_scan, shuffle_partitions
 
 ROWS_PER_SALT = 2_000
-SALTS_PER_PARTITION = 4
+SALTS_PER_PARTITION = 32
 SALTED_KEYS = 10_000
 STREAM_SALTS = 32
 RANGE_BUCKET = 32
@@ -36,9 +36,9 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that splits each hot key into pieces of at least ``rows_per_salt`` facts.
 
-    Only the dimension rows of hot keys are copied, at most a few times per shuffle partition. Keys
-    beyond the ``SALTED_KEYS`` hottest hold too small a share to matter and join unsalted. A stream
-    cannot be counted beforehand, so all its keys are split alike.
+    Only the dimension rows of hot keys are copied, and no more often than it takes for hashing to
+    even out the shuffle partitions. Keys beyond the ``SALTED_KEYS`` hottest hold too small a share
+    to matter and join unsalted. A stream cannot be counted beforehand, so all its keys are split alike.
     """
     on = list(on)
     if facts.isStreaming:

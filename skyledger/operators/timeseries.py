@@ -21,6 +21,7 @@ DAY_KEY = ["country", "obs_date"]
 
 
 def in_date_order() -> WindowSpec:
+    """A window over one country's days."""
     return Window.partitionBy("country").orderBy("obs_date")
 
 

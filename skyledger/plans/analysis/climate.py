@@ -35,7 +35,10 @@ def zone_report(readings: DataFrame) -> DataFrame:
         "zone_code",
         "records",
         percent("records", F.expr("sum(records) OVER ()")).alias("share_pct"),
-        *["temp_mean", "temp_std", "temp_min", "temp_max"],
+        "temp_mean",
+        "temp_std",
+        "temp_min",
+        "temp_max",
         F.expr("IF(temp_mean IS NULL, NULL, place) AS warmth_rank"),
     )
 

@@ -67,6 +67,7 @@ def load_pairs(space: Workspace) -> DataFrame:
 
 
 def load_scored_pairs(space: Workspace) -> DataFrame:
+    """The forecast days for which a temperature was observed."""
     return load_pairs(space).where("actual IS NOT NULL")
 
 

@@ -106,10 +106,12 @@ def feature_vectors(readings: DataFrame, key: Sequence[str] = ("row_id",)) -> Da
 
 
 def fixed_readings(space: Workspace) -> DataFrame:
+    """All readings, with their country names repaired."""
     return fix_countries(space.source("observations"), space.source("country_fixes"))
 
 
 def save_prepared(space: Workspace) -> DataFrame:
+    """Save the prepared readings and the statistics of the run, which are counted while writing."""
     readings, written = space.source("observations"), Observation()
     rows = prepare(readings)
     counters = F.count("*").alias("rows"), F.sum(null_cells(rows.columns)).alias("nulls")

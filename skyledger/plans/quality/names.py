@@ -40,6 +40,7 @@ def match_to_list(names: DataFrame, countries: DataFrame, threshold: float, k: i
 
 
 def name_matches(names: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per name one 'exact' match, up to three 'similar' ones, or 'none'."""
     return match_to_list(names, countries, SUGGESTION_FROM, k=3).selectExpr(
         "name AS raw_name",
         "coalesce(match_rank, 1) AS match_rank",
@@ -50,6 +51,7 @@ def name_matches(names: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def triage(names: DataFrame, countries: DataFrame) -> DataFrame:
+    """The rare and the non-ASCII names, each 'valid', 'maybe' its suggestion, or 'unknown'."""
     flagged = names.withColumns({"is_rare": F.col("records") < FEW_RECORDS, "is_non_ascii": is_non_ascii("name")})
     return match_to_list(flagged.where("is_rare OR is_non_ascii"), countries, TRIAGE_FROM, k=1).selectExpr(
         "name AS raw_name",
@@ -63,6 +65,7 @@ def triage(names: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def near_duplicates(names: DataFrame) -> DataFrame:
+    """The very similar pairs of names, ignoring case, with the records of both."""
     pairs = similar_pairs(names.withColumn("text", F.lower("name")), None, DUPLICATE_FROM)
     pairs = materialize(pairs.toDF("country_1", "country_2", "similarity"))
     for side, other in ((1, 2), (2, 1)):
@@ -82,6 +85,7 @@ def shared_locations(readings: DataFrame) -> DataFrame:
 
 
 def lookalike_locations(readings: DataFrame, countries: DataFrame) -> DataFrame:
+    """The locations whose best match among the countries is close, and is not their own country."""
     locations = (
         readings.where("location_name IS NOT NULL AND country IS NOT NULL")
         .groupBy(F.col("location_name").alias("name"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import DAY_CYCLES, DAY_PARTS, day_features
-from skyledger.functions.columns import complete_rows, double_array, first_non_null
+from skyledger.functions.columns import available, complete_rows, double_array, first_non_null
 from skyledger.operators.ranking import label_codes
 from skyledger.operators.scaling import Scaler
 from skyledger.operators.splits import date_split
@@ -18,6 +18,7 @@ MEASURES = [TEMPERATURE, "humidity", "pressure_mb", "wind_kph", "precip_mm", "cl
 AVERAGED = [name for name in MEASURES if name != "precip_mm"]
 DAILY_INPUTS = ["country", "last_updated", "latitude", "longitude", *MEASURES]
 DAILY_COLUMNS = [*DAY_KEY, "readings", *MEASURES, "latitude", "longitude"]
+_FLAGS = ["is_anomaly"]
 
 MIN_DAYS_FOR_CODE = 30
 LAGS = (1, 2, 3, 7, 14, 30)
@@ -41,13 +42,17 @@ def mergeable_days(readings: DataFrame, order: str = "row_id") -> DataFrame:
             F.expr("coalesce(sum(precip_mm), 0) AS precip_mm"),
             *[first_non_null(name, order).alias(name) for name in ("latitude", "longitude")],
             *[F.expr(f"count({name}) AS {name}_count") for name in AVERAGED],
+            *[F.max(flag).alias(flag) for flag in available(readings, _FLAGS)],
         )
     )
 
 
 def daily_series(readings: DataFrame) -> DataFrame:
-    """Mean weather, total precipitation and first known position per country and local date."""
-    return mergeable_days(readings).select(*DAILY_COLUMNS)
+    """Mean weather, total precipitation and first known position per country and local date.
+
+    If the readings have ``is_anomaly``, a day is anomalous when any of its readings is.
+    """
+    return mergeable_days(readings).select(*DAILY_COLUMNS, *available(readings, _FLAGS))
 
 
 def add_days(stored: DataFrame, later: DataFrame) -> DataFrame:
@@ -102,6 +107,7 @@ def country_codes(daily: DataFrame) -> DataFrame:
 
 
 def load_daily(space: Workspace) -> DataFrame:
+    """The saved daily series if it is up to date, else computed from the readings."""
     return space.saved("daily_series") or daily_series(fixed_readings(space))
 
 

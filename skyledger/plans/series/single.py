@@ -61,11 +61,13 @@ def country_table(daily: DataFrame) -> DataFrame:
 
 
 def gate_status() -> Column:
+    """The first of the ``GATES`` that a country fails, or 'eligible'."""
     cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in GATES.items())
     return F.expr(f"CASE {cases} ELSE 'eligible' END")
 
 
 def eligible_rows(daily: DataFrame) -> DataFrame:
+    """The forecasting tables of the countries that pass all gates."""
     return country_table(daily).where(gate_status() == "eligible").select(*SERIES_COLUMNS)
 
 

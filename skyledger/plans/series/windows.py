@@ -55,6 +55,7 @@ def resample_daily(prepared: DataFrame, fill_limit: int = 2) -> DataFrame:
 
 
 def country_ids(resampled: DataFrame) -> DataFrame:
+    """``country_id`` for every country of the series, also those too short for a window."""
     return label_codes(resampled, "country", "country_id")
 
 
@@ -71,10 +72,12 @@ def load_prepared(space: Workspace, windows: SlidingWindows) -> DataFrame:
 
 
 def load_resampled(space: Workspace, windows: SlidingWindows, prepared: DataFrame | None = None) -> DataFrame:
+    """The saved gap-filled series if it is up to date, else just the columns that ``windows`` need."""
     return space.saved("resampled_daily") or materialize(resample_daily(prepared or load_prepared(space, windows)))
 
 
 def load_placed_features(space: Workspace) -> DataFrame:
+    """The lag features with the place features of each day's country."""
     return with_country_place(lag_features(load_daily(space)))
 
 

@@ -137,6 +137,7 @@ def point_responses(requests: DataFrame, forecaster: SequenceForecaster) -> Data
 
 
 def load_archive(space: Workspace) -> DataFrame:
+    """The saved archive days if they are up to date, else computed from the responses."""
     return space.saved("archive_days") or archive_days(space.source("archive_responses"))
 
 

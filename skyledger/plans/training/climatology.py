@@ -61,6 +61,8 @@ def fit_forest(space: Workspace, train: DataFrame, trees: int = TREES) -> TreeMo
 
 
 def load_climatology_forest(space: Workspace) -> TreeModel:
+    """The saved forest; a self-contained run fits only it, not the whole leaderboard."""
+
     def train_forest_alone(spark: SparkSession, data_dir: str) -> TreeModel:
         own = Workspace(spark, data_dir)
         return fit_forest(own, split_by_year(own.source("observations"))[1])

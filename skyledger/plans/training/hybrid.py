@@ -73,6 +73,7 @@ def country_offsets(shared: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def largest_country(readings: DataFrame) -> str | None:
+    """The country with the most readings, ties going to the first name."""
     sizes = readings.where("country IS NOT NULL").groupBy("country").count()
     largest = sizes.orderBy(F.desc("count"), "country").first()
     return largest.country if largest else None

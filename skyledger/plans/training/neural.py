@@ -1,6 +1,6 @@
 """Recurrent and attention networks on the 30-day windows, trained across the cluster."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -62,6 +62,24 @@ def train_with_checkpoints(store: Store, name: str, trainer: Trainer, examples:
     return trainer.train(examples, Progress(**last.document("progress")) if resumable else trainer.start(), save)
 
 
+def compare_networks(test: DataFrame, trainers: Mapping[str, Trainer], runs: Mapping[str, Progress]) -> DataFrame:
+    """The networks at their best epochs, and repeating the last temperature, ranked on the ``test`` examples."""
+    forecasts = {name: trainers[name].predict(test, run.best_weights) for name, run in runs.items()}
+    forecasts["persistence"] = test.selectExpr("targets", "transform(targets, day -> last_temperature) AS predicted")
+    named = [forecast.withColumn("model_name", F.lit(name)) for name, forecast in forecasts.items()]
+    scores = (
+        unroll_windows(reduce(DataFrame.unionByName, named))
+        .groupBy("model_name")
+        .agg(F.expr("count_if(horizon = 1) AS test_windows"), metrics.mae(), metrics.rmse(), metrics.r2())
+    )
+    histories = local_table(
+        test.sparkSession,
+        [(name, len(run.weights), run.epochs_run, run.best_epoch, min(run.errors)) for name, run in runs.items()],
+        "model_name string, parameters int, epochs_run int, best_epoch int, validation_mae double",
+    )
+    return top_ranked(scores.join(histories, "model_name", "left"), ["mae", "model_name"], len(named), "model_rank")
+
+
 def neural_forecaster_comparison(
     spark: SparkSession,
     data_dir: str,
@@ -90,20 +108,4 @@ def neural_forecaster_comparison(
         for name, trainer in trainers.items()
     ]
     finished = dict(zip(trainers, concurrently(spark, *runs)))
-
-    test = examples.where("split = 'test'")
-    forecasts = {name: trainers[name].predict(test, run.best_weights) for name, run in finished.items()}
-    forecasts["persistence"] = test.selectExpr("targets", "transform(targets, day -> last_temperature) AS predicted")
-    named = [forecast.withColumn("model_name", F.lit(name)) for name, forecast in forecasts.items()]
-    scores = (
-        unroll_windows(reduce(DataFrame.unionByName, named))
-        .groupBy("model_name")
-        .agg(F.expr("count_if(horizon = 1) AS test_windows"), metrics.mae(), metrics.rmse(), metrics.r2())
-    )
-    histories = local_table(
-        spark,
-        [(name, len(run.weights), run.epochs_run, run.best_epoch, min(run.errors)) for name, run in finished.items()],
-        "model_name string, parameters int, epochs_run int, best_epoch int, validation_mae double",
-    )
-    compared = scores.join(histories, "model_name", "left")
-    return space.save("network_comparison", top_ranked(compared, ["mae", "model_name"], len(named), "model_rank"))
+    return space.save("network_comparison", compare_networks(examples.where("split = 'test'"), trainers, finished))

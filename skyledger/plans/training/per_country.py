@@ -269,7 +269,13 @@ def walk_forward_validation(spark: SparkSession, data_dir: str, *, folds: int =
     """Validate each country's regressor on folds that always predict later days from earlier ones."""
     errors = walk_forward(eligible_rows(load_daily(Workspace(spark, data_dir))), [RidgeSettings()], folds)
     return errors.selectExpr(
-        *["country", "fold", "train_size", "test_size", "maes[0] AS mae", "rmses[0] AS rmse", "naive_mae"],
+        "country",
+        "fold",
+        "train_size",
+        "test_size",
+        "maes[0] AS mae",
+        "rmses[0] AS rmse",
+        "naive_mae",
         "avg(maes[0]) OVER (PARTITION BY country) AS mae_mean",
         "stddev_samp(maes[0]) OVER (PARTITION BY country) AS mae_std",
     )

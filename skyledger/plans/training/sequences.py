@@ -53,6 +53,7 @@ def fit_on_days(
 
 
 def load_sequence_days(space: Workspace, shape: SlidingWindows) -> DataFrame:
+    """The days from which the 30-day windows are cut, with the features of ``shape``."""
     return materialize(load_placed_features(space).select("country", "obs_date", *shape.features))
 
 

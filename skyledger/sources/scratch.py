@@ -20,6 +20,7 @@ def session_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path in the application's folder that nothing has used before."""
     return f"{session_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 

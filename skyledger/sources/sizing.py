@@ -1,5 +1,6 @@
 """Decisions that depend on how large a DataFrame is, taken from Spark's own estimate."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 
 BYTES_PER_TASK = 16 * 2**20
@@ -8,7 +9,7 @@ TINY_BYTES = 256 * 2**10
 
 def estimated_bytes(df: DataFrame) -> int:
     """The size that the optimizer assumes; it rests on file sizes and errs high after joins."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _bytes_of(_plan(df))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -23,7 +24,7 @@ def is_tiny(df: DataFrame) -> bool:
 
 def is_scan(df: DataFrame) -> bool:
     """Whether ``df`` only filters and projects stored rows, so that reading it twice costs little."""
-    plan = df._jdf.queryExecution().optimizedPlan()
+    plan = _plan(df)
     while plan.nodeName() in ("Project", "Filter", "Generate"):
         plan = plan.child()
     return plan.children().isEmpty()
@@ -34,9 +35,11 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 
 def task_count(df: DataFrame) -> int:
-    """One task per core, or more when the data needs it, up to the session's shuffle partitions."""
+    """One task per core, or more when the tables behind ``df`` need it, up to the shuffle partitions."""
+    tables = _plan(df).collectLeaves()
+    stored_bytes = sum(_bytes_of(tables.apply(index)) for index in range(tables.size()))
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(cores, min(shuffle_partitions(df), estimated_bytes(df) // BYTES_PER_TASK))
+    return max(cores, min(shuffle_partitions(df), stored_bytes // BYTES_PER_TASK))
 
 
 def spread(df: DataFrame, *key: Column | str) -> DataFrame:
@@ -54,3 +57,11 @@ def on_all_cores(df: DataFrame, key: str) -> DataFrame:
 
 def _broadcast_limit(df: DataFrame) -> int:
     return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _plan(df: DataFrame) -> JavaObject:
+    return df._jdf.queryExecution().optimizedPlan()
+
+
+def _bytes_of(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -57,6 +57,8 @@ class Version:
 
 
 class Store:
+    """The outputs below ``root``, which may be on any file system that Spark can write to."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.functions import metrics
 from skyledger.models.series import RidgeSettings, dickey_fuller
 from skyledger.plans.training import per_country
 from skyledger.sources.store import Store
@@ -136,7 +137,7 @@ def test_a_fold_is_scored_like_a_model_fitted_on_its_train_days(spark, small_dir
     split = F.expr("IF(obs_date <= train_end, 'train', 'test')")
     resplit = days.join(last_folds.select("country", "train_end"), "country").withColumn("split", split)
     scored = per_country.apply_regressors(resplit, per_country.fit_regressors(resplit, RidgeSettings()))
-    errors = [mae(guess, "temperature_celsius") for guess in ("predicted", "temp_lag_1")]
+    errors = [metrics.mae(guess, "temperature_celsius") for guess in ("predicted", "temp_lag_1")]
     expected = scored.where("split = 'test'").groupBy("country").agg(*errors).toDF("country", "mae", "naive_mae")
     found = per_country.walk_forward(days, [RidgeSettings()], folds=5).where("fold = 5")
     assert_same_rows(found.selectExpr("country", "maes[0] AS mae", "naive_mae"), expected)

@@ -16,6 +16,7 @@ from skyledger.plans.preparation.loading import (
 )
 from skyledger.plans.quality.checks import NORMAL_WEATHER, validate_observations
 from skyledger.plans.series.countries import merge_month_means
+from skyledger.plans.series.daily import daily_series
 from skyledger.plans.serving.backtests import resolve_backtest_requests
 from skyledger.sources.feed import classify_lines, parse_readings
 from skyledger.sources.files import Files
@@ -184,6 +185,12 @@ def test_a_bound_on_an_absent_column_is_skipped(spark):
     assert [row.row_id for row in keep_within(readings.select("row_id", "humidity"), NORMAL_WEATHER).collect()] == [0]
 
 
+def test_one_anomalous_reading_makes_its_day_anomalous(spark):
+    readings = made_up(spark, "observations", [STORED, STORED, {**STORED, "country": "B"}])
+    days = daily_series(readings.selectExpr("*", "row_id = 1 AS is_anomaly"))
+    assert sorted(rows_of(days, "country", "is_anomaly")) == [("A", True), ("B", False)]
+
+
 def test_merging_the_monthly_means_again_adds_no_rows_or_columns(spark):
     dimension = local_table(spark, [("A", 5.0), ("B", 9.0)], "country string, temp_mean double")
     days = local_table(spark, [("A", 1, 2.0), ("A", 2, 8.0)], "country string, month int, temperature_celsius double")
