@@ -15,6 +15,14 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """``path`` with its scheme and authority, so that it means the same wherever it is used."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def uri(self, path: str) -> str:
+        """The absolute path as a URI, with special characters escaped."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder; none if it does not exist."""
         if not self.exists(folder):
