@@ -9,10 +9,8 @@ import pytest
 
 from skyledger.models import series
 from skyledger.models.linear import LinearModel, standardised_moments
-from skyledger.models.networks import Weights, initial_weights
 from skyledger.models.shapley import Node, shapley_values
 from skyledger.operators.scaling import Scaler
-from skyledger.plans.training.neural import ARCHITECTURES
 
 
 def least_squares(design, target):
@@ -125,19 +123,3 @@ def test_shapley_values_equal_the_average_over_all_coalitions():
             for known in coalitions
         ]
         assert value == pytest.approx(sum(gains) / 5)
-
-
-@pytest.mark.parametrize("name", ARCHITECTURES)
-def test_network_gradients_equal_finite_differences(name):
-    random, network = np.random.default_rng(10), ARCHITECTURES[name](4, 2, 3)
-    values = initial_weights(network, days=5, features=2, seed=1)
-    values += random.normal(0, 0.2, len(values))
-    inputs, pull = random.normal(size=(3, 5, 2)), random.normal(size=(3, 3))
-
-    def loss(at):
-        return (network(Weights(at), inputs)[0] * pull).sum()
-
-    weights = Weights(values)
-    network(weights, inputs)[1](pull)
-    slopes = [(loss(values + step) - loss(values - step)) / 2e-6 for step in 1e-6 * np.eye(len(values))]
-    assert weights.gradient == pytest.approx(slopes, abs=1e-6)

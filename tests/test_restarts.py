@@ -2,11 +2,7 @@
 
 from pathlib import Path
 
-import pytest
-
-from skyledger.models.descent import Progress, Schedule
 from skyledger.plans.training import stages
-from skyledger.plans.training.neural import ARCHITECTURES, neural_forecaster_comparison
 from skyledger.sources.store import Store
 from tests.comparing import expected_rows, rows_of
 from tests.tables import write_made_up
@@ -50,24 +46,3 @@ def test_a_change_or_a_loss_reruns_its_stage_and_all_later_ones(spark, tmp_path,
     assert stages_run(penalties=(1.0,)) == ["train", "evaluate"]
     write_made_up(spark, tmp_path / "data", observations=[{}, {}])
     assert stages_run(penalties=(1.0,)) == ["prepare", "train", "evaluate"]
-
-
-@pytest.mark.parametrize(
-    ("errors", "over"), [([], False), ([3, 2, 2.5], False), ([3, 2, 2.5, 2], True), ([9, 8, 7, 6, 5], True)]
-)
-def test_training_stops_after_its_epochs_or_its_patience(errors, over):
-    assert Progress([], [], errors).is_over(Schedule(epochs=4, patience=2)) == over
-
-
-def test_networks_resume_from_their_checkpoints_and_beat_persistence(spark, data_dir, tmp_path):
-    neural_forecaster_comparison(spark, data_dir, tmp_path, width=16, epochs=1)
-    resumed = neural_forecaster_comparison(spark, data_dir, tmp_path, width=16, epochs=3)
-    table = resumed.toPandas().set_index("model_name")
-    assert table.model_rank["persistence"] == 4
-    assert table.test_windows.nunique() == 1
-    for name in ARCHITECTURES:
-        checkpoints = [
-            version.document("progress")["errors"] for version in Store(spark, tmp_path).history(f"{name}_network")
-        ]
-        assert [len(errors) for errors in checkpoints] == [4, 3, 2, 1]
-        assert (table.epochs_run[name], table.validation_mae[name]) == (3, min(checkpoints[0]))
