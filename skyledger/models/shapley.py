@@ -15,9 +15,12 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from skyledger.functions.columns import double_array
 from skyledger.models.trees import TreeModel
-from skyledger.operators.batches import to_lists, to_tensor
+from skyledger.operators.batches import per_worker, to_lists, to_tensor
 from skyledger.sources.store import Version
 
+#: How many bytes of leaf tables a worker keeps. The tables of any further leaves are rebuilt for each batch.
+TABLE_BYTES = 256 * 2**20
+
 
 class Node(NamedTuple):
     """``left`` takes the values up to ``threshold`` and is negative in a leaf."""
@@ -51,11 +54,12 @@ def boosted_nodes(model: TreeModel, bundle: Version) -> list[dict[int, Node]]:
 def attribute(model: TreeModel, trees: list[dict[int, Node]], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, ``base_value`` and the ``attributions`` that lead from it to the prediction."""
     keep, width = list(keep), len(model.features)
-    shared = rows.sparkSession.sparkContext.broadcast([{n: tuple(node) for n, node in tree.items()} for tree in trees])
+    plain_trees = [{number: tuple(node) for number, node in tree.items()} for tree in trees]
+    explainer = per_worker(rows.sparkSession, Explainer, plain_trees)
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            base, values = shapley_values(shared.value, to_tensor(batch["_inputs"], width))
+            base, values = explainer().shapley_values(to_tensor(batch["_inputs"], width))
             explained = batch.select(keep).append_column("base_value", pa.array(np.full(batch.num_rows, base)))
             yield explained.append_column("attributions", to_lists(values))
 
@@ -64,29 +68,49 @@ def attribute(model: TreeModel, trees: list[dict[int, Node]], rows: DataFrame, k
     return rows.select(*keep, double_array(model.inputs()).alias("_inputs")).mapInArrow(explain, schema)
 
 
-def shapley_values(trees: Sequence[dict[int, tuple]], inputs: np.ndarray) -> tuple[float, np.ndarray]:
-    """The mean prediction, and for each row of ``inputs`` the Shapley value of each feature."""
-    columns = np.ascontiguousarray(inputs.T)
-    base, values, rules = 0.0, np.zeros_like(columns), {}
-    for tree in trees:
-        # Per open path: its last node, the share that each feature lets through, and a bit per
-        # feature that stops the row.
-        paths = [(Node(*tree[0]), {}, np.zeros(len(inputs), dtype=np.intp))]
-        while paths:
-            node, shares, stopped = paths.pop()
-            if node.left >= 0:
-                goes_left = columns[node.feature] <= node.threshold
-                for child, stops in ((Node(*tree[node.left]), ~goes_left), (Node(*tree[node.right]), goes_left)):
-                    narrowed = {**shares, node.feature: shares.get(node.feature, 1.0) * child.rows / node.rows}
-                    paths.append((child, narrowed, stopped | stops << list(narrowed).index(node.feature)))
-                continue
-            passing = np.array(list(shares.values()))
-            base += node.value * passing.prod()
-            if len(shares) not in rules:
-                rules[len(shares)] = _rule(len(shares))
-            for feature, table in zip(shares, node.value * _leaf_table(passing, *rules[len(shares)])):
-                values[feature] += table.take(stopped)
-    return base, values.T
+class Explainer:
+    """The trees of an ensemble with the tables of their leaves, which depend on the model alone."""
+
+    def __init__(self, trees: Sequence[dict[int, tuple]], table_bytes: int = TABLE_BYTES):
+        self._trees = [{number: Node(*node) for number, node in tree.items()} for tree in trees]
+        self._rules: dict[int, tuple[np.ndarray, ...]] = {}
+        self._tables: dict[tuple[int, int], np.ndarray] = {}
+        self._spare_bytes = table_bytes
+
+    def shapley_values(self, inputs: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean prediction, and for each row of ``inputs`` the Shapley value of each feature."""
+        columns = np.ascontiguousarray(inputs.T)
+        base, values = 0.0, np.zeros_like(columns)
+        for place, tree in enumerate(self._trees):
+            # Per open path: its last node, the share that each feature lets through, and a bit per
+            # feature that stops the row.
+            paths = [(0, {}, np.zeros(len(inputs), dtype=np.intp))]
+            while paths:
+                number, shares, stopped = paths.pop()
+                node = tree[number]
+                if node.left >= 0:
+                    goes_left = columns[node.feature] <= node.threshold
+                    for child, stops in ((node.left, ~goes_left), (node.right, goes_left)):
+                        share = shares.get(node.feature, 1.0) * tree[child].rows / node.rows
+                        narrowed = {**shares, node.feature: share}
+                        paths.append((child, narrowed, stopped | stops << list(narrowed).index(node.feature)))
+                    continue
+                passing = np.array(list(shares.values()))
+                base += node.value * passing.prod()
+                for feature, table in zip(shares, self._table((place, number), node.value, passing)):
+                    values[feature] += table.take(stopped)
+        return base, values.T
+
+    def _table(self, leaf: tuple[int, int], value: float, passing: np.ndarray) -> np.ndarray:
+        if leaf in self._tables:
+            return self._tables[leaf]
+        if len(passing) not in self._rules:
+            self._rules[len(passing)] = _rule(len(passing))
+        table = value * _leaf_table(passing, *self._rules[len(passing)])
+        if table.nbytes <= self._spare_bytes:
+            self._tables[leaf] = table
+            self._spare_bytes -= table.nbytes
+        return table
 
 
 def _rule(features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,10 +1,11 @@
-"""NumPy views of Arrow batches, and sums of arrays that tasks compute from them."""
+"""NumPy views of Arrow batches, sums of arrays that tasks compute from them, and objects that workers keep."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ADDING_TASKS = 32
@@ -23,10 +24,27 @@ def to_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.nd
     return np.column_stack([batch[name].to_numpy(zero_copy_only=False).astype(float) for name in columns])
 
 
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
-    """A matrix as a column with one list per row."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def to_lists(tensor: np.ndarray) -> pa.ListArray:
+    """An array of two or more axes as a column with one, possibly nested, list per row."""
+    offsets = np.arange(len(tensor) + 1, dtype=np.int32) * tensor.shape[1]
+    items = tensor.reshape(offsets[-1], *tensor.shape[2:])
+    return pa.ListArray.from_arrays(offsets, to_lists(items) if items.ndim > 1 else items)
+
+
+def per_worker(spark: SparkSession, build: Callable[..., Any], *arguments: Any) -> Callable[[], Any]:
+    """Broadcast plain ``arguments`` and return a getter of ``build(*arguments)``.
+
+    A Python worker builds the object on first use and keeps it from task to task, for as long as
+    it holds the broadcast. A new worker, as after the loss of an executor, just builds its own.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def get() -> Any:
+        if "built" not in shared.value:
+            shared.value["built"] = build(*shared.value["arguments"])
+        return shared.value["built"]
+
+    return get
 
 
 def sum_over_partitions(

@@ -9,7 +9,7 @@ import pytest
 
 from skyledger.models import series
 from skyledger.models.linear import LinearModel, standardised_moments
-from skyledger.models.shapley import Node, shapley_values
+from skyledger.models.shapley import Explainer, Node
 from skyledger.operators.scaling import Scaler
 
 
@@ -90,7 +90,8 @@ def test_arma_stays_stationary_and_invertible_on_degenerate_series(values):
     assert np.isfinite(series.forecast_arma(values, model, residuals, 50)).all()
 
 
-def test_shapley_values_equal_the_average_over_all_coalitions():
+@pytest.mark.parametrize("table_bytes", [0, 3_000, 10**6])
+def test_shapley_values_equal_the_average_over_all_coalitions(table_bytes):
     random = np.random.default_rng(9)
 
     def grow(tree, node, rows, depth):
@@ -114,7 +115,9 @@ def test_shapley_values_equal_the_average_over_all_coalitions():
         return sum(expectation(tree, tree[0], row, known) for tree in trees)
 
     trees, inputs = [grow({}, 0, 100.0, depth) for depth in (0, 1, 7)], random.normal(size=(4, 5))
-    base, values = shapley_values(trees, inputs)
+    explainer = Explainer(trees, table_bytes)
+    explainer.shapley_values(-inputs)
+    base, values = explainer.shapley_values(inputs)
     assert base == pytest.approx(worth(inputs[0], ()))
     for (n, feature), value in np.ndenumerate(values):
         coalitions = [known for size in range(5) for known in combinations(set(range(5)) - {feature}, size)]
