@@ -9,7 +9,7 @@ from skyledger.functions import metrics
 from skyledger.functions.calendar import TIME_CYCLES, time_features
 from skyledger.functions.columns import complete_rows
 from skyledger.models.linear import LinearModel, standardised_moments
-from skyledger.models.trees import TreeModel, boosted_trees, lay_out, random_forest
+from skyledger.models.trees import Examples, TreeModel, boosted_trees, random_forest
 from skyledger.operators.ranking import top_ranked
 from skyledger.operators.scaling import Scaler
 from skyledger.operators.splits import TRAIN_TEST, random_split
@@ -37,7 +37,7 @@ def split_by_year(readings: DataFrame, train_year: int = TRAIN_YEAR) -> tuple[st
     else:
         kind, split = "random", random_split(["row_id"], TRAIN_TEST)
     train, test = (rows.where(split == name).select("row_id", *FEATURES, "actual") for name in TRAIN_TEST)
-    return kind, lay_out(train), test
+    return kind, train, test
 
 
 def rank_models(models: Mapping[str, LinearModel | TreeModel], test: DataFrame) -> DataFrame:
@@ -52,9 +52,9 @@ def rank_models(models: Mapping[str, LinearModel | TreeModel], test: DataFrame)
     return top_ranked(scores, ["rmse", "model_name"], len(models), "model_rank")
 
 
-def fit_forest(space: Workspace, train: DataFrame, trees: int = TREES) -> TreeModel:
+def fit_forest(space: Workspace, examples: Examples, trees: int = TREES) -> TreeModel:
     """Fit the forest, and save it with its feature importances."""
-    forest = TreeModel.fit(random_forest(trees, FOREST_DEPTH), train, FEATURES, "actual")
+    forest = TreeModel.fit(random_forest(trees, FOREST_DEPTH), examples)
     with space.publish_model(CLIMATOLOGY_MODEL) as bundle:
         forest.save(bundle)
     return forest
@@ -65,7 +65,8 @@ def load_climatology_forest(space: Workspace) -> TreeModel:
 
     def train_forest_alone(spark: SparkSession, data_dir: str) -> TreeModel:
         own = Workspace(spark, data_dir)
-        return fit_forest(own, split_by_year(own.source("observations"))[1])
+        _, train, _ = split_by_year(own.source("observations"))
+        return fit_forest(own, Examples.lay_out(train, FEATURES, "actual"))
 
     return TreeModel.load(space.saved_model(CLIMATOLOGY_MODEL, train_forest_alone))
 
@@ -81,14 +82,14 @@ def climatology_model_leaderboard(
     """Rank five climatology models, trained on one year and tested on the next, and save the forest."""
     space = Workspace(spark, data_dir, output_dir)
     kind, train, test = split_by_year(space.source("observations"), train_year)
-    scaler = Scaler.fit(train, FEATURES)
+    scaler, examples = Scaler.fit(train, FEATURES), Examples.lay_out(train, FEATURES, "actual")
     (moments,) = standardised_moments(train, scaler, "actual").values()
     fits = {
         "linear": lambda: LinearModel.from_solution(scaler, moments.ridge(0.0)),
         "ridge": lambda: LinearModel.from_solution(scaler, moments.ridge(1.0)),
-        "forest": lambda: fit_forest(space, train, trees),
-        "boosted_5": lambda: TreeModel.fit(boosted_trees(trees, depth=5), train, FEATURES, "actual"),
-        "boosted_6": lambda: TreeModel.fit(boosted_trees(trees, depth=6), train, FEATURES, "actual"),
+        "forest": lambda: fit_forest(space, examples, trees),
+        "boosted_5": lambda: TreeModel.fit(boosted_trees(trees, depth=5), examples),
+        "boosted_6": lambda: TreeModel.fit(boosted_trees(trees, depth=6), examples),
     }
     models = dict(zip(fits, concurrently(spark, *fits.values())))
     ranked = rank_models(models, on_all_cores(test, "row_id")).selectExpr(
