@@ -13,6 +13,7 @@ SALTS_PER_PARTITION = 32
 SALTED_KEYS = 10_000
 STREAM_SALTS = 32
 RANGE_BUCKET = 32
+ROWS_PER_TILE = 1_000
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], row_key: str, how: str = "left") -> DataFrame:
@@ -57,6 +58,38 @@ def salted_join(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    row_keys: tuple[str, str],
+    rows_per_tile: int = ROWS_PER_TILE,
+) -> DataFrame:
+    """An inner join in which one key may have very many rows on both sides.
+
+    Unless ``right`` can be broadcast, each side of such a key is dealt by its row key into tiles of
+    about ``rows_per_tile``, and every pair of tiles meets on its own.
+    """
+    on = list(on)
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), on)
+    left, right = (side if is_scan(side) else materialize(side) for side in (left, right))
+    counts = [
+        side.groupBy(*on).agg(F.expr(f"ceil(count(*) / {rows_per_tile}) AS _tiles{number}"))
+        for number, side in enumerate((left, right))
+    ]
+    split = materialize(counts[0].join(counts[1], on).where("_tiles0 > 1 OR _tiles1 > 1"))
+
+    def tiled(side: DataFrame, own: int, other: int) -> DataFrame:
+        return lookup(side, split, on, row_keys[own]).selectExpr(
+            *side.columns,
+            f"pmod(xxhash64({row_keys[own]}), coalesce(_tiles{own}, 1)) AS _tile{own}",
+            f"explode(sequence(0L, coalesce(_tiles{other}, 1) - 1)) AS _tile{other}",
+        )
+
+    return tiled(left, 0, 1).join(tiled(right, 1, 0), [*on, "_tile0", "_tile1"]).drop("_tile0", "_tile1")
+
+
 def range_join(
     intervals: DataFrame,
     points: DataFrame,

@@ -8,13 +8,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import materialize
-from skyledger.sources.sizing import is_tiny, task_count
+from skyledger.sources.sizing import task_count
 
 Order = Sequence[Column | str]
 
 _SKETCH_ACCURACY = 200
 
 
+def sorted_slices(df: DataFrame, order: Order) -> DataFrame:
+    """Add ``_slice``, which numbers consecutive ranges of ``order`` that each fit a task.
+
+    The ranges rest on a random sample, so the rows are stored for all uses of them to agree.
+    """
+    return materialize(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
 def with_offsets(
     df: DataFrame,
     order: Order,
@@ -31,18 +39,8 @@ def with_offsets(
     """
     size = weight or "1"
     sums = {"total": size, **(group_sums or {})}
-
-    def earlier(*within: str) -> Column:
-        so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.expr(f"sum({size})").over(so_far) - F.expr(size)
-
-    table = materialize(df.withColumn("_group", F.struct(*by) if by else F.lit(0)))
-    if is_tiny(table):
-        totals = [F.expr(f"sum({value}) OVER (PARTITION BY _group) AS {name}") for name, value in sums.items()]
-        return table.select(*df.columns, earlier("_group").alias("preceding"), *totals)
-
-    # The slices rest on a random sample, so they are stored for both of their uses to agree.
-    sliced = materialize(table.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    so_far = Window.partitionBy("_group", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sliced = sorted_slices(df, [*by, *order]).withColumn("_group", F.struct(*by) if by else F.isnull("_slice"))
     starts = (
         sliced.groupBy("_group", "_slice")
         .agg(*[F.expr(f"sum({value}) AS _{name}") for name, value in sums.items()])
@@ -55,7 +53,7 @@ def with_offsets(
     )
     return (
         sliced.repartitionById(task_count(sliced), "_slice")
-        .withColumn("_earlier", earlier("_group", "_slice"))
+        .withColumn("_earlier", F.expr(f"sum({size})").over(so_far) - F.expr(size))
         .join(starts, ["_group", "_slice"])
         .selectExpr(*df.columns, "_start + _earlier AS preceding", *sums)
     )

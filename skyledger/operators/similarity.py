@@ -4,16 +4,20 @@ The similarity is that of Ratcliff and Obershelp, ``2M / T``: ``T`` is the two l
 ``M`` counts the characters matched by taking the longest common substring and repeating on both
 sides of it. It is not symmetric.
 
-Two texts with ``M`` matched characters share at least ``M`` characters. The matches lie in at most
-``T - 2M + 1`` runs, so the texts also share at least ``3M - T + 1`` pairs of adjacent characters,
-counting the pairs at both ends. Either fact lets a prefix filter (Chaudhuri, Ganti and Kaushik,
-2006) join on a text's rarest grams only and still miss no match.
+The matched characters are a common subsequence. If it has ``m`` characters, its ``q`` rarest are
+among the ``length - m + q`` rarest of either text, and stand in the same order in both. So each
+text emits those subsequences as signatures, for each length of partner and the ``m`` that this
+calls for, and only texts with a common signature are compared. With ``q = 1`` this is the prefix
+filter of Chaudhuri, Ganti and Kaushik (2006); longer signatures are shared far more seldom.
 """
 
-from collections.abc import Sequence
+import math
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 from functools import reduce
+from itertools import combinations
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -21,14 +25,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import EPSILON
 from skyledger.operators.dedupe import top_per_group
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import ROWS_PER_TILE, tiled_join
 from skyledger.sources.scratch import materialize
-from skyledger.sources.sizing import is_tiny, spread
+from skyledger.sources.sizing import spread
 
-NAMES_PER_TILE = 1_000
-
-# From this threshold on, pairs of characters filter better than single ones.
-_PAIR_GRAMS_FROM = 0.75
+# Signatures are made as long as they can be with at most this many per text and length of partner.
+_SIGNATURES_PER_LENGTH = 210
 
 
 def similarity(a: str, b: str, at_least: float = 0.0) -> float:
@@ -51,113 +53,132 @@ def _common_subsequence(a: str, b: str) -> int:
 
 
 def similar_pairs(
-    left: DataFrame, right: DataFrame | None, threshold: float, names_per_tile: int = NAMES_PER_TILE
+    left: DataFrame, right: DataFrame | None, threshold: float, names_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:
     """All ``name``, ``match`` and ``score`` with a score of at least ``threshold``.
 
     Each side has a unique ``name`` and the ``text`` by which it is compared. Without ``right``,
-    every name of ``left`` is paired with the later ones. The names under a frequent gram are dealt
-    into tiles, so no task compares more than about ``names_per_tile`` with as many others.
+    every name of ``left`` is paired with the later ones.
     """
-    grams = _Grams(threshold)
-    sides = left.selectExpr("'a' AS side", "name", "text")
-    if right is not None:
-        sides = sides.unionByName(right.selectExpr("'b' AS side", "name", "text"))
-    signed = materialize(grams.signatures(sides, names_per_tile))
-
-    tile = ["gram", "tile_a", "tile_b"]
-    probes = grams.postings(signed.where("side = 'a'"), "a", "b")
-    entries = grams.postings(signed.where("side = 'a'" if right is None else "side = 'b'"), "b", "a")
-    needed = grams.shared_at_least("(length_a + length_b)")
-    candidates = (
-        spread(probes, *tile)
-        .join(entries, tile)
-        .where("name_a < name_b" if right is None else "true")
-        .where(f"2 * least(length_a, length_b) >= {threshold}D * (length_a + length_b) - {EPSILON}")
-        .where(f"least(size(grams_a) - place_a, size(grams_b) - place_b) >= {needed}")
-        # A pair meets under several grams; only its rarest shared one lets it through.
-        .where(f"exists(array(array_intersect(grams_a, grams_b)), both -> both[0] = gram AND size(both) >= {needed})")
-    )
-
-    @F.pandas_udf("double")
-    def score(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([similarity(x, y, threshold) for x, y in zip(a, b)], dtype="float64")
-
-    # Marked so that the optimizer does not copy the call into the filter and run it twice.
-    scored = candidates.select("name_a", "name_b", score.asNondeterministic()("text_a", "text_b"))
-    return scored.toDF("name", "match", "score").where(F.col("score") >= threshold)
+    index = NameIndex(left if right is None else right, left, threshold)
+    met = index.meetings(left.withColumn("floor", F.lit(threshold)), names_per_tile)
+    return _scored(met.where("name < match") if right is None else met, threshold)
 
 
 def best_matches(
-    names: DataFrame, accepted: DataFrame, threshold: float, k: int, stricter: Sequence[float] = (0.9, 0.8, 0.7)
+    names: DataFrame, accepted: DataFrame, threshold: float, k: int, stricter: Sequence[float] = (0.85, 0.7)
 ) -> DataFrame:
     """Per name its ``k`` best matches of at least ``threshold``, numbered in ``match_rank``.
 
-    A name whose text is in ``accepted`` gets that one match, with ``is_exact``. In a long list, the
-    others are searched at the ``stricter`` thresholds first, where the filter is sharp, and only those
-    still short of ``k`` matches go on to a looser one. Ties go to the first match in code-point order.
+    A name whose text is in ``accepted`` gets that one match, with ``is_exact``. The others are
+    searched at the ``stricter`` thresholds first, where the filter is sharp. Only those still short
+    of ``k`` matches go on to a looser one, and never below the k-th best score they have seen so far.
+    Ties go to the first match in code-point order.
     """
     first_listed = accepted.groupBy("text").agg(F.min("name").alias("match"))
     looked_up = materialize(names.select("name", "text").join(first_listed, "text", "left"))
     exact = looked_up.where("match IS NOT NULL")
     found = [exact.selectExpr("name", "match", "1D AS score", "1 AS match_rank", "true AS is_exact")]
-    unsettled = looked_up.where("match IS NULL")
-    first_tries = [] if is_tiny(accepted) else [level for level in stricter if level > threshold]
-    for level in [*first_tries, threshold]:
-        pairs = similar_pairs(unsettled, accepted, level)
+    unsettled = looked_up.where("match IS NULL").selectExpr("name", "text", "double(NULL) AS kth_best")
+    index = NameIndex(accepted, unsettled, threshold)
+    for level in [*(level for level in stricter if level > threshold), threshold]:
+        pairs = _scored(index.meetings(unsettled.withColumn("floor", F.greatest("kth_best", F.lit(level)))), threshold)
         best = top_per_group(pairs, ["name"], [F.desc("score"), "match"], k, "match_rank")
         if level > threshold:
-            matches = F.count("*").over(Window.partitionBy("name"))
-            best = materialize(best.withColumn("_matches", matches).where(f"_matches = {k}").drop("_matches"))
-            unsettled = unsettled.join(best, "name", "left_anti")
+            kth_best = F.max(F.when(F.col("match_rank") == k, F.col("score"))).over(Window.partitionBy("name"))
+            best = materialize(best.withColumn("kth_best", kth_best))
+            reached = best.where("match_rank = 1").select("name", "kth_best")
+            is_settled = F.coalesce(F.col("kth_best") >= level, F.lit(False))
+            unsettled = unsettled.drop("kth_best").join(reached, "name", "left").where(~is_settled)
+            best = best.where(is_settled).drop("kth_best")
         found.append(best.withColumn("is_exact", F.lit(False)))
     return reduce(DataFrame.unionByName, found)
 
 
+class NameIndex:
+    """The stored signatures of the ``listed`` names, for searches by ``probes`` at ``threshold`` or above."""
+
+    def __init__(self, listed: DataFrame, probes: DataFrame, threshold: float):
+        self._signer = _Signer.survey(listed, probes)
+        entries = _signed(listed.withColumn("floor", F.lit(threshold)), self._signer.of_entry)
+        self._entries = materialize(entries.toDF("match", "match_text", "signature"))
+
+    def meetings(self, probes: DataFrame, names_per_tile: int = ROWS_PER_TILE) -> DataFrame:
+        """A row per signature that a probe shares with a ``match``; none that reaches its ``floor`` is missed."""
+        signed = _signed(probes, self._signer.of_probe)
+        return tiled_join(signed, self._entries, ["signature"], ("name", "match"), names_per_tile)
+
+
+def _signed(names: DataFrame, sign: Callable[[str, float], set[str]]) -> DataFrame:
+    @F.pandas_udf("array<string>")
+    def signatures(texts: pd.Series, floors: pd.Series) -> pd.Series:
+        return pd.Series([list(sign(text, floor)) for text, floor in zip(texts, floors)], dtype=object)
+
+    signed = spread(names, "name").select("name", "text", F.explode(signatures("text", "floor")).alias("signature"))
+    return signed.withColumn("signature", F.xxhash64("signature"))
+
+
+def _scored(meetings: DataFrame, threshold: float) -> DataFrame:
+    @F.pandas_udf("double")
+    def score(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([similarity(x, y, threshold) for x, y in zip(a, b)], dtype="float64")
+
+    # Marked so that the optimizer does not copy the call into the filter and run it twice.
+    scores = score.asNondeterministic()("text", "match_text").alias("score")
+    return meetings.drop("signature").distinct().select("name", "match", scores).where(F.col("score") >= threshold)
+
+
 @dataclass(frozen=True)
-class _Grams:
-    threshold: float
-
-    @property
-    def width(self) -> int:
-        return 2 if self.threshold >= _PAIR_GRAMS_FROM else 1
-
-    def shared_at_least(self, lengths: str) -> str:
-        """SQL for the number of grams that two similar texts of these ``lengths`` together share."""
-        matched = f"ceil({self.threshold}D * {lengths} / 2 - {EPSILON})"
-        return matched if self.width == 1 else f"(3 * {matched} - {lengths} + 1)"
-
-    def signatures(self, names: DataFrame, names_per_tile: int) -> DataFrame:
-        """Per name its ``grams``, rarest first and repeats told apart, and the ``tiles`` of each."""
-        padded = "text" if self.width == 1 else "concat(' ', text, ' ')"
-        starts = f"sequence(1, greatest(1, length(text) + {self.width - 1}))"
-        repeat = "row_number() OVER (PARTITION BY side, name, piece ORDER BY piece)"
-        pieces = names.selectExpr("*", f"explode(transform({starts}, i -> substr({padded}, i, {self.width}))) AS piece")
-        grams = materialize(pieces.selectExpr("side", "name", "text", f"xxhash64(piece, {repeat}) AS gram"))
-        return (
-            lookup(grams, grams.groupBy("gram").count(), ["gram"], "name", "inner")
-            .groupBy("side", "name", "text")
-            .agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("sorted"))
-            .selectExpr(
-                "side",
-                "name",
-                "text",
-                "sorted.gram AS grams",
-                f"transform(sorted.count, names -> ceil(names / {names_per_tile})) AS tiles",
-            )
-        )
-
-    def postings(self, signed: DataFrame, side: str, other: str) -> DataFrame:
-        """A row per name, gram of its prefix and tile of the other side."""
-        # The shortest partner that can reach the threshold shares the fewest grams.
-        lengths = f"(2 * length(text) / {2 - self.threshold}D)"
-        per_character = self.threshold / 2 if self.width == 1 else 1.5 * self.threshold - 1
-        shared = f"ceil({per_character}D * {lengths} + {self.width - 1} - {EPSILON})"
-        prefix = f"slice(grams, 1, int(size(grams) - {shared} + 1))"
-        return signed.selectExpr("*", f"posexplode({prefix}) AS (place, gram)").selectExpr(
-            "gram",
-            f"pmod(xxhash64(name), tiles[place]) AS tile_{side}",
-            f"explode(sequence(0L, tiles[place] - 1)) AS tile_{other}",
-            f"length(text) AS length_{side}",
-            *[f"{column} AS {column}_{side}" for column in ("name", "text", "grams", "place")],
-        )
+class _Signer:
+    """How common each character is and which lengths occur, neither of which grows with the number of names."""
+
+    frequency: Counter[str]
+    listed_lengths: list[int]
+    probe_lengths: list[int]
+
+    @classmethod
+    def survey(cls, listed: DataFrame, probes: DataFrame) -> "_Signer":
+        characters = listed.selectExpr("'character' AS kind", "explode(split(text, '')) AS value")
+        sides = {"listed": listed, "probe": probes}
+        lengths = [side.selectExpr(f"'{kind}'", "string(length(text))") for kind, side in sides.items()]
+        counted = reduce(DataFrame.union, lengths, characters).groupBy("kind", "value").count().collect()
+        frequency = Counter({value: count for kind, value, count in counted if kind == "character"})
+        return cls(frequency, *([int(value) for kind, value, _ in counted if kind == side] for side in sides))
+
+    def of_probe(self, text: str, floor: float) -> set[str]:
+        return {
+            f"{length} {matched} {signature}"
+            for length in self.listed_lengths
+            for matched in _matched_counts(len(text), length, floor)[:1]
+            for signature in self._subsequences(text, matched, _signature_length(len(text), length, matched))
+        }
+
+    def of_entry(self, text: str, floor: float) -> set[str]:
+        """An entry answers probes at any floor from its own upwards."""
+        shapes = {
+            (matched, _signature_length(len(text), length, matched))
+            for length in self.probe_lengths
+            for matched in _matched_counts(len(text), length, floor)
+        }
+        return {
+            f"{len(text)} {matched} {signature}"
+            for matched, size in shapes
+            for signature in self._subsequences(text, matched, size)
+        }
+
+    def _subsequences(self, text: str, matched: int, size: int) -> Iterator[str]:
+        by_rarity = sorted(range(len(text)), key=lambda place: (self.frequency[text[place]], text[place]))
+        rarest = [text[place] for place in sorted(by_rarity[: len(text) - matched + size])]
+        return map("".join, combinations(rarest, size))
+
+
+def _matched_counts(length: int, other: int, floor: float) -> range:
+    """How many characters two texts of these lengths can match if their similarity reaches ``floor``."""
+    return range(math.ceil(floor * (length + other) / 2 - EPSILON), min(length, other) + 1)
+
+
+def _signature_length(length: int, other: int, matched: int) -> int:
+    unmatched, size = max(length, other) - matched, min(matched, 1)
+    while size < matched and math.comb(unmatched + size + 1, unmatched) <= _SIGNATURES_PER_LENGTH:
+        size += 1
+    return size

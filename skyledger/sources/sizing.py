@@ -4,7 +4,6 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 
 BYTES_PER_TASK = 16 * 2**20
-TINY_BYTES = 256 * 2**10
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -17,11 +16,6 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _broadcast_limit(df)
 
 
-def is_tiny(df: DataFrame) -> bool:
-    """Whether one task is done with ``df`` sooner than a shuffle could start; never if broadcasts are off."""
-    return estimated_bytes(df) <= min(TINY_BYTES, _broadcast_limit(df))
-
-
 def is_scan(df: DataFrame) -> bool:
     """Whether ``df`` only filters and projects stored rows, so that reading it twice costs little."""
     plan = _plan(df)

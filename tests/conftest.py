@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def large_spark(spark):
-    """A session that takes every table for too large to broadcast or to give to one task, in a remote time zone."""
+    """A session that takes every table for too large to broadcast, in a remote time zone."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
