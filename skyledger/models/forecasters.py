@@ -4,42 +4,44 @@ One pass over the windows fits all days and rates all candidate penalties on the
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import ClassVar, Self
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from skyledger.functions.columns import available
 from skyledger.models.linear import gather_moments
 from skyledger.operators.batches import to_lists, to_tensor
-from skyledger.operators.scaling import Scaler
+from skyledger.operators.scaling import Scaler, damp
 from skyledger.sources.schemas import TEMPERATURE
 from skyledger.sources.store import Version
 
 # Candidate ridge penalties per train window; the first is used when there is nothing to validate on.
 PENALTIES = (0.01, 0.001, 0.1, 1.0)
 
-_SPIKE_LIMIT = 4.0
 _TYPICAL_DEPARTURE_CELSIUS = 3.0
+# Many windows share a place or a date, so these terms are scaled down, which penalises them more.
+_SETTING_SCALE = 0.1
 
-
-def capped(standardised: np.ndarray) -> np.ndarray:
-    """Limit values to a few deviations, so that a sensor spike cannot carry a forecast away."""
-    return standardised.clip(-_SPIKE_LIMIT, _SPIKE_LIMIT)
+Assembler = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def temperature_departures(temperatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each day's standardised departure from the median of the window's last week, and that median."""
     usual = np.median(temperatures[:, -7:], axis=1, keepdims=True)
-    return capped((temperatures - usual) / _TYPICAL_DEPARTURE_CELSIUS), usual
+    return damp((temperatures - usual) / _TYPICAL_DEPARTURE_CELSIUS), usual
 
 
 @dataclass(frozen=True)
 class WindowForecaster(ABC):
-    """``scalers['dynamic']`` names and standardises the features of a day of ``inputs``."""
+    """``scalers['dynamic']`` names and standardises the features of a day of ``inputs``.
+
+    Windows come whole, or as rows that ``assemble`` turns into windows inside each task.
+    """
 
     scalers: dict[str, Scaler]
     input_days: int
@@ -47,40 +49,38 @@ class WindowForecaster(ABC):
     weights: np.ndarray | None = None
     penalties: list[float] | None = None
 
-    input_columns: ClassVar[list[str]] = ["inputs"]
-
     @abstractmethod
     def design(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray | float]:
         """The regression terms of every window, and the baseline to which the regression is added."""
 
-    def fit(self, windows: DataFrame, penalties: Sequence[float] = PENALTIES) -> Self:
+    def fit(self, windows: DataFrame, penalties: Sequence[float] = PENALTIES, assemble: Assembler = iter) -> Self:
         """Fit on the 'train' windows; each day keeps the penalty that does best on the 'validation' ones."""
 
         def terms_and_targets(batch: pa.RecordBatch) -> np.ndarray:
             terms, baseline = self.design(batch)
             return np.hstack([terms, to_tensor(batch["targets"], self.target_days) - baseline])
 
-        used = windows.where("split IN ('train', 'validation')").select("split", *self.input_columns, "targets")
         train, validation = gather_moments(
-            used, terms_and_targets, self._width(), self.target_days, "split", ["train", "validation"]
+            windows, terms_and_targets, self._width(), self.target_days, "split", ["train", "validation"], assemble
         ).values()
         fits = np.stack([train.ridge(penalty * max(train.rows, 1)) for penalty in penalties])
         best = np.argmin([validation.mean_squared_error(fit) for fit in fits], axis=0)
         weights = np.column_stack([fits[choice, :, day] for day, choice in enumerate(best)])
         return replace(self, weights=weights, penalties=[penalties[choice] for choice in best])
 
-    def predict(self, windows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def predict(self, windows: DataFrame, keep: Sequence[str], assemble: Assembler = iter) -> DataFrame:
         """The ``keep`` columns and ``predicted``, the array of forecast temperatures."""
         keep = list(keep)
 
         def forecast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in assemble(batches):
                 terms, baseline = self.design(batch)
                 predicted = baseline + self.weights[0] + terms @ self.weights[1:]
                 yield batch.select(keep).append_column("predicted", to_lists(predicted))
 
         schema = StructType([*windows.select(*keep).schema, StructField("predicted", ArrayType(DoubleType()))])
-        return windows.select(*keep, *self.input_columns).mapInArrow(forecast, schema)
+        needed = dict.fromkeys([*keep, *available(windows, ["inputs", "statics", "step", "targets"])])
+        return windows.select(*needed).mapInArrow(forecast, schema)
 
     def save(self, bundle: Version) -> None:
         bundle.write_document("scalers", {group: vars(scaler) for group, scaler in self.scalers.items()})
@@ -103,7 +103,7 @@ class WindowForecaster(ABC):
         scaler = self.scalers["dynamic"]
         inputs = to_tensor(batch["inputs"], self.input_days, len(scaler.features))
         named = dict(zip(scaler.features, np.moveaxis(inputs, -1, 0)))
-        return named, capped(scaler.apply(inputs))
+        return named, damp(scaler.apply(inputs))
 
     def _width(self) -> int:
         empty = {
@@ -116,8 +116,6 @@ class WindowForecaster(ABC):
 class HybridForecaster(WindowForecaster):
     """Forecasts from weather and place alone; past temperatures are not among its inputs."""
 
-    input_columns: ClassVar[list[str]] = ["inputs", "statics"]
-
     def design(self, batch: pa.RecordBatch) -> tuple[np.ndarray, float]:
         days, scaled = self._days(batch)
         scaler = self.scalers["static"]
@@ -126,7 +124,7 @@ class HybridForecaster(WindowForecaster):
         # The window's mean month tells how far into the last month it reaches.
         season = np.hstack([month[:, -1], month.mean(axis=1)])
         climate = _climate_terms(statics[:, scaler.features.index("latitude")], season)
-        return np.hstack([climate, capped(scaler.apply(statics)), _flatten(scaled)]), 0.0
+        return np.hstack([climate, damp(scaler.apply(statics)), _flatten(scaled)]), 0.0
 
 
 class HorizonForecaster(WindowForecaster):
@@ -139,16 +137,21 @@ class HorizonForecaster(WindowForecaster):
 
 
 class SequenceForecaster(WindowForecaster):
-    """Forecasts the departure from the last week's temperature, which carries over to unseen places."""
+    """Forecasts the departure from the last week's temperature, which carries over to unseen places.
+
+    A day's features are those of place and calendar, then the temperature, then the other weather.
+    Place and calendar of the last day tell those of all others.
+    """
 
     def design(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         days, scaled = self._days(batch)
         departures, usual = temperature_departures(days[TEMPERATURE])
-        weather = scaled[:, :, self.scalers["dynamic"].features.index(TEMPERATURE) + 1 :]
+        temperature = self.scalers["dynamic"].features.index(TEMPERATURE)
+        setting, weather = scaled[:, -1, :temperature], scaled[:, :, temperature + 1 :]
         unusual_weather = weather[:, -3:] - weather.mean(axis=1, keepdims=True)
         season = np.column_stack([days["day_of_year_sin"][:, -1], days["day_of_year_cos"][:, -1]])
-        drift = season * np.median(days["latitude"], axis=1, keepdims=True).clip(-90, 90) / 30
-        return np.hstack([departures, _flatten(unusual_weather), drift]), usual
+        drift = season * damp(np.median(days["latitude"], axis=1, keepdims=True) / 30)
+        return np.hstack([departures, _flatten(unusual_weather), drift, _SETTING_SCALE * setting]), usual
 
 
 def _climate_terms(latitude: np.ndarray, season: np.ndarray) -> np.ndarray:
@@ -157,7 +160,7 @@ def _climate_terms(latitude: np.ndarray, season: np.ndarray) -> np.ndarray:
     The terms are deliberately large. The penalty then falls on the weather terms instead, and a
     request that states no weather still gets the climate of its place.
     """
-    tens = latitude.clip(-90, 90)[:, None] / 10
+    tens = 9 * damp(latitude[:, None] / 90)
     return 50 * np.hstack([np.abs(tens), tens**2 / 5, tens * season])
 
 

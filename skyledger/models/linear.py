@@ -84,12 +84,16 @@ def gather_moments(
     targets: int,
     group: str,
     groups: Sequence[Hashable],
+    prepare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
 ) -> dict[Hashable, Moments]:
-    """The moments of each of ``groups``; ``design`` turns a batch into features followed by targets."""
+    """The moments of each of ``groups``.
+
+    A task's batches go through ``prepare``, and ``design`` turns each into features followed by targets.
+    """
     side = 1 + width + targets
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
+        for batch in prepare(batches):
             matrix = np.column_stack([np.ones(batch.num_rows), design(batch)])
             membership = batch[group].to_numpy(zero_copy_only=False)
             yield np.stack([part.T @ part for part in (matrix[membership == value] for value in groups)])

@@ -7,6 +7,7 @@ fitted coefficients are rows of a table, and applying them is a column expressio
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.columns import EPSILON
 from skyledger.operators.batches import to_matrix
+from skyledger.operators.scaling import damp
 from skyledger.sources.sizing import spread
 
 # The five percent critical value of the Dickey-Fuller statistic in a regression with a constant.
@@ -54,19 +56,32 @@ class RidgeSettings:
     half_life: float | None = None
 
 
-def fit_ridge(features: np.ndarray, target: np.ndarray, settings: Sequence[RidgeSettings]) -> np.ndarray:
-    """Per setting, the intercept and the coefficients of the unscaled features."""
+class RidgeFits(NamedTuple):
+    """Per setting, ``weights`` holds an intercept and a coefficient for each standardised, damped feature."""
+
+    center: np.ndarray
+    scale: np.ndarray
+    weights: np.ndarray
+
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        """The predictions as ``settings x rows``."""
+        return self.weights[:, :1] + self.weights[:, 1:] @ damp((features - self.center) / self.scale).T
+
+
+def fit_ridge(features: np.ndarray, target: np.ndarray, settings: Sequence[RidgeSettings]) -> RidgeFits:
+    """One regression per setting; the weights are NaN if the fit fails."""
     center, scale = features.mean(axis=0), features.std(axis=0)
     scale[scale < EPSILON] = 1.0
-    design = np.column_stack([np.ones(len(target)), (features - center) / scale, target])
+    design = np.column_stack([np.ones(len(target)), damp((features - center) / scale), target])
     age, products = np.arange(len(target))[::-1], {}
     for half_life in {setting.half_life for setting in settings}:
         products[half_life] = (design.T * 0.5 ** (age / (half_life or np.inf))) @ design
     systems = np.stack([products[setting.half_life][:-1] for setting in settings])
     damping = np.multiply.outer([setting.penalty for setting in settings], np.diag([0.0, *np.ones(len(scale))]))
-    solved = np.linalg.solve(systems[:, :, :-1] + damping, systems[:, :, -1:])[:, :, 0]
-    slopes = solved[:, 1:] / scale
-    return np.column_stack([solved[:, 0] - slopes @ center, slopes])
+    try:
+        return RidgeFits(center, scale, np.linalg.solve(systems[:, :, :-1] + damping, systems[:, :, -1:])[:, :, 0])
+    except np.linalg.LinAlgError:
+        return RidgeFits(center, scale, np.full(systems.shape[:2], np.nan))
 
 
 def dickey_fuller(series: np.ndarray) -> tuple[int, float] | None:

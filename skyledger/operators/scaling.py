@@ -9,6 +9,20 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import EPSILON, double_array_sql, sql_double
 
+_DAMPING_KNEE = 1.5
+
+
+def damp(standardised: np.ndarray) -> np.ndarray:
+    """Close to the identity within a deviation and logarithmic beyond it.
+
+    A sensor spike then cannot carry a linear model away, yet a larger value always stays larger.
+    """
+    return _DAMPING_KNEE * np.arcsinh(standardised / _DAMPING_KNEE)
+
+
+def damp_sql(standardised: str) -> str:
+    return f"{_DAMPING_KNEE}D * asinh(({standardised}) / {_DAMPING_KNEE}D)"
+
 
 @dataclass(frozen=True)
 class Scaler:

@@ -5,13 +5,16 @@ many readings a country sends, so windows partitioned by country are safe here;
 they would not be.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import double_array, require_columns
+from skyledger.operators.batches import to_lists, to_tensor
 from skyledger.operators.ranking import with_offsets
 from skyledger.operators.scaling import Scaler
 from skyledger.operators.splits import SEED, positional_split, random_split
@@ -19,6 +22,8 @@ from skyledger.sources.sizing import spread
 
 DAY_KEY = ["country", "obs_date"]
 
+_WINDOWS_PER_BATCH = 1_024
+
 
 def in_date_order() -> WindowSpec:
     """A window over one country's days."""
@@ -73,20 +78,40 @@ class SlidingWindows:
     def length(self) -> int:
         return self.input_days + self.target_days
 
-    def cut(self, daily: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    def cut(self, daily: DataFrame, carry: Sequence[Column | str] = ()) -> DataFrame:
         """One row per window; the ``carry`` columns are those of its first day."""
+        inputs = F.collect_list("step").over(in_date_order().rowsBetween(0, self.input_days - 1))
+        windows = self.steps(daily, [*carry, inputs.alias("inputs")]).drop("step")
+        return windows.where(F.size("targets") == self.target_days)
+
+    def steps(self, daily: DataFrame, carry: Sequence[Column | str] = ()) -> DataFrame:
+        """Every day, in order, as the start of a window that holds only its own ``step`` of the inputs.
+
+        ``assemble`` completes these rows inside a task, so a model is sent each day once.
+        """
         require_columns(daily, [*self.features, self.target])
         series = in_date_order()
-        steps = spread(daily, "country").withColumn("_step", double_array(self.features))
-        windows = steps.select(
+        days = spread(daily, "country").withColumn("step", double_array(self.features))
+        return days.select(
             "country",
             F.col("obs_date").alias("window_start"),
             F.lead("obs_date", self.input_days).over(series).alias("target_start"),
             *carry,
-            F.collect_list("_step").over(series.rowsBetween(0, self.input_days - 1)).alias("inputs"),
+            "step",
             F.collect_list(self.target).over(series.rowsBetween(self.input_days, self.length - 1)).alias("targets"),
-        )
-        return windows.where(F.size("targets") == self.target_days)
+        ).sortWithinPartitions("country", "window_start")
+
+    def assemble(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From all ``steps`` of a partition, those that start a whole window, with its ``inputs``."""
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            for start in range(0, len(batch), _WINDOWS_PER_BATCH):
+                days = pa.concat_batches([*waiting, batch.slice(start, _WINDOWS_PER_BATCH)])
+                ready = max(len(days) - self.input_days + 1, 0)
+                starts = np.flatnonzero(days["targets"].value_lengths().to_numpy()[:ready] == self.target_days)
+                inputs = to_tensor(days["step"], len(self.features))[starts[:, None] + np.arange(self.input_days)]
+                yield days.take(starts).append_column("inputs", to_lists(inputs))
+                waiting = [days.slice(ready)]
 
     def split_randomly(self, daily: DataFrame, shares: Mapping[str, int], seed: int = SEED) -> DataFrame:
         """Add ``split``, drawn per window; null on the last rows of a series, where none starts."""

@@ -66,14 +66,18 @@ def gate_status() -> Column:
     return F.expr(f"CASE {cases} ELSE 'eligible' END")
 
 
+def passing_gates(table: DataFrame) -> DataFrame:
+    return table.where(gate_status() == "eligible").select(*SERIES_COLUMNS)
+
+
 def eligible_rows(daily: DataFrame) -> DataFrame:
     """The forecasting tables of the countries that pass all gates."""
-    return country_table(daily).where(gate_status() == "eligible").select(*SERIES_COLUMNS)
+    return passing_gates(country_table(daily))
 
 
-def country_gates(daily: DataFrame) -> DataFrame:
-    """Per country its sizes and ``status``: 'eligible' or the first gate that it fails."""
-    usable = country_table(daily).select("country", "feature_rows", "test_rows").distinct()
+def country_gates(daily: DataFrame, table: DataFrame) -> DataFrame:
+    """From the days and their ``country_table``: each country's sizes, and 'eligible' or the gate it fails."""
+    usable = table.select("country", "feature_rows", "test_rows").distinct()
     sizes = daily.groupBy("country").agg(F.count("*").alias("daily_rows")).join(usable, "country", "left")
     return sizes.fillna(0).withColumn("status", gate_status())
 
@@ -111,7 +115,8 @@ def series_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_eligibility_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which countries have enough data for a model of their own, and why the others do not."""
-    gates = materialize(country_gates(load_daily(Workspace(spark, data_dir))))
+    daily = materialize(load_daily(Workspace(spark, data_dir)).select(*DAY_KEY, *MEASURES))
+    gates = materialize(country_gates(daily, country_table(daily)))
     one_row_per_status = gates.groupBy("status").agg(F.count("*").alias("status_count"))
     return gates.join(F.broadcast(one_row_per_status), "status").select(*gates.columns, "status_count")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import metrics
+from skyledger.functions.columns import double_array
 from skyledger.models.forecasters import HybridForecaster
 from skyledger.operators.joins import lookup
 from skyledger.operators.scaling import Scaler
@@ -55,9 +56,11 @@ class SavedHybrid:
     def predict(self, windows: DataFrame, keep: Sequence[str], row_key: str) -> DataFrame:
         """``keep``, ``model_country`` and ``predicted``; an unknown ``country`` is treated as the fallback."""
         known = self.countries.selectExpr("country", "country AS model_country", "offset")
-        fallback = known.where(F.col("country") == F.lit(self.fallback_country)).drop("country").first()
+        learned = known.where(F.col("country") == F.lit(self.fallback_country)).first()
+        fallback = {"model_country": self.fallback_country, "offset": learned.offset if learned else 0.0}
         shared = self.forecaster.predict(windows, list(dict.fromkeys([*keep, "country"])))
-        matched = lookup(shared, known, ["country"], row_key).fillna(fallback.asDict() if fallback else {"offset": 0.0})
+        filled = {name: F.coalesce(name, F.lit(value)) for name, value in fallback.items()}
+        matched = lookup(shared, known, ["country"], row_key).withColumns(filled)
         return matched.selectExpr(*keep, "model_country", _WITH_OFFSET)
 
 
@@ -112,10 +115,10 @@ def train_hybrid_forecaster(
         lambda: country_ids(resampled),
         lambda: largest_country(prepared),
     )
-    windows = hybrid_windows(days, ["split"])
+    steps = HYBRID_WINDOWS.steps(days, [double_array(HYBRID_STATICS).alias("statics"), "split"])
     unfitted = HybridForecaster({"dynamic": dynamic, "static": static}, HYBRID_WINDOWS.input_days, FORECAST_DAYS)
-    forecaster = unfitted.fit(windows, penalties)
-    shared = materialize(forecaster.predict(windows, WINDOW_RESULT))
+    forecaster = unfitted.fit(steps, penalties, HYBRID_WINDOWS.assemble)
+    shared = materialize(forecaster.predict(steps, WINDOW_RESULT, HYBRID_WINDOWS.assemble))
 
     with space.publish_model(HYBRID_MODEL) as bundle:
         forecaster.save(bundle)

@@ -12,10 +12,11 @@ from skyledger.functions import metrics
 from skyledger.functions.columns import complete_rows, ordered_list
 from skyledger.models import series
 from skyledger.models.series import RidgeSettings, per_series
+from skyledger.operators.scaling import damp_sql
 from skyledger.operators.splits import SEED
 from skyledger.operators.timeseries import DAY_KEY, in_date_order
 from skyledger.plans.series.daily import load_daily
-from skyledger.plans.series.single import country_gates, eligible_rows
+from skyledger.plans.series.single import country_gates, country_table, eligible_rows, passing_gates
 from skyledger.session import concurrently
 from skyledger.sources.schemas import TEMPERATURE
 from skyledger.sources.scratch import materialize
@@ -49,50 +50,38 @@ HALF_LIVES = [None, 15.0, 30.0, 60.0, 120.0, 240.0, 480.0]
 
 
 def fit_regressors(rows: DataFrame, settings: RidgeSettings) -> DataFrame:
-    """Per country the range of each of the ``TERMS``, and their ``weights`` after a constant; null if the fit fails."""
+    """Per country the ``center`` and ``scale`` of the ``TERMS``, and ``weights``, which are null if the fit fails."""
 
     def fit(train: np.ndarray) -> Iterator[dict]:
-        terms, change = train[:, :-1], train[:, -1]
-        try:
-            (weights,) = series.fit_ridge(terms, change, [settings])
-        except np.linalg.LinAlgError:
-            weights = np.array([np.nan])
-        yield {
-            "train_size": len(train),
-            "lowest": terms.min(axis=0),
-            "highest": terms.max(axis=0),
-            "weights": weights if np.isfinite(weights).all() else None,
-        }
-
-    schema = "train_size bigint, lowest array<double>, highest array<double>, weights array<double>"
+        center, scale, (weights,) = series.fit_ridge(train[:, :-1], train[:, -1], [settings])
+        sound = np.isfinite(weights).all()
+        yield {"train_size": len(train), "center": center, "scale": scale, "weights": weights if sound else None}
+
+    schema = "train_size bigint, center array<double>, scale array<double>, weights array<double>"
     return per_series(rows.where("split = 'train'"), [*TERMS, CHANGE], fit, schema)
 
 
 def apply_regressors(rows: DataFrame, models: DataFrame, name: str = "predicted") -> DataFrame:
-    """The rows of the countries that have a model, with its prediction.
-
-    Terms are held to their train range, so that a sensor spike cannot carry the prediction away.
-    """
-    held = [f"least(greatest({term}, lowest[{i}]), highest[{i}])" for i, term in enumerate(TERMS)]
-    change = " + ".join(f"weights[{i}] * {term}" for i, term in enumerate(["1", *held]))
-    modelled = rows.join(models.where("weights IS NOT NULL"), "country")
-    return modelled.selectExpr(*rows.columns, "train_size", f"temp_lag_1 + {change} AS {name}")
+    """The rows with the prediction of their country's model, which is null if its fit failed."""
+    damped = [damp_sql(f"({term} - center[{i}]) / scale[{i}]") for i, term in enumerate(TERMS)]
+    change = " + ".join(f"weights[{i}] * {term}" for i, term in enumerate(["1", *damped]))
+    return rows.join(models, "country").selectExpr(*rows.columns, "train_size", f"temp_lag_1 + {change} AS {name}")
 
 
 def fit_armas(rows: DataFrame) -> DataFrame:
-    """Per country an ARMA(2,2) model of its train days, and its ``forecast`` of all test days."""
+    """Per country an ARMA(2,2) model of its train days, and its ``forecast`` of all test days.
+
+    A country with an infinite temperature is listed with nulls for both.
+    """
 
     def fit(days: np.ndarray) -> Iterator[dict]:
         train = days[days[:, 1] == 1, 0]
+        record = {"train_size": len(train), "test_size": len(days) - len(train)}
         if np.isfinite(train).all():
             model, residuals = series.fit_arma(train)
-            yield {
-                "train_size": len(train),
-                "test_size": len(days) - len(train),
-                **dict(zip(ARMA_TERMS, model)),
-                "residual_mse": np.mean(residuals**2),
-                "forecast": series.forecast_arma(train, model, residuals, len(days) - len(train)),
-            }
+            forecast = series.forecast_arma(train, model, residuals, record["test_size"])
+            record |= {**dict(zip(ARMA_TERMS, model)), "residual_mse": np.mean(residuals**2), "forecast": forecast}
+        yield record
 
     numbers = ", ".join(f"{name} double" for name in [*ARMA_TERMS, "residual_mse"])
     schema = f"train_size bigint, test_size bigint, {numbers}, forecast array<double>"
@@ -133,9 +122,7 @@ def walk_forward(rows: DataFrame, settings: Sequence[RidgeSettings], folds: int)
         for fold in range(1, folds + 1 if size else 0):
             start = len(days) - (folds + 1 - fold) * size
             train, test = days[:start], days[start : start + size]
-            weights = series.fit_ridge(train[:, :-1], train[:, -1], settings)
-            held = test.clip(train.min(axis=0), train.max(axis=0))[:, :-1]
-            errors = weights[:, :1] + weights[:, 1:] @ held.T - test[:, -1]
+            errors = series.fit_ridge(train[:, :-1], train[:, -1], settings).predict(test[:, :-1]) - test[:, -1]
             yield {
                 "fold": fold,
                 "train_size": start,
@@ -158,17 +145,21 @@ def draw_settings(trials: int, seed: int = SEED) -> list[RidgeSettings]:
 
 
 def rate_settings(rows: DataFrame, settings: Sequence[RidgeSettings], folds: int) -> DataFrame:
-    """One row per setting with its mean walk-forward error; a country is shipped to a task once for all."""
+    """One row per setting with its mean walk-forward error; a country is shipped to a task once for all.
+
+    ``fold_count`` counts all folds. The ``failed_folds`` among them have no finite error and are not in the mean.
+    """
+    cv_mae = F.avg("mae").alias("cv_mae")
     scores = (
         walk_forward(rows, settings, folds)
         .selectExpr("posexplode(maes) AS (trial, mae)")
-        .where("NOT isnan(mae)")
+        .withColumn("mae", F.expr("IF(mae < double('inf'), mae, NULL)"))
         .groupBy("trial")
-        .agg(F.count("*").alias("fold_count"), F.avg("mae").alias("cv_mae"))
+        .agg(F.expr("count(*) AS fold_count"), F.expr("count_if(mae IS NULL) AS failed_folds"), cv_mae)
     )
     described = enumerate(json.dumps(vars(setting)) for setting in settings)
     trials = local_table(rows.sparkSession, described, "trial int, params string").join(scores, "trial", "left")
-    return trials.fillna({"fold_count": 0}).select(
+    return trials.fillna({"fold_count": 0, "failed_folds": 0}).select(
         "*",
         F.expr("min(cv_mae) OVER (ORDER BY trial) AS best_so_far"),
         F.expr("row_number() OVER (ORDER BY cv_mae NULLS LAST, trial) = 1 AS is_best"),
@@ -180,18 +171,21 @@ def member_forecasts(rows: DataFrame, regressors: DataFrame, armas: DataFrame, a
     """Per test day its ``actual`` and a column for each of the ``MEMBERS``."""
     days = rows.where("split = 'test'").withColumn("step", F.row_number().over(in_date_order()))
     days = apply_regressors(days, regressors, "regressor")
-    days = apply_additives(days, additives, "additive")
+    days = apply_additives(days, additives, "additive").withColumn("additive", F.expr("nanvl(additive, NULL)"))
     days = days.join(armas.select("country", "forecast"), "country").withColumn("arma", F.expr("forecast[step - 1]"))
     return days.withColumnsRenamed({TEMPERATURE: "actual", "temp_lag_1": "naive"}).select("country", "actual", *MEMBERS)
 
 
 def compare_members(forecasts: DataFrame) -> DataFrame:
-    """Per country the ``MEMBERS`` and their inverse-error ensemble, scored against ``actual`` and ranked."""
+    """Per country the ``MEMBERS`` and their inverse-error ensemble, scored against ``actual`` and ranked.
+
+    A member whose fit failed has no errors, weighs nothing and comes last.
+    """
     errors = {name: f"avg(abs({name} - actual)) OVER (PARTITION BY country)" for name in MEMBERS}
     trust = {f"{name}_trust": metrics.inverse_error(error) for name, error in errors.items()}
-    weights = {name: f"{name}_trust / ({' + '.join(trust)})" for name in MEMBERS}
+    weights = {name: f"try_divide({name}_trust, {' + '.join(trust)})" for name in MEMBERS}
     members = ", ".join(f"'{name}', {name}, {weight}" for name, weight in weights.items())
-    ensemble = " + ".join(f"{name} * {weight}" for name, weight in weights.items())
+    ensemble = " + ".join(f"coalesce({name}, 0) * {weight}" for name, weight in weights.items())
     stacked = f"stack({len(MEMBERS) + 1}, {members}, 'ensemble', {ensemble}, NULL) AS (model_name, predicted, weight)"
     scores = [F.count("*").alias("test_size"), metrics.mae(), metrics.rmse(), metrics.mape()]
     return (
@@ -199,7 +193,7 @@ def compare_members(forecasts: DataFrame) -> DataFrame:
         .selectExpr("country", "actual", stacked)
         .groupBy("country", "model_name")
         .agg(*scores, F.max("weight").alias("weight"))
-        .withColumn("model_rank", F.expr("row_number() OVER (PARTITION BY country ORDER BY mae, model_name)"))
+        .selectExpr("*", "row_number() OVER (PARTITION BY country ORDER BY mae NULLS LAST, model_name) AS model_rank")
     )
 
 
@@ -214,10 +208,11 @@ def per_country_models(
     """Fit, test and save a regressor for every eligible country, and list the countries skipped."""
     space = Workspace(spark, data_dir, output_dir)
     daily = materialize(load_daily(space))
-    rows = materialize(eligible_rows(daily))
+    table = materialize(country_table(daily))
+    rows = passing_gates(table)
     models = space.save("country_regressors", fit_regressors(rows, RidgeSettings(penalty, half_life)))
 
-    gated = country_gates(daily).where("status != 'eligible'").selectExpr("country", "status AS reason")
+    gated = country_gates(daily, table).where("status != 'eligible'").selectExpr("country", "status AS reason")
     failed = models.where("weights IS NULL").selectExpr("country", "'fit_failed' AS reason")
     space.outputs.write_csv("skipped_countries", gated.unionByName(failed))
 
@@ -291,4 +286,4 @@ def hyperparameter_search(
     best = settings[rated.where("is_best").first().trial]
     space.outputs.write_document("best_parameters", vars(best))
     space.outputs.write_csv("default_against_best", rate_settings(rows, [RidgeSettings(), best], folds=5))
-    return rated
+    return rated.drop("failed_folds")

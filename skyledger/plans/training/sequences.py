@@ -1,15 +1,12 @@
 """The seven-day forecasters that know a place only by its position, tested mostly on unseen countries."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import TIME_CYCLES
 from skyledger.models.forecasters import HorizonForecaster, SequenceForecaster, WindowForecaster
 from skyledger.operators.splits import TRAIN_TEST, TRAIN_VALIDATION_TEST
-from skyledger.operators.timeseries import SlidingWindows
-from skyledger.plans.series.daily import MEASURES
+from skyledger.operators.timeseries import DAY_KEY, SlidingWindows, in_date_order
 from skyledger.plans.series.windows import (
     FORECAST_DAYS,
     HYBRID_WEATHER,
@@ -25,9 +22,6 @@ from skyledger.sources.workspace import Workspace
 SEQUENCE_MODEL = "sequence_forecaster"
 HORIZON_MODELS = "per_horizon_models"
 
-# The part of a multivariate window that the sequence forecaster reads.
-SEQUENCE_WINDOWS = replace(MULTIVARIATE_WINDOWS, features=["latitude", "day_of_year_sin", "day_of_year_cos", *MEASURES])
-
 # What the per-horizon models see of every input day.
 HORIZON_FEATURES = [
     "latitude",
@@ -44,17 +38,14 @@ HORIZON_FEATURES = [
 HORIZON_WINDOWS = SlidingWindows(HORIZON_FEATURES, TEMPERATURE, 14, FORECAST_DAYS)
 
 
-def fit_on_days(
-    kind: type[WindowForecaster], shape: SlidingWindows, split_days: DataFrame
-) -> tuple[WindowForecaster, DataFrame]:
-    """A forecaster scaled and fitted on the train windows of these days, and all their windows."""
-    scaler, windows = shape.fit_scaler(split_days), shape.cut(split_days, ["split"])
-    return kind({"dynamic": scaler}, shape.input_days, shape.target_days).fit(windows), windows
+def fit_on_days(kind: type[WindowForecaster], shape: SlidingWindows, split_days: DataFrame) -> WindowForecaster:
+    """A forecaster scaled and fitted on the train windows of these days."""
+    unfitted = kind({"dynamic": shape.fit_scaler(split_days)}, shape.input_days, shape.target_days)
+    return unfitted.fit(shape.steps(split_days, ["split"]), assemble=shape.assemble)
 
 
-def load_sequence_days(space: Workspace, shape: SlidingWindows) -> DataFrame:
-    """The days from which the 30-day windows are cut, with the features of ``shape``."""
-    return materialize(load_placed_features(space).select("country", "obs_date", *shape.features))
+def load_horizon_models(space: Workspace) -> HorizonForecaster:
+    return HorizonForecaster.load(space.saved_model(HORIZON_MODELS, train_per_horizon_models))
 
 
 def load_sequence_forecaster(space: Workspace) -> SequenceForecaster:
@@ -71,11 +62,13 @@ def _publish(space: Workspace, name: str, forecaster: WindowForecaster, forecast
 
 def train_sequence_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the model that forecasts any point from its last 30 days of weather."""
-    space, shape = Workspace(spark, data_dir, output_dir), SEQUENCE_WINDOWS
-    days = shape.split_in_order(load_sequence_days(space, shape), TRAIN_TEST)
-    forecaster, windows = fit_on_days(SequenceForecaster, shape, days)
-    windows = windows.withColumn("last_temperature", F.element_at("inputs", -1)[shape.features.index(TEMPERATURE)])
-    forecasts = forecaster.predict(windows, ["country", "window_start", "split", "last_temperature", "targets"])
+    space, shape = Workspace(spark, data_dir, output_dir), MULTIVARIATE_WINDOWS
+    placed = materialize(load_placed_features(space).select(*DAY_KEY, *shape.features))
+    days = materialize(shape.split_in_order(placed, TRAIN_TEST))
+    forecaster = fit_on_days(SequenceForecaster, shape, days)
+    last = F.lead(TEMPERATURE, shape.input_days - 1).over(in_date_order()).alias("last_temperature")
+    result = ["country", "window_start", "split", "last_temperature", "targets"]
+    forecasts = forecaster.predict(shape.steps(days, ["split", last]), result, shape.assemble)
     return _publish(space, SEQUENCE_MODEL, forecaster, forecasts)
 
 
@@ -84,7 +77,9 @@ def train_per_horizon_models(spark: SparkSession, data_dir: str, output_dir: str
     space, shape = Workspace(spark, data_dir, output_dir), HORIZON_WINDOWS
     resampled = load_resampled(space, shape)
     long_enough = resampled.groupBy("country").count().where(f"count > {shape.length}")
-    days = shape.split_in_order(resampled.join(long_enough, "country", "left_semi"), TRAIN_VALIDATION_TEST)
-    forecaster, windows = fit_on_days(HorizonForecaster, shape, days)
-    forecasts = forecaster.predict(windows, ["country", "window_start", "split", "targets"])
+    usable = resampled.join(long_enough, "country", "left_semi").select(*DAY_KEY, *shape.features, shape.target)
+    days = materialize(shape.split_in_order(usable, TRAIN_VALIDATION_TEST))
+    forecaster = fit_on_days(HorizonForecaster, shape, days)
+    result = ["country", "window_start", "split", "targets"]
+    forecasts = forecaster.predict(shape.steps(days, ["split"]), result, shape.assemble)
     return _publish(space, HORIZON_MODELS, forecaster, forecasts)

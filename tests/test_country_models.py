@@ -69,6 +69,29 @@ def test_a_model_depends_on_its_own_country_alone_and_a_failed_fit_stops_no_othe
     assert dict(together.select("country", "weights").collect()) == {**dict.fromkeys(ODD_NAMES, alone), "Broken": None}
 
 
+def test_values_beyond_the_train_range_still_move_a_prediction(spark, small_dir):
+    days = spark.createDataFrame(expected_rows("series_features", small_dir))
+    stormy = days.limit(1).withColumn("wind_kph", F.explode(F.lit([300.0, 400.0, 500.0])))
+    predicted = per_country.apply_regressors(stormy, per_country.fit_regressors(days, RidgeSettings()))
+    assert predicted.select("predicted").distinct().count() == 3
+
+
+def test_a_country_whose_fits_fail_is_listed_everywhere(spark, small_dir):
+    days = spark.createDataFrame(expected_rows("series_features", small_dir))
+    own = days.where(F.col("country") == days.groupBy("country").count().orderBy(F.desc("count")).first().country)
+    infinite = F.expr("IF(split = 'train', double('inf'), temperature_celsius)")
+    rows = own.union(own.withColumns({"country": F.lit("Broken"), "temperature_celsius": infinite}))
+
+    armas = per_country.fit_armas(rows)
+    assert [row.forecast for row in armas.where("country = 'Broken'").collect()] == [None]
+    models = per_country.fit_regressors(rows, RidgeSettings()), armas, per_country.fit_additives(rows)
+    comparison = per_country.compare_members(per_country.member_forecasts(rows, *models)).where("country = 'Broken'")
+    weights = dict(comparison.select("model_name", "weight").collect())
+    assert weights == {"naive": 1, "arma": 0, "regressor": 0, "additive": 0, "ensemble": None}
+    rated = per_country.rate_settings(rows, [RidgeSettings()], folds=3).first()
+    assert (rated.fold_count, rated.failed_folds) == (6, 3) and np.isfinite(rated.cv_mae)
+
+
 def test_arma_forecasts_follow_from_their_coefficients(results, naive, temperatures):
     assert sorted(results["armas"].country) == sorted(naive.index)
     for m in results["armas"].itertuples():
