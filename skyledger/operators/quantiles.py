@@ -66,6 +66,8 @@ def outside_fences(value: str = "value") -> Column:
 
 def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each column; None for a column without values."""
+    if not columns:
+        return {}
     found = dict(column_distributions(df, columns).groupBy("column_name").agg(quantile(0.5)).collect())
     return {name: found.get(name) for name in columns}
 

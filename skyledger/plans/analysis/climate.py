@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import complete_rows, percent
 from skyledger.functions.geo import READING_ZONES, hemisphere, place_labels
-from skyledger.operators.joins import lookup
 from skyledger.operators.ranking import number_rows, top_ranked
-from skyledger.plans.preparation.cleaning import fixed_readings
+from skyledger.plans.preparation.cleaning import fix_summary_countries, totals_by_country
 from skyledger.plans.series.countries import temperature_statistics
 from skyledger.sources.schemas import TEMPERATURE
 from skyledger.sources.tables import local_table, read_table
@@ -43,16 +42,17 @@ def zone_report(readings: DataFrame) -> DataFrame:
     )
 
 
-def monthly_patterns(readings: DataFrame, countries: DataFrame) -> DataFrame:
+def monthly_patterns(readings: DataFrame, fixes: DataFrame, countries: DataFrame) -> DataFrame:
     """Mean temperature per calendar month in every climate zone, hemisphere and continent."""
-    kinds = ["climate_zone", "hemisphere", "continent"]
-    dated = complete_rows(readings, ["last_updated", TEMPERATURE])
-    cells = (
-        lookup(dated, countries.select("country", "continent"), ["country"], "row_id")
-        .withColumns(place_labels("latitude", READING_ZONES))
-        .groupBy(*kinds, F.month("last_updated").alias("month"))
+    labels = place_labels("latitude", READING_ZONES)
+    kinds = [*labels, "continent"]
+    by_raw_name = (
+        complete_rows(readings, ["last_updated", TEMPERATURE])
+        .withColumns(labels)
+        .groupBy("country", *labels, F.month("last_updated").alias("month"))
         .agg(F.count("*").alias("n"), F.sum(TEMPERATURE).alias("total"))
     )
+    cells = fix_summary_countries(by_raw_name, fixes).join(countries, "country", "left")
     return (
         cells.unpivot(["month", "n", "total"], kinds, "group_kind", "group_name")
         .where("group_name IS NOT NULL")
@@ -61,21 +61,30 @@ def monthly_patterns(readings: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
-def month_heatmap(readings: DataFrame, top: int) -> DataFrame:
-    """A column of mean temperature per month for the ``top`` countries by number of readings."""
-    months = [F.expr(f"avg(IF(month = {m}, {TEMPERATURE}, NULL)) AS month_{m}") for m in range(1, 13)]
-    named = readings.where("country IS NOT NULL").withColumn("month", F.month("last_updated"))
-    wide = named.groupBy("country").agg(F.count("*").alias("records"), *months)
+def country_months(readings: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Per repaired country and calendar month, which may be null: its ``records`` and ``mean`` temperature."""
+    single = readings.where("country IS NOT NULL").selectExpr(
+        "country",
+        "month(last_updated) AS month",
+        "1L AS records",
+        f"bigint({TEMPERATURE} IS NOT NULL) AS n",
+        f"{TEMPERATURE} AS total",
+    )
+    return totals_by_country(single, fixes, ["month"]).withColumn("mean", F.try_divide("total", "n"))
+
+
+def month_heatmap(months: DataFrame, top: int) -> DataFrame:
+    """From ``country_months``, a column per month for the ``top`` countries by number of readings."""
+    means = [F.expr(f"max(IF(month = {m}, mean, NULL)) AS month_{m}") for m in range(1, 13)]
+    wide = months.groupBy("country").agg(F.sum("records").alias("records"), *means)
     ranked = top_ranked(wide, [F.desc("records"), "country"], top, "volume_rank")
     return ranked.select("country", "volume_rank", *wide.columns[1:])
 
 
-def seasonal_amplitudes(readings: DataFrame) -> DataFrame:
-    """Per country the swing between its warmest and coldest monthly mean, ranked from the largest."""
+def seasonal_amplitudes(months: DataFrame) -> DataFrame:
+    """From ``country_months``, each country's swing between its warmest and coldest mean, ranked from the largest."""
     swings = (
-        complete_rows(readings, ["country", "last_updated", TEMPERATURE])
-        .groupBy("country", F.month("last_updated"))
-        .agg(F.avg(TEMPERATURE).alias("mean"))
+        complete_rows(months, ["month", "mean"])
         .groupBy("country")
         .agg(
             F.expr("int(count(*)) AS month_count"),
@@ -87,14 +96,24 @@ def seasonal_amplitudes(readings: DataFrame) -> DataFrame:
     return number_rows(swings, [_steady("amplitude").desc(), "country"], "amplitude_rank")
 
 
-def extreme_countries(readings: DataFrame, top: int) -> DataFrame:
+def extreme_countries(readings: DataFrame, fixes: DataFrame, top: int) -> DataFrame:
     """Both ends of the ranking of well-observed countries by mean temperature."""
+    by_raw_name = complete_rows(readings, ["country"]).groupBy("country").agg(
+        *[F.expr(f"{function}({TEMPERATURE}) AS {function}_t") for function in ("count", "sum", "avg", "var_pop")],
+        *[F.expr(f"{function}(humidity) AS {function}_h") for function in ("count", "sum")],
+    )
+    pooled_mean = "try_divide(sum(sum_t) OVER (PARTITION BY country), sum(count_t) OVER (PARTITION BY country))"
     countries = (
-        readings.where("country IS NOT NULL")
+        fix_summary_countries(by_raw_name, fixes)
+        .withColumn("mean", F.expr(pooled_mean))
         .groupBy("country")
-        .agg(F.count(TEMPERATURE).alias("records"), *temperature_statistics(), F.avg("humidity").alias("humidity_mean"))
+        .agg(
+            F.sum("count_t").alias("records"),
+            F.max("mean").alias("temp_mean"),
+            F.expr("sqrt(try_divide(sum(count_t * (var_pop_t + pow(avg_t - mean, 2))), sum(count_t) - 1)) AS temp_std"),
+            F.expr("try_divide(sum(sum_h), sum(count_h)) AS humidity_mean"),
+        )
         .where(f"records >= {MIN_RECORDS_FOR_EXTREMES}")
-        .drop("temp_min", "temp_max")
     )
     warmth = _steady("temp_mean")
     hottest = top_ranked(countries, [warmth.desc(), F.asc("country")], top, "side_rank")
@@ -125,22 +144,25 @@ def climate_zone_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_climate_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the seasons of every climate zone, hemisphere and continent."""
     space = Workspace(spark, data_dir)
-    return monthly_patterns(fixed_readings(space), space.source("countries"))
+    return monthly_patterns(*map(space.source, ("observations", "country_fixes", "countries")))
 
 
 def top_countries_month_heatmap(spark: SparkSession, data_dir: str, *, top: int = 20) -> DataFrame:
     """Tabulate mean temperature by month for the countries with the most readings."""
-    return month_heatmap(fixed_readings(Workspace(spark, data_dir)), top)
+    space = Workspace(spark, data_dir)
+    return month_heatmap(country_months(space.source("observations"), space.source("country_fixes")), top)
 
 
 def seasonal_amplitude_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all countries from the strongest seasons to the steadiest climate."""
-    return seasonal_amplitudes(fixed_readings(Workspace(spark, data_dir)))
+    space = Workspace(spark, data_dir)
+    return seasonal_amplitudes(country_months(space.source("observations"), space.source("country_fixes")))
 
 
 def hottest_coldest_countries(spark: SparkSession, data_dir: str, *, top: int = 15) -> DataFrame:
     """List the hottest and the coldest countries."""
-    return extreme_countries(fixed_readings(Workspace(spark, data_dir)), top)
+    space = Workspace(spark, data_dir)
+    return extreme_countries(space.source("observations"), space.source("country_fixes"), top)
 
 
 def hemisphere_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,19 +6,20 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import complete_rows, first_non_null
 from skyledger.operators.binning import equal_width_bins
 from skyledger.operators.splits import SEED, sample_rows
-from skyledger.plans.preparation.cleaning import fixed_readings
+from skyledger.plans.preparation.cleaning import fix_countries, totals_by_country
 from skyledger.sources.schemas import TEMPERATURE
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import read_table
 from skyledger.sources.workspace import Workspace
 
 
-def spatial_summary(readings: DataFrame, countries: DataFrame) -> DataFrame:
-    """Per country its mean temperature and position, and its code or an empty one."""
-    means = (
-        readings.where("country IS NOT NULL")
-        .groupBy("country")
-        .agg(F.avg(TEMPERATURE).alias("avg_temp"), F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"))
+def spatial_summary(readings: DataFrame, fixes: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per repaired country its mean temperature and position, and its code or an empty one."""
+    averaged = {"avg_temp": TEMPERATURE, "lat": "latitude", "lon": "longitude"}
+    counts = [f"bigint({column} IS NOT NULL) AS {column}_count" for column in averaged.values()]
+    single = readings.where("country IS NOT NULL").selectExpr("country", *averaged.values(), *counts)
+    means = totals_by_country(single, fixes, []).selectExpr(
+        "country", *[f"try_divide({column}, {column}_count) AS {name}" for name, column in averaged.items()]
     )
     return means.join(countries.select("country", "iso_code"), "country", "left").fillna({"iso_code": ""})
 
@@ -41,14 +42,16 @@ def location_means(readings: DataFrame) -> DataFrame:
 def country_spatial_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each country's mean temperature, mean position and code as CSV for the world map."""
     space = Workspace(spark, data_dir, output_dir)
-    summary = materialize(spatial_summary(fixed_readings(space), space.source("countries")))
+    summary = materialize(spatial_summary(*map(space.source, ("observations", "country_fixes", "countries"))))
     space.outputs.write_csv("spatial_summary", summary)
     return summary
 
 
 def location_temperature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the temperature at every observed coordinate pair."""
-    return location_means(fixed_readings(Workspace(spark, data_dir)))
+    space = Workspace(spark, data_dir)
+    means = location_means(space.source("observations"))
+    return fix_countries(means, space.source("country_fixes"), row_key="latitude, longitude")
 
 
 def latitude_band_temperatures(spark: SparkSession, data_dir: str, *, bands: int = 18) -> DataFrame:

@@ -9,10 +9,12 @@ from skyledger.functions.calendar import TIME_CYCLES, time_features, utc_clock
 from skyledger.functions.columns import available, complete_rows, double_array, null_cells, numeric_columns
 from skyledger.functions.geo import READING_ZONES, latitude_features
 from skyledger.functions.text import strip, title_case
+from skyledger.operators.interpolation import interpolate
 from skyledger.operators.joins import lookup
 from skyledger.operators.quantiles import column_medians, fill_nulls
-from skyledger.sources.schemas import NUMERIC_COLUMNS, SOURCE_COLUMNS
+from skyledger.sources.schemas import AIR_QUALITY_COLUMNS, NUMERIC_COLUMNS, SOURCE_COLUMNS
 from skyledger.sources.scratch import materialize
+from skyledger.sources.sizing import fits_broadcast
 from skyledger.sources.workspace import Workspace
 
 # Columns that repeat another in other units or carry nothing that a model can use.
@@ -57,35 +59,89 @@ VECTOR_MEASURES = {
 
 def fix_countries(readings: DataFrame, fixes: DataFrame, row_key: str = "row_id") -> DataFrame:
     """Replace each country that equals a ``raw_name`` exactly; replacements are not chained."""
-    replacements = fixes.selectExpr("raw_name AS country", "country AS _fixed")
-    columns = ["coalesce(_fixed, country) AS country" if name == "country" else name for name in readings.columns]
-    return lookup(readings, replacements, ["country"], row_key).selectExpr(*columns)
+    return _renamed(lookup(readings, _replacements(fixes), ["country"], row_key), readings.columns)
 
 
-def clean(readings: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Fix country names, put the condition in trimmed title case and add ``obs_date``.
+def fix_summary_countries(summary: DataFrame, fixes: DataFrame) -> DataFrame:
+    """``fix_countries`` for a table that is already reduced to few rows per name, and so has no hot key."""
+    return _renamed(summary.join(_replacements(fixes), "country", "left"), summary.columns)
+
+
+def totals_by_country(rows: DataFrame, fixes: DataFrame | None, by: Sequence[str], **others: str) -> DataFrame:
+    """Per repaired ``country`` and ``by``, the sum of each further column or its aggregate among ``others``.
 
-    Conditions repeat endlessly, so each distinct one is tidied once and then looked up.
+    Such an aggregate must also merge its own results, as ``min`` does. If the fixes are too many
+    to broadcast, the rows are reduced under their raw names first, so only totals are ever shuffled.
+    A stream can aggregate just once and has its rows repaired by ``row_id``.
     """
-    conditions = readings.select("condition_text").distinct().withColumn("_tidy", title_case(strip("condition_text")))
-    tidied = lookup(fix_countries(readings, fixes), materialize(conditions), ["condition_text"], "row_id")
-    columns = ["_tidy AS condition_text" if name == "condition_text" else name for name in readings.columns]
-    return tidied.selectExpr(*columns, "to_date(last_updated) AS obs_date")
+    keys = ["country", *by]
+    totals = [F.expr(others.get(name, f"sum({name})")).alias(name) for name in rows.drop("row_id", *keys).columns]
+    if fixes and (rows.isStreaming or fits_broadcast(fixes)):
+        rows = fix_countries(rows, fixes)
+    elif fixes:
+        rows = fix_summary_countries(rows.groupBy(*keys).agg(*totals), fixes)
+    return rows.groupBy(*keys).agg(*totals)
+
+
+def _replacements(fixes: DataFrame) -> DataFrame:
+    return fixes.selectExpr("raw_name AS country", "country AS _fixed")
+
 
+def _renamed(matched: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return matched.withColumn("country", F.coalesce("_fixed", "country")).selectExpr(*columns)
+
+
+def tidy(readings: DataFrame) -> DataFrame:
+    """Put the condition in trimmed title case and add ``obs_date``."""
+    condition = title_case(strip("condition_text"))
+    return readings.withColumns({"condition_text": condition, "obs_date": F.to_date("last_updated")})
+
+
+def clean(readings: DataFrame, fixes: DataFrame) -> DataFrame:
+    """The ``tidy`` readings with their country names repaired."""
+    return tidy(fix_countries(readings, fixes))
 
-def prepare(readings: DataFrame, keep: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+
+def prepare(readings: DataFrame, keep: Sequence[str] = SOURCE_COLUMNS, seen: Observation | None = None) -> DataFrame:
     """Drop repeats, fill numbers with their exact medians and add time and latitude features.
 
-    Repeats are judged on all source columns; naming fewer in ``keep`` saves the other medians.
+    Repeats are judged on all source columns, of which only ``keep`` stay. Nulls are counted while
+    the distinct rows are written, so only columns that have some need a median. ``seen`` receives
+    those counts and ``initial_rows``.
     """
-    distinct = readings.groupBy(*available(readings, SOURCE_COLUMNS)).agg(F.min("row_id").alias("row_id"))
-    kept = materialize(distinct.select("row_id", *available(readings, keep)))
-    filled = fill_nulls(kept, column_medians(kept, available(kept, NUMERIC_COLUMNS)))
+    columns, seen = available(readings, keep), seen or Observation()
+    numbers = [name for name in columns if name in NUMERIC_COLUMNS]
+    distinct = readings.groupBy(*available(readings, SOURCE_COLUMNS)).agg(
+        F.min("row_id").alias("row_id"), F.count("*").alias("_copies")
+    )
+    counters = [F.expr(f"count_if({name} IS NULL) AS {name}") for name in numbers]
+    counted = distinct.select("row_id", "_copies", *columns).observe(
+        seen, F.expr("coalesce(sum(_copies), 0) AS initial_rows"), *counters
+    )
+    kept = materialize(counted.drop("_copies"))
+    nulls = seen.get
+    medians = column_medians(kept, [name for name in numbers if nulls[name]])
+    filled = fill_nulls(kept, dict.fromkeys(numbers) | medians)
     time = time_features("last_updated", missing_hour=12)
     cycles = {name: time.pop(name) for name in TIME_CYCLES}
     return filled.withColumns({"country": strip("country"), **time, **latitude_features(), **cycles})
 
 
+def repair_cells(readings: DataFrame) -> DataFrame:
+    """Fill air quality with its overall means and all else from the location's own history; adds ``filled_cells``.
+
+    A reading without a country, location or time has no history.
+    """
+    place, time = ["country", "location_name"], "last_updated"
+    means = readings.agg(*[F.avg(name).alias(name) for name in AIR_QUALITY_COLUMNS]).first().asDict()
+    numbers = [name for name in NUMERIC_COLUMNS if name not in means]
+    texts = [name for name in SOURCE_COLUMNS if name not in (*place, time, *NUMERIC_COLUMNS)]
+    rows = fill_nulls(readings.withColumn("_nulls", null_cells(SOURCE_COLUMNS)), dict.fromkeys(numbers) | means)
+    alone = null_cells([*place, time]) > 0
+    repaired = interpolate(rows.where(~alone), place, time, "row_id", numbers, texts).unionByName(rows.where(alone))
+    return repaired.select(*readings.columns, (F.col("_nulls") - null_cells(SOURCE_COLUMNS)).alias("filled_cells"))
+
+
 def engineer(cleaned: DataFrame) -> DataFrame:
     """Drop the redundant columns that are there and add UTC time and latitude features."""
     return (
@@ -112,12 +168,12 @@ def fixed_readings(space: Workspace) -> DataFrame:
 
 def save_prepared(space: Workspace) -> DataFrame:
     """Save the prepared readings and the statistics of the run, which are counted while writing."""
-    readings, written = space.source("observations"), Observation()
-    rows = prepare(readings)
+    read, written = Observation(), Observation()
+    rows = prepare(space.source("observations"), seen=read)
     counters = F.count("*").alias("rows"), F.sum(null_cells(rows.columns)).alias("nulls")
     prepared = space.save("prepared_observations", rows.observe(written, *counters))
     statistics = {
-        "initial_rows": readings.count(),
+        "initial_rows": read.get["initial_rows"],
         "final_rows": written.get["rows"],
         "columns": len(prepared.columns),
         "numeric_columns": len(numeric_columns(prepared)),
@@ -142,6 +198,12 @@ def clean_observations(spark: SparkSession, data_dir: str, output_dir: str | Non
     return save_cleaned(Workspace(spark, data_dir, output_dir))
 
 
+def interpolate_missing_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save all readings with their missing cells repaired from each location's own history."""
+    space = Workspace(spark, data_dir, output_dir)
+    return space.save("repaired_observations", repair_cells(space.source("observations")))
+
+
 def engineer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save a lean table for modelling, made from the saved cleaned readings."""
     space = Workspace(spark, data_dir, output_dir)

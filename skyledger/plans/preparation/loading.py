@@ -7,7 +7,6 @@ from skyledger.functions.columns import complete_rows
 from skyledger.operators.dedupe import keep_last
 from skyledger.operators.joins import lookup
 from skyledger.operators.timeseries import DAY_KEY
-from skyledger.plans.preparation.cleaning import fix_countries, fixed_readings
 from skyledger.plans.series.daily import DAILY_COLUMNS, DAILY_INPUTS, add_days, mergeable_days
 from skyledger.sources.archive import archive_days
 from skyledger.sources.feed import damaged_lines, land_lines, parse_readings, read_lines, read_numbered_lines
@@ -60,7 +59,7 @@ def refresh_days(table: KeyedTable, lines: DataFrame, fixes: DataFrame) -> DataF
         lines = lookup(lines, earlier, ["file_name"], "line_id", "left_anti")
         applied = applied.unionByName(earlier).distinct()
     readings = parse_readings(lines).select("line_id", *DAILY_INPUTS)
-    new_days = materialize(mergeable_days(fix_countries(readings, fixes, "line_id"), order="line_id"))
+    new_days = materialize(mergeable_days(readings, fixes, order="line_id"))
     changed = materialize(add_days(table.matching(new_days), new_days))
     with table.store.publish("applied_files") as listing:
         listing.write_table(applied, "rows")
@@ -68,6 +67,15 @@ def refresh_days(table: KeyedTable, lines: DataFrame, fixes: DataFrame) -> DataF
     return changed.select(*DAILY_COLUMNS, "new_readings", "merge_action")
 
 
+def refresh_daily_table(space: Workspace) -> tuple[KeyedTable, DataFrame]:
+    """The stored daily table, started from the observations if it is new, and the days that the feed changed."""
+    table = KeyedTable(space.outputs, "refreshed_daily_series", DAY_KEY, "obs_date")
+    fixes = space.source("country_fixes")
+    if not table.exists():
+        table.replace(mergeable_days(space.source("observations"), fixes))
+    return table, refresh_days(table, space.source("feed_lines"), fixes)
+
+
 def import_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv: str) -> DataFrame:
     """Start a data folder: make its ``observations`` table from a CSV file, or a folder of them.
 
@@ -97,7 +105,7 @@ def ingest_feed_files(
 def upsert_feed_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new and corrected readings into the stored table, one version per place and time."""
     space = Workspace(spark, data_dir, output_dir)
-    table = KeyedTable(space.outputs, "current_observations", READING_KEY)
+    table = KeyedTable(space.outputs, "current_observations", READING_KEY, "last_updated")
     if not table.exists():
         table.replace(latest_versions(space.source("observations"), "row_id"))
     return merge_feed(table, space.source("feed_lines"))
@@ -105,11 +113,8 @@ def upsert_feed_observations(spark: SparkSession, data_dir: str, output_dir: str
 
 def incremental_daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored daily table with newly landed files, writing only the days they touch."""
-    space = Workspace(spark, data_dir, output_dir)
-    table = KeyedTable(space.outputs, "refreshed_daily_series", DAY_KEY)
-    if not table.exists():
-        table.replace(mergeable_days(fixed_readings(space)))
-    return refresh_days(table, space.source("feed_lines"), space.source("country_fixes"))
+    _, changed = refresh_daily_table(Workspace(spark, data_dir, output_dir))
+    return changed
 
 
 def flatten_archive_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

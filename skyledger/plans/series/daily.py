@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import DAY_CYCLES, DAY_PARTS, day_features
-from skyledger.functions.columns import available, complete_rows, double_array, first_non_null
+from skyledger.functions.columns import available, complete_rows, double_array
 from skyledger.operators.ranking import label_codes
 from skyledger.operators.scaling import Scaler
 from skyledger.operators.splits import date_split
 from skyledger.operators.timeseries import DAY_KEY, in_date_order
-from skyledger.plans.preparation.cleaning import fixed_readings
+from skyledger.plans.preparation.cleaning import totals_by_country
 from skyledger.sources.schemas import TEMPERATURE
 from skyledger.sources.scratch import materialize
 from skyledger.sources.workspace import Workspace
@@ -31,28 +31,42 @@ HISTORY_FEATURES = [
 GLOBAL_LAG_FEATURES = ["country_encoded", "latitude", "longitude", *DAY_PARTS, *DAY_CYCLES, *HISTORY_FEATURES]
 
 
-def mergeable_days(readings: DataFrame, order: str = "row_id") -> DataFrame:
+def mergeable_days(readings: DataFrame, fixes: DataFrame | None = None, order: str = "row_id") -> DataFrame:
     """The daily series, plus the number of values behind each mean so that more can be added."""
-    return (
-        readings.where("country IS NOT NULL AND last_updated IS NOT NULL")
-        .groupBy("country", F.to_date("last_updated").alias("obs_date"))
-        .agg(
-            F.expr("count(*) AS readings"),
-            *[F.expr(f"avg({name}) AS {name}") for name in AVERAGED],
-            F.expr("coalesce(sum(precip_mm), 0) AS precip_mm"),
-            *[first_non_null(name, order).alias(name) for name in ("latitude", "longitude")],
-            *[F.expr(f"count({name}) AS {name}_count") for name in AVERAGED],
-            *[F.max(flag).alias(flag) for flag in available(readings, _FLAGS)],
-        )
+    position, flags = ["latitude", "longitude"], available(readings, _FLAGS)
+    single = complete_rows(readings, ["country", "last_updated"]).selectExpr(
+        f"{order} AS row_id",
+        "country",
+        "to_date(last_updated) AS obs_date",
+        "1L AS readings",
+        *MEASURES,
+        *position,
+        *[f"bigint({name} IS NOT NULL) AS {name}_count" for name in AVERAGED],
+        *[f"IF({name} IS NULL, NULL, {order}) AS {name}_order" for name in position],
+        *flags,
+    )
+    merged_by = {
+        **{name: f"min_by({name}, {name}_order)" for name in position},
+        **{f"{name}_order": f"min({name}_order)" for name in position},
+        **{flag: f"max({flag})" for flag in flags},
+    }
+    return totals_by_country(single, fixes, ["obs_date"], **merged_by).selectExpr(
+        *DAY_KEY,
+        "readings",
+        *[f"try_divide({name}, {name}_count) AS {name}" for name in AVERAGED],
+        "coalesce(precip_mm, 0) AS precip_mm",
+        *position,
+        *[f"{name}_count" for name in AVERAGED],
+        *flags,
     )
 
 
-def daily_series(readings: DataFrame) -> DataFrame:
-    """Mean weather, total precipitation and first known position per country and local date.
+def daily_series(readings: DataFrame, fixes: DataFrame | None = None) -> DataFrame:
+    """Mean weather, total precipitation and first known position per country, repaired by ``fixes``, and date.
 
     If the readings have ``is_anomaly``, a day is anomalous when any of its readings is.
     """
-    return mergeable_days(readings).select(*DAILY_COLUMNS, *available(readings, _FLAGS))
+    return mergeable_days(readings, fixes).select(*DAILY_COLUMNS, *available(readings, _FLAGS))
 
 
 def add_days(stored: DataFrame, later: DataFrame) -> DataFrame:
@@ -108,7 +122,7 @@ def country_codes(daily: DataFrame) -> DataFrame:
 
 def load_daily(space: Workspace) -> DataFrame:
     """The saved daily series if it is up to date, else computed from the readings."""
-    return space.saved("daily_series") or daily_series(fixed_readings(space))
+    return space.saved("daily_series") or daily_series(space.source("observations"), space.source("country_fixes"))
 
 
 def load_complete_days(space: Workspace) -> DataFrame:
@@ -130,7 +144,7 @@ def load_coded_features(space: Workspace) -> tuple[DataFrame, DataFrame]:
 def daily_country_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save one row per country and day, the base of the forecasting jobs."""
     space = Workspace(spark, data_dir, output_dir)
-    return space.save("daily_series", daily_series(fixed_readings(space)))
+    return space.save("daily_series", daily_series(space.source("observations"), space.source("country_fixes")))
 
 
 def daily_lag_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """Small files and folder listings on whichever file system a path names (HDFS, S3, local)."""
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Files:
@@ -15,6 +14,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isDirectory()
+
     def absolute(self, path: str) -> str:
         """``path`` with its scheme and authority, so that it means the same wherever it is used."""
         return self._system.makeQualified(self._path(path)).toString()
@@ -59,8 +61,13 @@ class Files:
             raise OSError(f"could not move {source} to {target}")
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and modification times of the data files at ``path``."""
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The name, size and modification time of each data file at ``path``."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    count, digest = listing.agg(F.count("*"), F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()
+    return listing.select("path", "length", "modificationTime")
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the ``data_files`` at ``path``."""
+    count, digest = data_files(spark, path).selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
     return f"{count}:{digest}"

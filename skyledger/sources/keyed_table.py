@@ -1,72 +1,109 @@
 """A stored table that takes upserts at a cost that follows the changes, not the table."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.dedupe import keep_last
-from skyledger.sources.store import MissingOutputError, Store, Version
+from skyledger.sources.store import Store, Version
 from skyledger.sources.tables import local_table
 
+_MONTH = "month_part"
+
 
 class KeyedTable:
-    """A full version followed by versions that hold changed rows only; keys are never null.
+    """Settled rows in one folder per month of ``date``, overlaid by the changed rows of recent upserts.
 
-    Reading overlays the changes on the full version. After ``compact_after`` upserts the overlay
-    is saved as a new full version, so reads do not get slower for ever.
+    Keys are never null, and ``date`` is one of them; a table without a date has a single folder.
+    Every ``compact_after`` upserts, the months that they touched are rewritten and all others stay
+    where they are. The marker of each version lists all folders then in use, relative to the store.
+    Only one job may write to a table at a time.
     """
 
-    def __init__(self, store: Store, name: str, key: Sequence[str], compact_after: int = 16):
-        self.store, self.name, self.key, self.compact_after = store, name, list(key), compact_after
+    def __init__(self, store: Store, name: str, key: Sequence[str], date: str | None = None, compact_after: int = 16):
+        self.store, self.name, self.key, self.date, self.compact_after = store, name, list(key), date, compact_after
+        self._last_written: Version | None = None
 
     def exists(self) -> bool:
-        return self.store.find(self.name) is not None
+        return bool(self._last_written or self.store.find(self.name))
 
     def created(self, schema: StructType | str) -> "KeyedTable":
         """This table, made empty with ``schema`` if it does not exist yet."""
         if not self.exists():
-            self.replace(local_table(self.store.spark, [], schema))
+            with self.store.publish(self.name, months={}, upserts=[]) as version:
+                version.schemas["rows"] = local_table(self.store.spark, [], schema).schema.jsonValue()
         return self
 
     def note(self, name: str, default: Any = None) -> Any:
         """A note that was committed together with the latest write."""
-        version = self.store.find(self.name)
-        return version.notes.get(name, default) if version else default
+        return self._current().notes.get(name, default) if self.exists() else default
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        return self.store.write_table(self.name, rows, **notes)
+        self._settle(rows, {}, notes)
+        return self.read()
 
     def upsert(self, changes: DataFrame, **notes: Any) -> DataFrame:
         """Replace or add one row per key of ``changes``, all or nothing; returns them as stored."""
-        if not self.exists():
-            return self.replace(changes, **notes)
-        stored = self.store.write_table(self.name, changes, changes_only=True, **notes)
-        if len(self._versions()) > self.compact_after:
-            self.replace(self.read(), **notes)
+        previous = self.created(changes.schema)._current()
+        months = previous.notes["months"]
+        with self.store.publish(self.name, previous, months=months, **notes) as version:
+            stored = version.write_table(changes.select(*self._schema(previous).names))
+            upserts = version.notes["upserts"] = [*previous.notes["upserts"], self._relative(f"{version.path}/rows")]
+        self._last_written = version
+        if len(upserts) >= self.compact_after:
+            self._settle(self.read(self.months_of(self._scan(version, upserts))), months, notes)
         return stored
 
-    def read(self) -> DataFrame:
-        full, *upserts = [version.table() for version in self._versions()]
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all months or only of some ``months_of``."""
+        version = self._current()
+        folders = [folder for month, folder in version.notes["months"].items() if months is None or month in months]
+        settled, upserts = self._scan(version, folders), version.notes["upserts"]
         if not upserts:
-            return full
-        numbered = [rows.withColumn("_upsert", F.lit(number)) for number, rows in enumerate(upserts)]
+            return settled
+        numbered = [self._scan(version, [folder]).withColumn("_upsert", F.lit(n)) for n, folder in enumerate(upserts)]
         changes = reduce(DataFrame.unionByName, numbered)
-        latest = keep_last(changes, self.key, "_upsert") if len(upserts) > 1 else changes
-        return full.join(changes, self.key, "left_anti").unionByName(latest.drop("_upsert")).select(*full.columns)
+        changes = changes if months is None else changes.where(self._month().isin(list(months)))
+        latest = (keep_last(changes, self.key, "_upsert") if len(upserts) > 1 else changes).drop("_upsert")
+        return settled.join(changes, self.key, "left_anti").unionByName(latest).select(*settled.columns)
+
+    def months_of(self, rows: DataFrame) -> list[str]:
+        """The months in which ``rows`` lie; the calendar bounds their number."""
+        return [month for (month,) in rows.select(self._month()).distinct().collect()]
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with a key of ``rows``; if those are few, the table is scanned but not shuffled."""
-        return self.read().join(rows.select(*self.key), self.key, "left_semi")
-
-    def _versions(self) -> list[Version]:
-        """The latest full version and the upserts since, oldest first."""
-        versions = []
-        for version in self.store.history(self.name):
-            versions.append(version)
-            if not version.notes.get("changes_only"):
-                return versions[::-1]
-        raise MissingOutputError(f"no finished '{self.name}' in {self.store.root}")
+        """The stored rows with a key of ``rows``; if those are few, their months are scanned but not shuffled."""
+        return self.read(self.months_of(rows)).join(rows.select(*self.key), self.key, "left_semi")
+
+    def _settle(self, rows: DataFrame, months: dict[str, str], notes: dict[str, Any]) -> None:
+        """Commit a version without upserts in which ``rows`` take the place of their ``months``."""
+        with self.store.publish(self.name, self._last_written, upserts=[], **notes) as version:
+            folder = f"{version.path}/rows"
+            rows.withColumn(_MONTH, self._month()).write.partitionBy(_MONTH).parquet(folder)
+            parts = [name for name in self.store.files.names(folder) if name.startswith(_MONTH)]
+            written = {part.partition("=")[2]: self._relative(f"{folder}/{part}") for part in parts}
+            version.notes["months"], version.schemas["rows"] = months | written, rows.schema.jsonValue()
+        self._last_written = version
+
+    def _current(self) -> Version:
+        """A writer knows the latest version, so a long-running stream never lists the earlier ones."""
+        return self._last_written or self.store.latest(self.name)
+
+    def _month(self) -> Column:
+        return F.trunc(F.to_date(self.date), "month").cast("string") if self.date else F.lit("all")
+
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        spark, schema = self.store.spark, self._schema(version)
+        paths = [f"{self.store.root}/{folder}" for folder in folders]
+        return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
+
+    def _relative(self, path: str) -> str:
+        return path.removeprefix(f"{self.store.root}/")
+
+    @staticmethod
+    def _schema(version: Version) -> StructType:
+        return StructType.fromJson(version.schemas["rows"])

@@ -38,6 +38,10 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
     schemas: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def number(self) -> int:
+        return int(_VERSION.fullmatch(self.path.rpartition("/")[2])[1])
+
     def write_table(self, df: DataFrame, part: str = "rows") -> DataFrame:
         df.write.parquet(f"{self.path}/{part}")
         self.schemas[part] = df.schema.jsonValue()
@@ -65,9 +69,12 @@ class Store:
         self.files = Files(spark, self.root)
 
     @contextmanager
-    def publish(self, name: str, **notes: Any) -> Iterator[Version]:
-        """Open a new version; it replaces the current one if the block finishes."""
-        number = max((number for number, _ in self._folders(name)), default=0) + 1
+    def publish(self, name: str, after: Version | None = None, **notes: Any) -> Iterator[Version]:
+        """Open a new version; it replaces the current one if the block finishes.
+
+        A sole writer that names the current version in ``after`` is spared the listing of all.
+        """
+        number = 1 + (after.number if after else max((number for number, _ in self._folders(name)), default=0))
         version = Version(self.spark, self.files, f"{self.root}/{name}/v{number:06d}-{uuid.uuid4().hex[:8]}", notes)
         yield version
         marker = {"notes": version.notes, "schemas": version.schemas}

@@ -25,7 +25,7 @@ _ERROR_SCHEMA = "model_name string, target_date date, pair_count bigint, bias do
 
 
 def error_table(store: Store) -> KeyedTable:
-    return KeyedTable(store, "model_errors", _ERROR_KEY)
+    return KeyedTable(store, "model_errors", _ERROR_KEY, "target_date")
 
 
 def current_facts(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
@@ -60,13 +60,12 @@ def daily_errors(facts: DataFrame) -> DataFrame:
 
 def start_monitor(streams: Streams, fixes: DataFrame) -> list[StreamingQuery]:
     """Both upserts write whole values, so a batch that is repeated after a stop does no harm."""
-    facts = KeyedTable(streams.store, "monitored_facts", _FACT_KEY)
+    facts = KeyedTable(streams.store, "monitored_facts", _FACT_KEY, "target_date")
     errors = error_table(streams.store).created(_ERROR_SCHEMA)
 
     def apply(changed: DataFrame, _: int) -> None:
         stored = facts.upsert(changed.sortWithinPartitions("target_date"))
-        first, last = stored.agg(F.min("target_date"), F.max("target_date")).first()
-        recent = facts.read().where(F.col("target_date").between(F.lit(first), F.lit(last)))
+        recent = facts.read(facts.months_of(stored))
         one_row_per_date = stored.select("target_date").distinct()
         errors.upsert(daily_errors(recent.join(F.broadcast(one_row_per_date), "target_date", "left_semi")))
 

@@ -1,39 +1,52 @@
 """Reading landing folders as streams, and replaying stored tables through them."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from skyledger.sources.files import Files, data_files
 from skyledger.sources.schemas import TABLE_SCHEMAS
-from skyledger.sources.store import Store, Version
-from skyledger.sources.tables import nan_to_null
+from skyledger.sources.store import Store
+from skyledger.sources.tables import nan_to_null, table_path
 from skyledger.sources.workspace import Workspace
 
-DELIVERIES = 3
+REPLAY_BATCHES = 3
+FILES_PER_BATCH = 10_000
+
+
+class SourceChangedError(RuntimeError):
+    """Rows that a stream has already counted were rewritten or removed, which it cannot take back."""
+
+
+@dataclass(frozen=True)
+class Landing:
+    """A folder in which the Parquet files of one table land."""
+
+    folder: str
+    files_per_batch: int = FILES_PER_BATCH
 
 
 @dataclass(frozen=True)
 class Streams:
-    """Parquet files land in ``<landing_dir>/<table>``; results and progress are kept in ``store``.
+    """Each table has its entry in ``landings``; results and progress are kept in ``store``.
 
     Streams run until they have caught up, or for ever at the given ``interval`` (such as
     '1 minute'). Started again, they resume from their saved progress.
     """
 
     store: Store
-    landing_dir: str
+    landings: Mapping[str, Landing]
     interval: str | None = None
-    files_per_batch: int = 10_000
 
     def read(self, table: str) -> DataFrame:
-        reader = self.store.spark.readStream.schema(TABLE_SCHEMAS[table])
+        reader, landing = self.store.spark.readStream.schema(TABLE_SCHEMAS[table]), self.landings[table]
         # By default Spark would ignore a file that is a week older than the newest one.
-        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
-        return nan_to_null(reader.options(**options).parquet(f"{self.landing_dir}/{table}"))
+        options = {"maxFilesPerTrigger": landing.files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+        return nan_to_null(reader.options(**options).parquet(landing.folder))
 
     def append(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append to a Parquet table whose own log makes every batch count exactly once."""
@@ -73,33 +86,31 @@ def run_streams(
     landing_dir: str | None,
     interval: str | None,
 ) -> Streams:
-    """Run the streams over ``landing_dir`` or, without one, over a replay of the stored ``tables``.
+    """Run the streams over ``<landing_dir>/<table>`` or, without that folder, over the stored ``tables``.
 
-    A replay deals the named columns of each table, its id first, into deliveries regardless of
-    time, lands them one by one and restarts the streams for each. It backfills a new stream, and
-    picks up where it was if it is run again.
+    ``tables`` names the columns that are needed of each. Replaying them backfills a new stream,
+    and a later replay into the same outputs takes up just the files that were added since.
     """
-    if landing_dir:
-        streams = Streams(space.outputs, landing_dir, interval)
-        drain(start(streams))
-        return streams
-
-    store = space.outputs
-    streams, staged = Streams(store, f"{store.root}/{name}_landing"), f"{name}_deliveries"
-    staging = store.find(staged) or _stage_deliveries(space, staged, tables)
-    for number in range(DELIVERIES):
-        for table in tables:
-            store.files.make_folder(f"{streams.landing_dir}/{table}")
-            if store.files.exists(waiting := f"{staging.path}/{table}/delivery={number}"):
-                store.files.move(waiting, f"{streams.landing_dir}/{table}/delivery-{number}")
-        drain(start(streams))
+    landings = {
+        table: Landing(f"{landing_dir}/{table}") if landing_dir else _replay(space, f"{name}_{table}", table, columns)
+        for table, columns in tables.items()
+    }
+    streams = Streams(space.outputs, landings, interval)
+    drain(start(streams))
     return streams
 
 
-def _stage_deliveries(space: Workspace, name: str, tables: Mapping[str, Sequence[str]]) -> Version:
-    with space.outputs.publish(name) as staging:
-        for table, columns in tables.items():
-            delivery = F.pmod(F.xxhash64(columns[0]), F.lit(DELIVERIES))
-            dealt = space.source(table).select(*columns, delivery.alias("delivery"))
-            dealt.write.partitionBy("delivery").parquet(f"{staging.path}/{table}")
-    return staging
+def _replay(space: Workspace, name: str, table: str, columns: Sequence[str]) -> Landing:
+    """A table's own files, to be streamed where they lie. One that is a single file is first cut into several."""
+    path, store = table_path(space.data_dir, table), space.outputs
+    listing, earlier = data_files(space.spark, path), store.find(name)
+    if earlier and not earlier.table("files").subtract(listing).isEmpty():
+        raise SourceChangedError(f"files of {path} changed after they were streamed; replay into a new output folder")
+    in_place = Files(space.spark, path).is_folder(path)
+    with store.publish(name, **(earlier.notes if earlier else {"folder": path})) as record:
+        files = record.write_table(listing, "files")
+        if not in_place and not earlier:
+            record.notes["folder"] = f"{record.path}/rows"
+            space.source(table).select(*columns).repartition(REPLAY_BATCHES).write.parquet(record.notes["folder"])
+    per_batch = math.ceil(files.count() / REPLAY_BATCHES) if in_place else 1
+    return Landing(record.notes["folder"], min(max(per_batch, 1), FILES_PER_BATCH))

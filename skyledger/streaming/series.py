@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.columns import complete_rows
 from skyledger.operators.timeseries import DAY_KEY
-from skyledger.plans.preparation.cleaning import fix_countries
+from skyledger.plans.preparation.cleaning import totals_by_country
 from skyledger.plans.series.daily import DAILY_INPUTS, daily_series
 from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.schemas import TEMPERATURE
@@ -20,7 +20,7 @@ _RECENT_SCHEMA = "country string, latest_date date, temps array<double>, reading
 
 
 def daily_table(store: Store) -> KeyedTable:
-    return KeyedTable(store, "streamed_daily_series", DAY_KEY)
+    return KeyedTable(store, "streamed_daily_series", DAY_KEY, "obs_date")
 
 
 def recent_table(store: Store) -> KeyedTable:
@@ -29,21 +29,19 @@ def recent_table(store: Store) -> KeyedTable:
 
 def start_daily_series(streams: Streams, fixes: DataFrame) -> list[StreamingQuery]:
     """Upsert the days that each batch changes; they hold totals, so a repeated batch does no harm."""
-    days = daily_series(fix_countries(streams.read("observations"), fixes))
+    days = daily_series(streams.read("observations"), fixes)
     table = daily_table(streams.store).created(days.schema)
     return [streams.for_each_batch(table.name, days, lambda changed, _: table.upsert(changed))]
 
 
-def advance_recent(stored: DataFrame, readings: DataFrame) -> DataFrame:
+def advance_recent(stored: DataFrame, readings: DataFrame, fixes: DataFrame) -> DataFrame:
     """The new rows of the recent-history table for the countries in ``readings``.
 
     A country's latest date only moves forward, so a day that has left the window is never needed again.
     """
-    arrived = materialize(
-        complete_rows(readings, ["country", "last_updated", TEMPERATURE])
-        .groupBy("country", F.to_date("last_updated").alias("obs_date"))
-        .agg(F.sum(TEMPERATURE).alias("total"), F.count("*").alias("n"))
-    )
+    usable = complete_rows(readings, ["country", "last_updated", TEMPERATURE])
+    counted = usable.selectExpr("country", "to_date(last_updated) AS obs_date", f"{TEMPERATURE} AS total", "1L AS n")
+    arrived = materialize(totals_by_country(counted, fixes, ["obs_date"]))
     remembered = (
         stored.join(arrived.select("country").distinct(), "country", "left_semi")
         .selectExpr("country", "latest_date", "posexplode(arrays_zip(temps, readings)) AS (offset, day)")
@@ -73,7 +71,7 @@ def start_recent_history(streams: Streams, fixes: DataFrame) -> list[StreamingQu
 
     def apply(batch: DataFrame, number: int) -> None:
         if number > table.note("batch", -1):
-            table.upsert(advance_recent(table.read(), fix_countries(batch, fixes)), batch=number)
+            table.upsert(advance_recent(table.read(), batch, fixes), batch=number)
 
     readings = streams.read("observations").select("row_id", "country", "last_updated", TEMPERATURE)
     return [streams.for_each_batch(table.name, readings, apply)]

@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -56,7 +56,7 @@ def test_reports_keep_text_exactly(spark, store):
 
 def test_upserts_overlay_each_other_and_survive_compaction(spark, store):
     table, expected = KeyedTable(store, "pairs", ["key"], compact_after=3), {}
-    for step in range(6):
+    for step in range(8):
         changes = {step: step, step // 2: step, 0: step}
         table.upsert(local_table(spark, changes.items(), "key int, value int"), step=step)
         expected |= changes
@@ -65,6 +65,23 @@ def test_upserts_overlay_each_other_and_survive_compaction(spark, store):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
+def test_compaction_rewrites_only_the_months_that_changed(spark, store):
+    def days(values):
+        return local_table(spark, [(date(2025, *day), value) for day, value in values.items()], "day date, value int")
+
+    table = KeyedTable(store, "days", ["day"], date="day", compact_after=2)
+    before = set(table.replace(days({(1, 5): 1, (2, 5): 2, (2, 6): 3, (3, 5): 4})).inputFiles())
+    table.upsert(days({(2, 5): 20}))
+    assert rows_of(table.matching(days({(2, 5): 0, (3, 9): 0})), "value") == [(20,)]
+    table.upsert(days({(4, 1): 50}))
+
+    reopened = KeyedTable(store, "days", ["day"]).read()
+    assert rows_of(reopened.orderBy("day"), "value") == [(1,), (20,), (3,), (4,), (50,)]
+    kept, new = before & set(reopened.inputFiles()), set(reopened.inputFiles()) - before
+    assert {Path(file).parent.name[-10:-3] for file in kept} == {"2025-01", "2025-03"}
+    assert {Path(file).parent.name[-10:-3] for file in new} == {"2025-02", "2025-04"}
+
+
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 

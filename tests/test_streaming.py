@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skyledger.plans.series.daily import daily_country_series
 from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.store import Store
 from skyledger.streaming.monitor import stream_forecast_monitor
 from skyledger.streaming.readings import stream_feed_ingest
-from skyledger.streaming.runner import Streams, drain
+from skyledger.streaming.runner import Landing, SourceChangedError, Streams, drain
 from skyledger.streaming.series import stream_daily_series, stream_recent_history
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.tables import feed_line, made_up, write_made_up
 
 DAY_ONE = datetime(2025, 1, 1)
@@ -100,6 +101,26 @@ def test_replaying_a_table_twice_adds_nothing(spark, tmp_path):
     assert [stream_daily_series(spark, data_dir, tmp_path).first().readings for _ in range(2)] == [9, 9]
 
 
+def test_a_replay_takes_up_files_added_since_and_copies_none(spark, tmp_path):
+    data_dir, outputs = write_made_up(spark, tmp_path / "data", country_fixes=[]), tmp_path / "outputs"
+    (table := tmp_path / "data" / "observations.parquet").mkdir()
+    for numbers in ([0, 1, 2], [3]):
+        for n in numbers:
+            rows = [reading(1, float(n), row_id=n), reading(40 * n + 2, 5.0, row_id=10 + n)]
+            pq.write_table(made_up(spark, "observations", rows).toArrow(), table / f"{n}.parquet")
+        assert_same_rows(stream_daily_series(spark, data_dir, outputs), daily_country_series(spark, data_dir))
+    assert len(list(outputs.glob("progress/*/commits/[0-9]*"))) == 4
+    assert not list(outputs.glob("daily_observations/*/rows"))
+
+
+def test_a_replay_refuses_a_source_that_was_rewritten(spark, tmp_path):
+    data_dir = write_made_up(spark, tmp_path / "data", observations=[reading(1, 1.0)], country_fixes=[])
+    stream_daily_series(spark, data_dir, tmp_path)
+    write_made_up(spark, tmp_path / "data", observations=[reading(1, 1.0)] * 2)
+    with pytest.raises(SourceChangedError, match="new output folder"):
+        stream_daily_series(spark, data_dir, tmp_path)
+
+
 def test_a_file_from_long_ago_still_counts_when_it_lands(spark, deliver, tmp_path):
     deliver(stream_daily_series, observations=[reading(1, 10.0)])
     old_file = tmp_path / "landing" / "observations" / "old.parquet"
@@ -111,7 +132,7 @@ def test_a_file_from_long_ago_still_counts_when_it_lands(spark, deliver, tmp_pat
 def test_a_failing_stream_stops_the_endless_one_beside_it(spark, tmp_path):
     (folder := tmp_path / "observations").mkdir()
     write_made_up(spark, folder, observations=[reading(1, 10.0)])
-    streams = Streams(Store(spark, tmp_path / "outputs"), str(tmp_path), interval="1 second")
+    streams = Streams(Store(spark, tmp_path / "outputs"), {"observations": Landing(str(folder))}, interval="1 second")
     rows = streams.read("observations").select("row_id")
     queries = [streams.append("sound", rows), streams.append("failing", rows.where("assert_true(row_id < 0) IS NULL"))]
     with pytest.raises(StreamingQueryException):
