@@ -17,8 +17,28 @@ def pairwise_statistics(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
     """Per pair ``x``, ``y``: ``pair_count``, ``correlation`` and the line ``y = intercept + slope * x``.
 
     Each pair uses the rows in which both of its columns are present. The correlation is null if
-    either column is constant on them, the line if ``x`` is. Tasks get the moments of all pairs from
-    a few matrix products, far cheaper than one aggregate per pair, and Spark pools them.
+    either column is constant on them, the line if ``x`` is.
+    """
+    values = ", ".join(f"{place}, double({x}), double({y})" for place, (x, y) in enumerate(pairs))
+    moments = (
+        df.selectExpr(f"stack({len(pairs)}, {values}) AS (place, x, y)")
+        .where("x IS NOT NULL AND y IS NOT NULL")
+        .groupBy("place")
+        .agg(
+            F.expr("count(*) AS n"),
+            *[F.expr(f"avg({v}) AS mean_{v}") for v in "xy"],
+            *[F.expr(f"min({v}) < max({v}) AS varies_{v}") for v in "xy"],
+            *[F.expr(f"regr_s{moment}(y, x) AS {moment}") for moment in ("xx", "yy", "xy")],
+        )
+    )
+    names = {v: F.lit(list(side))[F.col("place")] for v, side in zip("xy", zip(*pairs))}
+    return _from_moments(moments.withColumns(names), pairs)
+
+
+def matrix_statistics(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``pairwise_statistics`` for the hundreds of pairs of a correlation matrix.
+
+    Tasks get the moments of all pairs from a few matrix products, and Spark pools them.
     """
     columns = sorted({name for pair in pairs for name in pair})
     partials = df.select(*columns).mapInArrow(
@@ -38,8 +58,12 @@ def pairwise_statistics(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
             *[F.expr(f"sum({u}{v} + n * drift_{u} * drift_{v}) AS {u}{v}") for u, v in ("xx", "yy", "xy")],
         )
     )
-    wanted = df.sparkSession.createDataFrame(pa.table(list(zip(*pairs)), names=["x", "y"]))
-    return wanted.join(pooled, ["x", "y"], "left").selectExpr(
+    return _from_moments(pooled, pairs)
+
+
+def _from_moments(moments: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    wanted = moments.sparkSession.createDataFrame(pa.table(list(zip(*pairs)), names=["x", "y"]))
+    return wanted.join(moments, ["x", "y"], "left").selectExpr(
         "x",
         "y",
         "coalesce(n, 0) AS pair_count",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import numeric_columns
-from skyledger.operators.correlation import pairwise_statistics
+from skyledger.operators.correlation import matrix_statistics, pairwise_statistics
 from skyledger.operators.ranking import top_ranked
 from skyledger.plans.preparation.cleaning import engineer
 from skyledger.sources.schemas import AIR_QUALITY_COLUMNS, NUMERIC_COLUMNS, TEMPERATURE
@@ -40,7 +40,7 @@ def temperature_correlations(spark: SparkSession, data_dir: str, *, per_end: int
 def redundant_feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the correlation matrix of the numeric columns and flag pairs that say the same."""
     pairs = list(combinations(sorted(NUMERIC_COLUMNS), 2))
-    return pairwise_statistics(read_table(spark, data_dir, "observations"), pairs).selectExpr(
+    return matrix_statistics(read_table(spark, data_dir, "observations"), pairs).selectExpr(
         "x AS column_1",
         "y AS column_2",
         "pair_count",

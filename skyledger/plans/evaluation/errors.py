@@ -1,14 +1,12 @@
 """How wrong the issued forecasts were: by model, day, zone and country, and in distribution."""
 
-from statistics import NormalDist
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import metrics
 from skyledger.functions.columns import EPSILON
 from skyledger.functions.geo import READING_ZONES
+from skyledger.functions.normal import normal_quantile
 from skyledger.operators.binning import equal_width_bins
 from skyledger.operators.joins import lookup
 from skyledger.operators.quantiles import quantile, value_distribution
@@ -74,11 +72,6 @@ def error_distribution(pairs: DataFrame) -> DataFrame:
 
 def normal_plot(pairs: DataFrame) -> DataFrame:
     """Each model's sorted errors against normal quantiles (Filliben's positions), with the fitted line."""
-
-    @F.pandas_udf("double")
-    def normal_quantile(position: pd.Series) -> pd.Series:
-        return position.map(NormalDist().inv_cdf)
-
     errors = pairs.select("model_name", "error", "forecast_id", "horizon")
     position = F.expr(
         """CASE WHEN preceding = total - 1 THEN pow(0.5D, 1 / total)
@@ -86,8 +79,8 @@ def normal_plot(pairs: DataFrame) -> DataFrame:
                 ELSE (preceding + 1 - 0.3175D) / (total + 0.365D) END"""
     )
     ranked = with_offsets(errors, ["error", "forecast_id", "horizon"], by=["model_name"])
-    placed = ranked.withColumns({"error_rank": F.col("preceding") + 1, "normal_quantile": normal_quantile(position)})
-    points = materialize(placed.select("model_name", "error_rank", "error", "normal_quantile"))
+    placed = ranked.withColumns({"error_rank": F.col("preceding") + 1, "position": position})
+    points = placed.select("model_name", "error_rank", "error", normal_quantile("position").alias("normal_quantile"))
     lines = points.groupBy("model_name").agg(
         F.regr_slope("error", "normal_quantile").alias("slope"),
         F.regr_intercept("error", "normal_quantile").alias("intercept"),

@@ -1,5 +1,6 @@
 import math
 from datetime import date, datetime
+from statistics import NormalDist
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from skyledger.functions import metrics
 from skyledger.functions.calendar import day_features, day_name, strict_date, time_features, utc_clock
 from skyledger.functions.columns import available, ordered_list, require_columns
 from skyledger.functions.geo import COUNTRY_ZONES, READING_ZONES, great_circle_km, hemisphere
+from skyledger.functions.normal import normal_quantile
 from skyledger.functions.text import fold, is_non_ascii, strip, title_case
 from skyledger.sources.tables import local_table, nan_to_null
 from tests.tables import ODD_CONDITIONS, ODD_NAMES
@@ -88,3 +90,10 @@ def test_missing_columns_are_all_named(spark):
     assert available(spark.range(1), ["other", "id"]) == ["id"]
     with pytest.raises(ValueError, match="missing columns: humidity, cloud"):
         require_columns(spark.range(1), ["humidity", "id", "cloud"])
+
+
+def test_the_normal_quantile_is_precise_into_the_far_tails(spark):
+    shares = [1e-300, 1e-15, 1e-11, 1e-4, 0.074, 0.075, 0.3, 0.5, 0.925, 0.93, 1 - 1e-13]
+    expected = [NormalDist().inv_cdf(share) for share in shares]
+    assert evaluate(spark, normal_quantile("x"), shares, "double") == pytest.approx(expected, rel=1e-14)
+    assert evaluate(spark, normal_quantile("x"), [0.0, 1.0, None], "double") == [None] * 3

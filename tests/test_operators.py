@@ -1,4 +1,4 @@
-"""The general operators against NumPy and pandas, both on their single-task and their distributed paths."""
+"""The general operators against NumPy and pandas, with and without broadcasts."""
 
 from collections import Counter
 from datetime import date, timedelta
@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.binning import equal_width_bins
-from skyledger.operators.correlation import pairwise_statistics
+from skyledger.operators.correlation import matrix_statistics, pairwise_statistics
 from skyledger.operators.dedupe import thin_copies
-from skyledger.operators.joins import lookup, range_join, salted_join
+from skyledger.operators.interpolation import interpolate
+from skyledger.operators.joins import lookup, range_join, salted_join, tiled_join
 from skyledger.operators.quantiles import column_medians, quantile, value_distribution
 from skyledger.operators.ranking import flag_highest, label_codes, mean_rank, number_rows
 from skyledger.operators.scaling import Scaler
@@ -30,6 +31,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.tables import ODD_NAMES
 
 SKEWED_KEY = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 = 0 THEN NULL ELSE id % 50 END AS key"
+INTERPOLATED = "id bigint, key string, time timestamp_ntz, number double, text string"
 
 
 def series(spark, values_by_country):
@@ -103,6 +105,14 @@ def test_salting_spreads_a_hot_key_over_the_tasks(large_spark):
     assert max(sizes.values()) < 0.4 * sizes.total()
 
 
+def test_tiles_spread_a_key_that_is_hot_on_both_sides_and_change_no_result(large_spark):
+    left, right = (large_spark.range(600).selectExpr(SKEWED_KEY, f"id AS {name}") for name in "ab")
+    joined = tiled_join(left, right, ["key"], ("a", "b"), rows_per_tile=20)
+    sizes = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert max(sizes.values()) < 0.4 * sizes.total()
+    assert_same_rows(joined, left.join(right, "key"))
+
+
 def test_a_lookup_broadcasts_only_a_small_dimension(spark):
     def hints(rows):
         joined = lookup(spark.range(9).selectExpr("id AS key", "id"), spark.range(rows).toDF("key"), ["key"], "id")
@@ -176,6 +186,30 @@ def test_windows_span_gaps_but_never_two_countries(spark):
         SlidingWindows(["value", "wind"], "value", 2, 1).cut(series(spark, {}))
 
 
+def test_windows_assembled_in_tasks_equal_those_cut_by_spark(spark):
+    shape = SlidingWindows(["value", "twice"], "value", input_days=5, target_days=2)
+    daily = series(spark, {"A": range(2500), "B": [7, 8], "C": range(7), "D": range(1030)})
+    daily = daily.withColumn("twice", 2 * F.col("value"))
+    cut = shape.cut(daily)
+    columns, steps = cut.columns, shape.steps(daily)
+    assembled = steps.mapInArrow(lambda days: (w.select(columns) for w in shape.assemble(days)), cut.schema)
+    assert_same_rows(assembled, cut)
+
+
+def test_interpolation_reaches_across_slices_that_hold_no_value(large_spark):
+    table = pd.DataFrame({"id": range(900), "key": ["a"] * 20 + ["hot"] * 850 + ["z"] * 30})
+    table["time"] = pd.Timestamp("2025-03-01") + pd.to_timedelta(table.id**2, "min")
+    table["number"] = np.sin(table.id).where(table.id.isin([5, 40, 41, 800, 850]))
+    table["text"] = table.id.astype(str).where(table.id % 400 == 100, None)
+    rows = local_table(large_spark, table.astype(object).where(table.notna(), None).to_numpy(), INTERPOLATED)
+    found = interpolate(rows, ["key"], "time", "id", ["number"], ["text"]).orderBy("id").toPandas()
+
+    by_key = table.set_index("time").groupby("key")
+    numbers = by_key.number.transform(lambda values: values.interpolate("time", limit_direction="both"))
+    np.testing.assert_allclose(found.number, numbers)
+    assert found.text.tolist() == [None] * 20 + ["100"] * 480 + ["500"] * 370 + [None] * 30
+
+
 @pytest.mark.parametrize("way", ["split_randomly", "split_in_order", "split_each_series"])
 def test_the_window_scaler_equals_one_fitted_on_the_cut_windows(spark, way):
     shape = SlidingWindows(["value"], "value", input_days=4, target_days=2)
@@ -198,14 +232,15 @@ def test_bins_of_one_value_and_of_none(spark):
     assert equal_width_bins(same.limit(0), "x", 2).collect() == []
 
 
-def test_pairwise_statistics_use_the_rows_that_each_pair_has(spark):
+@pytest.mark.parametrize("statistics", [pairwise_statistics, matrix_statistics])
+def test_pairwise_statistics_use_the_rows_that_each_pair_has(spark, statistics):
     random = np.random.default_rng(2)
     noise = random.normal(size=600)
     table = pd.DataFrame({"epoch": 1.7e9 + noise, "echo": 3 * noise + random.normal(size=600), "none": np.nan})
     table["step"] = np.where(noise > 0, 0.1, 0.7)
     table["warm"] = table.echo.where(noise > 0)
     rows = spark.createDataFrame(table).repartition(5)
-    found = {(row.x, row.y): row for row in pairwise_statistics(rows, list(combinations(table, 2))).collect()}
+    found = {(row.x, row.y): row for row in statistics(rows, list(combinations(table, 2))).collect()}
 
     assert len(found) == 10
     for x, y in [("epoch", "echo"), ("epoch", "warm"), ("echo", "step")]:

@@ -6,13 +6,20 @@ import pytest
 
 from skyledger import cli
 from skyledger.catalog import find_jobs
+from skyledger.plans.preparation.cleaning import tidy
+from skyledger.plans.series.daily import load_daily
 from skyledger.sources.store import Store
+from skyledger.sources.workspace import Workspace
 
 JOBS = find_jobs()
 
 
+def explained(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def plan_of(spark, name, data_dir):
-    return JOBS[name](spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    return explained(JOBS[name](spark, data_dir))
 
 
 def test_bounds_reach_the_parquet_reader(spark, small_dir):
@@ -41,6 +48,22 @@ def test_reissued_forecasts_are_reduced_before_they_are_shuffled(spark, small_di
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(spark, "forecast_actual_pairs", small_dir))
 
 
+def test_title_case_is_a_projection(large_spark, small_dir):
+    assert not re.search("Exchange|Join", explained(tidy(Workspace(large_spark, small_dir).source("observations"))))
+
+
+def test_days_are_reduced_before_their_names_are_repaired(large_spark, small_dir):
+    below_join = explained(load_daily(Workspace(large_spark, small_dir))).partition("SortMergeJoin")[2]
+    last_exchange = below_join.partition("FileScan")[0].rpartition("Exchange")[2]
+    assert "partial_sum" in last_exchange and "last_updated" in last_exchange
+
+
+@pytest.mark.parametrize("name", ["residual_qq_points", "temperature_correlations", "air_quality_weather_correlation"])
+def test_plain_statistics_need_no_python(spark, small_dir, name):
+    plan = plan_of(spark, name, small_dir)
+    assert re.search("SQRT", plan) and not re.search("Python|Arrow|Pandas", plan)
+
+
 def test_the_command_line_passes_options_and_saves_the_result(spark, small_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["temperature_histogram", "--data-dir", small_dir, "--output-dir", str(tmp_path), "--bins", "4"])
