@@ -5,14 +5,15 @@ from datetime import datetime, time
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from skyledger.functions.calendar import time_features
-from skyledger.models.trees import TreeModel, boosted_trees, lay_out
-from skyledger.plans.serving.backtests import backtest_summaries
+from skyledger.models.trees import Examples, TreeModel, boosted_trees, random_forest
+from skyledger.plans.serving.backtests import backtest_days, backtest_readings, backtest_summaries
 from skyledger.plans.serving.points import climatology_point_predictions
 from skyledger.plans.training import climatology, comparisons, temperature
 from skyledger.sources.schemas import NUMERIC_COLUMNS
-from skyledger.sources.store import Store
+from skyledger.sources.store import MissingOutputError, Store
 from skyledger.streaming.readings import stream_score_observations
 from tests.comparing import assert_same_rows, expected_frame, run_jobs
 from tests.tables import frame
@@ -40,6 +41,9 @@ def applied(spark, large_spark, awkward_nan_dir, small_dir, store, trained):
         ablation=lambda: temperature.feature_group_ablation(spark, small_dir, store.root),
         attributions=lambda: temperature.prediction_attributions(spark, small_dir, store.root),
         backtests=lambda: backtest_summaries(large_spark, awkward_nan_dir, store.root),
+        days=lambda: backtest_days(spark, awkward_nan_dir, store.root),
+        readings=lambda: backtest_readings(large_spark, awkward_nan_dir, store.root),
+        ranking=lambda: temperature.saved_model_feature_ranking(spark, small_dir, store.root),
         streamed=lambda: stream_score_observations(spark, awkward_nan_dir, store.root),
         climatology=lambda: climatology_point_predictions(large_spark, awkward_nan_dir, store.root),
     )
@@ -65,11 +69,73 @@ def ridge(x, y):
 def test_a_fit_does_not_depend_on_the_order_of_the_input(spark):
     def predictions(ids):
         rows = ids.selectExpr("id AS row_id", "hash(id) % 50 AS x", "id % 7 AS z", "sin(id) + id % 7 AS y")
-        return TreeModel.fit(boosted_trees(2, 3, share=0.5), lay_out(rows), ["x", "z"], "y").predict(rows)
+        return TreeModel.fit(boosted_trees(2, 3, share=0.5), Examples.lay_out(rows, ["x", "z"], "y")).predict(rows)
 
     assert_same_rows(predictions(spark.range(500)), predictions(spark.range(499, -1, -1).repartition(7)))
 
 
+def test_a_forest_grows_freely_and_alike_on_any_number_of_cores(spark, monkeypatch):
+    features = [f"hash(id, {n}) % 30 AS x{n}" for n in range(4)]
+    rows = spark.range(45_000).selectExpr("id AS row_id", *features, "x0 + x1 + x2 + x3 + sin(id) AS y")
+
+    def fitted(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forest = TreeModel.fit(random_forest(2, 15), Examples.lay_out(rows, ["x0", "x1", "x2", "x3"], "y"))
+        assert forest.ensemble.totalNumNodes > 2 * 2 * 2_000
+        return forest.predict(rows).toArrow(), comparisons.permutation_importance(forest, rows, "y")
+
+    (predictions, importances), (others, other_importances) = fitted(2), fitted(16)
+    assert_same_rows(predictions, others)
+    assert importances == pytest.approx(other_importances)
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (temperature.train_temperature_model, {(200, 8, 0.1, 0.8, "0.8")}),
+        (
+            climatology.climatology_model_leaderboard,
+            {(100, 15, None, 1, "auto"), (100, 5, 0.1, 1, "1.0"), (100, 6, 0.1, 1, "1.0")},
+        ),
+        (comparisons.kfold_model_comparison, {(100, 10, None, 1, "auto"), (100, 5, 0.1, 1, "1.0")}),
+        (comparisons.feature_importance_comparison, {(100, 10, None, 1, "auto"), (100, 6, 0.1, 1, "1.0")}),
+    ],
+)
+def test_the_default_trees_depths_and_rates(spark, small_dir, monkeypatch, job, expected):
+    asked = set()
+
+    def note_settings(estimator, _):
+        settings = {parameter.name: value for parameter, value in estimator.extractParamMap().items()}
+        assert (settings["minInstancesPerNode"], settings["minWeightFractionPerNode"]) == (1, 0)
+        others = map(settings.get, ["maxDepth", "stepSize", "subsamplingRate", "featureSubsetStrategy"])
+        asked.add((settings.get("maxIter") or settings["numTrees"], *others))
+        raise InterruptedError
+
+    monkeypatch.setattr(TreeModel, "fit", note_settings)
+    with pytest.raises(InterruptedError):
+        job(spark, small_dir)
+    assert asked == expected
+
+
+def test_the_saved_model_ranks_its_features(spark, applied, store, small_dir, tmp_path):
+    ranking, saved = applied["ranking"], store.latest(temperature.TEMPERATURE_MODEL).document("feature_importances")
+    assert ranking.feature_rank.tolist() == list(range(1, 16)) and set(ranking.total_features) == {22}
+    assert ranking.importance.tolist() == pytest.approx(list(saved.values())[:15], abs=5e-5)
+    assert ranking.feature[:5].str.contains("latitude").any()
+    with pytest.raises(MissingOutputError, match="temperature_model"):
+        temperature.saved_model_feature_ranking(spark, small_dir, tmp_path)
+
+
+def test_feature_ranks_keep_the_order_of_ties_and_go_by_the_first_category_that_fits(spark):
+    shares = {"uv_index": 0.1, "hemisphere_encoded": 0.1, "lon_cos": 0.33333, "air_quality_day": 0.46667, "cloud": 0.0}
+    assert [tuple(row) for row in temperature.rank_features(spark, shares, top=4).collect()] == [
+        (1, "air_quality_day", "Air Quality", 0.4667, 5),
+        (2, "lon_cos", "Temporal", 0.3333, 5),
+        (3, "uv_index", "Weather", 0.1, 5),
+        (4, "hemisphere", "Geographic", 0.1, 5),
+    ]
+
+
 def test_the_temperature_model_beats_a_flat_guess_and_records_its_errors(trained, small_dir, store):
     rows = trained["temperature"]
     test = rows.query("split == 'test'")
@@ -129,11 +195,28 @@ def test_backtests_summarise_exactly_the_selected_readings(applied, awkward_dir,
         ]
         assert found.country == first.country
         assert found.drop(["country", "climate_zone", "hemisphere"]).tolist() == pytest.approx(expected, nan_ok=True)
-    assert set(store.table("backtest_readings").toPandas().row_id) == set(selected.row_id)
+    assert sorted(store.table("backtest_scores").toPandas().row_id) == sorted(set(selected.row_id))
 
-    days = store.table("backtest_days").toPandas().set_index(["request_id", "obs_date"])
-    by_day = selected.groupby(["request_id", selected.last_updated.dt.date]).predicted.mean()
-    assert dict(days.predicted) == pytest.approx(dict(by_day))
+
+def test_backtest_days_average_the_selected_readings_of_each_date(applied, awkward_dir):
+    selected = expected_frame("backtest_selections", awkward_dir).merge(applied["streamed"], on="row_id")
+    by_day = selected.groupby(["request_id", selected.last_updated.dt.date])
+    expected = by_day.agg(records=("row_id", "size"), actual=("actual", "mean"), predicted=("predicted", "mean"))
+    days = applied["days"].set_index(["request_id", "obs_date"]).sort_index()
+    assert days.index.tolist() == expected.index.tolist()
+    np.testing.assert_allclose(days, expected)
+
+
+def test_each_request_gets_each_of_its_readings_once(applied, awkward_dir, store):
+    key = ["request_id", "row_id", "last_updated"]
+    expected = expected_frame("backtest_selections", awkward_dir).merge(applied["streamed"]).sort_values(key)
+    found = applied["readings"].sort_values(key)
+    assert found[key].to_numpy().tolist() == expected[key].to_numpy().tolist()
+    for name, rounding in {"actual": 0, "predicted": 0.0501, "abs_error": 0.00501}.items():
+        np.testing.assert_allclose(found[name], expected[name], atol=rounding)
+    request = found.request_id.mode()[0]
+    own = store.table("backtest_readings").where(f"request_id = {request}")
+    assert own.count() == (found.request_id == request).sum()
 
 
 def test_trees_lead_the_climatology_leaderboard(trained, small_dir):
