@@ -56,7 +56,9 @@ class IsolationForest:
         return cls(list(features), size, grown.sort_by("tree").drop_columns("tree").to_pylist())
 
     def score(self) -> Column:
-        """The anomaly score between 0 and 1; higher is more unusual."""
+        """The anomaly score between 0 and 1; higher is more unusual. A forest that saw no rows gives null."""
+        if not self.trees:
+            return F.lit(None).cast("double")
         height, width = _height(self.sample_size), len(self.features)
         trees = [{part: np.array(values) for part, values in tree.items()} for tree in self.trees]
         usual_total = len(trees) * max(_mean_path_length(self.sample_size), 1.0)

@@ -5,7 +5,13 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
-from skyledger.plans.analysis.anomalies import ANOMALY_MEASURES, isolation_forest_anomalies, screen_readings
+from skyledger.models.isolation import IsolationForest
+from skyledger.plans.analysis.anomalies import (
+    ANOMALY_MEASURES,
+    isolation_forest_anomalies,
+    screen_feed_anomalies,
+    screen_readings,
+)
 from skyledger.plans.analysis.distributions import approx_country_outliers
 from skyledger.plans.analysis.spatial import sample_observations
 from skyledger.plans.evaluation.errors import residual_qq_points
@@ -14,7 +20,7 @@ from skyledger.sources.schemas import NUMERIC_COLUMNS, SOURCE_COLUMNS
 from skyledger.sources.store import Store
 from skyledger.sources.tables import read_table
 from tests.comparing import assert_same_rows, expected_frame
-from tests.tables import frame, made_up
+from tests.tables import feed_line, frame, made_up, write_made_up
 
 
 def assert_close_in_rank(values, answer, p):
@@ -89,10 +95,18 @@ def test_the_isolation_forest_flags_spikes_and_scores_new_readings_alike(spark,
     assert found.score.between(0, 1).all()
     assert found.score[spikes].median() > found.score.quantile(0.8)
 
-    forest = Store(spark, tmp_path).latest("isolation_forest")
-    screened = screen_readings(read_table(spark, data_dir, "observations").repartition(3), forest)
-    assert_same_rows(screened.select("row_id", "score"), result.select("row_id", "score"))
+    store = Store(spark, tmp_path)
+    forest = IsolationForest.load(store.latest("isolation_forest"))
+    screened = screen_readings(read_table(spark, data_dir, "observations").repartition(3), forest, 0.5)
+    assert_same_rows(screened.select("row_id", "score").dropna(), result.select("row_id", "score"))
+
     storm = dict(zip(ANOMALY_MEASURES, [-40.0, 100, 940.0, 150.0, 80.0, 14.0]))
     calm = dict(zip(ANOMALY_MEASURES, [24.0, 60, 1014.0, 11.0, 0.0, 3.0]))
-    new = screen_readings(made_up(spark, "observations", [storm, calm]), forest)
-    assert [row.is_anomaly for row in new.collect()] == [True, False]
+    lines = [feed_line(**storm, moon_phase="New"), feed_line(**calm), feed_line(**storm | {"humidity": ""}), "junk"]
+    landed = write_made_up(spark, tmp_path / "landed", feed_lines=[{"raw_line": line} for line in lines])
+    for _ in range(2):
+        new = screen_feed_anomalies(spark, landed, tmp_path).orderBy("line_id").toPandas()
+        assert (new.is_anomaly.tolist(), new.score.isna().tolist()) == ([True, False, False], [False, False, True])
+        assert new.threshold.to_numpy() == pytest.approx(found.score.quantile(0.95))
+    assert [row.moon_phase for row in store.table("anomalous_feed_readings").collect()] == ["New"]
+    assert store.table("normal_feed_readings").count() == 2
