@@ -26,6 +26,12 @@ LONE_MODEL_MARGIN = 2.0
 FIXED_WEIGHTS = {"forest": 0.5, "boosted": 0.35, "ridge": 0.15}
 
 
+def zone_share() -> str:
+    """SQL for the first model's share of a two-model blend in the row's ``climate_zone``."""
+    shares = " ".join(f"WHEN '{zone}' THEN {share}D" for zone, share in BOOSTED_SHARE.items())
+    return f"CASE climate_zone {shares} ELSE 0.5D END"
+
+
 def _band(margin: str) -> list[str]:
     return [f"ensemble - {margin} AS lower_bound", f"ensemble + {margin} AS upper_bound"]
 
@@ -37,7 +43,6 @@ def blend_by_zone(forecasts: DataFrame) -> DataFrame:
         week = f"struct(latitude, slice(temps, 1, {FORECAST_DAYS}) AS temps)"
         return F.expr(f"max_by({week}, IF(model_name = '{model}', forecast_id, NULL)) AS {model}_run")
 
-    shares = " ".join(f"WHEN '{zone}' THEN {share}D" for zone, share in BOOSTED_SHARE.items())
     return (
         forecasts.where("country IS NOT NULL AND model_name IN ('boosted', 'transformer')")
         .groupBy("country", "start_date")
@@ -49,7 +54,7 @@ def blend_by_zone(forecasts: DataFrame) -> DataFrame:
             "climate_zone",
             "get(boosted_run.temps, horizon - 1) AS boosted",
             "get(transformer_run.temps, horizon - 1) AS transformer",
-            f"CASE climate_zone {shares} ELSE 0.5D END AS share",
+            f"{zone_share()} AS share",
             "coalesce(share * boosted + (1 - share) * transformer, boosted, transformer) AS ensemble",
         )
         .where("ensemble IS NOT NULL")

@@ -12,9 +12,14 @@ from skyledger.models.linear import LinearModel, standardised_moments
 from skyledger.operators.scaling import Scaler
 from skyledger.operators.splits import TRAIN_TEST, date_split, ordered_split
 from skyledger.operators.timeseries import DAY_KEY
-from skyledger.plans.series.countries import PLACE_FEATURES
-from skyledger.plans.series.daily import GLOBAL_LAG_FEATURES, HISTORY_FEATURES, load_coded_features
-from skyledger.plans.series.windows import load_placed_features
+from skyledger.plans.series.countries import PLACE_FEATURES, with_country_place
+from skyledger.plans.series.daily import (
+    GLOBAL_LAG_FEATURES,
+    HISTORY_FEATURES,
+    lag_features,
+    load_coded_features,
+    load_daily,
+)
 from skyledger.plans.training.reports import scores_by_split
 from skyledger.sources.schemas import TEMPERATURE
 from skyledger.sources.scratch import materialize
@@ -37,6 +42,11 @@ def fit_next_day(rows: DataFrame, features: Sequence[str]) -> LinearModel:
     return LinearModel.from_solution(scaler, moments.ridge(_PENALTY_PER_ROW * max(moments.rows, 1)))
 
 
+def location_training_days(daily: DataFrame) -> DataFrame:
+    """The days with lag and place features, the latest fifth of them in the 'test' ``split``."""
+    return ordered_split(materialize(with_country_place(lag_features(daily))), ["obs_date", "country"], TRAIN_TEST)
+
+
 def _train(bundle: Version, rows: DataFrame, features: Sequence[str], report_by: str) -> DataFrame:
     """Fit, save the model with its test errors overall and per ``report_by``, and predict all rows."""
     model = fit_next_day(rows, features)
@@ -62,6 +72,6 @@ def train_global_lag_model(spark: SparkSession, data_dir: str, output_dir: str |
 def train_location_lag_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the next-day model that knows places only by position and climate zone."""
     space = Workspace(spark, data_dir, output_dir)
-    days = ordered_split(materialize(load_placed_features(space)), ["obs_date", "country"], TRAIN_TEST)
+    days = location_training_days(load_daily(space))
     with space.publish_model(LOCATION_LAG_MODEL) as bundle:
         return _train(bundle, days, LOCATION_LAG_FEATURES, report_by="climate_zone")

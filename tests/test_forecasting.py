@@ -1,19 +1,23 @@
 """The shared forecasters: held-out accuracy, and that serving computes what training did."""
 
-from datetime import timedelta
+from dataclasses import replace
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from skyledger.models.forecasters import SequenceForecaster
+from skyledger.models.forecasters import HorizonForecaster, SequenceForecaster
 from skyledger.models.linear import LinearModel
 from skyledger.plans.series.daily import GLOBAL_LAG_FEATURES, MEASURES, lag_features
-from skyledger.plans.serving import points, recursive, scenarios
-from skyledger.plans.training import hybrid, next_day, sequences
+from skyledger.plans.series.windows import MULTIVARIATE_WINDOWS
+from skyledger.plans.serving import blended, points, recursive, scenarios
+from skyledger.plans.serving.requests import valid_requests, with_model_input
+from skyledger.plans.training import hybrid, next_day, promotion, sequences
 from skyledger.sources.store import MissingOutputError, Store
 from tests.comparing import expected_frame, expected_rows, run_jobs
-from tests.tables import frame
+from tests.tables import frame, made_up
 
 WINDOW = ["country", "window_start"]
 
@@ -41,6 +45,8 @@ def served(large_spark, data_dir, store, trained):
         what_if=lambda: scenarios.what_if_forecast(large_spark, data_dir, store.root),
         historical=lambda: scenarios.historical_comparison(large_spark, data_dir, store.root),
         points=lambda: points.point_forecast_responses(large_spark, data_dir, store.root),
+        blended=lambda: blended.per_horizon_ensemble_forecast(large_spark, data_dir, store.root),
+        retrained=lambda: promotion.retrain_and_promote(large_spark, data_dir, store.root),
         recursive=lambda: recursive.recursive_country_forecast(large_spark, data_dir, store.root),
     )
 
@@ -51,6 +57,11 @@ def actuals(data_dir):
     return dict(zip(zip(days.country, days.obs_date), days.temperature_celsius))
 
 
+def requests_for(spark, *changes):
+    plain = {"latitude": -45.0, "longitude": 9.0, "start_date": "2025-03-05"}
+    return valid_requests(made_up(spark, "forecast_requests", [plain | change for change in changes]))
+
+
 def errors_of(windows, split):
     chosen = windows[windows.split == split]
     return np.stack(chosen.predicted) - np.stack(chosen.targets)
@@ -99,6 +110,75 @@ def test_the_sequence_forecaster_beats_persistence_in_unseen_countries(trained,
     assert np.abs(errors_of(test, "test")).mean() < np.abs(np.stack(test.targets - test.last_temperature)).mean()
 
 
+def test_every_one_of_the_25_features_reaches_the_sequence_forecast(trained, store):
+    model = SequenceForecaster.load(store.latest(sequences.SEQUENCE_MODEL))
+    scaler = model.scalers["dynamic"]
+    assert scaler.features == MULTIVARIATE_WINDOWS.features and len(set(scaler.features)) == 25
+    windows = np.tile(scaler.center, (26, 30, 1))
+    windows[1:, -1] += np.diag(scaler.scale)
+    terms, _ = model.design(pa.record_batch({"inputs": windows.tolist()}))
+    usual, *changed = terms @ model.weights[1:, 0]
+    assert all(abs(forecast - usual) > 1e-9 for forecast in changed)
+
+
+def test_extreme_scenarios_get_forecasts_of_their_own(spark, trained, store):
+    weather = [{"precip_mm": 10.0}, {"precip_mm": 50.0}, {"wind_kph": 80.0}, {"wind_kph": 150.0}]
+    windows = with_model_input(requests_for(spark, *[{"scenario": stated} for stated in weather]))
+    model = replace(hybrid.SavedHybrid.load(store.latest(hybrid.HYBRID_MODEL)), fallback_country="Never resampled")
+    forecasts = model.predict(windows, ["request_id"], "request_id").collect()
+    assert len({round(row.predicted[0], 6) for row in forecasts}) == 4
+    assert {row.model_country for row in forecasts} == {"Never resampled"}
+
+
+def test_the_per_day_models_see_the_fortnight_before_the_request(spark, trained, store):
+    model = HorizonForecaster.load(store.latest(sequences.HORIZON_MODELS))
+    inputs = blended.with_horizon_input(requests_for(spark, {"history": [{"humidity": 77.0}]}), model).first().inputs
+    for step, day, humidity in ((inputs[0], date(2025, 2, 19), 50), (inputs[13], date(2025, 3, 4), 77)):
+        angles = 2 * np.pi * np.array([day.month / 12, day.timetuple().tm_yday / 365, 0])
+        weather = [humidity, 1013, 10, 50, 0, 5, 10, 15, 180, 50, 15, 20, 500, 10]
+        cycles = np.column_stack([np.sin(angles), np.cos(angles)]).ravel()
+        assert step == pytest.approx([-45, 9, 45, 0.5, 0, *weather, *cycles])
+
+
+def test_the_blend_weighs_the_what_if_forecast_by_zone(served):
+    days = served["blended"].merge(served["what_if"], on=["request_id", "day_index", "forecast_date", "climate_zone"])
+    assert len(days) == len(served["blended"]) == len(served["what_if"])
+    share = days.climate_zone.map({"Tropical": 0.6, "Polar": 0.6, "Temperate": 0.4}).fillna(0.5)
+    blend, margin = share * days.per_horizon + (1 - share) * days.hybrid, (days.per_horizon - days.hybrid).abs() / 2
+    found = days[["temperature_y", "temperature_x", "lower_bound", "upper_bound"]].T
+    np.testing.assert_allclose(found, [days.hybrid, blend, blend - margin, blend + margin], atol=0.0501)
+    by_zone = days.groupby("climate_zone").per_horizon.mean()
+    assert by_zone["Tropical"] > max(by_zone["Subarctic"], by_zone["Polar"])
+
+
+def test_a_candidate_is_tested_on_the_latest_days_old_and_new(served, trained):
+    rows = served["retrained"]
+    errors = [(rows[model] - rows.actual).abs().mean() for model in ("production", "candidate")]
+    ((*recorded, verdict),) = rows[["production_mae", "candidate_mae", "verdict"]].drop_duplicates().to_numpy()
+    assert recorded == pytest.approx(errors) and verdict == promotion.verdict(*errors) != "promote"
+    assert rows.obs_date.max() > trained["by_location"].obs_date.max()
+    before = trained["by_location"].query("split == 'test'")
+    assert max(errors) < 1.3 * (before.predicted - before.actual).abs().mean()
+
+
+@pytest.mark.parametrize(
+    ("candidate", "verdict"),
+    [(7.9, "promote"), (8.0, "minor_improvement"), (10.0, "no_improvement"), (None, "no_improvement")],
+)
+def test_promotion_takes_an_error_over_a_fifth_lower(candidate, verdict):
+    assert promotion.verdict(10.0, candidate) == verdict
+
+
+def test_only_a_promotion_replaces_the_production_model(spark, trained, store, small_dir, tmp_path):
+    sound, own = LinearModel.load(store.latest(next_day.LOCATION_LAG_MODEL)), Store(spark, tmp_path)
+    with own.publish(next_day.LOCATION_LAG_MODEL) as bundle:
+        replace(sound, weights=[0.0] * len(sound.weights)).save(bundle)
+    verdicts = [promotion.retrain_and_promote(spark, small_dir, tmp_path).first().verdict for _ in range(2)]
+    assert verdicts == ["promote", "no_improvement"]
+    released, first_copy = map(LinearModel.load, own.history(promotion.PRODUCTION_MODEL))
+    assert any(released.weights) and not any(first_copy.weights)
+
+
 def test_the_per_horizon_models_use_an_ordered_split(trained):
     windows = trained["horizon"].sort_values(WINDOW)
     train, validation = 7 * len(windows) // 10, 3 * len(windows) // 20
