@@ -32,6 +32,18 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in df.select(*columns or ["*"]).collect()]
 
 
+def rounded(df: DataFrame, *columns: str) -> list[tuple]:
+    """Like ``rows_of``, but sorted and with numbers at any depth to six decimals, for comparing with literals."""
+
+    def plain(value: object) -> object:
+        if isinstance(value, tuple | list):
+            return (tuple if isinstance(value, tuple) else list)(map(plain, value))
+        return round(value, 6) if isinstance(value, float) else value
+
+    chosen = df.select(*columns or ["*"])
+    return [plain(row) for row in chosen.coalesce(1).sortWithinPartitions(*chosen.columns).collect()]
+
+
 def run_jobs(**jobs: Callable[[], DataFrame]) -> dict[str, pd.DataFrame]:
     """The results of several jobs, run side by side."""
     with ThreadPoolExecutor(len(jobs)) as pool:
