@@ -4,18 +4,28 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from skyledger import plans, streaming
 
+Job = Callable[..., DataFrame]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if takes_data and function.__module__ == module.__name__ and not name.startswith("_"):
+            jobs[name] = function
+    return jobs
+
+
+def find_jobs() -> dict[str, Job]:
+    """All weather jobs."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_data and function.__module__ == found.name and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_of(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))

@@ -3,19 +3,19 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from skyledger.catalog import find_jobs
+from skyledger.catalog import Job, find_jobs
 from skyledger.session import build_session
 from skyledger.sources.store import Store
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword parameters."""
-    parser = argparse.ArgumentParser(prog="skyledger", description="Weather analytics and forecasting on Spark.")
+    parser = argparse.ArgumentParser(prog="skyledger", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
@@ -36,11 +36,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job, save its result as ``results/<job>`` in the output folder and show the first rows."""
-    options: dict[str, Any] = vars(build_parser().parse_args(arguments))
+    jobs = jobs or find_jobs()
+    options: dict[str, Any] = vars(build_parser(jobs).parse_args(arguments))
     name, output_dir = options.pop("job"), options.pop("output_dir")
-    job, spark = find_jobs()[name], build_session()
+    job, spark = jobs[name], build_session()
     saves_outputs = "output_dir" in inspect.signature(job).parameters
     result = job(spark, output_dir=output_dir, **options) if saves_outputs else job(spark, **options)
     if output_dir:

@@ -72,4 +72,4 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, small_dir,
 
 
 def test_the_help_lists_every_job():
-    assert all(name in cli.build_parser().format_help() for name in ("run_training_stages", "stream_feed_ingest"))
+    assert all(name in cli.build_parser(JOBS).format_help() for name in ("run_training_stages", "stream_feed_ingest"))
