@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.alignment import MATCH, align
 from skyledger.llm.documents import KEY, key_columns, unpack_row, whole_row
-from skyledger.llm.text import Words, chunks, ngram_hashes, per_worker, ranges, text_function, word_folder
-from skyledger.operators.batches import sum_over_partitions
+from skyledger.llm.text import Words, chunks, ngram_hashes, ranges, text_function, word_folder
+from skyledger.operators.batches import per_worker, sum_over_partitions
 from skyledger.sources.scratch import materialize
 
 BLOCK_BYTES = 8 * 2**20

@@ -98,7 +98,8 @@ def source_mixture(
     """List the documents of the standard mixture, once for each epoch that uses them."""
     docs = read_documents(spark, data_dir)
     mixture = mix_sources(docs, recipe.mixture_levels(), corpus_share=corpus_share, max_epochs=max_epochs)
-    return mixture.select("doc_id", "epoch", recipe.domain().alias("domain"), "lang", "source", "n_tokens", "leaf_budget")
+    leaf = [recipe.domain().alias("domain"), "lang", "source"]
+    return mixture.select("doc_id", "epoch", *leaf, "n_tokens", "leaf_budget")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +117,7 @@ def token_shards(
 
 
 def export_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write ``docs`` with the standard tokenizer; ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` as read back."""
+    """Write ``docs`` as shards; returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` as read back."""
     folder = output_dir or scratch_path(docs.sparkSession, "outputs")
     write_tokens(docs, folder, read_tokenizer(recipe.OUTPUT_TOKENIZER, tokenizer_dir), recipe.END_ID)
     stored = read_tokens(docs.sparkSession, folder)

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.documents import key_columns, unpack_row, whole_row
-from skyledger.llm.text import byte_strings, per_worker, ranges, text_function, word_folder
+from skyledger.llm.text import byte_strings, ranges, text_function, word_folder
+from skyledger.operators.batches import per_worker
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000

@@ -118,6 +118,7 @@ def _build_cascade() -> list[_Transducer]:
     # One range stands for all higher planes, since listing their characters would slow every comparison.
     odd_glyph = f"[{''.join(glyph for glyph in glyphs if ord(glyph) <= 0xFFFF)}\U00010000-\U0010ffff]"
     digit = f"(?:{'|'.join(_DIGITS)})"
+    spelled_number = rf"(?<![^\W\d]){digit}(?:[ -]?{digit})*(?![^\W\d])"
     bracketed = r"[\[({<] ?(at|dot|dash|@|\.) ?[\])}>]"
     label = r"[a-z0-9-]{1,63}"
 
@@ -130,7 +131,7 @@ def _build_cascade() -> list[_Transducer]:
     return [
         _Transducer(odd_glyph, re.compile(odd_glyph), lambda match: glyphs.get(match[0], match[0])),
         transducer("&#", r"&#0{0,3}(4[3-9]|[5-9][0-9]|1[01][0-9]|12[0-2]);", lambda match: chr(int(match[1]))),
-        transducer(rf"(^|[^a-z]){digit}+([^a-z]|$)", rf"(?<![^\W\d]){digit}(?:[ -]?{digit})*(?![^\W\d])", _spelled_digits),
+        transducer(rf"(^|[^a-z]){digit}+([^a-z]|$)", spelled_number, _spelled_digits),
         transducer(rf"{bracketed}|_(at|dot)_", rf" {{0,3}}{bracketed} {{0,3}}|_(at|dot)_", symbol),
         # A bare "at" is an ordinary word, unless the words around it show that it stands in an address.
         transducer(rf" at {label}(\.\w| dot )", rf" at (?={label}(?:\.{label}){{0,8}}( dot |\.)\w)", _bare_at),

@@ -18,17 +18,8 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.documents import KEY, id_of_rank, key_columns
 from skyledger.llm.fm_index import FMIndex
-from skyledger.llm.text import (
-    Words,
-    is_whitespace,
-    mix,
-    ngram_hashes,
-    offsets_of,
-    per_worker,
-    ranges,
-    text_function,
-    utf8_bytes,
-)
+from skyledger.llm.text import Words, is_whitespace, mix, ngram_hashes, offsets_of, ranges, text_function, utf8_bytes
+from skyledger.operators.batches import per_worker
 from skyledger.operators.joins import lookup
 from skyledger.sources.scratch import materialize
 
@@ -59,7 +50,8 @@ def remove_repeated_passages(
     intervals = _search_shards(texts, passages, window_words, shard_words)
 
     repeats = lookup(places, intervals, _PASSAGE, "doc_rank", "inner").where("(doc_rank = first) = for_first")
-    spans = repeats.groupBy(*KEY).agg(F.expr("collect_set(struct(start + begin AS start, start + end AS end)) AS spans"))
+    span = F.expr("struct(start + begin AS start, start + end AS end)")
+    spans = repeats.groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
     removal = text_function(_remove_words, _REMOVAL_TYPE)("text", "spans")
     cleaned = texts.join(spans, KEY, "left").select("doc_rank", removal.alias("removal"))
     return cleaned.select(id_of_rank("doc_rank").alias("doc_id"), "removal.*")

@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from skyledger.llm.pretokens import PieceEncoder, Pieces, PieceTable
-from skyledger.llm.text import SPACE, CharacterClasses, chunks, offsets_of, per_worker, text_function, utf8_bytes
+from skyledger.llm.text import SPACE, CharacterClasses, chunks, offsets_of, text_function, utf8_bytes
+from skyledger.operators.batches import per_worker
 
 _LETTER, _NUMBER, _OTHER, _WHITESPACE = range(4)
 _SAMPLING_TASKS = 4

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.documents import KEY, id_of_rank, key_columns
 from skyledger.llm.simple8b import decode_ids, encode_ids
-from skyledger.llm.text import chunks, offsets_of, per_worker, ranges, slices_by_size
+from skyledger.llm.text import chunks, offsets_of, ranges, slices_by_size
 from skyledger.llm.token_ids import CachedTokenizer
+from skyledger.operators.batches import per_worker
 from skyledger.operators.ranking import with_offsets
 from skyledger.sources.sizing import shuffle_partitions
 from skyledger.sources.store import Store

@@ -48,7 +48,7 @@ def test_edited_copies_are_found_and_scored(spark, block_bytes):
         ITEM[7:20],
     ]
     clean = [ITEM[7:19], ITEM[::-1], ["yes", "indeed"]]
-    items = [(1, " ".join(ITEM)), (1, " ".join(ITEM)), (2, prose("unused", 60)), (3, "Yes, indeed."), (4, None), (5, "")]
+    items = [(1, " ".join(ITEM))] * 2 + [(2, prose("unused", 60)), (3, "Yes, indeed."), (4, None), (5, "")]
     texts = [*map(planted, copies + clean), None, ""]
     found = matches(spark, texts, items, block_bytes=block_bytes)
     scores = [alignment_score(ITEM, re.findall(r"\w+", text.lower())) for text in texts[: len(copies)]]
@@ -64,7 +64,7 @@ def test_an_item_of_common_words_is_found_in_a_flood_of_copies(large_spark):
 
 def test_a_shared_template_alone_is_no_copy_though_every_item_stays_findable(spark):
     template = prose("template", 20)
-    items = [*((n, f"{template} q{n} {prose(n, 20, 'de')}") for n in range(30)), *((n, " ".join(ITEM)) for n in range(30, 60))]
+    items = [(n, f"{template} q{n} {prose(n, 20, 'de')}" if n < 30 else " ".join(ITEM)) for n in range(60)]
     only_template, one_item, duplicated = matches(spark, [template, items[4][1], planted(ITEM)], items)
     assert only_template == [] and [match.item_id for match in one_item] == [4]
     assert [match.item_id for match in duplicated] == list(range(30, 60))

@@ -66,7 +66,8 @@ def test_repetitive_texts_with_odd_rows(large_spark, window):
 
 def test_a_window_must_be_complete(spark):
     passage = [f"w{n}" for n in range(120)]
-    excerpts = [passage, passage[:49], passage[10:60], passage[:55] + ["x"] + passage[56:], passage[:49] + passage[50:99]]
+    excerpts = [passage, passage[:49], passage[10:60], [*passage[:55], "x", *passage[56:]]]
+    excerpts.append(passage[:49] + passage[50:99])
     rows = [(n, f"{prose(n, 70)} ({n} {' '.join(excerpt)} {n}) {prose(-n, 30)}") for n, excerpt in enumerate(excerpts)]
     found = remove_repeated_passages(documents(spark, rows)).select("doc_id", "n_removed")
     assert tuples(found) == [(0, 0), (1, 0), (2, 50), (3, 119), (4, 0)]
@@ -74,7 +75,8 @@ def test_a_window_must_be_complete(spark):
 
 def test_a_phrase_in_ever_new_surroundings_overloads_no_shard(spark):
     chance = random.Random(2)
-    rows = [(n, f"{prose(chance.randrange(40), 6)} {prose(0, 10)} {prose(chance.randrange(40), 6)}") for n in range(600)]
+    surroundings = [prose(n, 6) for n in range(40)]
+    rows = [(n, f"{chance.choice(surroundings)} {prose(0, 10)} {chance.choice(surroundings)}") for n in range(600)]
     _, passages = substring_dedup._shared_passages(documents(spark, rows).select(*key_columns(), "text"), 12, 400)
     assert passages.groupBy("anchor").sum("length").where("`sum(length)` > 400").isEmpty()
     assert_equals_brute_force(spark, rows, 12, shard_words=400)

@@ -21,7 +21,7 @@ from tests.llm.corpus import documents, in_order, prose, tuples
 
 # Fragments of deliberately garbled text, made up to meet every rule of the tokenizers.
 FRAGMENTS = [
-    *"ab AZ  ..,,''!7\n\n\t\r\x0b\x1c\x00\x85\xa0 　́​éßΣİ²٣中😀\U00011f04",
+    *"ab AZ  ..,,''!7\n\n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000\u0301\u200béßΣİ²٣中😀\U00011f04",
     *["'s", "'ll", "'re", "the", "word" * 9, "<|endoftext|>", "<|startoftext|>", "<|", "<|ENDOFTEXT|>"],
 ]
 
@@ -40,7 +40,8 @@ def library_ids(definition, texts):
 def test_counts_equal_the_librarys_whatever_the_tables_hold(spark, byte_tokenizer, sizes):
     texts = [*garbled(8000), None, "x" * 5000, " " * 300, prose(1, 200_000, "ru"), *garbled(500)]
     counted = count_tokens(documents(spark, list(enumerate(texts))), byte_tokenizer, **sizes).orderBy("doc_id")
-    assert [row[0] for row in counted.select("n_tokens").collect()] == list(map(len, library_ids(byte_tokenizer, texts)))
+    expected = list(map(len, library_ids(byte_tokenizer, texts)))
+    assert [row.n_tokens for row in counted.select("n_tokens").collect()] == expected
 
 
 def test_the_counting_job_is_exact_and_shuffles_nothing(spark, small_dir, byte_tokenizer):
