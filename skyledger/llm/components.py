@@ -17,16 +17,16 @@ LINKS_PER_TASK = 500_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """From two bigint columns of linked nodes to ``node`` and ``root``, the smallest node it reaches.
 
-    Roots themselves get no row. Before each pair of star steps, every task replaces its own links,
-    ``links_per_task`` at a time, by stars. No step gathers the neighbours of a node, and each one is
-    written to the shared scratch folder.
+    Roots themselves get no row. Before each pair of star steps the links are dealt out evenly,
+    about ``links_per_task`` to a task, which replaces them by stars. No step gathers the neighbours
+    of a node, and each one is written to the shared scratch folder.
     """
     links = materialize(_downward(links))
     while True:
         tasks = math.ceil(links.count() / links_per_task)
         if not tasks:
             return links
-        stars = links.repartition(tasks).mapInArrow(lambda rows: _local_stars(rows, links_per_task), links.schema)
+        stars = links.repartition(tasks).mapInArrow(_local_stars, links.schema)
         links = materialize(stars.distinct())
         if _only_stars(links):
             return links
@@ -61,14 +61,9 @@ def _only_stars(links: DataFrame) -> bool:
     return roles.groupBy("node").agg(F.expr("sum(has_root) + max(is_root) AS roles")).where("roles > 1").isEmpty()
 
 
-def _local_stars(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if sum(map(len, held)) >= limit:
-            yield _stars(pa.concat_batches(held))
-            held = []
-        held.append(batch)
-    if held:
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The result does not depend on the order of the links, so a retried task gives the same."""
+    if held := list(batches):
         yield _stars(pa.concat_batches(held))
 
 
