@@ -20,6 +20,8 @@ MAX_LANGUAGES = 1_000
 
 _LEVEL = 6
 _BLOCK_BYTES = 2048
+# Zstandard stores a block raw unless it gains enough, so a few words would tie. This makes every block gain.
+_PADDING = b" " * 64
 _WORD_CATEGORIES = "LM"
 _LETTER = r"\p{L}"
 _PREDICTION_TYPE = "struct<lang_pred: string, score: double, rejected: boolean>"
@@ -115,7 +117,7 @@ class _Classifier:
         text = np.repeat(np.arange(len(texts)), counts)
         starts = offsets[text] + _BLOCK_BYTES * ranges(0, counts)
         blocks = list(byte_strings(data, starts, np.minimum(starts + _BLOCK_BYTES, offsets[text + 1])))
-        sizes = [[len(compressor.compress(block)) for block in blocks] for compressor in self._compressors]
+        sizes = [[len(compressor.compress(block + _PADDING)) for block in blocks] for compressor in self._compressors]
         return np.column_stack([np.bincount(text, per_block, len(texts)) for per_block in sizes]).astype(float)
 
 
