@@ -8,12 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.documents import key_columns, unpack_row, whole_row
+from skyledger.llm.documents import unpack_row, whole_row
 from skyledger.llm.text import byte_strings, ranges, text_function, word_folder
 from skyledger.operators.batches import per_worker
+from skyledger.operators.dedupe import top_per_group
+from skyledger.sources.tables import local_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -47,22 +49,24 @@ class LanguageModel:
         Rows with a null ``lang`` or without a letter teach nothing. The model holds at most
         ``MAX_LANGUAGES`` dictionaries of ``dictionary_bytes``; more languages are an error.
         """
-        rank, text_hash = key_columns()
         usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        drawn = usable.select("lang", "text", F.xxhash64(rank, text_hash).alias("draw"))
-        # Spark cuts each group down to the limit in every task before it shuffles.
-        place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        sample = drawn.withColumn("place", place).where(F.col("place") <= sample_rows)
+        sizes = usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+        if len(sizes) > MAX_LANGUAGES:
+            raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+
+        # Only draws low enough to stand a chance are shuffled: a few samples' worth, however large the language.
+        draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**53)) / 2**53
+        drawn = usable.select("lang", "text", draw.alias("draw"))
+        sized = drawn.join(F.broadcast(local_table(labelled.sparkSession, sizes, "lang string, size bigint")), "lang")
+        contenders = sized.where(F.col("draw") * F.col("size") < 2 * sample_rows + 64)
+        sample = top_per_group(contenders, ["lang"], ["draw"], sample_rows, "place")
 
         def build(rows: pa.Table) -> pa.Table:
             content = _dictionary(rows["text"].to_pylist(), dictionary_bytes)
             return pa.table({"lang": rows["lang"][:1], "content": [content]})
 
         built = sample.groupBy("lang").applyInArrow(build, "lang string, content binary")
-        dictionaries = dict(built.orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
-        if len(dictionaries) > MAX_LANGUAGES:
-            raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-        return cls(dictionaries)
+        return cls(dict(built.collect()))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, ``score`` (0 to 1) and ``rejected``, judged from the whole ``text`` alone.
