@@ -28,7 +28,9 @@ def title_case(text: Column | str) -> Column:
         initial = F.substring(word, 1, 1)
         return F.concat(F.upper(initial), F.substr(F.lower(word), F.length(F.lower(initial)) + 1))
 
-    return F.array_join(F.transform(F.split(text, f"(?<!{_CASED})(?={_CASED})"), capitalise), "")
+    by_runs = F.array_join(F.transform(F.split(text, f"(?<!{_CASED})(?={_CASED})"), capitalise), "")
+    # On plain words the two agree, and ``initcap`` is several times faster.
+    return F.when(as_column(text).rlike(r"^[A-Za-z ]*+\z"), F.initcap(text)).otherwise(by_runs)
 
 
 def is_non_ascii(text: Column | str) -> Column:

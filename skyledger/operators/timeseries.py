@@ -18,6 +18,7 @@ from skyledger.operators.batches import to_lists, to_tensor
 from skyledger.operators.ranking import with_offsets
 from skyledger.operators.scaling import Scaler
 from skyledger.operators.splits import SEED, positional_split, random_split
+from skyledger.sources.scratch import materialize
 from skyledger.sources.sizing import spread
 
 DAY_KEY = ["country", "obs_date"]
@@ -119,11 +120,15 @@ class SlidingWindows:
         return daily.withColumn("split", F.when(starts_window, random_split(DAY_KEY, shares, seed)))
 
     def split_in_order(self, daily: DataFrame, shares: Mapping[str, int]) -> DataFrame:
-        """Add ``split`` by country, then date, so that later splits hold mostly unseen countries."""
-        counts = daily.groupBy("country").agg((F.count("*") - (self.length - 1)).alias("windows"))
-        offsets = with_offsets(counts.where("windows > 0"), ["country"], weight="windows")
+        """Add ``split`` by country, then date, so that later splits hold mostly unseen countries.
+
+        The days are stored once with their positions, so the result is cheap to read again.
+        """
+        days = materialize(with_row_position(daily))
+        counts = days.where("row_position = 0").selectExpr("country", f"series_length - {self.length - 1} AS windows")
+        offsets = materialize(with_offsets(counts.where("windows > 0"), ["country"], weight="windows"))
         split = F.when(F.expr("row_position < windows"), positional_split("preceding + row_position", "total", shares))
-        return with_row_position(daily).join(offsets, "country").select(*daily.columns, split.alias("split"))
+        return days.join(offsets, "country").select(*daily.columns, split.alias("split"))
 
     def split_each_series(self, daily: DataFrame, shares: Mapping[str, int]) -> DataFrame:
         """Add ``split`` by date within every country, so that later splits hold later days."""

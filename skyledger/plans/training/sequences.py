@@ -16,7 +16,6 @@ from skyledger.plans.series.windows import (
 )
 from skyledger.plans.training.reports import window_scores
 from skyledger.sources.schemas import TEMPERATURE
-from skyledger.sources.scratch import materialize
 from skyledger.sources.workspace import Workspace
 
 SEQUENCE_MODEL = "sequence_forecaster"
@@ -63,8 +62,7 @@ def _publish(space: Workspace, name: str, forecaster: WindowForecaster, forecast
 def train_sequence_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the model that forecasts any point from its last 30 days of weather."""
     space, shape = Workspace(spark, data_dir, output_dir), MULTIVARIATE_WINDOWS
-    placed = materialize(load_placed_features(space).select(*DAY_KEY, *shape.features))
-    days = materialize(shape.split_in_order(placed, TRAIN_TEST))
+    days = shape.split_in_order(load_placed_features(space).select(*DAY_KEY, *shape.features), TRAIN_TEST)
     forecaster = fit_on_days(SequenceForecaster, shape, days)
     last = F.lead(TEMPERATURE, shape.input_days - 1).over(in_date_order()).alias("last_temperature")
     result = ["country", "window_start", "split", "last_temperature", "targets"]
@@ -78,7 +76,7 @@ def train_per_horizon_models(spark: SparkSession, data_dir: str, output_dir: str
     resampled = load_resampled(space, shape)
     long_enough = resampled.groupBy("country").count().where(f"count > {shape.length}")
     usable = resampled.join(long_enough, "country", "left_semi").select(*DAY_KEY, *shape.features, shape.target)
-    days = materialize(shape.split_in_order(usable, TRAIN_VALIDATION_TEST))
+    days = shape.split_in_order(usable, TRAIN_VALIDATION_TEST)
     forecaster = fit_on_days(HorizonForecaster, shape, days)
     result = ["country", "window_start", "split", "targets"]
     forecasts = forecaster.predict(shape.steps(days, ["split"]), result, shape.assemble)
