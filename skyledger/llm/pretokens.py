@@ -5,6 +5,7 @@ the tokenizer would cut them, the pieces are looked up in bulk, and only new one
 """
 
 import os
+from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
 
@@ -66,11 +67,20 @@ class Pieces:
         cuts = np.append(cut_before, True)
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
-        starts, sizes = bounds[:-1], np.diff(bounds)
-        self._strings = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data))
+        self._data, self._starts, self._sizes = data, bounds[:-1], np.diff(bounds)
+        self._strings = pa.LargeStringArray.from_buffers(len(self._sizes), pa.py_buffer(bounds), pa.py_buffer(data))
         self.first = np.searchsorted(bounds, offsets)
-        self.keys = np.column_stack([eight_bytes(data, starts + at, sizes - at) for at in range(0, _KEY_BYTES, 8)])
-        self.keys.view(np.uint8)[:, -1] = np.minimum(sizes, _KEY_BYTES + 1)
+
+    @cached_property
+    def keys(self) -> np.ndarray:
+        words = [eight_bytes(self._data, self._starts + at, self._sizes - at) for at in range(0, _KEY_BYTES, 8)]
+        keys = np.column_stack(words)
+        keys.view(np.uint8)[:, -1] = np.minimum(self._sizes, _KEY_BYTES + 1)
+        return keys
+
+    def tally(self) -> pa.StructArray:
+        """Each distinct piece that fits a key, and how often it occurs."""
+        return self._strings.filter(self._sizes <= _KEY_BYTES).value_counts()
 
     def distinct(self, chosen: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The distinct strings among the ``chosen`` pieces, their keys, and which of them each piece is."""

@@ -1,9 +1,9 @@
 """Exact token counts for byte-level BPE, by a two-tier lookup on the map side."""
 
 import json
+import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,25 +15,23 @@ from skyledger.llm.text import SPACE, CharacterClasses, chunks, offsets_of, text
 from skyledger.operators.batches import per_worker
 
 _LETTER, _NUMBER, _OTHER, _WHITESPACE = range(4)
-_SAMPLING_TASKS = 4
+_SUMMARY_SCHEMA = "summary array<struct<piece: string, times: bigint>>"
+_TALLY = pa.schema({"piece": pa.string(), "times": pa.int64()})
 
 
-def count_tokens(
-    docs: DataFrame, tokenizer: str, *, table_bits: int = 17, cache_bits: int = 21, sample_rows: int = 4_000
-) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str, *, table_bits: int = 17, cache_bits: int = 21) -> DataFrame:
     """Add ``n_tokens``: how many ids the ``tokenizer``, given as JSON, makes of each whole ``text``.
 
     No special tokens are added, and a special string within a text counts as its one token. Each
     pre-token is looked up in a broadcast table of frequent ones, then in the worker's own cache, and
     encoded only if both miss; none is shuffled. The two have ``2**table_bits`` and ``2**cache_bits``
-    slots of 25 bytes. About ``sample_rows`` texts choose what the table holds, which bears on speed
-    and never on a count.
+    slots of 25 bytes. What they hold bears on speed and never on a count.
 
     A null or empty text has 0 tokens. Every row is returned, whatever its id and however often it
     is repeated. Other columns pass through; one named ``n_tokens`` is replaced.
     """
     _require_byte_level(tokenizer)
-    frequent = _frequent_lengths(docs, tokenizer, table_bits, sample_rows)
+    frequent = _frequent_lengths(docs, tokenizer, table_bits)
     counter = per_worker(docs.sparkSession, _Counter, tokenizer, frequent.keys, frequent.values, cache_bits)
     return docs.withColumn("n_tokens", text_function(lambda texts: counter().count(texts), "bigint")("text"))
 
@@ -47,26 +45,26 @@ def _require_byte_level(tokenizer: str) -> None:
         raise ValueError("expected a byte-level tokenizer without normalizer, prefix space or stripping tokens")
 
 
-def _frequent_lengths(docs: DataFrame, tokenizer: str, table_bits: int, sample_rows: int) -> PieceTable:
-    """The token counts of a sample's commonest pre-tokens; a fixed number of tasks each report their own."""
+def _frequent_lengths(docs: DataFrame, tokenizer: str, table_bits: int) -> PieceTable:
+    """The token counts of the commonest pre-tokens of all texts.
+
+    Each task sums up its texts in one summary of bounded size, and these are merged in a tree.
+    """
     entries = 2**table_bits // 2
     splitter = per_worker(docs.sparkSession, _Splitter, tokenizer)
 
-    def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for texts in (batch["text"][rows] for batch in batches for rows in chunks(batch["text"])):
-            pieces = splitter().split(texts)
-            strings, _, which = pieces.distinct(np.arange(len(pieces.keys)))
-            seen.update({piece: n for piece, n in zip(strings, np.bincount(which).tolist()) if len(piece) < 24})
-            if len(seen) > 4 * entries:
-                seen = Counter(dict(seen.most_common(2 * entries)))
-        if seen:
-            yield pa.record_batch(list(zip(*seen.most_common(entries))), ["piece", "times"])
-
-    sample = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0).dropna()
-    reports = sample.repartition(_SAMPLING_TASKS).mapInArrow(commonest, "piece string, times bigint").toArrow()
-    totals = reports.group_by("piece").aggregate([("times", "sum")]).sort_by([("times_sum", "descending")])
-    strings = totals["piece"].combine_chunks()[:entries]
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (batch["text"][rows] for batch in batches for rows in chunks(batch["text"]))
+        yield _summary((splitter().split(some).tally() for some in texts), entries)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _summary((summary.values for batch in batches for summary in batch["summary"]), entries)
+
+    summaries = docs.select("text").dropna().mapInArrow(summarise, _SUMMARY_SCHEMA)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    for tasks in (cores, math.isqrt(cores), 1):
+        summaries = summaries.repartition(tasks).mapInArrow(merge, _SUMMARY_SCHEMA)
+    strings = summaries.selectExpr("explode(summary.piece) AS piece").toArrow()["piece"].combine_chunks()
     data, offsets = utf8_bytes(strings)
     _, lengths = PieceEncoder(tokenizer).encode(strings.to_pylist())
     table = PieceTable.empty(table_bits, np.uint8)
@@ -74,6 +72,22 @@ def _frequent_lengths(docs: DataFrame, tokenizer: str, table_bits: int, sample_r
     return table
 
 
+def _summary(tallies: Iterable[pa.StructArray], entries: int) -> pa.RecordBatch:
+    """One row with the commonest pieces of some tallies, in order; rare ones are let go whenever they pile up."""
+
+    def commonest(counts: pa.Table, keep: int) -> pa.Table:
+        totals = counts.group_by("piece", use_threads=False).aggregate([("times", "sum")])
+        return totals.rename_columns(_TALLY.names).sort_by([("times", "descending")])[:keep]
+
+    held = _TALLY.empty_table()
+    for tally in tallies:
+        held = pa.concat_tables([held, pa.table(tally.flatten(), schema=_TALLY)])
+        if len(held) > 6 * entries:
+            held = commonest(held, 2 * entries)
+    top = pa.StructArray.from_arrays([column.combine_chunks() for column in commonest(held, entries)], _TALLY.names)
+    return pa.record_batch({"summary": pa.ListArray.from_arrays([0, len(top)], top)})
+
+
 class _Splitter:
     """Cuts texts where the byte-level pattern does. A contraction stays with the letters after it."""
 

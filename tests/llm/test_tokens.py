@@ -14,7 +14,7 @@ from skyledger.llm import simple8b
 from skyledger.llm.documents import read_documents
 from skyledger.llm.jobs import token_counts, token_shards
 from skyledger.llm.text import offsets_of
-from skyledger.llm.token_counts import count_tokens
+from skyledger.llm.token_counts import _frequent_lengths, count_tokens
 from skyledger.llm.token_files import Shard, read_tokens, write_tokens
 from skyledger.llm.token_ids import CachedTokenizer
 from tests.llm.corpus import documents, in_order, prose, tuples
@@ -36,7 +36,7 @@ def library_ids(definition, texts):
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
-@pytest.mark.parametrize("sizes", [{}, {"table_bits": 3, "cache_bits": 4, "sample_rows": 20}])
+@pytest.mark.parametrize("sizes", [{}, {"table_bits": 3, "cache_bits": 4}])
 def test_counts_equal_the_librarys_whatever_the_tables_hold(spark, byte_tokenizer, sizes):
     texts = [*garbled(8000), None, "x" * 5000, " " * 300, prose(1, 200_000, "ru"), *garbled(500)]
     counted = count_tokens(documents(spark, list(enumerate(texts))), byte_tokenizer, **sizes).orderBy("doc_id")
@@ -44,6 +44,13 @@ def test_counts_equal_the_librarys_whatever_the_tables_hold(spark, byte_tokenize
     assert [row.n_tokens for row in counted.select("n_tokens").collect()] == expected
 
 
+def test_the_broadcast_table_holds_the_commonest_pre_tokens_of_all_partitions(spark, byte_tokenizer):
+    docs = documents(spark, [(n, f"{n} {n + 1000} everywhereness") for n in range(300)]).repartition(9)
+    table = _frequent_lengths(docs, byte_tokenizer, table_bits=1)
+    held = {key.tobytes()[:-1].rstrip(b"\0"): length for key, length in zip(table.keys, table.values) if length}
+    assert held == {b" everywhereness": len(*library_ids(byte_tokenizer, [" everywhereness"]))}
+
+
 def test_the_counting_job_is_exact_and_shuffles_nothing(spark, small_dir, byte_tokenizer):
     ids, texts = zip(*read_documents(spark, small_dir).select("doc_id", "text").collect())
     counts = map(len, library_ids(byte_tokenizer, texts))
