@@ -28,6 +28,7 @@ from skyledger.llm.text import chunks, offsets_of, ranges, slices_by_size
 from skyledger.llm.token_ids import CachedTokenizer
 from skyledger.operators.batches import per_worker
 from skyledger.operators.ranking import with_offsets
+from skyledger.sources.scratch import materialize
 from skyledger.sources.sizing import shuffle_partitions
 from skyledger.sources.store import Store
 
@@ -67,7 +68,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, *, s
                     shard.write(stream)
                 yield pa.record_batch({"file": [name], "documents": [len(shard.doc_ranks)], "ids": [shard.id_count]})
 
-        files = ordered.mapInArrow(write, "file string, documents bigint, ids bigint")
+        # Stored at once, since any further evaluation would write the shards again.
+        files = materialize(ordered.mapInArrow(write, "file string, documents bigint, ids bigint"))
         manifest = with_offsets(files, ["file"], weight="ids").selectExpr(*files.columns, "preceding AS start")
         return version.write_table(manifest, "manifest")
 
