@@ -11,8 +11,8 @@ OUTPUT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
 #: The sources of each domain. All others are ``web``.
-DOMAIN_SOURCES = {"reference": ["src1", "src2", "src3"], "news": ["src4", "src5", "src6", "src7", "src8"]}
-DOMAIN_WEIGHTS = {"web": 0.55, "news": 0.25, "reference": 0.2}
+DOMAIN_SOURCES = {"books": ["src1", "src2", "src3"], "news": ["src4", "src5", "src6", "src7", "src8"]}
+DOMAIN_WEIGHTS = {"web": 0.55, "news": 0.25, "books": 0.2}
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 OTHER_LANGUAGE_WEIGHT = 0.05
 #: The size of the mixture as a share of the corpus. Below 1, weights can be met without repeating documents.
