@@ -99,7 +99,7 @@ class NameIndex:
     """The stored signatures of the ``listed`` names, for searches by ``probes`` at ``threshold`` or above."""
 
     def __init__(self, listed: DataFrame, probes: DataFrame, threshold: float):
-        self._signer = _Signer.survey(listed, probes)
+        self._signer = _Signer.between(listed, probes)
         entries = _signed(listed.withColumn("floor", F.lit(threshold)), self._signer.of_entry)
         self._entries = materialize(entries.toDF("match", "match_text", "signature"))
 
@@ -137,7 +137,7 @@ class _Signer:
     probe_lengths: list[int]
 
     @classmethod
-    def survey(cls, listed: DataFrame, probes: DataFrame) -> "_Signer":
+    def between(cls, listed: DataFrame, probes: DataFrame) -> "_Signer":
         characters = listed.selectExpr("'character' AS kind", "explode(split(text, '')) AS value")
         sides = {"listed": listed, "probe": probes}
         lengths = [side.selectExpr(f"'{kind}'", "string(length(text))") for kind, side in sides.items()]
