@@ -1,9 +1,11 @@
 """The token ids of whole texts, for tokenizers that split words at white space and drop it."""
 
 import json
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
 from skyledger.llm.pretokens import PieceEncoder, Pieces, PieceTable
 from skyledger.llm.text import is_whitespace, offsets_of, ranges, utf8_bytes
@@ -17,6 +19,9 @@ _LOCAL_NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 _COUNT_BITS = 32
+_WHITESPACE = " \t\n\v\f\r"
+# The Latin, Greek and Cyrillic letters, none of which changes with the letters beside it under these normalizers.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 
 
 class CachedTokenizer:
@@ -28,6 +33,7 @@ class CachedTokenizer:
     def __init__(self, definition: str, cache_bits: int = 21):
         self._encoder = PieceEncoder(definition)
         self._by_word = _splits_into_words(json.loads(definition))
+        self._forms = _letter_forms(self._encoder.tokenizer) if self._by_word else {}
         self._cache_bits = cache_bits
         self._clear()
 
@@ -38,10 +44,22 @@ class CachedTokenizer:
         pieces = self._split(texts)
         entries, missed = self._cache.get(pieces.keys)
         strings, keys, which = pieces.distinct(missed)
-        entries[missed] = self._store(keys, *self._encoder.encode(strings))[which]
+        entries[missed] = self._store(keys, *self._encode_new(strings))[which]
         counts = entries & (2**_COUNT_BITS - 1)
         return self._ids.take(ranges(entries >> _COUNT_BITS, counts)), offsets_of(counts)[pieces.first]
 
+    def _encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A word of plain letters goes straight to the model; normalising and splitting it would cost twice as much."""
+        is_plain, spelling = set(self._forms).issuperset, str.maketrans(self._forms)
+        words = [piece.lstrip(_WHITESPACE) for piece in pieces] if self._by_word else pieces
+        ids, counts = self._encoder.encode([word for word in words if not is_plain(word)])
+        others, tokenize = iter(np.split(ids, np.cumsum(counts))), self._encoder.tokenizer.model.tokenize
+        encoded = [
+            [token.id for token in tokenize(word.translate(spelling))] if is_plain(word) else next(others)
+            for word in words
+        ]
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
+
     def _clear(self) -> None:
         self._cache = PieceTable.empty(self._cache_bits, np.int64)
         self._ids, self._stored = np.empty(5 << self._cache_bits, np.uint32), 0
@@ -68,9 +86,23 @@ class CachedTokenizer:
 
 def _splits_into_words(definition: dict) -> bool:
     normalizer, splitter = definition["normalizer"] or {"normalizers": []}, definition["pre_tokenizer"] or {}
+    first, *further = splitter.get("pretokenizers", [splitter])
+    added = definition["added_tokens"]
     return (
         all(step in _LOCAL_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
-        and splitter.get("pretokenizers", [splitter])[0] == _WORD_SPLIT
-        and all(set(token["content"]).isdisjoint("., \t\n\v\f\r") for token in definition["added_tokens"])
-        and not any(token["single_word"] for token in definition["added_tokens"])
+        and first == _WORD_SPLIT
+        and all(step["type"] == "ByteLevel" and not step["use_regex"] for step in further)
+        and all(set(token["content"]).isdisjoint(f".,{_WHITESPACE}") for token in added)
+        and not any(token["single_word"] or token["content"].isalpha() for token in added)
     )
+
+
+def _letter_forms(tokenizer: Tokenizer) -> dict[str, str]:
+    """How the tokenizer spells each letter to its model, for the letters that it keeps together in a word."""
+
+    def pre_tokens(text: str) -> list[str]:
+        normalised = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
+
+    forms = {letter: "".join(pre_tokens(letter)) for letter in _LETTERS}
+    return {letter: form for letter, form in forms.items() if pre_tokens(2 * letter) == [2 * form]}

@@ -74,6 +74,13 @@ def test_cached_ids_equal_the_librarys(request, kind, cache_bits):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == library_ids(definition, some)
 
 
+def test_words_that_skip_the_normalizer_get_the_librarys_ids(word_tokenizer):
+    chance, letters = random.Random(3), list(filter(str.isalpha, map(chr, range(0x600))))
+    text = " ".join(["ΟΔΟΣ", "İİ", *("".join(chance.choices(letters, k=chance.randint(1, 6))) for _ in range(20_000))])
+    ids, _ = CachedTokenizer(word_tokenizer, 4).encode(pa.array([text]))
+    assert [ids.tolist()] == library_ids(word_tokenizer, [text])
+
+
 def test_a_tokenizers_own_truncation_is_ignored(word_tokenizer):
     limit = {"direction": "Right", "max_length": 2, "strategy": "LongestFirst", "stride": 0}
     truncating = CachedTokenizer(json.dumps(json.loads(word_tokenizer) | {"truncation": limit}), 4)
