@@ -1,65 +1,28 @@
-"""An FM-index of one shard's passages (Ferragina and Manzini, 2000) that runs all its searches in step."""
+"""A compressed FM-index of one shard's passages (Ferragina and Manzini, 2000) that runs all its searches in step."""
 
 import numpy as np
 
 from skyledger.llm.text import offsets_of
-
-
-class WaveletTree:
-    """A sequence of small numbers as one bit vector per level, laid out as a wavelet matrix.
-
-    With its rank counters it takes a bit and a half per symbol and level.
-    """
-
-    def __init__(self, values: np.ndarray):
-        self._levels = []
-        for shift in reversed(range(int(values.max(initial=0)).bit_length())):
-            bits = (values >> shift) & 1 == 1
-            words = np.packbits(np.pad(bits, (0, 64 - len(bits) % 64)), bitorder="little").view("<u8")
-            ones_before = offsets_of(np.bitwise_count(words)).astype(np.int32)
-            self._levels.append((shift, words, ones_before, len(values) - int(ones_before[-1])))
-            values = np.concatenate([values[~bits], values[bits]])
-
-    def descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """How often each symbol occurs before a position, plus the start of that symbol's leaf."""
-        for shift, words, ones_before, zeros in self._levels:
-            ones = _rank(words, ones_before, positions)
-            positions = np.where((symbols >> shift) & 1 == 1, zeros + ones, positions - ones)
-        return positions
-
-    def minimum(self, intervals: np.ndarray) -> np.ndarray:
-        """The smallest value in each non-empty interval; starts are in the first row and ends in the second."""
-        smallest = np.zeros(intervals.shape[1], np.int64)
-        for _, words, ones_before, zeros in self._levels:
-            ones = _rank(words, ones_before, intervals)
-            left = intervals - ones
-            only_ones = left[0] == left[1]
-            intervals, smallest = np.where(only_ones, zeros + ones, left), 2 * smallest + only_ones
-        return smallest
-
-
-def _rank(words: np.ndarray, ones_before: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    word = positions >> 6
-    below = (np.uint64(1) << (positions & 63).view(np.uint64)) - np.uint64(1)
-    return ones_before.take(word) + np.bitwise_count(words.take(word) & below)
+from skyledger.llm.wavelets import BalancedWaveletTree, HuffmanWaveletTree
 
 
 class FMIndex:
     """Passages of symbols from 1 up, each with an owner, searchable without their text or suffix array.
 
-    Passage ``p`` is ``symbols[bounds[p]:bounds[p + 1]]``. What remains of them is one wavelet tree
-    of the Burrows-Wheeler transform and one of the owner of each sorted suffix.
+    Passage ``p`` is ``symbols[bounds[p]:bounds[p + 1]]``. What remains of them is a Huffman-shaped
+    wavelet tree of the Burrows-Wheeler transform and a balanced one of the owner of each sorted suffix.
     """
 
     def __init__(self, symbols: np.ndarray, bounds: np.ndarray, owners: np.ndarray):
         text = np.insert(symbols, bounds[1:], 0).astype(np.int32)
         suffixes = _sort_suffixes(text)
         self._size = len(text)
-        self._transform = WaveletTree(text[suffixes - 1])
+        self._transform = HuffmanWaveletTree(text[suffixes - 1])
         alphabet = np.arange(text.max() + 1)
         self._leaf_to_row = offsets_of(np.bincount(text))[:-1] - self._transform.descend(alphabet, 0 * alphabet)
         self._owners, owner_ranks = np.unique(owners, return_inverse=True)
-        self._suffix_owners = WaveletTree(np.repeat(owner_ranks.astype(np.int32), np.diff(bounds) + 1)[suffixes])
+        owner_at = np.repeat(owner_ranks.astype(np.int32), np.diff(bounds) + 1)
+        self._suffix_owners = BalancedWaveletTree(owner_at[suffixes])
 
     def matching_statistics(self, symbols: np.ndarray, bounds: np.ndarray, readers: np.ndarray) -> np.ndarray:
         """For each symbol of some queries, the length of the longest match that ends with it.
