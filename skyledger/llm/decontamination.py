@@ -1,6 +1,5 @@
 """Benchmark decontamination by seed and extend: rare n-grams find candidates, alignment scores them."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -9,13 +8,14 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.alignment import MATCH, align
 from skyledger.llm.documents import KEY, key_columns, unpack_row, whole_row
 from skyledger.llm.text import Words, chunks, ngram_hashes, ranges, text_function, word_folder
 from skyledger.operators.batches import per_worker, sum_over_partitions
+from skyledger.operators.ranking import with_offsets
 from skyledger.sources.scratch import materialize
 
 BLOCK_BYTES = 8 * 2**20
@@ -57,10 +57,12 @@ def find_contamination(
     A match has the item's id, the best alignment score, its ``similarity`` (1 for the whole item
     verbatim), and the range of the document's words that it covers. Matches are sorted by item.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, each of which meets the corpus in
-    one pass on the map side. Null and empty texts match nothing, nor do items too short to tell from
-    chance. Repeated items count once, and an item's id may be null. Every row of ``docs`` is
-    returned, whatever its id. Other columns pass through; one named ``matches`` is replaced.
+    The benchmark is broadcast in blocks of at most ``block_bytes`` and one item, each of which meets
+    the corpus in one pass on the map side. The matches do not depend on the size of the blocks.
+
+    Null and empty texts match nothing, nor do items too short to tell from chance. Repeated items
+    count once, and an item's id may be null. Every row of ``docs`` is returned, whatever its id.
+    Other columns pass through; one named ``matches`` is replaced.
     """
     found = _matches(docs, benchmark, sensitivity, block_bytes)
     per_row = found.groupBy(*KEY).agg(F.sort_array(F.collect_set("match")).alias("matches"))
@@ -79,17 +81,43 @@ def decontaminate(
 def _matches(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity, block_bytes: int) -> DataFrame:
     """The row key and a ``match`` for each pair of a row and an item that it copies."""
     surprise = _word_surprise(docs)
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text").distinct()
-    (size,) = items.agg(F.sum(F.octet_length("text"))).first()
-    blocks = max(1, math.ceil((size or 0) / block_bytes))
+    items = _in_blocks(benchmark, block_bytes)
+    phrases = _stock_phrases(items, sensitivity)
+    blocks = sorted(row.block for row in items.select("block").distinct().collect())
 
     def scan(block: int) -> DataFrame:
-        held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = per_worker(docs.sparkSession, lambda *shared: _SeedIndex(*shared, sensitivity), held, surprise)
+        held, stock = (table.where(F.col("block") == block).drop("block").toArrow() for table in (items, phrases))
+        index = per_worker(docs.sparkSession, lambda *shared: _SeedIndex(*shared, sensitivity), held, stock, surprise)
         matches = text_function(lambda texts: index().search(texts), _MATCHES_TYPE)
         return materialize(docs.select(*key_columns(), F.explode(matches("text")).alias("match")))
 
-    return reduce(DataFrame.union, map(scan, range(blocks)))
+    return reduce(DataFrame.union, map(scan, blocks or [0]))
+
+
+def _in_blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
+    """The distinct items, each with the ``block`` in which it starts when all are laid end to end."""
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.col("text") != "").distinct()
+    placed = with_offsets(items.withColumn("bytes", F.octet_length("text")), ["item_id", "text"], weight="bytes")
+    return materialize(placed.selectExpr("item_id", "text", f"preceding div {block_bytes:d} AS block"))
+
+
+def _stock_phrases(items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """The n-grams of each ``block`` that too many items of the whole benchmark hold for them to be seeds."""
+    ngrams = text_function(lambda texts: _ngrams(texts, sensitivity.seed_lengths()), "array<bigint>")
+    held = items.select("block", F.explode(F.array_distinct(ngrams("text"))).alias("ngram"))
+    per_block = held.groupBy("block", "ngram").count()
+    holders = per_block.withColumn("holders", F.sum("count").over(Window.partitionBy("ngram")))
+    return materialize(holders.where(F.col("holders") > sensitivity.seed_items).select("block", "ngram"))
+
+
+def _ngrams(texts: pa.Array, lengths: list[int]) -> pa.Array:
+    """The hashes of each text's n-grams of all the given lengths."""
+    words = word_folder(_WORD_CATEGORIES)(texts)
+    hashes, starts = words.hashes(), [words.ngram_starts(length) for length in lengths]
+    grams = np.concatenate([ngram_hashes(hashes, length)[at] for length, at in zip(lengths, starts)])
+    at = np.concatenate(starts)
+    order = np.argsort(at, kind="stable")
+    return pa.ListArray.from_arrays(np.searchsorted(at[order], words.first), grams[order].view(np.int64))
 
 
 def _bucket(word_hashes: np.ndarray) -> np.ndarray:
@@ -128,14 +156,14 @@ class _Seeds:
 class _SeedIndex:
     """One block of the benchmark, ready to be searched for."""
 
-    def __init__(self, items: pa.Table, surprise: np.ndarray, sensitivity: Sensitivity):
+    def __init__(self, items: pa.Table, stock: pa.Table, surprise: np.ndarray, sensitivity: Sensitivity):
         self._ids, self._sensitivity = items["item_id"].to_pylist(), sensitivity
         self._fold = word_folder(_WORD_CATEGORIES)
         self._words = self._fold(items["text"].combine_chunks())
         self._hashes = self._words.hashes()
-        self._seeds = list(self._choose_seeds(surprise))
+        self._seeds = list(self._choose_seeds(stock["ngram"].to_numpy().view(np.uint64), surprise))
 
-    def _choose_seeds(self, surprise: np.ndarray) -> Iterator[_Seeds]:
+    def _choose_seeds(self, stock: np.ndarray, surprise: np.ndarray) -> Iterator[_Seeds]:
         """From each word of each item, the shortest n-gram that is rare.
 
         The longest length passes on common words too, and an item that is left without any seed
@@ -147,8 +175,7 @@ class _SeedIndex:
         for length in lengths:
             at = self._words.ngram_starts(length)
             grams = pd.DataFrame({"seed": ngram_hashes(self._hashes, length)[at], "item": self._words.text_of(at)})
-            holders = grams.groupby("seed")["item"].transform("nunique").to_numpy()
-            chosen = ~seeded[at] & (holders <= self._sensitivity.seed_items)
+            chosen = ~seeded[at] & ~np.isin(grams["seed"], stock)
             if length < lengths[-1]:
                 chosen &= bits_before[at + length] - bits_before[at] >= self._sensitivity.seed_bits
             seeded[at[chosen]] = True

@@ -62,10 +62,12 @@ def test_an_item_of_common_words_is_found_in_a_flood_of_copies(large_spark):
     assert [[match[:2] for match in own] for own in found] == [[(None, 20)]] * 3000 + [[]]
 
 
-def test_a_shared_template_alone_is_no_copy_though_every_item_stays_findable(spark):
+@pytest.mark.parametrize("block_bytes", [3_000, 100_000])
+def test_a_shared_template_alone_is_no_copy_though_every_item_stays_findable(spark, block_bytes):
     template = prose("template", 20)
     items = [(n, f"{template} q{n} {prose(n, 20, 'de')}" if n < 30 else " ".join(ITEM)) for n in range(60)]
-    only_template, one_item, duplicated = matches(spark, [template, items[4][1], planted(ITEM)], items)
+    texts = [template, items[4][1], planted(ITEM)]
+    only_template, one_item, duplicated = matches(spark, texts, items, block_bytes=block_bytes)
     assert only_template == [] and [match.item_id for match in one_item] == [4]
     assert [match.item_id for match in duplicated] == list(range(30, 60))
 
