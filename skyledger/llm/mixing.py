@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.documents import KEY, key_columns, unpack_row, whole_row, word_count
 from skyledger.operators.joins import lookup
+from skyledger.operators.ranking import with_offsets
 from skyledger.sources.scratch import materialize
 
 _DRAW_BITS = 62
@@ -109,27 +110,35 @@ def leaf_budgets(
     budgets = nodes(0).select("path", F.least("capacity", wanted).alias("budget"))
     for depth, weight in enumerate(weights, 1):
         children = nodes(depth).withColumns({"parent": F.slice("path", 1, depth - 1), "weight": weight})
-        budgets = _share_out(children.join(budgets.withColumnRenamed("path", "parent"), "parent"))
+        budgets = _share_out(children, budgets.withColumnRenamed("path", "parent"))
     return budgets
 
 
-def _share_out(children: DataFrame) -> DataFrame:
-    """Water-filling: each child gets the same tokens per weight, or its capacity if that is less."""
+def _share_out(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """Water-filling: each child gets the same tokens per weight, or its capacity if that is less.
+
+    Shares are rounded down, and the tokens left over go to the largest remainders.
+    """
+    rated = lookup(children, materialize(_rates(children, parents)), ["parent"], "path", "inner")
+    share = F.least("capacity", F.col("weight") * F.col("rate"))
+    shares = rated.withColumns({"whole": F.floor(share), "remainder": share % 1})
+    ranked = with_offsets(shares, [F.desc("remainder"), "path"], ["parent"], group_sums={"given": "whole"})
+    return ranked.selectExpr("path", "least(capacity, whole + IF(preceding < budget - given, 1, 0)) AS budget")
+
+
+def _rates(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """Each parent's ``budget``, and the ``rate`` of tokens per weight at which its children use it up.
+
+    Children that run dry at the same rate are summed first. It takes n * n / 2 tokens to make n
+    distinct capacities, so few sums are left to be put in order, however many children there are.
+    """
+    alike = children.groupBy("parent", F.try_divide("capacity", "weight").alias("dry_at"))
+    sums = alike.agg(F.sum("capacity").alias("capacity"), F.sum("weight").alias("weight")).join(parents, "parent")
     siblings = Window.partitionBy("parent")
-    in_order = siblings.orderBy(F.try_divide("capacity", "weight"), "path")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-
-    def before(name: str) -> Column:
-        return F.sum(name).over(so_far) - F.col(name)
-
-    # The rate that would hold if just the children before this one ran dry; the true rate is the highest.
-    rate = F.try_divide(F.col("budget") - before("capacity"), F.sum("weight").over(siblings) - before("weight"))
-    share = F.least("capacity", F.col("weight") * F.max("rate").over(siblings))
-    shared = children.withColumn("rate", rate).withColumn("share", share)
-    # Rounding the running total makes the whole numbers add up to the parent's budget.
-    rounded = shared.withColumn("upto", F.round(F.sum("share").over(so_far)).cast("bigint"))
-    budget = F.least("capacity", F.col("upto") - F.lag("upto", 1, 0).over(in_order))
-    return rounded.select("path", budget.alias("budget"))
+    spent = F.sum("capacity").over(siblings.orderBy("dry_at")) - F.col("capacity")
+    # The rate that would hold if just the children before these ran dry; the true rate is the highest.
+    rate = F.try_divide(F.col("budget") - spent, F.sum("weight").over(siblings.orderBy(F.desc("dry_at"))))
+    return sums.withColumn("rate", rate).groupBy("parent", "budget").agg(F.max("rate").alias("rate"))
 
 
 def _cuts(draws: DataFrame) -> DataFrame:

@@ -42,6 +42,15 @@ def test_whole_budgets_add_up(spark):
     assert sorted(budgets(spark, {f"web/en/{name}": 100 for name in "abc"}, corpus_share=1 / 3)) == [33, 33, 34]
 
 
+def test_very_many_siblings_are_filled_to_one_level(either_spark):
+    chance = random.Random(3)
+    tokens = {f"web/en/host{number}": chance.choice([0, 7, chance.randint(1, 400)]) for number in range(20_000)}
+    given = budgets(either_spark, tokens, total_tokens=777_777)
+    level = max(level for level in range(400) if sum(min(count, level) for count in tokens.values()) <= 777_777)
+    assert sum(given) == 777_777
+    assert all(min(count, level) <= share <= min(count, level + 1) for count, share in zip(tokens.values(), given))
+
+
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="negative"):
         Level("lang", {"en": -1})
