@@ -72,6 +72,11 @@ def test_a_shared_template_alone_is_no_copy_though_every_item_stays_findable(spa
     assert [match.item_id for match in duplicated] == list(range(30, 60))
 
 
+@pytest.mark.parametrize("items", [[], [(1, None), (2, ""), (3, "?!")]], ids=["no items", "no words"])
+def test_an_empty_benchmark_matches_nothing(spark, items):
+    assert matches(spark, [planted(ITEM), None], items) == [[], []]
+
+
 def test_an_item_split_over_two_documents_is_in_neither(spark):
     docs = documents(spark, [(1, " ".join(ITEM[:6])), (2, " ".join(ITEM[6:12]))]).coalesce(1)
     assert decontaminate(docs, local_table(spark, [(1, " ".join(ITEM[:12]))], BENCHMARK_SCHEMA)).count() == 2
