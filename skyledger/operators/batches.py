@@ -52,15 +52,17 @@ def sum_over_partitions(
 ) -> np.ndarray:
     """Add up all the arrays of the given ``shape`` that ``summarise`` yields for the partitions.
 
-    Each task sends on one array, and a fixed number of tasks add these, so the number of arrays
-    that are collected does not grow with the data.
+    Each task sends on one array, or none if it has nothing to add. These are added in a fixed number
+    of lanes, so the number of arrays that are collected grows neither with the data nor with the tasks.
     """
 
     def packed_total(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+        total, added = np.zeros(shape), False
         for array in arrays:
             total += array
-        yield pa.record_batch({"total": pa.array([total.tobytes()], pa.binary())})
+            added = True
+        if added:
+            yield pa.record_batch({"total": pa.array([total.tobytes()], pa.binary())})
 
     def unpack(packed: bytes) -> np.ndarray:
         return np.frombuffer(packed).reshape(shape)

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators.batches import sum_over_partitions
 from skyledger.operators.binning import equal_width_bins
 from skyledger.operators.correlation import matrix_statistics, pairwise_statistics
 from skyledger.operators.dedupe import thin_copies
@@ -250,3 +251,22 @@ def test_pairwise_statistics_use_the_rows_that_each_pair_has(spark, statistics):
         assert found[x, y][2:] == pytest.approx(expected, rel=1e-6)
     assert found["step", "warm"][2:] == ((noise > 0).sum(), None, None, None)
     assert found["echo", "none"][2:] == (0, None, None, None)
+
+
+@pytest.mark.parametrize("rows", [0, 1_000])
+def test_idle_tasks_send_no_array_to_be_collected(spark, monkeypatch, rows):
+    numbers = spark.range(rows, numPartitions=3)
+    frame, collected = type(numbers), []
+    repartition, collect = frame.repartition, frame.collect
+
+    def recording_collect(df):
+        collected.extend(collect(df))
+        return collected
+
+    def last_digits(batches):
+        return (np.bincount(batch["id"].to_numpy() % 10, minlength=10) for batch in batches)
+
+    monkeypatch.setattr(frame, "repartition", lambda df, _, *keys: repartition(df, 12, *keys))
+    monkeypatch.setattr(frame, "collect", recording_collect)
+    assert sum_over_partitions(numbers, last_digits, [10]).tolist() == [rows / 10] * 10
+    assert len(collected) <= min(rows, 3)
