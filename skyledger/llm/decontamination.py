@@ -1,5 +1,6 @@
 """Benchmark decontamination by seed and extend: rare n-grams find candidates, alignment scores them."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -15,7 +16,6 @@ from skyledger.llm.alignment import MATCH, align
 from skyledger.llm.documents import KEY, key_columns, unpack_row, whole_row
 from skyledger.llm.text import Words, chunks, ngram_hashes, ranges, text_function, word_folder
 from skyledger.operators.batches import per_worker, sum_over_partitions
-from skyledger.operators.ranking import with_offsets
 from skyledger.sources.scratch import materialize
 
 BLOCK_BYTES = 8 * 2**20
@@ -81,9 +81,8 @@ def decontaminate(
 def _matches(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity, block_bytes: int) -> DataFrame:
     """The row key and a ``match`` for each pair of a row and an item that it copies."""
     surprise = _word_surprise(docs)
-    items = _in_blocks(benchmark, block_bytes)
+    items, blocks = _in_blocks(benchmark, block_bytes)
     phrases = _stock_phrases(items, sensitivity)
-    blocks = sorted(row.block for row in items.select("block").distinct().collect())
 
     def scan(block: int) -> DataFrame:
         held, stock = (table.where(F.col("block") == block).drop("block").toArrow() for table in (items, phrases))
@@ -94,11 +93,21 @@ def _matches(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity, bl
     return reduce(DataFrame.union, map(scan, blocks or [0]))
 
 
-def _in_blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
-    """The distinct items, each with the ``block`` in which it starts when all are laid end to end."""
+def _in_blocks(benchmark: DataFrame, block_bytes: int) -> tuple[DataFrame, list[int]]:
+    """The distinct items, each with its ``block``, and the blocks that hold any.
+
+    Items are dealt by hash, which needs no sort. The blocks are then measured, and their number grows
+    until none holds more than ``block_bytes`` besides its longest item.
+    """
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.col("text") != "").distinct()
-    placed = with_offsets(items.withColumn("bytes", F.octet_length("text")), ["item_id", "text"], weight="bytes")
-    return materialize(placed.selectExpr("item_id", "text", f"preceding div {block_bytes:d} AS block"))
+    size, count = F.octet_length("text"), 1
+    while True:
+        dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(count)))
+        loads = dict(dealt.groupBy("block").agg(F.sum(size) - F.max(size)).collect())
+        fullest = max(loads.values(), default=0)
+        if fullest <= block_bytes:
+            return materialize(dealt.repartition("block")), sorted(loads)
+        count = math.ceil(count * fullest / block_bytes)
 
 
 def _stock_phrases(items: DataFrame, sensitivity: Sensitivity) -> DataFrame:

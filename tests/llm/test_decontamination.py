@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger.llm.alignment import align
-from skyledger.llm.decontamination import decontaminate, find_contamination
+from skyledger.llm.decontamination import _in_blocks, decontaminate, find_contamination
 from skyledger.llm.documents import BENCHMARK_SCHEMA, read_benchmark, read_documents
 from skyledger.llm.jobs import benchmark_contamination
 from skyledger.sources.tables import local_table
@@ -93,3 +93,14 @@ def test_the_job_flags_the_documents_that_share_long_runs_with_an_item(spark, da
 
     flagged = {row.doc_id for row in benchmark_contamination(spark, data_dir).where("contaminated").collect()}
     assert set() < sharing(13) <= flagged <= sharing(6)
+
+
+def test_blocks_keep_their_bound_and_hold_every_item_once(spark):
+    items = [(number, prose(number, 20)) for number in range(60)] + [(None, prose("long", 2_000))]
+    dealt, blocks = _in_blocks(local_table(spark, items + items[:1] * 100, BENCHMARK_SCHEMA), 1_500)
+    rows = dealt.collect()
+    assert len(rows) == len(items) and {(row.item_id, row.text) for row in rows} == set(items)
+    assert blocks == sorted({row.block for row in rows})
+    for block in blocks:
+        sizes = [len(row.text.encode()) for row in rows if row.block == block]
+        assert sum(sizes) - max(sizes) <= 1_500
