@@ -107,38 +107,41 @@ def leaf_budgets(
         return subtrees.agg(F.sum("tokens").alias("tokens"), F.sum("capacity").alias("capacity"))
 
     wanted = F.round(F.col("tokens") * corpus_share).cast("bigint") if total_tokens is None else F.lit(total_tokens)
-    budgets = nodes(0).select("path", F.least("capacity", wanted).alias("budget"))
+    total = F.least("capacity", wanted)
+    shares = nodes(0).select("path", total.alias("overall"), total.alias("share"))
     for depth, weight in enumerate(weights, 1):
         children = nodes(depth).withColumns({"parent": F.slice("path", 1, depth - 1), "weight": weight})
-        budgets = _share_out(children, budgets.withColumnRenamed("path", "parent"))
-    return budgets
+        shares = _share_out(children, shares.withColumnRenamed("path", "parent"))
+    return _whole_tokens(shares)
 
 
 def _share_out(children: DataFrame, parents: DataFrame) -> DataFrame:
-    """Water-filling: each child gets the same tokens per weight, or its capacity if that is less.
-
-    Shares are rounded down, and the tokens left over go to the largest remainders.
-    """
+    """Water-filling: each child's ``share`` is the same tokens per weight, or its capacity if that is less."""
     rated = lookup(children, materialize(_rates(children, parents)), ["parent"], "path", "inner")
-    share = F.least("capacity", F.col("weight") * F.col("rate"))
-    shares = rated.withColumns({"whole": F.floor(share), "remainder": share % 1})
-    ranked = with_offsets(shares, [F.desc("remainder"), "path"], ["parent"], group_sums={"given": "whole"})
-    return ranked.selectExpr("path", "least(capacity, whole + IF(preceding < budget - given, 1, 0)) AS budget")
+    return rated.selectExpr("path", "capacity", "overall", "least(capacity, weight * rate) AS share")
+
+
+def _whole_tokens(shares: DataFrame) -> DataFrame:
+    """Round the leaves' shares down, and give what is left of the ``overall`` budget to the largest remainders."""
+    split = shares.selectExpr("path", "capacity", "overall", "floor(share) AS whole", "share % 1 AS remainder")
+    ranked = with_offsets(split, [F.desc("remainder"), "path"], group_sums={"given": "whole"})
+    return ranked.selectExpr("path", "least(capacity, whole + IF(preceding < overall - given, 1, 0)) AS budget")
 
 
 def _rates(children: DataFrame, parents: DataFrame) -> DataFrame:
-    """Each parent's ``budget``, and the ``rate`` of tokens per weight at which its children use it up.
+    """For each parent, the ``rate`` of tokens per weight at which its children use up its ``share``.
 
     Children that run dry at the same rate are summed first. It takes n * n / 2 tokens to make n
     distinct capacities, so few sums are left to be put in order, however many children there are.
     """
     alike = children.groupBy("parent", F.try_divide("capacity", "weight").alias("dry_at"))
-    sums = alike.agg(F.sum("capacity").alias("capacity"), F.sum("weight").alias("weight")).join(parents, "parent")
+    sums = alike.agg(F.sum("capacity").alias("capacity"), F.sum("weight").alias("weight"))
+    sums = sums.join(parents.select("parent", "overall", "share"), "parent")
     siblings = Window.partitionBy("parent")
     spent = F.sum("capacity").over(siblings.orderBy("dry_at")) - F.col("capacity")
     # The rate that would hold if just the children before these ran dry; the true rate is the highest.
-    rate = F.try_divide(F.col("budget") - spent, F.sum("weight").over(siblings.orderBy(F.desc("dry_at"))))
-    return sums.withColumn("rate", rate).groupBy("parent", "budget").agg(F.max("rate").alias("rate"))
+    rate = F.try_divide(F.col("share") - spent, F.sum("weight").over(siblings.orderBy(F.desc("dry_at"))))
+    return sums.withColumn("rate", rate).groupBy("parent", "overall").agg(F.max("rate").alias("rate"))
 
 
 def _cuts(draws: DataFrame) -> DataFrame:
