@@ -1,5 +1,7 @@
 """Smith-Waterman local alignment of two sequences, one vectorised row at a time and in linear memory."""
 
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,22 +17,56 @@ class Alignment(NamedTuple):
     end: int
 
 
+class _Row(NamedTuple):
+    """A row of the matrix, and the highest score up to it with the first row and column that hold that score."""
+
+    number: int
+    scores: np.ndarray
+    best: tuple[int, int, int]
+
+
 def align(item: np.ndarray, passage: np.ndarray, min_score: float = 1) -> Alignment | None:
     """The best local alignment of ``item`` in ``passage``, if it reaches ``min_score``."""
-    score, item_end, end = _best_cell(item, passage)
-    if score < min_score:
-        return None
-    # The same search backwards from the end finds the start without a traceback matrix.
-    _, _, length = _best_cell(item[:item_end][::-1], passage[:end][::-1])
-    return Alignment(score, end - length, end)
-
-
-def _best_cell(rows: np.ndarray, columns: np.ndarray) -> tuple[int, int, int]:
-    """The highest score of the matrix, and the first row and column that hold it."""
-    best = (0, 0, 0)
-    scores = np.zeros(len(columns) + 1, np.int64)
-    gaps = GAP * np.arange(len(scores))
-    for row, symbol in enumerate(rows, 1):
+    return align_each([item], passage, [min_score])[0]
+
+
+def align_each(items: Sequence[np.ndarray], passage: np.ndarray, min_scores: Sequence[float]) -> list[Alignment | None]:
+    """``align`` for each item and its least score. A beginning that items share is aligned once for all of them."""
+    found: list[Alignment | None] = [None] * len(items)
+    lengths: dict[tuple[bytes, int], int] = {}
+    for number, (score, item_end, end) in _best_cells(items, passage):
+        if score >= min_scores[number]:
+            head = items[number][:item_end]
+            key = (head.tobytes(), end)
+            if key not in lengths:
+                # The same search backwards from the end finds the start without a traceback matrix.
+                _, _, lengths[key] = _last_row(head[::-1], passage[:end][::-1]).best
+            found[number] = Alignment(score, end - lengths[key], end)
+    return found
+
+
+def _best_cells(items: Sequence[np.ndarray], passage: np.ndarray) -> Iterator[tuple[int, tuple[int, int, int]]]:
+    """The number and the best cell of each item, by a walk through the tree of their common beginnings."""
+    pending = [(range(len(items)), None)] if items else []
+    while pending:
+        members, row = pending.pop()
+        shared = items[members[0]][: min(len(items[member]) for member in members)]
+        for member in members[1:]:
+            shared = shared[: np.append(shared != items[member][: len(shared)], True).argmax()]
+        row, branches = _last_row(shared, passage, row), defaultdict(list)
+        for member in members:
+            if len(items[member]) == row.number:
+                yield member, row.best
+            else:
+                branches[items[member][row.number]].append(member)
+        pending += [(branch, row) for branch in branches.values()]
+
+
+def _last_row(rows: np.ndarray, columns: np.ndarray, known: _Row | None = None) -> _Row:
+    """Fill in the matrix from the top, or from below a row of it that is ``known``."""
+    done, scores, best = known or (0, np.zeros(len(columns) + 1, np.int64), (0, 0, 0))
+    scores, gaps = scores.copy(), GAP * np.arange(len(scores))
+    for row, symbol in enumerate(rows[done:], done + 1):
         diagonal = scores[:-1] + np.where(columns == symbol, MATCH, MISMATCH)
         scores[1:] = np.maximum(np.maximum(diagonal, scores[1:] + GAP), 0)
         # Gaps along the row cost the same at each step, which makes them a running maximum.
@@ -38,4 +74,4 @@ def _best_cell(rows: np.ndarray, columns: np.ndarray) -> tuple[int, int, int]:
         column = int(scores.argmax())
         if scores[column] > best[0]:
             best = (int(scores[column]), row, column)
-    return best
+    return _Row(len(rows), scores, best)

@@ -1,6 +1,7 @@
 """Benchmark decontamination by seed and extend: rare n-grams find candidates, alignment scores them."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -9,12 +10,21 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.alignment import MATCH, align
+from skyledger.llm.alignment import MATCH, align_each
 from skyledger.llm.documents import KEY, key_columns, unpack_row, whole_row
-from skyledger.llm.text import Words, chunks, ngram_hashes, ranges, text_function, word_folder
+from skyledger.llm.text import (
+    Words,
+    chunks,
+    ngram_hashes,
+    offsets_of,
+    ranges,
+    slices_by_size,
+    text_function,
+    word_folder,
+)
 from skyledger.operators.batches import per_worker, sum_over_partitions
 from skyledger.sources.scratch import materialize
 
@@ -22,6 +32,8 @@ BLOCK_BYTES = 8 * 2**20
 
 _WORD_CATEGORIES = "LMN"
 _WORD_BUCKETS = 2**16
+_BIT_STEP = 2**-20
+_HITS_AT_ONCE = 2**19
 _MATCHES_TYPE = "array<struct<item_id: bigint, score: bigint, similarity: double, start: bigint, end: bigint>>"
 
 
@@ -29,14 +41,12 @@ _MATCHES_TYPE = "array<struct<item_id: bigint, score: bigint, similarity: double
 class Sensitivity:
     """What makes a seed rare and an alignment a copy.
 
-    A seed is rare if the corpus frequencies of its words multiply to at most ``2**-seed_bits`` and
-    at most ``seed_items`` items hold it, which rules out stock phrases and question templates. An
-    alignment is a copy if it scores as much as ``min_share`` of the item's words would verbatim,
-    though ``sure_words`` always suffice and fewer than ``min_words`` never do.
+    A seed is rare if the corpus frequencies of its words multiply to at most ``2**-seed_bits``,
+    however many items hold it. An alignment is a copy if it scores as much as ``min_share`` of the
+    item's words would verbatim, though ``sure_words`` always suffice and fewer than ``min_words`` never do.
     """
 
     seed_bits: float = 30
-    seed_items: int = 16
     min_share: float = 0.5
     min_words: int = 8
     sure_words: int = 13
@@ -56,6 +66,7 @@ def find_contamination(
     Words are runs of letters and digits in lower case, so case, punctuation and spacing hide nothing.
     A match has the item's id, the best alignment score, its ``similarity`` (1 for the whole item
     verbatim), and the range of the document's words that it covers. Matches are sorted by item.
+    No match depends on the other items: a copy of a passage that many items share matches each of them.
 
     The benchmark is broadcast in blocks of at most ``block_bytes`` and one item, each of which meets
     the corpus in one pass on the map side. The matches do not depend on the size of the blocks.
@@ -80,14 +91,13 @@ def decontaminate(
 
 def _matches(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity, block_bytes: int) -> DataFrame:
     """The row key and a ``match`` for each pair of a row and an item that it copies."""
-    surprise = _word_surprise(docs)
+    seeder = per_worker(docs.sparkSession, _Seeder, _word_surprise(docs), sensitivity)
     items, blocks = _in_blocks(benchmark, block_bytes)
-    phrases = _stock_phrases(items, sensitivity)
 
     def scan(block: int) -> DataFrame:
-        held, stock = (table.where(F.col("block") == block).drop("block").toArrow() for table in (items, phrases))
-        index = per_worker(docs.sparkSession, lambda *shared: _SeedIndex(*shared, sensitivity), held, stock, surprise)
-        matches = text_function(lambda texts: index().search(texts), _MATCHES_TYPE)
+        held = items.where(F.col("block") == block).drop("block").toArrow()
+        index = per_worker(docs.sparkSession, lambda table: _SeedIndex(table, seeder()), held)
+        matches = text_function(lambda texts: pa.array(index().search(texts)), _MATCHES_TYPE)
         return materialize(docs.select(*key_columns(), F.explode(matches("text")).alias("match")))
 
     return reduce(DataFrame.union, map(scan, blocks or [0]))
@@ -110,25 +120,6 @@ def _in_blocks(benchmark: DataFrame, block_bytes: int) -> tuple[DataFrame, list[
         count = math.ceil(count * fullest / block_bytes)
 
 
-def _stock_phrases(items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """The n-grams of each ``block`` that too many items of the whole benchmark hold for them to be seeds."""
-    ngrams = text_function(lambda texts: _ngrams(texts, sensitivity.seed_lengths()), "array<bigint>")
-    held = items.select("block", F.explode(F.array_distinct(ngrams("text"))).alias("ngram"))
-    per_block = held.groupBy("block", "ngram").count()
-    holders = per_block.withColumn("holders", F.sum("count").over(Window.partitionBy("ngram")))
-    return materialize(holders.where(F.col("holders") > sensitivity.seed_items).select("block", "ngram"))
-
-
-def _ngrams(texts: pa.Array, lengths: list[int]) -> pa.Array:
-    """The hashes of each text's n-grams of all the given lengths."""
-    words = word_folder(_WORD_CATEGORIES)(texts)
-    hashes, starts = words.hashes(), [words.ngram_starts(length) for length in lengths]
-    grams = np.concatenate([ngram_hashes(hashes, length)[at] for length, at in zip(lengths, starts)])
-    at = np.concatenate(starts)
-    order = np.argsort(at, kind="stable")
-    return pa.ListArray.from_arrays(np.searchsorted(at[order], words.first), grams[order].view(np.int64))
-
-
 def _bucket(word_hashes: np.ndarray) -> np.ndarray:
     return (word_hashes & (_WORD_BUCKETS - 1)).view(np.int64)
 
@@ -142,81 +133,121 @@ def _word_surprise(docs: DataFrame) -> np.ndarray:
             yield np.bincount(_bucket(fold(texts).hashes()), minlength=_WORD_BUCKETS)
 
     counts = 1 + sum_over_partitions(docs.select("text").dropna(), count, [_WORD_BUCKETS])
-    return np.log2(counts.sum() / counts)
+    # Whole steps add up exactly, so a phrase is just as rare in an item as in a document.
+    return np.round(np.log2(counts.sum() / counts) / _BIT_STEP) * _BIT_STEP
 
 
-class _Seeds:
-    """The seeds of one length, each with the items that hold it."""
+class _Seeder:
+    """Picks seeds by their own words alone, so that a document yields every seed of an item that it holds."""
 
-    def __init__(self, length: int, pairs: pd.DataFrame):
-        pairs = pairs[["seed", "item"]].drop_duplicates().sort_values("seed")
-        seeds, self._first, self._counts = np.unique(pairs["seed"], return_index=True, return_counts=True)
-        self._length, self._seeds, self._items = length, pd.Index(seeds), pairs["item"].to_numpy()
+    def __init__(self, surprise: np.ndarray, sensitivity: Sensitivity):
+        self._surprise, self._sensitivity = surprise, sensitivity
+        self.fold = word_folder(_WORD_CATEGORIES)
 
-    def hits(self, words: Words, hashes: np.ndarray) -> np.ndarray:
-        """Two rows: the words at which a seed starts, and an item that holds that seed."""
-        seeds = self._seeds.get_indexer(ngram_hashes(hashes, self._length))
-        at = np.flatnonzero(seeds >= 0)
-        at = at[words.text_of(at) == words.text_of(at + self._length - 1)]
-        counts = self._counts[seeds[at]]
-        return np.stack([np.repeat(at, counts), self._items[ranges(self._first[seeds[at]], counts)]])
+    def min_scores(self, items: Words) -> np.ndarray:
+        return np.array([self._sensitivity.min_score(count) for count in items.counts])
 
+    def seeds(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        """Two rows: words, and the hash of the shortest rare n-gram from each.
 
-class _SeedIndex:
-    """One block of the benchmark, ready to be searched for."""
-
-    def __init__(self, items: pa.Table, stock: pa.Table, surprise: np.ndarray, sensitivity: Sensitivity):
-        self._ids, self._sensitivity = items["item_id"].to_pylist(), sensitivity
-        self._fold = word_folder(_WORD_CATEGORIES)
-        self._words = self._fold(items["text"].combine_chunks())
-        self._hashes = self._words.hashes()
-        self._seeds = list(self._choose_seeds(stock["ngram"].to_numpy().view(np.uint64), surprise))
-
-    def _choose_seeds(self, stock: np.ndarray, surprise: np.ndarray) -> Iterator[_Seeds]:
-        """From each word of each item, the shortest n-gram that is rare.
-
-        The longest length passes on common words too, and an item that is left without any seed
-        gets all its n-grams of that length, so that a verbatim copy can never go unseen.
+        The longest length passes on common words too, so that a verbatim copy can never go unseen.
         """
-        bits_before = np.concatenate([[0], np.cumsum(surprise[_bucket(self._hashes)])])
-        seeded = np.zeros(len(self._hashes), bool)
-        lengths = self._sensitivity.seed_lengths()
+        bits_before = self._bits_before(hashes)
+        lengths, seeded, seeds = self._sensitivity.seed_lengths(), np.zeros(len(hashes), bool), []
         for length in lengths:
-            at = self._words.ngram_starts(length)
-            grams = pd.DataFrame({"seed": ngram_hashes(self._hashes, length)[at], "item": self._words.text_of(at)})
-            chosen = ~seeded[at] & ~np.isin(grams["seed"], stock)
+            at = words.ngram_starts(length)
+            at = at[~seeded[at]]
             if length < lengths[-1]:
-                chosen &= bits_before[at + length] - bits_before[at] >= self._sensitivity.seed_bits
-            seeded[at[chosen]] = True
-            if length == lengths[-1]:
-                chosen |= ~np.isin(grams["item"], self._words.text_of(np.flatnonzero(seeded)))
-            yield _Seeds(length, grams[chosen])
-
-    def search(self, texts: pa.Array) -> pa.Array:
-        words = self._fold(texts)
+                at = at[bits_before[at + length] - bits_before[at] >= self._sensitivity.seed_bits]
+            seeded[at] = True
+            seeds.append(_ngrams(hashes, at, length))
+        return np.hstack(seeds)
+
+    def _bits_before(self, hashes: np.ndarray) -> np.ndarray:
+        return np.concatenate([[0], np.cumsum(self._surprise[_bucket(hashes)])])
+
+
+def _ngrams(hashes: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    return np.stack([at, ngram_hashes(hashes, length)[at].view(np.int64)])
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of sorted ``keys``, and the offsets of their runs."""
+    values, counts = np.unique(keys, return_counts=True)
+    return values, offsets_of(counts)
+
+
+class _SeedIndex:
+    """Some items of the benchmark, ready to be searched for."""
+
+    def __init__(self, items: pa.Table, seeder: _Seeder):
+        self._ids, self._seeder = items["item_id"].to_pylist(), seeder
+        words = seeder.fold(items["text"].combine_chunks())
+        self._hashes, self._first = words.hashes(), words.first
+        self._min_scores = seeder.min_scores(words)
+        at, seeds = seeder.seeds(words, self._hashes)
+        pairs = pd.DataFrame({"seed": seeds, "item": words.text_of(at)}).drop_duplicates().sort_values("seed")
+        seeds, self._first_holder = _runs(pairs["seed"].to_numpy())
+        self._seeds, self._holders = pd.Index(seeds), pairs["item"].to_numpy()
+
+    def search(self, texts: pa.Array) -> list[list[dict]]:
+        words = self._seeder.fold(texts)
         hashes = words.hashes()
-        best: list[dict[int, dict]] = [{} for _ in range(len(texts))]
-        for text, item, start, end in self._passages(words, hashes):
-            item_words = self._hashes[self._words.first[item] : self._words.first[item + 1]]
-            found = align(item_words, hashes[start:end], self._sensitivity.min_score(len(item_words)))
-            if found and (item not in best[text] or found.score > best[text][item]["score"]):
-                shift = start - int(words.first[text])
-                best[text][item] = {
-                    "item_id": self._ids[item],
-                    "score": found.score,
-                    "similarity": found.score / (MATCH * len(item_words)),
-                    "start": shift + found.start,
-                    "end": shift + found.end,
-                }
-        return pa.array([list(matches.values()) for matches in best])
-
-    def _passages(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Text, item and word range of the stretches within twice an item's length of its seeds."""
-        hits = np.hstack([seeds.hits(words, hashes) for seeds in self._seeds])
-        at, items = hits[:, np.lexsort(hits)]
-        texts, reach = words.text_of(at), 2 * (self._words.first[items + 1] - self._words.first[items])
-        starts, ends = np.maximum(at - reach, words.first[texts]), np.minimum(at + reach, words.first[texts + 1])
+        at, seeds = self._seeder.seeds(words, hashes)
+        seeds = self._seeds.get_indexer(seeds)
+        hits = np.flatnonzero(seeds >= 0)
+        hits = hits[np.lexsort([seeds[hits], words.text_of(at[hits])])]
+        hit_texts, bounds = _runs(words.text_of(at[hits]))
+        matches: list[list[dict]] = [[] for _ in range(len(texts))]
+        for text, own in zip(hit_texts, np.split(hits, bounds[1:-1])):
+            first, stop = words.first[text : text + 2]
+            matches[text] = self._best_matches(hashes[first:stop], at[own] - first, seeds[own])
+        return matches
+
+    def _best_matches(self, text: np.ndarray, at: np.ndarray, seeds: np.ndarray) -> list[dict]:
+        """For each item that one text copies, the first of its best alignments."""
+        best: dict[int, tuple[int, int, int]] = {}
+        for hits in self._item_hits(at, seeds):
+            for (start, end), items in sorted(self._passages(*hits, len(text)).items()):
+                sequences = [self._hashes[self._first[item] : self._first[item + 1]] for item in items]
+                for item, found in zip(items, align_each(sequences, text[start:end], self._min_scores[items])):
+                    if found and (item not in best or found.score > best[item][0]):
+                        best[item] = (found.score, start + found.start, start + found.end)
+        return [
+            {
+                "item_id": self._ids[item],
+                "score": score,
+                "similarity": score / (MATCH * (self._first[item + 1] - self._first[item])),
+                "start": start,
+                "end": end,
+            }
+            for item, (score, start, end) in best.items()
+        ]
+
+    def _item_hits(self, at: np.ndarray, seeds: np.ndarray) -> Iterator[np.ndarray]:
+        """Two sorted rows: the words at which sorted ``seeds`` start, and each item that holds the seed.
+
+        They come for a few items at a time, since a seed may have many places and many holders.
+        """
+        seeds, first_place = _runs(seeds)
+        places, holders = np.diff(first_place), self._first_holder[seeds + 1] - self._first_holder[seeds]
+        items = self._holders[ranges(self._first_holder[seeds], holders)]
+        order = np.argsort(items)
+        items, held = items[order], np.repeat(np.arange(len(seeds)), holders)[order]
+        _, bounds = _runs(items)
+        for some in slices_by_size(np.add.reduceat(places[held], bounds[:-1]), _HITS_AT_ONCE):
+            pairs = slice(bounds[some.start], bounds[some.stop])
+            counts = places[held[pairs]]
+            hits = np.stack([at[ranges(first_place[held[pairs]], counts)], np.repeat(items[pairs], counts)])
+            yield hits[:, np.lexsort(hits)]
+
+    def _passages(self, at: np.ndarray, items: np.ndarray, text_words: int) -> dict[tuple[int, int], list[int]]:
+        """The word ranges within twice an item's length of its seeds, each with the items that it is for."""
+        reach = 2 * (self._first[items + 1] - self._first[items])
+        starts, ends = np.maximum(at - reach, 0), np.minimum(at + reach, text_words)
         opens = np.ones(len(at), bool)
         opens[1:] = (items[1:] != items[:-1]) | (starts[1:] >= ends[:-1])
+        passages = defaultdict(list)
         for first, stop in pairwise([*np.flatnonzero(opens), len(at)]):
-            yield int(texts[first]), int(items[first]), int(starts[first]), int(ends[stop - 1])
+            passages[int(starts[first]), int(ends[stop - 1])].append(int(items[first]))
+        return passages

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skyledger.llm.alignment import align
+from skyledger.llm.alignment import align, align_each
 from skyledger.llm.decontamination import _in_blocks, decontaminate, find_contamination
 from skyledger.llm.documents import BENCHMARK_SCHEMA, read_benchmark, read_documents
 from skyledger.llm.jobs import benchmark_contamination
@@ -37,6 +37,13 @@ def test_alignment_equals_the_full_matrix(item, passage):
     assert not found or alignment_score(item, passage[found.start : found.end]) == found.score
 
 
+@settings(deadline=None)
+@given(sequences, st.lists(sequences, max_size=6), sequences)
+def test_items_aligned_together_score_as_they_do_alone(shared, endings, passage):
+    items, passage = [np.array(shared + ending, int) for ending in endings], np.array(passage, int)
+    assert align_each(items, passage, [3] * len(items)) == [align(item, passage, 3) for item in items]
+
+
 @pytest.mark.parametrize("block_bytes", [300, 10_000])
 def test_edited_copies_are_found_and_scored(spark, block_bytes):
     copies = [
@@ -63,15 +70,28 @@ def test_an_item_of_common_words_is_found_in_a_flood_of_copies(large_spark):
 
 
 @pytest.mark.parametrize("block_bytes", [3_000, 100_000])
-def test_a_shared_template_alone_is_no_copy_though_every_item_stays_findable(spark, block_bytes):
+def test_a_long_shared_template_matches_all_its_items_and_the_copied_one_best(spark, block_bytes):
     template = prose("template", 20)
     items = [(n, f"{template} q{n} {prose(n, 20, 'de')}" if n < 30 else " ".join(ITEM)) for n in range(60)]
     texts = [template, items[4][1], planted(ITEM)]
     only_template, one_item, duplicated = matches(spark, texts, items, block_bytes=block_bytes)
-    assert only_template == [] and [match.item_id for match in one_item] == [4]
+    assert [match[:2] for match in only_template] == [(n, 40) for n in range(30)]
+    scores = [(n, alignment_score(text.split(), texts[1].split())) for n, text in items[:30]]
+    assert [match[:2] for match in one_item] == scores
+    assert [match.item_id for match in one_item if match.similarity == 1] == [4]
     assert [match.item_id for match in duplicated] == list(range(30, 60))
 
 
+@pytest.mark.parametrize("holders", [16, 17, 300])
+def test_a_shared_passage_is_found_however_many_items_hold_it(spark, holders):
+    passage = [f"{word}{place}" for place, word in enumerate(prose("passage", 200).split())]
+    parts = [(" ".join(passage), prose(n, 10, "ru")) for n in range(holders)]
+    items = [(n, " ".join(own if n % 2 else own[::-1])) for n, own in enumerate(parts)]
+    copy, phrase, unrelated = matches(spark, [planted(passage), planted(passage[:9]), planted([])], items)
+    assert [tuple(match) for match in copy] == [(n, 400, 400 / 420, 100, 300) for n in range(holders)]
+    assert phrase == unrelated == []
+
+
 @pytest.mark.parametrize("items", [[], [(1, None), (2, ""), (3, "?!")]], ids=["no items", "no words"])
 def test_an_empty_benchmark_matches_nothing(spark, items):
     assert matches(spark, [planted(ITEM), None], items) == [[], []]
