@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -10,10 +10,11 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.alignment import MATCH, align_each
+from skyledger.llm.alignment import MATCH, MISMATCH, align_each
 from skyledger.llm.documents import KEY, key_columns, unpack_row, whole_row
 from skyledger.llm.text import (
     Words,
@@ -31,6 +32,7 @@ from skyledger.sources.scratch import materialize
 BLOCK_BYTES = 8 * 2**20
 
 _WORD_CATEGORIES = "LMN"
+_UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*"
 _WORD_BUCKETS = 2**16
 _BIT_STEP = 2**-20
 _HITS_AT_ONCE = 2**19
@@ -43,19 +45,30 @@ class Sensitivity:
 
     A seed is rare if the corpus frequencies of its words multiply to at most ``2**-seed_bits``,
     however many items hold it. An alignment is a copy if it scores as much as ``min_share`` of the
-    item's words would verbatim, though ``sure_words`` always suffice and fewer than ``min_words`` never do.
+    item's words would verbatim, though ``sure_words`` always suffice.
+
+    Fewer than ``min_words`` could be chance, unless the frequencies of the item's words multiply to at
+    most ``2**-copy_bits``. Such an item matches where it occurs whole, and also with one word edited
+    if it is that rare even without its rarest word.
     """
 
     seed_bits: float = 30
     min_share: float = 0.5
     min_words: int = 8
     sure_words: int = 13
+    copy_bits: float = 40
 
     def seed_lengths(self) -> list[int]:
         return [*(length for length in (3, 4, 6) if length < self.min_words), self.min_words]
 
-    def min_score(self, item_words: int) -> float:
-        return MATCH * max(self.min_words, min(self.min_share * item_words, self.sure_words))
+    def min_score(self, word_bits: np.ndarray) -> float:
+        """The least score of a copy of the item whose words are as rare as ``word_bits``."""
+        floor, words, bits = MATCH * self.min_words, len(word_bits), word_bits.sum()
+        if bits - word_bits.max(initial=0) >= self.copy_bits:
+            floor = min(floor, MATCH * (words - 1) + MISMATCH)
+        elif bits >= self.copy_bits:
+            floor = min(floor, MATCH * words)
+        return max(floor, MATCH * min(self.min_share * words, self.sure_words))
 
 
 def find_contamination(
@@ -64,6 +77,7 @@ def find_contamination(
     """Add ``matches``: the items of ``benchmark`` (``item_id``, ``text``) that each whole ``text`` copies.
 
     Words are runs of letters and digits in lower case, so case, punctuation and spacing hide nothing.
+    In scripts without spaces, such as Chinese, Japanese and Thai, each character with its marks is a word.
     A match has the item's id, the best alignment score, its ``similarity`` (1 for the whole item
     verbatim), and the range of the document's words that it covers. Matches are sorted by item.
     No match depends on the other items: a copy of a passage that many items share matches each of them.
@@ -71,8 +85,8 @@ def find_contamination(
     The benchmark is broadcast in blocks of at most ``block_bytes`` and one item, each of which meets
     the corpus in one pass on the map side. The matches do not depend on the size of the blocks.
 
-    Null and empty texts match nothing, nor do items too short to tell from chance. Repeated items
-    count once, and an item's id may be null. Every row of ``docs`` is returned, whatever its id.
+    Null and empty texts match nothing, nor do items both too short and too common to tell from chance.
+    Repeated items count once, and an item's id may be null. Every row of ``docs`` is returned, whatever its id.
     Other columns pass through; one named ``matches`` is replaced.
     """
     found = _matches(docs, benchmark, sensitivity, block_bytes)
@@ -120,6 +134,11 @@ def _in_blocks(benchmark: DataFrame, block_bytes: int) -> tuple[DataFrame, list[
         count = math.ceil(count * fullest / block_bytes)
 
 
+def _folder() -> Callable[[pa.Array], Words]:
+    fold = word_folder(_WORD_CATEGORIES)
+    return lambda texts: fold(pc.replace_substring_regex(texts, _UNSPACED_CHARACTER, r" \0 "))
+
+
 def _bucket(word_hashes: np.ndarray) -> np.ndarray:
     return (word_hashes & (_WORD_BUCKETS - 1)).view(np.int64)
 
@@ -128,7 +147,7 @@ def _word_surprise(docs: DataFrame) -> np.ndarray:
     """``-log2`` of the share of all corpus words in each hash bucket; sharing one only makes a word less rare."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        fold = word_folder(_WORD_CATEGORIES)
+        fold = _folder()
         for texts in (batch["text"][rows] for batch in batches for rows in chunks(batch["text"])):
             yield np.bincount(_bucket(fold(texts).hashes()), minlength=_WORD_BUCKETS)
 
@@ -142,17 +161,40 @@ class _Seeder:
 
     def __init__(self, surprise: np.ndarray, sensitivity: Sensitivity):
         self._surprise, self._sensitivity = surprise, sensitivity
-        self.fold = word_folder(_WORD_CATEGORIES)
+        self.fold = _folder()
 
-    def min_scores(self, items: Words) -> np.ndarray:
-        return np.array([self._sensitivity.min_score(count) for count in items.counts])
+    def of_items(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, pd.DataFrame]:
+        """The least score of a copy of each item, and the distinct rows of ``item``, ``seed`` and ``piece``.
+
+        An item that matches on fewer than ``min_words`` is also seeded with pieces of which a copy
+        keeps one: itself, or two halves if a word may be edited. ``piece`` is their length, or else 0.
+        """
+        bits = self._surprise[_bucket(hashes)]
+        min_scores = np.array([self._sensitivity.min_score(bits[start:stop]) for start, stop in pairwise(words.first)])
+        at, seeds = self._rare_ngrams(words, hashes, self._bits_before(hashes))
+        rows = [np.column_stack([words.text_of(at), seeds, np.zeros_like(at)])]
+        for item in np.flatnonzero(min_scores < MATCH * self._sensitivity.min_words):
+            start, stop = words.first[item : item + 2]
+            cuts = [_even_cut(bits[start:stop])] if min_scores[item] < MATCH * (stop - start) else []
+            for piece in np.split(hashes[start:stop], cuts):
+                rows.append([[item, ngram_hashes(piece, len(piece)).view(np.int64)[0], len(piece)]])
+        return min_scores, pd.DataFrame(np.vstack(rows), columns=["item", "seed", "piece"]).drop_duplicates()
+
+    def of_documents(self, words: Words, hashes: np.ndarray, pieces: Iterable[int]) -> np.ndarray:
+        """Two rows: words, and the hash of each n-gram from them that can be a seed of items with such ``pieces``."""
+        bits_before = self._bits_before(hashes)
+        seeds = [self._rare_ngrams(words, hashes, bits_before)]
+        for length in filter(None, pieces):
+            at = words.ngram_starts(length)
+            at = at[bits_before[at + length] - bits_before[at] >= self._sensitivity.copy_bits / 2]
+            seeds.append(_ngrams(hashes, at, length))
+        return np.hstack(seeds)
 
-    def seeds(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+    def _rare_ngrams(self, words: Words, hashes: np.ndarray, bits_before: np.ndarray) -> np.ndarray:
         """Two rows: words, and the hash of the shortest rare n-gram from each.
 
         The longest length passes on common words too, so that a verbatim copy can never go unseen.
         """
-        bits_before = self._bits_before(hashes)
         lengths, seeded, seeds = self._sensitivity.seed_lengths(), np.zeros(len(hashes), bool), []
         for length in lengths:
             at = words.ngram_starts(length)
@@ -167,6 +209,12 @@ class _Seeder:
         return np.concatenate([[0], np.cumsum(self._surprise[_bucket(hashes)])])
 
 
+def _even_cut(bits: np.ndarray) -> int:
+    """The cut that leaves its commoner side the most ``bits``: at least half of all but the highest."""
+    before = np.cumsum(bits)
+    return 1 + int(np.minimum(before, before[-1] - before).argmax())
+
+
 def _ngrams(hashes: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     return np.stack([at, ngram_hashes(hashes, length)[at].view(np.int64)])
 
@@ -184,16 +232,15 @@ class _SeedIndex:
         self._ids, self._seeder = items["item_id"].to_pylist(), seeder
         words = seeder.fold(items["text"].combine_chunks())
         self._hashes, self._first = words.hashes(), words.first
-        self._min_scores = seeder.min_scores(words)
-        at, seeds = seeder.seeds(words, self._hashes)
-        pairs = pd.DataFrame({"seed": seeds, "item": words.text_of(at)}).drop_duplicates().sort_values("seed")
+        self._min_scores, pairs = seeder.of_items(words, self._hashes)
+        self._pieces, pairs = pairs["piece"].unique(), pairs.sort_values("seed")
         seeds, self._first_holder = _runs(pairs["seed"].to_numpy())
         self._seeds, self._holders = pd.Index(seeds), pairs["item"].to_numpy()
 
     def search(self, texts: pa.Array) -> list[list[dict]]:
         words = self._seeder.fold(texts)
         hashes = words.hashes()
-        at, seeds = self._seeder.seeds(words, hashes)
+        at, seeds = self._seeder.of_documents(words, hashes, self._pieces)
         seeds = self._seeds.get_indexer(seeds)
         hits = np.flatnonzero(seeds >= 0)
         hits = hits[np.lexsort([seeds[hits], words.text_of(at[hits])])]

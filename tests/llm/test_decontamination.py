@@ -92,6 +92,27 @@ def test_a_shared_passage_is_found_however_many_items_hold_it(spark, holders):
     assert phrase == unrelated == []
 
 
+@pytest.mark.parametrize("block_bytes", [60, 10_000])
+def test_short_rare_items_match_whole_or_with_one_word_edited(spark, block_bytes):
+    three, five, eight, nine, common = ITEM[:3], ITEM[3:8], ITEM[8:16], ITEM[16:25], ["it", "is", "so", "now"]
+    cases = [(three, [(0, 6)]), (three[:2], []), ([three[0], "changed", three[2]], []), (five[:3], [])]
+    for number, item in enumerate([five, eight, nine], 1):
+        edited = [[*item[:place], "changed", *item[place + 1 :]] for place in range(1, len(item) - 1)]
+        cases += [(words, [(number, 2 * len(item) - 3)]) for words in edited]
+    cases.append((common * 500, []))
+    items = [(number, " ".join(item)) for number, item in enumerate([three, five, eight, nine, common])]
+    found = matches(spark, [planted(words) for words, _ in cases], items, block_bytes=block_bytes)
+    assert [[match[:2] for match in own] for own in found] == [expected for _, expected in cases]
+
+
+def test_unspaced_scripts_are_matched_by_character(spark):
+    chinese, japanese = "山谷里的气象站每天清晨记录风速和温度", "谷の観測所は毎朝かぜのはやさをメモする"
+    texts = [f"据说{chinese}的变化", chinese.replace("清晨", "傍晚"), f"また{japanese}そうだ", "山谷里的人"]
+    found = matches(spark, texts, [(1, chinese), (2, japanese)])
+    assert [[match[:2] for match in own] for own in found] == [[(1, 36)], [(1, 30)], [(2, 38)], []]
+    assert tuple(found[0][0]) == (1, 36, 1.0, 2, 20)
+
+
 @pytest.mark.parametrize("items", [[], [(1, None), (2, ""), (3, "?!")]], ids=["no items", "no words"])
 def test_an_empty_benchmark_matches_nothing(spark, items):
     assert matches(spark, [planted(ITEM), None], items) == [[], []]
