@@ -50,20 +50,26 @@ class DigestIndex:
 
         Texts are equal if they are identical with each run of ASCII white space as one space; null
         counts as empty. A text stays with the first batch that brought it, and there with the
-        smallest id, null coming last. ``group_size`` counts its documents in this batch. Rows equal
-        in id and text are one document and are returned once. Other columns are ignored.
+        smallest id, null coming last. ``group_size`` counts its rows in this batch. Every row is
+        returned; of rows equal in id and text, at most one is kept. Other columns are ignored.
 
         Adding a batch again changes nothing and gives the same answer, so a failed run can be repeated.
         """
         digest = F.unhex(F.sha2(collapse_whitespace("text"), 256))
-        rows = materialize(docs.select(F.col("doc_id").cast("bigint"), digest.alias("digest")).distinct())
+        rows = docs.select(F.col("doc_id").cast("bigint"), digest.alias("digest"))
+        # Once stored, the place tells equal rows apart, and in the same way on every reading.
+        rows = materialize(rows.withColumn("place", F.monotonically_increasing_id()))
         groups = rows.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         groups = materialize(groups)
         # Stored first, so that no retry of the append can read the index while it grows.
         self._append(materialize(self.unseen(groups.select("digest", "keep_id"))))
         keepers = materialize(groups.drop("keep_id").join(self.entries().hint("merge"), "digest"))
-        verdicts = lookup(rows, keepers, ["digest"], "doc_id")
-        return verdicts.selectExpr("doc_id", "digest", "keep_id", "group_size", "doc_id <=> keep_id AS kept")
+        verdicts = materialize(lookup(rows, keepers, ["digest"], "place"))
+        contenders = verdicts.where("group_size > 1 AND doc_id <=> keep_id").groupBy("digest")
+        ties = contenders.agg(F.min("place").alias("keep_place"), F.count("*").alias("tied")).where("tied > 1")
+        verdicts = lookup(verdicts, materialize(ties), ["digest"], "place")
+        kept = "doc_id <=> keep_id AND place = coalesce(keep_place, place) AS kept"
+        return verdicts.selectExpr("doc_id", "digest", "keep_id", "group_size", kept)
 
     def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
         """A copy at ``path`` with one sorted file per bucket, where this index has one per bucket and batch."""

@@ -3,6 +3,6 @@ WITH digests AS (
     FROM documents
 )
 SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
-       doc_id = min(doc_id) OVER copies AS kept, text_sha256
+       row_number() OVER (PARTITION BY text_sha256 ORDER BY doc_id NULLS LAST) = 1 AS kept, text_sha256
 FROM digests
 WINDOW copies AS (PARTITION BY text_sha256)

@@ -1,6 +1,10 @@
+from importlib.resources import files
+
+import duckdb
 import pyarrow.parquet as pq
 
 from skyledger.llm.exact_dedup import DigestIndex
+from skyledger.llm.jobs import exact_duplicates
 from skyledger.sources.scratch import materialize
 from tests.llm.corpus import documents, in_order, tuples
 
@@ -13,11 +17,29 @@ def test_white_space_runs_are_equal_and_the_smallest_id_stays(either_spark, tmp_
     rows = [(4, "a b"), (2, "a \t\n b"), (2, "a \t\n b"), (None, "a\rb"), (5, "a b "), (6, "A b"), (7, "a\xa0b")]
     rows += [(9, None), (8, ""), (10, " "), (None, "alone")]
     assert verdicts(DigestIndex(either_spark, str(tmp_path)), either_spark, rows) == in_order([
-        *[(4, 2, 3, False), (2, 2, 3, True), (None, 2, 3, False), (9, 8, 2, False), (8, 8, 2, True)],
+        *[(4, 2, 4, False), (2, 2, 4, True), (2, 2, 4, False), (None, 2, 4, False), (9, 8, 2, False), (8, 8, 2, True)],
         *[(doc_id, doc_id, 1, True) for doc_id in (5, 6, 7, 10, None)],
     ])
 
 
+def test_repeated_rows_and_rows_without_an_id_are_all_returned_and_counted(either_spark, write_corpus):
+    folder = write_corpus([(None, "no id")] * 1_000 + [(7, "repeated")] * 3)
+    found = exact_duplicates(either_spark, folder)
+    expected = [(None, None, 1_000, copy == 0) for copy in range(1_000)] + [(7, 7, 3, copy == 0) for copy in range(3)]
+    assert tuples(found.drop("text_sha256")) == in_order(expected)
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/documents.parquet/*.parquet").create_view("documents")
+        stated = database.sql((files("skyledger.llm") / "exact_duplicates.sql").read_text()).fetchall()
+    assert tuples(found) == in_order(stated)
+
+
+def test_a_keeper_that_a_later_batch_repeats_is_kept_once(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path))
+    verdicts(index, spark, [(10, "old")])
+    expected = in_order([(1, 10, 3, False), (10, 10, 3, True), (10, 10, 3, False)])
+    assert verdicts(index, spark, [(1, "old"), (10, "old"), (10, "old")]) == expected
+
+
 def test_the_index_outlives_the_catalog_and_batches_can_be_repeated(spark, tmp_path):
     path = f"{tmp_path}/it's an index"
     verdicts(DigestIndex(spark, path, buckets=3), spark, [(10, "old"), (11, "older")])

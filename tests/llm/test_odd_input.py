@@ -64,7 +64,7 @@ def with_clashes(docs):
         ("lines", 9, True),
         ("token counts", 9, True),
         ("near copies", 9, False),
-        ("exact copies", 8, False),
+        ("exact copies", 9, False),
         ("contamination", 9, True),
         ("mixing", 6, True),
         ("passages", 9, False),
