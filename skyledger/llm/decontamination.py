@@ -1,22 +1,21 @@
 """Benchmark decontamination by seed and extend: rare n-grams find candidates, alignment scores them."""
 
-import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.alignment import MATCH, MISMATCH, align_each
 from skyledger.llm.documents import KEY, key_columns, unpack_row, whole_row
 from skyledger.llm.text import (
+    CHUNK_BYTES,
     Words,
     chunks,
     ngram_hashes,
@@ -27,7 +26,9 @@ from skyledger.llm.text import (
     word_folder,
 )
 from skyledger.operators.batches import per_worker, sum_over_partitions
+from skyledger.operators.joins import lookup, tiled_join
 from skyledger.sources.scratch import materialize
+from skyledger.sources.sizing import spread
 
 BLOCK_BYTES = 8 * 2**20
 
@@ -36,6 +37,7 @@ _UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}
 _WORD_BUCKETS = 2**16
 _BIT_STEP = 2**-20
 _HITS_AT_ONCE = 2**19
+_SLOT_BITS = 26
 _MATCHES_TYPE = "array<struct<item_id: bigint, score: bigint, similarity: double, start: bigint, end: bigint>>"
 
 
@@ -82,8 +84,8 @@ def find_contamination(
     verbatim), and the range of the document's words that it covers. Matches are sorted by item.
     No match depends on the other items: a copy of a passage that many items share matches each of them.
 
-    The benchmark is broadcast in blocks of at most ``block_bytes`` and one item, each of which meets
-    the corpus in one pass on the map side. The matches do not depend on the size of the blocks.
+    A benchmark that fits one block of ``block_bytes`` is broadcast and meets the corpus on the map side.
+    A larger one stays distributed and is joined to the corpus by seed. The matches are the same either way.
 
     Null and empty texts match nothing, nor do items both too short and too common to tell from chance.
     Repeated items count once, and an item's id may be null. Every row of ``docs`` is returned, whatever its id.
@@ -104,34 +106,85 @@ def decontaminate(
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity, block_bytes: int) -> DataFrame:
-    """The row key and a ``match`` for each pair of a row and an item that it copies."""
+    """The row key and a ``match``, at least once, for each pair of a row and an item that it copies."""
     seeder = per_worker(docs.sparkSession, _Seeder, _word_surprise(docs), sensitivity)
-    items, blocks = _in_blocks(benchmark, block_bytes)
-
-    def scan(block: int) -> DataFrame:
-        held = items.where(F.col("block") == block).drop("block").toArrow()
-        index = per_worker(docs.sparkSession, lambda table: _SeedIndex(table, seeder()), held)
-        matches = text_function(lambda texts: pa.array(index().search(texts)), _MATCHES_TYPE)
-        return materialize(docs.select(*key_columns(), F.explode(matches("text")).alias("match")))
-
-    return reduce(DataFrame.union, map(scan, blocks or [0]))
-
-
-def _in_blocks(benchmark: DataFrame, block_bytes: int) -> tuple[DataFrame, list[int]]:
-    """The distinct items, each with its ``block``, and the blocks that hold any.
-
-    Items are dealt by hash, which needs no sort. The blocks are then measured, and their number grows
-    until none holds more than ``block_bytes`` besides its longest item.
-    """
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.col("text") != "").distinct()
-    size, count = F.octet_length("text"), 1
-    while True:
-        dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(count)))
-        loads = dict(dealt.groupBy("block").agg(F.sum(size) - F.max(size)).collect())
-        fullest = max(loads.values(), default=0)
-        if fullest <= block_bytes:
-            return materialize(dealt.repartition("block")), sorted(loads)
-        count = math.ceil(count * fullest / block_bytes)
+    items = materialize(benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.col("text") != "").distinct())
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    search = _search_by_broadcast if size <= block_bytes else _search_by_join
+    return materialize(search(docs.select(*key_columns(), "text"), items, seeder))
+
+
+def _search_by_broadcast(docs: DataFrame, items: DataFrame, seeder: Callable[[], "_Seeder"]) -> DataFrame:
+    index = per_worker(docs.sparkSession, lambda table: _SeedIndex(table, seeder()), items.toArrow())
+    matches = text_function(lambda texts: pa.array(index().search(texts)), _MATCHES_TYPE)
+    return docs.select(*KEY, F.explode(matches("text")).alias("match"))
+
+
+def _search_by_join(docs: DataFrame, items: DataFrame, seeder: Callable[[], "_Seeder"]) -> DataFrame:
+    """Send each document the items that it shares a seed with, in parts of bounded size, and search for those."""
+
+    def search(texts: pa.Array, candidates: pa.Array, sizes: pa.Array) -> pa.Array:
+        found = []
+        for rows in slices_by_size(sizes.to_numpy(), CHUNK_BYTES):
+            held = pa.Table.from_struct_array(candidates[rows].flatten())
+            found += _SeedIndex(held.group_by(held.column_names).aggregate([]), seeder()).search(texts[rows])
+        return pa.array(found)
+
+    items = materialize(spread(items, "item_id", "text").withColumn("item", F.monotonically_increasing_id()))
+    pairs = lookup(_sharing_a_seed(docs, items, seeder), items, ["item"], "doc_rank ^ text_hash", "inner")
+    size = F.sum(F.octet_length("text"))
+    parts = pairs.withColumn("part", F.floor(size.over(Window.partitionBy(KEY).orderBy("text", "item")) / CHUNK_BYTES))
+    parts = parts.groupBy(*KEY, "part").agg(F.expr("collect_list(struct(item_id, text)) AS items"), size.alias("size"))
+    matches = text_function(search, _MATCHES_TYPE)
+    work = spread(docs.join(parts, KEY), *KEY, "part")
+    return work.select(*KEY, F.explode(matches("text", "items", "size")).alias("match"))
+
+
+def _sharing_a_seed(docs: DataFrame, items: DataFrame, seeder: Callable[[], "_Seeder"]) -> DataFrame:
+    """The distinct pairs of a row key and an ``item`` that have a seed in common."""
+
+    def item_seeds(texts: pa.Array) -> pa.Array:
+        words = seeder().fold(texts)
+        rows = seeder().of_items(words, words.hashes())[1]
+        seeds = pa.StructArray.from_arrays([rows["seed"].to_numpy(), rows["piece"].to_numpy()], ["seed", "piece"])
+        return _per_text(seeds, rows["item"].to_numpy(), len(texts))
+
+    of_item = text_function(item_seeds, "array<struct<seed: bigint, piece: bigint>>")
+    held = materialize(items.select("item", F.inline(of_item("text"))))
+    pieces = [row.piece for row in held.select("piece").distinct().collect()]
+    may_be_held = _seed_filter(held)
+
+    def document_seeds(texts: pa.Array) -> pa.Array:
+        words = seeder().fold(texts)
+        at, seeds = seeder().of_documents(words, words.hashes(), pieces)
+        wanted = may_be_held(seeds)
+        return _per_text(pa.array(seeds[wanted]), words.text_of(at[wanted]), len(texts))
+
+    of_document = text_function(document_seeds, "array<bigint>")
+    ngrams = docs.select(*KEY, F.explode(F.array_distinct(of_document("text"))).alias("seed"))
+    hits = tiled_join(ngrams, held.drop("piece"), ["seed"], ("doc_rank ^ text_hash", "item"))
+    return materialize(hits.select(*KEY, "item").distinct())
+
+
+def _seed_filter(held: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test that passes every ``seed`` of ``held``, by a bit table of fixed size that spares others the shuffle."""
+    slots = held.select(F.shiftrightunsigned("seed", 64 - _SLOT_BITS).cast("int").alias("slot"))
+    cells = slots.groupBy(F.expr("slot div 64 AS cell")).agg(F.expr("bit_or(shiftleft(1L, slot % 64)) AS bits"))
+    filled, bits = cells.toArrow(), np.zeros(2**_SLOT_BITS // 64, np.int64)
+    bits[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    table = held.sparkSession.sparkContext.broadcast(bits)
+
+    def passes(seeds: np.ndarray) -> np.ndarray:
+        slot = (seeds.view(np.uint64) >> (64 - _SLOT_BITS)).view(np.int64)
+        return ((table.value[slot // 64] >> (slot % 64)) & 1).astype(bool)
+
+    return passes
+
+
+def _per_text(values: pa.Array, owners: np.ndarray, texts: int) -> pa.Array:
+    """A list for each of so many ``texts``, of the values that it owns."""
+    offsets = offsets_of(np.bincount(owners, minlength=texts))
+    return pa.ListArray.from_arrays(offsets, values.take(np.argsort(owners, kind="stable")))
 
 
 def _folder() -> Callable[[pa.Array], Words]:

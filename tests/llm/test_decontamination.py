@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger.llm.alignment import align, align_each
-from skyledger.llm.decontamination import _in_blocks, decontaminate, find_contamination
+from skyledger.llm.decontamination import decontaminate, find_contamination
 from skyledger.llm.documents import BENCHMARK_SCHEMA, read_benchmark, read_documents
 from skyledger.llm.jobs import benchmark_contamination
 from skyledger.sources.tables import local_table
@@ -136,12 +136,31 @@ def test_the_job_flags_the_documents_that_share_long_runs_with_an_item(spark, da
     assert set() < sharing(13) <= flagged <= sharing(6)
 
 
-def test_blocks_keep_their_bound_and_hold_every_item_once(spark):
+def test_a_benchmark_beyond_one_block_is_not_collected_and_every_item_is_found_once(either_spark, monkeypatch):
     items = [(number, prose(number, 20)) for number in range(60)] + [(None, prose("long", 2_000))]
-    dealt, blocks = _in_blocks(local_table(spark, items + items[:1] * 100, BENCHMARK_SCHEMA), 1_500)
-    rows = dealt.collect()
-    assert len(rows) == len(items) and {(row.item_id, row.text) for row in rows} == set(items)
-    assert blocks == sorted({row.block for row in rows})
-    for block in blocks:
-        sizes = [len(row.text.encode()) for row in rows if row.block == block]
-        assert sum(sizes) - max(sizes) <= 1_500
+    texts, repeated = [text for _, text in items], items + items[:1] * 100 + [(60, "?!")]
+    broadcast = matches(either_spark, texts, repeated)
+
+    frame, collected = type(either_spark.range(0)), []
+    to_arrow = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda df: collected.extend(df.columns) or to_arrow(df))
+    joined = matches(either_spark, texts, repeated, block_bytes=1_500)
+    assert "text" not in collected and joined == broadcast
+    assert [[(match.item_id, match.similarity) for match in own] for own in joined] == [[(n, 1)] for n, _ in items]
+
+
+def test_the_passes_over_the_corpus_do_not_grow_with_the_benchmark(spark):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    docs = documents(spark, [(1, prose(0, 20)), (2, prose("clean", 20))]).coalesce(1)
+    benchmark = local_table(spark, [(number, prose(number, 20)) for number in range(60)], BENCHMARK_SCHEMA)
+    clean = decontaminate(docs.mapInArrow(counted, docs.schema), benchmark, block_bytes=1_500)
+    assert [row.doc_id for row in clean.collect()] == [2] and passes.value <= 4
+
+
+def test_a_joined_benchmark_without_seeds_matches_nothing(spark):
+    assert matches(spark, [planted(ITEM), None], [(1, "?!")], block_bytes=1) == [[], []]
