@@ -1,5 +1,7 @@
 """The corpus tables, and what tells their rows apart."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from skyledger.sources.tables import table_path
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 BENCHMARK_SCHEMA = "item_id bigint, text string"
+EMBEDDING_SCHEMA = "vec_id bigint, embedding array<float>"
 
 #: The rank of a row without an id, after all others. No document may have this number as its id.
 NO_ID = 2**63 - 1
@@ -21,6 +24,10 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(BENCHMARK_SCHEMA).parquet(table_path(data_dir, "benchmark"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(EMBEDDING_SCHEMA).parquet(table_path(data_dir, "embeddings"))
+
+
 def key_columns() -> list[Column]:
     """The ``KEY`` of a row, which is never null and differs between two texts under one id."""
     rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
@@ -49,5 +56,11 @@ def collapse_whitespace(text: Column | str) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """Only A to Z in lower case. Where a text has nothing beyond ASCII, the far faster ``lower`` does just that."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")

@@ -1,21 +1,24 @@
-"""Each corpus operator as a job over the whole ``documents`` table, reporting on every document."""
+"""Each corpus operator as a job over the whole of its tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import recipe
 from skyledger.llm.decontamination import find_contamination
-from skyledger.llm.documents import collapse_whitespace, read_benchmark, read_documents
+from skyledger.llm.documents import collapse_whitespace, read_benchmark, read_documents, read_embeddings
 from skyledger.llm.exact_dedup import DigestIndex
 from skyledger.llm.language import LanguageModel
+from skyledger.llm.lexical_search import SearchIndex
 from skyledger.llm.line_dedup import remove_boilerplate
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.pii import KINDS, find_personal_data
 from skyledger.llm.pretokens import read_tokenizer
 from skyledger.llm.simhash import near_duplicate_groups
+from skyledger.llm.spelling import group_variants, word_occurrences
 from skyledger.llm.substring_dedup import remove_repeated_passages
 from skyledger.llm.token_counts import count_tokens
 from skyledger.llm.token_files import read_tokens, write_tokens
+from skyledger.llm.vector_search import nearest_neighbours
 from skyledger.sources.scratch import scratch_path
 
 
@@ -116,6 +119,23 @@ def token_shards(
     return export_tokens(read_documents(spark, data_dir), output_dir, tokenizer_dir)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str, *, query_every: int = 100, k: int = 10) -> DataFrame:
+    """Find the nearest of all embeddings for each one whose id is a multiple of ``query_every``."""
+    vectors = read_embeddings(spark, data_dir)
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the longer words of the documents, each with the commoner spelling that it is a variant of."""
+    return group_variants(word_occurrences(read_documents(spark, data_dir)))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """Rank all documents for each benchmark item by the terms they share, and give the best."""
+    items = read_benchmark(spark, data_dir)
+    return SearchIndex.build(read_documents(spark, data_dir), only_for=items).with_pairs(items).search(items, k)
+
+
 def export_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write ``docs`` as shards; returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` as read back."""
     folder = output_dir or scratch_path(docs.sparkSession, "outputs")

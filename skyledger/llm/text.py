@@ -1,5 +1,6 @@
 """Texts inside a task: chunks of bounded size, seen as NumPy arrays of bytes, words and hashes."""
 
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -41,6 +42,22 @@ def chunks(texts: pa.Array) -> list[slice]:
     return slices_by_size(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
 
 
+def bounded_parts(texts: pa.Array, cut_at: re.Pattern[bytes]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The texts in chunks, each with the rows that its texts are from.
+
+    A text of more than ``CHUNK_BYTES`` comes in several parts, cut where the pattern matches. Nothing is copied.
+    """
+    (data, offsets), cuts = utf8_bytes(texts), []
+    for row in np.flatnonzero(np.diff(offsets) > CHUNK_BYTES):
+        at = offsets[row]
+        while found := cut_at.search(data, at + CHUNK_BYTES, offsets[row + 1]):
+            cuts.append((row, at := found.start()))
+    cut_rows, places = np.array(cuts, np.int64).reshape(-1, 2).T
+    rows, bounds = np.insert(np.arange(len(texts)), cut_rows, cut_rows), np.insert(offsets, cut_rows + 1, places)
+    parts = pa.LargeStringArray.from_buffers(len(rows), pa.py_buffer(bounds), pa.py_buffer(data))
+    return ((parts[some], rows[some]) for some in chunks(parts))
+
+
 def slices_by_size(sizes: np.ndarray, limit: int) -> list[slice]:
     """Consecutive slices, each within ``limit`` but for its first item."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit, prepend=-1))
@@ -157,6 +174,11 @@ class Words:
         """Each non-empty range of words, joined by single spaces."""
         return byte_strings(self.data, self.bounds[starts], self.bounds[stops] - 1)
 
+    def strings(self) -> pa.Array:
+        """The bytes of every word."""
+        buffers = map(pa.py_buffer, (self.bounds - np.arange(len(self.bounds)), self.data[self.data != SPACE]))
+        return pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, [None, *buffers])
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, over all of its bytes."""
         starts, sizes = self.bounds[:-1], np.diff(self.bounds)

@@ -1,7 +1,8 @@
 """What the operators must return, computed in the plainest way."""
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import xxhash
@@ -79,3 +80,59 @@ def alignment_score(first, second):
             diagonal = scores[row - 1, column - 1] + (2 if a == b else -1)
             scores[row, column] = max(0, diagonal, scores[row - 1, column] - 1, scores[row, column - 1] - 1)
     return max(scores.values(), default=0)
+
+
+def nearest(vectors, queries, k):
+    """From pairs of id and vector to each query's id, rank, neighbour and distance."""
+    found = []
+    for query_id, query in queries:
+        others = {(n, tuple(vector)) for n, vector in vectors if n != query_id and len(vector) == len(query)}
+        ranked = sorted((math.dist(query, vector), n) for n, vector in others)
+        found += [(query_id, rank, n, distance) for rank, (distance, n) in enumerate(ranked[:k], 1)]
+    return found
+
+
+def one_edit_apart(first, second):
+    shorter, longer = sorted((first, second), key=len)
+    if len(shorter) == len(longer):
+        return sum(a != b for a, b in zip(first, second)) == 1
+    return len(longer) == len(shorter) + 1 and any(longer[:n] + longer[n + 1 :] == shorter for n in range(len(longer)))
+
+
+def spelling_groups(counts, min_length=6, min_count=5):
+    """Word, form, root, count, near words and the form's count, trying every edit of every word."""
+    counts = {word: n for word, n in counts.items() if len(word) >= min_length and n >= min_count}
+    letters, near, forms = ["", *set("".join(counts))], {}, {}
+    for word, n in counts.items():
+        cuts = [(word[:place], word[place + gone :]) for place in range(len(word) + 1) for gone in (0, 1)]
+        near[word] = {head + letter + tail for head, tail in cuts for letter in letters} & counts.keys()
+        near[word].discard(word)
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best and counts[best] >= 5 * n else None
+
+    def root(word):
+        return root(forms[word]) if forms[word] else word
+
+    return [(word, forms[word], root(word), n, len(near[word]), counts.get(forms[word])) for word, n in counts.items()]
+
+
+def ranking(docs, queries, k=10):
+    """From pairs of id and text to each query's id, rank, document and score, scoring every document."""
+
+    def terms(text):
+        return Counter(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
+
+    docs = [(doc_id, held) for doc_id, text in docs if (held := terms(text))]
+    holders, total = Counter(term for _, held in docs for term in held), sum(held.total() for _, held in docs)
+
+    def score(wanted, held):
+        length = 10 + 90 * held.total() * len(docs) // total
+        weights = {term: math.floor(1000 * math.log((2 * len(docs) + 2) / (2 * holders[term] + 1))) for term in wanted}
+        return sum(weights[term] * (10**9 * held[term] // (1000 * held[term] + 8 * length)) for term in wanted)
+
+    found = []
+    for item_id, text in set(queries):
+        scores = [(doc_id, score(terms(text), held)) for doc_id, held in docs]
+        best = sorted(scores, key=lambda scored: (-scored[1], nulls_last(scored[0])))[:k]
+        found += [(item_id, rank, *scored) for rank, scored in enumerate(best, 1) if scored[1]]
+    return found

@@ -1,6 +1,7 @@
 """The corpus jobs against their SQL, what they ask of Spark, and their command line."""
 
 import re
+import shutil
 
 import duckdb
 import pyarrow as pa
@@ -28,13 +29,15 @@ def flooded_dir(small_dir, tmp_path_factory):
     for row, blank in zip(rows[::9], [{"text": None}, {"text": ""}, {"source": None}, {"lang": None}] * 5):
         row.update(blank)
     pq.write_table(pa.Table.from_pylist(rows, table.schema), table_path(folder, "documents"))
+    shutil.copyfile(table_path(small_dir, "benchmark"), table_path(folder, "benchmark"))
     return str(folder)
 
 
 @pytest.mark.parametrize("name", list(filter(has_equivalent_sql, JOBS)))
 def test_a_job_returns_what_its_sql_states(large_spark, flooded_dir, name):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM read_parquet('{table_path(flooded_dir, 'documents')}')")
+        for table in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{table_path(flooded_dir, table)}')")
         assert_same_rows(JOBS[name](large_spark, flooded_dir), pa.table(connection.sql(equivalent_sql(name))))
 
 
