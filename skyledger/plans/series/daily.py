@@ -10,7 +10,7 @@ from skyledger.operators.scaling import Scaler
 from skyledger.operators.splits import date_split
 from skyledger.operators.timeseries import DAY_KEY, in_date_order
 from skyledger.plans.preparation.cleaning import totals_by_country
-from skyledger.sources.schemas import TEMPERATURE
+from skyledger.sources.schemas import TEMPERATURE, ddl
 from skyledger.sources.scratch import materialize
 from skyledger.sources.workspace import Workspace
 
@@ -18,6 +18,7 @@ MEASURES = [TEMPERATURE, "humidity", "pressure_mb", "wind_kph", "precip_mm", "cl
 AVERAGED = [name for name in MEASURES if name != "precip_mm"]
 DAILY_INPUTS = ["country", "last_updated", "latitude", "longitude", *MEASURES]
 DAILY_COLUMNS = [*DAY_KEY, "readings", *MEASURES, "latitude", "longitude"]
+DAILY_SCHEMA = f"country string, obs_date date, readings bigint, {ddl(dict.fromkeys(DAILY_COLUMNS[3:], 'double'))}"
 _FLAGS = ["is_anomaly"]
 
 MIN_DAYS_FOR_CODE = 30
@@ -31,13 +32,15 @@ HISTORY_FEATURES = [
 GLOBAL_LAG_FEATURES = ["country_encoded", "latitude", "longitude", *DAY_PARTS, *DAY_CYCLES, *HISTORY_FEATURES]
 
 
-def mergeable_days(readings: DataFrame, fixes: DataFrame | None = None, order: str = "row_id") -> DataFrame:
+def mergeable_days(
+    readings: DataFrame, fixes: DataFrame | None = None, order: str = "row_id", day: str = "to_date(last_updated)"
+) -> DataFrame:
     """The daily series, plus the number of values behind each mean so that more can be added."""
     position, flags = ["latitude", "longitude"], available(readings, _FLAGS)
     single = complete_rows(readings, ["country", "last_updated"]).selectExpr(
         f"{order} AS row_id",
         "country",
-        "to_date(last_updated) AS obs_date",
+        f"{day} AS obs_date",
         "1L AS readings",
         *MEASURES,
         *position,

@@ -55,9 +55,11 @@ class Streams:
     def appended(self, name: str, schema: StructType | str) -> DataFrame:
         return self.store.spark.read.schema(schema).parquet(self._table_path(name))
 
-    def for_each_batch(self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def for_each_batch(
+        self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "update"
+    ) -> StreamingQuery:
         """Hand the new or changed rows to ``apply``, which may get the last batch again after a restart."""
-        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(apply))
+        return self._start(name, rows.writeStream.outputMode(mode).foreachBatch(apply))
 
     def _table_path(self, name: str) -> str:
         return f"{self.store.root}/{name}"
