@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skyledger.functions.columns import EPSILON
+from skyledger.functions.columns import EPSILON, double_array, ordered_list
 from skyledger.operators.batches import to_matrix
 from skyledger.operators.scaling import damp
 from skyledger.sources.sizing import spread
@@ -48,6 +48,17 @@ def per_series(
     return spread(values, "country").groupBy("country").applyInArrow(fit_country, result)
 
 
+def pack_series(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per country with its ``columns`` in ``days``, for work on many countries at once or in many passes."""
+    values = rows.select("country", "obs_date", double_array(columns).alias("day"))
+    return spread(values, "country").groupBy("country").agg(ordered_list("day", "obs_date").alias("days"))
+
+
+def unpack_series(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """Each row of ``pack_series`` as ``days x columns`` in date order."""
+    return [days.values.flatten().to_numpy(zero_copy_only=False).reshape(len(days), -1) for days in batch["days"]]
+
+
 @dataclass(frozen=True)
 class RidgeSettings:
     """``penalty`` damps the standardised coefficients; a row's weight halves every ``half_life`` rows back."""
