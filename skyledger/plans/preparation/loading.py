@@ -11,6 +11,7 @@ from skyledger.plans.series.daily import DAILY_COLUMNS, DAILY_INPUTS, add_days,
 from skyledger.sources.archive import archive_days
 from skyledger.sources.feed import damaged_lines, land_lines, parse_readings, read_lines, read_numbered_lines
 from skyledger.sources.keyed_table import KeyedTable
+from skyledger.sources.layouts import FITTING_PERCENT, CsvFiles, merged_schema
 from skyledger.sources.schemas import SOURCE_COLUMNS
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Store
@@ -81,7 +82,7 @@ def import_observations(spark: SparkSession, data_dir: str, output_dir: str | No
 
     An existing table is never overwritten, and damaged lines are set aside.
     """
-    space, lines = Workspace(spark, data_dir, output_dir), read_numbered_lines(spark, csv)
+    space, lines = Workspace(spark, data_dir, output_dir), read_numbered_lines(spark, csv).drop("file_name")
     parse_readings(lines).withColumnRenamed("line_id", "row_id").write.parquet(table_path(data_dir, "observations"))
     space.outputs.write_table("quarantined_lines", damaged_lines(lines))
     return space.source("observations")
@@ -102,6 +103,30 @@ def ingest_feed_files(
     return ingest_folder(space.outputs, landing_dir)
 
 
+def infer_feed_schema(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    landing_dir: str | None = None,
+    fitting_percent: int = FITTING_PERCENT,
+) -> DataFrame:
+    """Load CSV files of any layout into one table; returns each file's columns with their types and misfits.
+
+    The files are those in ``landing_dir``, or else those of the ``feed_lines`` table. The merged schema
+    is saved together with the table, and lines that cannot be read are set aside.
+    """
+    space = Workspace(spark, data_dir, output_dir)
+    files = CsvFiles.of(read_numbered_lines(spark, landing_dir) if landing_dir else space.source("feed_lines"))
+    column_types = space.save("inferred_column_types", files.column_types(fitting_percent))
+    schema = merged_schema(column_types)
+    with space.outputs.publish("inferred_feed") as version:
+        version.write_document("schema", schema.jsonValue())
+        version.write_table(files.as_table(column_types, schema))
+    space.outputs.write_table("inferred_feed_quarantine", files.damaged())
+    return column_types
+
+
 def upsert_feed_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new and corrected readings into the stored table, one version per place and time."""
     space = Workspace(spark, data_dir, output_dir)

@@ -35,12 +35,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_id`` and ``raw_line`` of plain CSV files, numbered by file name and then from top to bottom."""
+    """``line_id``, ``file_name`` and ``raw_line`` of plain CSV files, numbered by file and from top to bottom."""
     order = ["file_path", "file_block_start", "place"]
     placed = spark.read.text(path).selectExpr(
         "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS place", "value"
     )
-    return number_rows(placed, order, "line_id").selectExpr("line_id", "value AS raw_line")
+    return number_rows(placed, order, "line_id").selectExpr("line_id", "file_path AS file_name", "value AS raw_line")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -61,16 +61,27 @@ def damaged_lines(lines: DataFrame) -> DataFrame:
 
 def parse_readings(lines: DataFrame) -> DataFrame:
     """The sound lines with ``raw_line`` replaced by the typed source columns."""
-    unquote = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    fields = f"""IF(contains(raw_line, '"'),
-                    transform(regexp_extract_all(raw_line || ',', '{_FIELD}'), field -> {unquote}),
-                    split(raw_line, ','))"""
-    sound = classify_lines(lines).where("line_kind = 'reading'").withColumn("_fields", F.expr(fields))
-    typed = [f"{_typed(f'get(_fields, {i})', kind)} AS {name}" for i, (name, kind) in enumerate(SOURCE_TYPES.items())]
+    sound = classify_lines(lines).where("line_kind = 'reading'").withColumn("_fields", F.expr(fields_sql("raw_line")))
+    kinds = enumerate(SOURCE_TYPES.items())
+    typed = [f"{typed_sql(f'get(_fields, {i})', kind)} AS {name}" for i, (name, kind) in kinds]
     return sound.selectExpr(*[name for name in lines.columns if name != "raw_line"], *typed)
 
 
-def _typed(field: str, kind: str) -> str:
+def is_well_quoted_sql(line: str) -> str:
+    """Whether quotes only surround whole fields, of which there may be any number."""
+    return rf"""(NOT contains({line}, '"') OR ({line} || ',') RLIKE r'^(?:{_FIELD})*+\z')"""
+
+
+def fields_sql(line: str) -> str:
+    """The fields of a well-quoted line, without their quotes."""
+    unquote = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    return f"""IF(contains({line}, '"'),
+                  transform(regexp_extract_all({line} || ',', '{_FIELD}'), field -> {unquote}),
+                  split({line}, ','))"""
+
+
+def typed_sql(field: str, kind: str) -> str:
+    """The field as a value of this type; null if it is not written as one."""
     if kind == "string":
         return f"nullif({field}, '')"
     value = rf"IF({field} RLIKE r'^{_WRITTEN_AS[kind]}\z', try_cast({field} AS {kind}), NULL)"
