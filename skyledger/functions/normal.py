@@ -1,5 +1,6 @@
 """The standard normal distribution as column expressions."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -27,6 +28,22 @@ _FAR_TAIL = (
      1.4875361290850615e-2, 1.3692988092273581e-1, 5.9983220655588794e-1, 1.0),
 )
 
+# So many terms bring the power series up to this distance from 0, and the continued fraction beyond it, to 13 digits.
+_TERMS, _SERIES_REACH = 60, 2.5
+
+
+def normal_probability(deviate: Column) -> Column:
+    """The share of the distribution below a value; far into the lower tail too, it keeps its leading digits."""
+
+    def below(z: Column) -> Column:
+        terms, density = F.sequence(F.lit(_TERMS), F.lit(1)), F.exp(-z * z / 2) / math.sqrt(math.tau)
+        series = z * F.aggregate(terms, F.lit(1.0), lambda rest, n: 1 + rest * z * z / (2 * n + 1))
+        tail = density / F.aggregate(terms, F.abs(z), lambda rest, n: F.abs(z) + n / rest)
+        return F.when(F.abs(z) < _SERIES_REACH, 0.5 + density * series).when(z < 0, tail).otherwise(1 - tail)
+
+    # As the element of an array, the deviate is computed once however often it is used.
+    return F.transform(F.array(deviate.cast("double")), below)[0]
+
 
 def normal_quantile(share: str) -> Column:
     """The value below which this share of the distribution lies, to about 16 digits; null unless 0 < share < 1."""
@@ -37,6 +54,11 @@ def normal_quantile(share: str) -> Column:
     return F.when(F.abs(offset) <= 0.425, center).otherwise(F.signum(offset) * tail)
 
 
+def polynomial(terms: Sequence[float], x: Column) -> Column:
+    """The polynomial with these coefficients, from the highest power down."""
+    return reduce(lambda total, term: total * x + term, terms)
+
+
 def _ratio(polynomials: Sequence[Sequence[float]], x: Column) -> Column:
-    above, below = (reduce(lambda total, term: total * x + term, terms) for terms in polynomials)
+    above, below = (polynomial(terms, x) for terms in polynomials)
     return above / below
