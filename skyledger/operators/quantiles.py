@@ -24,15 +24,19 @@ def value_distribution(df: DataFrame, value: Column | str, by: Sequence[str]) ->
 
 def column_distributions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distribution of every one of ``columns`` from one scan, grouped by ``column_name``."""
+    return position_values(column_counts(df, columns), ["column_name"])
+
+
+def column_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group, ``column_name`` and non-null ``value``, the number of its ``records``."""
     names = ", ".join(f"'{name}'" for name in columns)
-    counts = (
-        df.selectExpr(f"posexplode({double_array_sql(columns)}) AS (place, value)")
+    return (
+        df.selectExpr(*by, f"posexplode({double_array_sql(columns)}) AS (place, value)")
         .where("value IS NOT NULL")
-        .groupBy("place", "value")
+        .groupBy(*by, "place", "value")
         .count()
-        .selectExpr(f"array({names})[place] AS column_name", "value", "count AS records")
+        .selectExpr(*by, f"array({names})[place] AS column_name", "value", "count AS records")
     )
-    return position_values(counts, ["column_name"])
 
 
 def position_values(counts: DataFrame, by: Sequence[str]) -> DataFrame:
