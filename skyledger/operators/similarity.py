@@ -9,35 +9,43 @@ among the ``length - m + q`` rarest of either text, and stand in the same order
 text emits those subsequences as signatures, for each length of partner and the ``m`` that this
 calls for, and only texts with a common signature are compared. With ``q = 1`` this is the prefix
 filter of Chaudhuri, Ganti and Kaushik (2006); longer signatures are shared far more seldom.
+Below ``SIGNATURES_FROM`` there would be more signatures than pairs, and ``name_tiles`` takes over.
 """
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from difflib import SequenceMatcher
 from functools import reduce
 from itertools import combinations
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import EPSILON
 from skyledger.operators.dedupe import top_per_group
 from skyledger.operators.joins import ROWS_PER_TILE, tiled_join
+from skyledger.operators.name_tiles import code_points, ratio, tiled_matches
 from skyledger.sources.scratch import materialize
 from skyledger.sources.sizing import spread
 
+SIGNATURES_FROM = 0.75
+
 # Signatures are made as long as they can be with at most this many per text and length of partner.
 _SIGNATURES_PER_LENGTH = 210
+_HASH_BASE = np.int64(0x5851F42D4C957F2D)
+
+# A kind of signature: the length of the listed text, how many characters match, and how many it names.
+_Shape = tuple[int, int, int]
 
 
 def similarity(a: str, b: str, at_least: float = 0.0) -> float:
     """The similarity of two texts, or 0 as soon as it is certain to be below ``at_least``."""
     if 2 * _common_subsequence(a, b) < at_least * (len(a) + len(b)) - EPSILON:
         return 0.0
-    return SequenceMatcher(None, a, b, autojunk=False).ratio()
+    return ratio(a, b)
 
 
 def _common_subsequence(a: str, b: str) -> int:
@@ -60,39 +68,31 @@ def similar_pairs(
     Each side has a unique ``name`` and the ``text`` by which it is compared. Without ``right``,
     every name of ``left`` is paired with the later ones.
     """
-    index = NameIndex(left if right is None else right, left, threshold)
-    met = index.meetings(left.withColumn("floor", F.lit(threshold)), names_per_tile)
-    return _scored(met.where("name < match") if right is None else met, threshold)
+    pairs = _matches(left, right or left, threshold, None, names_per_tile)
+    return pairs if right else pairs.where("name < match")
 
 
 def best_matches(
-    names: DataFrame, accepted: DataFrame, threshold: float, k: int, stricter: Sequence[float] = (0.8,)
+    names: DataFrame, accepted: DataFrame, threshold: float, k: int, names_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:
     """Per name its ``k`` best matches of at least ``threshold``, numbered in ``match_rank``.
 
-    A name whose text is in ``accepted`` gets that one match, with ``is_exact``. The others are
-    searched at the ``stricter`` thresholds first, where the filter is sharp. Only those still short
-    of ``k`` matches go on to a looser one, and never below the k-th best score they have seen so far.
+    A name whose text is in ``accepted`` gets that one match, with ``is_exact``, and is not searched.
     Ties go to the first match in code-point order.
     """
     first_listed = accepted.groupBy("text").agg(F.min("name").alias("match"))
     looked_up = materialize(names.select("name", "text").join(first_listed, "text", "left"))
-    exact = looked_up.where("match IS NOT NULL")
-    found = [exact.selectExpr("name", "match", "1D AS score", "1 AS match_rank", "true AS is_exact")]
-    unsettled = looked_up.where("match IS NULL").selectExpr("name", "text", "double(NULL) AS kth_best")
-    index = NameIndex(accepted, unsettled, threshold)
-    for level in [*(level for level in stricter if level > threshold), threshold]:
-        pairs = _scored(index.meetings(unsettled.withColumn("floor", F.greatest("kth_best", F.lit(level)))), threshold)
-        best = top_per_group(pairs, ["name"], [F.desc("score"), "match"], k, "match_rank")
-        if level > threshold:
-            kth_best = F.max(F.when(F.col("match_rank") == k, F.col("score"))).over(Window.partitionBy("name"))
-            best = materialize(best.withColumn("kth_best", kth_best))
-            reached = best.where("match_rank = 1").select("name", "kth_best")
-            is_settled = F.coalesce(F.col("kth_best") >= level, F.lit(False))
-            unsettled = unsettled.drop("kth_best").join(reached, "name", "left").where(~is_settled)
-            best = best.where(is_settled).drop("kth_best")
-        found.append(best.withColumn("is_exact", F.lit(False)))
-    return reduce(DataFrame.unionByName, found)
+    exact = looked_up.where("match IS NOT NULL").selectExpr("name", "match", "1D AS score", "1 AS match_rank")
+    pairs = _matches(looked_up.where("match IS NULL").select("name", "text"), accepted, threshold, k, names_per_tile)
+    similar = top_per_group(pairs, ["name"], [F.desc("score"), "match"], k, "match_rank")
+    return exact.withColumn("is_exact", F.lit(True)).unionByName(similar.withColumn("is_exact", F.lit(False)))
+
+
+def _matches(probes: DataFrame, listed: DataFrame, threshold: float, k: int | None, names_per_tile: int) -> DataFrame:
+    if threshold < SIGNATURES_FROM:
+        return tiled_matches(probes, listed, threshold, k, names_per_tile)
+    index = NameIndex(listed, probes, threshold)
+    return _scored(index.meetings(probes.withColumn("floor", F.lit(threshold)), names_per_tile), threshold)
 
 
 class NameIndex:
@@ -100,24 +100,15 @@ class NameIndex:
 
     def __init__(self, listed: DataFrame, probes: DataFrame, threshold: float):
         self._signer = _Signer.between(listed, probes)
-        entries = _signed(listed.withColumn("floor", F.lit(threshold)), self._signer.of_entry)
+        entries = self._signer.signed(listed.withColumn("floor", F.lit(threshold)), self._signer.entry_shapes)
         self._entries = materialize(entries.toDF("match", "match_text", "signature"))
 
     def meetings(self, probes: DataFrame, names_per_tile: int = ROWS_PER_TILE) -> DataFrame:
         """A row per signature that a probe shares with a ``match``; none that reaches its ``floor`` is missed."""
-        signed = _signed(probes, self._signer.of_probe)
+        signed = self._signer.signed(probes, self._signer.probe_shapes)
         return tiled_join(signed, self._entries, ["signature"], ("name", "match"), names_per_tile)
 
 
-def _signed(names: DataFrame, sign: Callable[[str, float], set[str]]) -> DataFrame:
-    @F.pandas_udf("array<string>")
-    def signatures(texts: pd.Series, floors: pd.Series) -> pd.Series:
-        return pd.Series([list(sign(text, floor)) for text, floor in zip(texts, floors)], dtype=object)
-
-    signed = spread(names, "name").select("name", "text", F.explode(signatures("text", "floor")).alias("signature"))
-    return signed.withColumn("signature", F.xxhash64("signature"))
-
-
 def _scored(meetings: DataFrame, threshold: float) -> DataFrame:
     @F.pandas_udf("double")
     def score(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -145,31 +136,46 @@ class _Signer:
         frequency = Counter({value: count for kind, value, count in counted if kind == "character"})
         return cls(frequency, *([int(value) for kind, value, _ in counted if kind == side] for side in sides))
 
-    def of_probe(self, text: str, floor: float) -> set[str]:
+    def probe_shapes(self, length: int, floor: float) -> set[_Shape]:
         return {
-            f"{length} {matched} {signature}"
-            for length in self.listed_lengths
-            for matched in _matched_counts(len(text), length, floor)[:1]
-            for signature in self._subsequences(text, matched, _signature_length(len(text), length, matched))
+            (other, matched, _signature_length(length, other, matched))
+            for other in self.listed_lengths
+            for matched in _matched_counts(length, other, floor)[:1]
         }
 
-    def of_entry(self, text: str, floor: float) -> set[str]:
+    def entry_shapes(self, length: int, floor: float) -> set[_Shape]:
         """An entry answers probes at any floor from its own upwards."""
-        shapes = {
-            (matched, _signature_length(len(text), length, matched))
-            for length in self.probe_lengths
-            for matched in _matched_counts(len(text), length, floor)
-        }
         return {
-            f"{len(text)} {matched} {signature}"
-            for matched, size in shapes
-            for signature in self._subsequences(text, matched, size)
+            (length, matched, _signature_length(length, other, matched))
+            for other in self.probe_lengths
+            for matched in _matched_counts(length, other, floor)
         }
 
-    def _subsequences(self, text: str, matched: int, size: int) -> Iterator[str]:
-        by_rarity = sorted(range(len(text)), key=lambda place: (self.frequency[text[place]], text[place]))
-        rarest = [text[place] for place in sorted(by_rarity[: len(text) - matched + size])]
-        return map("".join, combinations(rarest, size))
+    def signed(self, names: DataFrame, shapes_of: Callable[[int, float], set[_Shape]]) -> DataFrame:
+        """A row per name and ``signature``. Texts of one length and floor are signed together."""
+
+        @F.pandas_udf("array<bigint>")
+        def signatures(texts: pd.Series, floors: pd.Series) -> pd.Series:
+            found = {}
+            for (length, floor), alike in texts.groupby([texts.str.len(), floors]):
+                characters = code_points("".join(alike)).reshape(len(alike), length)
+                found.update(zip(alike.index, self._hashes(characters, shapes_of(length, floor))))
+            return pd.Series([found[row] for row in texts.index], dtype=object)
+
+        each = F.explode(F.array_distinct(signatures("text", "floor")))
+        return spread(names, "name").select("name", "text", each.alias("signature"))
+
+    def _hashes(self, characters: np.ndarray, shapes: Iterable[_Shape]) -> np.ndarray:
+        alphabet = np.unique(characters)
+        counts = np.array([self.frequency[chr(code)] for code in alphabet.tolist()], int)
+        by_rarity, hashes = np.lexsort([characters, counts[alphabet.searchsorted(characters)]]), []
+        for length, matched, size in shapes:
+            places = np.sort(by_rarity[:, : characters.shape[1] - matched + size])
+            chosen = np.array(list(combinations(range(places.shape[1]), size)), int)
+            parts = [matched, *np.moveaxis(np.take_along_axis(characters, places, 1)[:, chosen], 2, 0)]
+            start = np.full((len(characters), len(chosen)), length, np.int64)
+            hashes.append(reduce(lambda so_far, part: so_far * _HASH_BASE + part, parts, start))
+        return np.hstack([np.empty((len(characters), 0), np.int64), *hashes])
 
 
 def _matched_counts(length: int, other: int, floor: float) -> range:
