@@ -14,6 +14,7 @@ SALTED_KEYS = 10_000
 STREAM_SALTS = 32
 RANGE_BUCKET = 32
 ROWS_PER_TILE = 1_000
+FILTER_WORDS = 2**19
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], row_key: str, how: str = "left") -> DataFrame:
@@ -27,6 +28,35 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], row_key: s
     return salted_join(facts, dimension, on, row_key, how)
 
 
+def sparse_lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], row_key: str) -> DataFrame:
+    """A left ``lookup`` for a dimension that matches few of the facts; the others are not shuffled.
+
+    A dimension too large to broadcast is first reduced to the keys that occur, which often makes it small enough.
+    """
+    if not facts.isStreaming and not fits_broadcast(dimension):
+        facts = facts if is_scan(facts) else materialize(facts)
+        dimension = materialize(dimension.join(facts.select(*on).distinct(), list(on), "left_semi"))
+    if facts.isStreaming or fits_broadcast(dimension):
+        return lookup(facts, dimension, on, row_key)
+    candidates, others = split_by_keys(facts, dimension, on)
+    return salted_join(candidates, dimension, on, row_key).unionByName(others, allowMissingColumns=True)
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ``keys``, and those that surely have none, without a shuffle of rows.
+
+    Each key sets two bits in one of ``FILTER_WORDS`` words, so the broadcast is bounded whatever their
+    number. As the words fill up, more rows pass for candidates: about one in five at ten million keys.
+    """
+    digest = f"xxhash64({', '.join(on)})"
+    word = F.expr(f"pmod(shiftright({digest}, 12), {FILTER_WORDS}) AS _word")
+    bits = f"(shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(shiftright({digest}, 6) & 63)))"
+    words = keys.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    marked = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    may_match = F.expr(f"(coalesce(_bits, 0) & {bits}) = {bits}")
+    return marked.where(may_match).drop("_word", "_bits"), marked.where(~may_match).drop("_word", "_bits")
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,

@@ -10,7 +10,7 @@ from skyledger.functions.columns import available, complete_rows, double_array,
 from skyledger.functions.geo import READING_ZONES, latitude_features
 from skyledger.functions.text import strip, title_case
 from skyledger.operators.interpolation import interpolate
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import sparse_lookup
 from skyledger.operators.quantiles import column_medians, fill_nulls
 from skyledger.sources.schemas import AIR_QUALITY_COLUMNS, NUMERIC_COLUMNS, SOURCE_COLUMNS
 from skyledger.sources.scratch import materialize
@@ -59,7 +59,7 @@ VECTOR_MEASURES = {
 
 def fix_countries(readings: DataFrame, fixes: DataFrame, row_key: str = "row_id") -> DataFrame:
     """Replace each country that equals a ``raw_name`` exactly; replacements are not chained."""
-    return _renamed(lookup(readings, _replacements(fixes), ["country"], row_key), readings.columns)
+    return _renamed(sparse_lookup(readings, _replacements(fixes), ["country"], row_key), readings.columns)
 
 
 def fix_summary_countries(summary: DataFrame, fixes: DataFrame) -> DataFrame:

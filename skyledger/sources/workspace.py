@@ -43,14 +43,14 @@ class Workspace:
     def fingerprint(self, source: str) -> str:
         return fingerprint(self.spark, table_path(self.data_dir, source))
 
-    def save(self, name: str, df: DataFrame) -> DataFrame:
-        """Save a table that later jobs may reuse, noting which inputs it was made from."""
-        return self.outputs.write_table(name, df, made_from=self.provenance() if self.output_dir else {})
+    def save(self, name: str, df: DataFrame, **settings: object) -> DataFrame:
+        """Save a table that later jobs may reuse, noting which inputs and ``settings`` it was made from."""
+        return self.outputs.write_table(name, df, made_from=self.provenance() if self.output_dir else {}, **settings)
 
-    def saved(self, name: str) -> DataFrame | None:
-        """The table that an earlier job saved, unless its inputs have changed since."""
+    def saved(self, name: str, **settings: object) -> DataFrame | None:
+        """The table that an earlier job saved with these ``settings``, unless its inputs have changed since."""
         version = self._current(self.outputs, name) if self.output_dir else None
-        return version.table() if version else None
+        return version.table() if version and settings.items() <= version.notes.items() else None
 
     def publish_model(self, name: str) -> AbstractContextManager[Version]:
         return self.models.publish(name, made_from=self.provenance())

@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger import cli
 from skyledger.catalog import find_jobs
-from skyledger.plans.preparation.cleaning import tidy
+from skyledger.operators import joins
+from skyledger.plans.preparation.cleaning import fix_countries, tidy
 from skyledger.plans.series.daily import load_daily
+from skyledger.plans.serving import backtests
+from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Store
 from skyledger.sources.workspace import Workspace
 
@@ -58,6 +62,50 @@ def test_days_are_reduced_before_their_names_are_repaired(large_spark, small_dir
     assert "partial_sum" in last_exchange and "last_updated" in last_exchange
 
 
+def made_up_fixes(spark, count):
+    return spark.range(count).selectExpr("concat('typo ', id) AS raw_name", "'Fixed' AS country")
+
+
+def made_up_readings(spark):
+    country = "CASE WHEN id % 100 = 0 THEN concat('typo ', id) WHEN id % 7 > 0 THEN concat('land ', id % 50) END"
+    return spark.range(20_000).selectExpr("id AS row_id", f"{country} AS country")
+
+
+def test_a_long_fix_list_is_broadcast_once_it_is_reduced_to_the_names_that_occur(spark):
+    fixed = fix_countries(made_up_readings(spark), made_up_fixes(spark, 1_000_000))
+    assert not re.search(r"\bExchange ", explained(fixed)) and fixed.where("country = 'Fixed'").count() == 200
+
+
+def test_readings_that_need_no_fix_pass_around_the_shuffle(large_spark, monkeypatch):
+    shuffled, salted_join = [], joins.salted_join
+    monkeypatch.setattr(joins, "salted_join", lambda facts, *rest: shuffled.append(facts) or salted_join(facts, *rest))
+    fixed = fix_countries(made_up_readings(large_spark), made_up_fixes(large_spark, 50_000))
+    assert tuple(fixed.selectExpr("count(*)", "count_if(country = 'Fixed')").first()) == (20_000, 200)
+    assert [facts.count() for facts in shuffled] == [200]
+
+
+def test_requests_and_readings_are_joined_once_and_filed_evenly_in_order(large_spark, monkeypatch):
+    joined = large_spark.sparkContext.accumulator(0)
+
+    def counted_join(*arguments):
+        rows = joins.tiled_join(*arguments)
+        return rows.mapInArrow(lambda batches: (joined.add(len(batch)) or batch for batch in batches), rows.schema)
+
+    monkeypatch.setattr(backtests, "tiled_join", counted_join)
+    scored = large_spark.range(4_000).selectExpr(
+        "id AS row_id",
+        "string(id % 20) AS country",
+        "TIMESTAMP_NTZ'2025-01-01' AS last_updated",
+        *[f"0D AS {name}" for name in ("latitude", "longitude", "actual", "predicted", "abs_error")],
+    )
+    # A request for each country, and one for the site that holds all readings.
+    slots = backtests.with_slots(scored).groupBy("target", "slot").agg(F.count("*").alias("slot_records"))
+    selections = materialize(slots.withColumn("request_id", F.expr("coalesce(bigint(target.country), 99)")))
+    rows = backtests.request_readings(selections, scored).withColumn("file", F.spark_partition_id()).toPandas()
+    assert len(rows) == joined.value == 8_000 and rows.request_id.is_monotonic_increasing
+    assert rows.file.value_counts().between(1_800, 2_200).all()
+
+
 @pytest.mark.parametrize("name", ["residual_qq_points", "temperature_correlations", "air_quality_weather_correlation"])
 def test_plain_statistics_need_no_python(spark, small_dir, name):
     plan = plan_of(spark, name, small_dir)
