@@ -1,13 +1,19 @@
-"""Smith-Waterman local alignment of two sequences, one vectorised row at a time and in linear memory."""
+"""Smith-Waterman local alignment of many pairs of sequences, a row of all their matrices at a time."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+# A cell is its score in these units plus the column at which its alignment starts, so no traceback is needed.
+_POINT = 2**32
+_CELLS_AT_ONCE = 2**15
+_ITEM_PADDING, _PASSAGE_PADDING = -1, -2
+
 
 class Alignment(NamedTuple):
     """The best local alignment's score, and the range of the passage that it covers."""
@@ -17,61 +23,42 @@ class Alignment(NamedTuple):
     end: int
 
 
-class _Row(NamedTuple):
-    """A row of the matrix, and the highest score up to it with the first row and column that hold that score."""
-
-    number: int
-    scores: np.ndarray
-    best: tuple[int, int, int]
-
-
 def align(item: np.ndarray, passage: np.ndarray, min_score: float = 1) -> Alignment | None:
     """The best local alignment of ``item`` in ``passage``, if it reaches ``min_score``."""
-    return align_each([item], passage, [min_score])[0]
-
-
-def align_each(items: Sequence[np.ndarray], passage: np.ndarray, min_scores: Sequence[float]) -> list[Alignment | None]:
-    """``align`` for each item and its least score. A beginning that items share is aligned once for all of them."""
-    found: list[Alignment | None] = [None] * len(items)
-    lengths: dict[tuple[bytes, int], int] = {}
-    for number, (score, item_end, end) in _best_cells(items, passage):
-        if score >= min_scores[number]:
-            head = items[number][:item_end]
-            key = (head.tobytes(), end)
-            if key not in lengths:
-                # The same search backwards from the end finds the start without a traceback matrix.
-                _, _, lengths[key] = _last_row(head[::-1], passage[:end][::-1]).best
-            found[number] = Alignment(score, end - lengths[key], end)
+    return align_each([item], [passage], [min_score])[0]
+
+
+def align_each(
+    items: Sequence[np.ndarray], passages: Sequence[np.ndarray], min_scores: Sequence[float]
+) -> list[Alignment | None]:
+    """``align`` for each item with its passage. Of equal alignments, the first to end wins, and then the shortest."""
+    alike, found = defaultdict(list), [None] * len(items)
+    for number, (item, passage) in enumerate(zip(items, passages)):
+        alike[len(item).bit_length(), len(passage).bit_length()].append(number)
+    for (_, width_bits), numbers in alike.items():
+        for some in batched(numbers, 1 + (_CELLS_AT_ONCE >> width_bits)):
+            rows = _padded([items[number] for number in some], _ITEM_PADDING)
+            columns = _padded([passages[number] for number in some], _PASSAGE_PADDING)
+            for number, best in zip(some, _best_cells(rows, columns).tolist()):
+                found[number] = Alignment(*best) if best[0] >= min_scores[number] else None
     return found
 
 
-def _best_cells(items: Sequence[np.ndarray], passage: np.ndarray) -> Iterator[tuple[int, tuple[int, int, int]]]:
-    """The number and the best cell of each item, by a walk through the tree of their common beginnings."""
-    pending = [(range(len(items)), None)] if items else []
-    while pending:
-        members, row = pending.pop()
-        shared = items[members[0]][: min(len(items[member]) for member in members)]
-        for member in members[1:]:
-            shared = shared[: np.append(shared != items[member][: len(shared)], True).argmax()]
-        row, branches = _last_row(shared, passage, row), defaultdict(list)
-        for member in members:
-            if len(items[member]) == row.number:
-                yield member, row.best
-            else:
-                branches[items[member][row.number]].append(member)
-        pending += [(branch, row) for branch in branches.values()]
+def _padded(sequences: Sequence[np.ndarray], padding: int) -> np.ndarray:
+    lengths = np.array([len(sequence) for sequence in sequences])
+    table = np.full((len(sequences), lengths.max()), padding)
+    table[np.arange(table.shape[1]) < lengths[:, None]] = np.concatenate(sequences)
+    return table
 
 
-def _last_row(rows: np.ndarray, columns: np.ndarray, known: _Row | None = None) -> _Row:
-    """Fill in the matrix from the top, or from below a row of it that is ``known``."""
-    done, scores, best = known or (0, np.zeros(len(columns) + 1, np.int64), (0, 0, 0))
-    scores, gaps = scores.copy(), GAP * np.arange(len(scores))
-    for row, symbol in enumerate(rows[done:], done + 1):
-        diagonal = scores[:-1] + np.where(columns == symbol, MATCH, MISMATCH)
-        scores[1:] = np.maximum(np.maximum(diagonal, scores[1:] + GAP), 0)
+def _best_cells(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    fresh = np.arange(columns.shape[1] + 1)
+    (cells, best), gaps = np.tile(fresh, (2, len(rows), 1)), GAP * _POINT * fresh
+    for symbols in rows.T:
+        diagonal = cells[:, :-1] + np.where(columns == symbols[:, None], MATCH * _POINT, MISMATCH * _POINT)
+        cells[:, 1:] = np.maximum(np.maximum(diagonal, cells[:, 1:] + GAP * _POINT), fresh[1:])
         # Gaps along the row cost the same at each step, which makes them a running maximum.
-        scores = np.maximum.accumulate(scores - gaps) + gaps
-        column = int(scores.argmax())
-        if scores[column] > best[0]:
-            best = (int(scores[column]), row, column)
-    return _Row(len(rows), scores, best)
+        cells = np.maximum.accumulate(cells - gaps, axis=1) + gaps
+        np.maximum(best, cells, out=best)
+    ends = (best // _POINT).argmax(axis=1)
+    return np.column_stack([*np.divmod(best[np.arange(len(best)), ends], _POINT), ends])

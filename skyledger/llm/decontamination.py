@@ -1,353 +1,118 @@
-"""Benchmark decontamination by seed and extend: rare n-grams find candidates, alignment scores them."""
-
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from itertools import pairwise
+"""Benchmark decontamination by seed and extend: rare word pairs find candidates, alignment scores them."""
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.alignment import MATCH, MISMATCH, align_each
+from skyledger.llm.alignment import MATCH
+from skyledger.llm.benchmark_index import BenchmarkIndex, hash_filter
 from skyledger.llm.documents import KEY, key_columns, unpack_row, whole_row
-from skyledger.llm.text import (
-    CHUNK_BYTES,
-    Words,
-    chunks,
-    ngram_hashes,
-    offsets_of,
-    ranges,
-    slices_by_size,
-    text_function,
-    word_folder,
-)
-from skyledger.operators.batches import per_worker, sum_over_partitions
+from skyledger.llm.seeds import HITS_TYPE, SeedTable, Sensitivity, word_pairs, word_splitter
+from skyledger.llm.text import offsets_of, slices_by_size, text_function
+from skyledger.operators.batches import per_worker
 from skyledger.operators.joins import lookup, tiled_join
 from skyledger.sources.scratch import materialize
 from skyledger.sources.sizing import spread
 
-BLOCK_BYTES = 8 * 2**20
-
-_WORD_CATEGORIES = "LMN"
-_UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*"
-_WORD_BUCKETS = 2**16
-_BIT_STEP = 2**-20
-_HITS_AT_ONCE = 2**19
-_SLOT_BITS = 26
-_MATCHES_TYPE = "array<struct<item_id: bigint, score: bigint, similarity: double, start: bigint, end: bigint>>"
-
-
-@dataclass(frozen=True)
-class Sensitivity:
-    """What makes a seed rare and an alignment a copy.
-
-    A seed is rare if the corpus frequencies of its words multiply to at most ``2**-seed_bits``,
-    however many items hold it. An alignment is a copy if it scores as much as ``min_share`` of the
-    item's words would verbatim, though ``sure_words`` always suffice.
-
-    Fewer than ``min_words`` could be chance, unless the frequencies of the item's words multiply to at
-    most ``2**-copy_bits``. Such an item matches where it occurs whole, and also with one word edited
-    if it is that rare even without its rarest word.
-    """
+BLOCK_BYTES = 4 * 2**20
 
-    seed_bits: float = 30
-    min_share: float = 0.5
-    min_words: int = 8
-    sure_words: int = 13
-    copy_bits: float = 40
-
-    def seed_lengths(self) -> list[int]:
-        return [*(length for length in (3, 4, 6) if length < self.min_words), self.min_words]
-
-    def min_score(self, word_bits: np.ndarray) -> float:
-        """The least score of a copy of the item whose words are as rare as ``word_bits``."""
-        floor, words, bits = MATCH * self.min_words, len(word_bits), word_bits.sum()
-        if bits - word_bits.max(initial=0) >= self.copy_bits:
-            floor = min(floor, MATCH * (words - 1) + MISMATCH)
-        elif bits >= self.copy_bits:
-            floor = min(floor, MATCH * words)
-        return max(floor, MATCH * min(self.min_share * words, self.sure_words))
+_WORDS_PER_PART = 2**15
+_ROW_KEY = "doc_rank ^ text_hash"
+_MATCH = f"struct(item_id, score, score / ({MATCH} * n_words) AS similarity, start, end)"
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, index: BenchmarkIndex, *, list_members: bool = False, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Add ``matches``: the items of ``benchmark`` (``item_id``, ``text``) that each whole ``text`` copies.
+    """Add the ``matches`` of items that each whole ``text`` copies, and the ``shared`` passages of many items in it.
 
     Words are runs of letters and digits in lower case, so case, punctuation and spacing hide nothing.
-    In scripts without spaces, such as Chinese, Japanese and Thai, each character with its marks is a word.
+    In scripts without spaces, such as Chinese, Japanese and Thai, each character with its marks is one.
     A match has the item's id, the best alignment score, its ``similarity`` (1 for the whole item
-    verbatim), and the range of the document's words that it covers. Matches are sorted by item.
-    No match depends on the other items: a copy of a passage that many items share matches each of them.
+    verbatim), and the range of the document's words that it covers; of equal alignments the first counts.
 
-    A benchmark that fits one block of ``block_bytes`` is broadcast and meets the corpus on the map side.
-    A larger one stays distributed and is joined to the corpus by seed. The matches are the same either way.
+    A shared passage has its ``entry`` in ``index.members``, the ``n_items`` that hold it, its score and its
+    range. It is aligned and listed once for all of these; with ``list_members``, each of them for which
+    that score makes a copy is also among the matches. Both lists are sorted.
 
-    Null and empty texts match nothing, nor do items both too short and too common to tell from chance.
-    Repeated items count once, and an item's id may be null. Every row of ``docs`` is returned, whatever its id.
-    Other columns pass through; one named ``matches`` is replaced.
+    A benchmark of up to ``block_bytes`` of text is broadcast and meets the corpus on the map side. A
+    larger one stays distributed and is joined to the corpus by seed. The result is the same either way.
+
+    Null and empty texts match nothing, nor do items of one word or too short and common to tell from chance.
+    Repeated items count once, and an item's id may be null. Every row of ``docs`` is returned, whatever its id,
+    and an empty table gives none. A text is held whole, in about 20 times its size of memory. Other
+    columns pass through; those with the two new names are replaced.
     """
-    found = _matches(docs, benchmark, sensitivity, block_bytes)
-    per_row = found.groupBy(*KEY).agg(F.sort_array(F.collect_set("match")).alias("matches"))
+    hits = _hits(docs, index, block_bytes)
+    members = index.members if list_members else index.members.where("NOT is_shared")
+    copies = tiled_join(hits, members, ["entry"], (_ROW_KEY, "item_id"))
+    best = F.expr(f"min_by({_MATCH}, struct(-score, end, -start, n_words)) AS match")
+    matches = copies.where("score >= IF(is_rare, min_score, plain_score)").groupBy(*KEY, "item_id").agg(best)
+    sizes = materialize(index.members.where("is_shared").groupBy("entry").agg(F.count("*").alias("n_items")))
+    passage = F.struct("entry", "n_items", "score", "start", "end").alias("passage")
+    shared = lookup(hits, sizes, ["entry"], _ROW_KEY, "inner").select(*KEY, passage)
+
+    lists = {"matches": "match", "shared": "passage"}
+    found = matches.unionByName(shared, allowMissingColumns=True).groupBy(*KEY)
+    per_row = materialize(found.agg(*[F.sort_array(F.collect_list(one)).alias(name) for name, one in lists.items()]))
     rows = docs.select(whole_row(), *key_columns()).join(per_row, KEY, "left")
-    return unpack_row(rows, matches=F.coalesce("matches", F.array().cast(_MATCHES_TYPE)))
+    return unpack_row(rows, **{name: F.coalesce(name, F.array()) for name in lists})
 
 
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with their columns unchanged."""
-    found = _matches(docs, benchmark, sensitivity, block_bytes)
-    return unpack_row(docs.select(whole_row(), *key_columns()).join(found, KEY, "left_anti"))
+    hits = _hits(docs, BenchmarkIndex.build(benchmark, docs, sensitivity), block_bytes)
+    return unpack_row(docs.select(whole_row(), *key_columns()).join(hits, KEY, "left_anti"))
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity, block_bytes: int) -> DataFrame:
-    """The row key and a ``match``, at least once, for each pair of a row and an item that it copies."""
-    seeder = per_worker(docs.sparkSession, _Seeder, _word_surprise(docs), sensitivity)
-    items = materialize(benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.col("text") != "").distinct())
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    search = _search_by_broadcast if size <= block_bytes else _search_by_join
-    return materialize(search(docs.select(*key_columns(), "text"), items, seeder))
+def _hits(docs: DataFrame, index: BenchmarkIndex, block_bytes: int) -> DataFrame:
+    """The row key and the alignment, at least once, for each pair of a row and an entry that it copies."""
+    search = _search_by_broadcast if index.text_bytes <= block_bytes else _search_by_join
+    return materialize(search(docs.select(*key_columns(), "text"), index.entries))
 
 
-def _search_by_broadcast(docs: DataFrame, items: DataFrame, seeder: Callable[[], "_Seeder"]) -> DataFrame:
-    index = per_worker(docs.sparkSession, lambda table: _SeedIndex(table, seeder()), items.toArrow())
-    matches = text_function(lambda texts: pa.array(index().search(texts)), _MATCHES_TYPE)
-    return docs.select(*KEY, F.explode(matches("text")).alias("match"))
+def _search_by_broadcast(docs: DataFrame, entries: DataFrame) -> DataFrame:
+    split = per_worker(docs.sparkSession, word_splitter)
+    table = per_worker(docs.sparkSession, SeedTable, entries.toArrow())
+    hits = text_function(lambda texts: pa.array(table().search(split()(texts))), HITS_TYPE)
+    return docs.select(*KEY, F.inline(hits("text")))
 
 
-def _search_by_join(docs: DataFrame, items: DataFrame, seeder: Callable[[], "_Seeder"]) -> DataFrame:
-    """Send each document the items that it shares a seed with, in parts of bounded size, and search for those."""
+def _search_by_join(docs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Send each document the entries that it shares enough seeds with, in bounded parts, and search for those."""
+    split = per_worker(docs.sparkSession, word_splitter)
 
     def search(texts: pa.Array, candidates: pa.Array, sizes: pa.Array) -> pa.Array:
         found = []
-        for rows in slices_by_size(sizes.to_numpy(), CHUNK_BYTES):
+        for rows in slices_by_size(sizes.to_numpy(), _WORDS_PER_PART):
             held = pa.Table.from_struct_array(candidates[rows].flatten())
-            found += _SeedIndex(held.group_by(held.column_names).aggregate([]), seeder()).search(texts[rows])
+            _, distinct = np.unique(held["entry"].to_numpy(), return_index=True)
+            found += SeedTable(held.take(distinct)).search(split()(texts[rows]))
         return pa.array(found)
 
-    items = materialize(spread(items, "item_id", "text").withColumn("item", F.monotonically_increasing_id()))
-    pairs = lookup(_sharing_a_seed(docs, items, seeder), items, ["item"], "doc_rank ^ text_hash", "inner")
-    size = F.sum(F.octet_length("text"))
-    parts = pairs.withColumn("part", F.floor(size.over(Window.partitionBy(KEY).orderBy("text", "item")) / CHUNK_BYTES))
-    parts = parts.groupBy(*KEY, "part").agg(F.expr("collect_list(struct(item_id, text)) AS items"), size.alias("size"))
-    matches = text_function(search, _MATCHES_TYPE)
-    work = spread(docs.join(parts, KEY), *KEY, "part")
-    return work.select(*KEY, F.explode(matches("text", "items", "size")).alias("match"))
-
-
-def _sharing_a_seed(docs: DataFrame, items: DataFrame, seeder: Callable[[], "_Seeder"]) -> DataFrame:
-    """The distinct pairs of a row key and an ``item`` that have a seed in common."""
+    pairs, size = lookup(_sharing_seeds(docs, entries), entries, ["entry"], _ROW_KEY, "inner"), F.sum(F.size("words"))
+    parts = pairs.withColumn("part", F.floor(size.over(Window.partitionBy(KEY).orderBy("entry")) / _WORDS_PER_PART))
+    gathered = F.collect_list(F.struct(*entries.columns)).alias("held"), size.alias("size")
+    work = spread(docs.join(parts.groupBy(*KEY, "part").agg(*gathered), KEY), *KEY, "part")
+    return work.select(*KEY, F.inline(text_function(search, HITS_TYPE)("text", "held", "size")))
 
-    def item_seeds(texts: pa.Array) -> pa.Array:
-        words = seeder().fold(texts)
-        rows = seeder().of_items(words, words.hashes())[1]
-        seeds = pa.StructArray.from_arrays([rows["seed"].to_numpy(), rows["piece"].to_numpy()], ["seed", "piece"])
-        return _per_text(seeds, rows["item"].to_numpy(), len(texts))
 
-    of_item = text_function(item_seeds, "array<struct<seed: bigint, piece: bigint>>")
-    held = materialize(items.select("item", F.inline(of_item("text"))))
-    pieces = [row.piece for row in held.select("piece").distinct().collect()]
-    may_be_held = _seed_filter(held)
+def _sharing_seeds(docs: DataFrame, entries: DataFrame) -> DataFrame:
+    """The pairs of a row key and an ``entry`` whose common seeds have the weight that the entry needs."""
+    held = materialize(entries.selectExpr("entry", "needed", "inline(arrays_zip(seeds, weights)) AS (seed, weight)"))
+    split, may_be_held = per_worker(docs.sparkSession, word_splitter), hash_filter(held.select("seed"))
 
     def document_seeds(texts: pa.Array) -> pa.Array:
-        words = seeder().fold(texts)
-        at, seeds = seeder().of_documents(words, words.hashes(), pieces)
-        wanted = may_be_held(seeds)
-        return _per_text(pa.array(seeds[wanted]), words.text_of(at[wanted]), len(texts))
-
-    of_document = text_function(document_seeds, "array<bigint>")
-    ngrams = docs.select(*KEY, F.explode(F.array_distinct(of_document("text"))).alias("seed"))
-    hits = tiled_join(ngrams, held.drop("piece"), ["seed"], ("doc_rank ^ text_hash", "item"))
-    return materialize(hits.select(*KEY, "item").distinct())
-
-
-def _seed_filter(held: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A test that passes every ``seed`` of ``held``, by a bit table of fixed size that spares others the shuffle."""
-    slots = held.select(F.shiftrightunsigned("seed", 64 - _SLOT_BITS).cast("int").alias("slot"))
-    cells = slots.groupBy(F.expr("slot div 64 AS cell")).agg(F.expr("bit_or(shiftleft(1L, slot % 64)) AS bits"))
-    filled, bits = cells.toArrow(), np.zeros(2**_SLOT_BITS // 64, np.int64)
-    bits[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    table = held.sparkSession.sparkContext.broadcast(bits)
-
-    def passes(seeds: np.ndarray) -> np.ndarray:
-        slot = (seeds.view(np.uint64) >> (64 - _SLOT_BITS)).view(np.int64)
-        return ((table.value[slot // 64] >> (slot % 64)) & 1).astype(bool)
-
-    return passes
-
-
-def _per_text(values: pa.Array, owners: np.ndarray, texts: int) -> pa.Array:
-    """A list for each of so many ``texts``, of the values that it owns."""
-    offsets = offsets_of(np.bincount(owners, minlength=texts))
-    return pa.ListArray.from_arrays(offsets, values.take(np.argsort(owners, kind="stable")))
-
-
-def _folder() -> Callable[[pa.Array], Words]:
-    fold = word_folder(_WORD_CATEGORIES)
-    return lambda texts: fold(pc.replace_substring_regex(texts, _UNSPACED_CHARACTER, r" \0 "))
-
-
-def _bucket(word_hashes: np.ndarray) -> np.ndarray:
-    return (word_hashes & (_WORD_BUCKETS - 1)).view(np.int64)
-
-
-def _word_surprise(docs: DataFrame) -> np.ndarray:
-    """``-log2`` of the share of all corpus words in each hash bucket; sharing one only makes a word less rare."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        fold = _folder()
-        for texts in (batch["text"][rows] for batch in batches for rows in chunks(batch["text"])):
-            yield np.bincount(_bucket(fold(texts).hashes()), minlength=_WORD_BUCKETS)
-
-    counts = 1 + sum_over_partitions(docs.select("text").dropna(), count, [_WORD_BUCKETS])
-    # Whole steps add up exactly, so a phrase is just as rare in an item as in a document.
-    return np.round(np.log2(counts.sum() / counts) / _BIT_STEP) * _BIT_STEP
-
-
-class _Seeder:
-    """Picks seeds by their own words alone, so that a document yields every seed of an item that it holds."""
-
-    def __init__(self, surprise: np.ndarray, sensitivity: Sensitivity):
-        self._surprise, self._sensitivity = surprise, sensitivity
-        self.fold = _folder()
-
-    def of_items(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, pd.DataFrame]:
-        """The least score of a copy of each item, and the distinct rows of ``item``, ``seed`` and ``piece``.
-
-        An item that matches on fewer than ``min_words`` is also seeded with pieces of which a copy
-        keeps one: itself, or two halves if a word may be edited. ``piece`` is their length, or else 0.
-        """
-        bits = self._surprise[_bucket(hashes)]
-        min_scores = np.array([self._sensitivity.min_score(bits[start:stop]) for start, stop in pairwise(words.first)])
-        at, seeds = self._rare_ngrams(words, hashes, self._bits_before(hashes))
-        rows = [np.column_stack([words.text_of(at), seeds, np.zeros_like(at)])]
-        for item in np.flatnonzero(min_scores < MATCH * self._sensitivity.min_words):
-            start, stop = words.first[item : item + 2]
-            cuts = [_even_cut(bits[start:stop])] if min_scores[item] < MATCH * (stop - start) else []
-            for piece in np.split(hashes[start:stop], cuts):
-                rows.append([[item, ngram_hashes(piece, len(piece)).view(np.int64)[0], len(piece)]])
-        return min_scores, pd.DataFrame(np.vstack(rows), columns=["item", "seed", "piece"]).drop_duplicates()
-
-    def of_documents(self, words: Words, hashes: np.ndarray, pieces: Iterable[int]) -> np.ndarray:
-        """Two rows: words, and the hash of each n-gram from them that can be a seed of items with such ``pieces``."""
-        bits_before = self._bits_before(hashes)
-        seeds = [self._rare_ngrams(words, hashes, bits_before)]
-        for length in filter(None, pieces):
-            at = words.ngram_starts(length)
-            at = at[bits_before[at + length] - bits_before[at] >= self._sensitivity.copy_bits / 2]
-            seeds.append(_ngrams(hashes, at, length))
-        return np.hstack(seeds)
-
-    def _rare_ngrams(self, words: Words, hashes: np.ndarray, bits_before: np.ndarray) -> np.ndarray:
-        """Two rows: words, and the hash of the shortest rare n-gram from each.
-
-        The longest length passes on common words too, so that a verbatim copy can never go unseen.
-        """
-        lengths, seeded, seeds = self._sensitivity.seed_lengths(), np.zeros(len(hashes), bool), []
-        for length in lengths:
-            at = words.ngram_starts(length)
-            at = at[~seeded[at]]
-            if length < lengths[-1]:
-                at = at[bits_before[at + length] - bits_before[at] >= self._sensitivity.seed_bits]
-            seeded[at] = True
-            seeds.append(_ngrams(hashes, at, length))
-        return np.hstack(seeds)
-
-    def _bits_before(self, hashes: np.ndarray) -> np.ndarray:
-        return np.concatenate([[0], np.cumsum(self._surprise[_bucket(hashes)])])
-
-
-def _even_cut(bits: np.ndarray) -> int:
-    """The cut that leaves its commoner side the most ``bits``: at least half of all but the highest."""
-    before = np.cumsum(bits)
-    return 1 + int(np.minimum(before, before[-1] - before).argmax())
-
-
-def _ngrams(hashes: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    return np.stack([at, ngram_hashes(hashes, length)[at].view(np.int64)])
-
-
-def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of sorted ``keys``, and the offsets of their runs."""
-    values, counts = np.unique(keys, return_counts=True)
-    return values, offsets_of(counts)
-
-
-class _SeedIndex:
-    """Some items of the benchmark, ready to be searched for."""
-
-    def __init__(self, items: pa.Table, seeder: _Seeder):
-        self._ids, self._seeder = items["item_id"].to_pylist(), seeder
-        words = seeder.fold(items["text"].combine_chunks())
-        self._hashes, self._first = words.hashes(), words.first
-        self._min_scores, pairs = seeder.of_items(words, self._hashes)
-        self._pieces, pairs = pairs["piece"].unique(), pairs.sort_values("seed")
-        seeds, self._first_holder = _runs(pairs["seed"].to_numpy())
-        self._seeds, self._holders = pd.Index(seeds), pairs["item"].to_numpy()
-
-    def search(self, texts: pa.Array) -> list[list[dict]]:
-        words = self._seeder.fold(texts)
-        hashes = words.hashes()
-        at, seeds = self._seeder.of_documents(words, hashes, self._pieces)
-        seeds = self._seeds.get_indexer(seeds)
-        hits = np.flatnonzero(seeds >= 0)
-        hits = hits[np.lexsort([seeds[hits], words.text_of(at[hits])])]
-        hit_texts, bounds = _runs(words.text_of(at[hits]))
-        matches: list[list[dict]] = [[] for _ in range(len(texts))]
-        for text, own in zip(hit_texts, np.split(hits, bounds[1:-1])):
-            first, stop = words.first[text : text + 2]
-            matches[text] = self._best_matches(hashes[first:stop], at[own] - first, seeds[own])
-        return matches
-
-    def _best_matches(self, text: np.ndarray, at: np.ndarray, seeds: np.ndarray) -> list[dict]:
-        """For each item that one text copies, the first of its best alignments."""
-        best: dict[int, tuple[int, int, int]] = {}
-        for hits in self._item_hits(at, seeds):
-            for (start, end), items in sorted(self._passages(*hits, len(text)).items()):
-                sequences = [self._hashes[self._first[item] : self._first[item + 1]] for item in items]
-                for item, found in zip(items, align_each(sequences, text[start:end], self._min_scores[items])):
-                    if found and (item not in best or found.score > best[item][0]):
-                        best[item] = (found.score, start + found.start, start + found.end)
-        return [
-            {
-                "item_id": self._ids[item],
-                "score": score,
-                "similarity": score / (MATCH * (self._first[item + 1] - self._first[item])),
-                "start": start,
-                "end": end,
-            }
-            for item, (score, start, end) in best.items()
-        ]
-
-    def _item_hits(self, at: np.ndarray, seeds: np.ndarray) -> Iterator[np.ndarray]:
-        """Two sorted rows: the words at which sorted ``seeds`` start, and each item that holds the seed.
-
-        They come for a few items at a time, since a seed may have many places and many holders.
-        """
-        seeds, first_place = _runs(seeds)
-        places, holders = np.diff(first_place), self._first_holder[seeds + 1] - self._first_holder[seeds]
-        items = self._holders[ranges(self._first_holder[seeds], holders)]
-        order = np.argsort(items)
-        items, held = items[order], np.repeat(np.arange(len(seeds)), holders)[order]
-        _, bounds = _runs(items)
-        for some in slices_by_size(np.add.reduceat(places[held], bounds[:-1]), _HITS_AT_ONCE):
-            pairs = slice(bounds[some.start], bounds[some.stop])
-            counts = places[held[pairs]]
-            hits = np.stack([at[ranges(first_place[held[pairs]], counts)], np.repeat(items[pairs], counts)])
-            yield hits[:, np.lexsort(hits)]
-
-    def _passages(self, at: np.ndarray, items: np.ndarray, text_words: int) -> dict[tuple[int, int], list[int]]:
-        """The word ranges within twice an item's length of its seeds, each with the items that it is for."""
-        reach = 2 * (self._first[items + 1] - self._first[items])
-        starts, ends = np.maximum(at - reach, 0), np.minimum(at + reach, text_words)
-        opens = np.ones(len(at), bool)
-        opens[1:] = (items[1:] != items[:-1]) | (starts[1:] >= ends[:-1])
-        passages = defaultdict(list)
-        for first, stop in pairwise([*np.flatnonzero(opens), len(at)]):
-            passages[int(starts[first]), int(ends[stop - 1])].append(int(items[first]))
-        return passages
+        words = split()(texts)
+        at, _, seeds = word_pairs(words.hashes().view(np.int64), words.first)
+        wanted = np.flatnonzero(may_be_held(seeds))
+        offsets = offsets_of(np.bincount(words.text_of(at[wanted]), minlength=len(texts)))
+        return pa.ListArray.from_arrays(offsets, seeds[wanted[np.argsort(at[wanted])]])
+
+    seeds = F.explode(F.array_distinct(text_function(document_seeds, "array<bigint>")("text")))
+    met = tiled_join(docs.select(*KEY, seeds.alias("seed")), held, ["seed"], (_ROW_KEY, "entry"))
+    weighed = met.groupBy(*KEY, "entry").agg(F.expr("sum(weight) >= max(needed) AS is_enough"))
+    return materialize(weighed.where("is_enough").drop("is_enough"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import recipe
+from skyledger.llm.benchmark_index import BenchmarkIndex
 from skyledger.llm.decontamination import find_contamination
 from skyledger.llm.documents import collapse_whitespace, read_benchmark, read_documents, read_embeddings
 from skyledger.llm.exact_dedup import DigestIndex
@@ -13,6 +14,7 @@ from skyledger.llm.line_dedup import remove_boilerplate
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.pii import KINDS, find_personal_data
 from skyledger.llm.pretokens import read_tokenizer
+from skyledger.llm.seeds import Sensitivity
 from skyledger.llm.simhash import near_duplicate_groups
 from skyledger.llm.spelling import group_variants, word_occurrences
 from skyledger.llm.substring_dedup import remove_repeated_passages
@@ -20,6 +22,7 @@ from skyledger.llm.token_counts import count_tokens
 from skyledger.llm.token_files import read_tokens, write_tokens
 from skyledger.llm.vector_search import nearest_neighbours
 from skyledger.sources.scratch import scratch_path
+from skyledger.sources.store import Store
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,16 +85,26 @@ def exact_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of each document whether it copies benchmark items, which ones, and how closely at most."""
+def benchmark_contamination(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exact: bool = False
+) -> DataFrame:
+    """Say of each document whether it copies benchmark items, which ones, and how closely at most.
+
+    ``matches`` lists single items as ``item:start:end``. ``shared`` lists what many items have in
+    common as ``entry:items:start:end``, and the output folder's 'shared_passage_items' says which these are.
+    """
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    return find_contamination(docs, read_benchmark(spark, data_dir)).selectExpr(
+    index = BenchmarkIndex.build(read_benchmark(spark, data_dir), docs, Sensitivity(exact=exact))
+    if output_dir:
+        Store(spark, output_dir).write_table("shared_passage_items", index.members.where("is_shared").drop("is_shared"))
+    return find_contamination(docs, index).selectExpr(
         "doc_id",
-        "size(matches) > 0 AS contaminated",
+        "size(matches) + size(shared) > 0 AS contaminated",
         "bigint(size(matches)) AS n_items",
-        "coalesce(array_max(matches.score), 0) AS alignment_score",
+        "coalesce(array_max(concat(matches.score, shared.score)), 0) AS alignment_score",
         "coalesce(array_max(matches.similarity), 0) AS similarity",
         "array_join(transform(matches, m -> concat_ws(':', m.item_id, m.start, m.end)), ',') AS matches",
+        "array_join(transform(shared, p -> concat_ws(':', p.entry, p.n_items, p.start, p.end)), ',') AS shared",
     )
 
 

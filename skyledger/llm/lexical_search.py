@@ -301,7 +301,7 @@ def _rank(rows: pa.Table, scoring: Scoring, k: int) -> pa.Table:
 
     doc_ranks, scores = [], []
     for lists, floor in zip(tile.lists_by_query(), tile.queries.field("floor").to_pylist()):
-        pairs = [(term, other, partners[term][other]) for term in lists for other in partners[term].keys() & lists.keys()]
+        pairs = [(term, other, partners[term][other]) for term in lists for other in lists.keys() & partners[term]]
         found = contenders(lists, pairs, len(tile.doc_ranks), k, floor)
         best = np.lexsort([tile.doc_ranks[found.docs], -found.scores])[:k]
         doc_ranks.append(tile.doc_ranks[found.docs[best]])

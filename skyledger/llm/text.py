@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 2**20
 SPACE = 0x20
+WORD_BREAK = re.compile(rb"[\x20\x09-\x0D]")
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 # The increment and the two multipliers of the SplitMix64 generator.

@@ -1,16 +1,23 @@
 """The benchmark items here are made up for the test."""
 
+import random
 import re
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skyledger.llm import seeds
 from skyledger.llm.alignment import align, align_each
+from skyledger.llm.benchmark_index import BenchmarkIndex
 from skyledger.llm.decontamination import decontaminate, find_contamination
 from skyledger.llm.documents import BENCHMARK_SCHEMA, read_benchmark, read_documents
 from skyledger.llm.jobs import benchmark_contamination
+from skyledger.llm.seeds import SeedTable, Sensitivity, word_splitter
+from skyledger.sources.store import Store
 from skyledger.sources.tables import local_table
 from tests.llm.brute_force import alignment_score
 from tests.llm.corpus import documents, prose
@@ -19,9 +26,10 @@ ITEM = [f"{word}{place}" for place, word in enumerate(prose("item", 40).split())
 sequences = st.lists(st.integers(0, 3), max_size=14)
 
 
-def matches(spark, texts, items, **options):
-    benchmark = local_table(spark, items, BENCHMARK_SCHEMA)
-    found = find_contamination(documents(spark, list(enumerate(texts))), benchmark, **options).orderBy("doc_id")
+def matches(spark, texts, items, sensitivity=Sensitivity(), **options):
+    docs = documents(spark, list(enumerate(texts)))
+    index = BenchmarkIndex.build(local_table(spark, items, BENCHMARK_SCHEMA), docs, sensitivity)
+    found = find_contamination(docs, index, list_members=True, **options).orderBy("doc_id")
     return [row.matches for row in found.collect()]
 
 
@@ -41,7 +49,8 @@ def test_alignment_equals_the_full_matrix(item, passage):
 @given(sequences, st.lists(sequences, max_size=6), sequences)
 def test_items_aligned_together_score_as_they_do_alone(shared, endings, passage):
     items, passage = [np.array(shared + ending, int) for ending in endings], np.array(passage, int)
-    assert align_each(items, passage, [3] * len(items)) == [align(item, passage, 3) for item in items]
+    passages = [passage[cut:] for cut in range(len(items))]
+    assert align_each(items, passages, [3] * len(items)) == [align(*pair, 3) for pair in zip(items, passages)]
 
 
 @pytest.mark.parametrize("block_bytes", [300, 10_000])
@@ -145,7 +154,7 @@ def test_a_benchmark_beyond_one_block_is_not_collected_and_every_item_is_found_o
     to_arrow = frame.toArrow
     monkeypatch.setattr(frame, "toArrow", lambda df: collected.extend(df.columns) or to_arrow(df))
     joined = matches(either_spark, texts, repeated, block_bytes=1_500)
-    assert "text" not in collected and joined == broadcast
+    assert not {"text", "words"} & set(collected) and joined == broadcast
     assert [[(match.item_id, match.similarity) for match in own] for own in joined] == [[(n, 1)] for n, _ in items]
 
 
@@ -164,3 +173,76 @@ def test_the_passes_over_the_corpus_do_not_grow_with_the_benchmark(spark):
 
 def test_a_joined_benchmark_without_seeds_matches_nothing(spark):
     assert matches(spark, [planted(ITEM), None], [(1, "?!")], block_bytes=1) == [[], []]
+
+
+EDITS = {
+    "every second replaced": lambda place, word, chance: [word] if place % 2 else ["changed"],
+    "every third replaced": lambda place, word, chance: [word] if place % 3 else ["changed"],
+    "every third deleted": lambda place, word, chance: [word] if place % 3 else [],
+    "a word after each": lambda place, word, chance: [word, "um"],
+    "a word after every second": lambda place, word, chance: [word, "um"] if place % 2 else [word],
+    "random replacements": lambda place, word, chance: chance.choices([word, "changed"], [7, 3]),
+    "random edits": lambda place, word, chance: chance.choice([[word]] * 6 + [[], ["changed"], [word, "um"]]),
+}
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_every_kind_of_edit_is_found_as_by_aligning_all_pairs(spark, data_dir, exact):
+    chance, benchmark = random.Random(5), read_benchmark(spark, data_dir)
+    items = {row.item_id: re.findall(r"[^\W_]+", row.text.lower()) for row in benchmark.collect()}
+    kinds, texts = [], []
+    for (kind, edit), item in product(EDITS.items(), items.values()):
+        edited = [new for place, word in enumerate(item) for new in edit(place, word, chance)]
+        kinds.append(kind)
+        texts.append([*prose(len(texts), 10).split(), *edited])
+    hashed = [[np.array(list(map(hash, words))) for words in pair] for pair in product(items.values(), texts)]
+    least = [max(16, min(len(item), 26)) for item, _ in hashed]
+    aligned = zip(product(items, range(len(texts))), align_each(*zip(*hashed), least))
+    expected = {(*pair, found.score) for pair, found in aligned if found}
+
+    sensitivity = Sensitivity(exact=True, sure_bits=0) if exact else Sensitivity()
+    index = BenchmarkIndex.build(benchmark, read_documents(spark, data_dir), sensitivity)
+    rows = find_contamination(documents(spark, list(enumerate(map(" ".join, texts)))), index).collect()
+    found = {(match.item_id, row.doc_id, match.score) for row in rows for match in row.matches}
+    assert found <= expected
+    for kind in EDITS:
+        wanted = {copy for copy in expected if kinds[copy[1]] == kind}
+        assert len(wanted & found) >= (1 if exact else 0.9) * len(wanted) > 0
+
+
+def test_everyday_phrases_flag_nothing(spark):
+    stock = "in the end it is not what it was but what it is to be"
+    phrases = ["どうぞよろしくお願いいたします", "ขอบคุณมากสำหรับความช่วยเหลือ", stock]
+    questions = ["。谷の観測所が記録した気温を答えよ", "สถานีบนภูเขาวัดลมได้เท่าไร", f" {prose(1, 30)}"]
+    items = [phrase + question for phrase, question in zip(phrases, questions)]
+    unrelated = [f"来週の会議の件、{phrases[0]}", f"{phrases[1]}เมื่อวานนี้", *[f"well, {stock}"] * 700]
+    found = matches(spark, items + unrelated, list(enumerate(items)))
+    assert [[match.item_id for match in own] for own in found] == [[0], [1], [2]] + [[]] * len(unrelated)
+
+
+def test_a_word_is_as_rare_as_its_own_count_says(spark):
+    docs = spark.range(2**20).selectExpr("concat('w', id, ' the') AS text")
+    item = local_table(spark, [(1, "the w7 unheard")], BENCHMARK_SCHEMA)
+    assert BenchmarkIndex.build(item, docs).entries.first().bits == [1, 20, 21]
+
+
+def test_what_thousands_of_items_share_is_aligned_once_and_links_them_all(spark, write_corpus, tmp_path, monkeypatch):
+    template, stories = " ".join(ITEM[:15]), [f"s{n} {prose(n, 30, 'fr')} s{n}" for n in range(50)]
+    parts = [[template, f"q{n} {prose(n, 8, 'ru')} q{n}", stories[n % 50]] for n in range(2_000)]
+    items = [(n, " ".join(np.roll(own, n % 50))) for n, own in enumerate(parts)]
+    texts = [planted([template]), planted([stories[7]]), items[3][1]]
+    folder = write_corpus(list(enumerate(texts)), items)
+    rows = benchmark_contamination(spark, folder, f"{tmp_path}/out").orderBy("doc_id").collect()
+    members = Store(spark, f"{tmp_path}/out").table("shared_passage_items").toPandas()
+
+    def linked(row):
+        return set(members.item_id[members.entry.isin([int(found.split(":")[0]) for found in row.shared.split(",")])])
+
+    assert [(row.contaminated, row.similarity) for row in rows] == [(True, 0), (True, 0), (True, 1)]
+    assert rows[2].matches.startswith("3:0:57") and rows[2].n_items < 10
+    assert list(map(linked, rows)) == [set(range(2_000)), set(range(7, 2_000, 50)), set(range(2_000))]
+
+    aligned, index = [], BenchmarkIndex.build(read_benchmark(spark, folder), read_documents(spark, folder))
+    monkeypatch.setattr(seeds, "align_each", lambda *pairs: aligned.extend(pairs[0]) or align_each(*pairs))
+    SeedTable(index.entries.toArrow()).search(word_splitter()(pa.array(texts[:1])))
+    assert len(aligned) <= 10

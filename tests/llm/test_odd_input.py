@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
+from skyledger.llm.benchmark_index import BenchmarkIndex
 from skyledger.llm.decontamination import find_contamination
 from skyledger.llm.documents import read_benchmark
 from skyledger.llm.exact_dedup import DigestIndex
@@ -34,11 +35,12 @@ WORKING_NAMES = (
     "row doc_rank text_hash path tokens draw budget fingerprint leader digest anchor start end site line lines "
     "removed place prediction match item_id keep_id count _salt a.b"
 ).split()
-RESULT_NAMES = "spans score rejected n_lines n_tokens matches epoch".split()
+RESULT_NAMES = "spans score rejected n_lines n_tokens matches shared epoch".split()
 
 
 @pytest.fixture
 def operators(spark, small_dir, byte_tokenizer, tmp_path):
+    benchmark = read_benchmark(spark, small_dir)
     return {
         "personal data": find_personal_data,
         "language": lambda docs: LanguageModel.fit(docs).identify(docs),
@@ -46,7 +48,7 @@ def operators(spark, small_dir, byte_tokenizer, tmp_path):
         "token counts": lambda docs: count_tokens(docs, byte_tokenizer),
         "near copies": near_duplicate_groups,
         "exact copies": lambda docs: DigestIndex(spark, str(tmp_path)).add(docs),
-        "contamination": lambda docs: find_contamination(docs, read_benchmark(spark, small_dir)),
+        "contamination": lambda docs: find_contamination(docs, BenchmarkIndex.build(benchmark, docs)),
         "mixing": lambda docs: mix_sources(docs, [Level("lang"), Level("source")]),
         "passages": remove_repeated_passages,
     }
