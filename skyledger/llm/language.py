@@ -1,6 +1,5 @@
 """Language identification by compression: a text is shortest under the dictionary of its own language."""
 
-from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -43,11 +42,12 @@ class LanguageModel:
     min_margin: float = 0.01
 
     @classmethod
-    def fit(cls, labelled: DataFrame, *, sample_rows: int = 500, dictionary_bytes: int = 2**16) -> "LanguageModel":
+    def fit(cls, labelled: DataFrame, *, sample_rows: int = 500) -> "LanguageModel":
         """Learn from ``text`` and ``lang`` of at most ``sample_rows`` rows per language, drawn by a hash.
 
-        Rows with a null ``lang`` or without a letter teach nothing. The model holds at most
-        ``MAX_LANGUAGES`` dictionaries of ``dictionary_bytes``; more languages are an error.
+        A dictionary holds every distinct word of its sample. Those that most texts use come last, where
+        references to them cost least. Rows with a null ``lang`` or without a letter teach nothing, an empty
+        table gives a model without languages, and more than ``MAX_LANGUAGES`` are an error.
         """
         usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
         sizes = usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
@@ -61,12 +61,16 @@ class LanguageModel:
         contenders = sized.where(F.col("draw") * F.col("size") < 2 * sample_rows + 64)
         sample = top_per_group(contenders, ["lang"], ["draw"], sample_rows, "place")
 
-        def build(rows: pa.Table) -> pa.Table:
-            content = _dictionary(rows["text"].to_pylist(), dictionary_bytes)
-            return pa.table({"lang": rows["lang"][:1], "content": [content]})
+        fold = per_worker(labelled.sparkSession, word_folder, _WORD_CATEGORIES)
 
-        built = sample.groupBy("lang").applyInArrow(build, "lang string, content binary")
-        return cls(dict(built.collect()))
+        def words_of(texts: pa.Array) -> pa.Array:
+            words = fold()(texts)
+            return pa.ListArray.from_arrays(words.first, words.strings())
+
+        each_word = F.explode(F.array_distinct(text_function(words_of, "array<string>")("text"))).alias("word")
+        spread = sample.select("lang", "text").distinct().select("lang", each_word).groupBy("lang", "word").count()
+        in_order = F.expr("sort_array(collect_list(struct(count, -octet_length(word), word))).word")
+        return cls(dict(spread.groupBy("lang").agg(F.array_join(in_order, " ").cast("binary")).collect()))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, ``score`` (0 to 1) and ``rejected``, judged from the whole ``text`` alone.
@@ -74,7 +78,8 @@ class LanguageModel:
         A rejected text still gets its likeliest language, and ties go to the first in sort order.
         A text that is null or has no letter is ``und``, scores 0 and is rejected, as is every text
         if no language was learned. Each row is returned, whatever its id and however often it is
-        repeated. Other columns pass through; those with the three new names are replaced.
+        repeated, so an empty table gives none. A text is held whole, in about 10 times its size of
+        memory. Other columns pass through; those with the three new names are replaced.
         """
         predicted = docs.select(whole_row(), self._prediction(docs).alias("prediction"))
         return unpack_row(predicted, **{name: F.col("prediction")[name] for name in ("lang_pred", "score", "rejected")})
@@ -88,14 +93,6 @@ class LanguageModel:
         return text_function(lambda texts: classifier().predict(texts), _PREDICTION_TYPE)("text")
 
 
-def _dictionary(texts: list[str], size: int) -> bytes:
-    """The words that most texts use, the commonest last, where references to them cost least."""
-    fold = word_folder(_WORD_CATEGORIES)
-    spread = Counter(word for text in set(texts) for word in set(fold(pa.array([text])).data.tobytes().split()))
-    words = sorted(spread, key=lambda word: (spread[word], -len(word), word))
-    return b" ".join(words)[-size:]
-
-
 class _Classifier:
     def __init__(self, dictionaries: dict[str, bytes], min_margin: float):
         self._languages = sorted(dictionaries) or [UNDETERMINED]
