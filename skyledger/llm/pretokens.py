@@ -78,10 +78,6 @@ class Pieces:
         keys.view(np.uint8)[:, -1] = np.minimum(self._sizes, _KEY_BYTES + 1)
         return keys
 
-    def tally(self) -> pa.StructArray:
-        """Each distinct piece that fits a key, and how often it occurs."""
-        return self._strings.filter(self._sizes <= _KEY_BYTES).value_counts()
-
     def distinct(self, chosen: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The distinct strings among the ``chosen`` pieces, their keys, and which of them each piece is."""
         encoded = self._strings.take(chosen).dictionary_encode()

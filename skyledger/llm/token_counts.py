@@ -1,9 +1,7 @@
 """Exact token counts for byte-level BPE, by a two-tier lookup on the map side."""
 
 import json
-import math
 import re
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +9,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from skyledger.llm.pretokens import PieceEncoder, Pieces, PieceTable
-from skyledger.llm.text import SPACE, CharacterClasses, chunks, offsets_of, text_function, utf8_bytes
+from skyledger.llm.text import SPACE, CharacterClasses, bounded_parts, offsets_of, text_function, utf8_bytes
 from skyledger.operators.batches import per_worker
 
 _LETTER, _NUMBER, _OTHER, _WHITESPACE = range(4)
-_SUMMARY_SCHEMA = "summary array<struct<piece: string, times: bigint>>"
-_TALLY = pa.schema({"piece": pa.string(), "times": pa.int64()})
+# A blank always starts a pre-token if it comes before an ASCII letter, or before bytes that begin no wide blank.
+_PIECE_START = re.compile(rb"[ \n](?:[A-Za-z\xC3-\xE0\xE4-\xF4]|\xE3[\x81-\xBF])")
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, *, table_bits: int = 17, cache_bits: int = 21) -> DataFrame:
@@ -27,11 +25,12 @@ def count_tokens(docs: DataFrame, tokenizer: str, *, table_bits: int = 17, cache
     encoded only if both miss; none is shuffled. The two have ``2**table_bits`` and ``2**cache_bits``
     slots of 25 bytes. What they hold bears on speed and never on a count.
 
-    A null or empty text has 0 tokens. Every row is returned, whatever its id and however often it
-    is repeated. Other columns pass through; one named ``n_tokens`` is replaced.
+    A null or empty text has 0 tokens, and a long one is read a megabyte at a time, cut between
+    pre-tokens. Every row is returned, whatever its id and however often it is repeated, so an empty
+    table gives none. Other columns pass through; one named ``n_tokens`` is replaced.
     """
     _require_byte_level(tokenizer)
-    frequent = _frequent_lengths(docs, tokenizer, table_bits)
+    frequent = _frequent_lengths(tokenizer, table_bits)
     counter = per_worker(docs.sparkSession, _Counter, tokenizer, frequent.keys, frequent.values, cache_bits)
     return docs.withColumn("n_tokens", text_function(lambda texts: counter().count(texts), "bigint")("text"))
 
@@ -45,49 +44,20 @@ def _require_byte_level(tokenizer: str) -> None:
         raise ValueError("expected a byte-level tokenizer without normalizer, prefix space or stripping tokens")
 
 
-def _frequent_lengths(docs: DataFrame, tokenizer: str, table_bits: int) -> PieceTable:
-    """The token counts of the commonest pre-tokens of all texts.
+def _frequent_lengths(tokenizer: str, table_bits: int) -> PieceTable:
+    """The token counts of the tokenizer's own first entries.
 
-    Each task sums up its texts in one summary of bounded size, and these are merged in a tree.
+    BPE merges the commonest strings first, so its vocabulary names the frequent pre-tokens in order
+    and no pass over the corpus is needed to find them.
     """
-    entries = 2**table_bits // 2
-    splitter = per_worker(docs.sparkSession, _Splitter, tokenizer)
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (batch["text"][rows] for batch in batches for rows in chunks(batch["text"]))
-        yield _summary((splitter().split(some).tally() for some in texts), entries)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _summary((summary.values for batch in batches for summary in batch["summary"]), entries)
-
-    summaries = docs.select("text").dropna().mapInArrow(summarise, _SUMMARY_SCHEMA)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    for tasks in (cores, math.isqrt(cores), 1):
-        summaries = summaries.repartition(tasks).mapInArrow(merge, _SUMMARY_SCHEMA)
-    strings = summaries.selectExpr("explode(summary.piece) AS piece").toArrow()["piece"].combine_chunks()
-    data, offsets = utf8_bytes(strings)
-    _, lengths = PieceEncoder(tokenizer).encode(strings.to_pylist())
-    table = PieceTable.empty(table_bits, np.uint8)
-    table.put(Pieces(data, offsets, np.zeros(len(data), bool)).keys, lengths)
+    encoder = PieceEncoder(tokenizer)
+    numbers = range(min(encoder.tokenizer.get_vocab_size(), 2**table_bits // 2))
+    strings = list(dict.fromkeys(filter(None, encoder.tokenizer.decode_batch([[number] for number in numbers]))))
+    (data, offsets), table = utf8_bytes(pa.array(strings, pa.string())), PieceTable.empty(table_bits, np.uint8)
+    table.put(Pieces(data, offsets, np.zeros(len(data), bool)).keys, encoder.encode(strings)[1])
     return table
 
 
-def _summary(tallies: Iterable[pa.StructArray], entries: int) -> pa.RecordBatch:
-    """One row with the commonest pieces of some tallies, in order; rare ones are let go whenever they pile up."""
-
-    def commonest(counts: pa.Table, keep: int) -> pa.Table:
-        totals = counts.group_by("piece", use_threads=False).aggregate([("times", "sum")])
-        return totals.rename_columns(_TALLY.names).sort_by([("times", "descending")])[:keep]
-
-    held = _TALLY.empty_table()
-    for tally in tallies:
-        held = pa.concat_tables([held, pa.table(tally.flatten(), schema=_TALLY)])
-        if len(held) > 6 * entries:
-            held = commonest(held, 2 * entries)
-    top = pa.StructArray.from_arrays([column.combine_chunks() for column in commonest(held, entries)], _TALLY.names)
-    return pa.record_batch({"summary": pa.ListArray.from_arrays([0, len(top)], top)})
-
-
 class _Splitter:
     """Cuts texts where the byte-level pattern does. A contraction stays with the letters after it."""
 
@@ -126,9 +96,11 @@ class _Counter:
         if self._special:
             segments = pc.split_pattern_regex(texts, self._special)
             texts, first_segment = segments.flatten(), segments.offsets.to_numpy()
-        pieces = self._splitter.split(texts)
-        ordinary = np.diff(offsets_of(self._lengths(pieces))[pieces.first[first_segment]])
-        return pa.array(ordinary + np.diff(first_segment) - 1)
+        ordinary = np.zeros(len(texts), np.int64)
+        for parts, rows in bounded_parts(texts, _PIECE_START):
+            pieces = self._splitter.split(parts)
+            np.add.at(ordinary, rows, np.diff(offsets_of(self._lengths(pieces))[pieces.first]))
+        return pa.array(np.diff(offsets_of(ordinary)[first_segment]) + np.diff(first_segment) - 1)
 
     def _lengths(self, pieces: Pieces) -> np.ndarray:
         lengths, rare = self._frequent.get(pieces.keys)

@@ -14,7 +14,7 @@ from skyledger.llm import simple8b
 from skyledger.llm.documents import read_documents
 from skyledger.llm.jobs import token_counts, token_shards
 from skyledger.llm.text import offsets_of
-from skyledger.llm.token_counts import _frequent_lengths, count_tokens
+from skyledger.llm.token_counts import _Counter, _frequent_lengths, count_tokens
 from skyledger.llm.token_files import Shard, read_tokens, write_tokens
 from skyledger.llm.token_ids import CachedTokenizer
 from tests.llm.corpus import documents, in_order, prose, tuples
@@ -44,11 +44,18 @@ def test_counts_equal_the_librarys_whatever_the_tables_hold(spark, byte_tokenize
     assert [row.n_tokens for row in counted.select("n_tokens").collect()] == expected
 
 
-def test_the_broadcast_table_holds_the_commonest_pre_tokens_of_all_partitions(spark, byte_tokenizer):
-    docs = documents(spark, [(n, f"{n} {n + 1000} everywhereness") for n in range(300)]).repartition(9)
-    table = _frequent_lengths(docs, byte_tokenizer, table_bits=1)
+def test_the_broadcast_table_holds_common_pre_tokens_and_takes_no_pass_over_the_texts(spark, byte_tokenizer):
+    table = _frequent_lengths(byte_tokenizer, table_bits=17)
     held = {key.tobytes()[:-1].rstrip(b"\0"): length for key, length in zip(table.keys, table.values) if length}
-    assert held == {b" everywhereness": len(*library_ids(byte_tokenizer, [" everywhereness"]))}
+    assert len(held) > 45_000 and held[b" the"] == held[b" weather"] == 1
+    count_tokens(spark.range(1).selectExpr("string(raise_error('was read')) AS text"), byte_tokenizer)
+
+
+def test_cutting_long_texts_changes_no_count(byte_tokenizer, monkeypatch):
+    monkeypatch.setattr("skyledger.llm.text.CHUNK_BYTES", 3)
+    texts, table = ["".join(garbled(1500)), "", "空 の\nь  \n a"], _frequent_lengths(byte_tokenizer, table_bits=3)
+    counted = _Counter(byte_tokenizer, table.keys, table.values, cache_bits=12).count(pa.array(texts))
+    assert counted.to_pylist() == list(map(len, library_ids(byte_tokenizer, texts)))
 
 
 def test_the_counting_job_is_exact_and_shuffles_nothing(spark, small_dir, byte_tokenizer):
