@@ -2,11 +2,12 @@
 
 import hashlib
 import json
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.documents import collapse_whitespace
+from skyledger.llm.documents import NO_ID, collapse_whitespace
 from skyledger.operators.joins import lookup
 from skyledger.sources.files import Files
 from skyledger.sources.scratch import materialize
@@ -45,25 +46,29 @@ class DigestIndex:
         """The rows whose ``digest`` the index lacks, by a sort-merge anti-join."""
         return digests.join(self.entries().hint("merge"), "digest", "left_anti")
 
-    def add(self, docs: DataFrame) -> DataFrame:
+    def add(self, docs: DataFrame, steps: int = 1) -> DataFrame:
         """Append the new texts of a batch; return ``doc_id``, ``digest``, ``keep_id``, ``group_size`` and ``kept``.
 
         Texts are equal if they are identical with each run of ASCII white space as one space; null
         counts as empty. A text stays with the first batch that brought it, and there with the
         smallest id, null coming last. ``group_size`` counts its rows in this batch. Every row is
-        returned; of rows equal in id and text, at most one is kept. Other columns are ignored.
+        returned; of rows equal in id and text, at most one is kept. An empty table gives no rows, a text
+        may be as long as one string of Spark's, and other columns are ignored.
 
         Adding a batch again changes nothing and gives the same answer, so a failed run can be repeated.
+        A large one can go in several ``steps`` of ascending ids, each checked against all that came before
+        and then appended. That bounds the size of a merge and changes no row.
         """
         digest = F.unhex(F.sha2(collapse_whitespace("text"), 256))
         rows = docs.select(F.col("doc_id").cast("bigint"), digest.alias("digest"))
         # Once stored, the place tells equal rows apart, and in the same way on every reading.
         rows = materialize(rows.withColumn("place", F.monotonically_increasing_id()))
-        groups = rows.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        groups = materialize(groups)
-        # Stored first, so that no retry of the append can read the index while it grows.
-        self._append(materialize(self.unseen(groups.select("digest", "keep_id"))))
-        keepers = materialize(groups.drop("keep_id").join(self.entries().hint("merge"), "digest"))
+        for part in _ascending_parts(rows, steps):
+            firsts = part.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
+            # Stored first, so that no retry of the append can read the index while it grows.
+            self._append(materialize(self.unseen(firsts)))
+        sizes = rows.groupBy("digest").agg(F.count("*").alias("group_size"))
+        keepers = materialize(sizes.join(self.entries().hint("merge"), "digest"))
         verdicts = materialize(lookup(rows, keepers, ["digest"], "place"))
         contenders = verdicts.where("group_size > 1 AND doc_id <=> keep_id").groupBy("digest")
         ties = contenders.agg(F.min("place").alias("keep_place"), F.count("*").alias("tied")).where("tied > 1")
@@ -79,3 +84,10 @@ class DigestIndex:
 
     def _append(self, entries: DataFrame) -> None:
         entries.repartition(self.buckets, "digest").write.insertInto(self._table)
+
+
+def _ascending_parts(rows: DataFrame, count: int) -> list[DataFrame]:
+    """Up to ``count`` ranges of ``doc_id`` with about equally many rows; those without an id are in the last."""
+    cuts = rows.approxQuantile("doc_id", [part / count for part in range(1, count)], 0.01) if count > 1 else []
+    rank, bounds = F.coalesce("doc_id", F.lit(NO_ID)), [float("-inf"), *sorted(set(cuts)), float("inf")]
+    return [rows.where((rank > low) & (rank <= high)) for low, high in pairwise(bounds)]

@@ -78,10 +78,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def exact_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the documents to the digest index of the output folder and say which stay and which are copies."""
+def exact_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, steps: int = 3) -> DataFrame:
+    """Add the documents, oldest first, to the output folder's digest index and say which stay and which are copies."""
     index = DigestIndex(spark, f"{output_dir or scratch_path(spark, 'outputs')}/digest_index")
-    verdicts = index.add(read_documents(spark, data_dir))
+    verdicts = index.add(read_documents(spark, data_dir), steps)
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 

@@ -1,3 +1,7 @@
+import hashlib
+import random
+import re
+from collections import defaultdict
 from importlib.resources import files
 
 import duckdb
@@ -62,3 +66,19 @@ def test_the_index_is_sorted_in_buckets_and_merged_without_moving(spark, tmp_pat
     assert tuples(index.compacted(f"{tmp_path}/compact").entries()) == tuples(index.entries())
     buckets = [pq.read_table(file)["digest"].to_pylist() for file in (tmp_path / "compact").rglob("*.parquet")]
     assert len(buckets) == 4 and sum(map(len, buckets)) == 250 and all(own == sorted(own) for own in buckets)
+
+
+def test_the_job_equals_grouping_in_python_and_its_anti_join_removes_later_copies(spark, write_corpus, monkeypatch):
+    chance, groups, removed, unseen = random.Random(2), defaultdict(list), [], DigestIndex.unseen
+    rows = [(n, "".join(chance.choices("ab \t\n", k=chance.randint(0, 6)))) for n in range(-200, 400)]
+    for doc_id, text in rows:
+        groups[hashlib.sha256(re.sub(r"\s+", " ", text).encode()).hexdigest()].append(doc_id)
+
+    def counted(index, digests):
+        removed.append(digests.count() - unseen(index, digests).count())
+        return unseen(index, digests)
+
+    monkeypatch.setattr(DigestIndex, "unseen", counted)
+    expected = [(n, ids[0], len(ids), n == ids[0], digest) for digest, ids in groups.items() for n in ids]
+    assert tuples(exact_duplicates(spark, write_corpus(rows[::-1]))) == in_order(expected)
+    assert [count > 0 for count in removed] == [False, True, True]
