@@ -15,6 +15,11 @@ EMBEDDING_SCHEMA = "vec_id bigint, embedding array<float>"
 NO_ID = 2**63 - 1
 KEY = ["doc_rank", "text_hash"]
 
+# About what a byte-level tokenizer spends on a character, on each of its bytes after the first, and
+# beyond that on the characters of two scripts that stand out: Chinese ideographs and Thai.
+_TOKENS_PER_CHARACTER, _TOKENS_PER_FURTHER_BYTE = 1 / 3, 0.75
+_SCRIPT_TOKENS = {r"[\u3400-\u9FFF]": 0.75, r"[\u0E00-\u0E7F]": -0.75}
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENT_SCHEMA).parquet(table_path(data_dir, "documents"))
@@ -64,3 +69,12 @@ def ascii_lower(text: Column | str) -> Column:
 
 def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+
+
+def estimated_tokens(text: Column | str) -> Column:
+    """A guess from bytes and script that needs no tokenizer and, unlike words, is fair to scripts without spaces."""
+    characters, further_bytes = F.length(text), F.octet_length(text) - F.length(text)
+    by_script = sum(tokens * F.regexp_count(text, F.lit(script)) for script, tokens in _SCRIPT_TOKENS.items())
+    beyond_ascii = F.when(further_bytes > 0, _TOKENS_PER_FURTHER_BYTE * further_bytes + by_script).otherwise(0)
+    has_words = F.rlike(text, F.lit(r"[^\x20\x09-\x0D]"))
+    return F.when(has_words, F.ceil(_TOKENS_PER_CHARACTER * characters + beyond_ascii)).otherwise(0)

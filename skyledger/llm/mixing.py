@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.documents import KEY, key_columns, unpack_row, whole_row, word_count
+from skyledger.llm.documents import KEY, estimated_tokens, key_columns, unpack_row, whole_row
 from skyledger.operators.joins import lookup
 from skyledger.operators.ranking import with_offsets
 from skyledger.sources.scratch import materialize
@@ -51,18 +51,18 @@ def mix_sources(
     """The mixture: each chosen row once per use, with ``epoch`` from 0, ``n_tokens`` and its ``leaf_budget``.
 
     The budget is ``total_tokens``, or else ``corpus_share`` of the corpus; ``tokens`` measures a row,
-    by default in words. ``leaf_budgets`` shares it out. A leaf then runs through its rows in epochs,
-    each in its own order drawn from ``seed``, and gives the prefix that comes nearest to its budget.
-    Texts are never cut, sorted or, while the leaves fit a broadcast, shuffled.
+    by default as ``estimated_tokens``. ``leaf_budgets`` shares it out. A leaf then runs through its rows in
+    epochs, each in its own order drawn from ``seed``, and gives the prefix that comes nearest to its budget.
+    Texts, however long, are never cut, sorted or, while the leaves fit a broadcast, shuffled.
 
     A null node is named by the empty string. A row of null or no tokens costs nothing and is drawn
     like any other, though a leaf without tokens gives no rows. Null ids are drawn too, and rows equal
-    in id and text are taken or left together. Other columns pass through; those with the three new
-    names are replaced.
+    in id and text are taken or left together. An empty table gives no rows. Other columns pass through;
+    those with the three new names are replaced.
     """
     nodes = [F.col(level.node) if isinstance(level.node, str) else level.node for level in levels]
     path = F.array(*[F.coalesce(node.cast("string"), F.lit("")) for node in nodes])
-    size = word_count("text") if tokens is None else F.greatest(tokens.cast("bigint"), F.lit(0))
+    size = estimated_tokens("text") if tokens is None else F.greatest(tokens.cast("bigint"), F.lit(0))
     rows = docs.select(whole_row(), *key_columns(), path.alias("path"), size.alias("tokens"))
 
     sizes = materialize(rows.drop("row"))

@@ -3,8 +3,10 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from skyledger.llm import recipe
+from skyledger.llm.documents import read_documents, word_count
 from skyledger.llm.jobs import source_mixture
 from skyledger.llm.mixing import Level, leaf_budgets, mix_sources
 from skyledger.sources.tables import local_table
@@ -51,6 +53,22 @@ def test_very_many_siblings_are_filled_to_one_level(either_spark):
     assert all(min(count, level) <= share <= min(count, level + 1) for count, share in zip(tokens.values(), given))
 
 
+def test_budgets_equal_handing_out_one_token_at_a_time(spark):
+    chance, given = random.Random(8), Counter()
+    paths = [(domain, lang, source) for domain in ("web", "books", "news") for lang in ("en", "fr") for source in "abc"]
+    tokens = {path: chance.choice([0, 30, 200, 3_000]) for path in paths}
+
+    def load(node):
+        weights = TREE[len(node) - 1].weights
+        return (given[node] + 0.5) / weights.get("/".join(node), weights.get(node[-1], 1)), node
+
+    for _ in range(6_000):
+        open_leaves = [[path[:1], path[:2], path] for path in paths if given[path] < tokens[path]]
+        given.update(min(open_leaves, key=lambda nodes: list(map(load, nodes))))
+    shared = budgets(spark, {"/".join(path): count for path, count in tokens.items()}, total_tokens=6_000)
+    assert shared == pytest.approx([given[path] for path in paths], abs=1)
+
+
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="negative"):
         Level("lang", {"en": -1})
@@ -65,7 +83,7 @@ def rows():
 
 def test_each_leaf_gives_the_nearest_prefix_of_its_seeded_epochs(either_spark, rows):
     docs = documents(either_spark, rows)
-    mixture = mix_sources(docs, LEVELS, total_tokens=15_000, max_epochs=3, seed=9).collect()
+    mixture = mix_sources(docs, LEVELS, total_tokens=15_000, max_epochs=3, tokens=word_count("text"), seed=9).collect()
     leaf_budget = {(row.lang, row.source): row.leaf_budget for row in mixture}
     assert sum(leaf_budget.values()) == 15_000 and leaf_budget["fr", "a"] == leaf_budget[None, None] == 3000
 
@@ -92,3 +110,16 @@ def test_the_standard_mixture_meets_its_domain_weights(spark, data_dir):
     tokens = dict(source_mixture(spark, data_dir).groupBy("domain").sum("n_tokens").collect())
     shares = {name: count / sum(tokens.values()) for name, count in tokens.items()}
     assert shares == pytest.approx(recipe.DOMAIN_WEIGHTS, abs=0.02)
+
+
+def test_language_weights_are_met_in_output_ids_with_an_unspaced_language_among_them(spark, data_dir, word_tokenizer):
+    chance, weights = random.Random(1), {"en": 0.4, "de": 0.1, "es": 0.1, "fr": 0.1, "zh": 0.3}
+    # Made-up Chinese, from a handful of words.
+    words = "山谷 里的 气象站 每天 清晨 记录 风速 和 温度 据说 今年 的 变化 比 往年 更大 。".split()
+    chinese = [(-n, "".join(chance.choices(words, k=100)), "zh") for n in range(1, 600)]
+    docs = read_documents(spark, data_dir).union(documents(spark, chinese))
+    mixture, ids = mix_sources(docs, [Level("lang", weights)], total_tokens=600_000).collect(), Counter()
+    encoded = Tokenizer.from_str(word_tokenizer).encode_batch([row.text for row in mixture], add_special_tokens=False)
+    for row, tokens in zip(mixture, encoded):
+        ids[row.lang] += len(tokens)
+    assert {lang: count / ids.total() for lang, count in ids.items()} == pytest.approx(weights, abs=0.02)
