@@ -36,7 +36,15 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
-_SYMBOLS = {"at": "@", "@": "@", "dot": ".", ".": ".", "dash": "-", "plus": "+"}
+_DIGITS["oh"] = "0"
+# These are a digit only beside another spelled one.
+_AMBIGUOUS_DIGITS = {"un", "oh"}
+# The names of "@" and "." in the same languages.
+_AT_NAMES, _DOT_NAMES = ("at", "arobase", "arroba"), ("dot", "point", "punkt", "punto")
+_SYMBOLS = {**dict.fromkeys(["@", *_AT_NAMES], "@"), **dict.fromkeys([".", *_DOT_NAMES], "."), "dash": "-", "plus": "+"}
+# What shows that a bare "at" is the preposition: a determiner after it, or the name of a file before it.
+_DETERMINERS = "a an any each every her his its my no our some that the their this what which your".split()
+_FILE_TYPES = "css csv html js json log md pdf png py toml txt xml yaml yml zip".split()
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -53,8 +61,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     and whether it only shows once disguises are undone. Spans are sorted by start, kind and end. One
     that shows as the text stands always stays, even within a longer disguised one.
 
-    Every row is judged alone and returned, whatever its id and however often it is repeated. A null
-    or empty text has no spans. Other columns pass through; one named ``spans`` is replaced.
+    Every row is judged alone and returned, whatever its id and however often it is repeated, so an
+    empty table gives none. A null or empty text has no spans. A text is held whole, in a few copies, and
+    takes time in proportion to its length. Other columns pass through; one named ``spans`` is replaced.
     """
     cascade = _build_cascade()
     return docs.withColumn("spans", text_function(lambda texts: _scan(texts, cascade), SPANS_TYPE)("text"))
@@ -119,8 +128,13 @@ def _build_cascade() -> list[_Transducer]:
     odd_glyph = f"[{''.join(glyph for glyph in glyphs if ord(glyph) <= 0xFFFF)}\U00010000-\U0010ffff]"
     digit = f"(?:{'|'.join(_DIGITS)})"
     spelled_number = rf"(?<![^\W\d]){digit}(?:[ -]?{digit})*(?![^\W\d])"
-    bracketed = r"[\[({<] ?(at|dot|dash|@|\.) ?[\])}>]"
-    label = r"[a-z0-9-]{1,63}"
+    at, dot = "|".join(_AT_NAMES), "|".join(_DOT_NAMES)
+    bracketed, joined = rf"[\[({{<] ?({at}|{dot}|dash|@|\.) ?[\])}}>]", rf"_({at}|{dot})_"
+    gap, label = " {1,3}", r"[a-z0-9-]{1,63}"
+    bare_at = rf"(?:{gap}at{gap}|-at-)"
+    no_host = f"(?:{'|'.join(_DETERMINERS)}|[0-9]+)[ -]"
+    domain = rf"(?!{no_host}){label}(?:\.{label}){{0,8}}({gap}(?:{dot}){gap}|-dot-|\.)[a-z]"
+    spaced = rf"{gap}(arobase|arroba|{dot}|dash|@){gap}|-(dot)-"
 
     def symbol(match: re.Match) -> str:
         return _SYMBOLS[match[match.lastindex].lower()]
@@ -130,12 +144,12 @@ def _build_cascade() -> list[_Transducer]:
 
     return [
         _Transducer(odd_glyph, re.compile(odd_glyph), lambda match: glyphs.get(match[0], match[0])),
-        transducer("&#", r"&#0{0,3}(4[3-9]|[5-9][0-9]|1[01][0-9]|12[0-2]);", lambda match: chr(int(match[1]))),
+        transducer("&#", r"&#(?:x0{0,3}([0-9a-f]{2})|0{0,3}([0-9]{2,3}));", _character_reference),
         transducer(rf"(^|[^a-z]){digit}+([^a-z]|$)", spelled_number, _spelled_digits),
-        transducer(rf"{bracketed}|_(at|dot)_", rf" {{0,3}}{bracketed} {{0,3}}|_(at|dot)_", symbol),
+        transducer(f"{bracketed}|{joined}", f" {{0,3}}{bracketed} {{0,3}}|{joined}", symbol),
         # A bare "at" is an ordinary word, unless the words around it show that it stands in an address.
-        transducer(rf" at {label}(\.\w| dot )", rf" at (?={label}(?:\.{label}){{0,8}}( dot |\.)\w)", _bare_at),
-        transducer(" (dot|dash|@) ", r"(?<=\w) (dot|dash|@) (?=\w)", symbol),
+        transducer(rf"{bare_at}{label}(\.\w|[ -]+({dot})[ -])", rf"(?<=\w){bare_at}(?={domain})", _bare_at),
+        transducer(spaced, rf"(?<=\w){spaced}(?=\w)", symbol),
         transducer(r"plus\W? ?\d", r"[\[({<]?\b(plus)[\])}>]? ?(?=[0-9])", symbol),
     ]
 
@@ -154,16 +168,25 @@ def _ascii_forms() -> dict[str, str]:
     return forms
 
 
+def _character_reference(match: re.Match) -> str:
+    character = chr(int(match[1], 16) if match[1] else int(match[2]))
+    return character if character in f"{_MAILBOX_CHARACTERS}@" else match[0]
+
+
 def _spelled_digits(match: re.Match) -> str:
     names = re.findall("|".join(sorted(_DIGITS, key=len, reverse=True)), match[0].lower())
-    is_article = set(names) <= {"un"}
-    return match[0] if is_article else "".join(_DIGITS[name] for name in names)
+    return match[0] if set(names) <= _AMBIGUOUS_DIGITS else "".join(_DIGITS[name] for name in names)
 
 
 def _bare_at(match: re.Match) -> str:
     before = match.string[max(match.start() - 64, 0) : match.start()]
-    looks_like_mailbox = re.search(r"[A-Za-z][._0-9][\w.]*\Z", before) and before[-1].isalnum()
-    return "@" if match[1] != "." or match[0].isupper() or looks_like_mailbox else match[0]
+    word, dot = re.search(r"[\w.]*\Z", before)[0], match[1].strip().lower()
+    if word.lower().endswith(tuple(f".{ending}" for ending in _FILE_TYPES)):
+        return match[0]
+    # A spelled dot is evidence, but not the English noun "point", and not after a participle as in "looked at".
+    spells_dot = dot not in (".", "point") and not re.fullmatch(r"[a-z]{3,}(ed|ing)", word)
+    stands_out = match[0].isupper() or "-" in match[0]
+    return "@" if spells_dot or stands_out or re.search(r"[A-Za-z][._0-9]", word) else match[0]
 
 
 def _scan(texts: pa.Array, cascade: list[_Transducer]) -> pa.Array:
