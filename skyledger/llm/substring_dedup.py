@@ -43,7 +43,8 @@ def remove_repeated_passages(
     removed ``spans`` of words and the remaining ``text``, whose words keep the white space after them.
 
     A null text counts as empty. Every row is returned. Rows with equal ids take nothing from each
-    other, and a null id counts as the largest. Columns besides ``doc_id`` and ``text`` are ignored.
+    other, and a null id counts as the largest. An empty table gives no rows. A text is held whole, in about
+    10 times its size of memory. Columns besides ``doc_id`` and ``text`` are ignored.
     """
     texts = docs.select(*key_columns(), "text")
     places, passages = _shared_passages(texts, window_words, shard_words)

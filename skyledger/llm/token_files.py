@@ -50,7 +50,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, *, s
 
     A null or empty text is just the end id. Every row is written, repeated ones too. Equal ids are
     ordered by a hash of the text, and null ids come last. Other columns are ignored. An empty table
-    gives a manifest without shards.
+    gives a manifest without shards. A text is encoded whole, in about 30 times its size of memory.
     """
     store = Store(docs.sparkSession, folder)
     encoder = per_worker(docs.sparkSession, CachedTokenizer, tokenizer)

@@ -1,14 +1,15 @@
 """Every operator and stage on nulls, repeats, very long texts, empty tables and clashing column names."""
 
-from collections import Counter
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES
 from skyledger.llm.benchmark_index import BenchmarkIndex
 from skyledger.llm.decontamination import find_contamination
-from skyledger.llm.documents import read_benchmark
+from skyledger.llm.documents import BENCHMARK_SCHEMA, read_benchmark
 from skyledger.llm.exact_dedup import DigestIndex
 from skyledger.llm.language import LanguageModel
 from skyledger.llm.line_dedup import remove_boilerplate
@@ -17,6 +18,8 @@ from skyledger.llm.pii import find_personal_data
 from skyledger.llm.simhash import near_duplicate_groups
 from skyledger.llm.substring_dedup import remove_repeated_passages
 from skyledger.llm.token_counts import count_tokens
+from skyledger.sources.tables import local_table
+from tests.llm.brute_force import fingerprint
 from tests.llm.corpus import documents, prose, tuples
 
 TEXT = prose(1, 80)
@@ -80,12 +83,32 @@ def test_operators(spark, operators, name, rows, passes_columns):
     assert not passes_columns or {row[column] for row in found for column in WORKING_NAMES} == {"mine"}
 
 
+def test_a_long_text_is_read_to_its_end(spark, operators, byte_tokenizer):
+    # The address is made up for the test.
+    opening, last_line = prose(3, 250_000), f"{TEXT} ada@example.org"
+    text = f"{opening}\n{last_line}"
+    docs = documents(spark, [(1, last_line, "en", "a"), (2, text, "en", "b"), (3, prose(2, 80, "de"), "de", "b")])
+
+    def result(name):
+        return operators[name](docs).where("doc_id = 2").first()
+
+    assert [span[:3] for span in result("personal data").spans] == [("email", len(text) - 15, len(text))]
+    assert result("language").lang_pred == "en" and result("lines").text == opening
+    assert result("token counts").n_tokens == len(Tokenizer.from_str(byte_tokenizer).encode(text))
+    assert result("near copies").fingerprint % 2**64 == fingerprint(text)
+    assert result("exact copies").digest == hashlib.sha256(f"{opening} {last_line}".encode()).digest()
+    assert result("mixing").n_tokens == -(-len(text) // 3) and result("passages").n_removed == 81
+    index = BenchmarkIndex.build(local_table(spark, [(7, TEXT)], BENCHMARK_SCHEMA), docs)
+    assert find_contamination(docs, index).where("doc_id = 2").first().matches == [(7, 160, 1, 250_000, 250_080)]
+
+
 @pytest.mark.parametrize(
     ("stage", "kept"),
     [
         ("language_id", [0, 1, 2, 3, 7]),
         ("simhash_near_dedup", [0, 2, 5, 7, 8]),
         ("benchmark_decontamination", range(9)),
+        ("source_mixing", [0, 1, 2, 3, 7, 8]),
     ],
 )
 def test_filtering_stages(spark, small_dir, stage, kept):
@@ -94,12 +117,6 @@ def test_filtering_stages(spark, small_dir, stage, kept):
     assert tuples(result) == tuples(with_clashes(documents(spark, [ROWS[number] for number in kept])))
 
 
-def test_mixing_stage(spark, small_dir):
-    stage, docs = dict(STAGES)["source_mixing"], with_clashes(documents(spark, ROWS))
-    assert stage(spark, documents(spark, []), small_dir).collect() == []
-    assert Counter() < Counter(tuples(stage(spark, docs, small_dir))) <= Counter(tuples(docs))
-
-
 def test_output_stage(spark, small_dir):
     stage = dict(STAGES)["token_output"]
     assert stage(spark, documents(spark, []), small_dir).collect() == []
