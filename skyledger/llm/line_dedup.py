@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.documents import KEY, key_columns, unpack_row, whole_row
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import lookup, split_by_keys
 from skyledger.sources.scratch import materialize
 
 SKETCH_BITS = 12
@@ -24,14 +24,16 @@ def remove_boilerplate(
 
     Every row is returned, whatever its id and however often it is repeated. A null text stays null
     and has no lines; an empty one has one. A row with a null site is cleaned but counts for no site.
-    Other columns pass through; those with the two new names are replaced.
+    An empty table gives no rows, and the lines of a text must fit an executor's memory. Texts that lose
+    nothing are not shuffled. Other columns pass through; those with the two new names are replaced.
     """
     lines = materialize(hashed_lines(docs, site))
     boilerplate = materialize(widespread_lines(lines, site_sketches(lines, sketch_bits), min_sites, sketch_bits))
     hits = lookup(lines.drop("site"), boilerplate, ["line_hash"], "doc_rank", "left_semi")
-    removals = hits.groupBy(*KEY).agg(F.collect_set("line_number").alias("removed"))
+    removals = materialize(hits.groupBy(*KEY).agg(F.collect_set("line_number").alias("removed")))
 
-    rows = docs.select(whole_row(), *key_columns()).join(removals, KEY, "left")
+    candidates, untouched = split_by_keys(docs.select(whole_row(), *key_columns()), removals, KEY)
+    rows = candidates.join(removals, KEY, "left").unionByName(untouched, allowMissingColumns=True)
     split = rows.select("row", "removed", F.split("row.text", "\n").alias("lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     cleaned = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")

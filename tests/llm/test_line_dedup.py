@@ -1,3 +1,6 @@
+import random
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from skyledger.llm.line_dedup import hashed_lines, merge_sketches, remove_boilerplate, site_sketches
@@ -28,6 +31,17 @@ def test_only_lines_of_many_sites_go(either_spark):
     ])
 
 
+def test_the_result_is_that_of_counting_every_lines_sites(either_spark):
+    chance, sites = random.Random(6), defaultdict(set)
+    pages = [[f"{int(chance.paretovariate(0.4))}{chance.choice(['', ' '])}" for _ in range(n % 7)] for n in range(900)]
+    rows = [(n, "\n".join(page), "en", f"site{n % 3 and chance.randrange(30)}") for n, page in enumerate(pages)]
+    for page, row in zip(pages, rows):
+        for line in page:
+            sites[line.strip()].add(row[3])
+    expected = [(n, "\n".join(line for line in page if len(sites[line.strip()]) < 10)) for n, page in enumerate(pages)]
+    assert tuples(remove_boilerplate(documents(either_spark, rows)).select("doc_id", "text")) == in_order(expected)
+
+
 def spread_lines(spark, spreads):
     """One page per site, such that the line ``n`` is on ``n`` sites."""
     pages = ["\n".join(str(n) for n in spreads if site < n) for site in range(max(spreads))]
