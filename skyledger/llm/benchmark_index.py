@@ -17,9 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from skyledger.functions.columns import ordered_list
-from skyledger.llm.alignment import MATCH
+from skyledger.llm.alignment import MATCH, MISMATCH
 from skyledger.llm.seeds import MASKED, Sensitivity, whole_words, word_pairs, word_splitter
-from skyledger.llm.text import WORD_BREAK, bounded_parts, text_function
+from skyledger.llm.text import WORD_BREAK, bounded_parts, offsets_of, text_function
 from skyledger.operators.batches import per_worker
 from skyledger.operators.joins import lookup
 from skyledger.sources.scratch import materialize
@@ -31,6 +31,7 @@ MOST_HOLDERS = 16
 _UNSEEN_WORDS = 2**16
 _SLOT_BITS = 26
 _LIMITS = ["min_score", "plain_score", "rare_bits"]
+_SEEDS = "seeds: array<bigint>, weights: array<int>"
 
 
 @dataclass(frozen=True)
@@ -130,7 +131,7 @@ def _with_limits(items: DataFrame, counts: DataFrame, sensitivity: Sensitivity)
 
 
 def _seeded(entries: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    seeding = _per_entry(sensitivity.seeds, "struct<seeds: array<bigint>, weights: array<int>, needed: int>")
+    seeding = _per_entry(sensitivity.seeds, f"struct<{_SEEDS}, needed: int>")
     seeded = entries.withColumn("seeding", seeding("words", "bits", "min_score"))
     return materialize(seeded.select("entry", "words", "bits", *_LIMITS, "seeding.*"))
 
@@ -138,30 +139,23 @@ def _seeded(entries: DataFrame, sensitivity: Sensitivity) -> DataFrame:
 def _with_shared_passages(
     entries: DataFrame, members: DataFrame, sensitivity: Sensitivity
 ) -> list[tuple[DataFrame, DataFrame]]:
-    """Levels of entries with their members: the items, what many of them share, what many of these share, and so on.
-
-    An entry gives up its crowded seeds and counts them as found, so its own seeds lose none of their force.
-    """
+    """Levels of entries with their members: the items, what many of them share, what many of these share, and on."""
     levels, crowding = [], float("inf")
     while True:
-        held = entries.selectExpr("entry", "inline(arrays_zip(seeds, weights)) AS (seed, weight)")
+        held = entries.select("entry", F.explode("seeds").alias("seed"))
         crowded = materialize(held.groupBy("seed").count().where(F.col("count") > MOST_HOLDERS))
         before, crowding = crowding, crowded.agg(F.sum("count")).first()[0]
         if not crowding or 2 * crowding > before:
             return [*levels, (entries, members)]
 
-        parted = lookup(held, crowded, ["seed"], "entry").groupBy("entry").agg(
-            F.expr("collect_list(IF(count IS NULL, struct(seed, weight), NULL)) AS own"),
-            F.expr("collect_list(IF(count IS NULL, NULL, seed)) AS shared"),
-            F.expr("int(sum(IF(count IS NULL, 0, weight))) AS granted"),
-        )
-        parted = materialize(entries.join(parted, "entry"))
-        kept = {"seeds": F.col("own.seed"), "weights": F.col("own.weight"), "needed": F.expr("needed - granted")}
-        levels.append((parted.withColumns(kept).select(*entries.columns), members))
-
-        cut = _per_entry(_shared_passages, "array<struct<words: array<bigint>, bits: array<int>>>")
-        found = parted.withColumn("passages", cut("words", "bits", "shared", "min_score"))
-        passages = found.select("entry", F.inline("passages"), *_LIMITS).withColumn("passage", F.xxhash64("words"))
+        shared = lookup(held, crowded, ["seed"], "entry", "left_semi").groupBy("entry")
+        marked = entries.join(shared.agg(F.collect_list("seed").alias("shared")), "entry", "left")
+        part = _per_entry(_part, f"struct<{_SEEDS}, passages: array<struct<words: array<bigint>, bits: array<int>>>>")
+        parts = part("words", "bits", "seeds", "weights", "needed", "min_score", F.coalesce("shared", F.array()))
+        parted = materialize(marked.withColumn("own", parts).selectExpr("* EXCEPT (seeds, weights, own)", "own.*"))
+        levels.append((parted.select(*entries.columns), members))
+
+        passages = parted.select("entry", F.inline("passages"), *_LIMITS).withColumn("passage", F.xxhash64("words"))
         passages = materialize(passages.dropDuplicates(["entry", "passage"]))
         moved = lookup(members, passages.select("entry", "passage"), ["entry"], "item_id", "inner")
         members = materialize(moved.withColumns({"entry": F.col("passage"), "is_shared": F.lit(True)}).drop("passage"))
@@ -169,12 +163,45 @@ def _with_shared_passages(
         entries = _seeded(passages.groupBy(F.col("passage").alias("entry")).agg(*loosest), sensitivity)
 
 
-def _shared_passages(words: np.ndarray, bits: np.ndarray, shared: np.ndarray, min_score: int) -> list[dict]:
-    """The stretches that the ``shared`` seeds cover and that could be a copy, with the words between them masked."""
-    first, second, seeds = word_pairs(words, np.array([0, len(words)]))
-    is_covered = np.isin(np.arange(len(words)), np.stack([first, second])[:, np.isin(seeds, shared)])
-    places, words, bits = np.flatnonzero(is_covered), np.where(is_covered, words, MASKED), bits * is_covered
-    # An alignment that can afford to cross a gap of ``min_score`` words is a copy without crossing it.
-    stretches = np.split(places, 1 + np.flatnonzero(np.diff(places) > min_score))
-    spans = [slice(stretch[0], stretch[-1] + 1) for stretch in stretches if MATCH * len(stretch) >= min_score]
-    return [{"words": words[span], "bits": bits[span]} for span in spans]
+def _part(
+    words: np.ndarray,
+    bits: np.ndarray,
+    seeds: np.ndarray,
+    weights: np.ndarray,
+    needed: int,
+    min_score: int,
+    shared: np.ndarray,
+) -> dict:
+    """An entry's own ``seeds`` and ``weights``, and the ``passages`` that its ``shared`` seeds cover.
+
+    A passage has the words between the covered ones masked. A seed that leads out of covered words also
+    weighs what the shared ones near it do, so a copy that is partly shared is still aligned. An entry
+    keeps all its seeds if not even a verbatim copy would be found otherwise.
+    """
+    first, second, pairs = word_pairs(words, np.array([0, len(words)]))
+    is_shared, is_own = np.isin(pairs, shared), ~np.isin(seeds, shared)
+    is_covered = np.isin(np.arange(len(words)), [first[is_shared], second[is_shared]])
+    words, bits = np.where(is_covered, words, MASKED), bits * is_covered
+    passages = [{"words": words[span], "bits": bits[span]} for span in _stretches(is_covered, min_score)]
+
+    seed, raised = seeds.searchsorted(pairs), weights.copy()
+    before = offsets_of(np.bincount(first[is_shared], weights[seed[is_shared]], len(words)).astype(int))
+    near = before.take(first + min_score, mode="clip") - before.take(first - min_score, mode="clip")
+    leads_out = np.isin(pairs, seeds) & (is_covered[first] != is_covered[second])
+    raised[seed[leads_out]] += near[leads_out]
+    if not passages and raised[is_own].sum() < needed:
+        return {"seeds": seeds, "weights": weights, "passages": []}
+    return {"seeds": seeds[is_own], "weights": raised[is_own], "passages": passages}
+
+
+def _stretches(is_covered: np.ndarray, min_score: int) -> list[slice]:
+    """The runs of covered words that could be a copy, joined across the gaps that a copy would cross.
+
+    It crosses none that costs more than one side can gain, and needs none that costs ``min_score``.
+    """
+    score = offsets_of(np.where(is_covered, MATCH, MISMATCH))
+    gained, to_gain = score - np.minimum.accumulate(score), np.maximum.accumulate(score[::-1])[::-1] - score
+    places = np.flatnonzero(is_covered)
+    is_crossed = (gained[places[1:]] > 0) & (to_gain[places[:-1] + 1] > 0) & (np.diff(places) <= min_score)
+    runs = np.split(places, 1 + np.flatnonzero(~is_crossed))
+    return [slice(run[0], run[-1] + 1) for run in runs if MATCH * len(run) >= min_score]

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.alignment import MATCH
@@ -63,22 +63,28 @@ def find_contamination(
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, with their columns unchanged."""
-    hits = _hits(docs, BenchmarkIndex.build(benchmark, docs, sensitivity), block_bytes)
-    return unpack_row(docs.select(whole_row(), *key_columns()).join(hits, KEY, "left_anti"))
+    """The rows in which ``find_contamination`` finds nothing, with their columns unchanged.
+
+    With a benchmark that is broadcast, this is a plain filter and no text is shuffled.
+    """
+    index = BenchmarkIndex.build(benchmark, docs, sensitivity)
+    if index.text_bytes <= block_bytes:
+        return docs.where(F.size(_search_by_broadcast(index.entries)) == 0)
+    return unpack_row(docs.select(whole_row(), *key_columns()).join(_hits(docs, index, block_bytes), KEY, "left_anti"))
 
 
 def _hits(docs: DataFrame, index: BenchmarkIndex, block_bytes: int) -> DataFrame:
     """The row key and the alignment, at least once, for each pair of a row and an entry that it copies."""
-    search = _search_by_broadcast if index.text_bytes <= block_bytes else _search_by_join
-    return materialize(search(docs.select(*key_columns(), "text"), index.entries))
+    texts = docs.select(*key_columns(), "text")
+    if index.text_bytes <= block_bytes:
+        return materialize(texts.select(*KEY, F.inline(_search_by_broadcast(index.entries))))
+    return materialize(_search_by_join(texts, index.entries))
 
 
-def _search_by_broadcast(docs: DataFrame, entries: DataFrame) -> DataFrame:
-    split = per_worker(docs.sparkSession, word_splitter)
-    table = per_worker(docs.sparkSession, SeedTable, entries.toArrow())
-    hits = text_function(lambda texts: pa.array(table().search(split()(texts))), HITS_TYPE)
-    return docs.select(*KEY, F.inline(hits("text")))
+def _search_by_broadcast(entries: DataFrame) -> Column:
+    split = per_worker(entries.sparkSession, word_splitter)
+    table = per_worker(entries.sparkSession, SeedTable, entries.toArrow())
+    return text_function(lambda texts: pa.array(table().search(split()(texts))), HITS_TYPE)("text")
 
 
 def _search_by_join(docs: DataFrame, entries: DataFrame) -> DataFrame:

@@ -246,3 +246,11 @@ def test_what_thousands_of_items_share_is_aligned_once_and_links_them_all(spark,
     monkeypatch.setattr(seeds, "align_each", lambda *pairs: aligned.extend(pairs[0]) or align_each(*pairs))
     SeedTable(index.entries.toArrow()).search(word_splitter()(pa.array(texts[:1])))
     assert len(aligned) <= 10
+
+
+def test_a_template_too_short_for_a_copy_still_counts_towards_one(spark):
+    template, endings = ITEM[:7], [list(ending) for ending in product(["so", "it", "is"], repeat=3)]
+    items = [template + ending for ending in endings] + [template + prose(n, 30).split() for n in range(2, 32)]
+    texts = [*map(planted, [template, items[5], items[40][:13]]), "so it is " * 50_000]
+    alone, short, partial, _ = matches(spark, texts, list(enumerate(map(" ".join, items))))
+    assert alone == [] and (5, 20) in [match[:2] for match in short] and [match[:2] for match in partial] == [(40, 26)]
