@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.components import connected_components
 from skyledger.llm.documents import KEY, id_of_rank, key_columns, unpack_row, whole_row
 from skyledger.llm.text import Words, offsets_of, ranges, text_function
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import lookup, split_by_keys
 from skyledger.sources.scratch import materialize
 from skyledger.sources.sizing import spread
 
@@ -30,7 +30,8 @@ def near_duplicate_groups(
     Rows link if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is
     the smallest id that a row reaches. Null and empty texts have fingerprint 0 and link like any
     other. Repeated rows are all returned. A null id counts as the largest, so it names only a
-    component that has no other. Columns besides ``doc_id`` and ``text`` are ignored.
+    component that has no other. An empty table gives no rows. A text is held whole, in about 25 times
+    its size of memory. Columns besides ``doc_id`` and ``text`` are ignored.
     """
     return _with_leaders(docs, shingle_words, max_distance).select(
         id_of_rank("doc_rank").alias("doc_id"), "fingerprint", id_of_rank("leader.doc_rank").alias("component_id")
@@ -43,11 +44,13 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns unchanged.
 
     The smallest id stays. Between texts under one id a hash of the text decides, and of rows that
-    are equal in id and text any one stays.
+    are equal in id and text any one stays. The texts of rows that stay unopposed are not shuffled.
     """
-    members = _with_leaders(docs, shingle_words, max_distance)
-    leaders = members.where(F.struct(*KEY) == F.col("leader")).select(*KEY)
-    return unpack_row(docs.select(whole_row(), *key_columns()).join(leaders, KEY, "left_semi").dropDuplicates(KEY))
+    members = _with_leaders(docs, shingle_words, max_distance).withColumn("leads", F.struct(*KEY) == F.col("leader"))
+    contested = materialize(members.groupBy(*KEY, "leads").count().where("count > 1 OR NOT leads"))
+    candidates, unopposed = split_by_keys(docs.select(whole_row(), *key_columns()), contested, KEY)
+    winners = candidates.join(contested.where("NOT leads"), KEY, "left_anti").dropDuplicates(KEY)
+    return unpack_row(winners.unionByName(unopposed))
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
