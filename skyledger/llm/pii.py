@@ -137,7 +137,7 @@ def _build_cascade() -> list[_Transducer]:
     spaced = rf"{gap}(arobase|arroba|{dot}|dash|@){gap}|-(dot)-"
 
     def symbol(match: re.Match) -> str:
-        return _SYMBOLS[match[match.lastindex].lower()]
+        return _SYMBOLS.get(match[match.lastindex].lower(), match[0])
 
     def transducer(cue: str, pattern: str, rewrite: Callable[[re.Match], str]) -> _Transducer:
         return _Transducer(f"(?i){cue}", re.compile(pattern, re.IGNORECASE), rewrite)
