@@ -2,9 +2,8 @@
 
 import hashlib
 import json
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.documents import NO_ID, collapse_whitespace
@@ -63,11 +62,13 @@ class DigestIndex:
         rows = docs.select(F.col("doc_id").cast("bigint"), digest.alias("digest"))
         # Once stored, the place tells equal rows apart, and in the same way on every reading.
         rows = materialize(rows.withColumn("place", F.monotonically_increasing_id()))
-        for part in _ascending_parts(rows, steps):
-            firsts = part.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
+        firsts = F.min("doc_id").alias("keep_id"), F.count("*").alias("copies")
+        # Unless the groups are stored, the optimizer may join the single rows instead, a flood of copies in one task.
+        groups = materialize(rows.groupBy(_step(rows, steps), "digest").agg(*firsts))
+        for step in range(steps):
             # Stored first, so that no retry of the append can read the index while it grows.
-            self._append(materialize(self.unseen(firsts)))
-        sizes = rows.groupBy("digest").agg(F.count("*").alias("group_size"))
+            self._append(materialize(self.unseen(groups.where(F.col("step") == step).select("digest", "keep_id"))))
+        sizes = groups.groupBy("digest").agg(F.sum("copies").alias("group_size"))
         keepers = materialize(sizes.join(self.entries().hint("merge"), "digest"))
         verdicts = materialize(lookup(rows, keepers, ["digest"], "place"))
         contenders = verdicts.where("group_size > 1 AND doc_id <=> keep_id").groupBy("digest")
@@ -86,8 +87,7 @@ class DigestIndex:
         entries.repartition(self.buckets, "digest").write.insertInto(self._table)
 
 
-def _ascending_parts(rows: DataFrame, count: int) -> list[DataFrame]:
-    """Up to ``count`` ranges of ``doc_id`` with about equally many rows; those without an id are in the last."""
-    cuts = rows.approxQuantile("doc_id", [part / count for part in range(1, count)], 0.01) if count > 1 else []
-    rank, bounds = F.coalesce("doc_id", F.lit(NO_ID)), [float("-inf"), *sorted(set(cuts)), float("inf")]
-    return [rows.where((rank > low) & (rank <= high)) for low, high in pairwise(bounds)]
+def _step(rows: DataFrame, steps: int) -> Column:
+    """Numbers ranges of ``doc_id`` with about equally many rows from 0; those without an id come last."""
+    cuts = rows.approxQuantile("doc_id", [step / steps for step in range(1, steps)], 0.01) if steps > 1 else []
+    return sum(((F.coalesce("doc_id", F.lit(NO_ID)) > cut).cast("int") for cut in cuts), F.lit(0)).alias("step")
