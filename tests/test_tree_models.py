@@ -1,5 +1,6 @@
 """The jobs on tree ensembles, with few trees to keep the suite quick."""
 
+import shutil
 from datetime import datetime, time
 
 import numpy as np
@@ -198,6 +199,14 @@ def test_backtests_summarise_exactly_the_selected_readings(applied, awkward_dir,
     assert sorted(store.table("backtest_scores").toPandas().row_id) == sorted(set(selected.row_id))
 
 
+def test_backtests_share_their_scores_until_a_setting_changes(spark, applied, awkward_nan_dir, store, tmp_path):
+    copy = Store(spark, shutil.copytree(store.root, tmp_path / "outputs"))
+    before = copy.latest("backtest_scores").number
+    for whole_last_day in (False, False, True):
+        backtest_summaries(spark, awkward_nan_dir, copy.root, whole_last_day=whole_last_day)
+    assert copy.latest("backtest_scores").number == before + 2
+
+
 def test_backtest_days_average_the_selected_readings_of_each_date(applied, awkward_dir):
     selected = expected_frame("backtest_selections", awkward_dir).merge(applied["streamed"], on="row_id")
     by_day = selected.groupby(["request_id", selected.last_updated.dt.date])
