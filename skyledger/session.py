@@ -32,8 +32,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A copy of the session with some SQL settings changed, which leaves other jobs as they are."""
-    copy = spark.newSession()
-    for name, value in {**dict(spark.conf.getAll.items() - copy.conf.getAll.items()), **settings}.items():
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
         copy.conf.set(name, value)
     return copy
 
