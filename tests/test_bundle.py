@@ -13,6 +13,7 @@ from skyledger.plans.training.bundle import BUNDLE, fit_bundle, score_feed_with_
 from skyledger.plans.training.comparisons import FEATURES
 from skyledger.sources.store import Store
 from skyledger.sources.tables import read_table
+from skyledger.streaming.runner import Landing, Streams, drain
 from tests.comparing import assert_same_rows, expected_frame
 from tests.tables import frame, made_up
 
@@ -73,6 +74,15 @@ def test_scoring_leaves_the_raw_columns_alone_and_names_missing_ones(spark, scor
         score_with_bundle(store.latest(BUNDLE), readings.drop("cloud"))
 
 
+def test_a_stream_is_scored_like_a_table(spark, scores, small_dir, store, tmp_path):
+    readings, bundle = read_table(spark, small_dir, "observations"), store.latest(BUNDLE)
+    readings.write.parquet(f"{tmp_path}/landed")
+    streams = Streams(Store(spark, tmp_path), {"observations": Landing(f"{tmp_path}/landed")})
+    drain([streams.append("scored", score_with_bundle(bundle, streams.read("observations")))])
+    expected = score_with_bundle(bundle, readings)
+    assert_same_rows(streams.appended("scored", expected.schema), expected)
+
+
 def test_constant_and_empty_features_count_for_nothing_and_few_rows_have_no_error(spark):
     # Made up: after filling, the wind is 1, 3, 2, and so 1.5 ** 0.5 deviations from its mean at the ends.
     rows = [{"temperature_celsius": t, "wind_kph": w, "cloud": 7} for t, w in [(0.0, 1.0), (8.0, 3.0), (4.0, np.nan)]]
