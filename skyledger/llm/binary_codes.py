@@ -73,8 +73,11 @@ class SubstringTables:
         substrings = [bits[:, places] @ 2 ** np.arange(len(places), dtype=np.int32) for places in self._places]
         return Codes(np.ascontiguousarray(words.T), np.stack(substrings))
 
-    def probe(self, queries: Codes, radii: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a query and a row within the query's radius that this step meets and no earlier one did."""
+    def probe(self, queries: Codes, radii: np.ndarray, step: int, beyond: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a query and a row within the query's radius that this step meets and no earlier one did.
+
+        Codes that differ in no more than ``beyond`` bits are left out.
+        """
         tables = len(self._places)
         flipped, table = divmod(step, tables)
         asking, masks = np.flatnonzero(radii >= step), np.flatnonzero(self._ones[table] == flipped)
@@ -87,7 +90,7 @@ class SubstringTables:
         distances = np.zeros(len(row), np.int32)
         for own, other in zip(queries.words, self._codes.words):
             distances += np.bitwise_count(own.take(query) ^ other.take(row))
-        within = np.flatnonzero(distances <= radii.take(query))
+        within = np.flatnonzero((distances <= radii.take(query)) & (distances > beyond))
         query, row = query[within], row[within]
         differing = np.bitwise_count(queries.substrings[:, query] ^ self._codes.substrings[:, row])
         is_new = differing.argmin(axis=0) == table

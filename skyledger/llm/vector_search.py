@@ -2,31 +2,157 @@
 
 Spark deals the vectors into shards and the queries into blocks. Each pair of a shard and a block is
 one bounded piece of work, and the shards' best rows are then ranked together.
+
+A query's neighbours are scattered over the shards, so no shard can tell alone how near they are. All
+shards therefore first probe a small radius. Only the queries that this does not settle go out again,
+and then no further than the k-th best of all shards calls for.
 """
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.llm.binary_codes import Rotation, SubstringTables
+from skyledger.llm.text import utf8_bytes
 from skyledger.operators.batches import to_tensor
 from skyledger.operators.dedupe import top_per_group
 from skyledger.operators.splits import lot
+from skyledger.sources.scratch import materialize
 from skyledger.sources.sizing import shuffle_partitions
+from skyledger.sources.store import Version
+from skyledger.sources.tables import local_table
 
 #: How many vector components a shard or a block holds, on average at most.
 TILE_COMPONENTS = 2**23
+CODE_BITS = 128
+SAMPLE_ROWS = 5_000
 
 _ROWS_PER_SHARD_SQUARED = 256
 _PAIRS_AT_ONCE = 2**21
 _COMPONENTS_AT_ONCE = 2**17
+_QUERY = ["vec_id", "vector_hash"]
 _FOUND_SCHEMA = "query_id bigint, vector_hash bigint, vec_id bigint, score double"
+_ROTATION_SCHEMA = "center array<double>, axes array<double>"
+
+
+class _Ring(NamedTuple):
+    """The codes that differ in more than ``inner`` and at most ``outer`` bits, less those that ``recall`` can spare."""
+
+    inner: int
+    outer: int
+    recall: float
+
+    @property
+    def deviations(self) -> float:
+        return NormalDist().inv_cdf(self.recall) if self.recall < 1 else math.inf
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """All vectors as ``rows`` with their binary ``code``, and the ``rotations`` that give it, by length of vector.
+
+    Tables of vectors and of queries have ``vec_id`` and ``embedding``; other columns are ignored. Rows
+    that are equal in id and vector count once. Rows without an id take no part, nor do vectors that
+    are null, empty or zero or have a null or non-finite component.
+    """
+
+    rows: DataFrame
+    rotations: dict[int, tuple]
+    code_bits: int
+    count: int
+    components: int
+
+    @classmethod
+    def build(cls, vectors: DataFrame, *, code_bits: int = CODE_BITS, sample_rows: int = SAMPLE_ROWS) -> "VectorIndex":
+        """Learn the rotations from at most ``sample_rows`` vectors, and index all. An empty index finds nothing."""
+        vectors = _usable(vectors)
+        count, components = _size(vectors)
+        rotations = _fit_rotations(vectors, count, sample_rows, code_bits)
+        return cls(_encoded(vectors, rotations, code_bits), rotations, code_bits, count, components)
+
+    def add(self, vectors: DataFrame) -> "VectorIndex":
+        """The index with further vectors; nothing is learned again, so the present codes stay."""
+        vectors = _usable(vectors)
+        count, components = _size(vectors)
+        rows = self.rows.unionByName(_encoded(vectors, self.rotations, self.code_bits))
+        return replace(self, rows=rows, count=self.count + count, components=self.components + components)
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int = 10,
+        *,
+        recall: float = 0.98,
+        first_radius: int | None = None,
+        tile_components: int = TILE_COMPONENTS,
+    ) -> DataFrame:
+        """Each query's ``k`` nearest vectors: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance ``score``.
+
+        A query probes out to the Hamming radius that holds, with chance ``recall``, a vector as near as
+        the k-th best it has found. Every code within that radius is reranked by its Euclidean distance
+        in double precision, so ``recall=1`` is exact. The shards pool their finds at ``first_radius``,
+        by default a sixth of the bits. The work falls with the distance of the neighbours; for vectors
+        without structure it nears a scan.
+
+        Ties go to the smaller id, and a row with the query's own id is no candidate. Different queries
+        under one id are each answered. A vector is compared with those of its own length. Without
+        queries there are no rows.
+        """
+        if k < 1 or not 0 < recall <= 1:
+            raise ValueError("k must be positive, and recall above 0 and at most 1")
+
+        def best(found: DataFrame) -> DataFrame:
+            return top_per_group(found, ["query_id", "vector_hash"], ["score", "vec_id"], k, "rank")
+
+        near = _Ring(-1, self.code_bits // 6 if first_radius is None else first_radius, recall)
+        queries = materialize(_encoded(_usable(queries).dropDuplicates(_QUERY), self.rotations, self.code_bits))
+        first = materialize(best(self._probe(queries.withColumn("reach", F.lit(math.inf)), k, near, tile_components)))
+
+        reaches = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "vector_hash", "score AS reach")
+        bounded = queries.join(reaches, _QUERY, "left").withColumn("reach", F.coalesce("reach", F.lit(math.inf)))
+        unsettled = materialize(bounded.where(_widest_radius(self.code_bits, near.deviations) > near.outer))
+        further = self._probe(unsettled, k, _Ring(near.outer, self.code_bits, recall), tile_components)
+        return best(further.unionByName(first.drop("rank"))).select("query_id", "rank", "vec_id", "score")
+
+    def save(self, version: Version) -> None:
+        rotations = [(center, axes.ravel()) for center, axes in self.rotations.values()]
+        version.write_table(self.rows, "vectors")
+        version.write_table(local_table(version.spark, rotations, _ROTATION_SCHEMA), "rotations")
+        version.write_document("index", {name: getattr(self, name) for name in ("code_bits", "count", "components")})
+
+    @classmethod
+    def load(cls, version: Version) -> "VectorIndex":
+        index = version.document("index")
+        return cls(version.table("vectors"), _by_length(version.table("rotations"), index["code_bits"]), **index)
+
+    def _probe(self, queries: DataFrame, k: int, ring: _Ring, tile_components: int) -> DataFrame:
+        """Per query and shard, the ``k`` nearest vectors of the ``ring`` that are within the query's ``reach``."""
+        blocks, bits = math.ceil(_size(queries)[1] / tile_components), self.code_bits
+        if not blocks:
+            return local_table(queries.sparkSession, [], _FOUND_SCHEMA)
+        # Each further shard is a further task but also a further copy of the queries; the root balances the two.
+        shards = max(1, math.isqrt(self.count // _ROWS_PER_SHARD_SQUARED), math.ceil(self.components / tile_components))
+
+        def search(tile: pa.Table) -> pa.Table:
+            dimensions, is_query = tile["dimensions"][0].as_py(), pc.field("reach").is_valid()
+            # Of equal vectors, only those with the k + 1 smallest ids can be among anyone's k nearest.
+            block, held = tile.filter(is_query), _without_copies(tile.filter(~is_query), dimensions, k + 1)
+            query, found, scores = _Shard(held, dimensions, bits, ring).search(block, k)
+            asking = block.select(_QUERY).take(query)
+            return pa.table([*asking.columns, found, scores], ["query_id", "vector_hash", "vec_id", "score"])
+
+        tiles = _tiles(self.rows, queries, shards, blocks)
+        return tiles.groupBy("task", "tile", "dimensions").applyInArrow(search, _FOUND_SCHEMA)
 
 
 def nearest_neighbours(
@@ -34,65 +160,30 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 10,
     *,
-    recall: float = 0.98,
-    code_bits: int = 128,
-    sample_rows: int = 5_000,
-    tile_components: int = TILE_COMPONENTS,
+    code_bits: int = CODE_BITS,
+    sample_rows: int = SAMPLE_ROWS,
+    **options: float,
 ) -> DataFrame:
-    """Each query's ``k`` nearest ``vectors``: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance ``score``.
-
-    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The rotation is learned
-    from at most ``sample_rows`` vectors, and all are indexed. A query probes out to the Hamming radius
-    that holds, with chance ``recall``, a vector as near as the k-th best it has found. Every code within
-    that radius is reranked by its Euclidean distance in double precision, so ``recall=1`` is exact.
-    The work falls with the distance of the neighbours; for vectors without structure it nears a scan.
-
-    Ties go to the smaller id, and a row with the query's own id is no candidate. Rows that are equal
-    in id and vector count once; different queries under one id are each answered. A vector is compared
-    with those of its own length. Rows without an id take no part, nor do vectors that are null, empty
-    or zero or have a null or non-finite component. An empty table on either side gives no rows.
-    """
-    if k < 1 or not 0 < recall <= 1:
-        raise ValueError("k must be positive, and recall above 0 and at most 1")
-    vectors, queries = _usable(vectors, is_query=False), _usable(queries, is_query=True)
-    sizes = vectors.union(queries).groupBy("is_query").agg(F.struct(F.count("*"), F.sum("dimensions")))
-    totals = {False: (0, 0), True: (0, 0)} | dict(sizes.collect())
-    (rows, components), (_, asked) = totals[False], totals[True]
-    # Each further shard is a further task but also a further copy of the queries; the root balances the two.
-    shards = max(1, math.isqrt(rows // _ROWS_PER_SHARD_SQUARED), math.ceil(components / tile_components))
-    blocks = max(1, math.ceil(asked / tile_components))
-    rotations = vectors.sparkSession.sparkContext.broadcast(_fit_rotations(vectors, rows, sample_rows, code_bits))
-
-    def search(tile: pa.Table) -> pa.Table:
-        dimensions = tile["dimensions"][0].as_py()
-        rotation = rotations.value.get(dimensions) or Rotation.fit(np.empty((0, dimensions)), code_bits)
-        block = _without_copies(tile.filter(tile["is_query"]), dimensions, len(tile))
-        # Of equal vectors, only those with the k + 1 smallest ids can be among anyone's k nearest.
-        held = _without_copies(tile.filter(pc.invert(tile["is_query"])), dimensions, k + 1)
-        query, found, scores = _Shard(held, Rotation(*rotation), recall).search(block, k)
-        asking = block.select(["vec_id", "vector_hash"]).take(query)
-        return pa.table([*asking.columns, found, scores], ["query_id", "vector_hash", "vec_id", "score"])
-
-    found = _tiles(vectors, queries, shards, blocks).groupBy("tile", "dimensions").applyInArrow(search, _FOUND_SCHEMA)
-    nearest = top_per_group(found, ["query_id", "vector_hash"], ["score", "vec_id"], k, "rank")
-    return nearest.select("query_id", "rank", "vec_id", "score")
-
-
-def _usable(rows: DataFrame, is_query: bool) -> DataFrame:
+    """Index ``vectors`` for a single ``VectorIndex.search``, which states the result and the ``options``."""
+    return VectorIndex.build(vectors, code_bits=code_bits, sample_rows=sample_rows).search(queries, k, **options)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
     # NaN sorts above infinity, and the search for a value that is not there gives null if a component is null.
     is_finite = "array_min(embedding) > float('-inf') AND array_max(embedding) < float('inf')"
     is_complete = "NOT array_contains(embedding, float('inf'))"
     is_zero = "array_min(embedding) = 0 AND array_max(embedding) = 0"
     sound = rows.where(f"vec_id IS NOT NULL AND {is_finite} AND {is_complete} AND NOT ({is_zero})")
     return sound.selectExpr(
-        "bigint(vec_id) AS vec_id",
-        "embedding",
-        "xxhash64(embedding) AS vector_hash",
-        "size(embedding) AS dimensions",
-        f"{is_query} AS is_query",
+        "bigint(vec_id) AS vec_id", "embedding", "xxhash64(embedding) AS vector_hash", "size(embedding) AS dimensions"
     )
 
 
+def _size(vectors: DataFrame) -> tuple[int, int]:
+    """The number of vectors, and of their components."""
+    return tuple(vectors.selectExpr("count(*)", "coalesce(sum(dimensions), 0)").first())
+
+
 def _fit_rotations(vectors: DataFrame, rows: int, sample_rows: int, bits: int) -> dict[int, tuple]:
     """The center and axes for each length of vector in a sample drawn by a hash."""
 
@@ -103,19 +194,47 @@ def _fit_rotations(vectors: DataFrame, rows: int, sample_rows: int, bits: int) -
 
     draw = F.pmod(lot(["vec_id", "vector_hash"]), F.lit(2**53)) / 2**53
     sample = vectors.where(draw * rows < 2 * sample_rows).orderBy(draw).limit(sample_rows)
-    fitted = sample.groupBy("dimensions").applyInArrow(fit, "center array<double>, axes array<double>").collect()
-    return {len(center): (np.array(center), np.reshape(axes, (-1, bits))) for center, axes in fitted}
+    return _by_length(sample.groupBy("dimensions").applyInArrow(fit, _ROTATION_SCHEMA), bits)
+
+
+def _by_length(rotations: DataFrame, bits: int) -> dict[int, tuple]:
+    return {len(center): (np.array(center), np.reshape(axes, (-1, bits))) for center, axes in rotations.collect()}
+
+
+def _encoded(vectors: DataFrame, rotations: dict[int, tuple], bits: int) -> DataFrame:
+    """Add the packed ``code`` and the ``norm`` about the center. A length that the sample lacked gets random axes."""
+    learned = vectors.sparkSession.sparkContext.broadcast(rotations)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for dimensions in batch["dimensions"].unique().to_pylist():
+                rows = pa.table(batch).filter(pc.field("dimensions") == dimensions)
+                rotation = learned.value.get(dimensions) or Rotation.fit(np.empty((0, dimensions)), bits)
+                signs, norms = Rotation(*rotation).encode(_matrix(rows, dimensions))
+                packed = np.packbits(signs, axis=1)
+                codes = pa.Array.from_buffers(pa.binary(packed.shape[1]), len(rows), [None, pa.py_buffer(packed)])
+                coded = rows.append_column("code", codes.cast(pa.binary()))
+                yield from coded.append_column("norm", pa.array(norms)).to_batches()
+
+    return vectors.mapInArrow(encode, StructType([*vectors.schema, *StructType.fromDDL("code binary, norm double")]))
+
+
+def _widest_radius(bits: int, deviations: float) -> Column:
+    """The most that ``_Shard._radii`` can give in any shard, for a query with a ``norm`` and a ``reach``."""
+    chance = F.expr("IF(reach < norm, asin(reach / norm) / pi(), 1)")
+    return F.least(bits * chance + deviations * F.sqrt(bits * chance * (1 - chance)), F.lit(bits))
 
 
 def _tiles(vectors: DataFrame, queries: DataFrame, shards: int, blocks: int) -> DataFrame:
     """Each vector once per block and each query once per shard. Ids decide, so a flood of copies is split evenly."""
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        placed = [f"pmod(xxhash64(vec_id), {parts}) AS {own}", f"explode(sequence(0, {copies - 1})) AS {other}"]
-        return rows.selectExpr("*", *placed).selectExpr(*rows.columns, f"int(block * {shards} + shard) AS tile")
+        placed = [f"pmod(xxhash64(vec_id), {parts}) AS {own}", f"explode(sequence(0L, {copies - 1})) AS {other}"]
+        return rows.selectExpr("*", *placed).selectExpr(*rows.columns, f"block * {shards} + shard AS tile")
 
-    tiles = dealt(vectors, "shard", shards, "block", blocks).union(dealt(queries, "block", blocks, "shard", shards))
-    return tiles.repartitionById(min(shards * blocks, shuffle_partitions(tiles)), "tile")
+    held, asking = dealt(vectors, "shard", shards, "block", blocks), dealt(queries, "block", blocks, "shard", shards)
+    tiles, tasks = held.unionByName(asking, allowMissingColumns=True), min(shards * blocks, shuffle_partitions(held))
+    return tiles.withColumn("task", F.expr(f"int(tile % {tasks})")).repartitionById(tasks, "task")
 
 
 def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:
@@ -132,11 +251,11 @@ def _without_copies(rows: pa.Table, dimensions: int, ids_per_vector: int) -> pa.
 class _Shard:
     """Some vectors with the tables of their codes."""
 
-    def __init__(self, rows: pa.Table, rotation: Rotation, recall: float):
-        self._ids, self._vectors = rows["vec_id"].to_numpy(), _matrix(rows, len(rotation.center))
-        self._rotation, self._deviations = rotation, NormalDist().inv_cdf(recall) if recall < 1 else np.inf
-        bits, norms = rotation.encode(self._vectors)
-        self._tables, self._norm_range = SubstringTables(bits), (norms.min(initial=np.inf), norms.max(initial=0))
+    def __init__(self, rows: pa.Table, dimensions: int, bits: int, ring: _Ring):
+        self._ids, self._vectors = rows["vec_id"].to_numpy(), _matrix(rows, dimensions)
+        self._bits, self._ring, norms = bits, ring, rows["norm"].to_numpy()
+        self._tables = SubstringTables(self._unpacked(rows))
+        self._norm_range = norms.min(initial=np.inf), norms.max(initial=0)
 
     def search(self, queries: pa.Table, k: int) -> list[np.ndarray]:
         """For up to ``k`` neighbours per query: the query's row, the neighbour's id and their distance."""
@@ -148,13 +267,13 @@ class _Shard:
 
     def _search(self, queries: pa.Table, k: int) -> list[np.ndarray]:
         own_ids, vectors = queries["vec_id"].to_numpy(), _matrix(queries, self._vectors.shape[1])
-        bits, norms = self._rotation.encode(vectors)
-        codes, best, reach = self._tables.codes(bits), _no_neighbours(), np.full(len(queries), np.inf)
-        for step in range(bits.shape[1] + 1):
+        norms, reach = queries["norm"].to_numpy(), queries["reach"].to_numpy().copy()
+        codes, best = self._tables.codes(self._unpacked(queries)), _no_neighbours()
+        for step in range(self._bits + 1):
             radii = self._radii(norms, reach)
             if step > radii.max():
                 break
-            query, row = self._tables.probe(codes, radii, step)
+            query, row = self._tables.probe(codes, radii, step, self._ring.inner)
             scores = self._distances(vectors, query, row)
             contends = (scores <= reach[query]) & (self._ids[row] != own_ids[query])
             if contends.any():
@@ -166,18 +285,22 @@ class _Shard:
                 reach[query[last]] = scores[last]
         return best
 
+    def _unpacked(self, rows: pa.Table) -> np.ndarray:
+        packed = utf8_bytes(rows["code"].combine_chunks())[0].reshape(len(rows), math.ceil(self._bits / 8))
+        return np.unpackbits(packed, axis=1, count=self._bits).view(bool)
+
     def _radii(self, norms: np.ndarray, reach: np.ndarray) -> np.ndarray:
         """The Hamming radii that are likely to hold any vector within ``reach`` of queries so far from the center.
 
         The law of cosines gives the widest angle to such a vector, and a bit differs with chance angle / pi.
         """
-        bits = self._rotation.axes.shape[1]
+        bits = self._bits
         with np.errstate(all="ignore"):
             other = np.clip(np.sqrt(np.maximum(norms**2 - reach**2, 0)), *self._norm_range)
             cosine = np.nan_to_num((norms**2 + other**2 - reach**2) / (2 * norms * other), nan=-1, posinf=-1)
             chance = np.arccos(cosine.clip(-1, 1)) / np.pi
-            radii = np.ceil(bits * chance + self._deviations * np.sqrt(bits * chance * (1 - chance)))
-        return np.fmin(radii, bits).astype(np.int32)
+            radii = np.ceil(bits * chance + self._ring.deviations * np.sqrt(bits * chance * (1 - chance)))
+        return np.fmin(radii, self._ring.outer).astype(np.int32)
 
     def _distances(self, vectors: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
         squares, at_once = np.empty(len(row)), 1 + _COMPONENTS_AT_ONCE // vectors.shape[1]

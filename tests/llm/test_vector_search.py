@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.llm import vector_search
 from skyledger.llm.binary_codes import Rotation, SubstringTables
 from skyledger.llm.documents import EMBEDDING_SCHEMA, read_embeddings
 from skyledger.llm.jobs import nearest_vectors
-from skyledger.llm.vector_search import nearest_neighbours
+from skyledger.llm.vector_search import VectorIndex, nearest_neighbours
+from skyledger.sources.store import Store
 from skyledger.sources.tables import local_table
 from tests.llm.brute_force import nearest
 
@@ -73,6 +75,41 @@ def test_full_recall_is_exact_in_any_tiling_and_with_a_flood_of_copies(large_spa
     assert_same(found, nearest(vectors, vectors[::2], 10))
 
 
+@pytest.mark.parametrize("first_radius", [0, 35, 128])
+def test_the_two_passes_neither_lose_nor_repeat_a_neighbour(spark, first_radius):
+    vectors = numbered(np.random.default_rng(3).standard_normal((600, 8)))
+    found = search(spark, vectors, vectors[::20], recall=1, first_radius=first_radius, tile_components=1_000)
+    assert_same(found, nearest(vectors, vectors[::20], 10))
+
+
+def test_neighbours_scattered_over_many_shards_settle_a_query_in_the_first_pass(spark, monkeypatch):
+    chance, passes, tiles = np.random.default_rng(4), [], vector_search._tiles
+    clusters = chance.standard_normal((100, 32)).repeat(12, axis=0) + 0.1 * chance.standard_normal((1200, 32))
+    vectors = numbered(np.vstack([clusters, chance.standard_normal((1, 32))]))
+
+    def counted(held, asking, shards, blocks):
+        passes.append((asking.count(), shards))
+        return tiles(held, asking, shards, blocks)
+
+    monkeypatch.setattr(vector_search, "_tiles", counted)
+    found = search(spark, vectors, vectors[::24], tile_components=2_000)
+    assert passes == [(51, 20), (1, 20)]
+    assert len(found) == 510 and recall(found, nearest(vectors, vectors[::24], 10)) >= 0.98
+
+
+def test_a_saved_index_takes_further_vectors_and_keeps_its_codes(spark, tmp_path):
+    chance, store = np.random.default_rng(5), Store(spark, tmp_path)
+    vectors = numbered(chance.standard_normal((400, 8))) + [(400, [1.0, 2.0]), (401, [2.0, 1.0])]
+    parts = vectors[:300], vectors[300:], vectors[::40]
+    earlier, later, queries = (local_table(spark, rows, EMBEDDING_SCHEMA) for rows in parts)
+    with store.publish("vectors") as version:
+        (built := VectorIndex.build(earlier, code_bits=70)).save(version)
+    grown = VectorIndex.load(store.latest("vectors")).add(later)
+    assert sorted(grown.rows.collect()) == sorted(built.add(later).rows.collect())
+    assert (grown.count, grown.components) == (402, 3204)
+    assert_same(sorted(map(tuple, grown.search(queries, recall=1).collect())), nearest(vectors, vectors[::40], 10))
+
+
 def test_odd_rows(spark):
     sound = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [0.0, -1.0]), (3, [1.0, 0.0]), (4, [5.0] * 3), (5, [2.0**127] * 3)]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [None, None], [NAN, 1.0], [INF, 1.0], [1.0, -INF]]
