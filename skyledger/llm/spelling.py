@@ -35,7 +35,8 @@ def word_occurrences(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame
     Null and empty texts have no words, every repeat of a row counts, and other columns are ignored.
     A text of over a megabyte is first cut between words, so that its words are never listed all at once.
     """
-    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{CHUNK_BYTES}}}{_LETTER}*"), 0)
+    # Unless it is possessive, Java's counted repetition takes a stack frame for every surrogate pair.
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{CHUNK_BYTES}}}+{_LETTER}*"), 0)
     parts = F.explode(F.when(F.octet_length("text") > CHUNK_BYTES, cut).otherwise(F.array("text")))
     runs = F.explode(F.regexp_extract_all("part", F.lit(f"{_LETTER}{{{max(min_length, 1)},}}"), 0))
     found = docs.select("doc_id", parts.alias("part")).select("doc_id", runs.alias("run"))

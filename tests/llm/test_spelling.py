@@ -97,3 +97,8 @@ def test_the_job_equals_trying_every_edit(spark, small_dir):
     texts = [(row.text or "").encode().lower().decode() for row in read_documents(spark, small_dir).collect()]
     expected = spelling_groups(Counter(re.findall("[a-zÀ-ÿ]+", " ".join(texts))))
     assert tuples(word_variants(spark, small_dir)) == in_order(expected)
+
+
+def test_a_long_text_full_of_characters_beyond_the_basic_plane_keeps_all_its_words(spark):
+    docs = spark.range(1).selectExpr("id AS doc_id", "repeat('Sunshine \N{GRINNING FACE} ', 200000) AS text")
+    assert dict(word_occurrences(docs).groupBy("word").count().collect()) == {"sunshine": 200_000}
