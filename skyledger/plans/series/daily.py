@@ -72,8 +72,11 @@ def daily_series(readings: DataFrame, fixes: DataFrame | None = None) -> DataFra
     return mergeable_days(readings, fixes).select(*DAILY_COLUMNS, *available(readings, _FLAGS))
 
 
-def add_days(stored: DataFrame, later: DataFrame) -> DataFrame:
-    """The days of ``later`` pooled with those of ``stored``, with ``new_readings`` and ``merge_action``."""
+def add_days(stored: DataFrame, later: DataFrame, *further: str) -> DataFrame:
+    """The days of ``later`` pooled with those of ``stored``, with ``new_readings`` and ``merge_action``.
+
+    ``further`` columns are SQL over the two sides, ``old`` and ``new``.
+    """
 
     def total(name: str) -> str:
         return f"(coalesce(old.{name}, 0) + new.{name})"
@@ -93,6 +96,7 @@ def add_days(stored: DataFrame, later: DataFrame) -> DataFrame:
             *[f"coalesce(old.{name}, new.{name}) AS {name}" for name in ("latitude", "longitude")],
             "new.readings AS new_readings",
             "IF(old.readings IS NULL, 'inserted', 'updated') AS merge_action",
+            *further,
         )
     )
 

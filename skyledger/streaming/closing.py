@@ -7,12 +7,12 @@ is that a reading for a closed day no longer counts; it goes to a table of late
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.columns import complete_rows
-from skyledger.plans.series.daily import DAILY_COLUMNS, DAILY_SCHEMA, mergeable_days
+from skyledger.plans.series.daily import AVERAGED, DAILY_COLUMNS, DAILY_SCHEMA, mergeable_days
 from skyledger.session import with_settings
 from skyledger.sources.appended_table import AppendedTable
 from skyledger.sources.schemas import TABLE_SCHEMAS
@@ -35,34 +35,53 @@ _DAYS_AHEAD = 730_485
 
 
 def closed_days(store: Store) -> AppendedTable:
-    return AppendedTable(store, "closed_days", DAILY_SCHEMA)
+    """The published days, with the number of values behind each mean so that late readings can be weighed in."""
+    counts = ", ".join(f"{name}_count bigint" for name in AVERAGED)
+    return AppendedTable(store, "closed_days", f"{DAILY_SCHEMA}, {counts}")
 
 
 def late_readings(store: Store) -> AppendedTable:
     return AppendedTable(store, "late_readings", TABLE_SCHEMAS["observations"])
 
 
+def premature_readings(store: Store) -> AppendedTable:
+    return AppendedTable(store, "premature_readings", TABLE_SCHEMAS["observations"])
+
+
+def _is_premature(max_lead_hours: int | None) -> Column:
+    """Judged by the time of the reading's file, which unlike the clock is the same when a batch is repeated."""
+    if max_lead_hours is None:
+        return F.lit(False)
+    return F.expr(f"timestamp(last_updated) > _metadata.file_modification_time + INTERVAL {max_lead_hours} HOURS")
+
+
 def closing_days(readings: DataFrame, fixes: DataFrame, delay_hours: int) -> DataFrame:
     """The daily series in windows of event time, which append mode emits and forgets as they close."""
     event_time = F.expr(f"timestamp(last_updated) + INTERVAL {_DAYS_AHEAD} DAYS")
     timed = readings.withColumn("event_time", event_time).withWatermark("event_time", f"{delay_hours} hours")
     days = mergeable_days(timed, fixes, day="window(event_time, '1 day')")
-    return days.withColumn("obs_date", F.date_sub("obs_date.start", _DAYS_AHEAD)).select(*DAILY_COLUMNS)
+    return days.withColumn("obs_date", F.date_sub("obs_date.start", _DAYS_AHEAD))
 
 
 def start_closed_days(
-    streams: Streams, fixes: DataFrame, delay_hours: int, after_batch: Callable[[int], None] | None = None
+    streams: Streams,
+    fixes: DataFrame,
+    delay_hours: int,
+    max_lead_hours: int | None = None,
+    after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
-    """Append to ``closed_days`` and ``late_readings``.
+    """Append to ``closed_days``, ``late_readings`` and ``premature_readings``.
 
-    Both come from one query. Two could cut the files into different batches, and then a reading
+    All come from one query. Two could cut the files into different batches, and then a reading
     might be late for the one and timely for the other.
     """
     store = Store(with_settings(streams.store.spark, _SETTINGS), streams.store.root)
     streams, closed, late = Streams(store, streams.landings, streams.interval), closed_days(store), late_readings(store)
     readings = complete_rows(streams.read("observations"), ["country", "last_updated"])
-    days = closing_days(readings, fixes, delay_hours).select(F.struct("*").alias("day"))
-    both = days.unionByName(readings.select(F.struct("*").alias("reading")), allowMissingColumns=True)
+    premature, is_premature, whole = premature_readings(store), _is_premature(max_lead_hours), F.struct("*")
+    days = closing_days(readings.where(~is_premature), fixes, delay_hours).select(whole.alias("day"))
+    judged = readings.select(F.when(~is_premature, whole).alias("reading"), F.when(is_premature, whole).alias("ahead"))
+    both = days.unionByName(judged, allowMissingColumns=True)
 
     def publish(batch: DataFrame, number: int) -> None:
         # Spark does not say which rows it drops, so the date of its watermark is kept beside the late readings.
@@ -70,8 +89,10 @@ def start_closed_days(
         is_late = f"unix_date(to_date(reading.last_updated)) < {first_open}"
         watermark = f"max(reading.last_updated) - INTERVAL {delay_hours} HOURS"
         figures = {"days": "count(day)", "late": f"count_if({is_late})", "open": f"unix_date(to_date({watermark}))"}
-        observed = batch.observe(seen, *[F.expr(figure).alias(name) for name, figure in figures.items()])
-        rows = materialize(observed.where(f"day IS NOT NULL OR {is_late}"))
+        counted = [F.count("ahead").alias("ahead"), *[F.expr(figure).alias(name) for name, figure in figures.items()]]
+        rows = materialize(batch.observe(seen, *counted).where(f"day IS NOT NULL OR ahead IS NOT NULL OR {is_late}"))
+        if seen.get["ahead"]:
+            premature.append(number, rows.where("ahead IS NOT NULL").select("ahead.*"))
         if seen.get["days"]:
             closed.append(number, rows.where("day IS NOT NULL").select("day.*"))
         set_apart = rows.where("reading IS NOT NULL").select("reading.*") if seen.get["late"] else None
@@ -91,25 +112,28 @@ def stream_closed_days(
     landing_dir: str | None = None,
     interval: str | None = None,
     delay_hours: int = DELAY_HOURS,
+    max_lead_hours: int | None = None,
     deliveries: int = 10,
 ) -> DataFrame:
     """Publish each country's day for good once it has closed, and keep later readings for it apart.
 
-    A day closes when a reading of any country is ``delay_hours`` past its end. Without a landing
+    A day closes when a reading of any country is ``delay_hours`` past its end. So one wrong clock could
+    close years of days; with ``max_lead_hours``, a reading that is dated further ahead of the time its
+    file was written is set apart instead. Local clocks lead by up to 14 hours. Without a landing
     folder, the stored readings are replayed in their order of arrival as so many ``deliveries``.
     """
     space = Workspace(spark, data_dir, output_dir)
     fixes = space.source("country_fixes")
     if landing_dir:
         streams = Streams(space.outputs, {"observations": Landing(f"{landing_dir}/observations")}, interval)
-        drain([start_closed_days(streams, fixes, delay_hours)])
+        drain([start_closed_days(streams, fixes, delay_hours, max_lead_hours)])
     else:
         replay = Deliveries(space, "closing_deliveries", deliveries)
         replay.land(0)
         streams = Streams(space.outputs, {"observations": replay.landing}, interval="0 seconds")
-        query = start_closed_days(streams, fixes, delay_hours, lambda number: replay.land(number + 1))
+        query = start_closed_days(streams, fixes, delay_hours, max_lead_hours, lambda number: replay.land(number + 1))
         try:
             query.processAllAvailable()
         finally:
             query.stop()
-    return closed_days(space.outputs).read()
+    return closed_days(space.outputs).read().select(*DAILY_COLUMNS)

@@ -1,5 +1,6 @@
 """Replaying the stored readings in their order of arrival, for streams whose result depends on that order."""
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.sources.store import Version
@@ -37,11 +38,15 @@ class Deliveries:
                 files.move(f"{path}/waiting/{folder}", f"{path}/landed/{folder}")
 
 
+def delivery_of(readings: DataFrame, count: int) -> Column:
+    """Which of ``count`` equal ranges of ``row_id`` a reading lies in, from 0."""
+    first, last = readings.selectExpr("coalesce(min(row_id), 0)", "coalesce(max(row_id), 0)").first()
+    return F.expr(f"({count} * (CAST(row_id AS decimal(20)) - {first}BD)) div {last - first + 1}BD")
+
+
 def _cut(space: Workspace, version: Version, count: int) -> None:
     readings, waiting = space.source("observations"), f"{version.path}/waiting"
-    first, last = readings.selectExpr("coalesce(min(row_id), 0)", "coalesce(max(row_id), 0)").first()
-    delivery = F.expr(f"({count} * (CAST(row_id AS decimal(20)) - {first}BD)) div {last - first + 1}BD")
-    readings.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    readings.withColumn("delivery", delivery_of(readings, count)).write.partitionBy("delivery").parquet(waiting)
     readings.limit(0).write.parquet(f"{waiting}/delivery={count}")
     written = version.files.names(waiting)
     version.notes["folders"] = [folder for n in range(count + 1) if (folder := f"delivery={n}") in written]

@@ -10,7 +10,13 @@ from pyspark.errors import StreamingQueryException
 from skyledger.sources.appended_table import AppendedTable
 from skyledger.sources.schemas import TABLE_SCHEMAS
 from skyledger.sources.store import Store
-from skyledger.streaming.closing import closed_days, late_readings, start_closed_days, stream_closed_days
+from skyledger.streaming.closing import (
+    closed_days,
+    late_readings,
+    premature_readings,
+    start_closed_days,
+    stream_closed_days,
+)
 from skyledger.streaming.deliveries import Deliveries
 from skyledger.streaming.runner import Landing, SourceChangedError, Streams
 from tests.comparing import assert_same_rows, expected_rows, rounded
@@ -53,6 +59,17 @@ def test_a_day_closes_exactly_48_hours_after_its_end_and_is_never_revised(large_
     assert_same_rows(set_apart, made_up(large_spark, "observations", late))
 
 
+def test_a_reading_dated_far_ahead_of_its_file_closes_no_day(spark, land, tmp_path):
+    data_dir, store = write_made_up(spark, tmp_path / "data", country_fixes=[]), Store(spark, tmp_path / "outputs")
+    wrong_clock = reading(2, "2900-01-01")
+    for rows in ([reading(1, "2020-03-08", 1.0), wrong_clock], [reading(3, "2020-03-08"), reading(4, "2020-03-11")]):
+        land(*rows)
+        days = stream_closed_days(spark, data_dir, store.root, landing_dir=str(tmp_path), max_lead_hours=24)
+    assert rounded(days, "obs_date", "readings", "temperature_celsius") == [(date(2020, 3, 8), 2, 0.5)]
+    assert_same_rows(premature_readings(store).read(), made_up(spark, "observations", [wrong_clock]))
+    assert late_readings(store).read().isEmpty()
+
+
 def test_state_holds_only_the_open_days(spark, land, tmp_path):
     store, held = Store(spark, tmp_path / "outputs"), []
     streams = Streams(store, {"observations": Landing(f"{tmp_path}/observations")}, interval="0 seconds")
