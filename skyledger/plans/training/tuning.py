@@ -1,8 +1,8 @@
 """Tuning the country regressors with a search that learns from its trials and stops poor ones early."""
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from skyledger.sources.tables import local_table, nan_to_null
 from skyledger.sources.workspace import Workspace
 
 FOLDS = 3
+JOURNAL = "rated_settings"
 # No half-life is the longest of all.
 SEARCH_SPACE = {
     "penalty": LogRange(min(PENALTIES), max(PENALTIES)),
@@ -49,6 +50,25 @@ def fold_errors(countries: DataFrame, settings: Sequence[Mapping], folds: Sequen
     return totals / np.where(counts > 0, counts, np.nan)
 
 
+def journalled_rating(space: Workspace) -> Callable[[Sequence[Mapping], Sequence[int]], np.ndarray]:
+    """``fold_errors`` of the eligible countries, noted after every pass and never computed again for the same inputs.
+
+    A search is decided by its seed and these errors. Started again after a stop, or with more trials,
+    it therefore retraces its steps without a Spark job and goes on where the notes end.
+    """
+    known = space.saved_progress(JOURNAL) or {}
+    countries = cache(lambda: materialize(pack_series(eligible_rows(load_daily(space)), [*TERMS, CHANGE])))
+
+    def rate(settings: Sequence[Mapping], folds: Sequence[int]) -> np.ndarray:
+        keys = [json.dumps([setting, list(folds)]) for setting in settings]
+        if new := {key: setting for key, setting in zip(keys, settings) if key not in known}:
+            known.update(zip(new, fold_errors(countries(), list(new.values()), folds).tolist()))
+            space.save_progress(JOURNAL, known)
+        return np.array([known[key] for key in keys])
+
+    return rate
+
+
 def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     """A row per trial, with the best error up to it."""
     rows = [
@@ -84,11 +104,10 @@ def adaptive_parameter_search(
     """Tune the country regressors by Parzen-estimator proposals, pruning poor trials after their early folds.
 
     Also saves the best parameters, how much each parameter mattered, and what a random search
-    reaches with as many fits.
+    reaches with as many fits. In the same output folder, a stopped or extended search repeats no fit.
     """
     space = Workspace(spark, data_dir, output_dir)
-    countries = materialize(pack_series(eligible_rows(load_daily(space)), [*TERMS, CHANGE]))
-    study = Study(SEARCH_SPACE, partial(fold_errors, countries), FOLDS)
+    study = Study(SEARCH_SPACE, journalled_rating(space), FOLDS)
     tried = study.adaptive_search(trials, round_size)
     searches = {"adaptive": tried, "random": study.random_search(fold_fits(tried) // FOLDS)}
 

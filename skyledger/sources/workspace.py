@@ -4,6 +4,7 @@ import hashlib
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +53,16 @@ class Workspace:
         version = self._current(self.outputs, name) if self.output_dir else None
         return version.table() if version and settings.items() <= version.notes.items() else None
 
+    def save_progress(self, name: str, content: Any) -> None:
+        """Leave a document for a later run with the same ``output_dir`` and inputs to go on from."""
+        if self.output_dir:
+            with self.outputs.publish(name, made_from=self.provenance()) as version:
+                version.write_document(name, content)
+
+    def saved_progress(self, name: str) -> Any:
+        version = self._current(self.outputs, name) if self.output_dir else None
+        return version and version.document(name)
+
     def publish_model(self, name: str) -> AbstractContextManager[Version]:
         return self.models.publish(name, made_from=self.provenance())
 

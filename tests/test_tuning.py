@@ -9,6 +9,7 @@ from skyledger.models.search import LogRange, Steps, Study
 from skyledger.models.series import RidgeSettings
 from skyledger.plans.series.daily import load_daily
 from skyledger.plans.series.single import eligible_rows
+from skyledger.plans.training import tuning
 from skyledger.plans.training.per_country import hyperparameter_search, walk_forward
 from skyledger.plans.training.tuning import adaptive_parameter_search, fold_fits
 from skyledger.sources.store import Store
@@ -93,6 +94,27 @@ def test_the_best_setting_is_saved_and_holds_its_own_against_random_search(spark
     assert sum(dict(store.table("parameter_importances").collect()).values()) == pytest.approx(1)
 
 
+def test_a_stopped_search_repeats_no_fit_until_its_inputs_change(spark, data_dir, trials, tmp_path, monkeypatch):
+    passes, fold_errors, stops_after = [], tuning.fold_errors, 3
+
+    def counted(countries, settings, folds):
+        if len(passes) == stops_after:
+            raise RuntimeError("stopped")
+        passes.append([(str(setting), *folds) for setting in settings])
+        return fold_errors(countries, settings, folds)
+
+    monkeypatch.setattr(tuning, "fold_errors", counted)
+    with pytest.raises(RuntimeError, match="stopped"):
+        adaptive_parameter_search(spark, data_dir, tmp_path, trials=30)
+    stops_after = None
+    assert adaptive_parameter_search(spark, data_dir, tmp_path).orderBy("trial").collect() == trials
+    fitted = [fit for fits in passes for fit in fits]
+    assert len(fitted) == len(set(fitted))
+
+    no_readings = write_made_up(spark, tmp_path / "other", observations=[], country_fixes=[])
+    assert adaptive_parameter_search(spark, no_readings, tmp_path, trials=1).first().cv_mae is None
+
+
 def test_without_an_eligible_country_no_trial_has_an_error(spark, tmp_path):
     data_dir = write_made_up(spark, tmp_path, observations=[], country_fixes=[])
     found = adaptive_parameter_search(spark, data_dir, trials=3, round_size=2).collect()
