@@ -141,6 +141,12 @@ def log_densities(lanes: Lanes, parameters: np.ndarray) -> np.ndarray:
     return -0.5 * lanes.observed * (np.log(math.tau * variances) + (lanes.values - means) ** 2 / variances)
 
 
+def standardised_errors(lanes: Lanes, parameters: np.ndarray) -> np.ndarray:
+    """Each row's one-step error in units of its deviation. The true model makes these independent, gaps or not."""
+    means, variances = kalman_filter(lanes, parameters[:5])
+    return (lanes.values - means) / np.sqrt(variances * parameters[5])
+
+
 def standard_errors(lanes: Lanes, parameters: np.ndarray) -> Iterator[np.ndarray | None]:
     """Per lane, from the outer products of the rows' gradients; None where these are numerically singular."""
     size = len(parameters)

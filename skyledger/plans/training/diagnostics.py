@@ -10,21 +10,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skyledger.functions.columns import EPSILON
+from skyledger.functions.columns import EPSILON, ordered_list
 from skyledger.functions.normal import normal_probability
 from skyledger.functions.unit_root import critical_values, unit_root_p_value
 from skyledger.models.changepoints import Line, best_cuts, segment_penalty
-from skyledger.models.kalman import PARAMETERS, fit_exact_armas
+from skyledger.models.kalman import PARAMETERS, Lanes, fit_exact_armas, standardised_errors
 from skyledger.models.series import pack_series, per_series, unpack_series
+from skyledger.operators.residuals import noise_tests
 from skyledger.plans.series.daily import load_daily
 from skyledger.plans.series.single import eligible_rows
 from skyledger.plans.training.per_country import unit_root_tests
 from skyledger.sources.schemas import TEMPERATURE
+from skyledger.sources.scratch import materialize
 from skyledger.sources.workspace import Workspace
 
 SHORTEST_SEGMENT = 14
 FEWEST_DAYS_TO_CUT = 30
 SIGNIFICANCE = 0.05
+COVERAGE = 0.95
 
 _COUNTRIES_AT_ONCE = 128
 _ARMA_SCHEMA = (
@@ -66,6 +69,32 @@ def coefficient_table(fits: DataFrame) -> DataFrame:
     return tested.withColumn("p_value", 2 * normal_probability(-F.abs("z")))
 
 
+def arma_residuals(rows: DataFrame, fits: DataFrame) -> DataFrame:
+    """The standardised one-step error, ``residual``, of each train day of the countries that have a fit."""
+
+    def filter_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _COUNTRIES_AT_ONCE):
+                series = unpack_series(some := batch.slice(start, _COUNTRIES_AT_ONCE))
+                errors = standardised_errors(lanes := Lanes.of(series), np.transpose(some["params"].to_pylist()))
+                countries = some["country"].take(lanes.observed.T.nonzero()[0])
+                dates = pa.array(np.concatenate(series)[:, 0].astype(np.int32), pa.date32())
+                yield pa.record_batch({"country": countries, "obs_date": dates, "residual": errors.T[lanes.observed.T]})
+
+    train = pack_series(rows.where("split = 'train'"), ["unix_date(obs_date)", TEMPERATURE, "1"])
+    fitted = train.join(fits.where("params IS NOT NULL").select("country", "params"), "country")
+    return fitted.mapInArrow(filter_series, "country string, obs_date date, residual double")
+
+
+def interval_coverage(rows: DataFrame, fits: DataFrame) -> DataFrame:
+    """Per fit, the percentage of the test temperatures that lie inside their forecast intervals."""
+    test = rows.where("split = 'test'")
+    actuals = test.groupBy("country").agg(ordered_list(TEMPERATURE, "obs_date").alias("actuals"))
+    inside = "size(filter(actuals, (actual, day) -> lower[day] <= actual AND actual <= upper[day]))"
+    covered = f"IF(params IS NULL, NULL, try_divide(100 * {inside}, test_size)) AS covered_pct"
+    return fits.join(actuals, "country", "left").selectExpr("country", "train_size", "test_size", covered)
+
+
 def trend_segments(daily: DataFrame, shortest: int = SHORTEST_SEGMENT) -> DataFrame:
     """Per country the straight segments, of at least ``shortest`` days, that explain its temperatures best.
 
@@ -98,18 +127,32 @@ def with_significance(tests: DataFrame, level: float = SIGNIFICANCE) -> DataFram
 
 
 def arma_likelihood_intervals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, coverage: float = 0.95
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, coverage: float = COVERAGE
 ) -> DataFrame:
     """Fit and save every country's ARMA(2,2) model by exact likelihood, with standard errors and forecast intervals.
 
     ``params`` and ``std_errors`` are in the order mu, ar1, ar2, ma1, ma2, sigma2.
     """
     space = Workspace(spark, data_dir, output_dir)
-    fits = space.save("exact_arma_models", exact_armas(eligible_rows(load_daily(space)), coverage))
+    fits = space.save("exact_arma_models", exact_armas(eligible_rows(load_daily(space)), coverage), coverage=coverage)
     space.save("exact_arma_coefficients", coefficient_table(fits))
     return fits
 
 
+def arma_residual_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, lags: int = 10, coverage: float = COVERAGE
+) -> DataFrame:
+    """Say how far each country's ARMA intervals can be trusted: tests of its residuals, and how often they held.
+
+    Saved fits are reused while they are up to date. A country without a fit is listed with nulls.
+    """
+    space = Workspace(spark, data_dir, output_dir)
+    rows = materialize(eligible_rows(load_daily(space)).select("country", "obs_date", TEMPERATURE, "split"))
+    fits = space.saved("exact_arma_models", coverage=coverage) or materialize(exact_armas(rows, coverage))
+    tests = noise_tests(arma_residuals(rows, fits), lags, fitted_terms=4)
+    return space.save("arma_residual_checks", interval_coverage(rows, fits).join(tests, "country", "left"))
+
+
 def temperature_changepoints(spark: SparkSession, data_dir: str, *, shortest: int = SHORTEST_SEGMENT) -> DataFrame:
     """Find the few dates at which each country's temperature trend changes, and the slopes between them."""
     return trend_segments(load_daily(Workspace(spark, data_dir)), shortest)

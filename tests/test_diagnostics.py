@@ -121,6 +121,20 @@ def test_the_saved_summary_tests_every_coefficient(results, store):
     np.testing.assert_allclose(summary.p_value, (abs(summary.estimate / summary.std_error) / 2**0.5).map(math.erfc))
 
 
+def test_residual_checks_rest_on_the_whitened_train_days(large_spark, awkward_dir, store, fits):
+    checked = diagnostics.arma_residual_checks(large_spark, awkward_dir, store.root)
+    checks = {row.country: row for row in checked.collect()}
+    actuals = expected_frame("series_features", awkward_dir).query("split == 'test'").sort_values("obs_date")
+    assert len(checks) == len(fits)
+    for fit, days, values in fits:
+        white = np.linalg.solve(np.linalg.cholesky(covariance(days[: len(values)], fit.params)), values - fit.params[0])
+        found, z = checks[fit.country], (white - white.mean()) / white.std()
+        assert found.autocorrelations == pytest.approx([z[k:] @ z[:-k] / len(z) for k in range(1, 11)], abs=1e-5)
+        assert found.skewness == pytest.approx(np.mean(z**3), abs=1e-5) and 0 <= found.ljung_box_p <= 1
+        tested = actuals.temperature_celsius[actuals.country == fit.country]
+        assert found.covered_pct == pytest.approx(100 * tested.between(fit.lower, fit.upper).mean())
+
+
 def test_degenerate_series_give_nulls_or_a_fit_and_stop_no_other(spark):
     # Made-up countries; the last one has a first day that lies two thousand years back.
     shapes = {
