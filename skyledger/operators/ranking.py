@@ -40,7 +40,7 @@ def with_offsets(
     size = weight or "1"
     sums = {"total": size, **(group_sums or {})}
     so_far = Window.partitionBy("_group", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sliced = sorted_slices(df, [*by, *order]).withColumn("_group", F.struct(*by) if by else F.isnull("_slice"))
+    sliced = sorted_slices(df, [*by, *order]).withColumn("_group", _group_key(by))
     starts = (
         sliced.groupBy("_group", "_slice")
         .agg(*[F.expr(f"sum({value}) AS _{name}") for name, value in sums.items()])
@@ -60,13 +60,28 @@ def with_offsets(
 
 
 def number_rows(df: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """A distributed ``row_number``: add ``name``, a bigint that counts from 1 within each group."""
-    return with_offsets(df, order, by).selectExpr(*df.columns, f"preceding + 1 AS {name}")
+    """A distributed ``row_number``: add ``name``, a bigint that counts from 1 within each group.
+
+    Each task numbers its slice as it sorts it, and all that is left is a shift per slice and group.
+    Without groups there are no more shifts than shuffle partitions, and the rows are shuffled just once.
+    """
+    ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(ordered.withColumns(places)).withColumn("_group", _group_key(by))
+    runs = placed.groupBy("_group", "_slice").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+    shifts = runs.selectExpr("*", "sum(_rows) OVER (PARTITION BY _group ORDER BY _slice) - _last AS _shift")
+    shifted = placed.join(shifts if by else F.broadcast(shifts), ["_group", "_slice"], "left")
+    return shifted.selectExpr(*df.columns, f"_place + _shift AS {name}")
+
+
+def _group_key(by: Sequence[str]) -> Column:
+    """Never null, so that groups with null values join too, and never a literal, which a join would drop."""
+    return F.struct(*by) if by else F.isnull("_slice")
 
 
 def label_codes(df: DataFrame, label: str, code: str) -> DataFrame:
     """The distinct values of ``label``, numbered from 0 in code-point order."""
-    return with_offsets(df.select(label).distinct(), [label]).selectExpr(label, f"int(preceding) AS {code}")
+    return number_rows(df.select(label).distinct(), [label], code).selectExpr(label, f"int({code} - 1) AS {code}")
 
 
 def top_ranked(df: DataFrame, order: Order, k: int, name: str) -> DataFrame:

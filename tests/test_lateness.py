@@ -20,8 +20,8 @@ def readings_dir(spark, tmp_path_factory):
     first = [("A", 1, 10.0), ("A", 2, None), ("A", 25, 1.0), ("B", 48, 2.0)]
     second = [("a", 3, 20.0), ("B", 4, 5.0), ("A", 26, 3.0), ("A", 80, 0.0)]
     rows = [
-        {"country": country, "last_updated": datetime(2025, 1, 1) + timedelta(hours=hours), "temperature_celsius": value}
-        for country, hours, value in first + second
+        {"country": name, "last_updated": datetime(2025, 1, 1) + timedelta(hours=hours), "temperature_celsius": value}
+        for name, hours, value in first + second
     ]
     fixes = [{"raw_name": "a", "country": "A"}]
     return write_made_up(spark, tmp_path_factory.mktemp("late"), observations=rows, country_fixes=fixes)

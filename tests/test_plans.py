@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger import cli
 from skyledger.catalog import find_jobs
 from skyledger.operators import joins
+from skyledger.operators.ranking import number_rows
 from skyledger.plans.preparation.cleaning import fix_countries, tidy
 from skyledger.plans.series.daily import load_daily
 from skyledger.plans.serving import backtests
@@ -62,6 +63,13 @@ def test_days_are_reduced_before_their_names_are_repaired(large_spark, small_dir
     assert "partial_sum" in last_exchange and "last_updated" in last_exchange
 
 
+def test_numbered_rows_are_not_shuffled_again_once_they_are_sorted(large_spark):
+    numbered = number_rows(large_spark.range(5_000).selectExpr("id * 7 % 5000 AS key"), [F.desc("key")], "place")
+    rows_side = explained(numbered).partition("FileScan")[0]
+    assert "BroadcastHashJoin" in rows_side and "Exchange" not in rows_side
+    assert numbered.where("place = 5000 - key").count() == 5_000
+
+
 def made_up_fixes(spark, count):
     return spark.range(count).selectExpr("concat('typo ', id) AS raw_name", "'Fixed' AS country")
 
