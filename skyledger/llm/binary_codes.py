@@ -45,10 +45,14 @@ def _orthonormal(matrix: np.ndarray) -> np.ndarray:
 
 
 class Codes(NamedTuple):
-    """Some codes, one per column: packed into 64-bit ``words``, and cut into ``substrings``."""
+    """Queries, one per column: packed into 64-bit ``words``, and cut into ``substrings``.
+
+    Probing ticks off in ``unmet`` each pair of a query and a row that it meets.
+    """
 
     words: np.ndarray
     substrings: np.ndarray
+    unmet: np.ndarray
 
 
 class SubstringTables:
@@ -62,16 +66,20 @@ class SubstringTables:
     def __init__(self, bits: np.ndarray):
         width = max(len(bits).bit_length() - 1, _SHORTEST_SUBSTRING)
         self._places = np.array_split(np.arange(bits.shape[1]), math.ceil(bits.shape[1] / width))
-        self._codes = self.codes(bits)
-        self._rows = np.argsort(self._codes.substrings, axis=1)
+        self._words, substrings = self._split(bits)
+        self._rows = np.argsort(substrings, axis=1)
         self._ones = [np.bitwise_count(np.arange(2 ** len(places))) for places in self._places]
-        tables = zip(self._codes.substrings, self._ones)
+        tables = zip(substrings, self._ones)
         self._first = [offsets_of(np.bincount(values, minlength=len(ones))) for values, ones in tables]
 
     def codes(self, bits: np.ndarray) -> Codes:
+        """These queries before their first probe; it takes a byte for each pair of a query and a row."""
+        return Codes(*self._split(bits), np.ones(len(bits) * self._rows.shape[1], bool))
+
+    def _split(self, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         words = np.packbits(np.pad(bits, [(0, 0), (0, -bits.shape[1] % 64)]), axis=1).view(np.uint64)
         substrings = [bits[:, places] @ 2 ** np.arange(len(places), dtype=np.int32) for places in self._places]
-        return Codes(np.ascontiguousarray(words.T), np.stack(substrings))
+        return np.ascontiguousarray(words.T), np.stack(substrings)
 
     def probe(self, queries: Codes, radii: np.ndarray, step: int, beyond: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a query and a row within the query's radius that this step meets and no earlier one did.
@@ -86,12 +94,13 @@ class SubstringTables:
         sizes = self._first[table].take(buckets + 1) - starts
         query = np.repeat(asking, sizes.sum(axis=1))
         row = self._rows[table].take(ranges(starts.ravel(), sizes.ravel()))
+        pairs = query * self._rows.shape[1] + row
+        new = np.flatnonzero(queries.unmet.take(pairs))
+        queries.unmet[pairs.take(new)] = False
+        query, row = query.take(new), row.take(new)
 
         distances = np.zeros(len(row), np.int32)
-        for own, other in zip(queries.words, self._codes.words):
+        for own, other in zip(queries.words, self._words):
             distances += np.bitwise_count(own.take(query) ^ other.take(row))
         within = np.flatnonzero((distances <= radii.take(query)) & (distances > beyond))
-        query, row = query[within], row[within]
-        differing = np.bitwise_count(queries.substrings[:, query] ^ self._codes.substrings[:, row])
-        is_new = differing.argmin(axis=0) == table
-        return query[is_new], row[is_new]
+        return query.take(within), row.take(within)

@@ -39,7 +39,7 @@ SAMPLE_ROWS = 5_000
 
 _ROWS_PER_SHARD_SQUARED = 256
 _PAIRS_AT_ONCE = 2**21
-_COMPONENTS_AT_ONCE = 2**17
+_COMPONENTS_AT_ONCE = 2**15
 _QUERY = ["vec_id", "vector_hash"]
 _FOUND_SCHEMA = "query_id bigint, vector_hash bigint, vec_id bigint, score double"
 _ROTATION_SCHEMA = "center array<double>, axes array<double>"
@@ -306,7 +306,9 @@ class _Shard:
         squares, at_once = np.empty(len(row)), 1 + _COMPONENTS_AT_ONCE // vectors.shape[1]
         for start in range(0, len(row), at_once):
             some = slice(start, start + at_once)
-            squares[some] = np.square(vectors[query[some]] - self._vectors[row[some]]).sum(axis=1)
+            offsets = vectors.take(query[some], axis=0)
+            offsets -= self._vectors.take(row[some], axis=0)
+            squares[some] = np.einsum("ij,ij->i", offsets, offsets)
         return np.sqrt(squares)
 
 

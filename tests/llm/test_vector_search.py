@@ -39,7 +39,8 @@ def test_probing_meets_every_code_within_the_radius_exactly_once(rows, bits):
     chance = np.random.default_rng(rows)
     codes, queries = chance.random((rows, bits)) < 0.3, chance.random((bits + 1, bits)) < 0.3
     tables, radii = SubstringTables(codes), np.arange(bits + 1)
-    met = [pair for step in radii for pair in zip(*tables.probe(tables.codes(queries), radii, step))]
+    asking = tables.codes(queries)
+    met = [pair for step in radii for pair in zip(*tables.probe(asking, radii, step))]
     assert sorted(met) == list(zip(*np.nonzero((queries[:, None] != codes).sum(axis=2) <= radii[:, None])))
 
 
