@@ -50,10 +50,15 @@ def ordered_split(df: DataFrame, key: Sequence[str], shares: Mapping[str, int])
     return _label_by_position(df, key, positional_split("preceding", "total", shares), "split")
 
 
+def dates_at(df: DataFrame, date: str, percents: Sequence[int]) -> list:
+    """The first date after each of these percentages of the distinct dates; None without dates."""
+    dates = df.select(date).distinct().agg(F.sort_array(F.collect_list(date)).alias("dates"))
+    return list(dates.selectExpr(*[f"get(dates, int(size(dates) * {share}L div 100))" for share in percents]).first())
+
+
 def date_split(df: DataFrame, date: str, train_percent: int = 80) -> DataFrame:
     """Add ``split``: 'train' on the earliest ``train_percent`` of the distinct dates, else 'test'."""
-    dates = df.select(date).distinct().agg(F.sort_array(F.collect_list(date)).alias("dates"))
-    cut = dates.selectExpr(f"get(dates, int(size(dates) * {train_percent}L div 100))").first()[0]
+    (cut,) = dates_at(df, date, [train_percent])
     return df.withColumn("split", F.when(F.col(date) < F.lit(cut), "train").otherwise("test"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import metrics
 from skyledger.models.series import RidgeSettings
-from skyledger.models.trees import Examples, TreeModel, boosted_trees
+from skyledger.models.trees import Examples, TreeModel, boosted_trees, steady
 from skyledger.operators.timeseries import DAY_KEY, in_date_order
 from skyledger.plans.series.daily import load_daily
 from skyledger.plans.series.single import SHORT_HISTORY, eligible_rows
@@ -44,11 +44,6 @@ def country_levels(rows: DataFrame) -> DataFrame:
     return rows.where("split = 'train'").groupBy("country").agg(F.avg(TEMPERATURE).alias("country_level"))
 
 
-def _steady(value: str) -> str:
-    """Finite, and without the last bits, which vary with the order of adding and could move it across a split."""
-    return f"IF(abs({value}) < 1e100, rint(({value}) * 1e6) / 1e6, 0)"
-
-
 @dataclass(frozen=True)
 class PooledModel:
     """Boosted trees on the ``FEATURES``, and the ``levels`` of the countries that they were fitted on.
@@ -64,13 +59,13 @@ class PooledModel:
     def fit(cls, estimator: GBTRegressor, encoded: DataFrame) -> "PooledModel":
         """Fit on the train days of rows ``with_country_level``."""
         train = encoded.where("split = 'train'")
-        labelled = train.withColumns({"row_id": F.xxhash64(*DAY_KEY), "change": F.expr(_steady(CHANGE))})
-        inputs = [_steady(term) for term in ("country_level", "country_level - temp_lag_1", *TERMS)]
+        labelled = train.withColumns({"row_id": F.xxhash64(*DAY_KEY), "change": F.expr(steady(CHANGE))})
+        inputs = [steady(term) for term in ("country_level", "country_level - temp_lag_1", *TERMS)]
         return cls(TreeModel.fit(estimator, Examples.lay_out(labelled, inputs, "change")), country_levels(encoded))
 
     def estimate(self, encoded: DataFrame) -> DataFrame:
         """Add ``predicted`` to rows that have all the ``FEATURES``."""
-        return self.trees.predict(encoded).withColumn("predicted", F.expr(f"predicted + {_steady('temp_lag_1')}"))
+        return self.trees.predict(encoded).withColumn("predicted", F.expr(f"predicted + {steady('temp_lag_1')}"))
 
     def predict(self, days: DataFrame) -> DataFrame:
         """Add ``country_level`` and ``predicted`` to days after the train days; a new country is welcome."""
