@@ -1,5 +1,7 @@
 """Bring landed feed files and archive responses into the stored tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from skyledger.operators.joins import lookup
 from skyledger.operators.timeseries import DAY_KEY
 from skyledger.plans.series.daily import DAILY_COLUMNS, DAILY_INPUTS, add_days, mergeable_days
 from skyledger.sources.archive import archive_days
+from skyledger.sources.conforming import ConformedFiles
 from skyledger.sources.feed import damaged_lines, land_lines, parse_readings, read_lines, read_numbered_lines
 from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.layouts import FITTING_PERCENT, CsvFiles, merged_schema
@@ -77,14 +80,24 @@ def refresh_daily_table(space: Workspace) -> tuple[KeyedTable, DataFrame]:
     return table, refresh_days(table, space.source("feed_lines"), fixes)
 
 
-def import_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv: str) -> DataFrame:
+def import_observations(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    csv: str,
+    renames: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Start a data folder: make its ``observations`` table from a CSV file, or a folder of them.
 
-    An existing table is never overwritten, and damaged lines are set aside.
+    Each file is read by its own header, and ``renames`` maps names in it to source columns. An existing
+    table is never overwritten, and damaged lines are set aside.
     """
-    space, lines = Workspace(spark, data_dir, output_dir), read_numbered_lines(spark, csv).drop("file_name")
-    parse_readings(lines).withColumnRenamed("line_id", "row_id").write.parquet(table_path(data_dir, "observations"))
-    space.outputs.write_table("quarantined_lines", damaged_lines(lines))
+    space, files = Workspace(spark, data_dir, output_dir), ConformedFiles.of(read_numbered_lines(spark, csv), renames)
+    readings = files.readings().selectExpr("line_id AS row_id", *SOURCE_COLUMNS)
+    readings.write.parquet(table_path(data_dir, "observations"))
+    space.outputs.write_table("file_layouts", files.layouts())
+    space.outputs.write_table("quarantined_lines", files.damaged())
     return space.source("observations")
 
 
@@ -127,6 +140,28 @@ def infer_feed_schema(
     return column_types
 
 
+def conform_feed_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    landing_dir: str | None = None,
+    renames: Mapping[str, str] | None = None,
+    fill_gaps: bool = True,
+) -> DataFrame:
+    """Load CSV files of any layout as readings, and fill missing measures from their twins in the other unit.
+
+    The files are those in ``landing_dir``, or else those of the ``feed_lines`` table. ``renames`` maps a
+    sender's own names to source columns. How each file was read is saved, and damaged lines are set aside.
+    """
+    space = Workspace(spark, data_dir, output_dir)
+    lines = read_numbered_lines(spark, landing_dir) if landing_dir else space.source("feed_lines")
+    files = ConformedFiles.of(lines, renames)
+    space.outputs.write_table("file_layouts", files.layouts())
+    space.outputs.write_table("conformed_feed_quarantine", files.damaged())
+    return space.outputs.write_table("conformed_feed", files.readings(fill_gaps))
+
+
 def upsert_feed_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new and corrected readings into the stored table, one version per place and time."""
     space = Workspace(spark, data_dir, output_dir)

@@ -42,7 +42,7 @@ class CsvFiles:
         """A file's header is its first line that is not empty. One with broken quoting has no names."""
         lines = lines.where("raw_line != ''")
         first = lines.groupBy("file_name").agg(F.min_by("raw_line", "line_id").alias("header"))
-        return cls(lines, materialize(first.withColumn("names", F.expr(_fields_or_null("header")))))
+        return cls(lines, materialize(first.withColumn("names", F.expr(fields_or_null_sql("header")))))
 
     def records(self) -> DataFrame:
         """``line_id``, ``file_name`` and ``fields`` of the lines that fit their header and are no copy of it."""
@@ -98,10 +98,10 @@ class CsvFiles:
         widths = self.headers.selectExpr("file_name", "header", "array_size(names) AS width")
         lines = lookup(self.lines, widths, ["file_name"], "line_id").where("raw_line != header OR width IS NULL")
         # Behind a generator, the splitting is not copied into each filter on its result.
-        return lines.selectExpr("*", f"explode(array({_fields_or_null('raw_line')})) AS fields")
+        return lines.selectExpr("*", f"explode(array({fields_or_null_sql('raw_line')})) AS fields")
 
 
-def _fields_or_null(line: str) -> str:
+def fields_or_null_sql(line: str) -> str:
     return f"IF({is_well_quoted_sql(line)}, {fields_sql(line)}, NULL)"
 
 
