@@ -8,12 +8,15 @@ digits and never leaves the stationary region.
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import product
 from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
 
 PARAMETERS = ["mu", "ar1", "ar2", "ma1", "ma2", "sigma2"]
+# The pairs of an AR and an MA order that ARMA(2,2) contains, each after those that it contains itself.
+ORDERS = list(product(range(3), repeat=2))
 
 _COMPLEX_STEP = 1e-20
 _LARGEST_CORRELATION = 1 - 1e-4
@@ -85,7 +88,26 @@ def fit_models(lanes: Lanes) -> np.ndarray:
     """The stationary and invertible model of each lane: first the best AR(2), and from there all five numbers."""
     start = np.zeros((5, lanes.values.shape[1]))
     start[0], start[1] = lanes.values.sum(axis=0) / lanes.observed.sum(axis=0), 1
-    return _models(_climb(lanes, _climb(lanes, start, free=3), free=5))
+    autoregression, _ = _climb(lanes, start, _free(2, 0))
+    return _models(_climb(lanes, autoregression, _free(2, 2))[0])
+
+
+def fit_orders(lanes: Lanes) -> dict[tuple[int, int], np.ndarray]:
+    """Each lane's model of each of the ``ORDERS``, with zeros for the terms that it lacks.
+
+    A fit starts from the better of those with one term less, so a further term never lowers the likelihood.
+    """
+    start = np.zeros((5, lanes.values.shape[1]))
+    start[0] = lanes.values.sum(axis=0) / lanes.observed.sum(axis=0)
+    reached = {(0, 0): _climb(lanes, start, _free(0, 0))}
+    for ar, ma in ORDERS[1:]:
+        points, heights = zip(*(reached[smaller] for smaller in [(ar - 1, ma), (ar, ma - 1)] if smaller in reached))
+        reached[ar, ma] = _climb(lanes, np.choose(np.argmax(heights, axis=0), points), _free(ar, ma))
+    return {order: _models(points) for order, (points, _) in reached.items()}
+
+
+def _free(ar: int, ma: int) -> list[int]:
+    return [*range(1 + ar), *range(3, 3 + ma)]
 
 
 def _models(points: np.ndarray) -> np.ndarray:
@@ -94,21 +116,21 @@ def _models(points: np.ndarray) -> np.ndarray:
     return np.array([points[0], ar1 * (1 - ar2), ar2, ma1 * (1 + ma2), ma2])
 
 
-def _nudged(lanes: Lanes, points: np.ndarray, free: int) -> tuple[Lanes, np.ndarray]:
-    """Each lane ``free`` times in a row, with an imaginary step in one coordinate after the other."""
-    copies = np.arange(points.shape[1]).repeat(free)
-    steps = np.tile(np.eye(len(points), free), points.shape[1])
+def _nudged(lanes: Lanes, points: np.ndarray, free: Sequence[int]) -> tuple[Lanes, np.ndarray]:
+    """Each lane once per ``free`` coordinate, with an imaginary step in that coordinate."""
+    copies = np.arange(points.shape[1]).repeat(len(free))
+    steps = np.tile(np.eye(len(points))[:, free], points.shape[1])
     return lanes.take(copies), points[:, copies] + 1j * _COMPLEX_STEP * steps
 
 
-def _climb(lanes: Lanes, start: np.ndarray, free: int) -> np.ndarray:
-    """Levenberg-Marquardt steps in the first ``free`` coordinates. Each lane has its own damping and its own end."""
-    points, active = start.copy(), np.arange(start.shape[1])
+def _climb(lanes: Lanes, start: np.ndarray, free: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The points and heights that Levenberg-Marquardt steps in the ``free`` coordinates reach, each lane on its own."""
+    points, active, diagonal = start.copy(), np.arange(start.shape[1]), np.eye(len(free))
     (heights, slopes, curvatures), damping = _surface(lanes, points, free), np.full(len(active), 1e-2)
     for _ in range(_MOST_STEPS):
-        damped = curvatures[active] * (1 + np.eye(free) * damping[active, None, None]) + 1e-9 * np.eye(free)
+        damped = curvatures[active] * (1 + diagonal * damping[active, None, None]) + 1e-9 * diagonal
         steps, trials = np.linalg.solve(damped, slopes[active])[:, :, 0].T, points[:, active]
-        trials[:free] += steps / np.maximum(abs(steps[1:]).max(axis=0), 1)
+        trials[free] += steps / abs(steps[1:]).max(axis=0, initial=1)
         reached = _surface(lanes.take(active), trials, free)
         gains = reached[0] - heights[active]
         points[:, active[gains > 0]] = trials[:, gains > 0]
@@ -117,18 +139,19 @@ def _climb(lanes: Lanes, start: np.ndarray, free: int) -> np.ndarray:
         damping[active] *= np.where(gains > 0, 1 / 5, 10)
         if not len(active := active[~(abs(gains) < _LEAST_GAIN)]):
             break
-    return points
+    return points, heights
 
 
-def _surface(lanes: Lanes, points: np.ndarray, free: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _surface(lanes: Lanes, points: np.ndarray, free: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per lane the log likelihood at the best ``sigma2``, up to a constant, with its slope and curvature.
 
     With each error weighted by the geometric mean of the variances, that likelihood is one sum of squares.
     """
     counts, (lanes, nudged) = lanes.observed.sum(axis=0), _nudged(lanes, points, free)
     means, variances = kalman_filter(lanes, _models(nudged))
-    typical = np.exp((lanes.observed * np.log(variances)).sum(axis=0) / counts.repeat(free))
-    errors = (lanes.observed * (lanes.values - means) * np.sqrt(typical / variances)).T.reshape(len(counts), free, -1)
+    typical = np.exp((lanes.observed * np.log(variances)).sum(axis=0) / counts.repeat(len(free)))
+    errors = (lanes.observed * (lanes.values - means) * np.sqrt(typical / variances)).T
+    errors = errors.reshape(len(counts), len(free), -1)
     residuals, changes = errors.real[:, :1], errors.imag / _COMPLEX_STEP
     sigma2 = residuals @ residuals.mT / counts[:, None, None]
     return -counts / 2 * np.log(sigma2.ravel()), -changes @ residuals.mT / sigma2, changes @ changes.mT / sigma2
@@ -150,7 +173,7 @@ def standardised_errors(lanes: Lanes, parameters: np.ndarray) -> np.ndarray:
 def standard_errors(lanes: Lanes, parameters: np.ndarray) -> Iterator[np.ndarray | None]:
     """Per lane, from the outer products of the rows' gradients; None where these are numerically singular."""
     size = len(parameters)
-    gradients = log_densities(*_nudged(lanes, parameters, size)).imag / _COMPLEX_STEP
+    gradients = log_densities(*_nudged(lanes, parameters, range(size))).imag / _COMPLEX_STEP
     for scores in gradients.T.reshape(-1, size, len(gradients)):
         lengths = np.maximum(np.linalg.norm(scores, axis=1), np.finfo(float).tiny)
         information = (scores / lengths[:, None]) @ (scores / lengths[:, None]).T
@@ -158,13 +181,18 @@ def standard_errors(lanes: Lanes, parameters: np.ndarray) -> Iterator[np.ndarray
         yield np.sqrt(np.linalg.inv(information).diagonal()) / lengths if is_regular else None
 
 
+def with_noise(lanes: Lanes, models: np.ndarray) -> np.ndarray:
+    """All six ``PARAMETERS``: the models with their most likely ``sigma2``."""
+    means, variances = kalman_filter(lanes, models)
+    sigma2 = (lanes.observed * (lanes.values - means) ** 2 / variances).sum(axis=0) / lanes.observed.sum(axis=0)
+    return np.vstack([models, sigma2])
+
+
 def fit_exact_armas(series: Sequence[np.ndarray], coverage: float) -> list[dict]:
     """For each series that ``Lanes.of`` takes: its fit, and means and central intervals for its unobserved rows."""
     train = Lanes.of([rows[rows[:, 2] == 1] for rows in series])
-    models = fit_models(train)
-    means, variances = kalman_filter(train, models)
-    sigma2 = (train.observed * (train.values - means) ** 2 / variances).sum(axis=0) / train.observed.sum(axis=0)
-    parameters = np.vstack([models, sigma2])
+    parameters = with_noise(train, fit_models(train))
+    models, sigma2 = parameters[:5], parameters[5]
     likelihoods = log_densities(train, parameters).sum(axis=0)
 
     means, variances = kalman_filter(Lanes.of(series), models)

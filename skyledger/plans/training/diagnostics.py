@@ -28,8 +28,8 @@ SHORTEST_SEGMENT = 14
 FEWEST_DAYS_TO_CUT = 30
 SIGNIFICANCE = 0.05
 COVERAGE = 0.95
+COUNTRIES_AT_ONCE = 128
 
-_COUNTRIES_AT_ONCE = 128
 _ARMA_SCHEMA = (
     "country string, train_size bigint, test_size bigint, params array<double>, std_errors array<double>, "
     "log_likelihood double, aic double, forecast array<double>, lower array<double>, upper array<double>"
@@ -47,7 +47,7 @@ def exact_armas(rows: DataFrame, coverage: float) -> DataFrame:
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         countries = (pair for batch in batches for pair in zip(batch["country"].to_pylist(), unpack_series(batch)))
-        for some in batched(countries, _COUNTRIES_AT_ONCE):
+        for some in batched(countries, COUNTRIES_AT_ONCE):
             records, varying = {}, {}
             for country, days in some:
                 train = days[days[:, 2] == 1, 1]
@@ -74,8 +74,8 @@ def arma_residuals(rows: DataFrame, fits: DataFrame) -> DataFrame:
 
     def filter_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _COUNTRIES_AT_ONCE):
-                series = unpack_series(some := batch.slice(start, _COUNTRIES_AT_ONCE))
+            for start in range(0, len(batch), COUNTRIES_AT_ONCE):
+                series = unpack_series(some := batch.slice(start, COUNTRIES_AT_ONCE))
                 errors = standardised_errors(lanes := Lanes.of(series), np.transpose(some["params"].to_pylist()))
                 countries = some["country"].take(lanes.observed.T.nonzero()[0])
                 dates = pa.array(np.concatenate(series)[:, 0].astype(np.int32), pa.date32())
