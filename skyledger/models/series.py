@@ -191,20 +191,27 @@ def fit_additive(days: np.ndarray, values: np.ndarray) -> dict[str, float | list
     """
     knots = np.linspace(days[0], days[0] + 0.8 * (days[-1] - days[0]), TREND_BENDS)
     terms = {"level": np.ones((len(days), 1)), "bends": np.maximum(days[:, None] - knots, 0) / 365.25}
-    penalties = [0.0, *[len(days) / 2] * TREND_BENDS]
-    for part, (period, harmonics) in SEASONS.items():
-        angles = np.outer(days, math.tau * np.arange(1, harmonics + 1) / period)
-        terms[part] = np.hstack([np.sin(angles), np.cos(angles)])
-        penalties += 2 * [0.3 * harmonic**4 * 365.25 / period for harmonic in range(1, harmonics + 1)]
+    seasons, damping = season_terms(days)
+    terms, penalties = terms | seasons, [0.0, *[len(days) / 2] * TREND_BENDS, *damping]
     design = np.hstack(list(terms.values()))
     solved = np.linalg.solve(design.T @ design + np.diag(penalties), design.T @ values)
     parts = dict(zip(terms, np.split(solved, np.cumsum([part.shape[1] for part in terms.values()]))))
     return {"level": float(parts.pop("level")[0]), "knots": knots.tolist(), **{k: v.tolist() for k, v in parts.items()}}
 
 
-def additive_parts(day: str) -> dict[str, Column]:
+def season_terms(days: np.ndarray) -> tuple[dict[str, np.ndarray], list[float]]:
+    """The harmonics of each of the ``SEASONS`` on these day numbers, and the penalty of each of their columns."""
+    terms, penalties = {}, []
+    for part, (period, harmonics) in SEASONS.items():
+        angles = np.outer(days, math.tau * np.arange(1, harmonics + 1) / period)
+        terms[part] = np.hstack([np.sin(angles), np.cos(angles)])
+        penalties += 2 * [0.3 * harmonic**4 * 365.25 / period for harmonic in range(1, harmonics + 1)]
+    return terms, penalties
+
+
+def additive_parts(day: str, knots: int = TREND_BENDS) -> dict[str, Column]:
     """``trend``, ``weekly`` and ``yearly`` on a day number, from the columns that ``fit_additive`` returns."""
-    bends = [f"bends[{i}] * greatest({day} - knots[{i}], 0) / 365.25D" for i in range(TREND_BENDS)]
+    bends = [f"bends[{i}] * greatest({day} - knots[{i}], 0) / 365.25D" for i in range(knots)]
     parts = {"trend": ["level", *bends]}
     for part, (period, harmonics) in SEASONS.items():
         angles = [f"{day} * {math.tau * harmonic / period}D" for harmonic in range(1, harmonics + 1)]
