@@ -71,12 +71,14 @@ class SearchIndex:
     """Per ``shard`` the ``postings`` of each term, and the intersection lists of some ``pairs`` of terms.
 
     A term is a maximal run of ASCII letters, digits and any characters beyond ASCII, with A to Z in lower case.
+    An index that was built only for some queries has their terms as its ``vocabulary``.
     """
 
     postings: DataFrame
     pairs: DataFrame
     scoring: Scoring
     shards: int
+    vocabulary: DataFrame | None = None
 
     @classmethod
     def build(
@@ -94,21 +96,18 @@ class SearchIndex:
         document, a repeated one each time and one with a null id too. A long text is read a megabyte at
         a time. Other columns are ignored, and an empty table gives an index that finds nothing.
         """
+        vocabulary = only_for and materialize(_terms_of(_parsed(only_for)).select("term").distinct())
+        return cls._of(_postings(docs, vocabulary, 0, shard_bytes), vocabulary, saturation, length_percent)
 
-        def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, shard in enumerate(_shards(batches, shard_bytes), TaskContext.get().partitionId() << 32):
-                yield _invert(shard, number)
+    def add(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> "SearchIndex":
+        """The index with further documents, which ranks as if it had been built from all at once.
 
-        texts = docs.select(*key_columns(), "text").where(F.col("text") != "").select("doc_rank", "text")
-        postings = texts.mapInArrow(index, _LISTS_SCHEMA)
-        if only_for:
-            terms = materialize(_terms_of(_parsed(only_for)).select("term").distinct())
-            postings = lookup(postings, terms, ["term"], "shard", "left_semi")
-        postings = materialize(postings)
-        totals = ["count(*)", "coalesce(sum(holders), 0)", "coalesce(sum(uses), 0)"]
-        shards, *sizes = postings.where(F.col("term") == _EVERYTHING).selectExpr(*totals).first()
-        no_pairs = local_table(docs.sparkSession, [], _PAIRS_SCHEMA)
-        return cls(postings, no_pairs, Scoring(*sizes, saturation, length_percent), shards)
+        They are taken as in ``build`` and get shards of their own, so no earlier text is read again. Lists
+        hold counts and stay valid. Joint maxima rest on the old weights, so call ``with_pairs`` anew.
+        """
+        first_shard = _descriptions(self.postings).selectExpr("coalesce(max(shard) + 1, 0)").first()[0]
+        postings = self.postings.unionByName(_postings(docs, self.vocabulary, first_shard, shard_bytes))
+        return self._of(postings, self.vocabulary, self.scoring.saturation, self.scoring.length_percent)
 
     def with_pairs(self, log: DataFrame, block_terms: int = BLOCK_TERMS) -> "SearchIndex":
         """Precompute intersections and joint maxima for the terms that are next in rarity in a query of the ``log``.
@@ -128,9 +127,12 @@ class SearchIndex:
         and one without a term not at all. The id may be null, and other columns are ignored.
 
         The result is exact. About the square root of the shards are searched first, and a query's
-        k-th score among them is the floor that documents of all other shards must reach.
+        k-th score among them is the floor that documents of all other shards must reach. A term beyond
+        the ``vocabulary`` is an error, since its lists were not kept and scores would lack their share.
         """
         scoring, queries = self.scoring, _in_blocks(queries, block_terms)
+        if self.vocabulary and (beyond := _terms_of(queries).select("term").subtract(self.vocabulary).first()):
+            raise ValueError(f"the index was built only for other queries and cannot score {beyond.term!r}")
         rows = self._lists_for(queries).unionByName(self._pairs_for(queries), allowMissingColumns=True)
         goes_first = F.pmod(F.xxhash64("shard"), F.lit(max(math.isqrt(self.shards), 1))) == 0
 
@@ -149,12 +151,22 @@ class SearchIndex:
     def save(self, version: Version) -> None:
         version.write_table(self.postings, "postings")
         version.write_table(self.pairs, "pairs")
+        if self.vocabulary:
+            version.write_table(self.vocabulary, "vocabulary")
         version.write_document("index", {"scoring": vars(self.scoring), "shards": self.shards})
 
     @classmethod
     def load(cls, version: Version) -> "SearchIndex":
-        index = version.document("index")
-        return cls(version.table("postings"), version.table("pairs"), Scoring(**index["scoring"]), index["shards"])
+        index, lists = version.document("index"), map(version.table, ["postings", "pairs"])
+        vocabulary = version.table("vocabulary") if "vocabulary" in version.schemas else None
+        return cls(*lists, Scoring(**index["scoring"]), index["shards"], vocabulary)
+
+    @classmethod
+    def _of(cls, postings: DataFrame, vocabulary: DataFrame | None, *settings: int) -> "SearchIndex":
+        totals = ["count(*)", "coalesce(sum(holders), 0)", "coalesce(sum(uses), 0)"]
+        shards, *sizes = _descriptions(postings).selectExpr(*totals).first()
+        no_pairs = local_table(postings.sparkSession, [], _PAIRS_SCHEMA)
+        return cls(postings, no_pairs, Scoring(*sizes, *settings), shards, vocabulary)
 
     def _lists_for(self, queries: DataFrame) -> DataFrame:
         """For each ``block`` the postings of its terms, with their ``weight`` over all shards."""
@@ -174,6 +186,20 @@ class SearchIndex:
         return tiled_join(self.pairs, asked, ["term", "other"], ("shard", "block"))
 
 
+def _postings(docs: DataFrame, vocabulary: DataFrame | None, first_shard: int, shard_bytes: int) -> DataFrame:
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, shard in enumerate(_shards(batches, shard_bytes), TaskContext.get().partitionId() << 32):
+            yield _invert(shard, first_shard + number)
+
+    texts = docs.select(*key_columns(), "text").where(F.col("text") != "").select("doc_rank", "text")
+    postings = texts.mapInArrow(index, _LISTS_SCHEMA)
+    return materialize(lookup(postings, vocabulary, ["term"], "shard", "left_semi") if vocabulary else postings)
+
+
+def _descriptions(postings: DataFrame) -> DataFrame:
+    return postings.where(F.col("term") == _EVERYTHING)
+
+
 def _parsed(queries: DataFrame) -> DataFrame:
     terms = F.array_distinct(F.regexp_extract_all(ascii_lower("text"), F.lit(f"[^{_SEPARATORS}]+"), 0))
     return queries.select(F.col("item_id").cast("bigint"), "text").distinct().select("item_id", terms.alias("terms"))

@@ -73,6 +73,25 @@ def test_a_saved_index_answers_queries_beyond_its_log(spark, corpus, tmp_path):
     assert tuples(found) == in_order(ranking(corpus, queries, k=3))
 
 
+def test_a_grown_index_ranks_like_one_built_at_once(spark, corpus):
+    queries = [(n, f"The {prose(n, 1 + n)}") for n in range(25)]
+    asked, later = local_table(spark, queries, BENCHMARK_SCHEMA), [*corpus[100:], corpus[0], (None, "the"), (0, None)]
+    first = SearchIndex.build(documents(spark, [])).add(documents(spark, corpus[:100]), 6_000).with_pairs(asked)
+    grown = first.add(documents(spark, later), 6_000).add(documents(spark, []))
+    expected = in_order(ranking(corpus[:100] + later, queries))
+    assert tuples(grown.search(asked)) == tuples(grown.with_pairs(asked).search(asked)) == expected
+
+
+def test_an_index_for_some_queries_refuses_other_terms_even_when_saved_and_grown(spark, tmp_path):
+    known, other = (local_table(spark, [(1, text)], BENCHMARK_SCHEMA) for text in ("rain hail", "rain snow"))
+    with Store(spark, tmp_path).publish("index") as version:
+        SearchIndex.build(documents(spark, [(1, "rain snow")]), only_for=known).save(version)
+    index = SearchIndex.load(Store(spark, tmp_path).latest("index")).add(documents(spark, [(2, "snow hail")]))
+    assert tuples(index.search(known)) == in_order(ranking([(1, "rain snow"), (2, "snow hail")], [(1, "rain hail")]))
+    with pytest.raises(ValueError, match="cannot score 'snow'"):
+        index.search(other)
+
+
 def test_more_short_documents_than_one_shard_can_number(spark):
     docs = spark.range(70_000, numPartitions=1).selectExpr("id AS doc_id", "IF(id < 69999, 'a', 'b') AS text")
     found = SearchIndex.build(docs).search(local_table(spark, [(1, "b")], BENCHMARK_SCHEMA))
