@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from skyledger.functions import metrics
 from skyledger.models.series import SEASONS, additive_parts, per_series
 from skyledger.models.trends import DAYS_PER_YEAR, KNOTS, fit_sparse_trend
-from skyledger.operators.timeseries import DAY_KEY
+from skyledger.operators.quantiles import quantile, value_distribution
+from skyledger.operators.timeseries import DAY_KEY, with_row_position
 from skyledger.plans.series.daily import load_daily
 from skyledger.plans.series.single import eligible_rows
 from skyledger.sources.schemas import TEMPERATURE
@@ -19,6 +20,8 @@ from skyledger.sources.workspace import Workspace
 
 FLEXIBILITY = 0.05
 COVERAGE = 0.8
+# The test days are a quarter as many as the train days, and a rehearsal must look as far ahead.
+REHEARSED_SHARE = 0.25
 
 
 def fit_trends(train: DataFrame, flexibility: float = FLEXIBILITY) -> DataFrame:
@@ -43,22 +46,36 @@ def trend_bends(models: DataFrame) -> DataFrame:
     return dated.selectExpr("*", "sum(slope_change) OVER (PARTITION BY country ORDER BY obs_date) AS slope")
 
 
-def apply_trends(rows: DataFrame, models: DataFrame, coverage: float = COVERAGE) -> DataFrame:
+def apply_trends(rows: DataFrame, models: DataFrame, coverage: float = COVERAGE, widening: float = 1.0) -> DataFrame:
     """Any countries' dates with the parts, their sum ``predicted``, ``lower`` and ``upper``; null without a model.
 
     The interval holds the noise and, beyond the fitted days, the bends to come. These are taken to be as
     frequent as the knots and on average as large as the fitted ones, so their variance grows with the cube of time.
+    Beyond the fitted days it is also stretched by ``widening``.
     """
     parts = additive_parts("unix_date(obs_date)", KNOTS)
     typical_bend = f"aggregate(bends, 0D, (sum, bend) -> sum + abs(bend)) / {KNOTS * DAYS_PER_YEAR}D"
     drifting = models.selectExpr("*", f"2 * pow({typical_bend}, 2) * {KNOTS} / (last_day - knots[0]) AS drift")
     variance = F.expr("noise_variance + drift * pow(greatest(unix_date(obs_date) - last_day, 0), 3) / 3")
-    predicted, margin = F.expr(" + ".join(parts)), NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(variance)
+    stretch = F.when(F.unix_date("obs_date") > F.col("last_day"), widening).otherwise(1)
+    predicted, margin = F.expr(" + ".join(parts)), NormalDist().inv_cdf((1 + coverage) / 2) * stretch * F.sqrt(variance)
     forecast = {"predicted": predicted, "lower": predicted - margin, "upper": predicted + margin}
     decomposed = rows.join(drifting, "country", "left").withColumns(parts)
     return decomposed.withColumns(forecast).select(*rows.columns, *parts, *forecast)
 
 
+def needed_widening(train: DataFrame, flexibility: float = FLEXIBILITY, coverage: float = COVERAGE) -> float:
+    """The factor with which intervals reach their ``coverage`` in a rehearsal; 1 if there are no days for one.
+
+    A model's own variance takes its seasons and last slope for true, which a year or two of weather cannot
+    settle. So all countries forecast the latest of their train days from the rest, and pool their errors.
+    """
+    days, is_early = with_row_position(train), F.col("row_position") < (1 - REHEARSED_SHARE) * F.col("series_length")
+    rehearsed = apply_trends(days.where(~is_early), fit_trends(days.where(is_early), flexibility), coverage)
+    misses = materialize(rehearsed.selectExpr(f"abs({TEMPERATURE} - predicted) / (upper - predicted) AS margins"))
+    return value_distribution(misses, "margins", []).agg(quantile(coverage)).first()[0] or 1.0
+
+
 def sparse_trend_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -73,10 +90,11 @@ def sparse_trend_forecast(
     """
     space = Workspace(spark, data_dir, output_dir)
     rows = materialize(eligible_rows(load_daily(space)).select(*DAY_KEY, "split", TEMPERATURE))
-    fits = fit_trends(rows.where("split = 'train'"), flexibility)
-    models = space.save("sparse_trend_models", fits, flexibility=flexibility)
+    train = rows.where("split = 'train'")
+    interval = {"coverage": coverage, "widening": needed_widening(train, flexibility, coverage)}
+    models = space.save("sparse_trend_models", fit_trends(train, flexibility), flexibility=flexibility, **interval)
     space.save("sparse_trend_bends", trend_bends(models))
-    forecasts = apply_trends(rows.withColumnRenamed(TEMPERATURE, "actual"), models, coverage)
+    forecasts = apply_trends(rows.withColumnRenamed(TEMPERATURE, "actual"), models, **interval)
     covered = F.expr("100 * avg(int(actual BETWEEN lower AND upper)) AS covered_pct")
     scores = forecasts.where("split = 'test'").groupBy("country").agg(metrics.mae(), metrics.rmse(), covered)
     space.save("sparse_trend_scores", scores)
