@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from skyledger.functions.columns import double_array
+from skyledger.models.binned_trees import BinnedTrees
 from skyledger.models.trees import TreeModel
 from skyledger.operators.batches import per_worker, to_lists, to_tensor
 from skyledger.sources.store import Version
@@ -35,6 +36,9 @@ class Node(NamedTuple):
 
 def boosted_nodes(model: TreeModel, bundle: Version) -> list[dict[int, Node]]:
     """The saved boosted trees as nodes by id, the root being 0, with the trees' weights applied."""
+    if isinstance(model.ensemble, BinnedTrees):
+        nodes = map(model.ensemble.nodes, range(len(model.ensemble.values)))
+        return [{number: Node(*node) for number, *node in tree} for tree in nodes]
     weights = model.ensemble.treeWeights
     saved = bundle.spark.read.parquet(f"{bundle.path}/ensemble/data").select("treeID", "nodeData.*")
     fields = [
