@@ -5,7 +5,9 @@ through the share of the train rows that went that way. What the leaf adds to ea
 depends only on which of its few features stop the row, and can be tabulated (Yang, 2021).
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +24,9 @@ from skyledger.sources.store import Version
 #: How many bytes of leaf tables a worker keeps. The tables of any further leaves are rebuilt for each batch.
 TABLE_BYTES = 256 * 2**20
 
+_ROWS_AT_ONCE = 100_000
+_ROWS_PER_PATTERN = 4
+
 
 class Node(NamedTuple):
     """``left`` takes the values up to ``threshold`` and is negative in a leaf."""
@@ -62,7 +67,7 @@ def attribute(model: TreeModel, trees: list[dict[int, Node]], rows: DataFrame, k
     explainer = per_worker(rows.sparkSession, Explainer, plain_trees)
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _enlarged(batches):
             base, values = explainer().shapley_values(to_tensor(batch["_inputs"], width))
             explained = batch.select(keep).append_column("base_value", pa.array(np.full(batch.num_rows, base)))
             yield explained.append_column("attributions", to_lists(values))
@@ -72,11 +77,32 @@ def attribute(model: TreeModel, trees: list[dict[int, Node]], rows: DataFrame, k
     return rows.select(*keep, double_array(model.inputs()).alias("_inputs")).mapInArrow(explain, schema)
 
 
+def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _ROWS_AT_ONCE:
+            whole, waiting = pa.concat_batches(waiting), []
+            yield whole
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _splits_below(tree: dict[int, Node], number: int = 0) -> dict[int, tuple[int, ...]]:
+    """For each node from this one down, the splits of its subtree."""
+    node = tree[number]
+    if node.left < 0:
+        return {number: ()}
+    below = _splits_below(tree, node.left) | _splits_below(tree, node.right)
+    return below | {number: (number, *below[node.left], *below[node.right])}
+
+
 class Explainer:
     """The trees of an ensemble with the tables of their leaves, which depend on the model alone."""
 
     def __init__(self, trees: Sequence[dict[int, tuple]], table_bytes: int = TABLE_BYTES):
         self._trees = [{number: Node(*node) for number, node in tree.items()} for tree in trees]
+        self._splits = list(map(_splits_below, self._trees))
         self._rules: dict[int, tuple[np.ndarray, ...]] = {}
         self._tables: dict[tuple[int, int], np.ndarray] = {}
         self._spare_bytes = table_bytes
@@ -84,27 +110,53 @@ class Explainer:
     def shapley_values(self, inputs: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean prediction, and for each row of ``inputs`` the Shapley value of each feature."""
         columns = np.ascontiguousarray(inputs.T)
-        base, values = 0.0, np.zeros_like(columns)
+        base, values, unstopped = 0.0, np.zeros_like(columns), np.zeros(len(inputs), np.uint32)
         for place, tree in enumerate(self._trees):
-            # Per open path: its last node, the share that each feature lets through, and a bit per
-            # feature that stops the row.
-            paths = [(0, {}, np.zeros(len(inputs), dtype=np.intp))]
-            while paths:
-                number, shares, stopped = paths.pop()
-                node = tree[number]
-                if node.left >= 0:
-                    goes_left = columns[node.feature] <= node.threshold
-                    for child, stops in ((node.left, ~goes_left), (node.right, goes_left)):
-                        share = shares.get(node.feature, 1.0) * tree[child].rows / node.rows
-                        narrowed = {**shares, node.feature: share}
-                        paths.append((child, narrowed, stopped | stops << list(narrowed).index(node.feature)))
-                    continue
-                passing = np.array(list(shares.values()))
-                base += node.value * passing.prod()
-                for feature, table in zip(shares, self._table((place, number), node.value, passing)):
-                    values[feature] += table.take(stopped)
+
+            def goes_left(number: int) -> np.ndarray:
+                return columns[tree[number].feature] <= tree[number].threshold
+
+            base += self._add_below(place, 0, {}, unstopped, goes_left, list(values))
         return base, values.T
 
+    def _add_below(
+        self,
+        place: int,
+        number: int,
+        shares: dict[int, float],
+        stopped: np.ndarray,
+        goes_left: Callable[[int], np.ndarray],
+        values: list[np.ndarray] | dict[int, np.ndarray],
+    ) -> float:
+        """Add what the leaves below a node give to each feature's ``values``; returns their part of the mean.
+
+        The path to the node has the share that each feature lets through, and a bit per feature that stops the row.
+        """
+        tree = self._trees[place]
+        node, splits = tree[number], self._splits[place][number]
+        if node.left < 0:
+            passing, patterns = np.array(list(shares.values())), stopped.astype(np.intp)
+            for feature, table in zip(shares, self._table((place, number), node.value, passing)):
+                values[feature] += table.take(patterns)
+            return node.value * passing.prod()
+        if _ROWS_PER_PATTERN << (len(shares) + len(splits)) <= len(stopped):
+            # Far more rows than ways to meet this subtree: explain each way once, and look the rows up.
+            ways, bits = np.arange(2 ** (len(shares) + len(splits)), dtype=np.uint32), count(len(shares))
+            turns, tables = dict(zip(splits, bits)), defaultdict(lambda: np.zeros(len(ways)))
+            decided = {split: ways >> bit & 1 == 1 for split, bit in turns.items()}
+            base = self._add_below(place, number, shares, ways % 2 ** len(shares), decided.get, tables)
+            taken = sum((goes_left(split) * np.uint32(1 << bit) for split, bit in turns.items()), stopped)
+            patterns = taken.astype(np.intp)
+            for feature, table in tables.items():
+                values[feature] += table.take(patterns)
+            return base
+        base, left = 0.0, goes_left(number)
+        for child, stops in ((node.right, left), (node.left, ~left)):
+            narrowed = {**shares, node.feature: shares.get(node.feature, 1.0) * tree[child].rows / node.rows}
+            bit = np.uint32(1 << list(narrowed).index(node.feature))
+            base += self._add_below(place, child, narrowed, stopped | stops * bit, goes_left, values)
+        return base
+
     def _table(self, leaf: tuple[int, int], value: float, passing: np.ndarray) -> np.ndarray:
         if leaf in self._tables:
             return self._tables[leaf]

@@ -126,3 +126,22 @@ def test_shapley_values_equal_the_average_over_all_coalitions(table_bytes):
             for known in coalitions
         ]
         assert value == pytest.approx(sum(gains) / 5)
+
+
+def test_many_rows_are_explained_by_lookup_as_each_is_alone():
+    random, tree = np.random.default_rng(3), {}
+    for node in reversed(range(31)):
+        tree[node] = Node(random.normal(), random.uniform(1, 9), -1, None, -1, -1)
+        if node < 15:
+            rows = tree[2 * node + 1].rows + tree[2 * node + 2].rows
+            tree[node] = Node(0.0, rows, int(random.integers(5)), random.normal(), 2 * node + 1, 2 * node + 2)
+    explainer, inputs, visited = Explainer([tree]), random.normal(size=(600, 5)), set()
+    alone, add_below = [explainer.shapley_values(row[None])[1][0] for row in inputs], explainer._add_below
+
+    def noting(place, number, shares, stopped, *rest):
+        visited.update([number] if len(stopped) == len(inputs) else [])
+        return add_below(place, number, shares, stopped, *rest)
+
+    explainer._add_below = noting
+    np.testing.assert_allclose(explainer.shapley_values(inputs)[1], alone, atol=1e-12)
+    assert visited == set(range(7))
