@@ -2,6 +2,7 @@
 
 Items often share a template or a reading passage. A document that holds it would be aligned with
 every one of them, so what many items share becomes an entry of its own that stands in for them all.
+It does so only in a document where it makes a copy of them all; elsewhere each item is searched for in full.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,10 +19,11 @@ from pyspark.sql.types import DataType
 
 from skyledger.functions.columns import ordered_list
 from skyledger.llm.alignment import MATCH, MISMATCH
-from skyledger.llm.seeds import MASKED, Sensitivity, whole_words, word_pairs, word_splitter
+from skyledger.llm.seeds import MASKED, UNCOVERED, Sensitivity, whole_words, word_pairs, word_splitter
 from skyledger.llm.text import WORD_BREAK, bounded_parts, offsets_of, text_function
 from skyledger.operators.batches import per_worker
-from skyledger.operators.joins import lookup
+from skyledger.operators.dedupe import top_per_group
+from skyledger.operators.joins import lookup, tiled_join
 from skyledger.sources.scratch import materialize
 
 #: A seed that more entries hold than this moves to the passages that they share.
@@ -29,6 +31,8 @@ MOST_HOLDERS = 16
 
 # The corpus counts as longer by so many other words, since a small one cannot show that a word is common.
 _UNSEEN_WORDS = 2**16
+# The items of any further passages that hold a seed are searched for by it in every text.
+_MOST_COVERS = 64
 _SLOT_BITS = 26
 _LIMITS = ["min_score", "plain_score", "rare_bits"]
 _SEEDS = "seeds: array<bigint>, weights: array<int>"
@@ -53,11 +57,14 @@ class BenchmarkIndex:
         items = materialize(_split(benchmark))
         rated = materialize(_with_limits(items, _word_counts(docs, items), sensitivity))
         members = rated.selectExpr("entry", "item_id", "size(words) AS n_words", "min_score", "plain_score")
-        levels = [(_seeded(rated, sensitivity), members.withColumn("is_shared", F.lit(False)))]
+        seeded = _seeded(rated, sensitivity)
+        members = members.withColumns({"is_shared": F.lit(False), "item": F.col("entry")})
+        levels = [(seeded, members, seeded)]
         if not sensitivity.exact:
-            levels = _with_shared_passages(*levels[0], sensitivity)
-        entries, members = (reduce(DataFrame.unionByName, tables) for tables in zip(*levels))
-        return cls(entries, members, items.agg(F.sum("text_bytes")).first()[0] or 0)
+            levels = _with_shared_passages(seeded, members, sensitivity)
+        entries, members, seeded = (reduce(DataFrame.unionByName, tables) for tables in zip(*levels))
+        entries = _with_covered_seeds(entries, members, seeded) if len(levels) > 1 else _uncovered(entries)
+        return cls(entries, members.drop("item"), items.agg(F.sum("text_bytes")).first()[0] or 0)
 
 
 def hash_filter(hashes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
@@ -138,22 +145,26 @@ def _seeded(entries: DataFrame, sensitivity: Sensitivity) -> DataFrame:
 
 def _with_shared_passages(
     entries: DataFrame, members: DataFrame, sensitivity: Sensitivity
-) -> list[tuple[DataFrame, DataFrame]]:
-    """Levels of entries with their members: the items, what many of them share, what many of these share, and on."""
+) -> list[tuple[DataFrame, DataFrame, DataFrame]]:
+    """Levels of entries: the items, what many of them share, what many of these share, and on.
+
+    A level has its entries with their own seeds, their members, and the entries with all their seeds and ``level``.
+    """
     levels, crowding = [], float("inf")
     while True:
+        seeded = entries.withColumn("level", F.lit(len(levels)))
         held = entries.select("entry", F.explode("seeds").alias("seed"))
         crowded = materialize(held.groupBy("seed").count().where(F.col("count") > MOST_HOLDERS))
         before, crowding = crowding, crowded.agg(F.sum("count")).first()[0]
         if not crowding or 2 * crowding > before:
-            return [*levels, (entries, members)]
+            return [*levels, (entries, members, seeded)]
 
         shared = lookup(held, crowded, ["seed"], "entry", "left_semi").groupBy("entry")
         marked = entries.join(shared.agg(F.collect_list("seed").alias("shared")), "entry", "left")
         part = _per_entry(_part, f"struct<{_SEEDS}, passages: array<struct<words: array<bigint>, bits: array<int>>>>")
         parts = part("words", "bits", "seeds", "weights", "needed", "min_score", F.coalesce("shared", F.array()))
         parted = materialize(marked.withColumn("own", parts).selectExpr("* EXCEPT (seeds, weights, own)", "own.*"))
-        levels.append((parted.select(*entries.columns), members))
+        levels.append((parted.select(*entries.columns), members, seeded))
 
         passages = parted.select("entry", F.inline("passages"), *_LIMITS).withColumn("passage", F.xxhash64("words"))
         passages = materialize(passages.dropDuplicates(["entry", "passage"]))
@@ -163,6 +174,34 @@ def _with_shared_passages(
         entries = _seeded(passages.groupBy(F.col("passage").alias("entry")).agg(*loosest), sensitivity)
 
 
+def _uncovered(items: DataFrame) -> DataFrame:
+    alone = ["false AS is_shared", "min_score AS all_min_score", "plain_score AS all_plain_score"]
+    return items.selectExpr("*", *alone, f"array_repeat({UNCOVERED}L, size(seeds)) AS covers")
+
+
+def _with_covered_seeds(entries: DataFrame, members: DataFrame, seeded: DataFrame) -> DataFrame:
+    """Give the items back the seeds that moved to passages, since a passage alone may fall short of a copy.
+
+    ``covers`` names for each such seed a passage of the item. The search skips the seed in the texts where that
+    passage reaches its ``all_min_score`` or ``all_plain_score``, and so links the item already.
+    """
+    strictest = [F.max(name).alias(f"all_{name}") for name in ("min_score", "plain_score")]
+    limits = materialize(members.groupBy("entry", "is_shared").agg(*strictest, F.count("*").alias("n_items")))
+    each_seed = "inline(arrays_zip(seeds, weights)) AS (seed, weight)"
+    held, kept = (rows.selectExpr("entry", each_seed) for rows in (seeded.where("level = 0"), entries))
+    offered = seeded.where("level > 0").selectExpr("entry", "level", each_seed).join(limits, "entry")
+    widest = top_per_group(offered, ["seed"], [F.desc("level"), F.desc("n_items"), "entry"], _MOST_COVERS, "place")
+    widest = materialize(widest.select("entry", "seed", "place"))
+    choices = tiled_join(members.where("is_shared").select("entry", "item"), widest, ["entry"], ("item", "seed"))
+    covers = choices.groupBy("item", "seed").agg(F.min_by("entry", "place")).toDF("entry", "seed", "cover")
+    moved = held.join(kept, ["entry", "seed"], "left_anti").join(covers, ["entry", "seed"], "left")
+    listed = F.expr(f"sort_array(collect_list(struct(seed, weight, coalesce(cover, {UNCOVERED}) AS cover))) AS moved")
+    own = {"seed": "seeds", "weight": "weights", "cover": f"array_repeat({UNCOVERED}L, size(seeds))"}
+    whole = {f"{name}s": F.expr(f"concat({start}, coalesce(moved.{name}, array()))") for name, start in own.items()}
+    joined = entries.join(limits, "entry").join(moved.groupBy("entry").agg(listed), "entry", "left")
+    return materialize(joined.withColumns(whole).drop("moved", "n_items"))
+
+
 def _part(
     words: np.ndarray,
     bits: np.ndarray,

@@ -78,7 +78,14 @@ def _hits(docs: DataFrame, index: BenchmarkIndex, block_bytes: int) -> DataFrame
     texts = docs.select(*key_columns(), "text")
     if index.text_bytes <= block_bytes:
         return materialize(texts.select(*KEY, F.inline(_search_by_broadcast(index.entries))))
-    return materialize(_search_by_join(texts, index.entries))
+    passages, items = index.entries.where("is_shared"), index.entries.where("NOT is_shared")
+    if passages.isEmpty():
+        return materialize(_search_by_join(texts, items))
+    shared = materialize(_search_by_join(texts, passages))
+    limited = lookup(shared, passages.select("entry", "all_min_score", "all_plain_score"), ["entry"], _ROW_KEY, "inner")
+    linking = limited.where("score >= IF(is_rare, all_min_score, all_plain_score)")
+    settled = materialize(linking.groupBy(*KEY).agg(F.collect_set("entry").alias("settled")))
+    return materialize(shared.unionByName(_search_by_join(texts, items, settled)))
 
 
 def _search_by_broadcast(entries: DataFrame) -> Column:
@@ -87,28 +94,38 @@ def _search_by_broadcast(entries: DataFrame) -> Column:
     return text_function(lambda texts: pa.array(table().search(split()(texts))), HITS_TYPE)("text")
 
 
-def _search_by_join(docs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Send each document the entries that it shares enough seeds with, in bounded parts, and search for those."""
+def _search_by_join(docs: DataFrame, entries: DataFrame, settled: DataFrame | None = None) -> DataFrame:
+    """Send each document the entries that it shares enough seeds with, in bounded parts, and search for those.
+
+    ``settled`` lists for some row keys the shared passages that link all their items there.
+    """
     split = per_worker(docs.sparkSession, word_splitter)
 
-    def search(texts: pa.Array, candidates: pa.Array, sizes: pa.Array) -> pa.Array:
+    def search(texts: pa.Array, candidates: pa.Array, sizes: pa.Array, passages: pa.Array) -> pa.Array:
         found = []
         for rows in slices_by_size(sizes.to_numpy(), _WORDS_PER_PART):
             held = pa.Table.from_struct_array(candidates[rows].flatten())
             _, distinct = np.unique(held["entry"].to_numpy(), return_index=True)
-            found += SeedTable(held.take(distinct)).search(split()(texts[rows]))
+            found += SeedTable(held.take(distinct)).search(split()(texts[rows]), passages[rows].to_pylist())
         return pa.array(found)
 
-    pairs, size = lookup(_sharing_seeds(docs, entries), entries, ["entry"], _ROW_KEY, "inner"), F.sum(F.size("words"))
+    pairs = lookup(_sharing_seeds(docs, entries, settled), entries, ["entry"], _ROW_KEY, "inner")
+    size = F.sum(F.size("words"))
     parts = pairs.withColumn("part", F.floor(size.over(Window.partitionBy(KEY).orderBy("entry")) / _WORDS_PER_PART))
     gathered = F.collect_list(F.struct(*entries.columns)).alias("held"), size.alias("size")
-    work = spread(docs.join(parts.groupBy(*KEY, "part").agg(*gathered), KEY), *KEY, "part")
-    return work.select(*KEY, F.inline(text_function(search, HITS_TYPE)("text", "held", "size")))
+    work = spread(docs.join(_with_settled(parts.groupBy(*KEY, "part").agg(*gathered), settled), KEY), *KEY, "part")
+    return work.select(*KEY, F.inline(text_function(search, HITS_TYPE)("text", "held", "size", "settled")))
+
+
+def _with_settled(rows: DataFrame, settled: DataFrame | None) -> DataFrame:
+    rows = rows.join(settled, KEY, "left") if settled else rows.withColumn("settled", F.lit(None))
+    return rows.withColumn("settled", F.coalesce("settled", F.array().cast("array<bigint>")))
 
 
-def _sharing_seeds(docs: DataFrame, entries: DataFrame) -> DataFrame:
+def _sharing_seeds(docs: DataFrame, entries: DataFrame, settled: DataFrame | None) -> DataFrame:
     """The pairs of a row key and an ``entry`` whose common seeds have the weight that the entry needs."""
-    held = materialize(entries.selectExpr("entry", "needed", "inline(arrays_zip(seeds, weights)) AS (seed, weight)"))
+    holdings = "inline(arrays_zip(seeds, weights, covers)) AS (seed, weight, cover)"
+    held = materialize(entries.selectExpr("entry", "needed", holdings))
     split, may_be_held = per_worker(docs.sparkSession, word_splitter), hash_filter(held.select("seed"))
 
     def document_seeds(texts: pa.Array) -> pa.Array:
@@ -119,6 +136,10 @@ def _sharing_seeds(docs: DataFrame, entries: DataFrame) -> DataFrame:
         return pa.ListArray.from_arrays(offsets, seeds[wanted[np.argsort(at[wanted])]])
 
     seeds = F.explode(F.array_distinct(text_function(document_seeds, "array<bigint>")("text")))
-    met = tiled_join(docs.select(*KEY, seeds.alias("seed")), held, ["seed"], (_ROW_KEY, "entry"))
+    found, on = docs.select(*KEY, seeds.alias("seed")), ["seed", "cover"] if settled else ["seed"]
+    if settled:
+        covered = lookup(found, materialize(held.select(*on).distinct()), ["seed"], _ROW_KEY, "inner")
+        found = _with_settled(covered, settled).where("NOT array_contains(settled, cover)").drop("settled")
+    met = tiled_join(found, held, on, (_ROW_KEY, "entry"))
     weighed = met.groupBy(*KEY, "entry").agg(F.expr("sum(weight) >= max(needed) AS is_enough"))
     return materialize(weighed.where("is_enough").drop("is_enough"))

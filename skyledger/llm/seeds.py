@@ -6,7 +6,7 @@ however evenly its edits are spread.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,8 @@ from skyledger.llm.text import Words, mix, offsets_of, ranges, slices_by_size, w
 
 #: Stands in an entry for a word that nothing matches.
 MASKED = 0
+#: Stands in ``covers`` for a seed that is searched for in every text.
+UNCOVERED = 0
 HITS_TYPE = "array<struct<entry: bigint, score: bigint, is_rare: boolean, start: bigint, end: bigint>>"
 
 _WORD_CATEGORIES = "LMN"
@@ -107,21 +109,67 @@ class SeedTable:
         def flat(name: str) -> np.ndarray:
             return pc.list_flatten(entries[name]).to_numpy()
 
-        self._entries = {name: entries[name].to_numpy() for name in ("entry", "min_score", "plain_score", "rare_bits")}
+        limits = "min_score", "plain_score", "all_min_score", "all_plain_score", "rare_bits"
+        self._entries = {name: entries[name].to_numpy() for name in ("entry", *limits)}
         self._words, self._bits, self._needed = flat("words"), flat("bits"), entries["needed"].to_numpy()
         self._first = offsets_of(pc.list_value_length(entries["words"]).to_numpy())
-        by_seed = np.argsort(flat("seeds"))
-        seeds, self._first_holder = _runs(flat("seeds")[by_seed])
-        self._seeds, self._weights = pd.Index(seeds), flat("weights")[by_seed]
-        self._holders = np.repeat(np.arange(len(entries)), pc.list_value_length(entries["seeds"]).to_numpy())[by_seed]
-
-    def search(self, words: Words) -> list[list[dict]]:
-        """Per text, the first of its best alignments with each entry that it copies."""
+        holders = np.repeat(np.arange(len(entries)), pc.list_value_length(entries["seeds"]).to_numpy())
+        # The holders of a seed are grouped: passages apart from items, and these by the passage that covers the seed.
+        keys = flat("seeds"), entries["is_shared"].to_numpy()[holders], flat("covers")
+        order = np.lexsort(keys[::-1])
+        self._holders, self._weights = holders[order], flat("weights")[order]
+        differs = np.any([key[order] != np.roll(key[order], 1) for key in keys], axis=0)
+        starts = np.flatnonzero(differs | (np.arange(len(order)) == 0))
+        seeds, self._of_passages, covers = (key[order[starts]] for key in keys)
+        (seeds, self._first_group), (covers, self._cover) = _runs(seeds), np.unique(covers, return_inverse=True)
+        self._seeds, self._covers, self._first_holder = pd.Index(seeds), pd.Index(covers), np.append(starts, len(order))
+        self._own_weights = self._weights * (flat("covers")[order] == UNCOVERED)
+        covering = np.unique(holders << 32 | self._covers.get_indexer(flat("covers")))
+        self._covering, self._first_covering = covering % 2**32, (covering >> 32).searchsorted(range(len(entries) + 1))
+
+    def search(self, words: Words, settled: Sequence[Sequence[int]] = ()) -> list[list[dict]]:
+        """Per text, the first of its best alignments with each entry that it copies.
+
+        Shared passages go first. One that makes a copy of all its items spares that text the seeds that it
+        covers, as do those that are named for the text in ``settled``.
+        """
         hashes, best = words.hashes().view(np.int64), [{} for _ in words.counts]
         at, _, seeds = word_pairs(hashes, words.first)
         seeds = self._seeds.get_indexer(seeds)
-        for hits in self._hits(at[seeds >= 0], seeds[seeds >= 0]):
-            entries, texts, starts, ends = self._passages(words, *hits)
+        known = np.flatnonzero(seeds >= 0)
+        at, seeds = (values[known[np.argsort(at[known])]] for values in (at, seeds))
+        starts, bounds = self._first_group[seeds], np.searchsorted(at, words.first)
+        counts = self._first_group[seeds + 1] - starts
+        for texts in slices_by_size(np.diff(offsets_of(counts)[bounds]), _HITS_AT_ONCE):
+            some = slice(bounds[texts.start], bounds[texts.stop])
+            places, groups = np.repeat(at[some], counts[some]), ranges(starts[some], counts[some])
+            self._passages_then_items(words, hashes, places, groups, settled, best)
+        return [list(own.values()) for own in best]
+
+    def _passages_then_items(
+        self, words: Words, hashes: np.ndarray, at: np.ndarray, groups: np.ndarray, settled: Sequence, best: list[dict]
+    ) -> None:
+        is_first = self._of_passages[groups]
+        self._extend(words, hashes, at[is_first], groups[is_first], np.zeros(0, np.int64), best)
+
+        linking = [(text, passage) for text, own in enumerate(settled) for passage in own]
+        linking += [(text, hit["entry"]) for text, own in enumerate(best) for hit in self._linking_all(own)]
+        texts, passages = np.array(linking, np.int64).reshape(-1, 2).T
+        spared = texts << 32 | self._covers.get_indexer(passages)
+        is_left = ~is_first & ~np.isin(words.text_of(at) << 32 | self._cover[groups], spared)
+        self._extend(words, hashes, at[is_left], groups[is_left], spared, best)
+
+    def _linking_all(self, hits: dict[int, dict]) -> Iterator[dict]:
+        for entry, hit in hits.items():
+            if hit["score"] >= self._entries["all_min_score" if hit["is_rare"] else "all_plain_score"][entry]:
+                yield hit
+
+    def _extend(
+        self, words: Words, hashes: np.ndarray, at: np.ndarray, groups: np.ndarray, spared: np.ndarray, best: list[dict]
+    ) -> None:
+        """Align the holders in ``groups`` around the places of their seeds, and note the ``best`` per text."""
+        for hits in self._hits(at, groups):
+            entries, texts, starts, ends = self._passages(words, *hits, spared)
             items = [self._words[self._first[entry] : self._first[entry + 1]] for entry in entries]
             passages = [hashes[start:end] for start, end in zip(starts, ends)]
             aligned = align_each(items, passages, self._entries["min_score"][entries])
@@ -133,7 +181,12 @@ class SeedTable:
                 if is_rare or found.score >= self._entries["plain_score"][entry]:
                     hit = {"entry": self._entries["entry"][entry], "score": found.score, "is_rare": is_rare}
                     best[text][entry] = hit | dict(zip(("start", "end"), span - words.first[text]))
-        return [list(own.values()) for own in best]
+
+    def _is_linked(self, entries: np.ndarray, texts: np.ndarray, spared: np.ndarray) -> np.ndarray:
+        counts = self._first_covering[entries + 1] - self._first_covering[entries]
+        pair = np.repeat(np.arange(len(entries)), counts)
+        covers = self._covering[ranges(self._first_covering[entries], counts)]
+        return np.bincount(pair, np.isin(texts[pair] << 32 | covers, spared), len(entries)) > 0
 
     def _shared_bits(self, entry: int, passage: np.ndarray) -> int:
         own = slice(self._first[entry], self._first[entry + 1])
@@ -157,15 +210,20 @@ class SeedTable:
             hits = np.stack([at[ranges(first_place[held[pairs]], counts)], np.repeat(holdings[pairs], counts)])
             yield hits[:, np.argsort(self._holders[hits[1]] << 32 | hits[0])]
 
-    def _passages(self, words: Words, at: np.ndarray, holdings: np.ndarray) -> list[np.ndarray]:
-        """Per cluster of hits that weighs enough: entry, text, and the words within twice the entry's length."""
+    def _passages(self, words: Words, at: np.ndarray, holdings: np.ndarray, spared: np.ndarray) -> list[np.ndarray]:
+        """Per cluster of hits that weighs enough: entry, text, and the words within twice the entry's length.
+
+        For an item that one of its covers links already, only the uncovered seeds count.
+        """
         entries, texts = self._holders[holdings], words.text_of(at)
         reach = 2 * (self._first[entries + 1] - self._first[entries])
         opens = np.append(True, (np.diff(entries) != 0) | (np.diff(texts) != 0) | (np.diff(at) >= 2 * reach[1:]))
         clusters, distinct = np.divmod(np.sort((np.cumsum(opens) - 1) << 32 | holdings), 2**32)
         is_new = np.append(True, (np.diff(clusters) != 0) | (np.diff(distinct) != 0))
         first, last = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
-        enough = np.bincount(clusters, is_new * self._weights[distinct]) >= self._needed[entries[first]]
+        whole, own = (np.bincount(clusters, is_new * each[distinct]) for each in (self._weights, self._own_weights))
+        is_linked = self._is_linked(entries[first], texts[first], spared)
+        enough = np.where(is_linked, own, whole) >= self._needed[entries[first]]
         first, last = first[enough], last[enough]
         starts = np.maximum(at[first] - reach[first], words.first[texts[first]])
         return [entries[first], texts[first], starts, np.minimum(at[last] + reach[last], words.first[texts[last] + 1])]

@@ -254,3 +254,14 @@ def test_a_template_too_short_for_a_copy_still_counts_towards_one(spark):
     texts = [*map(planted, [template, items[5], items[40][:13]]), "so it is " * 50_000]
     alone, short, partial, _ = matches(spark, texts, list(enumerate(map(" ".join, items))))
     assert alone == [] and (5, 20) in [match[:2] for match in short] and [match[:2] for match in partial] == [(40, 26)]
+
+
+@pytest.mark.parametrize("block_bytes", [1_000, 100_000])
+def test_a_copy_made_of_shared_and_own_words_is_linked_though_neither_part_is_one(spark, block_bytes):
+    items = [ITEM[:20] + [f"own{n}x{place}" for place in range(20)] for n in range(20)]
+    copies = [[*items[3][8:20], "so", "so", *items[3][22:24]], [*items[4][8:19], "so", "so", *items[4][21:24]]]
+    texts = [planted(words) for words in (*copies, ITEM[8:20], ITEM[:20])]
+    found = matches(spark, texts, list(enumerate(map(" ".join, items))), block_bytes=block_bytes)
+    scores = [[(n, alignment_score(item, text.split())) for n, item in enumerate(items)] for text in texts]
+    expected = [[(n, score) for n, score in own if score >= 26] for own in scores]
+    assert [[match[:2] for match in own] for own in found] == expected and list(map(len, found)) == [1, 1, 0, 20]
