@@ -82,25 +82,28 @@ class SlidingWindows:
     def cut(self, daily: DataFrame, carry: Sequence[Column | str] = ()) -> DataFrame:
         """One row per window; the ``carry`` columns are those of its first day."""
         inputs = F.collect_list("step").over(in_date_order().rowsBetween(0, self.input_days - 1))
-        windows = self.steps(daily, [*carry, inputs.alias("inputs")]).drop("step")
-        return windows.where(F.size("targets") == self.target_days)
+        windows = self._days(daily, [*carry, inputs.alias("inputs")]).drop("step")
+        return windows.withColumnRenamed("obs_date", "window_start").where(F.size("targets") == self.target_days)
 
     def steps(self, daily: DataFrame, carry: Sequence[Column | str] = ()) -> DataFrame:
         """Every day, in order, as the start of a window that holds only its own ``step`` of the inputs.
 
         ``assemble`` completes these rows inside a task, so a model is sent each day once.
         """
+        # Sorted under the date's own name, which shows Spark that the rows are in this order already.
+        return self._days(daily, carry).sortWithinPartitions(*DAY_KEY).withColumnRenamed("obs_date", "window_start")
+
+    def _days(self, daily: DataFrame, carry: Sequence[Column | str]) -> DataFrame:
         require_columns(daily, [*self.features, self.target])
         series = in_date_order()
         days = spread(daily, "country").withColumn("step", double_array(self.features))
         return days.select(
-            "country",
-            F.col("obs_date").alias("window_start"),
+            *DAY_KEY,
             F.lead("obs_date", self.input_days).over(series).alias("target_start"),
             *carry,
             "step",
             F.collect_list(self.target).over(series.rowsBetween(self.input_days, self.length - 1)).alias("targets"),
-        ).sortWithinPartitions("country", "window_start")
+        )
 
     def assemble(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From all ``steps`` of a partition, those that start a whole window, with its ``inputs``."""

@@ -9,6 +9,7 @@ from skyledger import cli
 from skyledger.catalog import find_jobs
 from skyledger.operators import joins
 from skyledger.operators.ranking import number_rows
+from skyledger.operators.timeseries import SlidingWindows
 from skyledger.plans.preparation.cleaning import fix_countries, tidy
 from skyledger.plans.series.daily import load_daily
 from skyledger.plans.serving import backtests
@@ -129,3 +130,9 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, small_dir,
 
 def test_the_help_lists_every_job():
     assert all(name in cli.build_parser(JOBS).format_help() for name in ("run_training_stages", "stream_feed_ingest"))
+
+
+def test_days_are_sorted_once_and_the_windows_cut_from_them_never(spark):
+    daily = spark.range(50).selectExpr("string(id % 2) AS country", "date_add('2025-01-01', int(id)) AS obs_date", "id")
+    shape = SlidingWindows(["id"], "id", 3, 2)
+    assert [len(re.findall(r"\bSort ", explained(rows))) for rows in (shape.cut(daily), shape.steps(daily))] == [1, 1]
