@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.ranking import sorted_slices
 from skyledger.sources.scratch import materialize
-from skyledger.sources.sizing import task_count
+from skyledger.sources.sizing import shuffle_partitions, spread
+
+_WHOLE_SERIES_PER_PARTITION = 4
 
 
 def interpolate(
@@ -19,11 +21,13 @@ def interpolate(
     whose neighbours share one time, take the preceding value, and a lone neighbour gives its own.
     The series and the time are never null.
 
-    The rows are cut into sorted slices, so no task holds a long series whole. A series that spans
-    several slices passes on only the first and last known value of each.
+    Series long enough to crowd a task are cut into sorted slices, and pass on only the first and
+    last known value of each. All other rows are shuffled just once.
     """
     micros = f"({time} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL '0.000001' SECOND"
-    sliced = sorted_slices(df.withColumn("_time", F.expr(micros)), [*series, "_time", tie_break])
+    timed, long = df.withColumn("_time", F.expr(micros)), F.broadcast(_long_series(df, series))
+    sliced = sorted_slices(timed.join(long, list(series), "left_semi"), [*series, "_time", tie_break])
+    rows = timed.join(long, list(series), "left_anti").withColumn("_slice", F.lit(0)).unionByName(sliced)
     part, columns = [*series, "_slice"], [*numbers, *texts]
     in_order = f"OVER (PARTITION BY {', '.join(part)} ORDER BY _time, {tie_break})"
     sides = {"before": "lag", "after": "lead"}
@@ -35,8 +39,10 @@ def interpolate(
     neighbours = [f"_{side}_{name}" for name in columns for side in sides]
     copied = {name: F.coalesce(name, f"_before_{name}.value", f"_after_{name}.value") for name in columns}
     filled = copied | {name: F.coalesce(name, _blend(name), copied[name]) for name in numbers}
+    # The window would sort the rows only after adding two structs per column to them.
     return (
-        sliced.repartitionById(task_count(sliced), "_slice")
+        spread(rows, *part)
+        .sortWithinPartitions(*part, "_time", tie_break)
         .selectExpr("*", *within)
         .join(_beyond_slices(sliced, series, tie_break, columns), part, "left")
         .withColumns({name: F.coalesce(name, f"_beyond{name}") for name in neighbours})
@@ -45,6 +51,13 @@ def interpolate(
     )
 
 
+def _long_series(df: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The series with more than a fixed share of a shuffle partition's rows, which bounds their number."""
+    sizes = materialize(df.groupBy(*series).agg(F.count("*").alias("_rows")))
+    most = (sizes.agg(F.sum("_rows")).first()[0] or 0) / (_WHOLE_SERIES_PER_PARTITION * shuffle_partitions(df))
+    return sizes.where(F.col("_rows") > most).select(*series)
+
+
 def _known(name: str) -> str:
     return f"IF({name} IS NULL, NULL, struct(_time AS time, {name} AS value))"
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger import cli
 from skyledger.catalog import find_jobs
 from skyledger.operators import joins
+from skyledger.operators.interpolation import interpolate
 from skyledger.operators.ranking import number_rows
 from skyledger.operators.timeseries import SlidingWindows
 from skyledger.plans.preparation.cleaning import fix_countries, tidy
@@ -136,3 +137,11 @@ def test_days_are_sorted_once_and_the_windows_cut_from_them_never(spark):
     daily = spark.range(50).selectExpr("string(id % 2) AS country", "date_add('2025-01-01', int(id)) AS obs_date", "id")
     shape = SlidingWindows(["id"], "id", 3, 2)
     assert [len(re.findall(r"\bSort ", explained(rows))) for rows in (shape.cut(daily), shape.steps(daily))] == [1, 1]
+
+
+def test_short_series_are_interpolated_whole_and_sorted_before_they_widen(spark):
+    time = "TIMESTAMP_NTZ'2025-01-01' + make_dt_interval(int(id)) AS time"
+    rows = spark.range(300).selectExpr("id", "id % 100 AS key", time, "IF(id div 100 = 1, NULL, double(id)) AS number")
+    filled = interpolate(rows, ["key"], "time", "id", ["number"], [])
+    assert re.search(r"Sort \[key.*_time.*\n.*Exchange hashpartitioning\(key", explained(filled))
+    assert filled.where("number = id").count() == 300
