@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from skyledger import cli
 from skyledger.catalog import find_jobs
 from skyledger.operators import joins
+from skyledger.operators.dedupe import split_repeats
 from skyledger.operators.interpolation import interpolate
 from skyledger.operators.ranking import number_rows
 from skyledger.operators.timeseries import SlidingWindows
-from skyledger.plans.preparation.cleaning import fix_countries, tidy
+from skyledger.plans.preparation.cleaning import first_copies, fix_countries, tidy
 from skyledger.plans.series.daily import load_daily
 from skyledger.plans.serving import backtests
 from skyledger.sources.scratch import materialize
@@ -145,3 +146,12 @@ def test_short_series_are_interpolated_whole_and_sorted_before_they_widen(spark)
     filled = interpolate(rows, ["key"], "time", "id", ["number"], [])
     assert re.search(r"Sort \[key.*_time.*\n.*Exchange hashpartitioning\(key", explained(filled))
     assert filled.where("number = id").count() == 300
+
+
+def test_only_likely_repeats_are_grouped_and_equal_hashes_merge_nothing(spark):
+    # Made up so that the first three rows have one hash, which skips nulls.
+    rows = [(3, 1.0, None), (1, 1.0, None), (2, None, 1.0), (4, 0.0, 2.0), (5, -0.0, 2.0), (6, 7.0, 7.0)]
+    readings = spark.createDataFrame(rows, "row_id bigint, latitude double, longitude double")
+    _, single = split_repeats(readings, ["latitude", "longitude"])
+    assert [row.row_id for row in single.collect()] == [6]
+    assert dict(first_copies(readings).select("row_id", "_copies").collect()) == {1: 2, 2: 1, 4: 2, 6: 1}
