@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import complete_rows
-from skyledger.operators.dedupe import keep_last
-from skyledger.operators.joins import lookup
+from skyledger.operators.dedupe import keep_last, split_repeats
+from skyledger.operators.joins import join_few, lookup
 from skyledger.operators.timeseries import DAY_KEY
 from skyledger.plans.series.daily import DAILY_COLUMNS, DAILY_INPUTS, add_days, mergeable_days
 from skyledger.sources.archive import archive_days
@@ -17,6 +17,7 @@ from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.layouts import FITTING_PERCENT, CsvFiles, merged_schema
 from skyledger.sources.schemas import SOURCE_COLUMNS
 from skyledger.sources.scratch import materialize
+from skyledger.sources.sizing import with_small_tasks
 from skyledger.sources.store import Store
 from skyledger.sources.tables import table_path
 from skyledger.sources.workspace import Workspace
@@ -33,7 +34,8 @@ def ingest_folder(store: Store, landing_dir: str) -> DataFrame:
 
 def latest_versions(readings: DataFrame, order: str) -> DataFrame:
     """The source columns of the last reading per place and time; a null in these takes no part."""
-    return keep_last(complete_rows(readings, READING_KEY), READING_KEY, order).select(*SOURCE_COLUMNS)
+    candidates, single = split_repeats(complete_rows(readings, READING_KEY), READING_KEY)
+    return single.unionByName(keep_last(candidates, READING_KEY, order)).select(*SOURCE_COLUMNS)
 
 
 def merge_feed(table: KeyedTable, lines: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def merge_feed(table: KeyedTable, lines: DataFrame) -> DataFrame:
     known = table.matching(changes).select(*READING_KEY, F.lit("updated").alias("merge_action"))
     actions = changes.select(*READING_KEY).join(known, READING_KEY, "left").fillna({"merge_action": "inserted"})
     table.upsert(changes)
-    merged = table.read().join(materialize(actions), READING_KEY, "left").fillna({"merge_action": "kept"})
+    merged = join_few(table.read(), materialize(actions), READING_KEY, "left").fillna({"merge_action": "kept"})
     return merged.select(*SOURCE_COLUMNS, "merge_action")
 
 
@@ -164,7 +166,7 @@ def conform_feed_files(
 
 def upsert_feed_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new and corrected readings into the stored table, one version per place and time."""
-    space = Workspace(spark, data_dir, output_dir)
+    space = Workspace(with_small_tasks(spark), data_dir, output_dir)
     table = KeyedTable(space.outputs, "current_observations", READING_KEY, "last_updated")
     if not table.exists():
         table.replace(latest_versions(space.source("observations"), "row_id"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.dedupe import keep_last
+from skyledger.operators.joins import join_few
 from skyledger.sources.store import Store, Version
 from skyledger.sources.tables import local_table
 
@@ -69,7 +70,8 @@ class KeyedTable:
         changes = reduce(DataFrame.unionByName, numbered)
         changes = changes if months is None else changes.where(self._month().isin(list(months)))
         latest = (keep_last(changes, self.key, "_upsert") if len(upserts) > 1 else changes).drop("_upsert")
-        return settled.join(changes, self.key, "left_anti").unionByName(latest).select(*settled.columns)
+        unchanged = join_few(settled, changes.select(*self.key), self.key, "left_anti")
+        return unchanged.unionByName(latest).select(*settled.columns)
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """The months in which ``rows`` lie; the calendar bounds their number."""

@@ -15,6 +15,7 @@ from skyledger.operators.timeseries import SlidingWindows
 from skyledger.plans.preparation.cleaning import first_copies, fix_countries, tidy
 from skyledger.plans.series.daily import load_daily
 from skyledger.plans.serving import backtests
+from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Store
 from skyledger.sources.workspace import Workspace
@@ -155,3 +156,12 @@ def test_only_likely_repeats_are_grouped_and_equal_hashes_merge_nothing(spark):
     _, single = split_repeats(readings, ["latitude", "longitude"])
     assert [row.row_id for row in single.collect()] == [6]
     assert dict(first_copies(readings).select("row_id", "_copies").collect()) == {1: 2, 2: 1, 4: 2, 6: 1}
+
+
+def test_stored_rows_that_no_upsert_touches_pass_around_the_shuffle(large_spark, tmp_path, monkeypatch):
+    table, parts, split_by_keys = KeyedTable(Store(large_spark, tmp_path), "rows", ["id"]), [], joins.split_by_keys
+    table.replace(large_spark.range(1_000).selectExpr("id", "0 AS value"))
+    table.upsert(large_spark.range(995, 1_005).selectExpr("id", "1 AS value"))
+    monkeypatch.setattr(joins, "split_by_keys", lambda *arguments: parts.extend(split_by_keys(*arguments)) or parts)
+    assert tuple(table.read().selectExpr("count(*)", "sum(value)").first()) == (1_005, 10)
+    assert [rows.count() for rows in parts] == [5, 995]
