@@ -13,6 +13,7 @@ from skyledger.operators.interpolation import interpolate
 from skyledger.operators.ranking import number_rows
 from skyledger.operators.timeseries import SlidingWindows
 from skyledger.plans.preparation.cleaning import first_copies, fix_countries, tidy
+from skyledger.plans.series import windows
 from skyledger.plans.series.daily import load_daily
 from skyledger.plans.serving import backtests
 from skyledger.sources.keyed_table import KeyedTable
@@ -165,3 +166,10 @@ def test_stored_rows_that_no_upsert_touches_pass_around_the_shuffle(large_spark,
     monkeypatch.setattr(joins, "split_by_keys", lambda *arguments: parts.extend(split_by_keys(*arguments)) or parts)
     assert tuple(table.read().selectExpr("count(*)", "sum(value)").first()) == (1_005, 10)
     assert [rows.count() for rows in parts] == [5, 995]
+
+
+def test_daily_means_share_one_count(spark):
+    columns = ["string(id % 2) AS country", "TIMESTAMP_NTZ'2025-01-01' AS last_updated", "id AS a", "id * 2 AS b"]
+    daily = windows.resample_daily(spark.range(4).selectExpr(*columns))
+    assert re.findall(r"partial_(?:avg|count)", explained(daily)) == ["partial_count"]
+    assert sorted(map(tuple, daily.select("a", "b").collect())) == [(1, 2), (2, 4)]
