@@ -18,7 +18,7 @@ from skyledger.operators.batches import to_lists, to_tensor
 from skyledger.operators.ranking import with_offsets
 from skyledger.operators.scaling import Scaler
 from skyledger.operators.splits import SEED, positional_split, random_split
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, materialize_by
 from skyledger.sources.sizing import spread
 
 DAY_KEY = ["country", "obs_date"]
@@ -127,7 +127,7 @@ class SlidingWindows:
 
         The days are stored once with their positions, so the result is cheap to read again.
         """
-        days = materialize(with_row_position(daily))
+        days = materialize_by(with_row_position(spread(daily, "country")), "country")
         counts = days.where("row_position = 0").selectExpr("country", f"series_length - {self.length - 1} AS windows")
         offsets = materialize(with_offsets(counts.where("windows > 0"), ["country"], weight="windows"))
         split = F.when(F.expr("row_position < windows"), positional_split("preceding + row_position", "total", shares))

@@ -173,3 +173,10 @@ def test_daily_means_share_one_count(spark):
     daily = windows.resample_daily(spark.range(4).selectExpr(*columns))
     assert re.findall(r"partial_(?:avg|count)", explained(daily)) == ["partial_count"]
     assert sorted(map(tuple, daily.select("a", "b").collect())) == [(1, 2), (2, 4)]
+
+
+def test_the_stored_daily_series_is_cut_into_windows_without_a_shuffle(spark, small_dir):
+    shape = windows.HYBRID_WINDOWS
+    days = shape.split_randomly(windows.load_resampled(Workspace(spark, small_dir), shape), {"train": 80, "test": 20})
+    assert not re.search(r"\bExchange ", explained(shape.steps(days, ["split"]))) and days.count()
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("skyledger")]
