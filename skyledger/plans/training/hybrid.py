@@ -104,12 +104,19 @@ def train_hybrid_forecaster(
     seed: int = SEED,
 ) -> DataFrame:
     """Fit and save the hybrid forecaster; returns every window's split, targets and forecast."""
-    space = Workspace(spark, data_dir, output_dir)
+    predictions, _ = _train(Workspace(spark, data_dir, output_dir), run_name, penalties, seed)
+    return predictions
+
+
+def _train(
+    space: Workspace, run_name: str = "hybrid", penalties: Sequence[float] = PENALTIES, seed: int = SEED
+) -> tuple[DataFrame, DataFrame]:
+    """The forecasts of all windows, and the daily series that they were cut from."""
     prepared = load_prepared(space, HYBRID_WINDOWS)
     resampled = load_resampled(space, HYBRID_WINDOWS, prepared)
     days = HYBRID_WINDOWS.split_randomly(resampled, TRAIN_VALIDATION_TEST, seed)
     dynamic, static, codes, fallback = concurrently(
-        spark,
+        space.spark,
         lambda: HYBRID_WINDOWS.fit_scaler(days),
         lambda: Scaler.fit(days.where("split = 'train'"), HYBRID_STATICS),
         lambda: country_ids(resampled),
@@ -133,14 +140,21 @@ def train_hybrid_forecaster(
             "errors": window_scores(predictions.where("split != 'test'")),
         }
         bundle.write_document("run", run)
-    return predictions
+    return predictions, resampled
+
+
+def _model_and_days(space: Workspace) -> tuple[SavedHybrid, DataFrame]:
+    """A run that has to train the model first takes the daily series from there."""
+    made = []
+    model = SavedHybrid.load(space.saved_model(HYBRID_MODEL, lambda *_: made.extend(_train(space))))
+    return model, made[-1] if made else load_resampled(space, HYBRID_WINDOWS)
 
 
 def evaluate_saved_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the saved hybrid forecaster on its test windows, overall and per forecast day."""
     space = Workspace(spark, data_dir, output_dir)
-    model = load_hybrid(space)
-    known = load_resampled(space, HYBRID_WINDOWS).join(model.countries, "country", "left_semi")
+    model, resampled = _model_and_days(space)
+    known = resampled.join(model.countries, "country", "left_semi")
     windows = hybrid_windows(HYBRID_WINDOWS.split_randomly(known, TRAIN_VALIDATION_TEST, model.seed), ["split"])
     forecasts = model.predict(windows.where("split = 'test'"), ["country", "window_start", "targets"], "window_start")
     days = unroll_windows(materialize(forecasts.drop("model_country")))

@@ -1,6 +1,7 @@
 """What the jobs ask of Spark, and the command line."""
 
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from skyledger.plans.preparation.cleaning import first_copies, fix_countries, ti
 from skyledger.plans.series import windows
 from skyledger.plans.series.daily import load_daily
 from skyledger.plans.serving import backtests
+from skyledger.plans.training import hybrid
 from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Store
@@ -180,3 +182,10 @@ def test_the_stored_daily_series_is_cut_into_windows_without_a_shuffle(spark, sm
     days = shape.split_randomly(windows.load_resampled(Workspace(spark, small_dir), shape), {"train": 80, "test": 20})
     assert not re.search(r"\bExchange ", explained(shape.steps(days, ["split"]))) and days.count()
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("skyledger")]
+
+
+def test_an_evaluation_that_has_to_train_prepares_the_readings_once(spark, small_dir, tmp_path, monkeypatch):
+    calls, prepare = [], windows.prepare
+    monkeypatch.setattr(windows, "prepare", lambda *arguments: calls.append(arguments) or prepare(*arguments))
+    shutil.copy(f"{small_dir}/observations.parquet", tmp_path)
+    assert hybrid.evaluate_saved_forecaster(spark, str(tmp_path)).count() == 8 and len(calls) == 1
