@@ -14,8 +14,18 @@ from skyledger.llm.jobs import export_tokens
 from skyledger.llm.language import LanguageModel
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.simhash import drop_near_duplicates
+from skyledger.llm.text import CHUNK_BYTES
+from skyledger.session import under_settings
 from skyledger.sources.scratch import materialize
 
+# The earlier stages leave an executor's heap fully grown, so the tokenizer gets a small cache beside it.
+TOKEN_CACHE_BITS = 18
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Texts go to Python half a chunk at a time; the buffers of a batch lie outside the heap and stay allocated."""
+    return under_settings(docs, {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES // 2)})
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is too close to call, and null, empty and letterless ones.
@@ -23,6 +33,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     The languages are learned from the labelled rows that are not held out; if there are none, nothing
     stays. A row with a null label or id, or a repeated one, is judged by its text like any other.
     """
+    docs = in_small_batches(docs)
     return LanguageModel.fit(docs.where(~recipe.is_held_out())).keep_identified(docs)
 
 
@@ -31,7 +42,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows are copies, and all texts without a word are one group.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +50,7 @@ def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Only the text decides, so repeated rows stay or go together and null or empty texts stay.
     """
-    return decontaminate(docs, read_benchmark(spark, sf_dir))
+    return decontaminate(in_small_batches(docs), read_benchmark(spark, sf_dir))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +68,7 @@ def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str, output
 
     Every row is written in order of id, null last. A null or empty text is just the end id.
     """
-    return export_tokens(docs, output_dir)
+    return export_tokens(in_small_batches(docs), output_dir, cache_bits=TOKEN_CACHE_BITS)
 
 
 STAGES = [

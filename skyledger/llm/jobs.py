@@ -149,9 +149,11 @@ def ranked_documents(spark: SparkSession, data_dir: str, *, k: int = 10) -> Data
     return SearchIndex.build(read_documents(spark, data_dir), only_for=items).with_pairs(items).search(items, k)
 
 
-def export_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def export_tokens(
+    docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None, **options: int
+) -> DataFrame:
     """Write ``docs`` as shards; returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` as read back."""
     folder = output_dir or scratch_path(docs.sparkSession, "outputs")
-    write_tokens(docs, folder, read_tokenizer(recipe.OUTPUT_TOKENIZER, tokenizer_dir), recipe.END_ID)
+    write_tokens(docs, folder, read_tokenizer(recipe.OUTPUT_TOKENIZER, tokenizer_dir), recipe.END_ID, **options)
     stored = read_tokens(docs.sparkSession, folder)
     return stored.selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")

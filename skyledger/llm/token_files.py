@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.documents import KEY, id_of_rank, key_columns
 from skyledger.llm.simple8b import decode_ids, encode_ids
 from skyledger.llm.text import chunks, offsets_of, ranges, slices_by_size
-from skyledger.llm.token_ids import CachedTokenizer
+from skyledger.llm.token_ids import CACHE_BITS, CachedTokenizer
 from skyledger.operators.batches import per_worker
 from skyledger.operators.ranking import with_offsets
 from skyledger.sources.scratch import materialize
@@ -40,7 +40,15 @@ _OUTPUT = "tokens"
 _IDS_PER_BATCH = 2**19
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, *, shard_ids: int = SHARD_IDS) -> DataFrame:
+def write_tokens(
+    docs: DataFrame,
+    folder: str,
+    tokenizer: str,
+    end_id: int,
+    *,
+    shard_ids: int = SHARD_IDS,
+    cache_bits: int = CACHE_BITS,
+) -> DataFrame:
     """Write the ids of each whole ``text`` and ``end_id`` after it, in ascending ``doc_id``; return the manifest.
 
     ``tokenizer`` is a JSON definition, and adds no special tokens. Tasks write shards of about
@@ -53,7 +61,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, *, s
     gives a manifest without shards. A text is encoded whole, in about 30 times its size of memory.
     """
     store = Store(docs.sparkSession, folder)
-    encoder = per_worker(docs.sparkSession, CachedTokenizer, tokenizer)
+    encoder = per_worker(docs.sparkSession, CachedTokenizer, tokenizer, cache_bits)
     texts = docs.select(*key_columns(), F.coalesce("text", F.lit("")).alias("text"))
     ordered = texts.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
     with store.publish(_OUTPUT) as version:

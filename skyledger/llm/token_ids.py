@@ -10,6 +10,9 @@ from tokenizers import Tokenizer
 from skyledger.llm.pretokens import PieceEncoder, Pieces, PieceTable
 from skyledger.llm.text import is_whitespace, offsets_of, ranges, utf8_bytes
 
+#: The cache has two to the power of so many slots, at about 50 bytes each in every Python worker.
+CACHE_BITS = 21
+
 # The split pattern of word-level BPE tokenizers, which keep what it matches and drop the rest.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
@@ -30,7 +33,7 @@ class CachedTokenizer:
     A tokenizer that is not known to treat words independently gets each text in one piece.
     """
 
-    def __init__(self, definition: str, cache_bits: int = 21):
+    def __init__(self, definition: str, cache_bits: int = CACHE_BITS):
         self._encoder = PieceEncoder(definition)
         self._by_word = _splits_into_words(json.loads(definition))
         self._forms = _letter_forms(self._encoder.tokenizer) if self._by_word else {}

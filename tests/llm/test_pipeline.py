@@ -1,3 +1,5 @@
+import pyarrow as pa
+
 import corpus_pipeline
 from skyledger.llm.documents import read_documents
 from skyledger.llm.token_files import read_tokens
@@ -22,3 +24,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, write_corpus, tmp_pa
     written = corpus_pipeline.run(spark, folder, f"{tmp_path}/out").orderBy("start")
     assert [row.doc_id for row in written.collect()] == survivors[3]
     assert read_tokens(spark, f"{tmp_path}/out").count() == len(survivors[3])
+
+
+def test_texts_reach_python_in_small_batches_and_the_session_is_left_alone(spark, write_corpus):
+    setting, folder = "spark.sql.execution.arrow.maxBytesPerBatch", write_corpus([(1, prose(1, 50))])
+    before = spark.conf.get(setting)
+    kept = corpus_pipeline.identify_language(spark, read_documents(spark, folder), folder)
+    texts = kept.selectExpr("explode(sequence(1, 2000)) AS n").selectExpr("repeat(string(n), 1000) AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [b.nbytes]}) for b in batches), "n bigint")
+    assert max(row.n for row in sizes.collect()) < 2**20 and spark.conf.get(setting) == before
