@@ -21,6 +21,7 @@ ORDERS = list(product(range(3), repeat=2))
 _COMPLEX_STEP = 1e-20
 _LARGEST_CORRELATION = 1 - 1e-4
 _MOST_STEPS = 80
+_NUDGED_LANES_AT_ONCE = 640
 _LEAST_GAIN = 1e-4
 _SINGULAR_BEYOND = 1e12
 
@@ -145,8 +146,15 @@ def _climb(lanes: Lanes, start: np.ndarray, free: Sequence[int]) -> tuple[np.nda
 def _surface(lanes: Lanes, points: np.ndarray, free: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per lane the log likelihood at the best ``sigma2``, up to a constant, with its slope and curvature.
 
-    With each error weighted by the geometric mean of the variances, that likelihood is one sum of squares.
+    Lanes are filtered in parts of bounded size, so many can climb together and share their last, thin steps.
     """
+    parts = np.array_split(np.arange(points.shape[1]), math.ceil(points.shape[1] * len(free) / _NUDGED_LANES_AT_ONCE))
+    surfaces = (_part_of_surface(lanes.take(part), points[:, part], free) for part in parts)
+    return tuple(map(np.concatenate, zip(*surfaces)))
+
+
+def _part_of_surface(lanes: Lanes, points: np.ndarray, free: Sequence[int]) -> tuple[np.ndarray, ...]:
+    """With each error weighted by the geometric mean of the variances, the likelihood is one sum of squares."""
     counts, (lanes, nudged) = lanes.observed.sum(axis=0), _nudged(lanes, points, free)
     means, variances = kalman_filter(lanes, _models(nudged))
     typical = np.exp((lanes.observed * np.log(variances)).sum(axis=0) / counts.repeat(len(free)))

@@ -18,7 +18,7 @@ from skyledger.operators.stationarity import differenced, level_tests
 from skyledger.operators.timeseries import DAY_KEY
 from skyledger.plans.series.daily import load_daily
 from skyledger.plans.series.single import eligible_rows
-from skyledger.plans.training.diagnostics import COUNTRIES_AT_ONCE, SIGNIFICANCE
+from skyledger.plans.training.diagnostics import SIGNIFICANCE
 from skyledger.sources.schemas import TEMPERATURE
 from skyledger.sources.scratch import materialize
 from skyledger.sources.workspace import Workspace
@@ -30,6 +30,8 @@ CRITERIA = {
     "bic": "terms * ln(train_size)",
 }
 FEWEST_TRAIN_DAYS = 8
+# Nine fits each wait for their slowest country, in steps that cost little more for many than for one.
+COUNTRIES_AT_ONCE = 1_024
 
 _FITS_SCHEMA = (
     "country string, ar_order int, ma_order int, train_size bigint, params array<double>, "

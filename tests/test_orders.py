@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.models import kalman
 from skyledger.operators.stationarity import level_p_value
 from skyledger.plans.training import orders
 from skyledger.plans.training.diagnostics import unit_root_significance
@@ -113,3 +114,13 @@ def test_a_further_term_never_lowers_the_likelihood(results):
 def test_an_unknown_criterion_is_refused(spark):
     with pytest.raises(ValueError, match="aic, aicc, bic"):
         orders.weigh_orders(orders.armas_of_all_orders(train_days(spark)), "r2")
+
+
+def test_countries_that_climb_together_are_filtered_in_bounded_parts(monkeypatch):
+    walks = np.random.default_rng(2).normal(size=(7, 30)).cumsum(axis=1)
+    lanes = kalman.Lanes.of([np.column_stack([np.arange(30), walk, np.ones(30)]) for walk in walks])
+    whole, widths, run = kalman.fit_orders(lanes), [], kalman.kalman_filter
+    monkeypatch.setattr(kalman, "_NUDGED_LANES_AT_ONCE", 10)
+    monkeypatch.setattr(kalman, "kalman_filter", lambda *pair: widths.append(pair[1].shape[1]) or run(*pair))
+    np.testing.assert_allclose(list(kalman.fit_orders(lanes).values()), list(whole.values()), atol=1e-4)
+    assert max(widths) < 15
