@@ -228,7 +228,7 @@ def test_every_request_for_a_known_country_gets_a_week(served, actuals, data_dir
 
 
 def test_a_point_forecast_equals_the_forecast_of_the_same_training_window(spark, trained, store, data_dir):
-    windows = expected_rows("multivariate_training_windows", data_dir).slice(0, 400).to_pandas()
+    windows = expected_rows("multivariate_training_windows", data_dir).to_pandas().sort_values(WINDOW)
     steady = windows[[np.ptp(np.stack(days)[:, :2], axis=0).max() == 0 for days in windows.inputs]]
     gapless = steady[steady.target_start - steady.window_start == timedelta(30)]
     window = gapless.merge(trained["sequence"], on=WINDOW).iloc[0]
