@@ -82,6 +82,7 @@ def climatology_model_leaderboard(
     """Rank five climatology models, trained on one year and tested on the next, and save the forest."""
     space = Workspace(spark, data_dir, output_dir)
     kind, train, test = split_by_year(space.source("observations"), train_year)
+    train = materialize(train)
     scaler, examples = Scaler.fit(train, FEATURES), Examples.lay_out(train, FEATURES, "actual")
     (moments,) = standardised_moments(train, scaler, "actual").values()
     fits = {
