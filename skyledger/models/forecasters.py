@@ -99,11 +99,11 @@ class WindowForecaster(ABC):
         return cls(scalers, model["input_days"], len(days), weights, [day["penalty"] for day in days])
 
     def _days(self, batch: pa.RecordBatch) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """The inputs as ``windows x days`` by feature name, and standardised as one array."""
+        """The inputs as ``windows x days`` by feature name, and standardised, but not damped, as one array."""
         scaler = self.scalers["dynamic"]
         inputs = to_tensor(batch["inputs"], self.input_days, len(scaler.features))
         named = dict(zip(scaler.features, np.moveaxis(inputs, -1, 0)))
-        return named, damp(scaler.apply(inputs))
+        return named, scaler.apply(inputs)
 
     def _width(self) -> int:
         empty = {
@@ -124,7 +124,7 @@ class HybridForecaster(WindowForecaster):
         # The window's mean month tells how far into the last month it reaches.
         season = np.hstack([month[:, -1], month.mean(axis=1)])
         climate = _climate_terms(statics[:, scaler.features.index("latitude")], season)
-        return np.hstack([climate, damp(scaler.apply(statics)), _flatten(scaled)]), 0.0
+        return np.hstack([climate, damp(scaler.apply(statics)), _flatten(damp(scaled))]), 0.0
 
 
 class HorizonForecaster(WindowForecaster):
@@ -133,7 +133,8 @@ class HorizonForecaster(WindowForecaster):
     def design(self, batch: pa.RecordBatch) -> tuple[np.ndarray, float]:
         days, scaled = self._days(batch)
         season = np.column_stack([days["day_year_sin"][:, -1], days["day_year_cos"][:, -1]])
-        return np.hstack([_climate_terms(np.median(days["latitude"], axis=1), season), _flatten(scaled)]), 0.0
+        climate = _climate_terms(np.median(days["latitude"], axis=1), season)
+        return np.hstack([climate, _flatten(damp(scaled))]), 0.0
 
 
 class SequenceForecaster(WindowForecaster):
@@ -147,7 +148,7 @@ class SequenceForecaster(WindowForecaster):
         days, scaled = self._days(batch)
         departures, usual = temperature_departures(days[TEMPERATURE])
         temperature = self.scalers["dynamic"].features.index(TEMPERATURE)
-        setting, weather = scaled[:, -1, :temperature], scaled[:, :, temperature + 1 :]
+        setting, weather = damp(scaled[:, -1, :temperature]), damp(scaled[:, :, temperature + 1 :])
         unusual_weather = weather[:, -3:] - weather.mean(axis=1, keepdims=True)
         season = np.column_stack([days["day_of_year_sin"][:, -1], days["day_of_year_cos"][:, -1]])
         drift = season * damp(np.median(days["latitude"], axis=1, keepdims=True) / 30)

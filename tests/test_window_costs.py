@@ -1,8 +1,22 @@
 """Windows are many times larger than their series, so little must be done per window."""
 
+import numpy as np
+import pyarrow as pa
+
+from skyledger.models import forecasters
+from skyledger.operators.batches import to_lists
+from skyledger.operators.scaling import Scaler, damp
 from skyledger.plans.series import windows
 
 
 def test_saved_windows_store_their_overlap_compactly(spark, small_dir):
     files = windows.hybrid_training_windows(spark, small_dir).inputFiles()
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_the_sequence_forecaster_damps_only_the_values_that_it_uses(monkeypatch):
+    features, damped = list(windows.MULTIVARIATE_WINDOWS.features), []
+    monkeypatch.setattr(forecasters, "damp", lambda values: damped.append(values.size) or damp(values))
+    scaler, inputs = Scaler(features, [0.0] * 25, [1.0] * 25, 1), np.ones((4, 30, 25))
+    forecasters.SequenceForecaster({"dynamic": scaler}, 30, 7).design(pa.record_batch({"inputs": to_lists(inputs)}))
+    assert sum(damped) < inputs.size / 3
