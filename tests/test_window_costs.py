@@ -1,5 +1,7 @@
 """Windows are many times larger than their series, so little must be done per window."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 
@@ -14,6 +16,11 @@ def test_saved_windows_store_their_overlap_compactly(spark, small_dir):
     assert files and all(file.endswith(".zstd.parquet") for file in files)
 
 
+def test_days_are_shuffled_by_country_once_on_their_way_to_windows(spark, small_dir, capsys):
+    windows.multivariate_training_windows(spark, small_dir).explain()
+    assert len(re.findall(r"Exchange hashpartitioning\(country#\d+, \d+\)", capsys.readouterr().out)) == 1
+
+
 def test_the_sequence_forecaster_damps_only_the_values_that_it_uses(monkeypatch):
     features, damped = list(windows.MULTIVARIATE_WINDOWS.features), []
     monkeypatch.setattr(forecasters, "damp", lambda values: damped.append(values.size) or damp(values))
