@@ -26,6 +26,10 @@ from skyledger.sources.store import Version
 from skyledger.sources.workspace import Workspace
 
 WEEK_AHEAD_MODEL = "week_ahead_trees"
+TREES = 40
+DEPTH = 5
+LEARNING_RATE = 0.1
+COVERAGE = 0.9
 # After which percentages of the dates the calibration days and the test days begin.
 PERIOD_STARTS = (70, 85)
 # A larger difference of temperatures counts as this one, so that sensor spikes steer neither fit nor forecast.
@@ -46,22 +50,28 @@ def forecast_origins(daily: DataFrame) -> DataFrame:
     ``usual`` is the median of the past week, and ``country_level`` the mean of all days so far.
     """
     calendar = Window.partitionBy("country").orderBy("day_number")
-    mean, median = F.avg(TEMPERATURE), F.percentile(TEMPERATURE, 0.5)
+    mean, values = F.avg(TEMPERATURE), F.collect_list(TEMPERATURE)
 
     def during(aggregate: Column, first: int, last: int) -> Column:
         return aggregate.over(calendar.rangeBetween(first, last))
 
     known = {
-        "usual": during(median, -6, 0),
+        "usual": F.sort_array(during(values, -6, 0)),
         "day_before": F.coalesce(during(mean, -1, -1), TEMPERATURE),
         "three_day_mean": during(mean, -2, 0),
-        "month_median": during(median, -29, 0),
+        "month_median": F.sort_array(during(values, -29, 0)),
         "country_level": during(mean, Window.unboundedPreceding, 0),
         "actuals": F.array(*[during(mean, ahead, ahead) for ahead in range(1, FORECAST_DAYS + 1)]),
         "is_latest": F.lead("obs_date").over(calendar).isNull(),
     }
     measured = daily.where(f"abs({TEMPERATURE}) < double('inf')").withColumn("day_number", F.unix_date("obs_date"))
-    return measured.withColumns(known).drop("day_number")
+    medians = {name: _middle(name) for name in ("usual", "month_median")}
+    return measured.withColumns(known).withColumns(medians).drop("day_number")
+
+
+def _middle(ordered: str) -> Column:
+    """The median of a sorted array; ``percentile`` would build and sort a hash table for every frame."""
+    return F.expr(f"{ordered}[(size({ordered}) - 1) div 2] / 2 + {ordered}[size({ordered}) div 2] / 2")
 
 
 def by_horizon(origins: DataFrame) -> DataFrame:
@@ -164,10 +174,10 @@ def train_week_ahead_trees(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    trees: int = 40,
-    depth: int = 5,
-    learning_rate: float = 0.1,
-    coverage: float = 0.9,
+    trees: int = TREES,
+    depth: int = DEPTH,
+    learning_rate: float = LEARNING_RATE,
+    coverage: float = COVERAGE,
 ) -> DataFrame:
     """Fit and save boosted trees for the next seven days of all countries, and report their errors by horizon.
 
@@ -175,19 +185,34 @@ def train_week_ahead_trees(
     """
     if not 0 < coverage <= 1:
         raise ValueError("coverage must be above 0 and at most 1")
-    space = Workspace(spark, data_dir, output_dir)
+    errors, _ = _train(Workspace(spark, data_dir, output_dir), trees, depth, learning_rate, coverage)
+    return errors
+
+
+def _train(
+    space: Workspace,
+    trees: int = TREES,
+    depth: int = DEPTH,
+    learning_rate: float = LEARNING_RATE,
+    coverage: float = COVERAGE,
+) -> tuple[DataFrame, DataFrame]:
+    """The errors by horizon, and the stored ``forecast_origins`` of all days."""
     origins = materialize(forecast_origins(load_daily(space)))
     train, calibration, test = in_periods(by_horizon(origins), dates_at(origins, "obs_date", PERIOD_STARTS))
     model = WeekAheadModel.fit(boosted_trees(trees, depth, learning_rate), train).calibrated(calibration, coverage)
     with space.publish_model(WEEK_AHEAD_MODEL) as bundle:
         model.save(bundle)
-    return space.save("week_ahead_errors", errors_by_horizon(model.predict(test)))
+    return space.save("week_ahead_errors", errors_by_horizon(model.predict(test))), origins
 
 
 def week_ahead_outlook(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast the seven days after each country's latest temperature with the saved trees, each with its interval."""
-    space = Workspace(spark, data_dir, output_dir)
-    model = WeekAheadModel.load(space.saved_model(WEEK_AHEAD_MODEL, train_week_ahead_trees))
-    forecasts = model.predict(by_horizon(forecast_origins(load_daily(space)).where("is_latest")))
+    """Forecast the seven days after each country's latest temperature with the saved trees, each with its interval.
+
+    A run that has to train the trees first takes the days from there.
+    """
+    space, made = Workspace(spark, data_dir, output_dir), []
+    model = WeekAheadModel.load(space.saved_model(WEEK_AHEAD_MODEL, lambda *_: made.extend(_train(space))))
+    origins = made[-1] if made else forecast_origins(load_daily(space))
+    forecasts = model.predict(by_horizon(origins.where("is_latest")))
     interval = ["predicted - margin AS lower", "predicted + margin AS upper"]
     return forecasts.selectExpr("country", "horizon", "forecast_date", "predicted", *interval)

@@ -82,3 +82,13 @@ def test_without_train_days_the_usual_temperature_is_the_forecast(spark, tmp_pat
     rows = [{"country": "A", "last_updated": datetime(2025, 1, day), "temperature_celsius": t} for day, t in days]
     outlook = week_ahead.week_ahead_outlook(spark, write_made_up(spark, tmp_path, observations=rows, country_fixes=[]))
     assert rounded(outlook, "predicted", "lower", "upper") == [(usual, None, None) for usual in temperatures[:1]] * 7
+
+
+def test_an_outlook_that_trains_its_model_derives_the_days_once(spark, small_dir, tmp_path, monkeypatch):
+    derived, few_trees = [], week_ahead.boosted_trees(1, 2)
+    monkeypatch.setattr(week_ahead, "forecast_origins", lambda daily: derived.append(daily) or forecast_origins(daily))
+    monkeypatch.setattr(week_ahead, "boosted_trees", lambda *_: few_trees)
+    (tmp_path / "data").symlink_to(small_dir)
+    first = week_ahead.week_ahead_outlook(spark, str(tmp_path / "data")).toArrow()
+    assert first.num_rows and len(derived) == 1
+    assert_same_rows(first, week_ahead.week_ahead_outlook(spark, str(tmp_path / "data")))
