@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from skyledger.models import forecasters
 from skyledger.operators.batches import to_lists
@@ -27,3 +28,25 @@ def test_the_sequence_forecaster_damps_only_the_values_that_it_uses(monkeypatch)
     scaler, inputs = Scaler(features, [0.0] * 25, [1.0] * 25, 1), np.ones((4, 30, 25))
     forecasters.SequenceForecaster({"dynamic": scaler}, 30, 7).design(pa.record_batch({"inputs": to_lists(inputs)}))
     assert sum(damped) < inputs.size / 3
+
+
+def shuffled_rows(plan):
+    """The rows that the exchanges of an executed plan have written."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        return shuffled_rows(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(place)) for place in range(plan.children().size()))
+
+
+@pytest.mark.parametrize("busy_readings", [0, 30_000])
+def test_a_day_is_shuffled_once_and_a_busy_country_as_sums(spark, busy_readings):
+    readings = spark.range(0, 1_000 + busy_readings, numPartitions=2).selectExpr(
+        "IF(id < 1000, string(id div 10), 'busy') AS country",
+        "CAST(date_add('2025-01-01', int(id % 10)) AS timestamp_ntz) AS last_updated",
+        "id AS a",
+    )
+    daily = windows.resample_daily(readings)
+    means = readings.groupBy("country", readings.last_updated.cast("date")).avg("a").collect()
+    assert sorted((day.country, day.obs_date, day.a) for day in daily.collect()) == sorted(map(tuple, means))
+    assert shuffled_rows(daily._jdf.queryExecution().executedPlan()) == (1_030 if busy_readings else 1_000)
