@@ -10,6 +10,7 @@ from skyledger.models import forecasters
 from skyledger.operators.batches import to_lists
 from skyledger.operators.scaling import Scaler, damp
 from skyledger.plans.series import windows
+from skyledger.plans.training import hybrid
 
 
 def test_saved_windows_store_their_overlap_compactly(spark, small_dir):
@@ -50,3 +51,8 @@ def test_a_day_is_shuffled_once_and_a_busy_country_as_sums(spark, busy_readings)
     means = readings.groupBy("country", readings.last_updated.cast("date")).avg("a").collect()
     assert sorted((day.country, day.obs_date, day.a) for day in daily.collect()) == sorted(map(tuple, means))
     assert shuffled_rows(daily._jdf.queryExecution().executedPlan()) == (1_030 if busy_readings else 1_000)
+
+
+def test_saved_forecasts_store_their_overlapping_targets_compactly(spark, small_dir, tmp_path):
+    files = hybrid.train_hybrid_forecaster(spark, small_dir, str(tmp_path)).inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
