@@ -11,6 +11,8 @@ from skyledger.operators.batches import to_lists
 from skyledger.operators.scaling import Scaler, damp
 from skyledger.plans.series import windows
 from skyledger.plans.training import hybrid
+from skyledger.sources import sizing
+from skyledger.sources.workspace import Workspace
 
 
 def test_saved_windows_store_their_overlap_compactly(spark, small_dir):
@@ -56,3 +58,11 @@ def test_a_day_is_shuffled_once_and_a_busy_country_as_sums(spark, busy_readings)
 def test_saved_forecasts_store_their_overlapping_targets_compactly(spark, small_dir, tmp_path):
     files = hybrid.train_hybrid_forecaster(spark, small_dir, str(tmp_path)).inputFiles()
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_the_readings_of_a_task_are_bounded_however_few_the_cores(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 2**13)
+    prepared = windows.load_prepared(Workspace(spark, small_dir), windows.HYBRID_WINDOWS)
+    assert sizing.task_count(prepared) > max(sizing.shuffle_partitions(spark.range(1)), 4)
+    assert prepared.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") == str(2**13)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") != str(2**13)
